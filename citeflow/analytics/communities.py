@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.analytics.network import Network, twin_classes
+from citeflow.operators.components import relabel
 from citeflow.operators.corpus import AUTHOR
 from citeflow.operators.pairs import gather, pairs_in_rows
 from citeflow.operators.skew import skew_join, with_group_size
@@ -74,13 +75,6 @@ def _merges(level: _Level, total_degree: int) -> DataFrame:
     return skew_join(picks, cores, "pick").select("community", "merged")
 
 
-def _relabel(rows: DataFrame, merges: DataFrame, *columns: str) -> DataFrame:
-    for column in columns:
-        joined = skew_join(rows, merges.toDF(column, "new_label"), column, "left")
-        rows = joined.withColumn(column, F.coalesce("new_label", column)).select(rows.columns)
-    return rows
-
-
 def research_communities(network: Network, min_gain: float = 0.02, block: int = 64) -> DataFrame:
     """Every author with a co-author, with ``community_id`` and ``community_size``.
 
@@ -94,10 +88,10 @@ def research_communities(network: Network, min_gain: float = 0.02, block: int =
     level = _first_level(skew_join(linked, members, "author"), total_degree, block)
     while True:
         merges = materialize(_merges(level, total_degree))
-        nodes, links = _relabel(level.nodes, merges, "community"), _relabel(level.links, merges, "a", "b")
+        nodes, links = relabel(level.nodes, merges, "community"), relabel(level.links, merges, "a", "b")
         before, level = level, _store_level(nodes, links, total_degree)
         if level.modularity > before.modularity:
-            members = _relabel(members, merges, "community")
+            members = relabel(members, merges, "community")
         if level.modularity < before.modularity + min_gain:
             break
     named = materialize(network.authors.join(members, "author").select(*AUTHOR, F.col("community").alias("community_id")))

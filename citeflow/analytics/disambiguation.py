@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from citeflow.analytics.institutions import EMAIL_PATTERN, parse_affiliations
 from citeflow.functions.text import fold, or_empty, or_null
-from citeflow.operators.components import connected_components, link_by_key
+from citeflow.operators.components import connected_components, link_by_key, relabel
 from citeflow.operators.corpus import Corpus, heading_sets, is_major_topic
 from citeflow.operators.skew import skew_join, with_group_size
 from citeflow.schemas import VERSION_KEY
@@ -84,31 +84,30 @@ def _clues(corpus: Corpus, mentions: DataFrame) -> DataFrame:
     return clues.dropna(subset="value").select("node", "name", F.xxhash64("kind", "value").alias("clue")).distinct()
 
 
-def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace ``node`` by the label that a table of (node, label) gives it, if any."""
-    joined = skew_join(rows, labels.toDF("node", "label"), "node", "left")
-    return joined.withColumn("node", F.coalesce("label", "node")).drop("label")
-
-
-def _fuller_names(clues: DataFrame) -> DataFrame:
-    """(node, fuller): the one group with a fuller form of the name that shares most clues. A tie decides nothing."""
-    offers = clues.select(F.explode(_shorter_forms(F.col("name"))).alias("name"), "clue", F.col("node").alias("fuller"))
-    votes = skew_join(offers, clues.distinct(), ["name", "clue"]).groupBy("node", "fuller").count()
-    ranked = votes.groupBy("node").agg(
+def _clear_winners(votes: DataFrame) -> DataFrame:
+    """Per node, the ``fuller`` group with the most votes. A tie decides nothing."""
+    totals = votes.groupBy("node", "fuller").agg(F.sum("count").alias("count"))
+    ranked = totals.groupBy("node").agg(
         F.max(F.struct("count", "fuller"))["fuller"].alias("fuller"),
         F.min(F.struct(-F.col("count"), "fuller"))["fuller"].alias("rival"),
     )
     return ranked.where(F.col("fuller") == F.col("rival")).drop("rival")
 
 
+def _fuller_names(clues: DataFrame) -> DataFrame:
+    """(node, fuller): the one group with a fuller form of the name that shares most clues."""
+    offers = clues.select(F.explode(_shorter_forms(F.col("name"))).alias("name"), "clue", F.col("node").alias("fuller"))
+    votes = materialize(skew_join(offers, clues.distinct(), ["name", "clue"]).groupBy("node", "fuller").count())
+    # A candidate that itself joins a still fuller name passes its votes on, so that the two are not rivals.
+    return _clear_winners(relabel(votes, _clear_winners(votes), "fuller"))
+
+
 def disambiguate_authors(corpus: Corpus) -> DataFrame:
     """One row per distinct current mention of a named author, with ``person_id`` and that person's name and papers."""
     mentions = materialize(_mentions(corpus))
     clues = materialize(_clues(corpus, mentions))
     groups = connected_components(link_by_key(clues, "node", ["name", "clue"]))
-    fuller = materialize(_fuller_names(_relabel(clues, groups)))
-    # A name can gain a fore name and middle initials one after the other, so it is two steps from its fullest form.
-    resolved = _relabel(_relabel(_relabel(mentions, groups), fuller), fuller)
+    resolved = relabel(relabel(mentions, groups, "node"), _fuller_names(relabel(clues, groups, "node")), "node")
     resolved = materialize(resolved.select(*_MENTION, F.col("node").alias("person_id")))
     spelling = F.struct(F.length("fore_name"), F.concat_ws(", ", "last_name", or_null("fore_name")).alias("text"))
     persons = resolved.groupBy("person_id").agg(

@@ -60,7 +60,6 @@ def field_completeness(corpus: Corpus) -> DataFrame:
         "n_affiliation": F.count_if("affiliation"),
         "n_accession": F.count_if("acc"),
     }
-    zero = local_frame(flags.sparkSession, [(True,)], "is_total boolean")
     years = (
         corpus.citations(pub_year=parse_year("pub_year"), abstract=is_filled("abstract"))
         .join(flags, VERSION_KEY, "left")
@@ -68,7 +67,8 @@ def field_completeness(corpus: Corpus) -> DataFrame:
         .agg((F.grouping("pub_year") == 1).alias("is_total"), *[count.alias(name) for name, count in counts.items()])
     )
     # A rollup of nothing has no total row, so an empty one is added to whatever total there is.
-    return union_all([years, zero]).groupBy("is_total", "pub_year").agg(*[F.sum(n).alias(n) for n in counts]).fillna(0)
+    zero = local_frame(years.sparkSession, [(True,)], "is_total boolean").withColumns(dict.fromkeys(counts, F.lit(0)))
+    return union_all([years, zero]).groupBy("is_total", "pub_year").agg(*[F.sum(name).alias(name) for name in counts])
 
 
 def publication_type_trends(corpus: Corpus) -> DataFrame:

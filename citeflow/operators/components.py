@@ -16,6 +16,14 @@ def link_by_key(rows: DataFrame, node: str, keys: list[str]) -> DataFrame:
     return skew_join(rows, shared, keys).select(node, "lowest")
 
 
+def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in some columns by the label that a table of (node, label) gives them, if any."""
+    for column in columns:
+        joined = skew_join(rows, labels.toDF(column, "new_label"), column, "left")
+        rows = joined.withColumn(column, F.coalesce("new_label", column)).select(rows.columns)
+    return rows
+
+
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
 

@@ -58,8 +58,9 @@ def lookup_citations(corpus: Corpus, requests: DataFrame) -> DataFrame:
         wanted.citations(pub_year=parse_year("pub_year"), journal=or_null("journal"), title=or_null("title"))
         .join(gathered, "pmid", "left")
         .withColumns({name: F.coalesce(F.sort_array(name), F.array()) for name in lists})
+        .select(F.col("pmid").alias("key"), "pmid", "pub_year", "journal", "title", *lists)
     )
-    return skew_join(asked, answers, "pmid", "left").select("request_id", "pmid", "pub_year", "journal", "title", *lists)
+    return skew_join(asked.withColumnRenamed("pmid", "key"), answers, "key", "left").drop("key")
 
 
 def lookup_alt_ids(corpus: Corpus, requests: DataFrame) -> DataFrame:

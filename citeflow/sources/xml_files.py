@@ -15,6 +15,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -89,22 +90,27 @@ def _block_summaries(parsed: DataFrame) -> dict[str, list[Row]]:
     return blocks
 
 
+def _shifts(blocks: list[Row]) -> dict[int, int]:
+    """Per block of a file, what to add to the position of a piece to get its 0-based place in the file."""
+    earlier = accumulate((block.last - block.first + 1 for block in blocks), initial=0)
+    return {block.block: pieces - block.first for block, pieces in zip(blocks, earlier, strict=False)}
+
+
 def _verdict(blocks: list[Row]) -> tuple[bool, str | None]:
     """Whether a file's pieces settle the question of its soundness, and if so its fault or None."""
     if not blocks:
         return True, "the file is empty or cannot be unpacked"
-    if [block.opens_at for block in blocks if block.opens_at is not None] != [blocks[0].first]:
+    head, tail, shifts = blocks[0], blocks[-1], _shifts(blocks)
+    if [block.opens_at for block in blocks if block.opens_at is not None] != [head.first]:
         return False, None
-    pieces = 0
-    for block in blocks:
-        if block.problem:
-            number = pieces + block.problem.position - block.first + 1
-            return block.problem.certain, f"{block.problem.fault} at record {number}"
-        pieces += block.last - block.first + 1
+    faulty = next((block for block in blocks if block.problem), None)
+    if faulty and faulty.problem.certain:
+        return True, f"{faulty.problem.fault} at record {faulty.problem.position + shifts[faulty.block] + 1}"
     closings = [block.closes_at for block in blocks if block.closes_at is not None]
-    if not closings:
-        return True, f"the file breaks off at record {pieces}"
-    return closings == [blocks[-1].last], None
+    root_is_open = not head.problem or head.problem.position > head.first
+    if root_is_open and not closings:
+        return True, f"the file breaks off at record {tail.last + shifts[tail.block] + 1}"
+    return not faulty and closings == [tail.last], None
 
 
 class FeedScan:
@@ -115,7 +121,7 @@ class FeedScan:
 
     def __init__(self, spark: SparkSession, files: Sequence[FeedFile], fields: Iterable[str] = ()):
         self._spark = spark
-        self._files = files
+        self._files = list(dict.fromkeys(files))
         self._shape = record_shape(fields)
         # Per pass over the files, its rows and, by file, each block's shift from position to ordinal.
         self._passes: list[tuple[DataFrame, dict[FeedFile, dict[int, int]]]] = []
@@ -157,10 +163,7 @@ class FeedScan:
             elif fault:
                 self.quarantined[file] = fault
             else:
-                earlier = 0
-                for block in blocks[file.uri]:
-                    shifts[file][block.block] = earlier - block.first
-                    earlier += block.last - block.first + 1
+                shifts[file] = _shifts(blocks[file.uri])
         return undecided
 
     def _parse_whole(self, files: list[FeedFile]) -> None:

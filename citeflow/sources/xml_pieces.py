@@ -55,13 +55,13 @@ def _parse_piece(piece: bytes, shape: Field) -> tuple[Outcome, tuple | None]:
         return unusual
     parser = XMLParser()
     try:
-        parser.feed(b"".join([b"" if opens else SET_START + b">", piece, b"" if closes else RECORD_END]))
+        parser.feed(piece if opens else SET_START + b">" + piece)
     except ParseError as error:
         return Outcome(opens, closes, ErrorString(error.code), certain=True), None
     except _UNREADABLE:
         return unusual
     try:
-        parser.feed(b"" if closes else SET_END + b">")
+        parser.feed(b"" if closes else RECORD_END + SET_END + b">")
         records = list(parser.close().iter(RECORD_ELEMENT))
     except ParseError:
         return unusual

@@ -82,6 +82,6 @@ def on_arriving_files(
     )
 
     def deliver(batch: DataFrame, _batch_id: int) -> None:
-        handle([FeedFile(*file) for _landed_at, *file in sorted(batch.collect())])
+        handle([FeedFile(*file) for _landed_at, *file in sorted(set(batch.collect()))])
 
     return schedule.start(arrivals.writeStream.foreachBatch(deliver))
