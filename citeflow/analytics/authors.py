@@ -19,18 +19,20 @@ def _mentions(corpus: Corpus) -> DataFrame:
 
 def author_profiles(corpus: Corpus) -> DataFrame:
     """Per author: papers, active years, number of affiliations, and the affiliation on the latest paper."""
-    newest_first = F.struct(F.coalesce(-F.col("year"), F.lit(1)), F.bitwise_not("pmid"), "affiliation")
-    return (
+    papers = corpus.authorships().groupBy(AUTHOR).agg(F.count("*").alias("n_papers"))
+    per_affiliation = (
         _mentions(corpus)
-        .groupBy(AUTHOR)
-        .agg(
-            F.count_distinct("pmid").alias("n_papers"),
-            F.min("year").alias("first_year"),
-            F.max("year").alias("last_year"),
-            F.count_distinct("affiliation").alias("n_affiliations"),
-            F.min(F.when(F.col("affiliation").isNotNull(), newest_first))["affiliation"].alias("latest_affiliation"),
-        )
+        .groupBy(*AUTHOR, "affiliation")
+        .agg(F.min("year").alias("first_year"), F.max(F.struct("year", "pmid")).alias("latest"))
+    )
+    newest_first = F.struct(F.coalesce(-F.col("latest.year"), F.lit(1)), F.bitwise_not("latest.pmid"), "affiliation")
+    careers = per_affiliation.groupBy(AUTHOR).agg(
+        F.min("first_year").alias("first_year"),
+        F.max("latest.year").alias("last_year"),
+        F.count("affiliation").alias("n_affiliations"),
+        F.min(F.when(F.col("affiliation").isNotNull(), newest_first))["affiliation"].alias("latest_affiliation"),
     )
+    return papers.join(careers, AUTHOR)
 
 
 def affiliation_spells(corpus: Corpus) -> DataFrame:

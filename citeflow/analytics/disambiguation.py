@@ -21,10 +21,12 @@ from citeflow.schemas import VERSION_KEY
 from citeflow.session import union_all
 from citeflow.storage.scratch import materialize
 
-# On a paper with more authors than this, a shared co-author is no sign of being the same person.
+# A paper with more authors than this is the work of a consortium. Its topics and its other authors say nothing about
+# who one of them is, so those mentions are resolved by institution and mail address.
 LARGEST_TEAM = 25
 
-_MENTION = ["pmid", "last_name", "fore_name", "initials", "affiliation"]
+_SPELLING = ["last_name", "fore_name", "initials"]
+_MENTION = ["pmid", *_SPELLING, "affiliation"]
 
 
 def _name() -> Column:
@@ -41,47 +43,49 @@ def _name() -> Column:
 
 
 def _shorter_forms(name: Column) -> Column:
+    """The hashes of the ways to shorten a name."""
     by_initial = name.withField("fore", F.left(name["fore"], F.lit(1)))
-    forms = F.array(by_initial, name.withField("middle", F.lit("")), by_initial.withField("middle", F.lit("")))
-    return F.array_except(forms, F.array(name))
+    forms = [by_initial, name.withField("middle", F.lit("")), by_initial.withField("middle", F.lit(""))]
+    return F.array_remove(F.array_distinct(F.array(*map(F.xxhash64, forms))), F.xxhash64(name))
 
 
 def _mentions(corpus: Corpus) -> DataFrame:
-    """The distinct mentions with ``name``, ``institution`` and ``node``, which one name at one institution shares."""
+    """The distinct mentions with hashed forms of their name, and ``node``, which a name at one institution shares."""
     rows = corpus.author_rows().withColumn("affiliation", or_empty("affiliation")).fillna("", "initials")
     places = parse_affiliations(rows.select("affiliation").distinct())
-    institution = F.concat("name_key", F.lit("|"), fold("country")).alias("institution")
-    return (
-        skew_join(rows.select(_MENTION).distinct(), places.select("affiliation", institution), "affiliation")
-        .withColumn("name", _name())
-        .withColumn("node", F.md5(F.to_json(F.struct("name", F.coalesce("institution", F.col("pmid").cast("string"))))))
+    places = places.select("affiliation", F.concat("name_key", F.lit("|"), fold("country")).alias("institution"))
+    names = rows.select(_SPELLING).distinct().withColumn("parts", _name()).select(
+        *_SPELLING,
+        F.xxhash64("parts").alias("name"),
+        _shorter_forms(F.col("parts")).alias("shorter"),
+        F.xxhash64("parts.last", "parts.fore").alias("as_colleague"),
     )
+    mentions = skew_join(skew_join(rows.select(_MENTION).distinct(), places, "affiliation"), names, _SPELLING)
+    return mentions.withColumn("node", F.xxhash64("name", F.coalesce("institution", F.col("pmid").cast("string"))))
 
 
 def _clues(corpus: Corpus, mentions: DataFrame) -> DataFrame:
-    """The distinct (node, name, clue)."""
-    colleague = F.concat_ws(" ", "name.last", "name.fore")
-    teams = with_group_size(mentions, ["pmid"], "size").where(F.col("size").between(2, LARGEST_TEAM))
-    teams = teams.groupBy("pmid").agg(
-        F.collect_set(F.struct("node", "name")).alias("members"), F.collect_set(colleague).alias("team")
+    """(node, name, shorter, clue), with a hash for each clue of each mention."""
+    holder = ["node", "name", "shorter"]
+    in_teams = with_group_size(mentions, ["pmid"], "size").where(F.col("size") <= LARGEST_TEAM)
+    teams = (
+        in_teams.groupBy("pmid")
+        .agg(F.collect_list(F.struct(*holder, "as_colleague")).alias("members"))
+        .select(F.inline("members"), F.col("members.as_colleague").alias("team"))
     )
-    subjects = corpus.citations(journal=or_null("journal")).join(
-        heading_sets(corpus.staged("mesh").where(is_major_topic())), VERSION_KEY
+    topics = heading_sets(corpus.staged("mesh").where(is_major_topic()))
+    subjects = corpus.citations(journal=or_null("journal")).dropna(subset="journal").join(topics, VERSION_KEY)
+    addresses = F.regexp_extract_all(F.lower("affiliation"), F.lit(EMAIL_PATTERN), F.lit(0))
+    sources = [
+        (mentions.dropna(subset="institution"), F.lit("institution"), F.array("institution")),
+        (mentions.where(F.col("affiliation").contains("@")), F.lit("mail"), addresses),
+        (teams, F.lit("co-author"), F.array_remove("team", F.col("as_colleague"))),
+        (skew_join(in_teams, subjects, "pmid"), F.col("journal"), F.col("headings")),
+    ]
+    return union_all(
+        rows.withColumn("value", F.explode(values)).select(*holder, F.xxhash64(context, "value").alias("clue"))
+        for rows, context, values in sources
     )
-    sources = {
-        "institution": (mentions, F.array("institution")),
-        "mail": (mentions, F.regexp_extract_all(F.lower("affiliation"), F.lit(EMAIL_PATTERN), F.lit(0))),
-        "coauthor": (teams.select(F.inline("members"), "team"), F.array_remove("team", colleague)),
-        "subject": (
-            skew_join(mentions, subjects, "pmid"),
-            F.transform("headings", lambda heading: F.concat("journal", F.lit("|"), heading)),
-        ),
-    }
-    clues = union_all(
-        rows.select("node", "name", F.lit(kind).alias("kind"), F.explode(values).alias("value"))
-        for kind, (rows, values) in sources.items()
-    )
-    return clues.dropna(subset="value").select("node", "name", F.xxhash64("kind", "value").alias("clue")).distinct()
 
 
 def _clear_winners(votes: DataFrame) -> DataFrame:
@@ -96,8 +100,9 @@ def _clear_winners(votes: DataFrame) -> DataFrame:
 
 def _fuller_names(clues: DataFrame) -> DataFrame:
     """(node, fuller): the one group with a fuller form of the name that shares most clues."""
-    offers = clues.select(F.explode(_shorter_forms(F.col("name"))).alias("name"), "clue", F.col("node").alias("fuller"))
-    votes = materialize(skew_join(offers, clues.distinct(), ["name", "clue"]).groupBy("node", "fuller").count())
+    key = F.xxhash64("name", "clue").alias("key")
+    offers = clues.withColumn("name", F.explode("shorter")).select(key, F.col("node").alias("fuller")).distinct()
+    votes = materialize(skew_join(offers, clues.select(key, "node").distinct(), "key").groupBy("node", "fuller").count())
     # A candidate that itself joins a still fuller name passes its votes on, so that the two are not rivals.
     return _clear_winners(relabel(votes, _clear_winners(votes), "fuller"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from citeflow.analytics.literature import dated_citations, yearly_shares
 from citeflow.functions.text import or_null
 from citeflow.operators.corpus import Corpus, heading_sets, is_major_topic
 from citeflow.operators.pairs import overlapping_pairs
-from citeflow.operators.skew import skew_join
+from citeflow.operators.skew import skew_join, spread
 from citeflow.schemas import VERSION_KEY
 from citeflow.session import union_all
 from citeflow.storage.scratch import materialize, materialize_measured
@@ -68,40 +70,24 @@ def heading_cooccurrence(corpus: Corpus, min_citations: int = 3) -> DataFrame:
 def frequent_heading_sets(corpus: Corpus, max_size: int = 4, min_citations: int = 5, one_in: int = 1_000) -> DataFrame:
     """The sets of two to ``max_size`` headings that ``min_citations`` pmids, and one in ``one_in``, have in full.
 
-    Sets grow one heading at a time. A row is a frequent set that a citation has, with the later headings of that
-    citation which might extend it. A heading that does not make a frequent set with the row's set is dropped from
-    the row for good, so a long heading list is never expanded into all its combinations. FP-growth in Spark's ML
-    library is no substitute: it cannot stop at a size, and a few copies of one long list would make it exponential.
+    Sets grow one heading at a time. A row is a set that a citation has, with the citation's later headings, and only
+    rows of frequent sets grow further. So a long heading list is never expanded into all its combinations. FP-growth
+    in Spark's ML library is no substitute: it cannot stop at a size, and five copies of one long list would make it
+    exponential.
     """
     sets, n_indexed = _stored_sets(corpus)
-    threshold = max(min_citations, -(-n_indexed // one_in))
-    rows, prefix, found = sets.select(F.col("headings").alias("rest")), [], []
+    threshold = max(min_citations, math.ceil(n_indexed / one_in))
+    rows, members, found = spread(sets).select(F.col("headings").alias("later")), [], []
     for size in range(1, max_size + 1):
-        last = f"heading_{size}"
-        counts = rows.select(*prefix, F.explode("rest").alias(last)).groupBy(*prefix, last).count()
-        frequent = materialize(counts.where(F.col("count") >= threshold))
-        found.append(frequent.select(F.array(*prefix, last).alias("heading_set"), F.col("count").alias("n_citations")))
-        rows = _extend(rows, frequent, prefix, last)
-        prefix = [*prefix, last]
+        grown = rows.select("*", F.posexplode_outer("later").alias("place", f"heading_{size}"))
+        members = [*members, f"heading_{size}"]
+        frequent = materialize(grown.groupBy(members).count().where(F.col("count") >= threshold).dropna())
+        found.append(frequent.select(F.array(*members).alias("heading_set"), F.col("count").alias("n_citations")))
+        later = F.slice("later", F.col("place") + 2, F.size("later"))
+        rows = skew_join(grown, frequent, members, "left_semi").select(*members, later.alias("later"))
     return union_all(found[1:]).select(
         "heading_set",
         F.size("heading_set").alias("set_size"),
         "n_citations",
         (F.col("n_citations") / n_indexed).alias("support"),
     )
-
-
-def _extend(rows: DataFrame, frequent: DataFrame, prefix: list[str], last: str) -> DataFrame:
-    """Move each heading that makes a frequent set with a row's prefix into the prefix, as ``last``."""
-    extensions = frequent.groupBy(*prefix).agg(F.collect_list(last).alias("extensions"))
-    if prefix:
-        rows = skew_join(rows, extensions, prefix)
-    else:
-        rows = rows.withColumn("extensions", extensions.scalar())
-    viable = F.filter("rest", lambda heading: F.array_contains("extensions", heading))
-    return (
-        rows.select(*prefix, viable.alias("viable"))
-        .select(*prefix, "viable", F.posexplode_outer("viable").alias("place", last))
-        .where(F.col("place") + 1 < F.size("viable"))
-        .select(*prefix, last, F.slice("viable", F.col("place") + 2, F.size("viable")).alias("rest"))
-    )

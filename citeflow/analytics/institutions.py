@@ -87,7 +87,7 @@ def parse_affiliations(rows: DataFrame) -> DataFrame:
         .withColumn("ranks", F.transform("parts", lambda part: _weakness(fold(part))))
         .withColumn("name_at", F.array_position("ranks", F.array_min("ranks")).cast("int"))
         .withColumns({"name": F.get("parts", F.col("name_at") - 1), "city": from_end(2), "country": from_end(1)})
-        .withColumns({"name_key": name_key, "country": F.coalesce(_replaced(fold("country"), COUNTRY_NAMES), "country")})
+        .withColumns({"name_key": or_null(name_key), "country": F.coalesce(_replaced(fold("country"), COUNTRY_NAMES), "country")})
         .drop("parts", "ranks", "name_at")
     )
 

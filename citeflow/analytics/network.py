@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeflow.operators.corpus import AUTHOR, Corpus
-from citeflow.operators.pairs import pairs_in_rows
+from citeflow.operators.pairs import SMALL_GROUP, pairs_in_rows
 from citeflow.operators.skew import skew_join, with_group_size
 from citeflow.session import union_all
 from citeflow.storage.scratch import materialize, materialize_measured
@@ -59,9 +59,18 @@ def _listed_links(authorships: DataFrame, largest: int) -> DataFrame:
     return pairs_in_rows(papers.agg(F.sort_array(F.collect_list("author")).alias("members"))).select("a", "b").distinct()
 
 
+def _hop(rows: DataFrame, source: Column | str, target: Column | str, weight: int = 1) -> DataFrame:
+    """Entries (source, target, weight) of a sparse matrix."""
+    return rows.select(source, target, F.lit(weight)).toDF("source", "target", "weight")
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
-    ends = F.array(F.struct(F.col("a").alias("source"), F.col("b").alias("target")), F.struct(F.col("b").alias("source"), F.col("a").alias("target")))
-    return links.select(F.inline(ends), F.lit(1).alias("sign"))
+    return _hop(links.select(F.explode(F.create_map("a", "b", "b", "a"))), "key", "value")
+
+
+def _stop(kind: str, column: str) -> Column:
+    """A place between two hops: a paper, a class of authors or a single author."""
+    return F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id"))
 
 
 def _pooled_hops(network: Network, largest_listed: int) -> list[DataFrame]:
@@ -86,26 +95,20 @@ def _pooled_hops(network: Network, largest_listed: int) -> list[DataFrame]:
     covered = skew_join(covered, large.select("paper", F.col("author").alias("b")), ["paper", "b"])
     direct = _both_ways(links.join(covered, ["a", "b"], "left_anti"))
 
-    def hop(rows: DataFrame, source, target, sign=F.lit(1)) -> DataFrame:
-        return rows.select(source.alias("source"), target.alias("target"), sign.alias("sign"))
-
-    def pool(kind: str, name: str):
-        return F.struct(F.lit(kind).alias("kind"), F.col(name).alias("id"))
-
-    author = F.col("author")
+    paper, own_class, author = _stop("paper", "paper"), _stop("class", "twin"), _stop("author", "author")
     hops = [
         [
-            hop(large, author, pool("paper", "paper")),
-            hop(classes, author, pool("class", "twin")),
-            hop(classes, author, pool("author", "author"), F.lit(-1)),
-            hop(direct, F.col("source"), pool("author", "target")),
+            _hop(large, "author", paper),
+            _hop(classes, "author", own_class),
+            _hop(classes, "author", author, weight=-1),
+            _hop(direct, "source", _stop("author", "target")),
         ],
         [
-            hop(largest, pool("paper", "paper"), pool("class", "twin")),
-            hop(met_elsewhere, pool("class", "other"), pool("class", "twin")),
-            hop(network.authors, pool("author", "author"), pool("author", "author")),
+            _hop(largest, paper, own_class),
+            _hop(met_elsewhere, _stop("class", "other"), own_class),
+            _hop(network.authors, author, author),
         ],
-        [hop(classes, pool("class", "twin"), author), hop(network.authors, pool("author", "author"), author)],
+        [_hop(classes, own_class, "author"), _hop(network.authors, author, "author")],
     ]
     return [materialize(union_all(parts)) for parts in hops]
 
@@ -114,7 +117,7 @@ def _neighbour_sums(values: DataFrame, hops: list[DataFrame]) -> DataFrame:
     """Given (author, value), each author's sum of the values of its distinct neighbours."""
     for hop in hops:
         sent = skew_join(hop, values.toDF("source", "value"), "source")
-        values = sent.groupBy("target").agg(F.sum(F.col("sign") * F.col("value")))
+        values = sent.groupBy("target").agg(F.sum(F.col("weight") * F.col("value")))
     return values.toDF("author", "value")
 
 
@@ -134,7 +137,7 @@ def author_centrality(
     n_authors = max(totals["n"], 1)
     # Dividing by the sender's degree is folded into the first hop, which leaves one join per hop and iteration.
     shares = skew_join(hops[0], degrees.toDF("source", "degree"), "source")
-    hops[0] = materialize(shares.select("source", "target", (F.col("sign") / F.col("degree")).alias("sign")))
+    hops[0] = materialize(shares.select("source", "target", (F.col("weight") / F.col("degree")).alias("weight")))
 
     scores = degrees.select("author", F.lit(1 / n_authors).alias("score"))
     for iteration in range(1, iterations + 1):
@@ -145,27 +148,39 @@ def author_centrality(
     return network.authors.join(degrees, "author").join(scores, "author").select(*AUTHOR, "n_coauthors", "score")
 
 
-def collaboration_distance(network: Network) -> DataFrame:
+def _walking_hops(network: Network, largest_listed: int) -> list[DataFrame]:
+    """One step from authors to their co-authors, weighted by its length. Staying put is a step of length 0.
+
+    If some paper is too large to list its links, the step goes through the papers instead, in two hops.
+    """
+    if network.largest_paper <= largest_listed:
+        links = _both_ways(_listed_links(network.authorships, largest_listed))
+        return [materialize(links.union(_hop(network.authors, "author", "author", weight=0)))]
+    paper, author = _stop("paper", "paper"), _stop("author", "author")
+    return [
+        _hop(network.authorships, "author", paper).union(_hop(network.authors, "author", author, weight=0)),
+        _hop(network.authorships, paper, "author", weight=0).union(_hop(network.authors, author, "author", weight=0)),
+    ]
+
+
+def collaboration_distance(network: Network, largest_listed: int = SMALL_GROUP) -> DataFrame:
     """Every author's fewest co-authorship steps from the most prolific one; null if there is no path.
 
-    This is a breadth-first search from authors to papers and back. Past a checkpoint only two levels are carried
-    along: the last one goes on, and the one before it just keeps the search from turning back.
+    This is a breadth-first search. Past a checkpoint only two levels are carried along: the last one goes on, and
+    the one before it just keeps the search from turning back.
     """
-    # Each author also has a private stop of no length, so a step keeps what was reached before it.
-    shared = network.authorships.where(F.col("size") > 1).select("author", F.col("paper").alias("stop"), F.lit(1).alias("step"))
-    stops = shared.union(network.authors.select("author", "author", F.lit(0)))
+    hops = _walking_hops(network, largest_listed)
     source = network.authors.orderBy(F.desc("n_papers"), *AUTHOR).limit(1)
-    reached = materialize(source.select("author", F.lit(0).alias("distance")))
-    levels, depth, distance = [reached], 0, F.col("distance")
+    reached = materialize(source.select(F.col("author").alias("source"), F.lit(0).alias("distance")))
+    levels, depth, distance, length = [reached], 0, F.col("distance"), F.col("weight")
     while True:
         reached = reached.where(distance >= depth - 1)
-        for _ in range(STEPS_PER_CHECKPOINT):
-            leaving = skew_join(stops, reached, "author").where((distance >= depth) | (F.col("step") == 0))
-            at_stops = leaving.groupBy("stop", "step").agg(F.min(distance).alias("distance"))
-            onward = skew_join(stops, at_stops, ["stop", "step"])
-            reached = onward.groupBy("author").agg(F.min(distance + F.col("step")).alias("distance"))
+        for hop in hops * STEPS_PER_CHECKPOINT:
+            moves = skew_join(hop, reached, "source").where((distance >= depth) | (length == 0))
+            reached = moves.groupBy("target").agg(F.min(distance + length)).toDF("source", "distance")
         reached, extent = materialize_measured(reached, farthest=F.max(distance))
         levels.append(reached.where(distance > depth))
         depth += STEPS_PER_CHECKPOINT
         if extent["farthest"] != depth:
-            return network.authors.join(union_all(levels), "author", "left").select(*AUTHOR, "distance")
+            distances = union_all(levels).toDF("author", "distance")
+            return network.authors.join(distances, "author", "left").select(*AUTHOR, "distance")

@@ -8,8 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from citeflow.functions.identifiers import numeric_id
-from citeflow.functions.text import normalize_text, or_empty, or_null, strip
-from citeflow.functions.xml import NAME, TEXT, Field, attribute, each, each_except, exists, first, struct
+from citeflow.functions.text import or_empty, or_null
+from citeflow.functions.xml import NAME, TEXT, VERBATIM_TEXT, Field, attribute, each, each_except, exists, first, struct, text
 
 # Element names of the feed: the root of a file, a citation record and a notice of withdrawn citations.
 SET_ELEMENT = "PubmedArticleSet"
@@ -17,30 +17,29 @@ RECORD_ELEMENT = "PubmedArticle"
 NOTICE_ELEMENT = "DeleteCitation"
 
 _ARTICLE = "MedlineCitation/Article"
-_PASSAGE = struct(label=attribute("Label"), text=TEXT)
 _SUBJECT = struct(code=attribute("UI"), major=attribute("MajorTopicYN"))
 _HEADING = struct(descriptor=first("DescriptorName", _SUBJECT), qualifiers=each("QualifierName", _SUBJECT))
-_BANK = struct(name=first("DataBankName"), numbers=each("AccessionNumberList/AccessionNumber"))
+_BANK = struct(name=text("DataBankName"), numbers=each("AccessionNumberList/AccessionNumber"))
 _AUTHOR = struct(
-    last_name=first("LastName"),
-    fore_name=first("ForeName"),
-    initials=first("Initials"),
-    affiliation=first("AffiliationInfo/Affiliation"),
+    last_name=text("LastName"),
+    fore_name=text("ForeName"),
+    initials=text("Initials"),
+    affiliation=text("AffiliationInfo/Affiliation"),
 )
 
 # Every part of a top-level element that is ever read, by column name.
 RECORD_FIELDS = {
     "element": NAME,
-    "pmid_text": first("MedlineCitation/PMID"),
+    "pmid_text": text("MedlineCitation/PMID"),
     "has_article": exists(_ARTICLE),
     "has_data": exists("PubmedData"),
-    "journal_title": first(_ARTICLE, first("Journal/Title")),
-    "issue_year": first(_ARTICLE, first("Journal/JournalIssue/PubDate/Year")),
-    "issue_date_text": first(_ARTICLE, first("Journal/JournalIssue/PubDate/MedlineDate")),
-    "article_title": first(_ARTICLE, first("ArticleTitle")),
-    "vernacular_title": first(_ARTICLE, first("VernacularTitle")),
-    "passages": first(_ARTICLE, each("Abstract/AbstractText", _PASSAGE)),
-    "passages_anywhere": each("//Abstract/AbstractText", _PASSAGE),
+    "journal_title": first(_ARTICLE, text("Journal/Title")),
+    "issue_year": first(_ARTICLE, text("Journal/JournalIssue/PubDate/Year")),
+    "issue_date_text": first(_ARTICLE, text("Journal/JournalIssue/PubDate/MedlineDate")),
+    "article_title": first(_ARTICLE, text("ArticleTitle")),
+    "vernacular_title": first(_ARTICLE, text("VernacularTitle")),
+    "passages": first(_ARTICLE, each("Abstract/AbstractText", struct(label=attribute("Label"), text=TEXT))),
+    "passages_anywhere": each("//Abstract/AbstractText", struct(label=attribute("Label"), text=VERBATIM_TEXT)),
     "authors": first(_ARTICLE, each("AuthorList/Author", _AUTHOR)),
     "type_codes": first(_ARTICLE, each("PublicationTypeList/PublicationType", attribute("UI"))),
     "banks": first(_ARTICLE, each("DataBankList/DataBank", _BANK)),
@@ -48,7 +47,7 @@ RECORD_FIELDS = {
         _ARTICLE, each_except("//AccessionNumber", "DataBankList/DataBank/AccessionNumberList/AccessionNumber")
     ),
     "headings": each("MedlineCitation/MeshHeadingList/MeshHeading", _HEADING),
-    "history_years": each("PubmedData/History/PubMedPubDate", first("Year")),
+    "history_years": each("PubmedData/History/PubMedPubDate", text("Year")),
     "article_ids": each("PubmedData/ArticleIdList/ArticleId", struct(kind=attribute("IdType"), text=TEXT)),
     "withdrawn_pmids": each("PMID"),
 }
@@ -65,12 +64,12 @@ def record_shape(fields: Iterable[str]) -> Field:
 
 def record_pmid() -> Column:
     """The pmid of a citation record; null for other elements and for a missing or non-numeric PMID."""
-    return F.when(F.col("element") == RECORD_ELEMENT, numeric_id(strip("pmid_text")))
+    return F.when(F.col("element") == RECORD_ELEMENT, numeric_id("pmid_text"))
 
 
-def _first_filled(texts: Column | str) -> Column:
-    """The first text of an array that holds more than white space, normalized; '' if there is none."""
-    return normalize_text(F.get(F.filter(texts, lambda text: strip(text) != ""), 0))
+def _first_filled(texts: str) -> Column:
+    """The first non-empty text of an array; '' if there is none."""
+    return or_empty(F.get(F.array_remove(texts, ""), 0))
 
 
 def first_author() -> Column:
@@ -80,14 +79,14 @@ def first_author() -> Column:
 
 def resolve_title() -> Column:
     """The article's title, or the one in its original language if that is all there is."""
-    return _first_filled(F.array("article_title", "vernacular_title"))
+    return F.coalesce(or_null("article_title"), "vernacular_title")
 
 
 def _year_candidates() -> dict[str, Column]:
     """The places a year can come from, best first. Each gives '' if it has none."""
     return {
-        "pub_date": normalize_text("issue_year"),
-        "free_text": F.regexp_extract(or_empty("issue_date_text"), r"\p{Nd}{4}", 0),
+        "pub_date": F.col("issue_year"),
+        "free_text": F.regexp_extract("issue_date_text", r"\p{Nd}{4}", 0),
         "history": _first_filled("history_years"),
     }
 
@@ -103,26 +102,18 @@ def year_source() -> Column:
     return F.coalesce(F.when(~F.col("has_data"), "no_data"), *sources, F.lit("none"))
 
 
-def _tidy_passages(column: str, tidy) -> Column:
-    tidied = F.transform(column, lambda passage: passage.withField("text", tidy(passage["text"])))
-    return F.filter(tidied, lambda passage: passage["text"] != "")
+def _join_passages(passages: str) -> Column:
+    def labelled(passage: Column) -> Column:
+        return F.when(passage["text"] != "", F.concat_ws(": ", or_null(passage["label"]), passage["text"]))
 
-
-def _join_passages(passages: Column) -> Column:
-    labelled = F.transform(passages, lambda passage: F.concat_ws(": ", or_null(passage["label"]), passage["text"]))
-    return or_empty(F.array_join(labelled, " "))
-
-
-def clean_passages() -> Column:
-    """The article's non-empty abstract passages as (label, text), with normalized text and untouched labels."""
-    return _tidy_passages("passages", normalize_text)
+    return F.array_join(F.transform(passages, labelled), " ")
 
 
 def assemble_abstract() -> Column:
-    """The article's abstract on one line, each labelled passage as ``LABEL: text``."""
-    return _join_passages(clean_passages())
+    """The article's abstract on one line: its non-empty passages, each labelled one as ``LABEL: text``."""
+    return _join_passages("passages")
 
 
 def verbatim_abstract() -> Column:
     """The abstract as published: passages from anywhere in the record, with their inner white space intact."""
-    return _join_passages(_tidy_passages("passages_anywhere", strip))
+    return _join_passages("passages_anywhere")

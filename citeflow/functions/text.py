@@ -15,7 +15,7 @@ _SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
 # Any run of white space except a lone space, which is by far the most common run and needs no rewriting.
 _UNTIDY_RUN = rf"{_SPACE}(?:{_SPACE}+|(?<! ))"
 
-_WORD = r"[\p{L}\p{N}]+"
+_WORD = r"[a-z\p{L}\p{N}]+"
 
 # Lower-case Latin letters with an accent or a stroke, by their Unicode names, and the plain letter of each.
 _PLAIN_LETTERS = {
@@ -58,8 +58,11 @@ def strip(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The maximal runs of letters and numbers of any script, each in lower case, repeats included."""
-    runs = F.regexp_extract_all(or_empty(text), F.lit(_WORD), F.lit(0))
-    return F.transform(runs, lambda run: F.lower(run))
+    text = or_empty(text)
+    one_by_one = F.transform(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), lambda run: F.lower(run))
+    at_once = F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))
+    # Lowering the whole text is faster and the same, except for a letter that grows a mark or looks at its neighbours.
+    return F.when(text.contains("İ") | text.contains("Σ"), one_by_one).otherwise(at_once)
 
 
 def fold(text: Column | str) -> Column:

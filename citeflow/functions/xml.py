@@ -2,8 +2,8 @@
 
 Spark's ``from_xml`` keeps only the last run of text in an element that has both attributes and inline markup, takes
 the last of a repeated element and cannot match at any depth. So tasks parse each record with the standard library's
-parser, which never fetches a DTD or an external entity, and pick values out with the fields defined here. Values come
-back raw; every rule about them is a Spark expression.
+parser, which never fetches a DTD or an external entity, and pick texts and attributes out with the fields defined
+here. Every rule about those values is a Spark expression.
 
 A path is element names joined by slashes and steps through direct children. With ``//`` in front, its first step
 matches at any depth.
@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import sys
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from operator import methodcaller
 from typing import Any, NamedTuple
 from xml.etree.ElementTree import Element
 from xml.parsers import expat
@@ -25,6 +26,8 @@ from pyspark.sql import types as T
 # Tasks receive this module with their closure, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+SLICE_ROWS = 500
+
 
 class Field(NamedTuple):
     """A value that can be read from an element, and its Spark type."""
@@ -33,35 +36,47 @@ class Field(NamedTuple):
     read: Callable[[Element], Any]
 
 
-def _all_text(element: Element) -> str:
-    return "".join(element.itertext()) if len(element) else element.text or ""
+def _clean_text(element: Element) -> str:
+    return " ".join(("".join(element.itertext()) if len(element) else element.text or "").split())
 
 
-TEXT = Field(T.StringType(), _all_text)
+# All text inside an element, through any inline markup. The first has each run of white space made one space, like
+# XPath's normalize-space; the second is only trimmed.
+TEXT = Field(T.StringType(), _clean_text)
+VERBATIM_TEXT = Field(T.StringType(), lambda element: "".join(element.itertext()).strip())
 NAME = Field(T.StringType(), lambda element: element.tag)
 
 
 def _matcher(path: str) -> Callable[[Element], list[Element]]:
     """A function that gives the matches of ``path`` under an element, in document order."""
     if path.startswith("//"):
-        name = path.rpartition("/")[2]
+        top, _, rest = path[2:].partition("/")
+        name, below = path.rpartition("/")[2], _matcher(rest) if rest else lambda element: [element]
 
         def at_any_depth(element: Element) -> list[Element]:
-            found = set(element.iterfind("." + path))
+            found = {match for start in element.iter(top) for match in below(start)}
             return [match for match in element.iter(name) if match in found] if found else []
 
         return at_any_depth
 
     name, _, rest = path.partition("/")
     if not rest:
-        return lambda element: element.findall(name)
+        return methodcaller("findall", name)
     below = _matcher(rest)
     return lambda element: [match for child in element.findall(name) for match in below(child)]
 
 
+def _finder(path: str) -> Callable[[Element], Element | None]:
+    """A function that gives the first match of ``path`` under an element."""
+    if "/" not in path:
+        return methodcaller("find", path)
+    matches = _matcher(path)
+    return lambda element: next(iter(matches(element)), None)
+
+
 def attribute(name: str) -> Field:
     """An attribute of the element; '' if absent."""
-    return Field(T.StringType(), lambda element: element.get(name, ""))
+    return Field(T.StringType(), methodcaller("get", name, ""))
 
 
 def exists(path: str) -> Field:
@@ -70,16 +85,21 @@ def exists(path: str) -> Field:
     return Field(T.BooleanType(), lambda element: bool(matches(element)))
 
 
-def first(path: str, field: Field = TEXT) -> Field:
-    """``field`` of the first match of ``path``; null if there is none."""
-    matches, read = _matcher(path), field.read
-    return Field(field.data_type, lambda element: read(found[0]) if (found := matches(element)) else None)
+def first(path: str, field: Field, default: Any = None) -> Field:
+    """``field`` of the first match of ``path``, or ``default`` if there is none."""
+    find, read = _finder(path), field.read
+    return Field(field.data_type, lambda element: default if (match := find(element)) is None else read(match))
+
+
+def text(path: str) -> Field:
+    """The text of the first match of ``path``; '' if there is none."""
+    return first(path, TEXT, "")
 
 
 def each(path: str, field: Field = TEXT) -> Field:
     """An array of ``field`` over all matches of ``path``."""
     matches, read = _matcher(path), field.read
-    return Field(T.ArrayType(field.data_type), lambda element: [read(match) for match in matches(element)])
+    return Field(T.ArrayType(field.data_type), lambda element: list(map(read, matches(element))))
 
 
 def each_except(path: str, excluded_path: str) -> Field:
@@ -88,7 +108,7 @@ def each_except(path: str, excluded_path: str) -> Field:
 
     def read(element: Element) -> list[str]:
         skipped = set(excluded(element))
-        return [_all_text(match) for match in matches(element) if match not in skipped]
+        return [_clean_text(match) for match in matches(element) if match not in skipped]
 
     return Field(T.ArrayType(T.StringType()), read)
 
@@ -100,6 +120,13 @@ def struct(**fields: Field) -> Field:
     return Field(data_type, lambda element: tuple([read(element) for read in readers]))
 
 
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches small, so that few parsed values are alive at a time and Spark works on one while the next is made."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def to_columns(values: Sequence[tuple | None], fields: Sequence[pa.Field]) -> list[pa.Array]:
     """Turn what a ``struct`` field read from many elements into Arrow columns; None gives a row of nulls."""
     return pa.array(values, pa.struct(fields)).flatten()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import CountVectorizer, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,10 +40,10 @@ def _word_weights(texts: DataFrame, n_texts: int) -> dict[str, float]:
 def train_topics(texts: DataFrame, n_texts: int, n_topics: int, seed: int = 1) -> PipelineModel:
     """Fit a model that adds ``topic_id`` to rows with ``words``."""
     weights = _word_weights(texts, n_texts)
-    features = [
-        CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="present"),
-        ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="features"),
-    ]
+    vocabulary = local_frame(texts.sparkSession, [(list(weights),)], "words array<string>")
+    presence = CountVectorizer(inputCol="words", outputCol="present").fit(vocabulary)
+    scale = Vectors.dense([weights[word] for word in presence.vocabulary])
+    features = [presence, ElementwiseProduct(scalingVec=scale, inputCol="present", outputCol="features")]
     kmeans = KMeans(k=n_topics, distanceMeasure="cosine", maxIter=20, seed=seed, predictionCol="topic_id")
     return PipelineModel([*features, kmeans.fit(PipelineModel(features).transform(texts))])
 

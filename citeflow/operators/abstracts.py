@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.functions.record import verbatim_abstract
-from citeflow.functions.text import normalize_text, strip
+from citeflow.functions.text import normalize_text
 
 ABSTRACT_FIELDS = ("passages_anywhere",)
 
 
 def verbatim_abstracts(records: DataFrame) -> DataFrame:
     """Keep the records that have a pmid and an abstract, and add ``abstract``. No article element is needed."""
-    has_text = F.exists("passages_anywhere", lambda passage: strip(passage["text"]) != "")
+    has_text = F.exists("passages_anywhere", lambda passage: passage["text"] != "")
     return records.where(F.col("pmid").isNotNull() & has_text).withColumn("abstract", verbatim_abstract())
 
 

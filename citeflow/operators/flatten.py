@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from citeflow.functions import record
 from citeflow.functions.identifiers import TRIAL_MENTION_PATTERN
-from citeflow.functions.text import normalize_text, or_empty, or_null, strip
+from citeflow.functions.text import or_empty, or_null
 from citeflow.operators.records import valid_citations
 from citeflow.schemas import ID_SLOTS, STAGED_FIELDS, VERSION_KEY, Staged
 
@@ -27,7 +27,7 @@ def extract_info(records: DataFrame, keys: Sequence[str]) -> DataFrame:
         *keys,
         record.first_author().alias("firstauthor"),
         record.resolve_year().alias("pub_year"),
-        normalize_text("journal_title").alias("journal"),
+        F.col("journal_title").alias("journal"),
         record.resolve_title().alias("title"),
         record.assemble_abstract().alias("abstract"),
     )
@@ -38,7 +38,7 @@ def pivot_ids(records: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def last_of(slot: str) -> Column:
         of_slot = F.filter("article_ids", lambda identifier: identifier["kind"] == slot)
-        return normalize_text(F.try_element_at(of_slot, F.lit(-1))["text"])
+        return or_empty(F.try_element_at(of_slot, F.lit(-1))["text"])
 
     return records.select(*keys, *[last_of(slot).alias(slot) for slot in ID_SLOTS])
 
@@ -61,13 +61,8 @@ def explode_mesh(records: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def explode_authors(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per author whose first affiliation is not empty, with the year of the record."""
-    parts = ("last_name", "fore_name", "initials", "affiliation")
-    return (
-        records.select(*keys, record.resolve_year().alias("pub_year"), "authors")
-        .select(*keys, "pub_year", F.inline("authors"))
-        .where(strip("affiliation") != "")
-        .select(*keys, "pub_year", *[normalize_text(part).alias(part) for part in parts])
-    )
+    dated = records.select(*keys, record.resolve_year().alias("pub_year"), "authors")
+    return dated.select(*keys, "pub_year", F.inline("authors")).where(F.col("affiliation") != "")
 
 
 def explode_types(records: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,10 +74,10 @@ def explode_accessions(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per accession. Numbers outside any bank get bank '', and text that names trials gives one row each."""
     no_bank = F.struct(F.lit("").alias("name"), F.col("stray_accessions").alias("numbers"))
     trials = F.regexp_extract_all("number", F.lit(TRIAL_MENTION_PATTERN), F.lit(0))
-    values = F.when(F.col("number").rlike(TRIAL_MENTION_PATTERN), trials).otherwise(F.array(normalize_text("number")))
+    values = F.when(F.col("number").rlike(TRIAL_MENTION_PATTERN), trials).otherwise(F.array("number"))
     return (
         records.select(*keys, F.inline(F.array_append("banks", no_bank)))
-        .select(*keys, normalize_text("name").alias("bank"), F.explode("numbers").alias("number"))
+        .select(*keys, F.col("name").alias("bank"), F.explode("numbers").alias("number"))
         .select(*keys, "bank", F.explode(values).alias("acc"))
         .where(F.col("acc") != "")
     )
@@ -90,7 +85,8 @@ def explode_accessions(records: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def explode_passages(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per non-empty passage of the abstract, numbered from 1, with its label or null."""
-    return records.select(*keys, F.posexplode(record.clean_passages()).alias("place", "part")).select(
+    filled = F.filter("passages", lambda passage: passage["text"] != "")
+    return records.select(*keys, F.posexplode(filled).alias("place", "part")).select(
         *keys,
         (F.col("place") + 1).alias("passage_no"),
         or_null("part.label").alias("label"),

@@ -13,8 +13,7 @@ from pyspark.sql.types import StructType
 
 from citeflow.functions.identifiers import numeric_id
 from citeflow.functions.record import NOTICE_ELEMENT, RECORD_ELEMENT, record_pmid, record_shape
-from citeflow.functions.text import is_filled, strip
-from citeflow.functions.xml import count_paths, to_columns
+from citeflow.functions.xml import count_paths, in_slices, to_columns
 
 
 def parse_records(raw: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
@@ -34,7 +33,7 @@ def parse_records(raw: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
             return None
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             parsed = to_columns([read(text.as_py()) for text in batch["xml_text"]], parsed_schema)
             yield pa.record_batch([*batch.drop_columns("xml_text").columns, *parsed], names=schema.names)
 
@@ -51,7 +50,7 @@ def record_statuses(raw: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("element").isNull(), "malformed")
         .when(F.col("element") != RECORD_ELEMENT, "other_element")
-        .when(~is_filled(strip("pmid_text")), "no_pmid")
+        .when(F.col("pmid_text") == "", "no_pmid")
         .when(F.col("pmid").isNull(), "bad_pmid")
         .when(~F.col("has_article"), "no_article")
         .otherwise("valid")
@@ -66,7 +65,7 @@ def withdrawal_notices(raw: DataFrame) -> DataFrame:
         parse_records(candidates, ["withdrawn_pmids"])
         .where(F.col("element") == NOTICE_ELEMENT)
         .select(F.explode("withdrawn_pmids").alias("text"))
-        .select(numeric_id(strip("text")).alias("pmid"))
+        .select(numeric_id("text").alias("pmid"))
         .dropna()
     )
 
@@ -76,7 +75,7 @@ def xml_path_census(raw: DataFrame) -> DataFrame:
     counts_type = pa.list_(pa.struct([("element_path", pa.string()), ("n", pa.int64())]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             counts = pa.array([count_paths(text.as_py() or "") for text in batch["xml_text"]], counts_type)
             yield pa.RecordBatch.from_struct_array(counts.flatten())
 

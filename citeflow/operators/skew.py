@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Keep work balanced when one key, or one input split, holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 _KEY_HASH = "_key_hash"
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core some rows of a scan before costly per-row work. One that is wide enough is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def skew_join(rows: DataFrame, other: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution can always split over many tasks.
 

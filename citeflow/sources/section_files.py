@@ -38,7 +38,9 @@ def format_line(table: str, section_digits: Column) -> Column:
     Tabs and line ends inside a value become spaces; nothing else is escaped.
     """
     section = [section_digits] if table == "info" else []
-    fields = [F.regexp_replace(or_empty(field), r"[\t\r\n]", " ") for field in STAGED_FIELDS[table]]
+    fields = [or_empty(field) for field in STAGED_FIELDS[table]]
+    for separator in "\t\r\n":
+        fields = [F.replace(field, F.lit(separator), F.lit(" ")) for field in fields]
     return F.concat_ws("\t", F.col("pmid").cast("string"), *section, *fields)
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from citeflow.operators.corpus import Corpus
+from citeflow.operators.skew import spread
 from citeflow.schemas import STAGED_FIELDS, staged_schema
 from citeflow.sources.deletions import deleted_pmids
 
@@ -21,12 +22,6 @@ TABLE_SCHEMAS = {
 }
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core some rows before costly per-row work. A scan that is wide enough already is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
-
-
 @dataclass(frozen=True)
 class Tables:
     """Opens the tables of a folder with their fixed schemas, so that nothing is read before it is needed."""

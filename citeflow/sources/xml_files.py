@@ -23,7 +23,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from citeflow.functions.record import record_pmid, record_shape
-from citeflow.functions.text import normalize_text
 from citeflow.session import local_frame, union_all
 from citeflow.sources import xml_pieces
 from citeflow.sources.feed import FeedFile, list_feed
@@ -222,7 +221,7 @@ def scan_citations(spark: SparkSession, feed_dir: str) -> DataFrame:
             F.substring_index("file_path", "/", -1).alias("file_name"),
             "ordinal",
             "section_no",
-            normalize_text("pmid_text").alias("pmid_text"),
+            "pmid_text",
             "has_article",
             "has_data",
         )

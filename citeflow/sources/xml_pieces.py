@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 
 from citeflow.functions.record import RECORD_ELEMENT, SET_ELEMENT
-from citeflow.functions.xml import Field, to_columns
+from citeflow.functions.xml import SLICE_ROWS, Field, in_slices, to_columns
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -31,8 +31,6 @@ _FAR_REACHING = re.compile(rb"""\[|xmlns|encoding\s*=\s*["'](?!utf-8["'])""", re
 # Besides ParseError, the parser raises these for an encoding that it does not know or support.
 _UNREADABLE = (ParseError, LookupError, ValueError)
 
-_BATCH_ROWS = 2_000
-
 
 class Outcome(NamedTuple):
     """What a piece says about its file. ``certain`` faults are faults in any context that regular pieces make."""
@@ -95,12 +93,12 @@ def _parse_file(pieces: Iterable[bytes], separator: bytes, shape: Field) -> Iter
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
+    for batch in in_slices(batches):
         yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
 
 
 def _batches(rows: Iterator[tuple[tuple, tuple | None]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(rows, _BATCH_ROWS)):
+    while chunk := list(islice(rows, SLICE_ROWS)):
         outcomes, records = zip(*chunk, strict=True)
         fields, width = list(schema), len(outcomes[0])
         yield pa.record_batch(to_columns(outcomes, fields[:width]) + to_columns(records, fields[width:]), schema=schema)

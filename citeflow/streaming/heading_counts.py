@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from citeflow.functions.identifiers import section_number
 from citeflow.functions.text import or_null
 from citeflow.operators.records import parse_records, valid_citations
+from citeflow.operators.skew import spread
 from citeflow.operators.versions import drop_deleted
 from citeflow.schemas import VERSION_KEY
 from citeflow.sources.feed import FEED_FOLDERS
-from citeflow.sources.tables import spread
 from citeflow.storage.keyed import KeyedTables
 from citeflow.streaming.runner import Schedule
 

@@ -73,10 +73,10 @@ def test_pooling_large_papers_does_not_change_centrality(spark):
     assert_rows(result, [(str(a), "", len(neighbours[a]), score) for a, score in scores.items()])
 
 
-def test_distances_have_no_limit(spark):
+def test_distances_through_large_papers_and_along_a_chain(spark):
     papers = {**{n: {n, n + 1} for n in range(20)}, 50: {0}, 51: {0}, 52: {98, 99}}
     expected = [(str(n), "", n) for n in range(21)] + [("98", "", None), ("99", "", None)]
-    assert_rows(collaboration_distance(network_of(spark, papers)), expected)
+    assert_rows(collaboration_distance(network_of(spark, papers), largest_listed=1), expected)
 
 
 def modularity(papers: list[set], rows) -> float:
