@@ -94,5 +94,5 @@ def research_communities(network: Network, min_gain: float = 0.02, block: int =
             members = relabel(members, merges, "community")
         if level.modularity < before.modularity + min_gain:
             break
-    named = materialize(network.authors.join(members, "author").select(*AUTHOR, F.col("community").alias("community_id")))
-    return with_group_size(named, ["community_id"], "community_size")
+    named = materialize(network.authors.join(members.toDF("author", "community_id"), "author"))
+    return with_group_size(named.select(*AUTHOR, "community_id"), ["community_id"], "community_size")

@@ -102,7 +102,8 @@ def _fuller_names(clues: DataFrame) -> DataFrame:
     """(node, fuller): the one group with a fuller form of the name that shares most clues."""
     key = F.xxhash64("name", "clue").alias("key")
     offers = clues.withColumn("name", F.explode("shorter")).select(key, F.col("node").alias("fuller")).distinct()
-    votes = materialize(skew_join(offers, clues.select(key, "node").distinct(), "key").groupBy("node", "fuller").count())
+    shared = skew_join(offers, clues.select(key, "node").distinct(), "key")
+    votes = materialize(shared.groupBy("node", "fuller").count())
     # A candidate that itself joins a still fuller name passes its votes on, so that the two are not rivals.
     return _clear_winners(relabel(votes, _clear_winners(votes), "fuller"))
 

@@ -18,7 +18,7 @@ from citeflow.storage.scratch import materialize, materialize_measured
 
 
 def heading_trends(corpus: Corpus) -> DataFrame:
-    """Per heading and year: volume, full-text coverage, share of the indexed citations and the previous year's volume."""
+    """Per heading and year: volume, full-text coverage, share of the indexed citations and the year before's volume."""
     indexed = dated_citations(corpus).join(heading_sets(corpus.staged("mesh")), VERSION_KEY)
     year_before = Window.partitionBy("mesh").orderBy("pub_year").rangeBetween(-1, -1)
     shares = yearly_shares(indexed, F.col("headings"), "mesh", F.count("pmcid").alias("n_full_text"))
@@ -55,7 +55,7 @@ def heading_frequencies(sets: DataFrame) -> DataFrame:
 def heading_cooccurrence(corpus: Corpus, min_citations: int = 3) -> DataFrame:
     """The pairs of headings that are assigned together, and their lift: how much more often than by chance."""
     sets, n_indexed = _stored_sets(corpus)
-    groups = sets.select(F.col("pmid").alias("group"), F.size("headings").alias("size"), F.col("headings").alias("members"))
+    groups = sets.select("pmid", F.size("headings"), "headings").toDF("group", "size", "members")
     frequencies = heading_frequencies(sets)
     lift = F.col("n_both").cast("double") * n_indexed / (F.col("n_a").cast("double") * F.col("n_b"))
     return (

@@ -37,7 +37,8 @@ def _numbered_versions(ids: DataFrame, deleted: DataFrame) -> DataFrame:
 
 def version_history(ids: DataFrame, deleted: DataFrame) -> DataFrame:
     """Every version with its number and the section that ended it. A deleted pmid has no current version."""
-    return _numbered_versions(ids, deleted).select(*VERSION_KEY, "version_no", "next_section", "n_records", "is_current")
+    versions = _numbered_versions(ids, deleted)
+    return versions.select(*VERSION_KEY, "version_no", "next_section", "n_records", "is_current")
 
 
 def section_churn(ids: DataFrame, deleted: DataFrame) -> DataFrame:
@@ -71,7 +72,9 @@ def revision_field_changes(info: DataFrame) -> DataFrame:
     """One row per revision and field that differs from the version before it, with both texts."""
     names = STAGED_FIELDS["info"]
     fields = F.arrays_zip(
-        F.array(*map(F.lit, names)).alias("field_name"), F.col("old").alias("old_value"), F.col("new").alias("new_value")
+        F.array(*map(F.lit, names)).alias("field_name"),
+        F.col("old").alias("old_value"),
+        F.col("new").alias("new_value"),
     )
     return (
         first_lines(info, new=F.array(*map(or_empty, names)))
@@ -87,7 +90,10 @@ def revision_field_changes(info: DataFrame) -> DataFrame:
 def heading_changes(mesh: DataFrame, ids: DataFrame) -> DataFrame:
     """One row per revision and heading that it added or removed. A revision without headings removes all."""
     rows = union_all(
-        [ids.select(*VERSION_KEY, F.lit(True).alias("is_version")), mesh.select(*VERSION_KEY, or_null("mesh").alias("mesh"))]
+        [
+            ids.select(*VERSION_KEY, F.lit(True).alias("is_version")),
+            mesh.select(*VERSION_KEY, or_null("mesh").alias("mesh")),
+        ]
     )
     changes = F.create_map(F.lit("added"), F.array_except("new", "old"), F.lit("removed"), F.array_except("old", "new"))
     return (

@@ -74,7 +74,7 @@ def _weakness(part: Column) -> Column:
 
 
 def parse_affiliations(rows: DataFrame) -> DataFrame:
-    """Add what ``affiliation`` says by itself: ``name``, a ``name_key`` shared by its spellings, ``city``, ``country``."""
+    """Add what ``affiliation`` says by itself: name, city, country, and a name_key that all spellings share."""
     name_words = F.filter(F.split(fold("name"), " "), lambda word: ~word.isin(*FILLER_WORDS))
     name_key = F.array_join(F.transform(name_words, lambda word: F.coalesce(_replaced(word, ABBREVIATIONS), word)), " ")
 
@@ -87,7 +87,8 @@ def parse_affiliations(rows: DataFrame) -> DataFrame:
         .withColumn("ranks", F.transform("parts", lambda part: _weakness(fold(part))))
         .withColumn("name_at", F.array_position("ranks", F.array_min("ranks")).cast("int"))
         .withColumns({"name": F.get("parts", F.col("name_at") - 1), "city": from_end(2), "country": from_end(1)})
-        .withColumns({"name_key": or_null(name_key), "country": F.coalesce(_replaced(fold("country"), COUNTRY_NAMES), "country")})
+        .withColumn("name_key", or_null(name_key))
+        .withColumn("country", F.coalesce(_replaced(fold("country"), COUNTRY_NAMES), "country"))
         .drop("parts", "ranks", "name_at")
     )
 

@@ -35,16 +35,16 @@ def yearly_shares(citations: DataFrame, codes: Column, code: str, *extra: Column
 
 
 def journal_year_counts(corpus: Corpus) -> DataFrame:
-    """Citations, and those with an abstract, per journal and year. Empty journals and non-years each form a null group."""
+    """Citations, and those with an abstract, per journal and year. Empty journals and non-years are null groups."""
     return (
-        corpus.citations(journal=or_null("journal"), pub_year=parse_year("pub_year"), has_abstract=is_filled("abstract"))
+        corpus.citations(journal=or_null("journal"), pub_year=parse_year("pub_year"), has_text=is_filled("abstract"))
         .groupBy("journal", "pub_year")
-        .agg(F.count("*").alias("n_citations"), F.count_if("has_abstract").alias("n_with_abstract"))
+        .agg(F.count("*").alias("n_citations"), F.count_if("has_text").alias("n_with_abstract"))
     )
 
 
 def field_completeness(corpus: Corpus) -> DataFrame:
-    """Per year and in total, the citations with an abstract, headings, a DOI, full text, an affiliation, an accession."""
+    """Per year and in total, the citations with an abstract, headings, DOI, full text, affiliation or accession."""
     sources = {"mesh": "mesh", "doi": "ids", "affiliation": "authors", "acc": "accessions"}
     filled = union_all(
         corpus.staged(table).where(is_filled(field)).select(*VERSION_KEY, F.lit(True).alias(field))
@@ -79,7 +79,9 @@ def publication_type_trends(corpus: Corpus) -> DataFrame:
             corpus.staged("accessions").where(is_trial_id("acc")).select(*VERSION_KEY, F.lit(True).alias("trial")),
         ]
     )
-    per_version = facts.groupBy(VERSION_KEY).agg(F.collect_set("pub_type").alias("types"), F.bool_or("trial").alias("trial"))
+    per_version = facts.groupBy(VERSION_KEY).agg(
+        F.collect_set("pub_type").alias("types"), F.bool_or("trial").alias("trial")
+    )
     citations = dated_citations(corpus).join(per_version, VERSION_KEY, "left")
     shares = yearly_shares(citations, F.col("types"), "pub_type", F.count_if("trial").alias("n_with_trial"))
     return shares.select("pub_type", "pub_year", "n_citations", "year_share", "n_with_trial")

@@ -56,7 +56,8 @@ def twin_classes(authorships: DataFrame) -> DataFrame:
 def _listed_links(authorships: DataFrame, largest: int) -> DataFrame:
     """The distinct (a, b) with a < b that share one of these papers, none of which has over ``largest`` authors."""
     papers = authorships.where(F.col("size").between(2, largest)).groupBy("paper", "size")
-    return pairs_in_rows(papers.agg(F.sort_array(F.collect_list("author")).alias("members"))).select("a", "b").distinct()
+    teams = papers.agg(F.sort_array(F.collect_list("author")).alias("members"))
+    return pairs_in_rows(teams).select("a", "b").distinct()
 
 
 def _hop(rows: DataFrame, source: Column | str, target: Column | str, weight: int = 1) -> DataFrame:

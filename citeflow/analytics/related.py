@@ -29,7 +29,8 @@ _SHORT_SET = 15
 def _ranked_sets(corpus: Corpus) -> DataFrame:
     """(pmid, ranks): the headings as numbers that ascend from the rarest to the most common."""
     sets = materialize(corpus.heading_sets().where(F.size("headings") >= MIN_HEADINGS).select("pmid", "headings"))
-    ranks = materialize(heading_frequencies(sets).orderBy("n", "mesh").withColumn("rank", F.monotonically_increasing_id()))
+    rarest_first = heading_frequencies(sets).orderBy("n", "mesh")
+    ranks = materialize(rarest_first.withColumn("rank", F.monotonically_increasing_id()))
     rows = skew_join(sets.select("pmid", F.explode("headings").alias("mesh")), ranks, "mesh")
     return rows.groupBy("pmid").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
 
@@ -86,5 +87,6 @@ def related_citations(corpus: Corpus, per_citation: int = 5, block: int = 32) ->
     short = crowds.join(related.where(F.col("rank") == per_citation), "pmid", "left_anti")
     copy_no = F.row_number().over(Window.partitionBy("group", "ranks").orderBy("pmid"))
     partners = crowds.withColumn("copy_no", copy_no).where(F.col("copy_no") <= per_citation + 1)
-    sides = [rows.select("group", F.struct("pmid", "ranks").alias(side)) for rows, side in ((short, "a"), (partners, "b"))]
+    member = F.struct("pmid", "ranks")
+    sides = short.select("group", member.alias("a")), partners.select("group", member.alias("b"))
     return _best(related.drop("rank").union(_verified(skew_join(*sides, "group"))), per_citation).drop("rank")

@@ -27,11 +27,10 @@ def subject_search(corpus: Corpus, searches: DataFrame) -> DataFrame:
     A search meets only the citations that have its rarest required heading, and is checked against those in the row.
     One without a required heading matches nothing.
     """
-    terms = F.array_remove(F.split("search_text", " "), "")
     parsed = searches.select(
         "search_text",
-        F.filter(terms, lambda term: ~term.startswith("-")).alias("required"),
-        F.transform(F.filter(terms, lambda term: term.startswith("-")), lambda term: F.substr(term, F.lit(2))).alias("excluded"),
+        F.regexp_extract_all("search_text", F.lit("(?<![^ ])([^ -][^ ]*)")).alias("required"),
+        F.regexp_extract_all("search_text", F.lit("(?<![^ ])-([^ ]*)")).alias("excluded"),
     )
     usage = corpus.staged("mesh").groupBy("mesh").count()
     anchored = materialize(

@@ -27,7 +27,10 @@ def approx_authors_per_journal(corpus: Corpus) -> DataFrame:
         .dropna(subset="journal")
         .join(per_paper, VERSION_KEY)
         .groupBy("journal")
-        .agg(F.count("*").alias("n_citations"), F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("approx_authors"))
+        .agg(
+            F.count("*").alias("n_citations"),
+            F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("approx_authors"),
+        )
     )
 
 

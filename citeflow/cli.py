@@ -52,7 +52,8 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Stage new files, rebuild the snapshot and publish it if its size is plausible."""
-    verdict = daily_refresh(spark, args.feed, args.deleted, _staging(spark, args), args.published, args.first_deployment)
+    staging = _staging(spark, args)
+    verdict = daily_refresh(spark, args.feed, args.deleted, staging, args.published, args.first_deployment)
     return 0 if verdict.published else REJECTED
 
 

@@ -9,7 +9,19 @@ from pyspark.sql import functions as F
 
 from citeflow.functions.identifiers import numeric_id
 from citeflow.functions.text import or_empty, or_null
-from citeflow.functions.xml import NAME, TEXT, VERBATIM_TEXT, Field, attribute, each, each_except, exists, first, struct, text
+from citeflow.functions.xml import (
+    NAME,
+    TEXT,
+    VERBATIM_TEXT,
+    Field,
+    attribute,
+    each,
+    each_except,
+    exists,
+    first,
+    struct,
+    text,
+)
 
 # Element names of the feed: the root of a file, a citation record and a notice of withdrawn citations.
 SET_ELEMENT = "PubmedArticleSet"

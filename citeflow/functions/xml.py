@@ -121,7 +121,7 @@ def struct(**fields: Field) -> Field:
 
 
 def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches small, so that few parsed values are alive at a time and Spark works on one while the next is made."""
+    """Cut batches small, so that few parsed values are alive and Spark works on one while the next is made."""
     for batch in batches:
         for start in range(0, len(batch), SLICE_ROWS):
             yield batch.slice(start, SLICE_ROWS)

@@ -73,4 +73,5 @@ def classify_trial_reports(corpus: Corpus, model_dir: str, label: str = TRIAL_RE
     targets = examples.targets.select("pmid", F.array_contains("labels", label).alias("is_positive"), "words")
     scored = materialize(log_odds(targets, model))
     report_quality(scored.sparkSession, model_dir, area_under_curve(scored))
-    return scored.select("pmid", F.col("is_positive").alias("is_trial"), (1 / (1 + F.exp(-F.col("log_odds")))).alias("score"))
+    score = 1 / (1 + F.exp(-F.col("log_odds")))
+    return scored.select("pmid", F.col("is_positive").alias("is_trial"), score.alias("score"))

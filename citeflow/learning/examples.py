@@ -37,8 +37,8 @@ class Examples:
     @classmethod
     def of(cls, corpus: Corpus, labels: DataFrame) -> Examples:
         """``labels`` has (pmid, section_no, labels) for the versions that have any."""
-        labelled = with_words(corpus.texts()).join(labels, VERSION_KEY, "left")
-        rows = materialize(labelled.select("pmid", "words", "labels"))
+        labelled = Corpus(corpus.staged, corpus.versions.join(labels, VERSION_KEY, "left"))
+        rows = materialize(with_words(labelled.texts()).select("pmid", "words", "labels"))
         is_training = F.col("labels").isNotNull() & (F.col("pmid") % HOLD_OUT_EVERY != 0)
         return cls(rows.where(is_training), rows.where(~is_training))
 

@@ -14,7 +14,8 @@ from citeflow.storage.scratch import scratch_path
 
 def classify_trial_reports(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """How likely each held-out or untyped citation is to be a trial report."""
-    return classifier.classify_trial_reports(Tables(spark, data_dir).corpus(), model_dir or scratch_path(spark, "model"))
+    corpus = Tables(spark, data_dir).corpus()
+    return classifier.classify_trial_reports(corpus, model_dir or scratch_path(spark, "model"))
 
 
 def suggest_headings(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -40,19 +40,27 @@ def _weight(gain: Column) -> Column:
 
 def train_suggester(training: DataFrame) -> DataFrame:
     """(word, label, weight). The prior word votes for the most common labels, so every text gets suggestions."""
-    occurrences = training.select(F.explode("words").alias("word"), "labels")
-    per_word, totals = materialize_measured(occurrences.groupBy("word").agg(F.count("*").alias("n_word")), n=F.max("n_word"))
+    per_word = training.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
+    per_word, totals = materialize_measured(per_word, n=F.max("n_word"))
     n_texts = totals["n"] or 1
     per_label = training.select(F.explode("labels").alias("label")).groupBy("label").agg(F.count("*").alias("n_label"))
-    together = occurrences.select("word", F.explode("labels").alias("label")).groupBy("word", "label").count()
+    # The pairs are by far the largest intermediate result, and are counted much faster by hash than by text.
+    together = (
+        training.select("words", F.transform("labels", lambda label: F.xxhash64(label)).alias("labels"))
+        .select(F.explode("words").alias("word"), "labels")
+        .select(F.xxhash64("word").alias("word_hash"), "labels")
+        .select("word_hash", F.explode_outer("labels").alias("label_hash"))
+        .groupBy("word_hash", "label_hash")
+        .count()
+        .where(F.col("count") > 1)
+    )
+    for name, counts in {"word": per_word, "label": per_label}.items():
+        together = skew_join(together, counts.withColumn(f"{name}_hash", F.xxhash64(name)), f"{name}_hash")
 
     expected = F.col("n_word") * (F.col("n_label") / n_texts)
     excess = F.col("count") - expected
-    associations = (
-        skew_join(skew_join(together.where(F.col("count") > 1), per_word, "word"), per_label, "label")
-        .where(excess > SIGNIFICANCE * F.sqrt(expected))
-        .select("word", "label", _weight(excess / (F.col("n_word") + SMOOTHING)))
-    )
+    significant = together.where(excess > SIGNIFICANCE * F.sqrt(expected))
+    associations = significant.select("word", "label", _weight(excess / (F.col("n_word") + SMOOTHING)))
     prior = _strongest(per_label.withColumn("word", F.lit(PRIOR_WORD)), "word", "n_label", SUGGESTIONS)
     votes = _strongest(associations, "word", "weight", LABELS_PER_WORD).drop("rank")
     return votes.union(prior.select("word", "label", _weight(F.col("n_label") / n_texts)))
@@ -62,7 +70,8 @@ def suggest(texts: DataFrame, model: DataFrame) -> DataFrame:
     """(pmid, suggestion_no, label) for (pmid, words), best first; ties go to the lower label."""
     votes = skew_join(texts.select("pmid", F.explode("words").alias("word")), model, "word")
     totals = votes.groupBy("pmid", "label").agg(F.sum("weight").alias("weight"))
-    return _strongest(totals, "pmid", "weight", SUGGESTIONS).select("pmid", F.col("rank").alias("suggestion_no"), "label")
+    best = _strongest(totals, "pmid", "weight", SUGGESTIONS)
+    return best.select("pmid", F.col("rank").alias("suggestion_no"), "label")
 
 
 def held_out_hits(suggestions: DataFrame, targets: DataFrame, model: DataFrame) -> dict:
@@ -70,7 +79,9 @@ def held_out_hits(suggestions: DataFrame, targets: DataFrame, model: DataFrame)
     common = model.where(F.col("word") == PRIOR_WORD).select("label", "word")
     truth = targets.select("pmid", F.explode("labels").alias("label"))
     compared = truth.join(suggestions, ["pmid", "label"], "left").join(common, "label", "left")
-    counts = compared.agg(F.count("*").alias("labels"), F.count("suggestion_no").alias("hits"), F.count("word").alias("baseline_hits"))
+    counts = compared.agg(
+        F.count("*").alias("labels"), F.count("suggestion_no").alias("hits"), F.count("word").alias("baseline_hits")
+    )
     return counts.first().asDict()
 
 

@@ -11,6 +11,7 @@ from citeflow.functions.identifiers import is_trial_id
 from citeflow.functions.text import is_filled, or_empty
 from citeflow.operators.versions import current_rows, first_lines, version_list
 from citeflow.schemas import VERSION_KEY, Staged
+from citeflow.session import full_width
 
 # An author, as far as names can tell.
 AUTHOR = ["last_name", "fore_name"]
@@ -43,21 +44,23 @@ class Corpus:
         """The newest version of every pmid that is not in ``deleted``."""
         return cls(staged, version_list(staged("ids"), deleted))
 
-    def only(self, pmids: DataFrame) -> Corpus:
-        """The part of the corpus that belongs to the given pmids."""
-        return Corpus(self.staged, self.versions.join(pmids.select("pmid").distinct(), "pmid"))
-
     def current(self, table: str) -> DataFrame:
         """The current rows of a staged table, repeats included."""
         return current_rows(self.staged(table), self.versions)
 
     def citations(self, **values: Column) -> DataFrame:
-        """One row per citation: pmid, section_no, pmcid and ``values`` computed from its first current info row."""
+        """One row per citation: the version list's columns, and ``values`` computed from its first current info row."""
         return first_lines(self.staged("info"), **values).join(self.versions, VERSION_KEY)
 
     def texts(self, **values: Column) -> DataFrame:
-        """``citations`` with ``text``, the title and the abstract together."""
-        return self.citations(text=F.concat_ws(" ", "title", "abstract"), **values)
+        """``citations`` with ``text``, the title and the abstract together, spread evenly for work on the words.
+
+        Each citation's line is chosen without its text, and the texts are shuffled by line, which no pmid can skew.
+        """
+        line = [*VERSION_KEY, "line_id"]
+        texts = self.staged("info").select(*line, F.concat_ws(" ", "title", "abstract").alias("text"))
+        chosen = self.citations(line_id=F.col("line_id"), **values)
+        return texts.repartition(full_width(texts.sparkSession), *line).join(chosen.hint("merge"), line)
 
     def heading_sets(self) -> DataFrame:
         """One row per pmid that has headings: pmid, section_no, pmcid and ``headings``."""

@@ -13,8 +13,10 @@ from citeflow.functions.text import is_filled, or_null
 from citeflow.operators.corpus import Corpus, is_major_topic
 from citeflow.operators.skew import skew_join, with_group_size
 from citeflow.operators.snapshot import snapshot_table, unpivot_ids
+from citeflow.operators.versions import current_rows, first_lines
 from citeflow.schemas import STAGED_FIELDS, VERSION_KEY
 from citeflow.session import union_all
+from citeflow.storage.scratch import materialize
 
 KEY = ["key_kind", "key_value"]
 
@@ -25,7 +27,7 @@ def lookup(table: DataFrame, column: str, keys: DataFrame | list) -> DataFrame:
     A list is pushed into the Parquet scan, where the sort order and Bloom filters of a snapshot skip most data.
     """
     if isinstance(keys, DataFrame):
-        return table.join(keys.toDF(column).distinct(), column, "left_semi").select(table.columns)
+        return skew_join(table, keys.toDF(column).distinct(), column, "left_semi").select(table.columns)
     return table.where(F.col(column).isin(keys))
 
 
@@ -39,6 +41,11 @@ def _pmid_requests(requests: DataFrame) -> DataFrame:
     return asked.select("request_id", numeric_id("key_value").alias("pmid")).distinct()
 
 
+def _narrowed(corpus: Corpus, column: str, keys: DataFrame) -> Corpus:
+    """The corpus of the requested citations. Their versions are stored, so that Spark can tell if they are few."""
+    return Corpus(corpus.staged, materialize(lookup(corpus.versions, column, keys)))
+
+
 def _rows_by_key(rows: DataFrame, requests: DataFrame, *kinds: str) -> DataFrame:
     """Each row once for every requested key that it has in the column named like the key's kind."""
     keys = F.create_map(*[value for kind in kinds for value in (F.lit(kind), F.col(kind))])
@@ -49,16 +56,17 @@ def _rows_by_key(rows: DataFrame, requests: DataFrame, *kinds: str) -> DataFrame
 def lookup_citations(corpus: Corpus, requests: DataFrame) -> DataFrame:
     """Per pmid request, the whole current citation with its sorted lists; all null if there is no such citation."""
     asked = _pmid_requests(requests)
-    wanted = corpus.only(asked)
+    wanted = _narrowed(corpus, "pmid", asked.select("pmid"))
     lists = {"headings": "mesh", "pub_types": "pub_type", "accessions": "acc", "alt_ids": "alt"}
-    sources = [wanted.current(table) for table in ("mesh", "types", "accessions")]
-    values = union_all([*sources, unpivot_ids(wanted.current("ids"))])
-    gathered = values.groupBy("pmid").agg(*[F.collect_set(or_null(value)).alias(name) for name, value in lists.items()])
+    sources = [corpus.staged(table) for table in ("mesh", "types", "accessions")] + [unpivot_ids(corpus.staged("ids"))]
+    values = current_rows(union_all(sources), wanted.versions).groupBy(VERSION_KEY)
+    gathered = values.agg(*[F.collect_set(or_null(value)).alias(name) for name, value in lists.items()])
+    fields = {"pub_year": parse_year("pub_year"), "journal": or_null("journal"), "title": or_null("title")}
     answers = (
-        wanted.citations(pub_year=parse_year("pub_year"), journal=or_null("journal"), title=or_null("title"))
-        .join(gathered, "pmid", "left")
+        first_lines(wanted.current("info"), **fields)
+        .join(gathered, VERSION_KEY, "left")
         .withColumns({name: F.coalesce(F.sort_array(name), F.array()) for name in lists})
-        .select(F.col("pmid").alias("key"), "pmid", "pub_year", "journal", "title", *lists)
+        .select(F.col("pmid").alias("key"), "pmid", *fields, *lists)
     )
     return skew_join(asked.withColumnRenamed("pmid", "key"), answers, "key", "left").drop("key")
 
@@ -94,26 +102,29 @@ def lookup_headings(corpus: Corpus, requests: DataFrame) -> DataFrame:
 def lookup_archive_numbers(corpus: Corpus, requests: DataFrame) -> DataFrame:
     """The heading rows of the citations whose archive number was requested."""
     numbers = requests.where(F.col("key_kind") == "pmcid").select(numeric_id("key_value"))
-    wanted = Corpus(corpus.staged, lookup(corpus.versions.dropna(), "pmcid", numbers))
-    return snapshot_table(wanted, "mesh").select("pmcid", "pmid", *STAGED_FIELDS["mesh"])
+    return snapshot_table(_narrowed(corpus, "pmcid", numbers), "mesh").select("pmcid", "pmid", *STAGED_FIELDS["mesh"])
 
 
 def lookup_abstracts(index: DataFrame, requests: DataFrame) -> DataFrame:
     """Per pmid request, the abstract that the index holds, or null."""
-    return _pmid_requests(requests).join(index, "pmid", "left").select("request_id", "pmid", "abstract")
+    return skew_join(_pmid_requests(requests), index, "pmid", "left").select("request_id", "pmid", "abstract")
 
 
-def request_hits(corpus: Corpus, requests: DataFrame) -> DataFrame:
-    """Add ``is_hit`` to pmid, alt and acc requests: whether any current row has the key."""
+def known_keys(corpus: Corpus) -> DataFrame:
+    """(key_kind, key) for every pmid, other identifier and accession of the current rows, repeats included."""
     sources = {
         "pmid": corpus.versions,
         "alt": unpivot_ids(corpus.current("ids")),
         "acc": corpus.current("accessions").where(is_filled("acc")),
     }
-    known = union_all(
+    return union_all(
         rows.select(F.lit(kind).alias("key_kind"), F.col(kind).cast("string").alias("key"))
         for kind, rows in sources.items()
     )
+
+
+def request_hits(known: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add ``is_hit`` to requests: whether their key is among the ``known_keys``."""
     key = F.when(F.col("key_kind") == "pmid", numeric_id("key_value").cast("string")).otherwise(F.col("key_value"))
     asked = requests.withColumn("key", key)
     found = skew_join(known, asked.select(known.columns).distinct(), known.columns, "left_semi").distinct()

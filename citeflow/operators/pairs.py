@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeflow.operators.skew import skew_join, with_group_size
-from citeflow.session import union_all
+from citeflow.session import full_width, union_all
 from citeflow.storage.scratch import materialize, materialize_measured
 
 # Up to this size, pairing the members of a group within their row is cheaper than any join.
@@ -39,7 +39,7 @@ def _tiled_pairs(memberships: DataFrame, small: int) -> DataFrame:
     right = blocks.select(
         "group", F.explode(F.sequence(F.lit(0), "block")).alias("block"), F.col("block").alias("other"), "members"
     )
-    tasks = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = full_width(memberships.sparkSession)
     tile = ["group", "block", "other"]
     return (
         left.repartition(tasks, *tile)
@@ -79,7 +79,8 @@ def overlapping_pairs(groups: DataFrame, min_shared: int, small: int = SMALL_GRO
 
     def missed(owner: str, partner: str, partner_groups: DataFrame) -> DataFrame:
         owned = skew_join(candidates.select("a", "b"), aside.withColumnRenamed("member", owner), owner)
-        return _counted(skew_join(owned, partner_groups.select("group", F.col("member").alias(partner)), ["group", partner]))
+        partners = partner_groups.select("group", F.col("member").alias(partner))
+        return _counted(skew_join(owned, partners, ["group", partner]))
 
     # A group that both set aside is found through a, so the search through b looks only at the groups a kept.
     complete = union_all([candidates, missed("a", "b", large), missed("b", "a", kept)])

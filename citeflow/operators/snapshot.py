@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from citeflow.functions.identifiers import parse_year
 from citeflow.functions.text import is_filled, or_empty, or_null
 from citeflow.operators.corpus import Corpus
+from citeflow.operators.skew import skew_join
 from citeflow.operators.versions import first_lines
 from citeflow.schemas import ID_SLOTS, STAGED_FIELDS, VERSION_KEY
 
@@ -38,7 +39,7 @@ def unpivot_ids(ids: DataFrame) -> DataFrame:
 
 def enrich_mesh(mesh: DataFrame, versions: DataFrame) -> DataFrame:
     """Keep the current heading rows and give each the archive number of its citation, in one join."""
-    return mesh.join(versions, VERSION_KEY).select(*VERSION_KEY, "pmcid", *apply_schema("mesh"))
+    return skew_join(mesh, versions, VERSION_KEY).select(*VERSION_KEY, "pmcid", *apply_schema("mesh"))
 
 
 def typed_rows(corpus: Corpus, table: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.functions.identifiers import parse_pmcid
+from citeflow.operators.skew import skew_join
 from citeflow.schemas import VERSION_KEY, Staged
 
 
@@ -29,7 +30,7 @@ def latest_versions(ids: DataFrame) -> DataFrame:
 
 def drop_deleted(rows: DataFrame, deleted: DataFrame | None) -> DataFrame:
     """Remove every row of the deleted pmids, however recent. ``None`` deletes nothing."""
-    return rows if deleted is None else rows.join(deleted, "pmid", "left_anti")
+    return rows if deleted is None else rows.join(deleted.distinct(), "pmid", "left_anti")
 
 
 def version_list(ids: DataFrame, deleted: DataFrame | None) -> DataFrame:
@@ -39,7 +40,7 @@ def version_list(ids: DataFrame, deleted: DataFrame | None) -> DataFrame:
 
 def current_rows(rows: DataFrame, versions: DataFrame) -> DataFrame:
     """Keep the staged rows of current versions, repeats included."""
-    return rows.join(versions, VERSION_KEY, "left_semi")
+    return skew_join(rows, versions, VERSION_KEY, "left_semi")
 
 
 def first_lines(rows: DataFrame, **values: Column) -> DataFrame:

@@ -32,6 +32,11 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def full_width(spark: SparkSession) -> int:
+    """The partitions for a shuffle whose rows cost far more than their size, so that it must not be coalesced."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Make a DataFrame of job metadata, such as one row per file.
 

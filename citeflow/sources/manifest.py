@@ -26,7 +26,9 @@ def feed_manifest(files: DataFrame, elements: DataFrame, glob: str = RELEASE_GLO
     is_release = F.col("folder").isin(*FEED_FOLDERS) & F.col("file_name").rlike(rf"(?s)\A{pattern}\z")
     feed_order = Window.partitionBy("is_release").orderBy("folder", "file_name")
     higher_sections = (
-        Window.partitionBy("is_release", "folder").orderBy(F.desc("section_no")).rangeBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("is_release", "folder")
+        .orderBy(F.desc("section_no"))
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
     overtaken = F.min("landed_at").over(higher_sections) < F.col("landed_at")
     return (

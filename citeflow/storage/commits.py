@@ -13,6 +13,10 @@ from citeflow.storage.files import Files, unique_name
 _ENTRY_NAME = re.compile(r"[0-9]{10}\.json")
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job changed a folder while this one was writing to it. Nothing was committed; run it again."""
+
+
 class CommitLog:
     """Numbered entries under ``<folder>/_log``. An entry appears whole or not at all.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -101,3 +103,14 @@ class Files:
         system.mkdirs(located)
         system.deleteOnExit(located)
         return path
+
+    @contextmanager
+    def work_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """A ``temporary_folder`` that is removed as soon as the block ends."""
+        path = self.temporary_folder(parent, prefix)
+        system, located = self._locate(path)
+        try:
+            yield path
+        finally:
+            system.delete(located, True)
+            system.cancelDeleteOnExit(located)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.session import concurrently, local_frame, union_all
-from citeflow.storage.commits import CommitLog
+from citeflow.storage.commits import CommitLog, ConcurrentWriteError
 from citeflow.storage.files import unique_name
 from citeflow.storage.snapshots import write_for_lookups
 
@@ -60,7 +60,10 @@ class KeyedTables:
         stored = self._open(self._lead, layer)
         if pmids := counter.get["pmids"]:
             self._write(layer, dependents(stored))
-            self._log.append({"layers": self._fold({**layers, layer: pmids})})
+            changed = self._fold({**layers, layer: pmids})
+            if self.layers() != layers:
+                raise ConcurrentWriteError(f"{self.folder} has meanwhile been changed")
+            self._log.append({"layers": changed})
         return stored
 
     def _open(self, table: str, layer: str) -> DataFrame:

@@ -13,6 +13,9 @@ from citeflow.storage.files import Files, unique_name
 
 log = logging.getLogger(__name__)
 
+# A scan can split a file only between row groups. Small ones keep the next step wide even if few tasks wrote the table.
+ROW_GROUP_BYTES = 4 << 20
+
 _application_folders: dict[tuple[str, str | None], str] = {}
 _lock = threading.Lock()
 
@@ -36,24 +39,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folders[key]}/{label}-{unique_name()}"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as Parquet to a path that does not exist yet, and read them back."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def write_measured(rows: DataFrame, path: str, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``write_table``, and aggregates over the rows taken while they are written."""
-    observation = Observation()
-    stored = write_table(rows.observe(observation, *[value.alias(name) for name, value in metrics.items()]), path)
-    return stored, observation.get
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once. Spark knows the real size of the result, and broadcasts it only if it is small."""
-    return write_table(rows, scratch_path(rows.sparkSession, "table"))
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, and aggregates over the rows at no extra pass, for example to test for convergence."""
-    return write_measured(rows, scratch_path(rows.sparkSession, "table"), **metrics)
+    """``materialize``, and aggregates taken while the rows are written, for example to test for convergence."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in metrics.items()]))
+    return stored, observation.get

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from citeflow.operators.flatten import ORDINAL_BITS
 from citeflow.schemas import STAGED_FIELDS, Staged, staged_columns, staged_schema
-from citeflow.session import concurrently, local_frame, union_all
+from citeflow.session import concurrently, full_width, local_frame, union_all
 from citeflow.sources import section_files
 from citeflow.sources.feed import FeedFile
-from citeflow.storage.commits import CommitLog
+from citeflow.storage.commits import CommitLog, ConcurrentWriteError
 from citeflow.storage.files import Files, unique_name
 
 
@@ -67,6 +67,8 @@ class ParquetStaging:
         """Write the six tables by section, then commit them together."""
         load = unique_name()
         concurrently(self.spark, lambda table: self._write(table, staged(table), load), STAGED_FIELDS)
+        if taken := self.sections() & set(sections):
+            raise ConcurrentWriteError(f"sections {sorted(taken)} have meanwhile been staged in {self.folder}")
         self._log.append({"load": load, "sections": sorted(sections.items())})
 
     def adopt(self, paths: Mapping[str, str]) -> None:
@@ -110,16 +112,16 @@ class TextStaging:
         return section_files.staged_table(section_files.split_lines(self.lines(table)), table)
 
     def append(self, staged: Staged, sources: Sequence[FeedFile]) -> None:
-        work = self._files.temporary_folder(self.folder, ".incoming-")
-        parts = self._write_parts(staged, sources, f"{work}/parts")
+        with self._files.work_folder(self.folder, ".incoming-") as work:
+            parts = self._write_parts(staged, sources, f"{work}/parts")
 
-        def finish(file: FeedFile) -> None:
-            draft = f"{work}/{file.section_digits}"
-            for table, name in section_files.FILE_NAMES.items():
-                self._assemble(parts[file.section_no, table], f"{draft}/{name}")
-            self._files.move(draft, f"{self.folder}/{file.section_digits}")
+            def finish(file: FeedFile) -> None:
+                draft = f"{work}/{file.section_digits}"
+                for table, name in section_files.FILE_NAMES.items():
+                    self._assemble(parts[file.section_no, table], f"{draft}/{name}")
+                self._files.move(draft, f"{self.folder}/{file.section_digits}")
 
-        concurrently(self.spark, finish, sources)
+            concurrently(self.spark, finish, sources)
 
     def _write_parts(self, staged: Staged, sources: Sequence[FeedFile], folder: str) -> dict[tuple, dict[int, str]]:
         """Write all lines in one job, one file per section, table and part. Gives their paths by those keys."""
@@ -138,7 +140,8 @@ class TextStaging:
             )
             for table in STAGED_FIELDS
         )
-        in_order = lines.repartition("target").sortWithinPartitions("target", "line_id", "within_record")
+        tasks = full_width(self.spark)
+        in_order = lines.repartition(tasks, "target").sortWithinPartitions("target", "line_id", "within_record")
         writer = in_order.select("target", "line").write.option("maxRecordsPerFile", 0).partitionBy("target")
         writer.text(folder, compression="gzip")
 

@@ -10,10 +10,11 @@ from citeflow.functions.dates import utc_day
 from citeflow.functions.identifiers import is_trial_id
 from citeflow.operators.corpus import Corpus
 from citeflow.operators.flatten import explode_accessions, fields_for
-from citeflow.operators.lookup import request_hits
+from citeflow.operators.lookup import known_keys, request_hits
 from citeflow.operators.records import parse_records, record_statuses, valid_citations
 from citeflow.session import local_frame
 from citeflow.storage.outputs import append_batch, read_batches, read_table, replace_table
+from citeflow.storage.scratch import materialize
 from citeflow.streaming.runner import Schedule, consuming
 
 ALERT_SCHEMA = "trial_id string, pmid bigint, record_id bigint"
@@ -78,10 +79,11 @@ def read_daily_volume(spark: SparkSession, report_dir: str) -> DataFrame:
 
 def stream_lookup_hits(requests: DataFrame, corpus: Corpus, answers_dir: str, schedule: Schedule) -> StreamingQuery:
     """Store one answer, hit or miss, for each pmid, alt and acc request, however late it is delivered again."""
+    known = materialize(known_keys(corpus))
     fresh = requests.where(F.col("key_kind").isin("pmid", "alt", "acc")).dropDuplicates(["request_id"])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        append_batch(request_hits(corpus, batch), answers_dir, batch_id)
+        append_batch(request_hits(known, batch), answers_dir, batch_id)
 
     return schedule.start_with_large_state(requests.sparkSession, fresh.writeStream.foreachBatch(consuming(answer)))
 

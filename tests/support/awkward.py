@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import random
 from datetime import datetime, timedelta, timezone
+from itertools import islice
 
-from tests.support.builders import EPILOG, PROLOG
+from tests.support.builders import EPILOG, PROLOG, record
 
 HOT_PMID = 7
 PMIDS = [*range(1, 60), 0, -3, 2**63 - 1, -(2**63), None, None]
 SECTIONS = [0, 1, 2, 30, 31, 45, 50, 60, 61, 75]
-YEARS = ["2019", "2020", "2020", "2021", "02021", "2023", "0", "20xx", " 2020", "2020\n", "1234567890", "٢٠٢٠", "", None]
+YEARS = [
+    "2019", "2020", "2020", "2021", "02021", "2023", "0", "20xx", " 2020", "2020\n", "1234567890", "٢٠٢٠", "", None,
+]
 TEXTS = ["Alpha beta", "alpha  BETA beta", 'Gamma "δ" \\ 5µg', "beta-gamma\n٣", "Ünï 𝒜lpha", " ", "", "", None]
 ARCHIVE_IDS = ["PMC12", "PMC012", "PMC12.2", "PMC5\n", "pmc7", "PMC", "PMC" + "9" * 19, " PMC3", *[""] * 20, None]
 DOIS = [*(f"10.1/{letter}" for letter in "aAbBcdefghijklmnop"), "10.1/a ", "12", "PMC12", *[""] * 10, None]
@@ -22,13 +25,15 @@ CODES = ["D1", "D1", "D2", "D2", "D3", "D4", "D5", "D6", "D7", "d1", "-D2", "
 FLAGS = ["Y", "N", "N", "y", "", None]
 ACCESSIONS = [*(f"NCT{n}" for n in range(1, 30)), "NCT01", "nct1", "NCT", "NCT1\n", "NCT٣", "X1", "X2", "", None]
 LAST_NAMES = [*(f"Name{n}" for n in range(25)), "name1", "Ünal", "𝒜", "Ａ", " ", "", None]
+FORE_NAMES = ["Ada", "A", "ada", "", None]
+DELETION_LINES = ["2", "2", "11", "-3", "70", "999", " 4", "5\r", "06", "+8", "9.0", "-0", "", "id", "9" * 19]
 PLACES = ["Dept of X, Alder University, Town, Land.", "alder university", "Birch Hospital", ";", " ", "", None]
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 XML_TEXTS = [
-    "plain", " two\n\twords ", "H<sub>2</sub>O <i>in</i> <b><i>vivo</i></b>", "a &amp; b &lt;i&gt;", " x \u0085y",
-    "x​y", "a<!-- note -->b", "<![CDATA[<raw> & ]]>z", "a<?hint x?>b", 'q"\\', "&#13;&#10;x&#9;", "é𝒜",
-    '<m:math xmlns:m="urn:test"><m:mi>x</m:mi></m:math>', '<u k="a>b">u</u>', "", " ", "<br/>",
+    "plain", " two\n\twords ", "H<sub>2</sub>O <i>in</i> <b><i>vivo</i></b>", "a &amp; b &lt;i&gt;",
+    "x\u200by", "a<!-- note -->b", "<![CDATA[<raw> & ]]>z", "a<?hint x?>b", 'q"\\', "&#13;&#10;x&#9;", "é𝒜",
+    '<m:math xmlns:m="urn:test"><m:mi>x</m:mi></m:math>', '<u k="a>b">u</u>', "", " ", "<br/>", "\u00a0x\u2003\u0085y",
 ]
 
 
@@ -50,8 +55,11 @@ class _Generator(random.Random):
         tag, texts = self.element, XML_TEXTS
         year = tag("Year", ["2020", " 1999 ", "20xx", "", " "])
         abstract = tag("Abstract", tag("AbstractText", texts, most=3, Label=["AIM", " a&#9;b ", "", None]))
-        number = tag("AccessionNumber", ["NCT1", "see NCT2, NCT40x NCT2", "nct3", "NCT٣", "N<i>CT</i>41", " X  9 ", " "])
+        numbers = ["NCT1", "see NCT2, NCT40x NCT2", "nct3", "NCT٣", "N<i>CT</i>41", " X  9 ", " "]
+        number = tag("AccessionNumber", numbers)
+        bank = tag("DataBank", tag("DataBankName", texts), tag("AccessionNumberList", number), number)
         subject = {"UI": ["D1", "D2", "D3", " D4", "", None], "MajorTopicYN": FLAGS}
+        heading = tag("MeshHeading", tag("DescriptorName", **subject), tag("QualifierName", **subject))
         date = tag("PubDate", year, tag("MedlineDate", ["Winter 1998-1999", "٢٠٢٠", "12345", "99", "19<i>7</i>5"]))
         names = [tag(part, texts) for part in ("LastName", "ForeName", "Initials")]
         article = tag(
@@ -61,7 +69,7 @@ class _Generator(random.Random):
             tag("Supplement", number),
             abstract,
             tag("AuthorList", tag("Author", *names, tag("AffiliationInfo", tag("Affiliation", texts)), most=3)),
-            tag("DataBankList", tag("DataBank", tag("DataBankName", texts), tag("AccessionNumberList", number), number)),
+            tag("DataBankList", bank),
             tag("PublicationTypeList", tag("PublicationType", texts, UI=["T1", " t2 ", "", None])),
             tag("VernacularTitle", texts),
         )
@@ -71,10 +79,11 @@ class _Generator(random.Random):
             pmid,
             article,
             tag("OtherAbstract", tag("AbstractText", texts), tag("Abstract", abstract, tag("AbstractText", texts))),
-            tag("MeshHeadingList", tag("MeshHeading", tag("DescriptorName", **subject), tag("QualifierName", **subject))),
+            tag("MeshHeadingList", heading),
             most=1,
         )
-        ids = tag("ArticleIdList", tag("ArticleId", ["PMC4", "PMC8.1", " 10.1/a ", ""], most=4, IdType=["pmc", "pmc", "doi", "pii", "pmcid", "DOI", "pubmed", None]))
+        kinds = ["pmc", "pmc", "doi", "pii", "pmcid", "DOI", "other", None]
+        ids = tag("ArticleIdList", tag("ArticleId", ["PMC4", "PMC8.1", " 10.1/a ", ""], most=4, IdType=kinds))
         data = tag("PubmedData", tag("History", tag("PubMedPubDate", year)), ids, tag("ReferenceList", ids), most=1)
         while True:
             yield self.choice(
@@ -86,7 +95,7 @@ class _Generator(random.Random):
             )
 
     def feed(self) -> dict:
-        torn = "<PubmedArticle><MedlineCitation><PMID>3</PMID><Article><ArticleTitle>{}</ArticleTitle></Article></MedlineCitation></PubmedArticle>"
+        torn = record(3, title="{}").strip()
         files = [
             *[("baseline", f"cite25n{n:04d}.xml.gz", PROLOG, EPILOG, []) for n in (2, 3, 29)],
             *[("updatefiles", f"cite25n{n:04d}.xml.gz", PROLOG, EPILOG, []) for n in (3, 40, 80, 81, 100)],
@@ -115,7 +124,8 @@ class _Generator(random.Random):
         records = self.records()
         elements = [(999, next(records))]
         for file_id, (*_, extra) in enumerate(files):
-            elements += [] if extra is None else [(file_id, text) for text in [*extra, *(next(records) for _ in range(9))]]
+            if extra is not None:
+                elements += [(file_id, text) for text in [*extra, *islice(records, 9)]]
         self.shuffle(elements)
         return {
             "feed_files": [
@@ -144,13 +154,14 @@ class _Generator(random.Random):
     def section_lines(self) -> list[tuple]:
         names = ["pub-info", "pub-ids", "pub-ids", "pmid-mesh", "author-info", "pub-type", "pub-acc", "other"]
         folders = ["sections/0001", "sections/0002", "sections/10"] * 4 + ["sections/.tmp", "sections/1/2", "old/0001"]
-        fields = ["PMC4", "2020", "a b", '"q', "\\", " pad ", "x\ry", "", "", " "]
+        pmids = [*"12345689", "007", "x", "", "5 ", "1" * 19]
+        fields = ["PMC4", "2020", "a b", '"q', "\\", " pad ", "x\ry", "", "", "\u00a0"]
         return [
             (
                 line_id,
                 f"{self.choice(folders)}/{self.choice(names)}.txt.gz{self.choice([''] * 9 + ['.bak'])}",
                 self.choice(["", "", "", " ", "\t"])
-                + "\t".join([self.choice([*"12345689", "007", "x", "", "5 ", "1" * 19]), *self.choices(fields, k=self.randrange(10))])
+                + "\t".join([self.choice(pmids), *self.choices(fields, k=self.randrange(10))])
                 + self.choice(["", "", "\r", "\x1c"]),
             )
             for line_id in self.sample(range(1_000), 400)
@@ -184,11 +195,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "staged_info": generate.staged(300, TEXTS, YEARS, ["J", "j", "K", "", None], TEXTS, TEXTS, numbered=True),
         "staged_ids": generate.staged(300, ARCHIVE_IDS, DOIS, *others, numbered=True),
         "staged_mesh": generate.staged(1_200, CODES, FLAGS, ["Q1", "Q2", "D1", "", "", None], FLAGS),
-        "staged_authors": generate.staged(330, YEARS, LAST_NAMES, ["Ada", "A", "ada", "", None], ["A", "AB", "", None], PLACES),
+        "staged_authors": generate.staged(330, YEARS, LAST_NAMES, FORE_NAMES, ["A", "AB", "", None], PLACES),
         "staged_types": generate.staged(200, ["T900001", "T900002", "T900003", "", None]),
         "staged_accessions": generate.staged(150, ["B1", "b1", "", None], ACCESSIONS),
         "section_lines": generate.section_lines(),
-        "deleted_pmids": [(line,) for line in ["2", "2", "11", "-3", "70", "999", " 4", "5\r", "06", "+8", "9.0", "-0", "", "id", "9" * 19]],
+        "deleted_pmids": [(line,) for line in DELETION_LINES],
         "abstract_store": [(pmid, generate.choice(["plain", "Old\ntext ", ""])) for pmid in range(1, 100, 2)],
         "lookup_requests": generate.requests(),
     }

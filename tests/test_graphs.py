@@ -88,7 +88,7 @@ def modularity(papers: list[set], rows) -> float:
     assert all(row.community_id is not None and row.community_size == sizes[row.community_id] for row in rows)
     assert len({(label[author], component[author]) for author in label}) == len(sizes)
     degrees = Counter(label[author] for authors in papers for author in authors)
-    inside = sum(n * (n - 1) / (len(authors) - 1) for authors in papers for n in Counter(map(label.get, authors)).values())
+    inside = sum(n * (n - 1) / (len(team) - 1) for team in papers for n in Counter(map(label.get, team)).values())
     total = degrees.total() or 1
     return inside / total - sum((degree / total) ** 2 for degree in degrees.values())
 

@@ -182,6 +182,7 @@ def test_changes_of_a_refresh(spark, tmp_path):
     staged = staged_of(spark, info=[{"pmid": pmid, "section_no": 5, "title": "t"} for pmid in (1, 2, 3, 4)])
     release(tmp_path, 6, record(1, "u", "a"), record(2, "t"), record(9))
     release(tmp_path, 4, record(4, "late"))
-    changes = refresh_changes(spark, str(tmp_path), local_frame(spark, [(3,)], "pmid bigint"), staged, f"{tmp_path}/out")
+    deleted = local_frame(spark, [(3,)], "pmid bigint")
+    changes = refresh_changes(spark, str(tmp_path), deleted, staged, f"{tmp_path}/out")
     expected = [(1, "changed", 5, 6, "title,abstract"), (2, "reissued", 5, 6, ""), (3, "removed", 5, None, "")]
     assert_rows(changes, [*expected, (9, "added", None, 6, "")])

@@ -15,7 +15,7 @@ CEDAR = "Cedar Institute, Ashby, Westland"
 RESOLVED = {
     ALDER: ("University of Alder", "Oakton", "United States"),
     "1 University of Alder, Oakton 12345, United States": ("University of Alder", "Oakton", "United States"),
-    "Institute of Moss, UNIV. ÁLDER, U.S.A. Electronic address: a@b.example.": ("University of Alder", None, "United States"),
+    "Institute of Moss, UNIV. ÁLDER, U.S.A. E-mail: a@b.example.": ("University of Alder", None, "United States"),
     "The University of Alder": ("The University of Alder", None, None),
     "The Birch Hosp.": ("Birch Hospital", None, "Eastland"),
     "University of Alder, Fern, Eastland": ("University of Alder", "Fern", "Eastland"),

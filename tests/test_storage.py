@@ -11,13 +11,14 @@ from citeflow.plans.merge import MergedSnapshot
 from citeflow.schemas import SNAPSHOT_SCHEMAS, VERSIONS_SCHEMA
 from citeflow.session import local_frame
 from citeflow.sources.tables import Tables
-from citeflow.storage.commits import CommitLog
+from citeflow.storage.commits import CommitLog, ConcurrentWriteError
 from citeflow.storage.files import Files
 from citeflow.storage.keyed import KeyedTables
 from citeflow.storage.outputs import read_table, read_version_list, replace_table, replace_version_list
 from citeflow.storage.scratch import materialize
+from citeflow.storage.staging import ParquetStaging
 from tests.support.awkward import awkward_tables
-from tests.support.builders import land, write_tables
+from tests.support.builders import land, staged_of, write_tables
 from tests.support.compare import assert_rows
 from tests.support.faults import stopping
 
@@ -56,6 +57,24 @@ def test_merges_in_any_order_equal_a_rebuild(spark, tmp_path):
         assert_rows(stored.read(name), snapshot_table(tables.corpus(), name))
 
 
+def test_a_run_that_was_overtaken_commits_nothing(spark, tmp_path):
+    staging, staged = ParquetStaging(spark, f"{tmp_path}/staging"), staged_of(spark, info=[{"pmid": 1}])
+    staging.load(staged, {1: "first"})
+    with pytest.raises(ConcurrentWriteError):
+        staging.load(staged, {1: "second"})
+    assert staging.read("info").count() == 1
+
+    tables = KeyedTables(spark, f"{tmp_path}/keyed", {"lead": "pmid bigint"})
+
+    def overtake(_lead) -> dict:
+        tables.upsert(spark.range(1).toDF("pmid"))
+        return {}
+
+    with pytest.raises(ConcurrentWriteError):
+        tables.upsert(spark.range(5).toDF("pmid"), overtake)
+    assert tables.read("lead").count() == 1
+
+
 def test_an_output_is_replaced_whole_or_not_at_all(spark, tmp_path):
     replace_table(spark.range(3), str(tmp_path))
     with stopping(CommitLog, "append"):

@@ -45,7 +45,8 @@ def schedule(tmp_path) -> Schedule:
 
 @pytest.fixture
 def files(spark):
-    rows = [(n, "updatefiles", f"cite25n{n}.xml.gz", day, "", "") for n, day in ((1, MARCH_1), (2, MARCH_1), (3, MARCH_2))]
+    landings = {1: MARCH_1, 2: MARCH_1, 3: MARCH_2}
+    rows = [(n, "updatefiles", f"cite25n{n}.xml.gz", day, "", "") for n, day in landings.items()]
     return local_frame(spark, rows, TABLE_SCHEMAS["feed_files"])
 
 
@@ -166,4 +167,5 @@ def test_each_request_is_answered_once(spark, tmp_path, schedule):
     stop_after_commit(start)
     requests.deliver((1, MARCH_2, "pmid", "007"), (4, MARCH_1, "acc", "X"))
     start().awaitTermination()
-    assert_rows(monitors.daily_hits(spark, answers_dir), [(date(2025, 3, 1), "acc", 1, 1), (date(2025, 3, 2), "pmid", 2, 1)])
+    expected = [(date(2025, 3, 1), "acc", 1, 1), (date(2025, 3, 2), "pmid", 2, 1)]
+    assert_rows(monitors.daily_hits(spark, answers_dir), expected)

@@ -37,7 +37,7 @@ SOUND = {
     "declared_entity": (f'<!DOCTYPE x [<!ENTITY e "c">]>{ROOT}{A}{record(3, "&e;")}{EPILOG}', ["a", "c"]),
     "prefix_on_root": (f'<PubmedArticleSet xmlns:m="urn:m">{A}{record(3, "<m:i>c</m:i>")}{EPILOG}', ["a", "c"]),
     "byte_order_mark": ("\N{ZERO WIDTH NO-BREAK SPACE}" + document(A), ["a"]),
-    "latin_1": (gzip.compress(document(A, record(3, "é")).replace("utf-8", "iso-8859-1").encode("latin-1")), ["a", "é"]),
+    "latin_1": (gzip.compress(document(A, record(3, "é")).replace("utf-8", "latin1").encode("latin-1")), ["a", "é"]),
     "two_members": (gzip.compress((PROLOG + A).encode()) + gzip.compress((B + EPILOG).encode()), ["a", "b"]),
 }
 MALFORMED = {
@@ -118,7 +118,8 @@ def test_large_files_are_parsed_by_many_tasks_and_keep_their_order(spark, tmp_pa
     files = describe_files(spark, [land(tmp_path, name, content) for name, content in contents.items()])
     monkeypatch.setattr(xml_files, "MAX_TASK_BYTES", 100)
     monkeypatch.setattr(xml_files, "RUN_LENGTH", 16)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000}), FeedScan(spark, files, ["article_title"]) as scan:
+    small_splits = settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000})
+    with small_splits, FeedScan(spark, files, ["article_title"]) as scan:
         assert titles_by_file(scan) == {"packed": titles, "plain": titles}
         assert [fault[-13:] for fault in scan.quarantined.values()] == ["at record 501"]
         tasks = scan.records().selectExpr("file_path", "spark_partition_id()").distinct().groupBy("file_path").count()
