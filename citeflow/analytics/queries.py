@@ -10,6 +10,7 @@ from citeflow.analytics import (
     disambiguation,
     headings,
     history,
+    impact,
     institutions,
     literature,
     network,
@@ -192,6 +193,17 @@ def institution_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return institutions.institution_output(Tables(spark, data_dir).corpus())
 
 
+def citation_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The works that the feed's records cite, resolved from DOIs to current pmids."""
+    tables = Tables(spark, data_dir)
+    return impact.citation_links(tables.corpus(), tables.raw_records(), tables.deleted())
+
+
+def journal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the papers of each journal are cited by the feed's records."""
+    return impact.journal_impact(Tables(spark, data_dir).corpus(), citation_links(spark, data_dir))
+
+
 def approx_authors_per_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many different authors publish in each journal."""
     return sketches.approx_authors_per_journal(Tables(spark, data_dir).corpus())

@@ -11,6 +11,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from citeflow.operators.lookup import lookup
+from citeflow.operators.versions import version_list
 from citeflow.plans.abstract_index import upsert_abstracts
 from citeflow.plans.compact import compact_staging
 from citeflow.plans.extract import extract_sections
@@ -18,8 +19,12 @@ from citeflow.plans.publish import Deployment
 from citeflow.plans.refresh import daily_refresh
 from citeflow.schemas import SNAPSHOT_SCHEMAS
 from citeflow.session import create_session
+from citeflow.sources.deletions import scan_deleted
 from citeflow.sources.feed import RELEASE_GLOB, describe_files
+from citeflow.storage.outputs import current_path, replace_version_list
 from citeflow.storage.staging import ParquetStaging, Staging, TextStaging
+from citeflow.streaming.feed import stream_extract_sections
+from citeflow.streaming.runner import Schedule
 
 # The exit status of a refresh whose snapshot was built but not published.
 REJECTED = 3
@@ -63,6 +68,18 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
         print(outcome, file.path, sep="\t")
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage the feed's files as they land."""
+    stream_extract_sections(args.feed, _staging(spark, args), Schedule(args.progress, args.interval)).awaitTermination()
+
+
+def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the current section and archive number of every citation as gzip text, and print where."""
+    versions = version_list(_staging(spark, args).read("ids"), scan_deleted(spark, args.deleted))
+    replace_version_list(versions, args.target)
+    print(current_path(spark, args.target))
+
+
 def _abstracts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the abstracts of the feed over the abstract index."""
     upsert_abstracts(spark, args.feed, args.index, args.start_index, args.glob)
@@ -90,8 +107,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    feed, staging, published, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    feed, deleted, staging, published, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     feed.add_argument("--feed", required=True, help="the folder that holds baseline and updatefiles")
+    deleted.add_argument("--deleted", required=True, help="the deletion list, one pmid per line")
     staging.add_argument("--staging", required=True, help="the staging folder")
     staging.add_argument("--format", choices=_STAGING_FORMATS, default="parquet", help="the format of staging")
     published.add_argument("--published", required=True, help="the folder of the snapshots that readers use")
@@ -106,12 +124,17 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    command = add(_refresh, feed, staging, published)
-    command.add_argument("--deleted", required=True, help="the deletion list, one pmid per line")
+    command = add(_refresh, feed, deleted, staging, published)
     command.add_argument("--first-deployment", action="store_true", help="publish although nothing is deployed yet")
 
     add(_extract, staging).add_argument("files", nargs="+")
 
+    command = add(_follow, feed, staging)
+    command.add_argument("--progress", required=True, help="the checkpoint folder of the stream")
+    command.add_argument("--interval", help='keep running, looking for files this often, such as "10 minutes"')
+
+    add(_versions, deleted, staging).add_argument("--target", required=True, help="the folder of the version list")
+
     command = add(_abstracts, feed)
     command.add_argument("--index", required=True, help="the folder of the abstract index")
     command.add_argument("--start-index", type=int, default=0, help="how many releases to pass over")

@@ -29,6 +29,7 @@ RECORD_ELEMENT = "PubmedArticle"
 NOTICE_ELEMENT = "DeleteCitation"
 
 _ARTICLE = "MedlineCitation/Article"
+_IDENTIFIER = struct(kind=attribute("IdType"), text=TEXT)
 _SUBJECT = struct(code=attribute("UI"), major=attribute("MajorTopicYN"))
 _HEADING = struct(descriptor=first("DescriptorName", _SUBJECT), qualifiers=each("QualifierName", _SUBJECT))
 _BANK = struct(name=text("DataBankName"), numbers=each("AccessionNumberList/AccessionNumber"))
@@ -60,7 +61,8 @@ RECORD_FIELDS = {
     ),
     "headings": each("MedlineCitation/MeshHeadingList/MeshHeading", _HEADING),
     "history_years": each("PubmedData/History/PubMedPubDate", text("Year")),
-    "article_ids": each("PubmedData/ArticleIdList/ArticleId", struct(kind=attribute("IdType"), text=TEXT)),
+    "article_ids": each("PubmedData/ArticleIdList/ArticleId", _IDENTIFIER),
+    "cited_ids": each("//Reference/ArticleIdList/ArticleId", _IDENTIFIER),
     "withdrawn_pmids": each("PMID"),
 }
 

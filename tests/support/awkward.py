@@ -84,7 +84,8 @@ class _Generator(random.Random):
         )
         kinds = ["pmc", "pmc", "doi", "pii", "pmcid", "DOI", "other", None]
         ids = tag("ArticleIdList", tag("ArticleId", ["PMC4", "PMC8.1", " 10.1/a ", ""], most=4, IdType=kinds))
-        data = tag("PubmedData", tag("History", tag("PubMedPubDate", year)), ids, tag("ReferenceList", ids), most=1)
+        cited = tag("ReferenceList", tag("Reference", ids))
+        data = tag("PubmedData", tag("History", tag("PubMedPubDate", year)), ids, cited, most=1)
         while True:
             yield self.choice(
                 [

@@ -1,5 +1,8 @@
 """The command line, from landed files to answers."""
 
+import gzip
+from pathlib import Path
+
 from citeflow.cli import REJECTED, main
 from tests.support.builders import document, land, record
 
@@ -22,6 +25,12 @@ def test_a_day_in_the_life_of_a_mirror(spark, tmp_path, capsys):
     assert list(tmp_path.glob("index/_log/*.json"))
     assert "rows_after" in run(f"compact {staging} --target {tmp_path}/compacted")[1]
 
+    land(tmp_path, "updatefiles/feed25n2.xml.gz", document(record(2)))
+    assert run(f"follow --feed {tmp_path} {staging} --progress {tmp_path}/progress")[0] == 0
+    written = Path(run(f"versions {staging} --deleted {tmp_path}/none.gz --target {tmp_path}/versions")[1].strip())
+    lines = [line for part in written.glob("part-*") for line in gzip.decompress(part.read_bytes()).splitlines()]
+    assert sorted(lines) == [b"1\t1\t7", b"2\t2\t"]
+
 
 def test_a_named_query_writes_its_result(spark, sample_dir, tmp_path):
     assert main(["query", "journal_year_counts", "--tables", sample_dir, "--output", f"{tmp_path}/out"], spark) == 0

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from citeflow.analytics.queries import deletion_audit
+from citeflow.analytics.queries import citation_links, deletion_audit, journal_impact
 from citeflow.operators import queries
 from citeflow.plans.queries import validate_records
 from citeflow.schemas import STAGED_FIELDS
@@ -78,3 +78,22 @@ def test_deletion_audit(spark, data_dir, duck, records):
         for pmid in listed | noticed
     ]
     assert_rows(deletion_audit(spark, data_dir), expected)
+
+
+def test_cited_works_and_journal_impact(spark, data_dir, duck, valid):
+    deleted = {pmid for (pmid,) in ask(duck, "FROM deleted")}
+    holders = defaultdict(list, ask(duck, "SELECT lower(doi), list(DISTINCT pmid) FROM current_ids GROUP BY 1"))
+    cited = {
+        (record.pmid, node.clean.lower())
+        for record in valid.values()
+        for node in record.root.all(".*/Reference/ArticleIdList/ArticleId")
+        if node.get("IdType") == "doi" and node.clean and record.pmid not in deleted
+    }
+    links = [(pmid, doi, min(holders[doi], default=None), len(holders[doi])) for pmid, doi in cited]
+    assert_rows(citation_links(spark, data_dir), links)
+
+    received = Counter(target for source, target in {link[::2] for link in links} if source != target)
+    journals = ask(duck, "SELECT journal, list(pmid) FROM citations WHERE journal <> '' GROUP BY journal")
+    counts = {journal: [received[pmid] for pmid in pmids] for journal, pmids in journals}
+    expected = [(journal, len(n), sum(map(bool, n)), sum(n), sum(n) / len(n)) for journal, n in counts.items()]
+    assert_rows(journal_impact(spark, data_dir), expected)

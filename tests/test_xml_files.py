@@ -124,6 +124,8 @@ def test_large_files_are_parsed_by_many_tasks_and_keep_their_order(spark, tmp_pa
         assert [fault[-13:] for fault in scan.quarantined.values()] == ["at record 501"]
         tasks = scan.records().selectExpr("file_path", "spark_partition_id()").distinct().groupBy("file_path").count()
         assert all(count > 4 for _, count in tasks.collect())
+        spark.catalog.clearCache()
+        assert titles_by_file(scan) == {"packed": titles, "plain": titles}, "lost partitions must come back the same"
 
 
 def test_inventory_and_gaps_of_a_feed(spark, tmp_path):
