@@ -35,10 +35,15 @@ def _ranked_sets(corpus: Corpus) -> DataFrame:
     return rows.groupBy("pmid").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
 
 
+def _ceil_times(count: Column, share: Fraction) -> Column:
+    return F.ceil(count * share.numerator / share.denominator).cast("int")
+
+
 def _signatures(sets: DataFrame, width: int) -> DataFrame:
     """(group, member): a hash of each choice of ``width`` headings from a set's prefix, with the set."""
     size = F.size("ranks")
-    spare = size - F.ceil(size * MIN_SIMILARITY.numerator / MIN_SIMILARITY.denominator).cast("int")
+    smallest_partner = F.greatest(_ceil_times(size, MIN_SIMILARITY), F.lit(MIN_HEADINGS))
+    spare = size - _ceil_times(size + smallest_partner, MIN_SIMILARITY / (1 + MIN_SIMILARITY))
     places, previous = [], F.lit(-1)
     for chosen in range(width):
         sets = sets.withColumn(f"place_{chosen}", F.explode(F.sequence(previous + 1, spare + chosen)))

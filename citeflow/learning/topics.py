@@ -44,7 +44,8 @@ def train_topics(texts: DataFrame, n_texts: int, n_topics: int, seed: int = 1) -
     presence = CountVectorizer(inputCol="words", outputCol="present").fit(vocabulary)
     scale = Vectors.dense([weights[word] for word in presence.vocabulary])
     features = [presence, ElementwiseProduct(scalingVec=scale, inputCol="present", outputCol="features")]
-    kmeans = KMeans(k=n_topics, distanceMeasure="cosine", maxIter=20, seed=seed, predictionCol="topic_id")
+    # Short texts are nearly orthogonal, and the default start would average most of them into one dominant centre.
+    kmeans = KMeans(k=n_topics, distanceMeasure="cosine", initMode="random", seed=seed, predictionCol="topic_id")
     return PipelineModel([*features, kmeans.fit(PipelineModel(features).transform(texts))])
 
 

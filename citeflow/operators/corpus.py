@@ -49,7 +49,7 @@ class Corpus:
         return current_rows(self.staged(table), self.versions)
 
     def citations(self, **values: Column) -> DataFrame:
-        """One row per citation: the version list's columns, and ``values`` computed from its first current info row."""
+        """One row per citation: the version list's columns, and ``values`` from its first current info row."""
         return first_lines(self.staged("info"), **values).join(self.versions, VERSION_KEY)
 
     def texts(self, **values: Column) -> DataFrame:

@@ -11,61 +11,65 @@ from citeflow.sources.tables import Tables
 _RECORD_KEYS = ["record_id", "pmid"]
 
 
-def _valid_records(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    return records.valid_citations(records.parse_records(Tables(spark, data_dir).raw_records(), fields))
+def _raw(spark: SparkSession, data_dir: str, needed_element: str) -> DataFrame:
+    return records.mentioning(Tables(spark, data_dir).raw_records(), needed_element)
 
 
-def _flattened(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def _valid_records(raw: DataFrame, *fields: str) -> DataFrame:
+    return records.valid_citations(records.parse_records(raw, fields))
+
+
+def _flattened(raw: DataFrame, table: str) -> DataFrame:
     flattener = flatten.FLATTENERS[table]
-    return flattener.rows(_valid_records(spark, data_dir, *flattener.fields), _RECORD_KEYS)
+    return flattener.rows(_valid_records(raw, *flattener.fields), _RECORD_KEYS)
 
 
 def extract_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """First author, year, journal, title and labelled abstract of every valid record."""
-    return _flattened(spark, data_dir, "info")
+    return _flattened(_raw(spark, data_dir, "MedlineCitation"), "info")
 
 
 def extract_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The other identifiers of every valid record, one column per type."""
-    return _flattened(spark, data_dir, "ids")
+    return _flattened(_raw(spark, data_dir, "MedlineCitation"), "ids")
 
 
 def extract_mesh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subject headings of every valid record, one row per descriptor and qualifier."""
-    return _flattened(spark, data_dir, "mesh")
+    return _flattened(_raw(spark, data_dir, "DescriptorName"), "mesh")
 
 
 def extract_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The authors of every valid record who give an affiliation."""
-    return _flattened(spark, data_dir, "authors")
+    return _flattened(_raw(spark, data_dir, "Affiliation"), "authors")
 
 
 def extract_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publication type codes of every valid record."""
-    return _flattened(spark, data_dir, "types")
+    return _flattened(_raw(spark, data_dir, "PublicationType"), "types")
 
 
 def extract_accessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data-bank accessions and trial ids of every valid record."""
-    return _flattened(spark, data_dir, "accessions")
+    return _flattened(_raw(spark, data_dir, "AccessionNumber"), "accessions")
 
 
 def resolve_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year of every valid record, and which part of the record gave it."""
-    return _valid_records(spark, data_dir, *record.YEAR_FIELDS).select(
+    return _valid_records(_raw(spark, data_dir, "MedlineCitation"), *record.YEAR_FIELDS).select(
         *_RECORD_KEYS, record.resolve_year().alias("pub_year"), record.year_source().alias("year_source")
     )
 
 
 def abstract_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abstracts split into their labelled passages, for work on methods or conclusions alone."""
-    passages = flatten.explode_passages(_valid_records(spark, data_dir, "passages"), _RECORD_KEYS)
+    passages = flatten.explode_passages(_valid_records(_raw(spark, data_dir, "AbstractText"), "passages"), _RECORD_KEYS)
     return passages.select("record_id", "passage_no", "pmid", "label", "passage")
 
 
 def verbatim_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The abstract of every record as published, with its labels and inner white space."""
-    parsed = records.parse_records(Tables(spark, data_dir).raw_records(), abstracts.ABSTRACT_FIELDS)
+    parsed = records.parse_records(_raw(spark, data_dir, "AbstractText"), abstracts.ABSTRACT_FIELDS)
     return abstracts.verbatim_abstracts(parsed).select(*_RECORD_KEYS, "abstract")
 
 

@@ -40,6 +40,11 @@ def parse_records(raw: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     return raw.mapInArrow(parse, schema).withColumn("pmid", record_pmid())
 
 
+def mentioning(raw: DataFrame, element: str) -> DataFrame:
+    """The raw rows that may hold an element of that name. Searching the text is far cheaper than parsing it."""
+    return raw.where(F.col("xml_text").contains(element))
+
+
 def valid_citations(records: DataFrame) -> DataFrame:
     """Keep the records that can be staged: those with a pmid and an article. The others supersede nothing."""
     return records.where(F.col("has_article") & F.col("pmid").isNotNull())
@@ -59,8 +64,8 @@ def record_statuses(raw: DataFrame) -> DataFrame:
 
 
 def withdrawal_notices(raw: DataFrame) -> DataFrame:
-    """The pmids that the feed's own notices withdraw, repeats included. Only rows that may be notices are parsed."""
-    candidates = raw.where(F.col("xml_text").contains(f"<{NOTICE_ELEMENT}")).select("xml_text")
+    """The pmids that the feed's own notices withdraw, repeats included."""
+    candidates = mentioning(raw, NOTICE_ELEMENT).select("xml_text")
     return (
         parse_records(candidates, ["withdrawn_pmids"])
         .where(F.col("element") == NOTICE_ELEMENT)

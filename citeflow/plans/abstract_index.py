@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from citeflow.functions.record import assemble_abstract
 from citeflow.functions.text import or_null
-from citeflow.operators.abstracts import ABSTRACT_FIELDS, disagreements, last_abstracts, verbatim_abstracts
+from citeflow.operators.abstracts import (
+    ABSTRACT_FIELDS,
+    disagreements,
+    last_abstracts,
+    upsert_actions,
+    verbatim_abstracts,
+)
 from citeflow.operators.records import valid_citations
 from citeflow.operators.versions import drop_deleted
 from citeflow.plans.quarantine import log_quarantined
@@ -47,11 +53,23 @@ class AbstractIndex(KeyedTables):
 
 @dataclass(frozen=True)
 class IndexRun:
-    """What one run of the abstract job did: the rows it wrote, and its ``ingest_stats``."""
+    """One run of the abstract job: the index before and after it, the rows it wrote, and its ``ingest_stats``."""
 
+    before: DataFrame
+    after: DataFrame
     written: DataFrame
     report: DataFrame
 
+    def with_actions(self) -> DataFrame:
+        """The index with what the run did to each row: inserted, updated, unchanged, or kept if it was not written."""
+        rows = self.after.join(upsert_actions(self.before, self.written), "pmid", "left")
+        return rows.select("pmid", "abstract", F.coalesce("action", F.lit("kept")).alias("action"))
+
+    def with_file_indexes(self) -> DataFrame:
+        """The index with the file index that the run took each row from; null if it was not written."""
+        places = self.report.select(F.concat_ws("/", "folder", "file_name").alias("file_path"), "file_index")
+        return self.after.join(places, "file_path", "left").select("pmid", "abstract", "file_index")
+
 
 def ingest_stats(scan: FeedScan, releases: Sequence[FeedFile]) -> DataFrame:
     """Per sound file of a scan, its place among ``releases``, the abstracts it holds and their running total.
@@ -81,10 +99,12 @@ def upsert_abstracts(
     if start_index < 0:
         raise ValueError(f"the start index must not be negative: {start_index}")
     releases = release_files(list_feed(spark, feed_dir), glob)
+    index = AbstractIndex(spark, index_dir)
+    before = index.abstracts()
     with FeedScan(spark, releases[start_index:], ABSTRACT_FIELDS) as scan:
         log_quarantined(spark, index_dir, scan.quarantined)
-        written = AbstractIndex(spark, index_dir).upsert(last_abstracts(verbatim_abstracts(scan.records())))
-        return IndexRun(written, ingest_stats(scan, releases))
+        written = index.upsert(last_abstracts(verbatim_abstracts(scan.records())))
+        return IndexRun(before, index.abstracts(), written, ingest_stats(scan, releases))
 
 
 def ingest_report(spark: SparkSession, feed_dir: str, glob: str = RELEASE_GLOB) -> DataFrame:

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from citeflow.functions.identifiers import section_number
 from citeflow.operators.flatten import fields_for, stage_records
 from citeflow.plans.quarantine import log_quarantined
 from citeflow.schemas import STAGED_FIELDS, Staged, staged_schema
-from citeflow.session import local_frame
+from citeflow.session import local_frame, union_all
 from citeflow.sources.feed import FeedFile, first_per_section
 from citeflow.sources.xml_files import FeedScan
-from citeflow.storage.staging import Staging
+from citeflow.storage.staging import ParquetStaging, Staging
 
 log = logging.getLogger(__name__)
 
@@ -80,3 +82,35 @@ def extract_sections(files: Sequence[FeedFile], staging: Staging) -> dict[FeedFi
             staging.append(new.staged, new.sources)
     log.info("extraction into %s: %s", staging.folder, dict(Counter(new.outcomes.values())))
     return new.outcomes
+
+
+def extraction_report(landed: DataFrame, outcomes: Mapping[FeedFile, str], staging: Staging) -> DataFrame:
+    """Account for every (file_id, folder, file_name): its section, its outcome and the records staged from it.
+
+    A file that the extraction was not given counts as ignored.
+    """
+    accounts = [(file.folder, file.name, outcome) for file, outcome in outcomes.items()]
+    known = local_frame(staging.spark, accounts, "folder string, file_name string, outcome string")
+    n_records = F.when(F.col("outcome") == "extracted", F.col("count"))
+    return (
+        landed.withColumn("section_no", section_number("file_name"))
+        .join(known, ["folder", "file_name"], "left")
+        .join(staging.read("info").groupBy("section_no").count(), "section_no", "left")
+        .select("file_id", "section_no", "outcome", n_records.alias("n_records"))
+        .fillna({"outcome": "ignored", "n_records": 0})
+    )
+
+
+def describe_sections(landed: DataFrame, staging: ParquetStaging) -> DataFrame:
+    """Per finished section, the file_id of the landed file that it came from and its rows in each staged table."""
+    rows = union_all(staging.read(table).select("section_no", F.lit(table).alias("table")) for table in STAGED_FIELDS)
+    counts = {f"n_{table}": F.count_if(F.col("table") == table) for table in STAGED_FIELDS}
+    counted = rows.groupBy("section_no").agg(*[count.alias(name) for name, count in counts.items()])
+    files = landed.select(F.concat_ws("/", "folder", "file_name").alias("file_path"), "file_id")
+    return (
+        local_frame(staging.spark, staging.sources().items(), "section_no int, file_path string")
+        .join(files, "file_path", "left")
+        .join(counted, "section_no", "left")
+        .drop("file_path")
+        .fillna(0, list(counts))
+    )

@@ -61,6 +61,11 @@ def rows_per_pmid(read: Callable[[str], DataFrame]) -> DataFrame:
     return rows.groupBy("pmid").agg(*counts)
 
 
+def describe_citations(read: Callable[[str], DataFrame]) -> DataFrame:
+    """``rows_per_pmid`` behind each pmid's section and archive number."""
+    return read("versions").join(rows_per_pmid(read), "pmid")
+
+
 def describe_tables(snapshot: Snapshot) -> DataFrame:
     """One row per table: the run that built it, its rows and its distinct pmids."""
     finished = snapshot.finished()
@@ -69,3 +74,17 @@ def describe_tables(snapshot: Snapshot) -> DataFrame:
     counts = rows.groupBy("table_name").agg(F.count("*").alias("n_rows"), F.count_distinct("pmid").alias("n_pmids"))
     tables = local_frame(snapshot.spark, runs, "table_name string, built_in_run int")
     return tables.join(counts, "table_name", "left").fillna(0)
+
+
+def snapshot_as_text(snapshot: Snapshot) -> DataFrame:
+    """All rows of all tables in one shape, for dumps and comparisons: (table_name, pmid, row_text).
+
+    ``row_text`` joins the other columns by tabs, with NULL for a null.
+    """
+
+    def as_text(name: str) -> DataFrame:
+        rows = snapshot.read(name)
+        values = [F.coalesce(F.col(column).cast("string"), F.lit("NULL")) for column in rows.columns[1:]]
+        return rows.select(F.lit(name).alias("table_name"), "pmid", F.concat_ws("\t", *values).alias("row_text"))
+
+    return union_all(map(as_text, SNAPSHOT_SCHEMAS))

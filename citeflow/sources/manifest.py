@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+import fnmatch
 from bisect import bisect_left
 from collections.abc import Collection
 from itertools import pairwise
@@ -22,8 +22,7 @@ def feed_manifest(files: DataFrame, elements: DataFrame, glob: str = RELEASE_GLO
     ``files`` has file_id, folder, file_name and landed_at, and ``elements`` a row per element with its file_id. A
     release is late if one with a higher section reached the same folder before it. The windows see one row per file.
     """
-    pattern = ".*".join(map(re.escape, glob.split("*")))
-    is_release = F.col("folder").isin(*FEED_FOLDERS) & F.col("file_name").rlike(rf"(?s)\A{pattern}\z")
+    is_release = F.col("folder").isin(*FEED_FOLDERS) & F.col("file_name").rlike(rf"\A{fnmatch.translate(glob)}\z")
     feed_order = Window.partitionBy("is_release").orderBy("folder", "file_name")
     higher_sections = (
         Window.partitionBy("is_release", "folder")

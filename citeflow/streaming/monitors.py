@@ -11,7 +11,7 @@ from citeflow.functions.identifiers import is_trial_id
 from citeflow.operators.corpus import Corpus
 from citeflow.operators.flatten import explode_accessions, fields_for
 from citeflow.operators.lookup import known_keys, request_hits
-from citeflow.operators.records import parse_records, record_statuses, valid_citations
+from citeflow.operators.records import mentioning, parse_records, record_statuses, valid_citations
 from citeflow.session import local_frame
 from citeflow.storage.outputs import append_batch, read_batches, read_table, replace_table
 from citeflow.storage.scratch import materialize
@@ -30,7 +30,7 @@ def stream_trial_alerts(raw: DataFrame, accessions: DataFrame, alerts_dir: str,
     Links that the staged ``accessions`` already have raise nothing. Alerts are never withdrawn.
     """
     known = accessions.where(is_trial_id("acc")).select(F.col("acc").alias("trial_id"), "pmid").distinct()
-    may_link = raw.where(F.col("xml_text").contains("<AccessionNumber")).select("record_id", "xml_text")
+    may_link = mentioning(raw, "AccessionNumber").select("record_id", "xml_text")
     alerts = (
         explode_accessions(valid_citations(parse_records(may_link, fields_for("accessions"))), ["pmid", "record_id"])
         .where(is_trial_id("acc"))

@@ -7,11 +7,17 @@ import pytest
 
 from citeflow.plans.abstract_index import AbstractIndex, upsert_abstracts
 from citeflow.plans.compact import compact_staging
-from citeflow.plans.extract import extract_sections
+from citeflow.plans.extract import describe_sections, extract_sections, extraction_report
 from citeflow.plans.publish import Deployment, size_gate
 from citeflow.plans.quarantine import quarantined_files
 from citeflow.plans.refresh import daily_refresh, refresh_changes
-from citeflow.plans.snapshot import build_snapshot, describe_tables, load_section_files
+from citeflow.plans.snapshot import (
+    build_snapshot,
+    describe_citations,
+    describe_tables,
+    load_section_files,
+    snapshot_as_text,
+)
 from citeflow.session import local_frame
 from citeflow.sources.feed import list_feed
 from citeflow.sources.section_files import FILE_NAMES
@@ -68,6 +74,19 @@ def test_extraction_survives_a_stop_and_retries_quarantined_files(spark, tmp_pat
     assert_rows(staging.read("info").select("pmid", "section_no"), [(1, 2), (2, 1)])
 
 
+def test_every_landed_file_is_accounted_for(spark, tmp_path):
+    names = ["an1.xml.gz", "bn1.xml.gz", "n2.xml.gz", "n3.xml", "notes.gz"]
+    for name in names:
+        land(tmp_path, f"baseline/{name}", document(*([] if "2" in name else [record(1, headings="AB"), record(1)])))
+    rows = [(file_id, "baseline", name) for file_id, name in enumerate(names)] + [(9, "elsewhere", "n4.xml.gz")]
+    landed = local_frame(spark, rows, "file_id bigint, folder string, file_name string")
+    staging = ParquetStaging(spark, f"{tmp_path}/staging")
+    report = extraction_report(landed, extract_sections(list_feed(spark, str(tmp_path)), staging), staging)
+    expected = [(0, 1, "extracted", 2), (1, 1, "duplicate_section", 0), (2, 2, "extracted", 0)]
+    assert_rows(report, [*expected, (3, 3, "ignored", 0), (4, None, "no_section", 0), (9, 4, "ignored", 0)])
+    assert_rows(describe_sections(landed, staging), [(1, 0, 2, 2, 2, 0, 0, 0), (2, 2, 0, 0, 0, 0, 0, 0)])
+
+
 def test_a_text_section_is_six_gzip_files_in_record_order(spark, tmp_path):
     release(tmp_path, 7, record(9, 'a "b" \\ c', headings=["D2", "D1"]), record(3, "d", headings=["D3"], pmc="PMC4"))
     extract(tmp_path, TextStaging(spark, f"{tmp_path}/sections"))
@@ -98,6 +117,8 @@ def test_section_files_load_despite_broken_lines_and_stray_files(spark, tmp_path
     snapshot = Snapshot(spark, f"{tmp_path}/snapshot")
     assert load_section_files(TextStaging(spark, f"{tmp_path}/in"), None, snapshot) == 2
     assert_rows(snapshot.read("mesh"), [(1, 5, "D1", "", "Q1", None), (1, 5, None, None, None, None)])
+    assert ("mesh", 1, "5\tD1\t\tQ1\tNULL") in snapshot_as_text(snapshot).collect()
+    assert_rows(describe_citations(snapshot.read), [(1, 2, 5, 0, 0, 2, 2, 0)])
 
 
 def test_refreshes_publish_only_plausible_snapshots(spark, tmp_path):
@@ -163,8 +184,10 @@ def test_a_stopped_abstract_job_leaves_the_index_readable(spark, tmp_path):
     with stopping(CommitLog, "append"):
         upsert_abstracts(spark, str(tmp_path), index.folder, start_index=1)
     assert_rows(index.abstracts().drop("file_path"), [(1, "old"), (2, "kept")])
-    upsert_abstracts(spark, str(tmp_path), index.folder, start_index=1)
+    run = upsert_abstracts(spark, str(tmp_path), index.folder, start_index=1)
     assert_rows(index.abstracts().drop("file_path"), [(1, "new"), (2, "kept"), (3, "added")])
+    assert_rows(run.with_actions().drop("abstract"), [(1, "updated"), (2, "kept"), (3, "inserted")])
+    assert_rows(run.with_file_indexes().drop("abstract"), [(1, 1), (2, None), (3, 1)])
     assert quarantined_files(spark, index.folder).isEmpty()
 
 
