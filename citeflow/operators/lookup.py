@@ -15,7 +15,7 @@ from citeflow.operators.skew import skew_join, with_group_size
 from citeflow.operators.snapshot import snapshot_table, unpivot_ids
 from citeflow.operators.versions import current_rows, first_lines
 from citeflow.schemas import STAGED_FIELDS, VERSION_KEY
-from citeflow.session import union_all
+from citeflow.session import full_width, union_all
 from citeflow.storage.scratch import materialize
 
 KEY = ["key_kind", "key_value"]
@@ -76,7 +76,9 @@ def lookup_alt_ids(corpus: Corpus, requests: DataFrame) -> DataFrame:
     asked = requests.where(F.col("key_kind") == "alt").select("request_id", F.col("key_value").alias("alt"))
     holders = skew_join(unpivot_ids(corpus.current("ids")), asked.select("alt").distinct(), "alt", "left_semi")
     answers = with_group_size(holders.select("alt", "pmid").distinct(), ["alt"], "n_matches")
-    return skew_join(asked.distinct(), answers, "alt", "left").select(
+    # A shared identifier multiplies its requests, so they are kept spread however few they are.
+    spread = asked.distinct().repartition(full_width(asked.sparkSession), "request_id")
+    return skew_join(spread, answers, "alt", "left").select(
         "request_id", "pmid", F.coalesce("n_matches", F.lit(0)).alias("n_matches")
     )
 

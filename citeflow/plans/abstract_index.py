@@ -24,7 +24,7 @@ from citeflow.operators.versions import drop_deleted
 from citeflow.plans.quarantine import log_quarantined
 from citeflow.session import local_frame
 from citeflow.sources.feed import RELEASE_GLOB, FeedFile, first_per_section, list_feed, release_files
-from citeflow.sources.xml_files import FeedScan
+from citeflow.sources.xml_files import scan_files
 from citeflow.storage.keyed import KeyedTables
 from citeflow.storage.scratch import materialize
 
@@ -71,7 +71,7 @@ class IndexRun:
         return self.after.join(places, "file_path", "left").select("pmid", "abstract", "file_index")
 
 
-def ingest_stats(scan: FeedScan, releases: Sequence[FeedFile]) -> DataFrame:
+def ingest_stats(scan: scan_files, releases: Sequence[FeedFile]) -> DataFrame:
     """Per sound file of a scan, its place among ``releases``, the abstracts it holds and their running total.
 
     These are writes, not distinct pmids. The counts, one per file, are also logged.
@@ -101,7 +101,7 @@ def upsert_abstracts(
     releases = release_files(list_feed(spark, feed_dir), glob)
     index = AbstractIndex(spark, index_dir)
     before = index.abstracts()
-    with FeedScan(spark, releases[start_index:], ABSTRACT_FIELDS) as scan:
+    with scan_files(spark, releases[start_index:], ABSTRACT_FIELDS) as scan:
         log_quarantined(spark, index_dir, scan.quarantined)
         written = index.upsert(last_abstracts(verbatim_abstracts(scan.records())))
         return IndexRun(before, index.abstracts(), written, ingest_stats(scan, releases))
@@ -110,7 +110,7 @@ def upsert_abstracts(
 def ingest_report(spark: SparkSession, feed_dir: str, glob: str = RELEASE_GLOB) -> DataFrame:
     """The ``ingest_stats`` of a whole feed, without writing an index."""
     releases = release_files(list_feed(spark, feed_dir), glob)
-    with FeedScan(spark, releases, ABSTRACT_FIELDS) as scan:
+    with scan_files(spark, releases, ABSTRACT_FIELDS) as scan:
         return ingest_stats(scan, releases)
 
 
@@ -121,7 +121,7 @@ def abstract_disagreements(
     files = list_feed(spark, feed_dir)
     releases = set(release_files(files, glob))
     needed = [file for file in files if file in releases or file.is_section_file]
-    with FeedScan(spark, needed, ["passages", *ABSTRACT_FIELDS]) as scan:
+    with scan_files(spark, needed, ["passages", *ABSTRACT_FIELDS]) as scan:
         index = last_abstracts(verbatim_abstracts(scan.records(release_files(scan.sound, glob))))
         newest = F.max_by(or_null(assemble_abstract()), F.struct("section_no", -F.col("ordinal")))
         records = valid_citations(scan.records(first_per_section(scan.sound)))

@@ -17,7 +17,7 @@ from citeflow.plans.quarantine import log_quarantined
 from citeflow.schemas import STAGED_FIELDS, Staged, staged_schema
 from citeflow.session import local_frame, union_all
 from citeflow.sources.feed import FeedFile, first_per_section
-from citeflow.sources.xml_files import FeedScan
+from citeflow.sources.xml_files import scan_files
 from citeflow.storage.staging import ParquetStaging, Staging
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ def read_new_sections(
     if not candidates:
         yield NewSections(lambda table: local_frame(spark, [], staged_schema(table)), outcomes, {})
         return
-    with FeedScan(spark, candidates, fields_for(*tables)) as scan:
+    with scan_files(spark, candidates, fields_for(*tables)) as scan:
         outcomes.update(dict.fromkeys(scan.quarantined, "quarantined"))
         outcomes.update(dict.fromkeys(scan.sound, "duplicate_section"))
         sources = first_per_section(scan.sound)

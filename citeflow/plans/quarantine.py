@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from citeflow.operators.records import record_statuses
 from citeflow.session import local_frame
 from citeflow.sources.feed import FeedFile
-from citeflow.sources.xml_files import FeedScan, text_sizes
+from citeflow.sources.xml_files import scan_files, text_sizes
 from citeflow.storage.commits import CommitLog
 from citeflow.storage.outputs import replace_table
 from citeflow.storage.scratch import materialize
@@ -38,7 +38,7 @@ def quarantine_files(spark: SparkSession, files: Sequence[FeedFile], report_dir:
 
     One bad record condemns its file. ``text_bytes`` is the size of the text that could be unpacked.
     """
-    with FeedScan(spark, files) as scan:
+    with scan_files(spark, files) as scan:
         faults = scan.quarantined
     rows = [(file.uri, file.label, fault) for file, fault in faults.items()]
     report = (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from citeflow.functions.identifiers import section_number
 from citeflow.session import local_frame
 from citeflow.sources.feed import FEED_FOLDERS, RELEASE_GLOB, list_feed
-from citeflow.sources.xml_files import FeedScan
+from citeflow.sources.xml_files import scan_files
 
 
 def feed_manifest(files: DataFrame, elements: DataFrame, glob: str = RELEASE_GLOB) -> DataFrame:
@@ -51,7 +51,7 @@ def missing_sections(spark: SparkSession, feed_dir: str, staged_sections: Collec
     waiting = [
         file for file in list_feed(spark, feed_dir) if file.is_section_file and file.section_no not in staged_sections
     ]
-    with FeedScan(spark, waiting) as scan:
+    with scan_files(spark, waiting) as scan:
         present = {*staged_sections, *(file.section_no for file in scan.sound)}
         damaged = sorted(file.section_no for file in scan.quarantined)
     gaps = [

@@ -13,9 +13,11 @@ from __future__ import annotations
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +25,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from citeflow.functions.record import record_pmid, record_shape
+from citeflow.functions.xml import Field
 from citeflow.session import local_frame, union_all
 from citeflow.sources import xml_pieces
 from citeflow.sources.feed import FeedFile, list_feed
 from citeflow.storage.files import literal_path
-from citeflow.storage.scratch import materialize
+from citeflow.storage.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -112,69 +115,66 @@ def _verdict(blocks: list[Row]) -> tuple[bool, str | None]:
     return not faulty and closings == [tail.last], None
 
 
-class FeedScan:
-    """One parse of some files. Use it in a ``with`` block: the records are cached until the block ends.
+class _Pass(NamedTuple):
+    """What one pass over some files found. ``shifts`` has the sound ones; those in neither mapping are undecided."""
 
-    ``sound`` lists the well-formed files in the given order; ``quarantined`` maps the others to their fault.
-    """
+    parsed: DataFrame
+    shifts: dict[FeedFile, dict[int, int]]
+    faults: dict[FeedFile, str]
 
-    def __init__(self, spark: SparkSession, files: Sequence[FeedFile], fields: Iterable[str] = ()):
-        self._spark = spark
-        self._files = list(dict.fromkeys(files))
-        self._shape = record_shape(fields)
-        # Per pass over the files, its rows and, by file, each block's shift from position to ordinal.
-        self._passes: list[tuple[DataFrame, dict[FeedFile, dict[int, int]]]] = []
-        self.quarantined: dict[FeedFile, str] = {}
-
-    @property
-    def sound(self) -> list[FeedFile]:
-        return [file for file in self._files if file not in self.quarantined]
-
-    def __enter__(self) -> FeedScan:
-        try:
-            if undecided := self._parse_in_pieces():
-                self._parse_whole(undecided)
-        except BaseException:
-            self.__exit__()
-            raise
-        for file, fault in self.quarantined.items():
-            log.warning("quarantined %s (%d bytes): %s", file.path, file.size, fault)
-        return self
-
-    def __exit__(self, *_exception) -> None:
-        for parsed, _shifts in self._passes:
-            parsed.unpersist()
-
-    def _start_pass(self, pieces: DataFrame, parse: Callable) -> tuple[DataFrame, dict]:
-        schema = StructType([*StructType.fromDDL(xml_pieces.OUTCOME_SCHEMA), *self._shape.data_type])
-        parsed = pieces.mapInArrow(partial(parse, shape=self._shape, schema=to_arrow_schema(schema)), schema)
-        self._passes.append((parsed.persist(), defaultdict(dict)))
-        return self._passes[-1]
-
-    def _parse_in_pieces(self) -> list[FeedFile]:
-        parsed, shifts = self._start_pass(_balanced_pieces(self._spark, self._files), xml_pieces.parse_pieces)
-        blocks = _block_summaries(parsed)
-        undecided = []
-        for file in self._files:
-            settled, fault = _verdict(blocks[file.uri])
-            if not settled:
-                undecided.append(file)
-            elif fault:
-                self.quarantined[file] = fault
-            else:
-                shifts[file] = _shifts(blocks[file.uri])
-        return undecided
-
-    def _parse_whole(self, files: list[FeedFile]) -> None:
-        pieces = _read_pieces(self._spark, files, _SECOND_SEPARATOR)
-        in_order = pieces.repartition(len(files), "uri").sortWithinPartitions("uri", "block", "position")
-        parsed, shifts = self._start_pass(in_order, partial(xml_pieces.parse_files, separator=_SECOND_SEPARATOR))
-        faults = dict(parsed.where("closes").select("uri", "fault").collect())
-        for file in files:
-            if fault := faults.get(file.uri, "the file cannot be unpacked"):
-                self.quarantined[file] = fault
-            else:
-                shifts[file][0] = 0
+
+def _parse(pieces: DataFrame, parser: Callable, shape: Field, path: str) -> DataFrame:
+    schema = StructType([*StructType.fromDDL(xml_pieces.OUTCOME_SCHEMA), *shape.data_type])
+    return materialize(pieces.mapInArrow(partial(parser, shape=shape, schema=to_arrow_schema(schema)), schema), path)
+
+
+def _parse_in_pieces(spark: SparkSession, files: Sequence[FeedFile], shape: Field, path: str) -> _Pass:
+    found = _Pass(_parse(_balanced_pieces(spark, files), xml_pieces.parse_pieces, shape, path), {}, {})
+    blocks = _block_summaries(found.parsed)
+    for file in files:
+        settled, fault = _verdict(blocks[file.uri])
+        if settled and fault:
+            found.faults[file] = fault
+        elif settled:
+            found.shifts[file] = _shifts(blocks[file.uri])
+    return found
+
+
+def _parse_whole(spark: SparkSession, files: Sequence[FeedFile], shape: Field, path: str) -> _Pass:
+    pieces = _read_pieces(spark, files, _SECOND_SEPARATOR)
+    in_order = pieces.repartition(len(files), "uri").sortWithinPartitions("uri", "block", "position")
+    found = _Pass(_parse(in_order, partial(xml_pieces.parse_files, separator=_SECOND_SEPARATOR), shape, path), {}, {})
+    verdicts = dict(found.parsed.where("closes").select("uri", "fault").collect())
+    for file in files:
+        if fault := verdicts.get(file.uri, "the file cannot be unpacked"):
+            found.faults[file] = fault
+        else:
+            found.shifts[file] = {0: 0}
+    return found
+
+
+def _tag_provenance(found: _Pass, files: Sequence[FeedFile]) -> DataFrame:
+    blocks = [
+        (file.uri, block, shift, file.label, file.section_no)
+        for file in files
+        for block, shift in found.shifts.get(file, {}).items()
+    ]
+    schema = "uri string, block long, shift long, file_path string, section_no int"
+    return (
+        found.parsed.where(~F.col("closes"))
+        .join(local_frame(found.parsed.sparkSession, blocks, schema), ["uri", "block"])
+        .withColumn("ordinal", F.col("position") + F.col("shift"))
+        .drop("uri", "block", "position", "shift", *xml_pieces.Outcome._fields)
+    )
+
+
+class FeedScan:
+    """The result of ``scan_files``. ``sound`` lists the well-formed files; ``quarantined`` maps the rest to a fault."""
+
+    def __init__(self, files: Sequence[FeedFile], passes: Sequence[_Pass]):
+        self._passes = [found for found in passes if found.shifts] or passes[:1]
+        self.quarantined = {file: fault for found in passes for file, fault in found.faults.items()}
+        self.sound = [file for file in files if file not in self.quarantined]
 
     def records(self, files: Sequence[FeedFile] | None = None) -> DataFrame:
         """The records of the given sound files, or of all, valid or not.
@@ -182,19 +182,26 @@ class FeedScan:
         Besides ``pmid`` and the record fields, each says where it came from: ``file_path`` within the feed,
         ``section_no`` and ``ordinal``, its 0-based place among the records of its file.
         """
-        files = self.sound if files is None else files
-        tagged = [self._tag_provenance(parsed, shifts, files) for parsed, shifts in self._passes]
+        tagged = [_tag_provenance(found, self.sound if files is None else files) for found in self._passes]
         return union_all(tagged).withColumn("pmid", record_pmid())
 
-    def _tag_provenance(self, parsed: DataFrame, shifts: dict, files: Sequence[FeedFile]) -> DataFrame:
-        blocks = local_frame(
-            self._spark,
-            [(file.uri, *block, file.label, file.section_no) for file in files for block in shifts[file].items()],
-            "uri string, block long, shift long, file_path string, section_no int",
-        )
-        ordinal = (F.col("position") + F.col("shift")).alias("ordinal")
-        records = parsed.where(~F.col("closes")).join(blocks, ["uri", "block"])
-        return records.select("file_path", "section_no", ordinal, *self._shape.data_type.names)
+
+@contextmanager
+def scan_files(spark: SparkSession, files: Iterable[FeedFile], fields: Iterable[str] = ()) -> Iterator[FeedScan]:
+    """Parse files once, for the named record fields. The records can be used until the ``with`` block ends.
+
+    They are written to scratch space rather than cached. The verdicts and the records then come from the same read,
+    even if an executor is lost or a file is replaced meanwhile.
+    """
+    files, shape = list(dict.fromkeys(files)), record_shape(fields)
+    with scratch_folder(spark, "scan") as work:
+        passes = [first := _parse_in_pieces(spark, files, shape, f"{work}/pieces")]
+        if undecided := [file for file in files if file not in first.shifts and file not in first.faults]:
+            passes.append(_parse_whole(spark, undecided, shape, f"{work}/whole"))
+        scan = FeedScan(files, passes)
+        for file, fault in scan.quarantined.items():
+            log.warning("quarantined %s (%d bytes): %s", file.path, file.size, fault)
+        yield scan
 
 
 def text_sizes(spark: SparkSession, files: Sequence[FeedFile]) -> DataFrame:
@@ -215,7 +222,7 @@ def text_sizes(spark: SparkSession, files: Sequence[FeedFile]) -> DataFrame:
 def scan_citations(spark: SparkSession, feed_dir: str) -> DataFrame:
     """An inventory of the records, valid or not, in a feed's sound XML files, and where each one stands."""
     files = [file for file in list_feed(spark, feed_dir) if file.name.endswith((".xml", ".xml.gz"))]
-    with FeedScan(spark, files, ["has_data"]) as scan:
+    with scan_files(spark, files, ["has_data"]) as scan:
         inventory = scan.records().select(
             F.substring_index("file_path", "/", 1).alias("folder"),
             F.substring_index("file_path", "/", -1).alias("file_name"),

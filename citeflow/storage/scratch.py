@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import threading
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -28,20 +29,30 @@ def _default_root(spark: SparkSession) -> str:
     return warehouse
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path under ``spark.checkpoint.dir``, in a folder that this application makes and removes at its end."""
+def _application_folder(spark: SparkSession) -> str:
+    """The folder under ``spark.checkpoint.dir`` that this application makes, and removes when it ends."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     key = (context.applicationId, root)
     with _lock:
         if key not in _application_folders:
             _application_folders[key] = Files(spark).temporary_folder(root or _default_root(spark), "citeflow-")
-    return f"{_application_folders[key]}/{label}-{unique_name()}"
+    return _application_folders[key]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path in scratch space."""
+    return f"{_application_folder(spark)}/{label}-{unique_name()}"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new folder in scratch space that lasts for one ``with`` block."""
+    return Files(spark).work_folder(_application_folder(spark), f"{label}-")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute rows once. Spark knows the real size of the result, and broadcasts it only if it is small."""
-    path = scratch_path(rows.sparkSession, "table")
+    path = path or scratch_path(rows.sparkSession, "table")
     rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -12,7 +12,7 @@ from citeflow.plans.extract import extract_sections, read_new_sections
 from citeflow.plans.merge import MergedSnapshot
 from citeflow.plans.quarantine import log_quarantined
 from citeflow.sources.feed import RELEASE_GLOB, FeedFile, release_files
-from citeflow.sources.xml_files import FeedScan
+from citeflow.sources.xml_files import scan_files
 from citeflow.storage.commits import CommitLog
 from citeflow.storage.staging import Staging
 from citeflow.streaming.runner import Schedule, on_arriving_files
@@ -50,7 +50,7 @@ def stream_abstract_index(
     """Write the abstracts of arriving releases to the index. A late file never overwrites one that sorts after it."""
 
     def upsert(files: list[FeedFile]) -> None:
-        with FeedScan(index.spark, release_files(files, glob), ABSTRACT_FIELDS) as scan:
+        with scan_files(index.spark, release_files(files, glob), ABSTRACT_FIELDS) as scan:
             log_quarantined(index.spark, index.folder, scan.quarantined)
             index.upsert_if_later(last_abstracts(verbatim_abstracts(scan.records())))
 

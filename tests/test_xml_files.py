@@ -12,7 +12,8 @@ from citeflow.plans.quarantine import quarantine_files
 from citeflow.sources import xml_files
 from citeflow.sources.feed import describe_files, list_feed
 from citeflow.sources.manifest import missing_sections
-from citeflow.sources.xml_files import FeedScan, scan_citations
+from citeflow.sources.xml_files import FeedScan, scan_citations, scan_files
+from citeflow.storage.files import Files
 from tests.support.brute_force import parse
 from tests.support.builders import EPILOG, PROLOG, document, land, record
 from tests.support.compare import assert_rows
@@ -77,7 +78,7 @@ def titles_by_file(scan: FeedScan) -> dict[str, list]:
 def test_sound_files_are_read_and_all_others_quarantined(spark, tmp_path):
     contents = {**{name: content for name, (content, _) in SOUND.items()}, **MALFORMED, **UNPACKABLE}
     files = describe_files(spark, [land(tmp_path, f"{name}.xml.gz", content) for name, content in contents.items()])
-    with FeedScan(spark, files, ["article_title"]) as scan:
+    with scan_files(spark, files, ["article_title"]) as scan:
         assert titles_by_file(scan) == {name: titles for name, (_, titles) in SOUND.items()}
         assert all(scan.quarantined.values())
 
@@ -100,14 +101,14 @@ def test_random_damage_gets_the_verdict_of_a_whole_document_parser(spark, tmp_pa
         for name, text in texts.items()
         if (root := parse(text))
     }
-    with FeedScan(spark, files, ["article_title"]) as scan:
+    with scan_files(spark, files, ["article_title"]) as scan:
         assert titles_by_file(scan) == expected
 
 
 def test_external_entities_are_never_fetched(spark, tmp_path):
     secret = land(tmp_path, "secret.txt", "private")
     text = f'<!DOCTYPE x [<!ENTITY e SYSTEM "file://{secret}">]>{ROOT}{record(1, "&e;")}{EPILOG}'
-    with FeedScan(spark, describe_files(spark, [land(tmp_path, "a.xml.gz", text)]), ["article_title"]) as scan:
+    with scan_files(spark, describe_files(spark, [land(tmp_path, "a.xml.gz", text)]), ["article_title"]) as scan:
         assert not scan.sound
 
 
@@ -119,13 +120,20 @@ def test_large_files_are_parsed_by_many_tasks_and_keep_their_order(spark, tmp_pa
     monkeypatch.setattr(xml_files, "MAX_TASK_BYTES", 100)
     monkeypatch.setattr(xml_files, "RUN_LENGTH", 16)
     small_splits = settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000})
-    with small_splits, FeedScan(spark, files, ["article_title"]) as scan:
+    with small_splits, scan_files(spark, files, ["article_title"]) as scan:
         assert titles_by_file(scan) == {"packed": titles, "plain": titles}
         assert [fault[-13:] for fault in scan.quarantined.values()] == ["at record 501"]
         tasks = scan.records().selectExpr("file_path", "spark_partition_id()").distinct().groupBy("file_path").count()
         assert all(count > 4 for _, count in tasks.collect())
+
+
+def test_the_records_are_those_that_were_checked_and_go_with_the_block(spark, tmp_path):
+    with scan_files(spark, describe_files(spark, [land(tmp_path, "a.xml.gz", PACKED)]), ["article_title"]) as scan:
+        land(tmp_path, "a.xml.gz", UNPACKABLE["cut_archive"])
         spark.catalog.clearCache()
-        assert titles_by_file(scan) == {"packed": titles, "plain": titles}, "lost partitions must come back the same"
+        assert titles_by_file(scan) == {"a": ["a", "b"]}
+        stored = scan.records().inputFiles()
+    assert stored and not any(map(Files(spark).exists, stored))
 
 
 def test_inventory_and_gaps_of_a_feed(spark, tmp_path):
