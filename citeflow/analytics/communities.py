@@ -17,6 +17,7 @@ from citeflow.operators.components import relabel
 from citeflow.operators.corpus import AUTHOR
 from citeflow.operators.pairs import gather, pairs_in_rows
 from citeflow.operators.skew import skew_join, with_group_size
+from citeflow.session import concurrently
 from citeflow.storage.scratch import materialize, materialize_measured
 
 
@@ -34,9 +35,14 @@ def _store_level(nodes: DataFrame, links: DataFrame, total_degree: int) -> _Leve
     nodes = nodes.groupBy("community").agg(F.sum("degree").alias("degree"))
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
     links = links.groupBy(*ends).agg(F.sum("weight").alias("weight"))
-    nodes, chance = materialize_measured(nodes, share=F.sum(F.pow(F.col("degree") / total_degree, 2)))
-    links, inside = materialize_measured(links, weight=F.sum(F.when(F.col("a") == F.col("b"), F.col("weight"))))
-    return _Level(nodes, links, 2 * (inside["weight"] or 0) / total_degree - (chance["share"] or 0))
+    by_chance = F.sum(F.pow(F.col("degree") / total_degree, 2))
+    within = F.sum(F.when(F.col("a") == F.col("b"), 2 * F.col("weight") / total_degree))
+    (nodes, expected), (links, found) = concurrently(
+        nodes.sparkSession,
+        lambda job: materialize_measured(job[0], share=job[1]),
+        [(nodes, by_chance), (links, within)],
+    )
+    return _Level(nodes, links, (found["share"] or 0) - (expected["share"] or 0))
 
 
 def _first_level(seats: DataFrame, total_degree: int, block: int) -> _Level:

@@ -10,9 +10,13 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citeflow.analytics import authors, headings, institutions, literature, quality, sketches, trials
+from citeflow.analytics.disambiguation import disambiguate_authors
+from citeflow.analytics.related import related_citations
+from citeflow.operators.corpus import Corpus
 from citeflow.operators.lookup import lookup
 from citeflow.operators.versions import version_list
-from citeflow.plans.abstract_index import upsert_abstracts
+from citeflow.plans.abstract_index import AbstractIndex, upsert_abstracts
 from citeflow.plans.compact import compact_staging
 from citeflow.plans.extract import extract_sections
 from citeflow.plans.publish import Deployment
@@ -32,6 +36,35 @@ REJECTED = 3
 _STAGING_FORMATS = {"parquet": ParquetStaging, "text": TextStaging}
 _QUERY_PACKAGES = ("sources", "operators", "plans", "analytics", "learning")
 
+# The analyses that need nothing but staging and the deletion list.
+_ANALYSES = {
+    analysis.__name__: analysis
+    for analysis in (
+        literature.journal_year_counts,
+        literature.field_completeness,
+        literature.publication_type_trends,
+        literature.databank_usage,
+        quality.repeated_citations,
+        quality.shared_identifiers,
+        quality.duplicate_citation_clusters,
+        trials.trial_publications,
+        trials.trial_families,
+        headings.heading_trends,
+        headings.journal_major_topics,
+        headings.heading_cooccurrence,
+        headings.frequent_heading_sets,
+        related_citations,
+        authors.author_profiles,
+        authors.affiliation_spells,
+        authors.coauthor_pairs,
+        disambiguate_authors,
+        institutions.resolve_institutions,
+        institutions.institution_output,
+        sketches.approx_authors_per_journal,
+        sketches.approx_abstract_lengths,
+    )
+}
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The queries over a folder of tables, by name."""
@@ -101,6 +134,19 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
+def _analyze(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run an analysis on the current citations in staging."""
+    corpus = Corpus.resolve(_staging(spark, args).read, scan_deleted(spark, args.deleted))
+    _deliver(_ANALYSES[args.name](corpus), args)
+
+
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that nothing uses any more, for a retention job. Run it while no job is writing."""
+    for store, folder in ((Deployment, args.published), (ParquetStaging, args.staging), (AbstractIndex, args.index)):
+        for path in store(spark, folder).unused_folders() if folder else ():
+            print(path)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of Parquet tables."""
     _deliver(named_queries()[args.name](spark, args.tables), args)
@@ -149,6 +195,14 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_sql, published, result).add_argument("statement")
 
+    command = add(_analyze, deleted, staging, result)
+    command.add_argument("name", choices=_ANALYSES, metavar="name", help="one of: %(choices)s")
+
+    command = add(_unused)
+    command.add_argument("--published", help="a publishing folder; its last two published snapshots are kept")
+    command.add_argument("--staging", help="a Parquet staging folder")
+    command.add_argument("--index", help="the folder of an abstract index")
+
     command = add(_query, result)
     command.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     command.add_argument("--tables", required=True, help="the folder of <table>.parquet")

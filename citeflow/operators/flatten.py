@@ -15,10 +15,7 @@ from citeflow.functions import record
 from citeflow.functions.identifiers import TRIAL_MENTION_PATTERN
 from citeflow.functions.text import or_empty, or_null
 from citeflow.operators.records import valid_citations
-from citeflow.schemas import ID_SLOTS, STAGED_FIELDS, VERSION_KEY, Staged
-
-# A line_id is the section followed by this many bits of the record's place in its file.
-ORDINAL_BITS = 33
+from citeflow.schemas import ID_SLOTS, ORDINAL_BITS, STAGED_FIELDS, VERSION_KEY, Staged
 
 
 def extract_info(records: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from citeflow.plans.snapshot import build_snapshot, snapshot_bytes
 from citeflow.schemas import VERSION_KEY, Staged
 from citeflow.session import local_frame, union_all
 from citeflow.storage.commits import CommitLog
-from citeflow.storage.files import unique_name
+from citeflow.storage.files import Files, unique_name
 from citeflow.storage.scratch import materialize
 from citeflow.storage.snapshots import Snapshot
 
@@ -68,6 +68,11 @@ class Deployment:
             raise FileNotFoundError(f"nothing has been published at {self.folder}")
         return self._snapshot(verdict.snapshot)
 
+    def unused_folders(self, keep: int = 2) -> list[str]:
+        """All snapshots but the last ``keep`` published ones. A candidate that is being built is among them."""
+        published = [verdict.snapshot for verdict in self.verdicts() if verdict.published]
+        return Files(self.spark).other_folders(f"{self.folder}/snapshots", published[-max(keep, 1) :])
+
     def publish(self, corpus: Corpus, first_deployment: bool = False) -> Verdict:
         """Build a fresh candidate, measure it and log the verdict. That one log entry switches all five tables.
 

@@ -22,6 +22,9 @@ STAGED_FIELDS = {
 # The staged tables with one row per record. Their line_id orders the records of a section.
 ORDERED_TABLES = ("info", "ids")
 
+# The line_id of an extracted record is its section followed by this many bits of its place in the file.
+ORDINAL_BITS = 33
+
 # One version of one citation.
 VERSION_KEY = ["pmid", "section_no"]
 

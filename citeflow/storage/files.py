@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -65,6 +65,11 @@ class Files:
         system, located = self._locate(folder)
         return sorted(map(self._entry, system.listStatus(located))) if system.exists(located) else []
 
+    def other_folders(self, folder: str, names: Collection[str]) -> list[str]:
+        """The paths of the folders in a folder, apart from the named and the hidden ones."""
+        visible = [entry for entry in self.list(folder) if entry.is_folder and not entry.name.startswith(("_", "."))]
+        return [entry.path for entry in visible if entry.name not in names]
+
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The paths under a folder that match a pattern."""
         system, located = self._locate(f"{literal_path(folder)}/{pattern}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citeflow.session import concurrently, local_frame, union_all
 from citeflow.storage.commits import CommitLog, ConcurrentWriteError
-from citeflow.storage.files import unique_name
+from citeflow.storage.files import Files, unique_name
 from citeflow.storage.snapshots import write_for_lookups
 
 # Given the stored lead rows of a change, the rows of the other tables.
@@ -66,6 +66,10 @@ class KeyedTables:
             self._log.append({"layers": changed})
         return stored
 
+    def unused_folders(self) -> list[str]:
+        """The layers that were folded away or never committed. A change that is running is among them."""
+        return Files(self.spark).other_folders(self.folder, self.layers())
+
     def _open(self, table: str, layer: str) -> DataFrame:
         return self.spark.read.schema(self._schemas[table]).parquet(f"{self.folder}/{layer}/{table}")
 

@@ -10,8 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeflow.operators.flatten import ORDINAL_BITS
-from citeflow.schemas import STAGED_FIELDS, Staged, staged_columns, staged_schema
+from citeflow.schemas import ORDINAL_BITS, STAGED_FIELDS, Staged, staged_columns, staged_schema
 from citeflow.session import concurrently, full_width, local_frame, union_all
 from citeflow.sources import section_files
 from citeflow.sources.feed import FeedFile
@@ -52,9 +51,8 @@ class ParquetStaging:
 
     def read(self, table: str) -> DataFrame:
         entries, schema = self._log.entries(), staged_schema(table)
-        parts = []
-        if adopted := [entry["adopted"][table] for entry in entries if table in entry.get("adopted", ())]:
-            parts += [self.spark.read.schema(schema).parquet(path) for path in adopted]
+        adopted = [entry["adopted"][table] for entry in entries if table in entry.get("adopted", ())]
+        parts = [self.spark.read.schema(schema).parquet(path) for path in adopted]
         if loads := [self._path(table, entry["load"]) for entry in entries if "load" in entry]:
             reader = self.spark.read.schema(f"{schema}, load string").option("basePath", f"{self.folder}/{table}")
             parts.append(reader.parquet(*loads))
@@ -77,6 +75,12 @@ class ParquetStaging:
         located = {table: Files(self.spark).describe(path).path for table, path in paths.items()}
         self._log.append({"adopted": located, "sections": [(section, None) for section in sections_of(ids)]})
 
+    def unused_folders(self) -> list[str]:
+        """The folders of loads that were never committed. A load that is running is among them."""
+        committed = {f"load={entry['load']}" for entry in self._log.entries() if "load" in entry}
+        files = Files(self.spark)
+        return [path for table in STAGED_FIELDS for path in files.other_folders(f"{self.folder}/{table}", committed)]
+
     def _path(self, table: str, load: str) -> str:
         return f"{self.folder}/{table}/load={load}"
 

@@ -31,7 +31,7 @@ def stream_refresh(
     Files of ``known_sections``, which the snapshot started from, and of sections merged since are not read.
     """
     spark = snapshot.spark
-    merged = CommitLog(spark, f"{snapshot.folder}/sections")
+    merged = CommitLog(spark, f"{snapshot.folder}/_sections")
 
     def merge(files: list[FeedFile]) -> None:
         finished = {*known_sections, *(section for entry in merged.entries() for section in entry.values())}

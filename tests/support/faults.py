@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from contextlib import contextmanager
 from itertools import count
 
@@ -23,3 +24,22 @@ def stopping(owner: type, method: str, at_call: int = 1, after_it: bool = False)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(owner, method, interrupted)
         yield
+
+
+@contextmanager
+def losing_shuffles(spark, every_seconds: float, times: int):
+    """Make Spark forget all shuffle output now and then, as it does when executors are lost."""
+    environment, done = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def lose() -> None:
+        for _ in range(times):
+            if not done.wait(every_seconds):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()

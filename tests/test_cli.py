@@ -24,6 +24,8 @@ def test_a_day_in_the_life_of_a_mirror(spark, tmp_path, capsys):
     assert run(f"abstracts --feed {tmp_path} --index {tmp_path}/index --glob feed*.gz")[0] == 0
     assert list(tmp_path.glob("index/_log/*.json"))
     assert "rows_after" in run(f"compact {staging} --target {tmp_path}/compacted")[1]
+    assert "n_citations" in run(f"analyze journal_year_counts {staging} --deleted {tmp_path}/none.gz")[1]
+    assert len(run(f"unused {published} --index {tmp_path}/index")[1].split()) == 1, "only the rejected snapshot"
 
     land(tmp_path, "updatefiles/feed25n2.xml.gz", document(record(2)))
     assert run(f"follow --feed {tmp_path} {staging} --progress {tmp_path}/progress")[0] == 0

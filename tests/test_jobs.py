@@ -150,6 +150,9 @@ def test_refreshes_publish_only_plausible_snapshots(spark, tmp_path):
     assert titles(deployment.deployed()) == {p: t for p, t in {**first, 10: "new", 30: "late"}.items() if p != 12}
     assert titles(held_by_a_reader) == first
     assert [verdict.published for verdict in deployment.verdicts()] == [False, True, False, True]
+    unused = {Path(path).name for path in deployment.unused_folders()}
+    assert len(unused) == 3
+    assert not unused & {Path(kept.folder).name for kept in (held_by_a_reader, deployment.deployed())}
 
 
 def test_a_missing_deletion_list_stops_the_refresh_before_it_writes(spark, tmp_path):

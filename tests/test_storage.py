@@ -63,6 +63,7 @@ def test_a_run_that_was_overtaken_commits_nothing(spark, tmp_path):
     with pytest.raises(ConcurrentWriteError):
         staging.load(staged, {1: "second"})
     assert staging.read("info").count() == 1
+    assert len(staging.unused_folders()) == 6
 
     tables = KeyedTables(spark, f"{tmp_path}/keyed", {"lead": "pmid bigint"})
 
@@ -73,6 +74,8 @@ def test_a_run_that_was_overtaken_commits_nothing(spark, tmp_path):
     with pytest.raises(ConcurrentWriteError):
         tables.upsert(spark.range(5).toDF("pmid"), overtake)
     assert tables.read("lead").count() == 1
+    (unused,) = tables.unused_folders()
+    assert not any(unused.endswith(layer) for layer in tables.layers())
 
 
 def test_an_output_is_replaced_whole_or_not_at_all(spark, tmp_path):
