@@ -16,7 +16,7 @@ def feed_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_section_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all section files as rows. Lines without a numeric pmid are counted, logged and left out."""
-    split = section_files.split_lines(Tables(spark, data_dir).read("section_lines"))
+    split = section_files.split_lines(section_files.locate_lines(Tables(spark, data_dir).read("section_lines")))
     section_files.count_dropped_lines(split)
     return split.dropna(subset="pmid")
 

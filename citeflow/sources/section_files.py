@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import re
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from citeflow.functions.identifiers import numeric_id
 from citeflow.functions.text import or_empty, strip
 from citeflow.schemas import STAGED_FIELDS, VERSION_KEY
+from citeflow.session import local_frame
 from citeflow.storage.files import Files, literal_path
 
 log = logging.getLogger(__name__)
@@ -26,11 +29,15 @@ FILE_NAMES = {
 
 # A very large table is a folder of that name, holding numbered parts.
 PART_NAME = "part-{:05d}.txt.gz"
-_PART_PATTERN = r"(?<=\.txt\.gz)/part-([0-9]{1,9})\.txt\.gz\z"
 
-_PATH_PATTERN = r"\Asections/([0-9]{1,9})/([^/]+)\z"
+_SECTION_FILE = r"/([0-9]{1,9})/([^/]+)"
+_PART = r"(?:/part-([0-9]{1,9})\.txt\.gz)?"
+
+# The low bits of Spark's increasing id, which count the rows of one task.
 _ROW_BITS = 33
 
+LINES_SCHEMA = "line_id bigint, section_no int, table_name string, line_text string"
+
 
 def format_line(table: str, section_digits: Column) -> Column:
     """A staged row as a line: the pmid, for info also the section, then the fields.
@@ -45,41 +52,46 @@ def format_line(table: str, section_digits: Column) -> Column:
 
 
 def read_section_lines(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
-    """The lines under a folder of sections, or those of one table: (line_id, file_path, line_text).
+    """The lines under a folder of sections, or those of one table, as ``LINES_SCHEMA``.
 
-    ``file_path`` reads ``sections/<section>/<file>``, whatever the folder is called, and ``line_id`` orders its lines.
-    Hidden folders and stray files are never opened.
+    ``line_id`` orders the lines of a table within a section. Paths are interpreted once per file rather than per
+    line, and hidden folders and stray files are never opened.
     """
-    root = Files(spark).describe(folder)
-    inside = F.substr("_metadata.file_path", F.lit(len(root.uri) + 1))
-    file_path = F.concat(F.lit("sections"), F.regexp_replace(inside, _PART_PATTERN, ""))
-    names = [FILE_NAMES[table]] if table else list(FILE_NAMES.values())
-    part = F.coalesce(numeric_id(F.regexp_extract(inside, _PART_PATTERN, 1)), F.lit(0))
+    root, uri = Files(spark).describe(folder), F.col("_metadata.file_path")
+    scan = spark.read.text(literal_path(root.path), lineSep="\n", recursiveFileLookup=True)
+    marker = FILE_NAMES[table] if table else ".txt.gz"
+    tables = {name: table_name for table_name, name in FILE_NAMES.items()}
+    known, strays = [], []
+    for path in (path for path in scan.inputFiles() if marker in path):
+        inside = urlsplit(path).path.removeprefix(urlsplit(root.uri).path)
+        if (found := re.fullmatch(_SECTION_FILE + _PART, inside)) and found[2] in tables:
+            known.append((root.uri + inside, int(found[1]), tables[found[2]], int(found[3] or 0) << _ROW_BITS))
+        else:
+            strays.append(root.uri + inside)
     row = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
     return (
-        spark.read.text(literal_path(root.path), lineSep="\n", recursiveFileLookup=True)
-        .where(F.regexp_extract(file_path, _PATH_PATTERN, 2).isin(names))
-        .select(
-            (F.shiftleft(part, _ROW_BITS) + row).alias("line_id"),
-            file_path.alias("file_path"),
-            F.col("value").alias("line_text"),
-        )
+        scan.where(uri.contains(marker) & ~uri.isin(strays))
+        .select(uri.alias("uri"), row.alias("row"), F.col("value").alias("line_text"))
+        .join(local_frame(spark, known, "uri string, section_no int, table_name string, start bigint"), "uri")
+        .select((F.col("start") + F.col("row")).alias("line_id"), "section_no", "table_name", "line_text")
     )
 
 
 def locate_lines(lines: DataFrame) -> DataFrame:
-    """Keep the lines of section files and add ``section_no`` and ``table_name`` from their path."""
+    """From rows of (line_id, file_path, line_text), those of ``sections/<section>/<file>``, as ``LINES_SCHEMA``."""
+    pattern = rf"\Asections{_SECTION_FILE}\z"
     tables = F.create_map(*[F.lit(text) for table, name in FILE_NAMES.items() for text in (name, table)])
-    return lines.withColumns(
-        {
-            "section_no": F.regexp_extract("file_path", _PATH_PATTERN, 1).try_cast("int"),
-            "table_name": F.try_element_at(tables, F.regexp_extract("file_path", _PATH_PATTERN, 2)),
-        }
-    ).where(F.col("table_name").isNotNull())
+    located = lines.select(
+        "line_id",
+        F.regexp_extract("file_path", pattern, 1).try_cast("int").alias("section_no"),
+        F.try_element_at(tables, F.substring_index("file_path", "/", -1)).alias("table_name"),
+        "line_text",
+    )
+    return located.dropna(subset=["section_no", "table_name"])
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Trim and split the lines of section files: (line_id, table_name, section_no, pmid, fields).
+    """Trim and split lines of ``LINES_SCHEMA`` into (line_id, table_name, section_no, pmid, fields).
 
     ``fields`` always has one entry per string column of the table: those that a short line lacks are null, and extra
     ones are dropped. ``pmid`` is null if the first field is not numeric.
@@ -87,16 +99,12 @@ def split_lines(lines: DataFrame) -> DataFrame:
     widths = F.create_map(*[F.lit(value) for table, names in STAGED_FIELDS.items() for value in (table, len(names))])
     padding = F.array_repeat(F.lit(None).cast("string"), 1 + max(map(len, STAGED_FIELDS.values())))
     first_field = F.when(F.col("table_name") == "info", 3).otherwise(2)
-    return (
-        locate_lines(lines)
-        .withColumn("parts", F.split(strip("line_text"), "\t"))
-        .select(
-            "line_id",
-            "table_name",
-            "section_no",
-            numeric_id(F.get("parts", 0)).alias("pmid"),
-            F.slice(F.concat("parts", padding), first_field, widths[F.col("table_name")]).alias("fields"),
-        )
+    return lines.withColumn("parts", F.split(strip("line_text"), "\t")).select(
+        "line_id",
+        "table_name",
+        "section_no",
+        numeric_id(F.get("parts", 0)).alias("pmid"),
+        F.slice(F.concat("parts", padding), first_field, widths[F.col("table_name")]).alias("fields"),
     )
 
 

@@ -16,7 +16,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -41,6 +41,9 @@ _SECOND_SEPARATOR = b"</MedlineCitation>"
 MIN_TASK_BYTES = 2 << 20
 MAX_TASK_BYTES = 64 << 20
 
+# Files of ordinary size are read in at most this many scans.
+MAX_WAVES = 4
+
 # Spread pieces travel in runs of this many, so that a task sees few files and writes few parts.
 RUN_LENGTH = 1_024
 
@@ -65,15 +68,20 @@ def _read_pieces(spark: SparkSession, files: Sequence[FeedFile], separator: byte
 
 def _balanced_pieces(spark: SparkSession, files: Sequence[FeedFile]) -> DataFrame:
     """Cut files at record ends. Gzip cannot be split, so archives above a task's share are shuffled once unpacked."""
-    cores = spark.sparkContext.defaultParallelism
-    share = min(max(sum(file.size for file in files) / cores, MIN_TASK_BYTES), MAX_TASK_BYTES)
-    large = {file for file in files if file.is_packed and file.size > share}
-    pieces = _read_pieces(spark, [file for file in files if file not in large], xml_pieces.RECORD_END)
-    if not large:
-        return pieces
-    tasks = max(cores, math.ceil(sum(file.size for file in large) / share))
-    run = F.floor(F.col("position") / RUN_LENGTH)
-    return pieces.union(_read_pieces(spark, list(large), xml_pieces.RECORD_END).repartition(tasks, "uri", run))
+    cores, total = spark.sparkContext.defaultParallelism, sum(file.size for file in files)
+    share = min(max(total / cores, MIN_TASK_BYTES), MAX_TASK_BYTES)
+    large = [file for file in files if file.is_packed and file.size > share]
+    others = sorted(set(files).difference(large), key=lambda file: (-file.size, file.path))
+    # One scan would get one task per core, with the largest files packed into the first. Several scans, largest files
+    # first, give smaller tasks that finish together.
+    waves = min(1 + total // (cores * MIN_TASK_BYTES), MAX_WAVES)
+    bounds = [len(others) * wave // waves for wave in range(waves + 1)]
+    scans = [_read_pieces(spark, others[start:end], xml_pieces.RECORD_END) for start, end in pairwise(bounds)]
+    if large:
+        tasks = max(cores, math.ceil(sum(file.size for file in large) / share))
+        run = F.floor(F.col("position") / RUN_LENGTH)
+        scans.insert(0, _read_pieces(spark, large, xml_pieces.RECORD_END).repartition(tasks, "uri", run))
+    return union_all(scans)
 
 
 def _block_summaries(parsed: DataFrame) -> dict[str, list[Row]]:

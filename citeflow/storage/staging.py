@@ -109,7 +109,7 @@ class TextStaging:
     def lines(self, table: str | None = None) -> DataFrame:
         """The raw lines of all tables, or of one."""
         if not self._files.exists(self.folder):
-            return local_frame(self.spark, [], "line_id bigint, file_path string, line_text string")
+            return local_frame(self.spark, [], section_files.LINES_SCHEMA)
         return section_files.read_section_lines(self.spark, self.folder, table)
 
     def read(self, table: str) -> DataFrame:

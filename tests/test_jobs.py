@@ -110,12 +110,13 @@ def test_a_large_text_section_is_written_and_read_in_ordered_parts(spark, tmp_pa
 
 def test_section_files_load_despite_broken_lines_and_stray_files(spark, tmp_path):
     # Made-up section files with deliberately broken lines.
-    land(tmp_path, "in/0002/pub-ids.txt.gz", "1\tPMC5\r\n\nx\ty\n1\tPMC6\n")
-    land(tmp_path, "in/0002/pmid-mesh.txt.gz", " 1\tD1\t\tQ1\t\n1\n")
-    land(tmp_path, "in/0003/pub-ids.txt.gz.bak", "1\n")
-    land(tmp_path, "in/.tmp/pub-ids.txt.gz", b"not gzip")
+    land(tmp_path, "my sections/0002/pub-ids.txt.gz", "1\tPMC5\r\n\nx\ty\n1\tPMC6\n")
+    land(tmp_path, "my sections/0002/pmid-mesh.txt.gz", " 1\tD1\t\tQ1\t\n1\n")
+    land(tmp_path, "my sections/0003/pub-ids.txt.gz.bak", "1\n")
+    land(tmp_path, "my sections/.tmp/pub-ids.txt.gz", b"not gzip")
+    land(tmp_path, "my sections/old copy/pub-ids.txt.gz", b"not gzip")
     snapshot = Snapshot(spark, f"{tmp_path}/snapshot")
-    assert load_section_files(TextStaging(spark, f"{tmp_path}/in"), None, snapshot) == 2
+    assert load_section_files(TextStaging(spark, f"{tmp_path}/my sections"), None, snapshot) == 2
     assert_rows(snapshot.read("mesh"), [(1, 5, "D1", "", "Q1", None), (1, 5, None, None, None, None)])
     assert ("mesh", 1, "5\tD1\t\tQ1\tNULL") in snapshot_as_text(snapshot).collect()
     assert_rows(describe_citations(snapshot.read), [(1, 2, 5, 0, 0, 2, 2, 0)])

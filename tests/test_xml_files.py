@@ -91,7 +91,8 @@ def test_the_quarantine_report_has_exact_text_sizes(spark, tmp_path):
     assert_rows(report.drop("error"), expected)
 
 
-def test_random_damage_gets_the_verdict_of_a_whole_document_parser(spark, tmp_path):
+def test_random_damage_gets_the_verdict_of_a_whole_document_parser(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(xml_files, "MIN_TASK_BYTES", 500)
     chance = random.Random(5)
     scraps = ["<!--", "-->", "<![CDATA[", "]]>", "<X>", "</X>", "&", ROOT, EPILOG, "<PubmedArticle/>", "text", A, A, B]
     texts = {f"f{n}": document(*chance.choices(scraps, k=chance.randrange(1, 7))) for n in range(250)}
