@@ -87,7 +87,7 @@ def map_batches(
     return rows.mapInArrow(lambda batches: (to_batch(columns, fields) for columns in compute(batches)), schema)
 
 
-def _under_own_names(rows: DataFrame, added: list[str], extend: Callable[[list[Column]], DataFrame]) -> DataFrame:
+def with_added(rows: DataFrame, added: list[str], extend: Callable[[list[Column]], DataFrame]) -> DataFrame:
     """Let ``extend`` add columns while those of ``rows`` go by neutral names, so that no name can clash."""
     kept = rows.drop(*added).columns
     quoted = ["`" + name.replace("`", "``") + "`" for name in kept]
@@ -114,7 +114,7 @@ def with_computed(
 
     # Behind a generator, the function runs once however many of its columns later steps select or filter by.
     results = F.inline(F.array(F.arrow_udf(run, schema)(F.struct(*inputs))))
-    return _under_own_names(rows, fields.names, lambda columns: rows.select(*columns, results))
+    return with_added(rows, fields.names, lambda columns: rows.select(*columns, results))
 
 
 def text_key() -> Column:
@@ -125,7 +125,7 @@ def text_key() -> Column:
 def with_results_by_text(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add the columns of a table with at most one row per ``text_key``; they are null for other texts."""
     added = results.drop("text_key").columns
-    return _under_own_names(
+    return with_added(
         docs, added, lambda columns: skew_join(docs.select(*columns, text_key()), results, "text_key", "left")
     )
 

@@ -223,7 +223,8 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, boundary: i
     overrides the choice by cost and never changes the result.
 
     A null or wordless text links with nothing. Repeated rows link like any copies. A row without an id links too,
-    and its component is null only if no row in it has an id. An empty table stays empty.
+    and its component is null only if no row in it has an id. ``is_lead_text`` marks the rows of one text in each
+    group, a text that the lowest id has. An empty table stays empty.
     """
     if not 50 < percent <= 100:
         raise ValueError("percent must be above 50 and at most 100")
@@ -232,28 +233,36 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, boundary: i
         sizes = _sizes(texts, width, percent, store)
         open_texts = texts.select("node", "text").join(sizes.where("may_link"), "node", "left_semi")
         shared = store(_shared_shingles(store(_with_shingles(open_texts, width)), percent))
-        texts = store(texts.drop("text").join(sizes, "node").join(shared.select("node", "twins"), "node", "left"))
+        links_twins = 100 * F.size("shared") >= percent * (2 * F.col("size") - F.size("shared"))
+        twins = shared.select("node", "twins", links_twins.alias("links_twins"))
+        texts = store(texts.drop("text").join(sizes, "node").join(twins, "node", "left"))
 
-        # A class of twins is named after its lowest id, so the lowest name in a component carries the answer.
-        name = F.struct(F.coalesce(F.col("first_id").cast("bigint"), F.lit(_NO_ID)).alias("doc_id"), "node")
+        # A text is named after its lowest id, and a class of twins or a component after its lowest name.
+        own_name = F.struct(F.coalesce(F.col("first_id").cast("bigint"), F.lit(_NO_ID)).alias("doc_id"), "node")
         classes = texts.dropna(subset="twins").groupBy("twins")
-        classes = store(classes.agg(F.min(name).alias("name"), F.sum("copies").alias("n_docs")))
+        classes = store(classes.agg(F.min(own_name).alias("name"), F.sum("copies").alias("n_docs")))
         sets = shared.drop("twins").join(classes.select("name.node", "name", "n_docs"), "node")
         links = store(_links(store(_in_blocks(sets, percent)), percent, boundary, store))
 
         components = connected_components(links.select("name", "root")).toDF("name", "component")
         totals = links.groupBy("name").agg(F.sum("n_links").alias("n_outside"))
         linked = classes.join(totals, "name", "left").join(components, "name", "left")
-        alike = 100 * F.size("shared") >= percent * (2 * F.col("size") - F.size("shared"))
-        texts = texts.join(shared.select("node", alike.alias("alike")), "node", "left")
-        lowest = F.coalesce("component.doc_id", F.when(F.col("alike"), F.col("name.doc_id")), "first_id")
-        n_inside = F.when(F.col("alike"), F.col("n_docs")).otherwise(F.col("copies")) - 1
+        lowest = F.coalesce("component", F.when(F.col("links_twins"), F.col("name")), own_name)
+        n_inside = F.when(F.col("links_twins"), F.col("n_docs")).otherwise(F.col("copies")) - 1
         results = skew_join(texts.where("size > 0"), linked, "twins", "left").select(
             "text_key",
             F.col("size").alias("n_shingles"),
-            F.nullif(lowest, F.lit(_NO_ID)).alias("component_id"),
+            F.nullif(lowest["doc_id"], F.lit(_NO_ID)).alias("component_id"),
             (n_inside + F.coalesce("n_outside", F.lit(0))).alias("n_links"),
+            (lowest["node"] == F.col("node")).alias("is_lead_text"),
         )
         joined = with_results_by_text(docs, stored(results))
-    alone = {"n_shingles": F.lit(0), "component_id": F.col("doc_id"), "n_links": F.lit(0)}
-    return joined.withColumns({column: F.coalesce(column, value) for column, value in alone.items()})
+    alone = {"n_shingles": 0, "component_id": F.col("doc_id"), "n_links": 0, "is_lead_text": True}
+    return joined.withColumns({column: F.coalesce(column, F.lit(value)) for column, value in alone.items()})
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Keep exactly one row of each group of ``jaccard_join``, one with its lowest id. Rows without links all stay."""
+    joined, is_linked = jaccard_join(docs, width, percent), F.col("n_links") > 0
+    leads = joined.where(is_linked & F.col("is_lead_text") & F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return joined.where(~is_linked).union(leads.dropDuplicates(["text"]))

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.functions.text import or_empty
 from citeflow.llm.bpe import encode_documents
+from citeflow.llm.decontamination import find_contamination
+from citeflow.llm.frames import stored
 from citeflow.llm.jaccard import jaccard_join
+from citeflow.llm.language_id import identify_languages, train_language_profiles
+from citeflow.llm.language_model import train_and_score
+from citeflow.llm.quality import MEASURES, fit_label_model, judge_quality, measure_texts
 from citeflow.llm.repeats import remove_repeats
+from citeflow.llm.sharding import assign_shards
 from citeflow.llm.tables import read_table
 from citeflow.llm.token_files import write_token_files
+from citeflow.llm.toxicity import fit_toxicity_model, score_toxicity
 from citeflow.llm.word_cache import tokenizer_file
 from citeflow.operators.skew import spread
 from citeflow.storage.scratch import scratch_path
@@ -20,6 +27,11 @@ def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents")
 
 
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a row is in the fold that nothing is learned from. A row without an id never is."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
 def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its 4-word shingles, and its group and number of links at a Jaccard similarity of 0.85."""
     joined = jaccard_join(_documents(spark, sf_dir), width=4, percent=85)
@@ -48,6 +60,55 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its log10 probability under a trigram model of six sevenths of them, and under their unigrams."""
+    model, scores = train_and_score(spread(_documents(spark, sf_dir)), ~_held_out(7, 2), scratch_path(spark, "model"))
+    held_out, train_tokens = ~F.col("training"), F.lit(model.n_tokens).cast("bigint")
+    return scores.withColumns({"held_out": held_out, "train_tokens": train_tokens}).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its basic measures, and whether rules of estimated accuracy keep it."""
+    measured = stored(measure_texts(spread(_documents(spark, sf_dir))).select("doc_id", *MEASURES))
+    return judge_quality(measured, fit_label_model(measured)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "p_good"
+    )
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its main language by profiles of three quarters of them, and its number of spans."""
+    docs, held_out = spread(_documents(spark, sf_dir)), _held_out(4, 2)
+    predicted = identify_languages(docs, train_language_profiles(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out, "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
+def hilbert_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's place in 16 shards of equal counts, clustered by language, source and size."""
+    text = or_empty("text")
+    size, checksum = (F.octet_length(text).cast("bigint") + 1).alias("size"), F.crc32(text).alias("text_crc32")
+    rows = _documents(spark, sf_dir).select("doc_id", "lang", "source", size, checksum)
+    sharded = assign_shards(rows, ["lang", "source", "size"], 16, ties=["text_crc32", "doc_id"])
+    return sharded.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")}).select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "curve_index"
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its toxicity by the labelled examples among two thirds of them, and its number of neighbours."""
+    docs, held_out = _documents(spark, sf_dir), _held_out(3, 1)
+    model = fit_toxicity_model(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    scored = score_toxicity(spread(docs), model, threshold=0.7)
+    return scored.select("doc_id", held_out, "score", "predicted", F.size("evidence").alias("n_neighbours"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, whether it holds items of ``benchmark``, as they are or with other numbers, names and units."""
+    marked = find_contamination(_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+    return marked.select("doc_id", "contaminated", F.size("item_ids").alias("n_items"), "coverage", "reparameterised")
+
+
 def token_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as token files, and read back each one's place, length and checksum."""
     folder, tokenizer = scratch_path(spark, "tokens"), tokenizer_file("byte_bpe_50k.json")
