@@ -60,7 +60,9 @@ def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
             widths, plain = np.minimum(left, width), offsets_of(reading.slots == 0)
             is_whole = widths == np.minimum(lengths, width)[owners(reading.bounds)]
             chosen = np.flatnonzero(is_whole & (plain[np.arange(len(left)) + widths] - plain[:-1] >= MIN_PLAIN_WORDS))
-            windows = window_hashes(reading.hashes, left, width) + number
+            windows = np.zeros(len(left), np.uint64)
+            for own in np.unique(widths[chosen]):
+                np.copyto(windows, window_hashes(reading.hashes, left, own) + number, where=widths == own)
             item, *columns = _describe(reading, windows, chosen, widths[chosen])
             yield rows["item_id"].take(item), rows["item"].take(item), [number] * len(item), lengths[item], *columns
 
