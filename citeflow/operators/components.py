@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.operators.skew import skew_join
-from citeflow.storage.scratch import materialize, materialize_measured
+from citeflow.storage.scratch import materialize, materialize_measured, scratch_generations
 
 
 def link_by_key(rows: DataFrame, node: str, keys: list[str]) -> DataFrame:
@@ -50,9 +50,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     takes only logarithmically many steps.
     """
     ends = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
-    stars = materialize(ends.where(F.col("high") != F.col("low")).distinct())
-    while True:
-        stars, progress = materialize_measured(_contract(stars.drop("moved")), moved=F.count_if("moved"))
-        if not progress["moved"]:
-            break
-    return stars.select("high", "low").union(stars.select("low", "low").distinct()).toDF("node", "component")
+    with scratch_generations(edges.sparkSession, "components") as folders:
+        stars = materialize(ends.where(F.col("high") != F.col("low")).distinct(), f"{next(folders)}/edges")
+        for folder in folders:
+            contracted = _contract(stars.drop("moved"))
+            stars, progress = materialize_measured(contracted, f"{folder}/edges", moved=F.count_if("moved"))
+            if not progress["moved"]:
+                break
+        labels = stars.select("high", "low").union(stars.select("low", "low").distinct())
+        return materialize(labels.toDF("node", "component"))

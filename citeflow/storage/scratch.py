@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import logging
+import re
 import tempfile
 import threading
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from itertools import cycle
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from citeflow.storage.files import Files, unique_name
 
-log = logging.getLogger(__name__)
-
 # A scan can split a file only between row groups. Small ones keep the next step wide even if few tasks wrote the table.
 ROW_GROUP_BYTES = 4 << 20
 
@@ -22,11 +22,10 @@ _lock = threading.Lock()
 
 
 def _default_root(spark: SparkSession) -> str:
-    if spark.sparkContext.master.startswith("local"):
-        return f"file://{tempfile.gettempdir()}"
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    log.warning("spark.checkpoint.dir is not set; keeping intermediate tables under %s", warehouse)
-    return warehouse
+    """Only a session that runs in one process can do without a shared folder."""
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"file://{tempfile.gettempdir()}"
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -50,6 +49,18 @@ def scratch_folder(spark: SparkSession, label: str) -> AbstractContextManager[st
     return Files(spark).work_folder(_application_folder(spark), f"{label}-")
 
 
+@contextmanager
+def scratch_generations(spark: SparkSession, label: str) -> Iterator[Iterator[str]]:
+    """New folders for the steps of a loop. Each goes when the step after next begins, or else with the block."""
+    with ExitStack() as even, ExitStack() as odd:
+
+        def renew(owner: ExitStack) -> str:
+            owner.close()
+            return owner.enter_context(scratch_folder(spark, label))
+
+        yield map(renew, cycle([even, odd]))
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute rows once. Spark knows the real size of the result, and broadcasts it only if it is small."""
     path = path or scratch_path(rows.sparkSession, "table")
@@ -57,8 +68,10 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, path: str | None = None, /, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, and aggregates taken while the rows are written, for example to test for convergence."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in metrics.items()]))
+    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in metrics.items()]), path)
     return stored, observation.get
