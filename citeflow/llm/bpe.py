@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from citeflow.llm.arrays import binary_array, binary_data, list_array, offsets_of
 from citeflow.llm.frames import per_worker, with_computed
 from citeflow.llm.merge_tree import Merges
-from citeflow.llm.word_cache import TEXT_SLICE_BYTES, WordCache, read_tokenizer
+from citeflow.llm.word_cache import WordCache, read_tokenizer
 
 # Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others as the characters from U+0100 on.
 _VISIBLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
@@ -136,7 +136,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, with_decoded: bool =
         return [ids.value_lengths(), pack_ids(ids), *([codec().decode(ids)] if with_decoded else [])]
 
     schema = "n_tokens bigint, token_ids binary" + (", decoded string" if with_decoded else "")
-    return with_computed(docs, encode, schema, slice_bytes=TEXT_SLICE_BYTES)
+    return with_computed(docs, encode, schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -7,37 +7,86 @@ of lost or repeated tasks are never read.
 
 from __future__ import annotations
 
+import json
+import os
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from citeflow.llm.array_files import map_arrays, new_folder, write_arrays
 from citeflow.llm.arrays import binary_array, list_array, slices
 from citeflow.llm.frames import map_batches, per_worker, with_total_before, workspace
 from citeflow.llm.wavelet import WaveletMatrix, build_matrix
-from citeflow.llm.word_cache import TEXT_SLICE_BYTES, WordCache, read_tokenizer
+from citeflow.llm.word_cache import WordCache, read_tokenizer
 from citeflow.session import full_width
 from citeflow.storage.files import Files
 
 _FORMAT = "Token ids as wavelet matrices in Arrow files; the manifest lists them in order.\n"
 _MANIFEST = "file string, n_documents bigint, n_tokens bigint, start bigint"
 
+# Latin letters with at most a blank before them. The gap is the zero byte, which vocabularies spell as U+0100.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+_GAP, _SPELLED_GAP = "\0", "\u0100"
+_RUN_WORDS = 16
 
-def _library_encoder(definition: str) -> WordCache:
-    tokenizer = Tokenizer.from_str(definition)
 
-    def encode_words(words: pa.Array) -> pa.Array:
-        encoding = tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+def _keeps_plain_words_whole(config: dict) -> bool:
+    """Whether a tokenizer does nothing to a plain word but merge its bytes, and never merges the gap."""
+    splitter, model = config["pre_tokenizer"] or {}, config["model"]
+    return (
+        (splitter.get("type"), splitter.get("add_prefix_space"), config["normalizer"]) == ("ByteLevel", False, None)
+        and model["type"] == "BPE"
+        and not any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+        and not any(re.fullmatch(r" ?\w*", token["content"]) for token in config["added_tokens"])
+        and [token for token in model["vocab"] if _SPELLED_GAP in token] == [_SPELLED_GAP]
+    )
+
+
+class _LibraryEncoder:
+    """Encodes words with the tokenizers library.
+
+    Splitting takes most of its time, so plain words, which need none, go through unsplit and with a gap after each.
+    """
+
+    def __init__(self, definition: str, skips_splitting: bool):
+        self._tokenizer, self._skips_splitting = Tokenizer.from_str(definition), skips_splitting
+        self._unsplit = Tokenizer(self._tokenizer.model)
+        self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def _any_words(self, words: list[str]) -> pa.Array:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
         return list_array(np.array(encoding.ids, np.int32), offsets)
 
-    return WordCache(encode_words)
+    def _plain_words(self, words: list[str]) -> pa.Array:
+        runs = [_GAP.join(words[start : start + _RUN_WORDS]) + _GAP for start in range(0, len(words), _RUN_WORDS)]
+        encodings = self._unsplit.encode_batch_fast(runs, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        gaps = np.flatnonzero(ids == self._unsplit.token_to_id(_SPELLED_GAP))
+        return list_array(np.delete(ids, gaps), np.append(0, gaps - np.arange(len(gaps))))
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD)) & self._skips_splitting
+        others, plain = words.filter(~is_plain).to_pylist(), words.filter(is_plain).to_pylist()
+        places = np.where(is_plain, len(others) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([self._any_words(others), self._plain_words(plain)]).take(places)
+
+
+def _encoder(definition: str, skips_splitting: bool) -> WordCache:
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return WordCache(_LibraryEncoder(definition, skips_splitting))
 
 
 def _shard_arrays(doc_ids: pa.Array, ids: pa.Array, end_id: int) -> dict[str, np.ndarray]:
@@ -119,7 +168,7 @@ class TokenFiles:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shard_text_bytes: int = TEXT_SLICE_BYTES
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shard_text_bytes: int = 4 << 20
 ) -> TokenFiles:
     """Tokenize every whole text, append ``end_id``, and write the ids to a new folder in ascending ``doc_id`` order.
 
@@ -128,7 +177,7 @@ def write_token_files(
     a longer document stays whole. An empty table gives an empty manifest. Other columns are ignored.
     """
     spark, definition = docs.sparkSession, read_tokenizer(tokenizer_path)
-    encoder = per_worker(spark, lambda: _library_encoder(definition))
+    encoder = per_worker(spark, partial(_encoder, definition, _keeps_plain_words_whole(json.loads(definition))))
     uri = new_folder(spark, folder, _FORMAT)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:

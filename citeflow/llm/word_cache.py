@@ -1,4 +1,4 @@
-"""Tokenize texts word by word, and each distinct word only once.
+"""Tokenize texts word by word, and remember the ids of recent words.
 
 Most words of a corpus are repeats, so looking their ids up is many times cheaper than encoding them again.
 """
@@ -10,21 +10,22 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from citeflow.functions.text import WHITE_SPACE
-from citeflow.llm.arrays import binary_array, binary_data, list_array, slices
+from citeflow.llm.arrays import binary_array, binary_data, eight_bytes, list_array, mix, offsets_of, ranges, slices
+from citeflow.llm.frames import SLICE_BYTES
+from citeflow.llm.texts import LOW_BYTES, between
 
-# A lookup costs time in proportion to the cache, so texts come in large slices.
-TEXT_SLICE_BYTES = 6 << 20
-CACHE_BYTES = 24 << 20
-_ENCODED_AT_ONCE = 128 << 10
+# The cache takes 96 MB for its slots and 48 MB for their ids. A slot holds a word of up to 23 bytes and its length.
+CACHED_WORDS = 3 << 20
+CACHED_IDS = 12 << 20
+_KEY_BYTES = 23
 
 # The byte before the last in any white space character beyond ASCII.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [space.encode()[-2] for space in WHITE_SPACE if not space.isascii()])
 
-_PROBE = "It's  a probe:\n\n12 345   café !\n (x) . \n"
+_PROBE = "It's  a probe:\n\n12 345   café !\n (x) . \nOne, two.\nThree..."
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,56 +33,95 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each run of white space that starts with a blank or a line feed. Also gives each text's words."""
-    data, offsets = binary_data(texts.fill_null(""))
-    blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-    previous = data[blanks - 1]
+def _is_latin_letter(data: np.ndarray) -> np.ndarray:
+    """The bytes of the letters of ASCII and Latin-1. The latter begin with C3, as × and ÷ do too."""
+    is_letter, is_wide = between(data | 0x20, "a", "z"), (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    is_letter[:-1] |= is_wide
+    is_letter[1:] |= is_wide
+    return is_letter
+
+
+def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where words begin: at texts, runs of white space, punctuation after a letter, and a letter on a new line."""
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks] = (previous > ord(" ")) & ((previous < 0x80) | ~_IN_WIDE_SPACE[data[blanks - 2]])
+    is_letter, is_line_feed = _is_latin_letter(data), data == ord("\n")
+    is_cut[2:-1] = ((data[2:] == ord(" ")) | is_line_feed[2:]) & (data[1:-1] > ord(" "))
+    after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
+    is_cut[after_wide] = ~_IN_WIDE_SPACE[data[after_wide - 2]]
+    is_cut[1:-1] |= is_cut[:-2] & is_line_feed[:-1] & is_letter[1:]
+    is_cut[1:-1] |= is_letter[:-1] & between(data[1:], "!", "/") & (data[1:] != ord("'"))
     is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return binary_array(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
+    return np.flatnonzero(is_cut)
 
 
 def read_tokenizer(path: str) -> str:
-    """The JSON of a tokenizer, without truncation and padding. Its tokens must not reach across the cuts."""
+    """The JSON of a tokenizer, without truncation and padding. Its tokens must not reach from word to word."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     probe = " ".join([*(token.content for token in tokenizer.get_added_tokens_decoder().values()), _PROBE])
-    words = cut_into_words(pa.array([probe]))[0].to_pylist()
+    data, offsets = binary_data(pa.array([probe]))
+    words = binary_array(data, _cuts(data, offsets)).view(pa.string()).to_pylist()
     by_word = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
     if by_word.ids != tokenizer.encode(probe, add_special_tokens=False).ids:
-        raise ValueError(f"{path} cannot be applied word by word: its tokens reach across white space")
+        raise ValueError(f"{path} cannot be applied word by word")
     return tokenizer.to_str()
 
 
+def _keys(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Three rows of numbers with the first bytes of each word, and its length or 24 in the very last byte."""
+    words, lengths = eight_bytes(np.pad(data, (0, 8))), np.diff(cuts)
+    keys = np.zeros((3, len(lengths)), np.uint64)
+    keys[0] = words[cuts[:-1]] & LOW_BYTES.take(lengths, mode="clip")
+    keys[2] = np.minimum(lengths, _KEY_BYTES + 1) << 56
+    for part, masks in ((1, LOW_BYTES), (2, LOW_BYTES[:-1])):
+        longer = np.flatnonzero(lengths > 8 * part)
+        keys[part, longer] |= words[cuts[longer] + 8 * part] & masks.take(lengths[longer] - 8 * part, mode="clip")
+    return keys
+
+
 class WordCache:
-    """Encodes texts by way of a function from distinct words to lists of ids."""
+    """Encodes texts by way of a function from distinct words to lists of ids.
+
+    Each word has one slot in a table of fixed size, and takes it from whichever word had it. Words are compared in
+    full, so the cache never changes a result.
+    """
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.Array]):
         self._encode_words = encode_words
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._slots = np.zeros((CACHED_WORDS, 4), np.uint64)
+        self._ids, self._n_ids = np.empty(CACHED_IDS, np.int32), 0
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text; null is the empty text."""
-        words, bounds = cut_into_words(texts)
-        coded = words.dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices)
-        return list_array(ids.values, ids.offsets.to_numpy()[bounds])
-
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        asked_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        used = asked_as >= 0
-        missing = np.delete(np.arange(len(distinct)), asked_as[used])
-        new_words = distinct.take(missing)
-        new_ids = [self._encode_words(new_words[part]) for part in slices(new_words, _ENCODED_AT_ONCE)]
-
-        # The words just used move to the front, so those unused for longest are the ones that fall off the end.
-        words = pa.concat_arrays([self._words.filter(used), new_words, self._words.filter(~used)])
-        ids = pa.concat_arrays([self._ids.filter(used), *new_ids, self._ids.filter(~used)])
-        kept = len(words) * CACHE_BYTES // max(words.nbytes + ids.nbytes, CACHE_BYTES)
-        self._words, self._ids = words[:kept], ids[:kept]
-        return ids.take(np.argsort(np.concatenate([asked_as[used], missing])))
+        return pa.concat_arrays([self._encode(texts[part].fill_null("")) for part in slices(texts, SLICE_BYTES // 2)])
+
+    def _make_room(self, n_ids: int) -> None:
+        if self._n_ids + n_ids > len(self._ids):
+            self._slots[:] = 0
+            self._ids, self._n_ids = np.empty(max(CACHED_IDS, n_ids), np.int32), 0
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        data, offsets = binary_data(texts)
+        # A byte gives at most one id, and normalizing a text at most quadruples its bytes.
+        self._make_room(4 * len(data))
+        cuts = _cuts(data, offsets)
+        keys = _keys(data, cuts)
+        places = ((mix(keys[0] + mix(keys[1] + keys[2])) >> 32) * len(self._slots) >> 32).view(np.int64)
+        *held, entries = self._slots.take(places, axis=0).T
+        missing = np.flatnonzero((held[0] != keys[0]) | (held[1] != keys[1]) | (held[2] != keys[2]))
+
+        coded = binary_array(data, cuts).take(missing).dictionary_encode()
+        entries[missing] = self._add(coded.dictionary.view(pa.string()))[coded.indices.to_numpy()]
+        short = missing[cuts[missing + 1] - cuts[missing] <= _KEY_BYTES]
+        self._slots[places[short]] = np.vstack([keys[:, short], entries[short]]).T
+
+        starts, lengths = (entries >> 32).view(np.int64), (entries & 0xFFFFFFFF).view(np.int64)
+        return list_array(self._ids.take(ranges(starts, lengths)), offsets_of(lengths)[np.searchsorted(cuts, offsets)])
+
+    def _add(self, words: pa.Array) -> np.ndarray:
+        """Encode words and keep their ids. An entry is where a word's ids start, and below that their number."""
+        ids = self._encode_words(words)
+        offsets = self._n_ids + ids.offsets.to_numpy().astype(np.int64)
+        self._ids[self._n_ids : offsets[-1]], self._n_ids = ids.values.to_numpy(), offsets[-1]
+        return offsets[:-1] << 32 | np.diff(offsets)
