@@ -2,7 +2,11 @@
 
 A paper with k authors adds 1 / (k - 1) to the link between each two of them, and so exactly 1 to each one's degree.
 In every pass, each community picks the neighbour that it is most significantly linked to. Two that pick each other
-merge, along with all that picked either of them. The graph shrinks by a large factor each time, so a few passes do.
+merge, along with those that picked either of them. Every pass raises modularity, and passes go on until no merge of
+two communities would.
+
+A paper that many communities share is kept as (paper, community, count) rows and not spelled out as links. It only
+proposes some of its pairs in each pass, and the weight of every proposed pair is summed exactly through those rows.
 """
 
 from __future__ import annotations
@@ -17,88 +21,121 @@ from citeflow.operators.components import relabel
 from citeflow.operators.corpus import AUTHOR
 from citeflow.operators.pairs import gather, pairs_in_rows
 from citeflow.operators.skew import skew_join, with_group_size
-from citeflow.session import concurrently
-from citeflow.storage.scratch import materialize, materialize_measured
+from citeflow.session import concurrently, local_frame
+from citeflow.storage.scratch import materialize, materialize_measured, scratch_generations
 
 
 @dataclass(frozen=True)
 class _Level:
-    """Communities as (community, degree), their links as (a, b, weight) with a <= b, and the division's modularity."""
+    """``members`` is (author, community), ``nodes`` (community, degree) and ``links`` (a, b, weight) with a < b.
+
+    ``shares`` is (paper, size, community, count) for the papers whose weight is not in ``links``, if there are any.
+    """
 
+    members: DataFrame
     nodes: DataFrame
     links: DataFrame
-    modularity: float
+    shares: DataFrame | None
 
 
-def _store_level(nodes: DataFrame, links: DataFrame, total_degree: int) -> _Level:
-    """Sum up repeated nodes and links, write them and measure the modularity on the way."""
-    nodes = nodes.groupBy("community").agg(F.sum("degree").alias("degree"))
+def _summed(links: DataFrame) -> DataFrame:
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    links = links.groupBy(*ends).agg(F.sum("weight").alias("weight"))
-    by_chance = F.sum(F.pow(F.col("degree") / total_degree, 2))
-    within = F.sum(F.when(F.col("a") == F.col("b"), 2 * F.col("weight") / total_degree))
-    (nodes, expected), (links, found) = concurrently(
-        nodes.sparkSession,
-        lambda job: materialize_measured(job[0], share=job[1]),
-        [(nodes, by_chance), (links, within)],
-    )
-    return _Level(nodes, links, (found["share"] or 0) - (expected["share"] or 0))
-
-
-def _first_level(seats: DataFrame, total_degree: int, block: int) -> _Level:
-    """The graph of the starting communities, from (paper, size, community) rows.
-
-    In a paper with more than ``block`` communities, links are listed only within random blocks of that size. The
-    degrees stay exact, so the modularity that is optimized is a lower bound of the true one.
-    """
-    shares = seats.groupBy("paper", "size", "community").agg(F.count("*").alias("degree"))
-    papers = gather(shares.select(F.col("paper").alias("group"), F.struct(*shares.columns).alias("member")), block)
-    between = pairs_in_rows(papers).select(
-        "a.community", "b.community", F.col("a.degree") * F.col("b.degree") / (F.col("a.size") - 1)
-    )
-    degree = F.col("degree")
-    within = shares.where(degree > 1).select("community", "community", degree * (degree - 1) / 2 / (F.col("size") - 1))
-    return _store_level(shares, between.union(within).toDF("a", "b", "weight"), total_degree)
-
-
-def _merges(level: _Level, total_degree: int) -> DataFrame:
-    """(community, merged) for the communities that merge in this pass."""
-    links = level.links.where(F.col("a") != F.col("b"))
+    return links.where(F.col("a") != F.col("b")).groupBy(*ends).agg(F.sum("weight").alias("weight"))
+
+
+def _pairs_in_blocks(shares: DataFrame, block: int) -> DataFrame:
+    """(a, b, weight) within random blocks of each paper's communities; a paper with few is one block."""
+    member = F.struct("community", "count", "size", "paper").alias("member")
+    pairs = pairs_in_rows(gather(shares.select(F.col("paper").alias("group"), member), block))
+    weight = F.col("a.count") * F.col("b.count") / (F.col("a.size") - 1)
+    return pairs.select("a.community", "b.community", weight).toDF("a", "b", "weight")
+
+
+def _stored(level: _Level, block: int, folder: str) -> _Level:
+    """Sum up what has merged and write it. Papers that are down to ``block`` communities become links."""
+    links, shares = level.links, level.shares
+    if shares is not None:
+        shares = shares.groupBy("paper", "size", "community").agg(F.sum("count").alias("count"))
+        is_wide = F.col("width") > block
+        sized = with_group_size(shares, ["paper"], "width")
+        sized, found = materialize_measured(sized, f"{folder}/shares", wide=F.count_if(is_wide))
+        links = links.union(_pairs_in_blocks(sized.where(~is_wide), block))
+        shares = sized.where(is_wide).drop("width") if found["wide"] else None
+    tables = {
+        "members": level.members,
+        "nodes": level.nodes.groupBy("community").agg(F.sum("degree").alias("degree")),
+        "links": _summed(links),
+    }
+    stored = concurrently(links.sparkSession, lambda name: materialize(tables[name], f"{folder}/{name}"), tables)
+    return _Level(*stored, shares)
+
+
+def _proposals(level: _Level, block: int, folder: str) -> DataFrame:
+    """(a, b, weight) for all links and for some pairs of each wide paper, each with its weight over all papers."""
+    if level.shares is None:
+        return level.links
+    proposed = _pairs_in_blocks(level.shares, block).withColumn("weight", F.lit(0.0))
+    pairs = materialize(_summed(level.links.union(proposed)), f"{folder}/pairs")
+    shares = level.shares.select("paper", "size", "community", "count")
+    of_a = skew_join(pairs, shares.toDF("paper", "size", "a", "count_a"), "a")
+    of_both = skew_join(of_a, shares.drop("size").toDF("paper", "b", "count_b"), ["paper", "b"])
+    return _summed(pairs.union(of_both.select("a", "b", F.col("count_a") * F.col("count_b") / (F.col("size") - 1))))
+
+
+def _picks(nodes: DataFrame, links: DataFrame, total_degree: int) -> DataFrame:
+    """(community, degree, pick, weight) for each community that gains from a merge with some other."""
     for end in "ab":
-        links = skew_join(links, level.nodes.toDF(end, f"degree_{end}"), end)
+        links = skew_join(links, nodes.toDF(end, f"degree_{end}"), end)
     product = F.col("degree_a").cast("double") * F.col("degree_b")
     gain = F.col("weight") - product / total_degree
     # The hash breaks ties the same way from both ends, and keeps equal links from lining up into one long chain.
-    merit = F.struct(gain / F.sqrt(product), F.xxhash64("a", "b"))
-    picks = (
+    merit = F.struct(gain / F.sqrt(product), F.xxhash64("a", "b")).alias("merit")
+    both_ways = F.stack(F.lit(2), "a", "degree_a", "b", "b", "degree_b", "a").alias("community", "degree", "pick")
+    return (
         links.where(gain > 0)
-        .select(F.explode(F.create_map("a", "b", "b", "a")).alias("community", "pick"), merit.alias("merit"))
-        .groupBy("community")
-        .agg(F.max_by("pick", "merit").alias("pick"))
+        .select(both_ways, "weight", merit)
+        .groupBy("community", "degree")
+        .agg(F.max_by("pick", "merit").alias("pick"), F.max_by("weight", "merit").alias("weight"))
     )
-    couples = picks.groupBy(F.sort_array(F.array("community", "pick")).alias("couple")).count().where("count = 2")
-    cores = couples.select(F.explode("couple").alias("pick"), F.col("couple")[0].alias("merged"))
-    return skew_join(picks, cores, "pick").select("community", "merged")
 
 
-def research_communities(network: Network, min_gain: float = 0.02, block: int = 64) -> DataFrame:
+def _merges(picks: DataFrame, total_degree: int) -> DataFrame:
+    """(community, merged). One that follows a couple must pay for its part of the whole, so the whole is a gain."""
+    couples = picks.groupBy(F.sort_array(F.array("community", "pick")).alias("couple"))
+    couples = couples.agg(F.sum("degree").alias("core_degree"), F.count("*").alias("n")).where("n = 2")
+    cores = couples.select(F.explode("couple").alias("pick"), "couple", "core_degree")
+    stars = skew_join(picks, cores, "pick").withColumn("merged", F.col("couple")[0])
+    degrees = stars.groupBy("merged").agg(F.sum("degree").alias("star_degree"))
+    cost = F.col("degree") * (F.col("core_degree") + F.col("star_degree") - F.col("degree")).cast("double") / 2
+    joins = F.array_contains("couple", F.col("community")) | (F.col("weight") > cost / total_degree)
+    return skew_join(stars, degrees, "merged").where(joins).select("community", "merged")
+
+
+def research_communities(network: Network, block: int = 32) -> DataFrame:
     """Every author with a co-author, with ``community_id`` and ``community_size``.
 
-    Merging stops once a pass raises modularity by less than ``min_gain``; a pass that would lower it is discarded.
-    Communities merge only along links, so each is connected.
+    Communities merge only along links, so each is connected. ``block`` sets how many pairs a wide paper proposes at
+    a time, and grows whenever they bring no gain, so in the end no pair is left untried.
     """
     linked = network.authorships.where(F.col("size") > 1)
-    total_degree = max(linked.count(), 1)
+    spark, total_degree = linked.sparkSession, max(linked.count(), 1)
     # Authors who are on exactly the same papers start together, which settles most of a very large paper at once.
     members = materialize(twin_classes(linked).toDF("author", "community"))
-    level = _first_level(skew_join(linked, members, "author"), total_degree, block)
-    while True:
-        merges = materialize(_merges(level, total_degree))
-        nodes, links = relabel(level.nodes, merges, "community"), relabel(level.links, merges, "a", "b")
-        before, level = level, _store_level(nodes, links, total_degree)
-        if level.modularity > before.modularity:
-            members = relabel(members, merges, "community")
-        if level.modularity < before.modularity + min_gain:
-            break
-    named = materialize(network.authors.join(members.toDF("author", "community_id"), "author"))
+    seats = skew_join(linked, members, "author").withColumns({"count": F.lit(1), "degree": F.lit(1)})
+    level = _Level(members, seats, local_frame(spark, [], "a bigint, b bigint, weight double"), seats)
+    with scratch_generations(spark, "communities") as folders:
+        for folder in folders:
+            level = _stored(level, block, folder)
+            picks = _picks(level.nodes, _proposals(level, block, folder), total_degree)
+            picks, found = materialize_measured(picks, f"{folder}/picks", n=F.count("*"))
+            if found["n"]:
+                merges = materialize(_merges(picks, total_degree), f"{folder}/merges")
+                members, nodes = (relabel(rows, merges, "community") for rows in (level.members, level.nodes))
+                shares = level.shares and relabel(level.shares, merges, "community")
+                level = _Level(members, nodes, relabel(level.links, merges, "a", "b"), shares)
+            elif level.shares is None:
+                break
+            else:
+                block *= 4
+        named = materialize(network.authors.join(level.members.toDF("author", "community_id"), "author"))
     return with_group_size(named.select(*AUTHOR, "community_id"), ["community_id"], "community_size")

@@ -123,7 +123,7 @@ def _neighbour_sums(values: DataFrame, hops: list[DataFrame]) -> DataFrame:
 
 
 def author_centrality(
-    network: Network, iterations: int = 20, damping: float = 0.85, largest_listed: int = 1_000
+    network: Network, iterations: int = 20, damping: float = 0.85, largest_listed: int = 400
 ) -> DataFrame:
     """PageRank of the authors who have a co-author, over unweighted links. The scores sum to 1.
 

@@ -1,9 +1,9 @@
 """Related citations: those that share most of their subject headings, by Jaccard similarity.
 
-With headings ordered from rare to common, two sets that share at least o headings share three among the first
-size - o + 3 of each. Those triples are a set's *signatures*, and only sets with a common signature are compared
-(Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012). Long sets would have too many triples, and use single
-headings instead.
+With headings ordered from rare to common, two sets that share at least o headings share w among the first
+size - o + w of each. Those choices of w headings are a set's *signatures*, and only sets with a common signature are
+compared (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012). Related sets always share four, and four rare
+headings hardly ever meet by chance. Long sets would have too many such signatures, and use narrower ones.
 """
 
 from __future__ import annotations
@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from citeflow.analytics.headings import heading_frequencies
 from citeflow.operators.corpus import Corpus
 from citeflow.operators.pairs import gather, pairs_in_rows
-from citeflow.operators.skew import skew_join
+from citeflow.operators.skew import skew_join, spread
+from citeflow.session import union_all
 from citeflow.storage.scratch import materialize, materialize_measured
 
 MIN_HEADINGS = 5
 MIN_SIMILARITY = Fraction(3, 5)
 
-# A pair is found through triples if its smaller set has at most this many headings, and otherwise through singles.
-_SHORT_SET = 15
+# The width of the signatures through which a pair is found, by the size from which its smaller set uses that width.
+_WIDTHS = {MIN_HEADINGS: 4, 13: 3, 25: 2, 100: 1}
 
 
 def _ranked_sets(corpus: Corpus) -> DataFrame:
@@ -75,10 +76,13 @@ def related_citations(corpus: Corpus, per_citation: int = 5, block: int = 32) ->
     That gives most of a crowd its fill at linear cost. Only the citations still short then meet the whole crowd, in
     which a few copies of each set stand for all.
     """
-    sets, size = _ranked_sets(corpus), F.size("ranks")
-    by_triples = _signatures(sets.where(size <= int(_SHORT_SET / MIN_SIMILARITY)), 3)
-    by_singles = _signatures(sets.where(size > _SHORT_SET), 1)
-    groups = gather(by_triples.union(by_singles), block).where(F.col("size") > 1)
+    sets, size = spread(materialize(_ranked_sets(corpus))), F.size("ranks")
+    limits = [*(size < int(above / MIN_SIMILARITY) for above in list(_WIDTHS)[1:]), F.lit(True)]
+    signatures = union_all(
+        _signatures(sets.where((size >= least) & in_reach), width)
+        for (least, width), in_reach in zip(_WIDTHS.items(), limits, strict=True)
+    )
+    groups = gather(signatures, block).where(F.col("size") > 1)
     groups, found = materialize_measured(groups, crowded=F.count_if(F.col("size") > block))
 
     one_way = _verified(pairs_in_rows(groups))

@@ -105,6 +105,26 @@ def test_communities_of_a_few_very_large_papers(spark):
     assert modularity([{(str(author), "") for author in authors} for authors in papers.values()], rows) > 0.7
 
 
+@pytest.mark.parametrize("n_groups, n_authors, n_papers, team", [(5, 400, 400, 30), (4, 500, 12, 400)])
+def test_dense_groups_are_found_whatever_the_size_of_their_teams(spark, n_groups, n_authors, n_papers, team):
+    teams = random_groups([team] * n_papers * n_groups, n_authors)
+    papers = {pmid: {pmid % n_groups * n_authors + author for author in teams[pmid]} for pmid in teams}
+    rows = research_communities(network_of(spark, papers)).collect()
+    assert modularity([{(str(author), "") for author in authors} for authors in papers.values()], rows) > 0.7
+    assert len({row.community_id for row in rows}) == n_groups
+
+
+def test_in_the_end_no_merge_raises_modularity(spark):
+    papers = random_groups([40, 30, 20, *[3, 2] * 30], population=120)
+    rows = research_communities(network_of(spark, papers), block=2).collect()
+    label = {int(row.last_name): row.community_id for row in rows}
+    degrees, weights = Counter(label[author] for authors in papers.values() for author in authors), Counter()
+    for authors in papers.values():
+        for pair in permutations(map(label.get, authors), 2):
+            weights[pair] += 1 / (len(authors) - 1)
+    assert all(a == b or weights[a, b] <= degrees[a] * degrees[b] / degrees.total() + 1e-9 for a, b in weights)
+
+
 def assert_related(sets: dict[int, set], rows) -> None:
     """Every row is a related pair, and every citation has five or all that there are."""
     sets = {pmid: headings for pmid, headings in sets.items() if len(headings) >= 5}
