@@ -1,10 +1,13 @@
 """Decide which author mentions are the same person.
 
-Mentions with the same name, up to case and accents, are one person if a chain of shared clues connects them: an
-institution, a mail address, a co-author, or a major topic in one journal. A shorter form of a name, with an initial
-for the fore name or without the middle initials, then joins the fuller one that it shares most clues with. It joins
-one at most, so "A. Birch" can never weld "Ada Birch" and "Abe Birch" together. Mentions are grouped by clue and never
-compared in pairs, so a very common name costs no more per mention than a rare one.
+Mentions with the same name, up to case and accents, at one institution are one person. Beyond that, they are joined
+by shared clues: a further institution, a mail address, a co-author, or a major topic in one journal. A clue weighs
+more the fewer people have it, and the more namesakes there are, the more weight it takes. So one common clue cannot
+chain the bearers of a common name together, and a co-author on a huge paper counts for little.
+
+A shorter form of a name, with an initial for the fore name or without the middle initials, then joins the fuller one
+that it shares most weight with. It joins one at most, so "A. Birch" can never weld "Ada Birch" and "Abe Birch"
+together. Mentions are grouped by clue and never compared in pairs.
 """
 
 from __future__ import annotations
@@ -12,18 +15,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeflow.analytics.institutions import EMAIL_PATTERN, parse_affiliations
+from citeflow.analytics.institutions import EMAIL_PATTERN, locate_addresses
 from citeflow.functions.text import fold, or_empty, or_null
-from citeflow.operators.components import connected_components, link_by_key, relabel
+from citeflow.operators.components import connected_components, relabel
 from citeflow.operators.corpus import Corpus, heading_sets, is_major_topic
+from citeflow.operators.pairs import gather, overlapping_pairs
 from citeflow.operators.skew import skew_join, with_group_size
 from citeflow.schemas import VERSION_KEY
 from citeflow.session import union_all
 from citeflow.storage.scratch import materialize
 
-# A paper with more authors than this is the work of a consortium. Its topics and its other authors say nothing about
-# who one of them is, so those mentions are resolved by institution and mail address.
-LARGEST_TEAM = 25
+# Clues join a mention to a namesake if the chance that any namesake has them all by accident is below this.
+ACCIDENT_RISK = 0.01
+
+# A small corpus is taken to be drawn from at least this many people, so that its clues can be rare at all.
+LEAST_POPULATION = 2_000
 
 _SPELLING = ["last_name", "fore_name", "initials"]
 _MENTION = ["pmid", *_SPELLING, "affiliation"]
@@ -52,40 +58,70 @@ def _shorter_forms(name: Column) -> Column:
 def _mentions(corpus: Corpus) -> DataFrame:
     """The distinct mentions with hashed forms of their name, and ``node``, which a name at one institution shares."""
     rows = corpus.author_rows().withColumn("affiliation", or_empty("affiliation")).fillna("", "initials")
-    places = parse_affiliations(rows.select("affiliation").distinct())
-    places = places.select("affiliation", F.concat("name_key", F.lit("|"), fold("country")).alias("institution"))
+    addresses = locate_addresses(rows.select("affiliation").distinct()).groupBy("affiliation")
+    places = addresses.agg(
+        F.min_by("institution_id", "address_no").alias("institution"),
+        F.collect_set("institution_id").alias("institutions"),
+    )
     names = rows.select(_SPELLING).distinct().withColumn("parts", _name()).select(
         *_SPELLING,
         F.xxhash64("parts").alias("name"),
         _shorter_forms(F.col("parts")).alias("shorter"),
-        F.xxhash64("parts.last", "parts.fore").alias("as_colleague"),
+        F.xxhash64("parts.last", F.left("parts.fore", F.lit(1))).alias("member"),
     )
     mentions = skew_join(skew_join(rows.select(_MENTION).distinct(), places, "affiliation"), names, _SPELLING)
     return mentions.withColumn("node", F.xxhash64("name", F.coalesce("institution", F.col("pmid").cast("string"))))
 
 
+def _colleagues(mentions: DataFrame) -> DataFrame:
+    """(pmid, member, colleague, holders): co-authors by last name and initial, and how many people's they are.
+
+    Only two names that meet on at least two papers can be a shared clue, and those are found without listing the
+    pairs of a large team.
+    """
+    seats = with_group_size(mentions.select("pmid", "member").distinct(), ["pmid"], "size")
+    seats = materialize(seats.where(F.col("size") > 1))
+    reach = seats.groupBy("member").agg(F.sum(F.col("size") - 1))
+    pairs = overlapping_pairs(gather(seats.select(F.col("pmid").alias("group"), "member")), 2)
+    for end in "ab":
+        pairs = skew_join(pairs, reach.toDF(end, f"reach_{end}"), end)
+    # Their joint papers are looked for among those of the one with fewer co-authors.
+    ends = F.when(F.col("reach_a") <= F.col("reach_b"), F.array("a", "b")).otherwise(F.array("b", "a"))
+    papers = skew_join(pairs.withColumn("member", ends[0]), seats, "member").withColumn("member", ends[1])
+    both_ways = F.stack(F.lit(2), "a", "b", "reach_b", "b", "a", "reach_a").alias("member", "colleague", "holders")
+    return skew_join(papers, seats, ["pmid", "member"], "left_semi").select("pmid", both_ways)
+
+
 def _clues(corpus: Corpus, mentions: DataFrame) -> DataFrame:
-    """(node, name, shorter, clue), with a hash for each clue of each mention."""
+    """Distinct (node, name, shorter, clue, weight). The weight is the clue's surprise, in thousandths of a nat."""
     holder = ["node", "name", "shorter"]
-    in_teams = with_group_size(mentions, ["pmid"], "size").where(F.col("size") <= LARGEST_TEAM)
-    teams = (
-        in_teams.groupBy("pmid")
-        .agg(F.collect_list(F.struct(*holder, "as_colleague")).alias("members"))
-        .select(F.inline("members"), F.col("members.as_colleague").alias("team"))
-    )
     topics = heading_sets(corpus.staged("mesh").where(is_major_topic()))
     subjects = corpus.citations(journal=or_null("journal")).dropna(subset="journal").join(topics, VERSION_KEY)
     addresses = F.regexp_extract_all(F.lower("affiliation"), F.lit(EMAIL_PATTERN), F.lit(0))
     sources = [
-        (mentions.dropna(subset="institution"), F.lit("institution"), F.array("institution")),
+        (mentions, F.lit("institution"), F.col("institutions")),
         (mentions.where(F.col("affiliation").contains("@")), F.lit("mail"), addresses),
-        (teams, F.lit("co-author"), F.array_remove("team", F.col("as_colleague"))),
-        (skew_join(in_teams, subjects, "pmid"), F.col("journal"), F.col("headings")),
+        (skew_join(mentions, subjects, "pmid"), F.col("journal"), F.col("headings")),
     ]
-    return union_all(
+    own = union_all(
         rows.withColumn("value", F.explode(values)).select(*holder, F.xxhash64(context, "value").alias("clue"))
         for rows, context, values in sources
     )
+    colleagues = skew_join(mentions, _colleagues(mentions), ["pmid", "member"])
+    colleagues = colleagues.select(*holder, F.col("colleague").alias("clue"), "holders").distinct()
+    population = LEAST_POPULATION + mentions.select("node").distinct().count()
+    weight = F.greatest(F.round(1000 * F.log(population / F.col("holders"))).cast("bigint"), F.lit(1))
+    counted = with_group_size(own.distinct(), ["clue"], "holders").union(colleagues)
+    return counted.select(*holder, "clue", weight.alias("weight"))
+
+
+def _same_person(clues: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Edges from nodes to the lowest namesake with one of their clues, where those clues together weigh enough."""
+    lowest = clues.groupBy("name", "clue").agg(F.min("node").alias("lowest"))
+    edges = skew_join(clues, lowest, ["name", "clue"]).where(F.col("node") != F.col("lowest"))
+    weighed = edges.groupBy("name", "node", "lowest").agg(F.sum("weight").alias("weight"))
+    needed = mentions.groupBy("name").agg((1000 * F.log(F.count_distinct("node") / ACCIDENT_RISK)).alias("needed"))
+    return skew_join(weighed, needed, "name").where(F.col("weight") >= F.col("needed")).select("node", "lowest")
 
 
 def _clear_winners(votes: DataFrame) -> DataFrame:
@@ -99,11 +135,11 @@ def _clear_winners(votes: DataFrame) -> DataFrame:
 
 
 def _fuller_names(clues: DataFrame) -> DataFrame:
-    """(node, fuller): the one group with a fuller form of the name that shares most clues."""
+    """(node, fuller): the one group with a fuller form of the name that shares most weight."""
     key = F.xxhash64("name", "clue").alias("key")
     offers = clues.withColumn("name", F.explode("shorter")).select(key, F.col("node").alias("fuller")).distinct()
-    shared = skew_join(offers, clues.select(key, "node").distinct(), "key")
-    votes = materialize(shared.groupBy("node", "fuller").count())
+    shared = skew_join(offers, clues.select(key, "node", "weight").distinct(), "key")
+    votes = materialize(shared.groupBy("node", "fuller").agg(F.sum("weight").alias("count")))
     # A candidate that itself joins a still fuller name passes its votes on, so that the two are not rivals.
     return _clear_winners(relabel(votes, _clear_winners(votes), "fuller"))
 
@@ -112,7 +148,7 @@ def disambiguate_authors(corpus: Corpus) -> DataFrame:
     """One row per distinct current mention of a named author, with ``person_id`` and that person's name and papers."""
     mentions = materialize(_mentions(corpus))
     clues = materialize(_clues(corpus, mentions))
-    groups = connected_components(link_by_key(clues, "node", ["name", "clue"]))
+    groups = connected_components(_same_person(clues, mentions))
     resolved = relabel(relabel(mentions, groups, "node"), _fuller_names(relabel(clues, groups, "node")), "node")
     resolved = materialize(resolved.select(*_MENTION, F.col("node").alias("person_id")))
     spelling = F.struct(F.length("fore_name"), F.concat_ws(", ", "last_name", or_null("fore_name")).alias("text"))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.functions.identifiers import parse_year
-from citeflow.functions.text import fold, is_filled, normalize_text, or_null
+from citeflow.functions.text import fold, is_filled, normalize_text, or_empty, or_null
 from citeflow.operators.corpus import Corpus
 from citeflow.operators.skew import skew_join, with_group_size
+from citeflow.session import local_frame
 from citeflow.storage.scratch import materialize
 
 EMAIL_PATTERN = r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+"
@@ -58,14 +61,40 @@ def _replaced(key: Column, table: dict[str, str]) -> Column:
     return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), key)
 
 
-def _parts(affiliation: str) -> Column:
-    """The comma-separated parts of the first address, without mail addresses, footnote marks and final stops."""
-    first = F.regexp_extract(affiliation, r"[^;]*\p{L}[^;]*", 0)
-    address = normalize_text(F.regexp_replace(first, rf"(?i)(electronic address|e-?mail):|{EMAIL_PATTERN}", " "))
+@cache
+def _listed_countries(spark: SparkSession) -> list[str]:
+    """The English names of the ISO 3166 countries, as Java has them, and those above."""
+    locale = getattr(spark._jvm, "java.util.Locale")
+    names = [locale("", code).getDisplayCountry(locale.ENGLISH) for code in locale.getISOCountries()]
+    return [*(name.replace("&", "and") for name in names), *COUNTRY_NAMES.values()]
+
+
+def _parts(address: Column) -> Column:
+    """The comma-separated parts of an address, without footnote marks and final stops."""
     parts = F.transform(F.split(address, ","), lambda part: F.regexp_replace(part, r"^[\d\W&&\P{L}]+|[ .]+$", ""))
     return F.array_remove(parts, "")
 
 
+def _addresses(affiliations: DataFrame) -> DataFrame:
+    """One row per address, with ``parts``. Between semicolons, mere units belong to the address beside them."""
+    text = normalize_text(F.regexp_replace("affiliation", rf"(?i)(electronic address|e-?mail):|{EMAIL_PATTERN}", " "))
+    addresses = F.filter(F.transform(F.split(text, ";"), _parts), lambda parts: F.size(parts) > 0)
+    whole = F.filter("addresses", lambda parts: F.exists(parts, lambda part: ~fold(part).rlike(UNIT_MARKER)))
+    return (
+        affiliations.withColumn("addresses", addresses)
+        .withColumn("addresses", F.when(F.size(whole) > 0, whole).otherwise(F.col("addresses")))
+        .select(*affiliations.columns, F.posexplode_outer("addresses").alias("address_no", "parts"))
+        .withColumn("address_no", F.coalesce("address_no", F.lit(0)) + 1)
+    )
+
+
+def _place(part: Column) -> Column:
+    """A part as the name of a town or country: without postcodes, and null for a unit or the code of a region."""
+    place = or_null(normalize_text(F.regexp_replace(part, r"(?<!\S)\S*\d\S*", "")))
+    is_other = place.rlike("^[A-Z]{2,3}$") | fold(place).rlike(UNIT_MARKER)
+    return F.coalesce(_replaced(fold(place), COUNTRY_NAMES), F.when(~is_other, place))
+
+
 def _weakness(part: Column) -> Column:
     """Ranks a folded part as the name of the institution; lower is better."""
     marked = [F.when(part.rlike(marker), rank) for rank, marker in enumerate(INSTITUTION_MARKERS)]
@@ -73,26 +102,52 @@ def _weakness(part: Column) -> Column:
     return 2 * F.coalesce(*marked, F.lit(unmarked)) + part.rlike(UNIT_MARKER).cast("int")
 
 
-def parse_affiliations(rows: DataFrame) -> DataFrame:
-    """Add what ``affiliation`` says by itself: name, city, country, and a name_key that all spellings share."""
+def _parsed(affiliations: DataFrame) -> DataFrame:
+    """Per address, what it says by itself: name, a name_key that all spellings share, and the places after it."""
     name_words = F.filter(F.split(fold("name"), " "), lambda word: ~word.isin(*FILLER_WORDS))
     name_key = F.array_join(F.transform(name_words, lambda word: F.coalesce(_replaced(word, ABBREVIATIONS), word)), " ")
-
-    def from_end(place: int) -> Column:
-        part = F.when(F.size("parts") - F.col("name_at") >= place, F.try_element_at("parts", F.lit(-place)))
-        return or_null(normalize_text(F.regexp_replace(part, r"(?<!\S)\S*\d\S*", "")))
-
+    places = F.array_compact(F.transform(F.slice("parts", F.col("name_at") + 1, F.size("parts")), _place))
     return (
-        rows.withColumn("parts", _parts("affiliation"))
+        _addresses(affiliations)
         .withColumn("ranks", F.transform("parts", lambda part: _weakness(fold(part))))
         .withColumn("name_at", F.array_position("ranks", F.array_min("ranks")).cast("int"))
-        .withColumns({"name": F.get("parts", F.col("name_at") - 1), "city": from_end(2), "country": from_end(1)})
+        .withColumns({"name": F.get("parts", F.col("name_at") - 1), "places": places})
         .withColumn("name_key", or_null(name_key))
-        .withColumn("country", F.coalesce(_replaced(fold("country"), COUNTRY_NAMES), "country"))
         .drop("parts", "ranks", "name_at")
     )
 
 
+def _countries(parsed: DataFrame) -> DataFrame:
+    """(place): the listed countries, and the places that follow a town at the end more often than not."""
+    places = parsed.where(F.size("places") > 1).select(F.size("places").alias("n"), F.posexplode("places"))
+    usage = places.groupBy(fold("col").alias("place")).agg(F.avg(F.expr("int(pos = n - 1)")).alias("at_end"))
+    listed = local_frame(parsed.sparkSession, zip(_listed_countries(parsed.sparkSession)), "name string")
+    return usage.where("at_end > 0.5").select("place").union(listed.select(fold("name"))).distinct()
+
+
+def locate_addresses(affiliations: DataFrame) -> DataFrame:
+    """One row per address of each distinct ``affiliation``: address_no, name, city, country and institution_id.
+
+    An institution is a name key within a country, so departments, spellings and mail addresses do not split it, and
+    namesakes abroad stay apart. An address without a country belongs to the only one in which its name is known
+    with that town, or else at all. Everything but address_no is null where the text names nothing.
+    """
+    parsed, last = materialize(_parsed(affiliations)), F.try_element_at("places", F.lit(-1))
+    countries = _countries(parsed).withColumn("is_country", F.lit(True))
+    city = F.when(F.col("is_country"), F.try_element_at("places", F.lit(-2))).otherwise(last)
+    placed = rows = materialize(
+        skew_join(parsed.withColumn("place", fold(last)), countries, "place", "left")
+        .withColumns({"city": city, "town": or_null(fold(city)), "country": F.when(F.col("is_country"), last)})
+        .withColumn("place", F.when(F.col("is_country"), F.col("place")))
+    )
+    only_country = F.when(F.min("place") == F.max("place"), F.min("place")).alias("home")
+    for keys in (["name_key", "town"], ["name_key"]):
+        joined = skew_join(rows, placed.groupBy(keys).agg(only_country), keys, "left")
+        rows = joined.withColumn("place", F.coalesce("place", "home")).drop("home")
+    identity = F.md5(F.concat("name_key", F.lit("|"), or_empty("place"))).alias("institution_id")
+    return rows.select(*affiliations.columns, "address_no", "name", "city", "country", identity)
+
+
 def _most_used(rows: DataFrame, column: str) -> DataFrame:
     """Per institution, the value of a column that most mentions use; ties go to the lowest."""
     counted = rows.dropna(subset=column).groupBy("institution_id", column).agg(F.sum("n_mentions").alias("n"))
@@ -100,22 +155,16 @@ def _most_used(rows: DataFrame, column: str) -> DataFrame:
 
 
 def resolve_institutions(corpus: Corpus) -> DataFrame:
-    """One row per distinct current affiliation: its mentions, its city, and its institution's id, name and country.
+    """Per address of each distinct current affiliation: its mentions, its city, and its institution and country.
 
-    An institution is a name key within a country, so departments, spellings and mail addresses do not split it, and
-    namesakes abroad stay apart. An affiliation without a country takes its name's, if that is known in only one.
-    Names are spelled as most mentions spell them. The columns are null where the text names nothing.
+    Institutions are those of ``locate_addresses``, spelled as most mentions spell them.
     """
     mentions = corpus.current("authors").where(is_filled("affiliation"))
-    parsed = materialize(parse_affiliations(mentions.groupBy("affiliation").agg(F.count("*").alias("n_mentions"))))
-    country_key = or_null(fold("country"))
-    only_country = F.when(F.min(country_key) == F.max(country_key), F.min(country_key))
-    homes = parsed.groupBy("name_key").agg(only_country.alias("home"))
-    identity = F.concat("name_key", F.lit("|"), F.coalesce(country_key, "home", F.lit("")))
-    placed = materialize(skew_join(parsed, homes, "name_key", "left").withColumn("institution_id", F.md5(identity)))
+    placed = materialize(locate_addresses(mentions.groupBy("affiliation").agg(F.count("*").alias("n_mentions"))))
     spelled = _most_used(placed, "name").join(_most_used(placed, "country"), "institution_id", "left")
-    return skew_join(placed.drop("name", "country"), spelled, "institution_id", "left").select(
-        "affiliation", "institution_id", F.col("name").alias("institution"), "city", "country", "n_mentions"
+    resolved = skew_join(placed.drop("name", "country"), spelled, "institution_id", "left")
+    return resolved.withColumnRenamed("name", "institution").select(
+        "affiliation", "address_no", "institution_id", "institution", "city", "country", "n_mentions"
     )
 
 

@@ -1,6 +1,8 @@
 """Resolving institutions and persons. All names, places and mail addresses here are made up for the tests."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
+from math import comb
 
 from citeflow.analytics import queries
 from citeflow.analytics.disambiguation import disambiguate_authors
@@ -19,7 +21,13 @@ RESOLVED = {
     "The University of Alder": ("The University of Alder", None, None),
     "The Birch Hosp.": ("Birch Hospital", None, "Eastland"),
     "University of Alder, Fern, Eastland": ("University of Alder", "Fern", "Eastland"),
-    f"{BIRCH}; {CEDAR}": ("Birch Hospital", "Elmford", "Eastland"),
+    f"{BIRCH}; {CEDAR}": ("Birch Hospital", "Elmford", "Eastland", "Cedar Institute", "Ashby", "Westland"),
+    "Department of Botany; Maple University, Oakton, USA": ("Maple University", "Oakton", "United States"),
+    "Alder University, Oakton": ("Alder University", "Oakton", "United States"),
+    "Department of Moss, Alder University, Oakton, MA 02115": ("Alder University", "Oakton", "United States"),
+    "Department of Moss, Alder University, Oakton, MA, USA": ("Alder University", "Oakton", "United States"),
+    "Alder University, Norway": ("Alder University", None, "Norway"),
+    "Rowan College, Thornby": ("Rowan College", "Thornby", None),
     "Division of Bark, Larchworks, Ashby, England": ("Larchworks", "Ashby", "United Kingdom"),
     "a@b.example": (None, None, None),
     " ; ": (None, None, None),
@@ -47,15 +55,18 @@ PERSONS = [
 
 def test_spellings_of_an_institution_meet(spark):
     corpus = corpus_of(spark, authors=[{"pmid": 1, "affiliation": text} for text in RESOLVED])
-    rows = resolve_institutions(corpus).collect()
-    assert {row.affiliation: (row.institution, row.city, row.country) for row in rows} == RESOLVED
+    rows, found = resolve_institutions(corpus).orderBy("address_no").collect(), defaultdict(tuple)
+    for row in rows:
+        found[row.affiliation] += row.institution, row.city, row.country
+    assert found == RESOLVED
     assert len({row.institution_id for row in rows}) == len({(row.institution, row.country) for row in rows})
 
 
 def test_a_paper_counts_once_per_institution(spark):
-    mentions = [(1, ALDER), (1, "University of Alder"), (1, BIRCH), (2, ALDER), (3, "")]
+    mentions = [(1, ALDER), (1, "University of Alder"), (1, BIRCH), (2, ALDER), (3, ""), (4, f"{BIRCH}; {CEDAR}")]
     corpus = corpus_of(spark, authors=[{"pmid": p, "affiliation": text, "pub_year": "2020"} for p, text in mentions])
-    expected = [("University of Alder", "United States", 2020, 2, 1), ("Birch Hospital", "Eastland", 2020, 1, 1)]
+    expected = [("University of Alder", "United States", 2020, 2, 1), ("Birch Hospital", "Eastland", 2020, 2, 2)]
+    expected += [("Cedar Institute", "Westland", 2020, 1, 1)]
     assert_rows(institution_output(corpus).drop("institution_id"), expected)
 
 
@@ -69,10 +80,47 @@ def test_name_variants_meet_and_namesakes_stay_apart(spark):
     assert sorted(map(sorted, found.values())) == sorted(PERSONS)
 
 
+def test_teams_of_any_size_give_clues(spark):
+    authors, topics = [], []
+    for size in (25, 26, 200):
+        same_team, same_subject = (10 * size, 10 * size + 1), (10 * size + 2, 10 * size + 3)
+        authors += [{"pmid": pmid, "last_name": f"Team{size}x{n}"} for pmid in same_team for n in range(size)]
+        authors += [{"pmid": pmid, "last_name": f"Once{pmid}x{n}"} for pmid in same_subject for n in range(size - 1)]
+        authors += [{"pmid": pmid, "last_name": f"Twice{size}"} for pmid in same_subject]
+        topics += [{"pmid": pmid, "mesh": f"D{size}x{n}", "mesh_major": "Y"} for pmid in same_subject for n in range(3)]
+    info = [{"pmid": pmid, "journal": "J"} for pmid in {row["pmid"] for row in topics}]
+    rows = disambiguate_authors(corpus_of(spark, authors=authors, info=info, mesh=topics)).collect()
+    assert all(row.n_papers == (1 if row.last_name.startswith("Once") else 2) for row in rows)
+
+
+def test_common_namesakes_are_told_apart(spark):
+    """A hundred labs of eight. Half of all people share twelve names, and a third of the mentions name no place."""
+    chance, authors, info, mesh, truth = random.Random(0), [], [], [], {}
+    for lab in range(100):
+        names = [*(f"Common{n}" for n in chance.sample(range(12), 4)), *(f"Rare{lab}x{n}" for n in range(4))]
+        subjects = chance.sample(range(60), 3)
+        for pmid in range(10 * lab, 10 * lab + 10):
+            info.append({"pmid": pmid, "journal": f"J{chance.choice(subjects) % 8}"})
+            mesh += [{"pmid": pmid, "mesh": f"D{code}", "mesh_major": "Y"} for code in (0, chance.choice(subjects))]
+            for name in chance.sample(names, 5):
+                place = chance.choice([f"Place{lab} University", f"Place{lab} Hospital", ""])
+                authors.append({"pmid": pmid, "last_name": name, "fore_name": "Kim", "affiliation": place})
+                truth[pmid, name] = lab, name
+    rows = disambiguate_authors(corpus_of(spark, authors=authors, info=info, mesh=mesh)).collect()
+
+    def pairs(key) -> int:
+        return sum(comb(n, 2) for n in Counter(map(key, rows)).values())
+
+    right = pairs(lambda row: (row.person_id, truth[row[:2]]))
+    precision, recall = right / pairs(lambda row: row.person_id), right / pairs(lambda row: truth[row[:2]])
+    assert precision > 0.95 and recall > 0.8, (precision, recall)
+
+
 def test_every_affiliation_is_resolved_once(spark, data_dir, duck):
     current = "staged_authors SEMI JOIN versions USING (pmid, section_no)"
     expected = ask(duck, f"SELECT affiliation, count(*) FROM {current} WHERE affiliation <> '' GROUP BY affiliation")
-    assert_rows(queries.resolve_institutions(spark, data_dir).select("affiliation", "n_mentions"), expected)
+    resolved = queries.resolve_institutions(spark, data_dir)
+    assert_rows(resolved.where("address_no = 1").select("affiliation", "n_mentions"), expected)
 
 
 def test_every_mention_gets_one_person(spark, data_dir, duck):
