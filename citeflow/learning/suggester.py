@@ -21,9 +21,9 @@ from citeflow.storage.scratch import materialize, materialize_measured
 
 SUGGESTIONS = 5
 
-# A word keeps its strongest associations, this many at most. They must exceed chance by two standard deviations.
-LABELS_PER_WORD = 10
+# A word votes for every label that it makes more likely by this many standard deviations, and by this much.
 SIGNIFICANCE = 2
+MIN_GAIN = 0.02
 
 # Each word counts as seen this many more times with no effect, which keeps rare words from weighing much.
 SMOOTHING = 5
@@ -59,10 +59,10 @@ def train_suggester(training: DataFrame) -> DataFrame:
 
     expected = F.col("n_word") * (F.col("n_label") / n_texts)
     excess = F.col("count") - expected
-    significant = together.where(excess > SIGNIFICANCE * F.sqrt(expected))
-    associations = significant.select("word", "label", _weight(excess / (F.col("n_word") + SMOOTHING)))
+    gain = excess / (F.col("n_word") + SMOOTHING)
+    telling = together.where((excess > SIGNIFICANCE * F.sqrt(expected)) & (gain >= MIN_GAIN))
     prior = _strongest(per_label.withColumn("word", F.lit(PRIOR_WORD)), "word", "n_label", SUGGESTIONS)
-    votes = _strongest(associations, "word", "weight", LABELS_PER_WORD).drop("rank")
+    votes = telling.select("word", "label", _weight(gain))
     return votes.union(prior.select("word", "label", _weight(F.col("n_label") / n_texts)))
 
 

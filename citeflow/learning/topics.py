@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, ElementwiseProduct
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeflow.functions.text import is_filled
 from citeflow.learning.examples import PRIOR_WORD, with_words
 from citeflow.operators.corpus import Corpus
-from citeflow.session import local_frame
+from citeflow.operators.skew import skew_join
 from citeflow.storage.commits import CommitLog
 from citeflow.storage.files import unique_name
 from citeflow.storage.outputs import current_path
 from citeflow.storage.scratch import materialize, materialize_measured
 
-# The model's words: the most widespread ones that are in at least two texts and at most this share of them.
-VOCABULARY_SIZE = 30_000
-MAX_TEXT_SHARE = 0.15
+# Every word is hashed to one of this many features, which fixes the size of the model.
+N_FEATURES = 1 << 16
 
 # The prior word's small weight gives a direction even to a text without known words, which cosine distance needs.
 _PRIOR_WEIGHT = 1e-3
@@ -29,43 +27,37 @@ _PRIOR_WEIGHT = 1e-3
 TELLING_WORDS = 10
 
 
-def _word_weights(texts: DataFrame, n_texts: int) -> dict[str, float]:
-    """The vocabulary, with each word's inverse document frequency."""
-    spread = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    useful = spread.where(F.col("count").between(2, MAX_TEXT_SHARE * n_texts))
-    kept = useful.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()
-    return {PRIOR_WORD: _PRIOR_WEIGHT, **{word: float(np.log(n_texts / count)) for word, count in kept}}
-
-
-def train_topics(texts: DataFrame, n_texts: int, n_topics: int, seed: int = 1) -> PipelineModel:
+def train_topics(texts: DataFrame, n_topics: int, seed: int = 1) -> PipelineModel:
     """Fit a model that adds ``topic_id`` to rows with ``words``."""
-    weights = _word_weights(texts, n_texts)
-    vocabulary = local_frame(texts.sparkSession, [(list(weights),)], "words array<string>")
-    presence = CountVectorizer(inputCol="words", outputCol="present").fit(vocabulary)
-    scale = Vectors.dense([weights[word] for word in presence.vocabulary])
-    features = [presence, ElementwiseProduct(scalingVec=scale, inputCol="present", outputCol="features")]
+    presence = HashingTF(numFeatures=N_FEATURES, binary=True, inputCol="words", outputCol="present")
+    # A feature of one text alone links it to no other, and so gets no weight.
+    scale = IDF(minDocFreq=2, inputCol="present").fit(presence.transform(texts)).idf.toArray().copy()
+    scale[presence.indexOf(PRIOR_WORD)] = _PRIOR_WEIGHT
+    features = [presence, ElementwiseProduct(scalingVec=Vectors.dense(scale), inputCol="present", outputCol="features")]
     # Short texts are nearly orthogonal, and the default start would average most of them into one dominant centre.
     kmeans = KMeans(k=n_topics, distanceMeasure="cosine", initMode="random", seed=seed, predictionCol="topic_id")
     return PipelineModel([*features, kmeans.fit(PipelineModel(features).transform(texts))])
 
 
-def telling_words(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """(topic_id, word_no, word): the words in which each topic's centre most exceeds the mean of all centres."""
-    vocabulary, centres = model.stages[0].vocabulary, np.array(model.stages[-1].clusterCenters())
-    rows = [
-        (topic, number, vocabulary[1 + place])
-        for topic, excess in enumerate(centres - centres.mean(axis=0))
-        for number, place in enumerate(np.argsort(-excess[1:])[:TELLING_WORDS], start=1)
-    ]
-    return local_frame(spark, rows, "topic_id int, word_no int, word string")
+def telling_words(texts: DataFrame, model: PipelineModel) -> DataFrame:
+    """(topic_id, word_no, word): of all words, those that are most significantly common in each topic."""
+    words = model.transform(texts).select("topic_id", F.explode("words").alias("word"))
+    counts = materialize(words.groupBy("topic_id", "word").count())
+    totals = counts.groupBy("word").agg(F.sum("count").alias("total"))
+    shares = skew_join(counts, totals, "word").withColumn("share", F.col("count") / F.col("total"))
+    sizes = shares.where(F.col("word") == PRIOR_WORD).select("topic_id", F.col("share").alias("expected"))
+    evidence = F.col("count") * (F.log(F.col("share") / F.col("expected")) - 1) + F.col("total") * F.col("expected")
+    rank = F.row_number().over(Window.partitionBy("topic_id").orderBy(evidence.desc(), "word"))
+    common = shares.join(sizes, "topic_id").where(F.col("share") > F.col("expected"))
+    return common.select("topic_id", rank.alias("word_no"), "word").where(F.col("word_no") <= TELLING_WORDS)
 
 
-def store_topics(spark: SparkSession, model: PipelineModel, model_dir: str) -> None:
+def store_topics(texts: DataFrame, model: PipelineModel, model_dir: str) -> None:
     """Replace the model at ``model_dir`` and its table of telling words, together."""
     run = unique_name()
     model.save(f"{model_dir}/{run}/model")
-    telling_words(spark, model).write.parquet(f"{model_dir}/{run}/words")
-    CommitLog(spark, model_dir).append({"run": run})
+    telling_words(texts, model).write.parquet(f"{model_dir}/{run}/words")
+    CommitLog(texts.sparkSession, model_dir).append({"run": run})
 
 
 def read_topic_words(spark: SparkSession, model_dir: str) -> DataFrame:
@@ -89,5 +81,5 @@ def cluster_abstract_topics(corpus: Corpus, model_dir: str, n_topics: int = 20)
     distinct, totals = materialize_measured(texts.select("words").distinct(), n=F.count("*"))
     if not totals["n"]:
         return texts.select("pmid", F.lit(0).alias("topic_id"))
-    store_topics(texts.sparkSession, train_topics(distinct, totals["n"], n_topics), model_dir)
+    store_topics(distinct, train_topics(distinct, n_topics), model_dir)
     return assign_topics(texts, model_dir)

@@ -8,8 +8,8 @@ import pytest
 
 from citeflow.learning import queries
 from citeflow.learning.classifier import TRIAL_REPORT, classify_trial_reports
-from citeflow.learning.examples import read_quality, with_words
-from citeflow.learning.suggester import suggest_journals
+from citeflow.learning.examples import PRIOR_WORD, read_quality, with_words
+from citeflow.learning.suggester import suggest_journals, train_suggester
 from citeflow.learning.topics import assign_topics, cluster_abstract_topics, read_topic_words
 from citeflow.session import local_frame
 from tests.support.builders import corpus_of
@@ -107,3 +107,18 @@ def test_topics_follow_subject_matter(spark, data_dir, duck, texts, tmp_path):
 
 def test_a_single_wordless_abstract_gets_a_topic(spark, tmp_path):
     assert_rows(cluster_abstract_topics(corpus_of(spark, info=[{"pmid": 1, "abstract": "?"}]), str(tmp_path)), [(1, 0)])
+
+
+def test_no_word_is_too_rare_to_shape_a_topic(spark, tmp_path):
+    common = " ".join(f"common{n}" for n in range(31_000))
+    rare = [" ".join(f"rare{kind}x{n}" for n in range(100)) for kind in range(2)]
+    rows = [{"pmid": pmid, "abstract": f"{common} {rare[pmid % 2]} own{pmid}"} for pmid in range(6)]
+    topics = dict(cluster_abstract_topics(corpus_of(spark, info=rows), str(tmp_path), n_topics=4).collect())
+    assert not {topics[pmid] for pmid in (0, 2, 4)} & {topics[pmid] for pmid in (1, 3, 5)}
+    assert {"rare0", "rare1"} <= {row.word[:5] for row in read_topic_words(spark, str(tmp_path)).collect()}
+
+
+def test_a_word_votes_for_every_label_that_it_tells_of(spark):
+    rows = [([PRIOR_WORD, "moss"], [f"L{n % 15}"]) for n in range(150)] + [([PRIOR_WORD], ["other"])] * 2_000
+    model = train_suggester(local_frame(spark, rows, "words array<string>, labels array<string>"))
+    assert model.where("word = 'moss'").count() == 15
