@@ -5,7 +5,7 @@ Many requests may ask for one key. Each key is therefore resolved once, and the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.functions.identifiers import numeric_id, parse_year
@@ -20,6 +20,8 @@ from citeflow.storage.scratch import materialize
 
 KEY = ["key_kind", "key_value"]
 
+_SHORT_LIST = 200
+
 
 def lookup(table: DataFrame, column: str, keys: DataFrame | list) -> DataFrame:
     """The rows of any table whose ``column`` is among ``keys``: a one-column DataFrame, or a short list.
@@ -31,6 +33,17 @@ def lookup(table: DataFrame, column: str, keys: DataFrame | list) -> DataFrame:
     return table.where(F.col(column).isin(keys))
 
 
+def rows_like(table: DataFrame, batch: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of a large table that agree in some columns with any row of a stored batch.
+
+    If the first column has few values in the batch, they are also pushed into the scan, so that a table in that
+    order is hardly read.
+    """
+    values = [row[0] for row in batch.select(columns[0]).dropna().distinct().take(_SHORT_LIST + 1)]
+    scanned = lookup(table, columns[0], values) if len(values) <= _SHORT_LIST else table
+    return skew_join(scanned, batch.select(columns), columns, "left_semi")
+
+
 def requested_keys(requests: DataFrame, *kinds: str) -> DataFrame:
     """The distinct non-empty (key_kind, key_value) that requests of the given kinds ask for."""
     return requests.where(F.col("key_kind").isin(*kinds) & is_filled("key_value")).select(KEY).distinct()
@@ -41,11 +54,16 @@ def _pmid_requests(requests: DataFrame) -> DataFrame:
     return asked.select("request_id", numeric_id("key_value").alias("pmid")).distinct()
 
 
-def _narrowed(corpus: Corpus, column: str, keys: DataFrame) -> Corpus:
+def narrowed(corpus: Corpus, column: str, keys: DataFrame) -> Corpus:
     """The corpus of the requested citations. Their versions are stored, so that Spark can tell if they are few."""
     return Corpus(corpus.staged, materialize(lookup(corpus.versions, column, keys)))
 
 
+def citations_among(corpus: Corpus, pmids: DataFrame, **values: Column) -> DataFrame:
+    """``values`` of the citations with some pmids. The rows of all others are left behind before any text moves."""
+    return first_lines(narrowed(corpus, "pmid", pmids).current("info"), **values)
+
+
 def _rows_by_key(rows: DataFrame, requests: DataFrame, *kinds: str) -> DataFrame:
     """Each row once for every requested key that it has in the column named like the key's kind."""
     keys = F.create_map(*[value for kind in kinds for value in (F.lit(kind), F.col(kind))])
@@ -56,7 +74,7 @@ def _rows_by_key(rows: DataFrame, requests: DataFrame, *kinds: str) -> DataFrame
 def lookup_citations(corpus: Corpus, requests: DataFrame) -> DataFrame:
     """Per pmid request, the whole current citation with its sorted lists; all null if there is no such citation."""
     asked = _pmid_requests(requests)
-    wanted = _narrowed(corpus, "pmid", asked.select("pmid"))
+    wanted = narrowed(corpus, "pmid", asked.select("pmid"))
     lists = {"headings": "mesh", "pub_types": "pub_type", "accessions": "acc", "alt_ids": "alt"}
     sources = [corpus.staged(table) for table in ("mesh", "types", "accessions")] + [unpivot_ids(corpus.staged("ids"))]
     values = current_rows(union_all(sources), wanted.versions).groupBy(VERSION_KEY)
@@ -86,8 +104,8 @@ def lookup_alt_ids(corpus: Corpus, requests: DataFrame) -> DataFrame:
 def lookup_accessions(corpus: Corpus, requests: DataFrame) -> DataFrame:
     """Per requested accession or bank, the papers that report it, with their title and year."""
     rows = corpus.current("accessions").where(is_filled("acc"))
-    matches = _rows_by_key(rows, requests, "acc", "bank").select(*KEY, "pmid", "acc").distinct()
-    papers = corpus.citations(title=or_null("title"), pub_year=parse_year("pub_year"))
+    matches = materialize(_rows_by_key(rows, requests, "acc", "bank").select(*KEY, "pmid", "acc").distinct())
+    papers = citations_among(corpus, matches.select("pmid"), title=or_null("title"), pub_year=parse_year("pub_year"))
     return skew_join(matches, papers, "pmid", "left").select(*KEY, "pmid", "acc", "title", "pub_year")
 
 
@@ -104,12 +122,14 @@ def lookup_headings(corpus: Corpus, requests: DataFrame) -> DataFrame:
 def lookup_archive_numbers(corpus: Corpus, requests: DataFrame) -> DataFrame:
     """The heading rows of the citations whose archive number was requested."""
     numbers = requests.where(F.col("key_kind") == "pmcid").select(numeric_id("key_value"))
-    return snapshot_table(_narrowed(corpus, "pmcid", numbers), "mesh").select("pmcid", "pmid", *STAGED_FIELDS["mesh"])
+    return snapshot_table(narrowed(corpus, "pmcid", numbers), "mesh").select("pmcid", "pmid", *STAGED_FIELDS["mesh"])
 
 
 def lookup_abstracts(index: DataFrame, requests: DataFrame) -> DataFrame:
     """Per pmid request, the abstract that the index holds, or null."""
-    return skew_join(_pmid_requests(requests), index, "pmid", "left").select("request_id", "pmid", "abstract")
+    asked = _pmid_requests(requests)
+    found = skew_join(index, materialize(asked.select("pmid").distinct()), "pmid", "left_semi")
+    return skew_join(asked, found, "pmid", "left").select("request_id", "pmid", "abstract")
 
 
 def known_keys(corpus: Corpus) -> DataFrame:
@@ -129,6 +149,6 @@ def request_hits(known: DataFrame, requests: DataFrame) -> DataFrame:
     """Add ``is_hit`` to requests: whether their key is among the ``known_keys``."""
     key = F.when(F.col("key_kind") == "pmid", numeric_id("key_value").cast("string")).otherwise(F.col("key_value"))
     asked = requests.withColumn("key", key)
-    found = skew_join(known, asked.select(known.columns).distinct(), known.columns, "left_semi").distinct()
+    found = rows_like(known, asked, ["key", "key_kind"]).distinct()
     answered = skew_join(asked, found.withColumn("found", F.lit(True)), known.columns, "left")
     return answered.select(*requests.columns, F.col("found").isNotNull().alias("is_hit"))

@@ -21,11 +21,12 @@ RELEASE_GLOB = "cite*n*.xml.gz"
 
 @dataclass(frozen=True)
 class FeedFile:
-    """A landed file. ``uri`` is its path as a scan reports it, and ``size`` its bytes on disk."""
+    """A landed file: its ``uri`` as a scan reports it, its bytes on disk, and its last change in milliseconds."""
 
     path: str
     uri: str
     size: int
+    modified: int
 
     @property
     def folder(self) -> str:
@@ -67,13 +68,13 @@ def list_feed(spark: SparkSession, feed_dir: str) -> list[FeedFile]:
     if not files.exists(feed_dir):
         raise FileNotFoundError(f"no feed at {feed_dir}")
     entries = [entry for folder in FEED_FOLDERS for entry in files.list(f"{feed_dir}/{folder}")]
-    return [FeedFile(entry.path, entry.uri, entry.size) for entry in entries if not entry.is_folder]
+    return [FeedFile(entry.path, entry.uri, entry.size, entry.modified) for entry in entries if not entry.is_folder]
 
 
 def describe_files(spark: SparkSession, paths: Iterable[str]) -> list[FeedFile]:
     """The given files, each once, in the given order."""
     entries = dict.fromkeys(map(Files(spark).describe, paths))
-    return [FeedFile(entry.path, entry.uri, entry.size) for entry in entries]
+    return [FeedFile(entry.path, entry.uri, entry.size, entry.modified) for entry in entries]
 
 
 def release_files(files: Iterable[FeedFile], glob: str = RELEASE_GLOB) -> list[FeedFile]:

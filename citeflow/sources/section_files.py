@@ -27,7 +27,7 @@ FILE_NAMES = {
     "accessions": "pub-acc.txt.gz",
 }
 
-# A very large table is a folder of that name, holding numbered parts.
+# In staging that is written in parts, a table is a folder of that name, holding numbered parts.
 PART_NAME = "part-{:05d}.txt.gz"
 
 _SECTION_FILE = r"/([0-9]{1,9})/([^/]+)"

@@ -5,13 +5,18 @@ pieces of a very large file can be spread over the cluster and no file is ever h
 first piece opens the root element, its last one closes it and every piece parses.
 
 Legal XML can defeat the cutting, for example with an end tag inside a comment or with entities that the prolog
-declares. Such a file is noticed and streamed through a single parser instead, which has the last word.
+declares. Such a file is noticed and streamed through a single parser instead, which has the last word. A file
+whose records use a namespace prefix of its root is parsed in pieces again, with the root's declarations.
 """
 
 from __future__ import annotations
 
+import gzip
+import io
 import logging
 import math
+import zlib
+from codecs import BOM_UTF8
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -26,10 +31,10 @@ from pyspark.sql.types import StructType
 
 from citeflow.functions.record import record_pmid, record_shape
 from citeflow.functions.xml import Field
-from citeflow.session import local_frame, union_all
+from citeflow.session import concurrently, local_frame, union_all
 from citeflow.sources import xml_pieces
 from citeflow.sources.feed import FeedFile, list_feed
-from citeflow.storage.files import literal_path
+from citeflow.storage.files import Files, literal_path
 from citeflow.storage.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -93,6 +98,7 @@ def _block_summaries(parsed: DataFrame) -> dict[str, list[Row]]:
         F.max(F.when(F.col("opens"), position)).alias("opens_at"),
         F.min(F.when(F.col("closes"), position)).alias("closes_at"),
         F.min(F.when(F.col("fault").isNotNull(), F.struct(position, "fault", "certain"))).alias("problem"),
+        F.max("prefixes").alias("prefixes"),
     )
     blocks = defaultdict(list)
     for row in sorted(summaries.collect(), key=lambda row: row.block):
@@ -124,11 +130,15 @@ def _verdict(blocks: list[Row]) -> tuple[bool, str | None]:
 
 
 class _Pass(NamedTuple):
-    """What one pass over some files found. ``shifts`` has the sound ones; those in neither mapping are undecided."""
+    """What one pass over some files found. ``shifts`` has the sound ones and ``faults`` the others that it decided.
+
+    ``prefixes`` has, by URI, the root's declarations for the files that may have failed only for lack of them.
+    """
 
     parsed: DataFrame
     shifts: dict[FeedFile, dict[int, int]]
     faults: dict[FeedFile, str]
+    prefixes: dict[str, bytes]
 
 
 def _parse(pieces: DataFrame, parser: Callable, shape: Field, path: str) -> DataFrame:
@@ -136,12 +146,30 @@ def _parse(pieces: DataFrame, parser: Callable, shape: Field, path: str) -> Data
     return materialize(pieces.mapInArrow(partial(parser, shape=shape, schema=to_arrow_schema(schema)), schema), path)
 
 
-def _parse_in_pieces(spark: SparkSession, files: Sequence[FeedFile], shape: Field, path: str) -> _Pass:
-    found = _Pass(_parse(_balanced_pieces(spark, files), xml_pieces.parse_pieces, shape, path), {}, {})
-    blocks = _block_summaries(found.parsed)
+def _ending_in_record_end(spark: SparkSession, files: Sequence[FeedFile]) -> set[str]:
+    """The URIs of the files whose very last bytes are a record's end tag, which only another cut can show."""
+    at_end = F.max_by(F.endswith("piece", F.lit(xml_pieces.RECORD_END)), F.struct("block", "position"))
+    endings = _read_pieces(spark, files, _SECOND_SEPARATOR).groupBy("uri").agg(at_end.alias("at_end"))
+    return {row.uri for row in endings.where("at_end").collect()}
+
+
+def _parse_in_pieces(
+    spark: SparkSession, files: Sequence[FeedFile], shape: Field, path: str, prefixes: dict[str, bytes]
+) -> _Pass:
+    parser = partial(xml_pieces.parse_pieces, prefixes=prefixes)
+    jobs = [
+        partial(_parse, _balanced_pieces(spark, files), parser, shape, path),
+        partial(_ending_in_record_end, spark, files),
+    ]
+    parsed, with_hidden_tag = concurrently(spark, lambda job: job(), jobs)
+    found, blocks = _Pass(parsed, {}, {}, {}), _block_summaries(parsed)
     for file in files:
         settled, fault = _verdict(blocks[file.uri])
-        if settled and fault:
+        if settled and not fault and file.uri in with_hidden_tag:
+            fault = "an end tag after the end of the document"
+        if fault and blocks[file.uri] and blocks[file.uri][0].prefixes and file.uri not in prefixes:
+            found.prefixes[file.uri] = bytes(blocks[file.uri][0].prefixes)
+        elif settled and fault:
             found.faults[file] = fault
         elif settled:
             found.shifts[file] = _shifts(blocks[file.uri])
@@ -151,7 +179,8 @@ def _parse_in_pieces(spark: SparkSession, files: Sequence[FeedFile], shape: Fiel
 def _parse_whole(spark: SparkSession, files: Sequence[FeedFile], shape: Field, path: str) -> _Pass:
     pieces = _read_pieces(spark, files, _SECOND_SEPARATOR)
     in_order = pieces.repartition(len(files), "uri").sortWithinPartitions("uri", "block", "position")
-    found = _Pass(_parse(in_order, partial(xml_pieces.parse_files, separator=_SECOND_SEPARATOR), shape, path), {}, {})
+    parser = partial(xml_pieces.parse_files, separator=_SECOND_SEPARATOR)
+    found = _Pass(_parse(in_order, parser, shape, path), {}, {}, {})
     verdicts = dict(found.parsed.where("closes").select("uri", "fault").collect())
     for file in files:
         if fault := verdicts.get(file.uri, "the file cannot be unpacked"):
@@ -203,8 +232,11 @@ def scan_files(spark: SparkSession, files: Iterable[FeedFile], fields: Iterable[
     """
     files, shape = list(dict.fromkeys(files)), record_shape(fields)
     with scratch_folder(spark, "scan") as work:
-        passes = [first := _parse_in_pieces(spark, files, shape, f"{work}/pieces")]
-        if undecided := [file for file in files if file not in first.shifts and file not in first.faults]:
+        passes = [first := _parse_in_pieces(spark, files, shape, f"{work}/pieces", {})]
+        if prefixed := [file for file in files if file.uri in first.prefixes]:
+            passes.append(_parse_in_pieces(spark, prefixed, shape, f"{work}/prefixed", first.prefixes))
+        decided = {file for found in passes for file in (*found.shifts, *found.faults)}
+        if undecided := [file for file in files if file not in decided]:
             passes.append(_parse_whole(spark, undecided, shape, f"{work}/whole"))
         scan = FeedScan(files, passes)
         for file, fault in scan.quarantined.items():
@@ -212,19 +244,30 @@ def scan_files(spark: SparkSession, files: Iterable[FeedFile], fields: Iterable[
         yield scan
 
 
+def _has_byte_order_mark(system: Files, file: FeedFile) -> bool:
+    head = system.read(file.path, 1 << 16)
+    try:
+        return (gzip.open(io.BytesIO(head)).read1(len(BOM_UTF8)) if file.is_packed else head).startswith(BOM_UTF8)
+    except (OSError, EOFError, zlib.error):
+        return False
+
+
 def text_sizes(spark: SparkSession, files: Sequence[FeedFile]) -> DataFrame:
     """(uri, text_bytes): how much text each file unpacks to. Files without any have no row.
 
     A cut hides a separator at the very end of a file. No file ends with two different ones, so of two cuts the
-    longer is right.
+    longer is right. Both hide a byte order mark, so that is looked for in the first bytes of each file.
     """
+    system = Files(spark)
+    has_mark = F.col("uri").isin([file.uri for file in files if _has_byte_order_mark(system, file)])
     sizes = [
         _read_pieces(spark, files, separator)
         .groupBy("uri")
         .agg((F.sum(F.length("piece") + len(separator)) - len(separator)).alias("text_bytes"))
         for separator in (xml_pieces.RECORD_END, _SECOND_SEPARATOR)
     ]
-    return union_all(sizes).groupBy("uri").agg(F.max("text_bytes").alias("text_bytes"))
+    total = F.max("text_bytes") + F.when(has_mark, len(BOM_UTF8)).otherwise(0)
+    return union_all(sizes).groupBy("uri").agg(total.alias("text_bytes"))
 
 
 def scan_citations(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
@@ -25,35 +25,45 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SET_START, SET_END = f"<{SET_ELEMENT}".encode(), f"</{SET_ELEMENT}".encode()
 RECORD_END = f"</{RECORD_ELEMENT}>".encode()
 
-# Things in a prolog that change the meaning of later records: declarations, namespaces, another encoding.
-_FAR_REACHING = re.compile(rb"""\[|xmlns|encoding\s*=\s*["'](?!utf-8["'])""", re.IGNORECASE)
+# Things in a prolog that change the meaning of later records: declarations, a default namespace, another encoding.
+_FAR_REACHING = re.compile(rb"""\[|xmlns(?!:)|encoding\s*=\s*["'](?!utf-8["'])""", re.IGNORECASE)
+_PREFIX_DECLARATION = re.compile(rb"""\sxmlns:[\w.-]+\s*=\s*(?:"[^"]*"|'[^']*')""")
 
 # Besides ParseError, the parser raises these for an encoding that it does not know or support.
 _UNREADABLE = (ParseError, LookupError, ValueError)
 
 
 class Outcome(NamedTuple):
-    """What a piece says about its file. ``certain`` faults are faults in any context that regular pieces make."""
+    """What a piece says about its file. ``certain`` faults are faults in any context that regular pieces make.
+
+    ``prefixes`` are the namespace declarations of the root, if the piece has its start tag.
+    """
 
     opens: bool = False
     closes: bool = False
     fault: str | None = None
     certain: bool = False
+    prefixes: bytes = b""
 
 
-OUTCOME_SCHEMA = "uri string, block long, position long, opens boolean, closes boolean, fault string, certain boolean"
+OUTCOME_SCHEMA = (
+    "uri string, block long, position long, opens boolean, closes boolean, fault string, certain boolean,"
+    " prefixes binary"
+)
 
 
-def _parse_piece(piece: bytes, shape: Field) -> tuple[Outcome, tuple | None]:
-    """Parse one piece as if the pieces before it had left nothing but the root element open."""
+def _parse_piece(piece: bytes, prefixes: bytes, shape: Field) -> tuple[Outcome, tuple | None]:
+    """Parse one piece as if the pieces before it had left nothing open but the root, which declares ``prefixes``."""
     root_at = piece.rfind(SET_START)
     opens, closes = root_at >= 0, SET_END in piece
     unusual = Outcome(opens, closes, "unusual layout"), None
-    if opens and _FAR_REACHING.search(piece, 0, piece.find(b">", root_at)):
+    prolog = piece[: piece.find(b">", root_at)] if opens else b""
+    declared = _PREFIX_DECLARATION.findall(prolog, root_at)
+    if _FAR_REACHING.search(prolog) or prolog.count(b"xmlns") != len(declared):
         return unusual
     parser = XMLParser()
     try:
-        parser.feed(piece if opens else SET_START + b">" + piece)
+        parser.feed(piece if opens else SET_START + prefixes + b">" + piece)
     except ParseError as error:
         return Outcome(opens, closes, ErrorString(error.code), certain=True), None
     except _UNREADABLE:
@@ -65,7 +75,7 @@ def _parse_piece(piece: bytes, shape: Field) -> tuple[Outcome, tuple | None]:
         return unusual
     if len(records) != (0 if closes else 1):
         return unusual
-    return Outcome(opens, closes), shape.read(records[0]) if records else None
+    return Outcome(opens, closes, prefixes=b"".join(declared)), shape.read(records[0]) if records else None
 
 
 def _parse_file(pieces: Iterable[bytes], separator: bytes, shape: Field) -> Iterator[tuple[Outcome, tuple | None]]:
@@ -104,12 +114,14 @@ def _batches(rows: Iterator[tuple[tuple, tuple | None]], schema: pa.Schema) -> I
         yield pa.record_batch(to_columns(outcomes, fields[:width]) + to_columns(records, fields[width:]), schema=schema)
 
 
-def parse_pieces(batches: Iterator[pa.RecordBatch], shape: Field, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """One row per piece of files that were cut at ``RECORD_END``. Pieces may come in any order."""
+def parse_pieces(
+    batches: Iterator[pa.RecordBatch], shape: Field, schema: pa.Schema, prefixes: Mapping[str, bytes]
+) -> Iterator[pa.RecordBatch]:
+    """One row per piece of files that were cut at ``RECORD_END``, in any order. ``prefixes`` are by file."""
 
     def parsed() -> Iterator[tuple]:
         for *place, piece in _rows(batches):
-            outcome, record = _parse_piece(piece, shape)
+            outcome, record = _parse_piece(piece, prefixes.get(place[0], b""), shape)
             yield (*place, *outcome), record
 
     return _batches(parsed(), schema)

@@ -19,6 +19,7 @@ class Entry(NamedTuple):
     uri: str
     size: int
     is_folder: bool
+    modified: int
 
     @property
     def name(self) -> str:
@@ -48,7 +49,8 @@ class Files:
 
     def _entry(self, status) -> Entry:
         path = status.getPath().toString()
-        return Entry(path, self._path(path).toUri().toString(), status.getLen(), status.isDirectory())
+        uri = self._path(path).toUri().toString()
+        return Entry(path, uri, status.getLen(), status.isDirectory(), status.getModificationTime())
 
     def exists(self, path: str) -> bool:
         system, located = self._locate(path)
@@ -75,11 +77,11 @@ class Files:
         system, located = self._locate(f"{literal_path(folder)}/{pattern}")
         return [status.getPath().toString() for status in system.globStatus(located) or []]
 
-    def read(self, path: str) -> bytes:
+    def read(self, path: str, limit: int | None = None) -> bytes:
         system, located = self._locate(path)
         stream = system.open(located)
         try:
-            return bytes(stream.readAllBytes())
+            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
         finally:
             stream.close()
 

@@ -92,11 +92,11 @@ class TextStaging:
     """Staging as one folder per section, named by its digits, with six gzip files of lines in record order.
 
     A section is put together under a hidden name and renamed into place, so this needs a file system that renames
-    folders atomically. A table of more than ``part_records`` records becomes a folder of ordered parts, so that no
-    section is too large for the tasks that write and read it.
+    folders atomically. The layout never depends on a section's size. A caller whose sections are too large for one
+    task each can give ``part_records``; every table is then a folder of ordered parts of that many records.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, part_records: int = 50_000):
+    def __init__(self, spark: SparkSession, folder: str, part_records: int | None = None):
         self.spark = spark
         self.folder = folder
         self._part_records = part_records
@@ -131,7 +131,7 @@ class TextStaging:
         """Write all lines in one job, one file per section, table and part. Gives their paths by those keys."""
         spellings = [(file.section_no, file.section_digits) for file in sources]
         digits = local_frame(self.spark, spellings, "section_no int, digits string")
-        part = F.floor(F.col("line_id") % (1 << ORDINAL_BITS) / self._part_records)
+        part = F.floor(F.col("line_id") % (1 << ORDINAL_BITS) / (self._part_records or 1 << ORDINAL_BITS))
         lines = union_all(
             staged(table)
             .withColumn("within_record", F.monotonically_increasing_id())
@@ -156,10 +156,12 @@ class TextStaging:
         return parts
 
     def _assemble(self, parts: dict[int, str], target: str) -> None:
-        if not parts:
-            self._files.create(target, gzip.compress(b""))
-        for number, path in parts.items():
-            self._files.move(path, target if len(parts) == 1 else f"{target}/{section_files.PART_NAME.format(number)}")
+        for number, path in (parts or {0: None}).items():
+            place = f"{target}/{section_files.PART_NAME.format(number)}" if self._part_records else target
+            if path:
+                self._files.move(path, place)
+            else:
+                self._files.create(place, gzip.compress(b""))
 
 
 def sections_of(ids: DataFrame) -> list[int]:

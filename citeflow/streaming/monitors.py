@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,11 +13,11 @@ from citeflow.functions.dates import utc_day
 from citeflow.functions.identifiers import is_trial_id
 from citeflow.operators.corpus import Corpus
 from citeflow.operators.flatten import explode_accessions, fields_for
-from citeflow.operators.lookup import known_keys, request_hits
+from citeflow.operators.lookup import known_keys, request_hits, rows_like
 from citeflow.operators.records import mentioning, parse_records, record_statuses, valid_citations
-from citeflow.session import local_frame
+from citeflow.session import local_frame, union_all
 from citeflow.storage.outputs import append_batch, read_batches, read_table, replace_table
-from citeflow.storage.scratch import materialize
+from citeflow.storage.scratch import materialize, scratch_folder
 from citeflow.streaming.runner import Schedule, consuming
 
 ALERT_SCHEMA = "trial_id string, pmid bigint, record_id bigint"
@@ -24,27 +27,45 @@ ANSWER_SCHEMA = "request_id bigint, requested_at timestamp, key_kind string, key
 _LINK = ["trial_id", "pmid"]
 
 
+def _in_key_order(rows: DataFrame, key: str) -> DataFrame:
+    """Store the distinct rows once, so that each batch can look its own keys up."""
+    return materialize(rows.distinct().orderBy(key))
+
+
+@contextmanager
+def _unseen(batch: DataFrame, keys: list[str], *seen: DataFrame) -> Iterator[DataFrame]:
+    """One row of a batch for each key that no table has yet. A key's copies are reduced before they are shuffled."""
+    with scratch_folder(batch.sparkSession, "batch") as folder:
+        firsts = batch.groupBy(keys).agg(F.min(F.struct(*batch.columns)).alias("first")).select("first.*")
+        firsts = materialize(firsts, f"{folder}/firsts")
+        repeats = rows_like(union_all(table.select(keys) for table in seen), firsts, keys)
+        yield materialize(firsts.join(repeats, keys, "left_anti"), f"{folder}/unseen")
+
+
 def stream_trial_alerts(raw: DataFrame, accessions: DataFrame, alerts_dir: str, schedule: Schedule) -> StreamingQuery:
     """Append one alert the first time a stream of (record_id, xml_text) links a paper to a trial.
 
     Links that the staged ``accessions`` already have raise nothing. Alerts are never withdrawn.
     """
-    known = accessions.where(is_trial_id("acc")).select(F.col("acc").alias("trial_id"), "pmid").distinct()
+    staged_links = accessions.where(is_trial_id("acc")).select(F.col("acc").alias("trial_id"), "pmid")
+    known = _in_key_order(staged_links, "trial_id")
     may_link = mentioning(raw, "AccessionNumber").select("record_id", "xml_text")
-    alerts = (
+    links = (
         explode_accessions(valid_citations(parse_records(may_link, fields_for("accessions"))), ["pmid", "record_id"])
         .where(is_trial_id("acc"))
         .select(F.col("acc").alias("trial_id"), "pmid", "record_id")
-        .dropDuplicates(_LINK)
-        .join(known, _LINK, "left_anti")
     )
-    writer = alerts.writeStream.format("parquet").option("path", alerts_dir)
-    return schedule.start_with_large_state(raw.sparkSession, writer)
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        with _unseen(batch, _LINK, known, read_alerts(batch.sparkSession, alerts_dir)) as new:
+            append_batch(new, alerts_dir, batch_id)
+
+    return schedule.start(links.writeStream.foreachBatch(alert))
 
 
 def read_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
     """The alerts of all committed batches."""
-    return spark.read.schema(ALERT_SCHEMA).parquet(alerts_dir)
+    return read_batches(spark, alerts_dir, ALERT_SCHEMA)
 
 
 def stream_daily_volume(raw: DataFrame, files: DataFrame, report_dir: str, schedule: Schedule) -> StreamingQuery:
@@ -79,13 +100,13 @@ def read_daily_volume(spark: SparkSession, report_dir: str) -> DataFrame:
 
 def stream_lookup_hits(requests: DataFrame, corpus: Corpus, answers_dir: str, schedule: Schedule) -> StreamingQuery:
     """Store one answer, hit or miss, for each pmid, alt and acc request, however late it is delivered again."""
-    known = materialize(known_keys(corpus))
-    fresh = requests.where(F.col("key_kind").isin("pmid", "alt", "acc")).dropDuplicates(["request_id"])
+    known = _in_key_order(known_keys(corpus), "key")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        append_batch(request_hits(known, batch), answers_dir, batch_id)
+        with _unseen(batch, ["request_id"], read_batches(batch.sparkSession, answers_dir, ANSWER_SCHEMA)) as new:
+            append_batch(request_hits(known, new), answers_dir, batch_id)
 
-    return schedule.start_with_large_state(requests.sparkSession, fresh.writeStream.foreachBatch(consuming(answer)))
+    return schedule.start(requests.where(F.col("key_kind").isin("pmid", "alt", "acc")).writeStream.foreachBatch(answer))
 
 
 def daily_hits(spark: SparkSession, answers_dir: str) -> DataFrame:

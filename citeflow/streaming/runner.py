@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from citeflow.sources.feed import FEED_FOLDERS, FeedFile
+from citeflow.sources.feed import FEED_FOLDERS, FeedFile, list_feed
+from citeflow.storage.commits import CommitLog
 from citeflow.storage.files import literal_path
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class Schedule:
@@ -34,17 +32,6 @@ class Schedule:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint_dir).trigger(**trigger).start()
 
-    def start_with_large_state(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query whose state grows with the data, in RocksDB rather than on the heap unless told otherwise."""
-        if spark.conf.get(_STATE_STORE, None):
-            return self.start(writer)
-        # A query copies the session's settings when it starts, so other queries are not affected.
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return self.start(writer)
-        finally:
-            spark.conf.unset(_STATE_STORE)
-
 
 def consuming(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Wrap the batch handler of a stateful query so that each batch is computed fully, and once.
@@ -69,7 +56,24 @@ def on_arriving_files(
 
     The stream carries only the files' names. ``handle`` reads them with the batch jobs' scan, which can quarantine a
     file as a whole and spread a large one. After a stop a batch may come again, so it must be safe to repeat.
+
+    Spark's file source passes over empty files, and over a name that it has seen. So at the start and with each
+    batch the feed is also listed, for empty files and for those that were replaced since they were handled.
     """
+    log = CommitLog(spark, f"{schedule.checkpoint_dir}/handled")
+    handled = {label: stamp for entry in log.entries() for label, stamp in entry.items()}
+
+    def is_overlooked(file: FeedFile) -> bool:
+        return handled[file.label] != [file.size, file.modified] if file.label in handled else file.size == 0
+
+    def hand_over(arrived: list[FeedFile]) -> None:
+        overlooked = filter(is_overlooked, list_feed(spark, feed_dir))
+        if files := {file.label: file for file in [*arrived, *overlooked]}:
+            handle(sorted(files.values(), key=lambda file: (file.modified, file.path)))
+            stamps = {label: [file.size, file.modified] for label, file in files.items()}
+            log.append(stamps)
+            handled.update(stamps)
+
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
@@ -78,10 +82,11 @@ def on_arriving_files(
         # By default, Spark passes over a file that is a week older than the newest one it has seen.
         .option("maxFileAge", "36500d")
         .load(f"{literal_path(feed_dir)}/{{{','.join(FEED_FOLDERS)}}}")
-        .select(F.unix_millis("modificationTime"), "path", "_metadata.file_path", "length")
+        .select("path", "_metadata.file_path", "length", F.unix_millis("modificationTime"))
     )
 
     def deliver(batch: DataFrame, _batch_id: int) -> None:
-        handle([FeedFile(*file) for _landed_at, *file in sorted(set(batch.collect()))])
+        hand_over([FeedFile(*file) for file in batch.collect()])
 
+    hand_over([])
     return schedule.start(arrivals.writeStream.foreachBatch(deliver))

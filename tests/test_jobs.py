@@ -105,6 +105,7 @@ def test_a_large_text_section_is_written_and_read_in_ordered_parts(spark, tmp_pa
     staging = TextStaging(spark, f"{tmp_path}/sections", part_records=3)
     extract(tmp_path, staging)
     assert len(list(tmp_path.glob("sections/0001/pub-info.txt.gz/part-*"))) == 14
+    assert [path.is_dir() for path in tmp_path.glob("sections/0001/[!.]*")] == [True] * 6, "even the empty tables"
     assert [row.pmid for row in staging.read("info").orderBy("line_id").collect()] == pmids
 
 

@@ -104,6 +104,26 @@ def test_a_late_file_never_overwrites_a_later_abstract(spark, tmp_path, schedule
     assert_rows(index.abstracts().drop("file_path"), [(1, "update"), (2, "baseline"), (3, "stored")])
 
 
+@pytest.mark.parametrize(
+    "stream, store, table",
+    [
+        (feed.stream_extract_sections, ParquetStaging, "info"),
+        (feed.stream_refresh, MergedSnapshot, "info"),
+        (feed.stream_abstract_index, AbstractIndex, "abstracts"),
+    ],
+)
+def test_empty_files_are_reported_and_repaired_ones_read(spark, tmp_path, schedule, stream, store, table):
+    target, text = store(spark, f"{tmp_path}/target"), document(record(1, abstract="x + y"))
+    land(tmp_path, "updatefiles/cite25n1.xml.gz", b"")
+    land(tmp_path, "updatefiles/cite25n2.xml.gz", text.replace("+", "&"), day=1)
+    stream(str(tmp_path), target, schedule).awaitTermination()
+    reported = quarantined_files(spark, target.folder).select("file_path")
+    assert_rows(reported, [("updatefiles/cite25n1.xml.gz",), ("updatefiles/cite25n2.xml.gz",)])
+    land(tmp_path, "updatefiles/cite25n2.xml.gz", text, day=2)
+    stream(str(tmp_path), target, schedule).awaitTermination()
+    assert_rows(target.read(table).select("pmid"), [(1,)])
+
+
 def test_deletions_hold_before_and_after_versions(spark, tmp_path, schedule):
     ids, lines = Inbox(spark, tmp_path, "staged_ids"), Inbox(spark, tmp_path, "deleted_pmids")
     stored, blanks = StoredVersionList(spark, f"{tmp_path}/list"), [""] * 6
@@ -136,9 +156,14 @@ def test_revisions_withdraw_headings(spark, tmp_path, schedule, files):
 def test_each_new_trial_link_alerts_once(spark, tmp_path, schedule):
     raw, alerts_dir = Inbox(spark, tmp_path, "feed_records"), f"{tmp_path}/alerts"
     known = staged_of(spark, accessions=[{"pmid": 1, "acc": "NCT1"}])("accessions")
-    for row in [(1, 1, record(1, accessions=["NCT1 NCT2 NCT2"])), (2, 1, record(1, accessions=["NCT2", "NCT3", "X"]))]:
-        raw.deliver(row, (9, 1, TORN))
-        monitors.stream_trial_alerts(raw.stream, known, alerts_dir, schedule).awaitTermination()
+
+    def start():
+        return monitors.stream_trial_alerts(raw.stream, known, alerts_dir, schedule)
+
+    raw.deliver((1, 1, record(1, accessions=["NCT1 NCT2 NCT2"])), (9, 1, TORN))
+    stop_after_commit(start)
+    raw.deliver((2, 1, record(1, accessions=["NCT2", "NCT3", "X"])), (9, 1, TORN))
+    start().awaitTermination()
     assert_rows(monitors.read_alerts(spark, alerts_dir), [("NCT2", 1, 1), ("NCT3", 1, 2)])
 
 

@@ -53,6 +53,9 @@ MALFORMED = {
     "unknown_entity": document(A, record(3, "&nbsp;")),
     "between_records": document(A, "<Open>", B),
     "after_the_root": document(A) + B,
+    "stray_end_tag": document(A) + "</PubmedArticle>",
+    "cut_with_byte_order_mark": "\N{ZERO WIDTH NO-BREAK SPACE}" + PROLOG + A,
+    "undeclared_prefix": f'<PubmedArticleSet xmlns:m="urn:m">{A}{record(3, "<n:i>c</n:i>")}{EPILOG}',
     "two_documents": document(A) + document(B),
     "unknown_encoding": document(A).replace("utf-8", "made-up"),
 }
@@ -116,7 +119,8 @@ def test_external_entities_are_never_fetched(spark, tmp_path):
 def test_large_files_are_parsed_by_many_tasks_and_keep_their_order(spark, tmp_path, monkeypatch):
     titles = [f"t{n}" for n in range(600)]
     text = document(*(record(1, title) for title in titles))
-    contents = {"packed.xml.gz": text, "plain.xml": text, "torn.xml": text.replace("t500", "&")}
+    prefixed = text.replace(ROOT, '<PubmedArticleSet xmlns:m="urn:m">').replace("t300", "<m:i>t300</m:i>")
+    contents = {"packed.xml.gz": prefixed, "plain.xml": text, "torn.xml": text.replace("t500", "&")}
     files = describe_files(spark, [land(tmp_path, name, content) for name, content in contents.items()])
     monkeypatch.setattr(xml_files, "MAX_TASK_BYTES", 100)
     monkeypatch.setattr(xml_files, "RUN_LENGTH", 16)
