@@ -13,7 +13,7 @@ from citeflow.operators.corpus import Corpus, heading_sets, is_major_topic
 from citeflow.operators.pairs import overlapping_pairs
 from citeflow.operators.skew import skew_join, spread
 from citeflow.schemas import VERSION_KEY
-from citeflow.session import union_all
+from citeflow.session import full_width, union_all
 from citeflow.storage.scratch import materialize, materialize_measured
 
 
@@ -52,18 +52,49 @@ def heading_frequencies(sets: DataFrame) -> DataFrame:
     return sets.select(F.explode("headings").alias("mesh")).groupBy("mesh").agg(F.count("*").alias("n"))
 
 
-def heading_cooccurrence(corpus: Corpus, min_citations: int = 3) -> DataFrame:
-    """The pairs of headings that are assigned together, and their lift: how much more often than by chance."""
-    sets, n_indexed = _stored_sets(corpus)
+def _together(sets: DataFrame, min_citations: int) -> DataFrame:
+    """(mesh_a, mesh_b, n_both, n_a, n_b) for the pairs of headings that enough sets have."""
     groups = sets.select("pmid", F.size("headings"), "headings").toDF("group", "size", "members")
     frequencies = heading_frequencies(sets)
-    lift = F.col("n_both").cast("double") * n_indexed / (F.col("n_a").cast("double") * F.col("n_b"))
     return (
         overlapping_pairs(groups, min_citations)
         .select(F.col("a").alias("mesh_a"), F.col("b").alias("mesh_b"), F.col("n_shared").alias("n_both"))
         .join(frequencies.toDF("mesh_a", "n_a"), "mesh_a")
         .join(frequencies.toDF("mesh_b", "n_b"), "mesh_b")
-        .select("mesh_a", "mesh_b", "n_both", "n_a", "n_b", lift.alias("lift"))
+        .select("mesh_a", "mesh_b", "n_both", "n_a", "n_b")
+    )
+
+
+def heading_cooccurrence(corpus: Corpus, min_citations: int = 3) -> DataFrame:
+    """The pairs of headings that are assigned together, and their lift: how much more often than by chance."""
+    sets, n_indexed = _stored_sets(corpus)
+    lift = F.col("n_both").cast("double") * n_indexed / (F.col("n_a").cast("double") * F.col("n_b"))
+    return _together(sets, min_citations).withColumn("lift", lift)
+
+
+def hidden_heading_links(corpus: Corpus, per_heading: int = 10, min_citations: int = 3, min_lift: int = 2) -> DataFrame:
+    """For each heading, those never assigned with it that most third headings are associated with as well.
+
+    ``strength`` sums, over those bridges, the citations of the weaker of its two associations. Past the counting of
+    pairs, the work depends on the number of headings and not on that of citations.
+    """
+    sets, n_indexed = _stored_sets(corpus)
+    n_both, n_a = (F.col(name).cast("decimal(19)") for name in ("n_both", "n_a"))
+    is_associated = (n_both >= min_citations) & (n_both * n_indexed >= min_lift * n_a * F.col("n_b"))
+    both_ways = F.stack(F.lit(2), "mesh_a", "mesh_b", "mesh_b", "mesh_a").alias("mesh", "other_mesh")
+    together = materialize(_together(sets, 1).select(both_ways, "n_both", is_associated.alias("is_associated")))
+    associated = together.where("is_associated").drop("is_associated")
+    first = associated.toDF("mesh", "bridge", "n_first").repartition(full_width(sets.sparkSession), "mesh")
+    best_first = Window.partitionBy("mesh").orderBy(F.desc("n_bridges"), F.desc("strength"), "other_mesh")
+    return (
+        skew_join(first, materialize(associated.toDF("bridge", "other_mesh", "n_second")), "bridge")
+        .where(F.col("mesh") != F.col("other_mesh"))
+        .groupBy("mesh", "other_mesh")
+        .agg(F.count("*").alias("n_bridges"), F.sum(F.least("n_first", "n_second")).alias("strength"))
+        .join(together, ["mesh", "other_mesh"], "left")
+        .where(F.col("n_both").isNull())
+        .select("mesh", F.row_number().over(best_first).alias("link_no"), "other_mesh", "n_bridges", "strength")
+        .where(F.col("link_no") <= per_heading)
     )
 
 

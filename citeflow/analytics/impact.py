@@ -1,24 +1,44 @@
-"""Who cites whom. Records list the works they cite by DOI, and the current identifiers turn those into pmids."""
+"""Who cites whom. Records list the works they cite by DOI, and the current identifiers turn those into pmids.
+
+Staging keeps no references, so only records that are still in the feed can cite. Versions are decided as in a
+refresh: over the staged sections and the feed's new ones together, without unsound files.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.functions.text import is_filled, or_null
 from citeflow.operators.corpus import Corpus
-from citeflow.operators.records import parse_records, valid_citations
+from citeflow.operators.flatten import fields_for, stage_records
+from citeflow.operators.records import valid_citations
 from citeflow.operators.skew import skew_join
-from citeflow.operators.versions import drop_deleted
+from citeflow.operators.versions import current_rows
+from citeflow.schemas import Staged
+from citeflow.sources.feed import first_per_section, list_feed
+from citeflow.sources.xml_files import scan_files
+from citeflow.storage.scratch import materialize
+from citeflow.storage.staging import sections_of
 
 
-def citation_links(corpus: Corpus, raw: DataFrame, deleted: DataFrame | None) -> DataFrame:
-    """One row per undeleted pmid and DOI that any of its valid records cites, with the pmid that has the DOI now.
+@contextmanager
+def _refreshed(feed_dir: str, staged: Staged, deleted: DataFrame | None) -> Iterator[tuple[Corpus, DataFrame]]:
+    """The corpus as a refresh would leave it, and the feed's records that are current in it."""
+    spark, finished = staged("ids").sparkSession, set(sections_of(staged("ids")))
+    waiting = [file for file in list_feed(spark, feed_dir) if file.is_section_file and file.section_no not in finished]
+    with scan_files(spark, waiting, ["cited_ids", *fields_for("ids", "info")]) as scan:
+        records = scan.records(first_per_section(scan.sound))
+        new = stage_records(records)
+        corpus = Corpus.resolve(lambda table: staged(table).unionByName(new(table)), deleted)
+        corpus = Corpus(corpus.staged, materialize(corpus.versions))
+        yield corpus, current_rows(valid_citations(records), corpus.versions)
 
-    DOIs are compared in lower case. ``n_holders`` counts the current pmids with the DOI; ``cited_pmid`` is the lowest
-    of them, or null for a work outside the corpus.
-    """
-    records = drop_deleted(valid_citations(parse_records(raw.select("xml_text"), ["cited_ids"])), deleted)
+
+def _links(corpus: Corpus, records: DataFrame) -> DataFrame:
     cited = (
         records.select("pmid", F.inline("cited_ids"))
         .where((F.col("kind") == "doi") & is_filled("text"))
@@ -35,20 +55,27 @@ def citation_links(corpus: Corpus, raw: DataFrame, deleted: DataFrame | None) ->
     return links.select("pmid", "doi", "cited_pmid", "n_holders")
 
 
-def journal_impact(corpus: Corpus, links: DataFrame) -> DataFrame:
+def citation_links(feed_dir: str, staged: Staged, deleted: DataFrame | None) -> DataFrame:
+    """One row per pmid and DOI that its current version cites, with the pmid that has the DOI now.
+
+    DOIs are compared in lower case. ``n_holders`` counts the current pmids with the DOI; ``cited_pmid`` is the lowest
+    of them, or null for a work outside the corpus.
+    """
+    with _refreshed(feed_dir, staged, deleted) as (corpus, records):
+        return materialize(_links(corpus, records))
+
+
+def journal_impact(feed_dir: str, staged: Staged, deleted: DataFrame | None) -> DataFrame:
     """Per journal: its papers, those that another paper cites, the links to them, and the links per paper."""
-    received = (
-        links.where(F.col("pmid") != F.col("cited_pmid"))
-        .groupBy("cited_pmid")
-        .agg(F.count_distinct("pmid"))
-        .toDF("pmid", "n_citing")
-    )
-    return (
-        corpus.citations(journal=or_null("journal"))
-        .dropna(subset="journal")
-        .join(received, "pmid", "left")
-        .groupBy("journal")
-        .agg(F.count("*").alias("n_papers"), F.count("n_citing").alias("n_cited"), F.sum("n_citing").alias("n_links"))
-        .fillna({"n_links": 0})
-        .withColumn("links_per_paper", F.col("n_links") / F.col("n_papers"))
-    )
+    with _refreshed(feed_dir, staged, deleted) as (corpus, records):
+        links = _links(corpus, records).where(F.col("pmid") != F.col("cited_pmid"))
+        received = links.groupBy("cited_pmid").agg(F.count_distinct("pmid")).toDF("pmid", "n")
+        return materialize(
+            corpus.citations(journal=or_null("journal"))
+            .dropna(subset="journal")
+            .join(received, "pmid", "left")
+            .groupBy("journal")
+            .agg(F.count("*").alias("n_papers"), F.count("n").alias("n_cited"), F.sum("n").alias("n_links"))
+            .fillna({"n_links": 0})
+            .withColumn("links_per_paper", F.col("n_links") / F.col("n_papers"))
+        )

@@ -89,16 +89,10 @@ def repeated_citations(corpus: Corpus) -> DataFrame:
 
 def shared_identifiers(corpus: Corpus) -> DataFrame:
     """The identifiers that several current citations have in one slot, which makes lookups ambiguous."""
-    return (
-        corpus.current("ids")
-        .withColumn("doi", F.lower("doi"))
-        .unpivot("pmid", list(ID_SLOTS), "slot", "id_value")
-        .where(is_filled("id_value"))
-        .distinct()
-        .groupBy("slot", "id_value")
-        .agg(F.count("*").alias("n_pmids"), F.sort_array(F.collect_list("pmid")).alias("pmids"))
-        .where(F.col("n_pmids") > 1)
-    )
+    slots = corpus.current("ids").withColumn("doi", F.lower("doi")).unpivot("pmid", list(ID_SLOTS), "slot", "id_value")
+    held = with_group_size(slots.where(is_filled("id_value")).distinct(), ["slot", "id_value"], "n_pmids")
+    shared = held.where(F.col("n_pmids") > 1).groupBy("slot", "id_value", "n_pmids")
+    return shared.agg(F.sort_array(F.collect_list("pmid")).alias("pmids"))
 
 
 def duplicate_citation_clusters(corpus: Corpus) -> DataFrame:

@@ -10,7 +10,6 @@ from citeflow.analytics import (
     disambiguation,
     headings,
     history,
-    impact,
     institutions,
     literature,
     network,
@@ -131,6 +130,11 @@ def frequent_heading_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return headings.frequent_heading_sets(Tables(spark, data_dir).corpus())
 
 
+def hidden_heading_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each heading, the ten never studied with it that are best connected to it through third ones."""
+    return headings.hidden_heading_links(Tables(spark, data_dir).corpus())
+
+
 def related_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five citations that share most of each citation's headings."""
     return related.related_citations(Tables(spark, data_dir).corpus())
@@ -184,7 +188,7 @@ def disambiguate_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct affiliation with its institution and country."""
+    """Every address of every distinct affiliation with its institution and country."""
     return institutions.resolve_institutions(Tables(spark, data_dir).corpus())
 
 
@@ -193,17 +197,6 @@ def institution_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return institutions.institution_output(Tables(spark, data_dir).corpus())
 
 
-def citation_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The works that the feed's records cite, resolved from DOIs to current pmids."""
-    tables = Tables(spark, data_dir)
-    return impact.citation_links(tables.corpus(), tables.raw_records(), tables.deleted())
-
-
-def journal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the papers of each journal are cited by the feed's records."""
-    return impact.journal_impact(Tables(spark, data_dir).corpus(), citation_links(spark, data_dir))
-
-
 def approx_authors_per_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many different authors publish in each journal."""
     return sketches.approx_authors_per_journal(Tables(spark, data_dir).corpus())

@@ -15,6 +15,12 @@ from citeflow.storage.scratch import materialize, materialize_measured
 K1 = 1.2
 B = 0.75
 
+# A word's postings are graded by their share of its best score, so that a search can ask for the upper grades only.
+_GRADES = 16
+
+# Ranking rounds scores to six decimals, so a score this far below another can still tie with it.
+_ROUNDING = 2e-6
+
 
 def saved_searches(requests: DataFrame, kind: str) -> DataFrame:
     """The distinct texts, as ``search_text``, of the requests of one kind."""
@@ -43,33 +49,70 @@ def subject_search(corpus: Corpus, searches: DataFrame) -> DataFrame:
     return skew_join(postings, anchored, "mesh").where(matches).select("search_text", "pmid", "pmcid")
 
 
-def ranked_text_search(corpus: Corpus, searches: DataFrame, hits: int = 10) -> DataFrame:
-    """The best citations for each search by BM25 over title and abstract; ties go to the lower pmid.
-
-    The texts are read once, and only the words that some search asks for are counted and kept.
-    """
-    terms = materialize(searches.select("search_text", F.explode(F.array_distinct(words("search_text"))).alias("word")))
+def _postings(corpus: Corpus, wanted: DataFrame) -> DataFrame:
+    """(word, pmid, score): what each wanted word adds to the score of each citation that has it."""
     # Every text also counts as having the empty word, whose postings give the number and mean length of all texts.
-    wanted = terms.select("word").union(local_frame(searches.sparkSession, [("",)], "word string")).distinct()
+    wanted = wanted.union(local_frame(wanted.sparkSession, [("",)], "word string")).distinct()
     tokens = (
         corpus.texts()
         .select("pmid", words("text").alias("words"))
         .select("pmid", F.size("words").alias("length"), F.array_append("words", "").alias("words"))
         .select("pmid", "length", F.explode_outer("words").alias("word"))
     )
-    postings, texts = materialize_measured(
+    counts, texts = materialize_measured(
         skew_join(tokens, wanted, "word", "left_semi").groupBy("pmid", "length", "word").agg(F.count("*").alias("tf")),
         n=F.count_if(F.col("word") == ""),
         mean_length=F.avg(F.when(F.col("word") == "", F.col("length"))),
     )
     df, tf = F.count("*"), F.col("tf")
-    rarity = postings.groupBy("word").agg(F.log(1 + (texts["n"] - df + 0.5) / (df + 0.5)).alias("idf"))
+    rarity = counts.groupBy("word").agg(F.log(1 + (texts["n"] - df + 0.5) / (df + 0.5)).alias("idf"))
     saturation = (K1 + 1) * tf / (tf + K1 * (1 - B + B * F.col("length") / F.lit(texts["mean_length"] or 1.0)))
-    rank = F.row_number().over(Window.partitionBy("search_text").orderBy(F.round("score", 6).desc(), "pmid"))
-    return (
-        skew_join(postings, skew_join(terms, rarity, "word"), "word")
-        .groupBy("search_text", "pmid")
-        .agg(F.sum(F.col("idf") * saturation).alias("score"))
-        .select("search_text", rank.alias("hit_no"), "pmid", "score")
-        .where(F.col("hit_no") <= hits)
+    scored = skew_join(counts.where(F.col("word") != ""), rarity, "word")
+    return scored.select("word", "pmid", (F.col("idf") * saturation).alias("score"))
+
+
+def _top(scored: DataFrame, key: str, hits: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.round("score", 6).desc(), "pmid"))
+    return scored.withColumn("hit_no", rank).where(F.col("hit_no") <= hits)
+
+
+def _best_of(candidates: DataFrame, postings: DataFrame, hits: int) -> DataFrame:
+    """(terms, pmid, score, hit_no): the best of some (terms, pmid), by their whole scores."""
+    asked = candidates.select("terms", "pmid").distinct().withColumn("word", F.explode("terms"))
+    scores = asked.join(postings, ["word", "pmid"]).groupBy("terms", "pmid").agg(F.sum("score").alias("score"))
+    return _top(scores, "terms", hits)
+
+
+def _contenders(terms: DataFrame, postings: DataFrame, hits: int) -> DataFrame:
+    """(terms, pmid) for every citation that may be a hit, by the MaxScore rule (Turtle and Flood, 1995).
+
+    The citations that lead for single words show a score that the last hit must reach. A citation is then taken
+    through the most valuable word that it has, and only if the best scores of all lesser words would get it there.
+    """
+    leaders = materialize(_top(postings, "word", hits))
+    ceilings = leaders.where("hit_no = 1").select("word", (F.col("score") + _ROUNDING).alias("ceiling"))
+    last_hits = _best_of(skew_join(terms, leaders, "word"), postings, hits).where(F.col("hit_no") == hits)
+    from_lesser = F.sum("ceiling").over(Window.partitionBy("terms").orderBy("ceiling", "word")) - F.col("ceiling")
+    grade = F.floor(_GRADES * F.col("score") / F.col("ceiling"))
+    wanted = (
+        skew_join(terms, ceilings, "word")
+        .join(last_hits.select("terms", "score"), "terms", "left")
+        .withColumn("score", F.greatest(F.col("score") - _ROUNDING - from_lesser, F.lit(0.0)))
+        .where(F.col("score") < F.col("ceiling"))
+        .select("terms", "word", F.explode(F.sequence(grade, F.lit(_GRADES))).alias("grade"))
     )
+    graded = skew_join(postings, ceilings, "word").select("word", "pmid", grade.alias("grade"))
+    return skew_join(graded, wanted, ["word", "grade"])
+
+
+def ranked_text_search(corpus: Corpus, searches: DataFrame, hits: int = 10) -> DataFrame:
+    """The best citations for each search by BM25 over title and abstract; ties go to the lower pmid.
+
+    The texts are read once, for the words that some search asks for. Searches with the same words are run once, and
+    only citations that provably cannot be among their hits go unscored.
+    """
+    searches = materialize(searches.withColumn("terms", F.sort_array(F.array_distinct(words("search_text")))))
+    terms = searches.select("terms").distinct().withColumn("word", F.explode("terms"))
+    postings = materialize(_postings(corpus, terms.select("word")))
+    best = _best_of(_contenders(terms, postings, hits), postings, hits)
+    return skew_join(searches, best, "terms").select("search_text", "hit_no", "pmid", "score")

@@ -81,11 +81,11 @@ def _staging(spark: SparkSession, args: argparse.Namespace) -> Staging:
     return _STAGING_FORMATS[args.format](spark, args.staging)
 
 
-def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+def _deliver(result: DataFrame, args: argparse.Namespace, truncate: int | bool = 60) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(args.show, truncate=60)
+        result.show(args.show, truncate=truncate)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -118,6 +118,14 @@ def _abstracts(spark: SparkSession, args: argparse.Namespace) -> None:
     upsert_abstracts(spark, args.feed, args.index, args.start_index, args.glob)
 
 
+def _abstract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find the abstracts of some pmids in the abstract index."""
+    index = AbstractIndex(spark, args.index)
+    if not index.layers():
+        raise FileNotFoundError(f"no abstracts have been written to {args.index}")
+    _deliver(lookup(index.abstracts(), "pmid", args.pmids), args, truncate=False)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy staging to a new Parquet staging folder, without superseded versions."""
     _deliver(compact_staging(_staging(spark, args).read, ParquetStaging(spark, args.target)), args)
@@ -186,6 +194,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--start-index", type=int, default=0, help="how many releases to pass over")
     command.add_argument("--glob", default=RELEASE_GLOB, help="the names of the feed's releases")
 
+    command = add(_abstract, result)
+    command.add_argument("--index", required=True, help="the folder of the abstract index")
+    command.add_argument("pmids", nargs="+", type=int)
+
     add(_compact, staging, result).add_argument("--target", required=True, help="the new staging folder")
 
     command = add(_lookup, published, result)

@@ -32,6 +32,7 @@ _ARTICLE = "MedlineCitation/Article"
 _IDENTIFIER = struct(kind=attribute("IdType"), text=TEXT)
 _SUBJECT = struct(code=attribute("UI"), major=attribute("MajorTopicYN"))
 _HEADING = struct(descriptor=first("DescriptorName", _SUBJECT), qualifiers=each("QualifierName", _SUBJECT))
+_NAMED_CODE = struct(code=attribute("UI"), name=TEXT)
 _BANK = struct(name=text("DataBankName"), numbers=each("AccessionNumberList/AccessionNumber"))
 _AUTHOR = struct(
     last_name=text("LastName"),
@@ -60,6 +61,9 @@ RECORD_FIELDS = {
         _ARTICLE, each_except("//AccessionNumber", "DataBankList/DataBank/AccessionNumberList/AccessionNumber")
     ),
     "headings": each("MedlineCitation/MeshHeadingList/MeshHeading", _HEADING),
+    "descriptor_names": each("MedlineCitation/MeshHeadingList/MeshHeading/DescriptorName", _NAMED_CODE),
+    "qualifier_names": each("MedlineCitation/MeshHeadingList/MeshHeading/QualifierName", _NAMED_CODE),
+    "type_names": first(_ARTICLE, each("PublicationTypeList/PublicationType", _NAMED_CODE)),
     "history_years": each("PubmedData/History/PubMedPubDate", text("Year")),
     "article_ids": each("PubmedData/ArticleIdList/ArticleId", _IDENTIFIER),
     "cited_ids": each("//Reference/ArticleIdList/ArticleId", _IDENTIFIER),

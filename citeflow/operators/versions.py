@@ -14,9 +14,9 @@ from citeflow.operators.skew import skew_join
 from citeflow.schemas import VERSION_KEY, Staged
 
 
-def precedence() -> Column:
+def precedence(within: str = "") -> Column:
     """Orders the staged ids rows of a pmid so that the greatest is the first line of its highest section."""
-    return F.struct("section_no", F.bitwise_not("line_id").alias("earliness"))
+    return F.struct(f"{within}section_no", F.bitwise_not(f"{within}line_id").alias("earliness"))
 
 
 def latest_versions(ids: DataFrame) -> DataFrame:

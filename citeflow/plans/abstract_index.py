@@ -24,13 +24,17 @@ from citeflow.operators.versions import drop_deleted
 from citeflow.plans.quarantine import log_quarantined
 from citeflow.session import local_frame
 from citeflow.sources.feed import RELEASE_GLOB, FeedFile, first_per_section, list_feed, release_files
-from citeflow.sources.xml_files import scan_files
+from citeflow.sources.xml_files import FeedScan, scan_files
 from citeflow.storage.keyed import KeyedTables
 from citeflow.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
+class NoReleasesError(ValueError):
+    """The pattern for a feed's releases matches none of its files. Nothing was changed."""
+
+
 class AbstractIndex(KeyedTables):
     """The stored index. ``file_path`` is the feed file that a row came from, or null for an imported row."""
 
@@ -46,9 +50,8 @@ class AbstractIndex(KeyedTables):
 
     def upsert_if_later(self, abstracts: DataFrame) -> None:
         """Write only those abstracts whose file comes later in the feed than the stored one's."""
-        stored = self.abstracts().select("pmid", F.col("file_path").alias("stored"))
-        is_later = F.col("stored").isNull() | (F.col("file_path") > F.col("stored"))
-        self.upsert(abstracts.join(stored, "pmid", "left").where(is_later).drop("stored"))
+        is_later = F.coalesce(F.col("file_path") > F.col("stored.file_path"), F.lit(True))
+        self.upsert(self.with_stored(abstracts).where(is_later).drop("stored"))
 
 
 @dataclass(frozen=True)
@@ -59,6 +62,7 @@ class IndexRun:
     after: DataFrame
     written: DataFrame
     report: DataFrame
+    n_releases: int
 
     def with_actions(self) -> DataFrame:
         """The index with what the run did to each row: inserted, updated, unchanged, or kept if it was not written."""
@@ -71,7 +75,17 @@ class IndexRun:
         return self.after.join(places, "file_path", "left").select("pmid", "abstract", "file_index")
 
 
-def ingest_stats(scan: scan_files, releases: Sequence[FeedFile]) -> DataFrame:
+def find_releases(spark: SparkSession, feed_dir: str, glob: str) -> list[FeedFile]:
+    """The feed's files that match ``glob``. To match none of a feed that has section files is a mistake."""
+    files = list_feed(spark, feed_dir)
+    releases = release_files(files, glob)
+    log.info("%d of the %d files in %s match %s", len(releases), len(files), feed_dir, glob)
+    if not releases and (example := next((file for file in files if file.section_no is not None), None)):
+        raise NoReleasesError(f"no file in {feed_dir} matches {glob}; the files have names like {example.name}")
+    return releases
+
+
+def ingest_stats(scan: FeedScan, releases: Sequence[FeedFile]) -> DataFrame:
     """Per sound file of a scan, its place among ``releases``, the abstracts it holds and their running total.
 
     These are writes, not distinct pmids. The counts, one per file, are also logged.
@@ -98,18 +112,18 @@ def upsert_abstracts(
     """
     if start_index < 0:
         raise ValueError(f"the start index must not be negative: {start_index}")
-    releases = release_files(list_feed(spark, feed_dir), glob)
+    releases = find_releases(spark, feed_dir, glob)
     index = AbstractIndex(spark, index_dir)
     before = index.abstracts()
     with scan_files(spark, releases[start_index:], ABSTRACT_FIELDS) as scan:
         log_quarantined(spark, index_dir, scan.quarantined)
         written = index.upsert(last_abstracts(verbatim_abstracts(scan.records())))
-        return IndexRun(before, index.abstracts(), written, ingest_stats(scan, releases))
+        return IndexRun(before, index.abstracts(), written, ingest_stats(scan, releases), len(releases))
 
 
 def ingest_report(spark: SparkSession, feed_dir: str, glob: str = RELEASE_GLOB) -> DataFrame:
     """The ``ingest_stats`` of a whole feed, without writing an index."""
-    releases = release_files(list_feed(spark, feed_dir), glob)
+    releases = find_releases(spark, feed_dir, glob)
     with scan_files(spark, releases, ABSTRACT_FIELDS) as scan:
         return ingest_stats(scan, releases)
 

@@ -1,4 +1,4 @@
-"""Exports that combine the snapshot with the abstract index."""
+"""Exports of the current citations for other systems."""
 
 from __future__ import annotations
 
@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.functions.identifiers import parse_year
-from citeflow.functions.text import or_null
-from citeflow.operators.corpus import Corpus
+from citeflow.functions.text import is_filled, or_empty, or_null
+from citeflow.operators.corpus import Corpus, is_major_topic
+from citeflow.operators.lookup import citations_among
 from citeflow.operators.skew import skew_join
+from citeflow.operators.snapshot import unpivot_ids
+from citeflow.schemas import VERSION_KEY
 from citeflow.storage.outputs import replace_table
+from citeflow.storage.scratch import materialize
 
 
 def export_trial_abstracts(corpus: Corpus, index: DataFrame, export_dir: str) -> DataFrame:
@@ -19,9 +23,44 @@ def export_trial_abstracts(corpus: Corpus, index: DataFrame, export_dir: str) ->
     """
     own, stored = F.col("own"), F.col("stored")
     source = F.when(own.isNotNull(), "snapshot").when(stored.isNotNull(), "index").otherwise("none")
+    trials = materialize(corpus.trials())
+    fields = {"pub_year": parse_year("pub_year"), "title": or_null("title"), "own": or_null("abstract")}
+    indexed = skew_join(index, trials, "pmid", "left_semi").select("pmid", or_null("abstract").alias("stored"))
     papers = (
-        corpus.citations(pub_year=parse_year("pub_year"), title=or_null("title"), own=or_null("abstract"))
-        .join(index.select("pmid", or_null("abstract").alias("stored")), "pmid", "left")
+        citations_among(corpus, trials.select("pmid"), **fields)
+        .join(indexed, "pmid", "left")
         .select("pmid", "pub_year", "title", F.coalesce(own, stored).alias("abstract"), source.alias("abstract_source"))
     )
-    return replace_table(skew_join(corpus.trials(), papers, "pmid").select("trial_id", *papers.columns), export_dir)
+    return replace_table(skew_join(trials, papers, "pmid").select("trial_id", *papers.columns), export_dir)
+
+
+def citation_documents(corpus: Corpus) -> DataFrame:
+    """One nested row per citation: its fields, and sorted lists of its distinct authors, headings and identifiers."""
+    corpus = Corpus(corpus.staged, materialize(corpus.versions))
+    author = ["last_name", "fore_name", "initials", "affiliation"]
+    qualifiers = F.sort_array(F.collect_set(or_null("qual"))).alias("qualifiers")
+    headings = corpus.current("mesh").where(is_filled("mesh")).groupBy(*VERSION_KEY, "mesh")
+    lists = {
+        "authors": (corpus.current("authors").fillna("").where(F.concat(*author) != ""), F.struct(*author)),
+        "headings": (
+            headings.agg(F.bool_or(is_major_topic()).alias("is_major"), qualifiers),
+            F.struct("mesh", "is_major", "qualifiers"),
+        ),
+        "accessions": (
+            corpus.current("accessions").where(is_filled("acc")),
+            F.struct(or_empty("bank").alias("bank"), "acc"),
+        ),
+        "pub_types": (corpus.current("types"), or_null("pub_type")),
+        "alt_ids": (unpivot_ids(corpus.current("ids")), F.col("alt")),
+    }
+    fields = {"pub_year": parse_year("pub_year"), **{name: or_null(name) for name in ("journal", "title", "abstract")}}
+    documents = corpus.citations(**fields)
+    for name, (rows, entry) in lists.items():
+        listed = rows.groupBy(VERSION_KEY).agg(F.sort_array(F.collect_set(entry)).alias(name))
+        documents = documents.join(listed, VERSION_KEY, "left").withColumn(name, F.coalesce(name, F.array()))
+    return documents.select("pmid", "pmcid", *fields, *lists)
+
+
+def export_citation_documents(corpus: Corpus, export_dir: str) -> DataFrame:
+    """Replace the export with the ``citation_documents``, one JSON document per line, and read it back."""
+    return replace_table(citation_documents(corpus), export_dir, "json")

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.operators.corpus import Corpus
+from citeflow.operators.skew import skew_join
 from citeflow.operators.snapshot import snapshot_table
-from citeflow.operators.versions import version_list
+from citeflow.operators.versions import latest_versions, version_list
 from citeflow.schemas import SNAPSHOT_SCHEMAS, VERSIONS_SCHEMA, Staged, staged_schema
 from citeflow.session import local_frame, union_all
 from citeflow.storage.keyed import KeyedTables
+from citeflow.storage.scratch import materialize
+
+# The section of a pmid whose only versions were rolled back. Unlike a deletion, any later record beats it.
+_NO_VERSION = -(1 << 31)
 
 
 class MergedSnapshot(KeyedTables):
@@ -29,14 +34,31 @@ class MergedSnapshot(KeyedTables):
         incoming = version_list(staged("ids"), deleted)
         if deleted is not None:
             incoming = union_all([incoming, deleted.select("pmid").distinct()])
-        stored = self.read("versions").select("pmid", F.col("section_no").alias("stored"), F.lit(True).alias("known"))
-        outranks = F.coalesce(F.col("section_no") > F.col("stored"), F.col("stored").isNotNull())
-        winners = incoming.join(stored, "pmid", "left").where(F.col("known").isNull() | outranks)
-        self.upsert(
-            winners.select(incoming.columns),
-            lambda versions: {name: snapshot_table(Corpus(staged, versions), name) for name in SNAPSHOT_SCHEMAS},
-        )
+        stored = F.col("stored.section_no")
+        outranks = F.coalesce(F.col("section_no") > stored, stored.isNotNull())
+        winners = self.with_stored(incoming).where(F.col("stored").isNull() | outranks)
+        self._switch_to(winners.select(incoming.columns), staged)
+
+    def roll_back(self, staged: Staged, *sections: int) -> DataFrame:
+        """Take bad sections out. Gives (pmid, action) for the citations that were restored or removed.
+
+        A citation that is current in one of them returns to its next lower version in the staged history, or
+        vanishes; no other is touched, and a repeat changes nothing. Name sections that were rolled back earlier
+        again, so that none of them is returned to.
+        """
+        is_bad = F.col("section_no").isin(*sections)
+        affected = materialize(self.versions().where(is_bad).select("pmid", F.col("section_no").alias("bad")))
+        earlier = skew_join(staged("ids").where(~is_bad), affected, "pmid").where(F.col("section_no") < F.col("bad"))
+        versions = affected.drop("bad").join(latest_versions(earlier), "pmid", "left")
+        written = self._switch_to(versions.fillna({"section_no": _NO_VERSION}), staged)
+        action = F.when(F.col("section_no") == _NO_VERSION, "removed").otherwise("restored")
+        return written.select("pmid", action.alias("action"))
 
     def versions(self) -> DataFrame:
-        """The version list, without the deleted pmids."""
-        return self.read("versions").where(F.col("section_no").isNotNull())
+        """The version list, without the deleted pmids and those that a rollback left without a version."""
+        return self.read("versions").where(F.col("section_no") != _NO_VERSION)
+
+    def _switch_to(self, versions: DataFrame, staged: Staged) -> DataFrame:
+        return self.upsert(
+            versions, lambda stored: {name: snapshot_table(Corpus(staged, stored), name) for name in SNAPSHOT_SCHEMAS}
+        )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from citeflow.operators.corpus import Corpus
 from citeflow.operators.versions import sections_where
 from citeflow.plans import compact, export, publish, quarantine, snapshot
+from citeflow.plans.merge import MergedSnapshot
 from citeflow.session import local_frame
 from citeflow.sources.tables import Tables
 from citeflow.storage.scratch import scratch_path
@@ -69,3 +70,21 @@ def export_trial_abstracts(spark: SparkSession, data_dir: str, export_dir: str |
     tables = Tables(spark, data_dir)
     target = export_dir or scratch_path(spark, "export")
     return export.export_trial_abstracts(tables.corpus(), tables.read("abstract_store"), target)
+
+
+def export_citation_documents(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
+    """Export every citation as one nested JSON document, for search engines and document stores."""
+    target = export_dir or scratch_path(spark, "documents")
+    return export.export_citation_documents(Tables(spark, data_dir).corpus(), target)
+
+
+def roll_back_section(
+    spark: SparkSession, data_dir: str, snapshot_dir: str | None = None, section: int = 86
+) -> DataFrame:
+    """Store a snapshot and roll a section back, twice over. Per pmid: what happened, its version and its rows."""
+    tables, stored = Tables(spark, data_dir), MergedSnapshot(spark, snapshot_dir or scratch_path(spark, "merged"))
+    stored.merge(tables.staged, tables.deleted())
+    actions = stored.roll_back(tables.staged, section).union(stored.roll_back(tables.staged, section))
+    counts = snapshot.rows_per_pmid(stored.reader())
+    report = actions.join(stored.versions(), "pmid", "full").join(counts, "pmid", "left")
+    return report.fillna("kept", "action").fillna(0, counts.columns)

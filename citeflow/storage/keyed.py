@@ -6,10 +6,12 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from citeflow.session import concurrently, local_frame, union_all
 from citeflow.storage.commits import CommitLog, ConcurrentWriteError
 from citeflow.storage.files import Files, unique_name
+from citeflow.storage.scratch import materialize
 from citeflow.storage.snapshots import write_for_lookups
 
 # Given the stored lead rows of a change, the rows of the other tables.
@@ -53,6 +55,23 @@ class KeyedTables:
         """A table as of this moment. It is empty until the first change."""
         return self.reader()(table)
 
+    def with_stored(self, changes: DataFrame) -> DataFrame:
+        """Add ``stored`` to rows with distinct pmids: the pmid's lead row as a struct, or null.
+
+        The changes are written first, so that Spark knows if they are few, and each layer is then narrowed to their
+        pmids as it is scanned. No other stored row is shuffled.
+        """
+        layers = [self._open(self._lead, layer) for layer in self.layers()]
+        if not layers:
+            return changes.withColumn("stored", F.lit(None).cast(StructType.fromDDL(self._schemas[self._lead])))
+        changes = materialize(changes)
+        found = union_all(
+            rows.join(changes, "pmid", "left_semi").select("pmid", F.struct("*").alias("stored"), F.lit(n).alias("n"))
+            for n, rows in enumerate(layers)
+        )
+        newest = found.groupBy("pmid").agg(F.max_by("stored", "n").alias("stored")) if layers[1:] else found.drop("n")
+        return changes.join(newest, "pmid", "left")
+
     def upsert(self, lead: DataFrame, dependents: Dependents = lambda _lead: {}) -> DataFrame:
         """Replace all rows of the pmids in ``lead``, in all tables at once. Gives the lead rows as stored."""
         layers, layer, counter = self.layers(), unique_name(), Observation()

@@ -24,18 +24,19 @@ def _current(spark: SparkSession, folder: str) -> dict:
     return entry
 
 
-def replace_table(rows: DataFrame, folder: str) -> DataFrame:
+def replace_table(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
     """Make ``rows`` the table at ``folder`` and read it back. Until it is complete, readers get the previous one."""
     run = unique_name()
-    rows.write.parquet(f"{folder}/{run}")
-    CommitLog(rows.sparkSession, folder).append({"run": run, "schema": rows.schema.jsonValue()})
+    rows.write.save(f"{folder}/{run}", file_format)
+    CommitLog(rows.sparkSession, folder).append({"run": run, "format": file_format, "schema": rows.schema.jsonValue()})
     return read_table(rows.sparkSession, folder)
 
 
 def read_table(spark: SparkSession, folder: str) -> DataFrame:
     """The table that ``replace_table`` last wrote to ``folder``."""
     entry = _current(spark, folder)
-    return spark.read.schema(StructType.fromJson(entry["schema"])).parquet(f"{folder}/{entry['run']}")
+    reader = spark.read.schema(StructType.fromJson(entry["schema"]))
+    return reader.load(f"{folder}/{entry['run']}", entry.get("format", "parquet"))
 
 
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:

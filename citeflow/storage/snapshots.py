@@ -51,9 +51,9 @@ class Snapshot:
         return dict(self._finished)
 
     def write(self, name: str, rows: DataFrame, run: int) -> None:
-        """Write a table beside whatever earlier attempts left, and mark it complete."""
+        """Write a table in ranges of pmids, beside whatever earlier attempts left, and mark it complete."""
         attempt = unique_name()
-        write_for_lookups(rows, f"{self.folder}/{name}/{attempt}")
+        write_for_lookups(rows.repartitionByRange("pmid"), f"{self.folder}/{name}/{attempt}")
         CommitLog(self.spark, f"{self.folder}/{name}").append({"attempt": attempt, "run": run})
 
     def versions(self) -> DataFrame:

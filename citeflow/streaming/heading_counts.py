@@ -36,15 +36,13 @@ class HeadingCounts(KeyedTables):
     def apply(self, sets: DataFrame) -> None:
         """Take in (pmid, section_no, headings), one row per pmid. More records of the stored section add to its set."""
         read = self.reader()
-        stored = read("sets").select(
-            "pmid", F.col("section_no").alias("stored_section"), F.col("headings").alias("replaced_headings")
-        )
-        same_section = F.col("section_no") == F.col("stored_section")
-        is_newer = F.coalesce(F.col("section_no") > F.col("stored_section"), F.lit(True))
+        same_section = F.col("section_no") == F.col("stored.section_no")
+        is_newer = F.coalesce(F.col("section_no") > F.col("stored.section_no"), F.lit(True))
         adds_headings = F.size(F.array_except("headings", "replaced_headings")) > 0
         headings = F.when(same_section, F.array_union("replaced_headings", "headings")).otherwise(F.col("headings"))
         changed = (
-            sets.join(stored, "pmid", "left")
+            self.with_stored(sets)
+            .withColumn("replaced_headings", F.col("stored.headings"))
             .where(is_newer | (same_section & adds_headings))
             .select(*VERSION_KEY, headings.alias("headings"), "replaced_headings")
         )

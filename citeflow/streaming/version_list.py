@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +15,10 @@ from citeflow.storage.keyed import KeyedTables
 from citeflow.streaming.runner import Schedule
 
 
+def _strength(within: str = "") -> Column:
+    return F.struct(f"{within}is_deletion", precedence(within).alias("precedence"))
+
+
 class StoredVersionList(KeyedTables):
     """Per pmid, the strongest event so far: a deletion, or else the first line of the highest section.
 
@@ -28,11 +32,9 @@ class StoredVersionList(KeyedTables):
         return self.read("events").where(~F.col("is_deletion")).select(*VERSION_KEY, "pmcid")
 
     def apply(self, events: DataFrame) -> None:
-        strength = F.struct("is_deletion", precedence().alias("precedence"))
-        strongest = events.groupBy("pmid").agg(F.max_by(F.struct(*events.columns), strength).alias("event"))
-        stored = self.read("events").select("pmid", strength.alias("stored"))
-        compared = strongest.select("event.*").join(stored, "pmid", "left")
-        self.upsert(compared.where(F.col("stored").isNull() | (strength > F.col("stored"))).drop("stored"))
+        strongest = events.groupBy("pmid").agg(F.max_by(F.struct(*events.columns), _strength()).alias("event"))
+        compared = self.with_stored(strongest.select("event.*"))
+        self.upsert(compared.where(F.col("stored").isNull() | (_strength() > _strength("stored."))).drop("stored"))
 
 
 def stream_version_list(

@@ -9,7 +9,22 @@ from pyspark.sql import DataFrame
 
 from citeflow.sql import equivalent_sql, with_current_citations
 
-_SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "VARCHAR[]": "array<string>", "BIGINT[]": "array<bigint>"}
+_SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
+
+
+def _spark_type(kind) -> str:
+    if kind.id == "list":
+        return f"array<{_spark_type(kind.child)}>"
+    if kind.id == "struct":
+        return "struct<" + ",".join(f"{name}:{_spark_type(child)}" for name, child in kind.children) + ">"
+    return _SPARK_TYPES.get(str(kind), str(kind).lower())
+
+
+def _plain(value):
+    """A value with all its structs as tuples."""
+    if isinstance(value, dict | tuple):
+        return tuple(map(_plain, value.values() if isinstance(value, dict) else value))
+    return list(map(_plain, value)) if isinstance(value, list) else value
 
 
 def _order(row: tuple) -> tuple:
@@ -33,9 +48,9 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
 def assert_matches_sql(query: Callable, spark, data_dir: str, duck) -> None:
     """A query gives the columns, types and rows of the statement beside it."""
     result, stated = query(spark, data_dir), duck.sql(equivalent_sql(query))
-    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in stated.types]
+    types = map(_spark_type, stated.types)
     assert result.dtypes == list(zip(stated.columns, types, strict=True)), f"{result.dtypes} against {stated.types}"
-    assert_rows(result, stated.fetchall())
+    assert_rows(_plain(result.collect()), _plain(stated.fetchall()))
 
 
 def ask(duck, statement: str) -> list[tuple]:

@@ -3,7 +3,10 @@
 import gzip
 from pathlib import Path
 
+import pytest
+
 from citeflow.cli import REJECTED, main
+from citeflow.plans.abstract_index import NoReleasesError
 from tests.support.builders import document, land, record
 
 
@@ -21,8 +24,10 @@ def test_a_day_in_the_life_of_a_mirror(spark, tmp_path, capsys):
     assert "Moss" in run(f"lookup {published} info pmid 1 99")[1]
     assert main(["sql", *published.split(), "SELECT title FROM info JOIN ids USING (pmid)"], spark) == 0
     assert "Moss" in capsys.readouterr().out
+    with pytest.raises(NoReleasesError, match="names like feed25n1.xml.gz"):
+        run(f"abstracts --feed {tmp_path} --index {tmp_path}/index")
     assert run(f"abstracts --feed {tmp_path} --index {tmp_path}/index --glob feed*.gz")[0] == 0
-    assert list(tmp_path.glob("index/_log/*.json"))
+    assert "On moss." in run(f"abstract --index {tmp_path}/index 1 99")[1]
     assert "rows_after" in run(f"compact {staging} --target {tmp_path}/compacted")[1]
     assert "n_citations" in run(f"analyze journal_year_counts {staging} --deleted {tmp_path}/none.gz")[1]
     assert len(run(f"unused {published} --index {tmp_path}/index")[1].split()) == 1, "only the rejected snapshot"

@@ -1,6 +1,7 @@
 """Properties of the physical plans that the results would not reveal but large inputs would."""
 
 import re
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,10 @@ from citeflow.operators import queries
 from citeflow.operators.lookup import lookup
 from citeflow.operators.skew import skew_join
 from citeflow.operators.versions import current_rows, latest_versions
-from citeflow.storage.snapshots import write_for_lookups
+from citeflow.plans import export
+from citeflow.plans.queries import export_trial_abstracts
+from citeflow.storage.keyed import KeyedTables
+from citeflow.storage.snapshots import Snapshot, write_for_lookups
 from tests.support.settings import settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -82,3 +86,47 @@ def test_a_short_lookup_reaches_a_sorted_file(spark, tmp_path, plan_of):
     found = lookup(spark.read.parquet(f"{tmp_path}/ids"), "alt", ["FF", "none"])
     assert [row.pmid for row in found.collect()] == [255]
     assert "PushedFilters: [In(alt" in plan_of(found)
+
+
+def assert_narrowed_first(plan: str, scanned: str) -> None:
+    """Every scan that reads a column meets a broadcast semi join before any shuffle or sort."""
+    ancestors, scans = [], 0
+    for line in plan.splitlines():
+        depth = re.match(r"[ :+|-]*", line).end()
+        ancestors = [*((level, text) for level, text in ancestors if level < depth), (depth, line)]
+        if re.search(rf"FileScan parquet \[[^]]*\b{scanned}#", line):
+            scans += 1
+            nearest = next(text for _, text in reversed(ancestors) if re.search("Exchange|Sort|Join", text))
+            assert "BroadcastHashJoin" in nearest and "LeftSemi" in nearest, nearest
+    assert scans
+
+
+def test_a_small_batch_shuffles_none_of_a_large_state(spark, tmp_path, plan_of):
+    state = KeyedTables(spark, str(tmp_path), {"lead": "pmid bigint, payload string"})
+    for layer in "ab":
+        state.upsert(spark.range(50_000).selectExpr("id AS pmid", f"concat('{layer}', md5(string(id))) AS payload"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 10_000}):
+        compared = state.with_stored(spark.range(7, 8).toDF("pmid"))
+        assert [row.stored.payload[0] for row in compared.collect()] == ["b"]
+    assert_narrowed_first(plan_of(compared), "payload")
+
+
+@pytest.mark.parametrize(
+    "query, text",
+    [
+        (queries.lookup_abstracts, "abstract"),
+        (queries.lookup_accessions, "title"),
+        (export_trial_abstracts, "abstract"),
+    ],
+)
+def test_texts_are_filtered_before_they_move(query, text, spark, sample_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(export, "replace_table", lambda rows, _folder: rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 20_000}):
+        assert_narrowed_first(plan_of(query(spark, sample_dir)), text)
+
+
+def test_the_files_of_a_snapshot_have_disjoint_ranges_of_pmids(spark, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        Snapshot(spark, str(tmp_path)).write("type", spark.range(5_000).toDF("pmid").repartition(4), run=1)
+    files = sorted(pq.read_table(path)["pmid"].to_pylist() for path in tmp_path.glob("type/*/*.parquet"))
+    assert len(files) > 1 and all(max(lower) < min(higher) for lower, higher in pairwise(files))

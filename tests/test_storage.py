@@ -1,6 +1,7 @@
 """Keyed tables, merged snapshots, replaced outputs and scratch space."""
 
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from citeflow.plans.merge import MergedSnapshot
 from citeflow.schemas import SNAPSHOT_SCHEMAS, VERSIONS_SCHEMA
 from citeflow.session import local_frame
 from citeflow.sources.tables import Tables
+from citeflow.storage import scratch
 from citeflow.storage.commits import CommitLog, ConcurrentWriteError
 from citeflow.storage.files import Files
 from citeflow.storage.keyed import KeyedTables
 from citeflow.storage.outputs import read_table, read_version_list, replace_table, replace_version_list
-from citeflow.storage.scratch import materialize
+from citeflow.storage.scratch import materialize, scratch_generations
 from citeflow.storage.staging import ParquetStaging
 from tests.support.awkward import awkward_tables
 from tests.support.builders import land, staged_of, write_tables
@@ -57,6 +59,17 @@ def test_merges_in_any_order_equal_a_rebuild(spark, tmp_path):
         assert_rows(stored.read(name), snapshot_table(tables.corpus(), name))
 
 
+def test_a_citation_that_a_rollback_removed_can_come_again(spark, tmp_path):
+    versions = [(1, 1), (1, 2), (1, 3), (2, 3), (3, 3), (3, 4)]
+    staged = staged_of(spark, info=[{"pmid": pmid, "section_no": section} for pmid, section in versions])
+    stored = MergedSnapshot(spark, str(tmp_path))
+    stored.merge(staged)
+    assert_rows(stored.roll_back(staged, 2, 3, 99), [(1, "restored"), (2, "removed")])
+    assert_rows(stored.read("info").select("pmid", "section_no"), [(1, 1), (3, 4)])
+    stored.merge(staged_of(spark, info=[{"pmid": 2, "section_no": 5}]))
+    assert_rows(stored.versions().drop("pmcid"), [(1, 1), (2, 5), (3, 4)])
+
+
 def test_a_run_that_was_overtaken_commits_nothing(spark, tmp_path):
     staging, staged = ParquetStaging(spark, f"{tmp_path}/staging"), staged_of(spark, info=[{"pmid": 1}])
     staging.load(staged, {1: "first"})
@@ -102,3 +115,16 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     stored = materialize(spark.range(10))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
     assert stored.count() == 10
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch._default_root(SimpleNamespace(sparkContext=SimpleNamespace(master=master)))
+
+
+def test_a_loop_keeps_only_its_last_two_folders(spark):
+    with scratch_generations(spark, "loop") as folders:
+        made = [next(folders) for _ in range(4)]
+        assert list(map(Files(spark).exists, made)) == [False, False, True, True]
+    assert not any(map(Files(spark).exists, made))
