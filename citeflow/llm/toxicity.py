@@ -44,14 +44,14 @@ class Vocabulary(NamedTuple):
 
 
 class ToxicityModel(NamedTuple):
-    """The examples and their index, and the slope and intercept that turn the log odds of a vote into a score."""
+    """The examples and their index, and the corners of the rising line that turns votes into scores."""
 
     vocabulary: Vocabulary
     index: BlockMaxIndex
     doc_ids: np.ndarray
     toxic: np.ndarray
     k: int
-    calibration: tuple[float, float] = (1.0, 0.0)
+    calibration: Sequence[Sequence[float]] = ((0, 1), (0, 1))
 
 
 def _term_counts(texts: pa.Array, screen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -149,21 +149,23 @@ def _score(model: ToxicityModel, texts: pa.Array, left_out: pa.Array | None = No
     prior = (model.toxic.sum() + 0.5) / (len(model.toxic) + 1)
     for_toxic = np.bincount(rows, cosines**2 * toxic, len(texts)) + PRIOR_WEIGHT * prior
     for_clean = np.bincount(rows, cosines**2 * ~toxic, len(texts)) + PRIOR_WEIGHT * (1 - prior)
-    slope, intercept = model.calibration
-    scores = 1 / (1 + np.exp(-(slope * np.log(for_toxic / for_clean) + intercept)))
+    scores = np.interp(for_toxic / (for_toxic + for_clean), *model.calibration)
     evidence = struct_array(doc_id=model.doc_ids[nearest], cosine=cosines, toxic=toxic)
     return scores, list_array(evidence, offsets_of(n_found))
 
 
-def _platt_scaling(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Logistic regression on the log odds of the votes. A weak pull towards no change keeps it finite."""
-    inputs, unchanged = np.column_stack([np.log(votes / (1 - votes)), np.ones(len(votes))]), np.array([1.0, 0.0])
-    # This bounds the curvature everywhere, so every step is an improvement.
-    inverse, fit, step = np.linalg.inv(inputs.T @ inputs / 4 + np.eye(2)), unchanged.copy(), np.ones(2)
-    while np.abs(step).max() > 1e-5:
-        step = inverse @ (inputs.T @ (toxic - 1 / (1 + np.exp(-inputs @ fit))) - (fit - unchanged))
-        fit += step
-    return tuple(fit.tolist())
+def _isotonic(votes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Pool adjacent votes until the share of toxic examples rises with them. Gives the pools' votes and scores."""
+    levels, level_of, sizes = np.unique(votes, return_inverse=True, return_counts=True)
+    pools: list[np.ndarray] = []
+    for pool in np.column_stack([sizes, levels * sizes, np.bincount(level_of, toxic)]):
+        while pools and pools[-1][2] * pool[0] >= pool[2] * pools[-1][0]:
+            pool += pools.pop()
+        pools.append(pool)
+    sizes, summed_votes, n_toxic = np.reshape(pools, (-1, 3)).T
+    # A pool's own vote counts as one more example, so that none is ever certain.
+    scores = np.maximum.accumulate((n_toxic + summed_votes / sizes) / (sizes + 1))
+    return np.pad([summed_votes / sizes, scores], ((0, 0), (1, 1)), constant_values=(0, 1))
 
 
 def _with_scores(rows: DataFrame, model: ToxicityModel, inputs: list[Column | str]) -> DataFrame:
@@ -204,7 +206,7 @@ def fit_toxicity_model(
         index = BlockMaxIndex(offsets, terms, weights, len(vocabulary.terms))
         model = ToxicityModel(vocabulary, index, table["doc_id"].to_numpy(), table["toxic"].to_numpy(), k)
         votes = _with_scores(examples, model, ["text", "example"]).select("example", "score").toArrow()
-    return model._replace(calibration=_platt_scaling(votes.sort_by("example")["score"].to_numpy(), model.toxic))
+    return model._replace(calibration=_isotonic(votes.sort_by("example")["score"].to_numpy(), model.toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
