@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from citeflow.llm.frames import Store, stored, with_added, with_total_before, workspace
 
+# The lowest value of each cell of a dimension becomes part of the plan, so the cells are bounded.
+MAX_BITS = 12
+
 
 def _cell(rows: DataFrame, name: str, n_rows: int, bits: int, store: Store) -> Column:
     """Quantise a column of any orderable type: a value's cell is the share of rows before its middle; null is 0."""
@@ -32,28 +35,29 @@ def _cell(rows: DataFrame, name: str, n_rows: int, bits: int, store: Store) -> C
     return F.get(cells, F.aggregate(F.lit([1 << bit for bit in range(bits, -1, -1)]), F.lit(0), search))
 
 
-def with_curve_index(rows: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:
-    """Replace columns of ``bits`` bits each by ``curve_index``, the place of their point on the Hilbert curve.
+def curve_index(axes: Sequence[str], bits: int) -> Column:
+    """The place on the Hilbert curve of the point in some integer columns of ``bits`` bits each.
 
-    This is Skilling's transform ("Programming the Hilbert curve", 2004): undo the reflections and exchanges from the
-    highest bit down, interleave the bits, and read the result as a Gray code.
+    This is Skilling's transform ("Programming the Hilbert curve", 2004). From the highest bit down, each axis either
+    reflects the lower bits of the first or exchanges them with its own. The bits of the result, interleaved, are
+    the Gray code of the index.
     """
-    first, others = axes[0], rows.drop(*axes).columns
-    for bit in range(bits - 1, 0, -1):
-        low = (1 << bit) - 1
-        for axis in axes:
-            is_set, exchanged = f"{axis} & {1 << bit} != 0", f"({first} ^ {axis}) & {low}"
-            changes = {axis: f"IF({is_set}, 0, {exchanged})", first: f"IF({is_set}, {low}, {exchanged})"}
-            rows = rows.selectExpr(*others, *[f"{name} ^ {changes.get(name, 0)} AS {name}" for name in axes])
-    interleaved = " | ".join(
-        f"shiftleft(bigint(getbit({axis}, {bit})), {bit * len(axes) + place})"
-        for bit in range(bits)
-        for place, axis in enumerate(reversed(axes))
+    in_order = [(bit, axis) for bit in reversed(range(bits)) for axis in range(len(axes))]
+    steps = ", ".join(f"struct({bit} AS bit, {axis} AS axis, {(1 << bit) - 1} AS low)" for bit, axis in in_order)
+    return F.expr(
+        f"""aggregate(
+            array({steps}),
+            cast(array({", ".join(axes)}) AS array<int>),
+            (point, step) -> transform(point, (value, axis) -> value ^ CASE
+                WHEN axis NOT IN (0, step.axis) THEN 0
+                WHEN getbit(point[step.axis], step.bit) = 1 THEN IF(axis = 0, step.low, 0)
+                ELSE (point[0] ^ point[step.axis]) & step.low
+            END),
+            gray -> aggregate(
+                array({steps}), 0L, (index, step) -> 2 * index + ((index & 1) ^ getbit(gray[step.axis], step.bit))
+            )
+        )"""
     )
-    rows = rows.selectExpr(*others, f"{interleaved} AS curve_index")
-    for doubling in range((bits * len(axes)).bit_length()):
-        rows = rows.selectExpr(*others, f"curve_index ^ shiftright(curve_index, {1 << doubling}) AS curve_index")
-    return rows
 
 
 def assign_shards(
@@ -69,8 +73,8 @@ def assign_shards(
     go in the order of ``ties``, and a cell, a source or a repeated row that fills more than a shard is simply cut.
     With fewer rows than shards some shards stay empty, and an empty table stays empty.
     """
-    if n_shards < 1 or not 0 < bits * len(dimensions) < 64:
-        raise ValueError("there must be a shard, and from 1 to 63 bits in all dimensions together")
+    if n_shards < 1 or bits > MAX_BITS or not 0 < bits * len(dimensions) < 64:
+        raise ValueError(f"there must be a shard, and from 1 to {MAX_BITS} bits in each dimension and 63 in all")
     axes = [f"axis{place}" for place in range(len(dimensions))]
     keys = [*axes, *(f"tie{place}" for place in range(len(ties))), "serial"]
 
@@ -81,7 +85,8 @@ def assign_shards(
             n_rows = keyed.count()
             cells = keyed.withColumns({axis: _cell(keyed, axis, n_rows, bits, store) for axis in axes})
             order = ["curve_index", *keys[len(axes) :]]
-            ranked = with_total_before(with_curve_index(cells, axes, bits), order, F.lit(1), stored)
+            on_curve = cells.withColumn("curve_index", curve_index(axes, bits)).drop(*axes)
+            ranked = with_total_before(on_curve, order, F.lit(1), stored)
         shard = F.expr(f"int(before * {n_shards} DIV {max(n_rows, 1)})")
         first_of_shard = F.expr(f"(bigint(shard) * {n_rows} + {n_shards - 1}) DIV {n_shards}")
         return ranked.withColumn("shard", shard).withColumn("slot", F.col("before") - first_of_shard)

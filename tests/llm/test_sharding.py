@@ -8,7 +8,7 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from citeflow.llm.sharding import assign_shards, read_shards, with_curve_index, write_shards
+from citeflow.llm.sharding import assign_shards, curve_index, read_shards, write_shards
 from citeflow.session import local_frame
 from tests.llm.corpora import documents, odd_documents, passes_columns_through
 from tests.support.compare import assert_rows
@@ -18,7 +18,7 @@ from tests.support.compare import assert_rows
 def test_the_curve_visits_every_cell_by_unit_steps(spark, n_axes, bits):
     axes = list("wxyz"[:n_axes])
     cells = local_frame(spark, product(range(1 << bits), repeat=n_axes), ", ".join(f"{axis} int" for axis in axes))
-    path = with_curve_index(cells.withColumn("cell", F.array(*axes)), axes, bits).orderBy("curve_index").collect()
+    path = sorted(cells.select(curve_index(axes, bits).alias("curve_index"), F.array(*axes).alias("cell")).collect())
     assert [row.curve_index for row in path] == list(range(1 << bits * n_axes))
     assert all(math.dist(here.cell, there.cell) == 1 for here, there in pairwise(path))
 
