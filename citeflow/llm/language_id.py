@@ -91,7 +91,7 @@ class _Letters:
         self.features, hashes = [], np.uint32(0)
         for step in (0, -1, 1):
             hashes = (hashes ^ hashes >> 15 ^ folded[self.places + step]) * np.uint32(0x9E3779B1)
-            self.features.append(hashes >> (32 - _FEATURE_BITS))
+            self.features.append((hashes >> (32 - _FEATURE_BITS)).astype(np.intp))
 
 
 def train_language_profiles(docs: DataFrame) -> LanguageProfiles:
@@ -125,7 +125,7 @@ def train_language_profiles(docs: DataFrame) -> LanguageProfiles:
     weights = np.log((1 - _BACKGROUND_SHARE) * own / background + _BACKGROUND_SHARE) * _SCALE / 3
     candidates = scripts >= SCRIPT_SHARE
     candidates[0] = candidates[~candidates.any(axis=1)] = True
-    return LanguageProfiles(languages.to_pylist(), np.rint(weights).astype(np.int16), candidates)
+    return LanguageProfiles(languages.to_pylist(), np.rint(weights.T).astype(np.int16, order="C"), candidates)
 
 
 def _forward(scores: np.ndarray, floors: np.ndarray) -> np.ndarray:
@@ -165,6 +165,19 @@ def best_spans(scores: np.ndarray, is_first: np.ndarray, penalty: int) -> tuple[
     return np.flatnonzero(labels >= 0), labels[labels >= 0]
 
 
+def _word_scores(letters: _Letters, words: np.ndarray, model: LanguageProfiles) -> np.ndarray:
+    """Words by languages. A language that is not written in a word's script scores far below all that are."""
+    scores = np.empty((len(words), len(model.languages)), np.int64)
+    for language, weights in enumerate(model.weights):
+        by_letter = sum(weights.take(features) for features in letters.features)
+        scores[:, language] = np.add.reduceat(by_letter.astype(np.int64), words)
+    scripts = letters.scripts[words]
+    narrowed = np.flatnonzero(~model.candidates.all(axis=1)[scripts])
+    ruled_out = scores[narrowed].min(axis=1, keepdims=True) + _NOT_A_CANDIDATE
+    scores[narrowed] = np.where(model.candidates[scripts[narrowed]], scores[narrowed], ruled_out)
+    return scores
+
+
 def _identify(letters: _Letters, model: LanguageProfiles, penalty: int) -> Sequence:
     places, scripts, offsets = letters.places, letters.scripts, letters.offsets
     n_texts, names = len(offsets) - 1, pa.array([*model.languages, UNDETERMINED])
@@ -174,13 +187,7 @@ def _identify(letters: _Letters, model: LanguageProfiles, penalty: int) -> Seque
     starts_word = np.diff(places, prepend=-2) > 1
     starts_word[1:] |= (scripts[1:] != scripts[:-1]) & (scripts[1:] > 0) & (scripts[:-1] > 0)
     words = np.flatnonzero(starts_word)
-    by_letter = sum(model.weights.take(features, axis=0) for features in letters.features)
-    running = np.cumsum(by_letter, axis=0, dtype=np.int64)
-    scores = np.diff(running[np.append(words[1:], len(places)) - 1], axis=0, prepend=0)
-    candidates = model.candidates[scripts[words]]
-    narrowed = np.flatnonzero(~model.candidates.all(axis=1)[scripts[words]])
-    ruled_out = scores[narrowed].min(axis=1, keepdims=True) + _NOT_A_CANDIDATE
-    scores[narrowed] = np.where(candidates[narrowed], scores[narrowed], ruled_out)
+    scores = _word_scores(letters, words, model)
 
     text_of_word = owners(np.searchsorted(places[words], offsets))
     is_first = np.zeros(len(words), bool)
