@@ -42,6 +42,9 @@ _LEAST_WEIGHT = 256
 # The prefix sizes that are tried as the boundary. Beyond them, a set would list over half a million pairs.
 _MAX_BOUNDARY = 1024
 
+# Up to this many numbers of texts (32 MB) are broadcast, which saves a shuffle of all texts. More take a plain join.
+_BROADCAST_NODES = 4_000_000
+
 # Added to the number of a large set, so that it outranks all small ones. The higher rank of a pair finds the link.
 _LARGE = 1 << 62
 _NO_ID = (1 << 63) - 1
@@ -73,7 +76,7 @@ def _slack(percent: int) -> Column:
 
 
 def _sizes(texts: DataFrame, width: int, percent: int, store: Store) -> DataFrame:
-    """(node, size, may_link). A text with more shingles of its own than its slack can link to no other.
+    """Replace ``text`` by ``size`` and ``may_link``. With more shingles of its own than its slack, it links to none.
 
     To show that for most texts, it is enough to count the shingles in a part of the hash range, in all texts.
     """
@@ -82,7 +85,18 @@ def _sizes(texts: DataFrame, width: int, percent: int, store: Store) -> DataFram
         holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
         own = holders.agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").count()
         may_link = (F.col("size") > 0) & (F.coalesce("count", F.lit(0)) <= _slack(percent))
-        return store(sets.join(own, "node", "left").select("node", "size", may_link.alias("may_link")))
+        sizes = sets.join(own, "node", "left").select("node", "size", may_link.alias("may_link"))
+        return store(texts.drop("text").join(sizes, "node"))
+
+
+def _open_sets(docs: DataFrame, width: int, percent: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The ``distinct_texts`` with their ``_sizes`` in place of the text, and the whole sets of those that may link."""
+    with workspace(docs.sparkSession, "texts") as store_briefly:
+        texts = distinct_texts(docs, store_briefly)
+        sizes = _sizes(texts, width, percent, store)
+        nodes = sizes.where("may_link").select("node")
+        nodes = F.broadcast(nodes) if nodes.count() <= _BROADCAST_NODES else nodes
+        return sizes, store(_with_shingles(texts.select("node", "text").join(nodes, "node", "left_semi"), width))
 
 
 def _shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
@@ -229,13 +243,11 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, boundary: i
     if not 50 < percent <= 100:
         raise ValueError("percent must be above 50 and at most 100")
     with workspace(docs.sparkSession, "jaccard") as store:
-        texts = distinct_texts(docs, store)
-        sizes = _sizes(texts, width, percent, store)
-        open_texts = texts.select("node", "text").join(sizes.where("may_link"), "node", "left_semi")
-        shared = store(_shared_shingles(store(_with_shingles(open_texts, width)), percent))
+        texts, sets = _open_sets(docs, width, percent, store)
+        shared = store(_shared_shingles(sets, percent))
         links_twins = 100 * F.size("shared") >= percent * (2 * F.col("size") - F.size("shared"))
         twins = shared.select("node", "twins", links_twins.alias("links_twins"))
-        texts = store(texts.drop("text").join(sizes, "node").join(twins, "node", "left"))
+        texts = store(texts.join(twins, "node", "left"))
 
         # A text is named after its lowest id, and a class of twins or a component after its lowest name.
         own_name = F.struct(F.coalesce(F.col("first_id").cast("bigint"), F.lit(_NO_ID)).alias("doc_id"), "node")
