@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.operators.corpus import Corpus
-from citeflow.operators.snapshot import row_bytes, snapshot_table
+from citeflow.operators.snapshot import snapshot_table
 from citeflow.schemas import SNAPSHOT_SCHEMAS
 from citeflow.session import concurrently, local_frame, union_all
 from citeflow.sources import section_files
@@ -49,9 +49,7 @@ def load_section_files(staging: TextStaging, deleted: DataFrame | None, snapshot
 
 def snapshot_bytes(snapshot: Snapshot) -> int:
     """The size of a snapshot as readers would get it: the bytes of all values in its five tables."""
-    tables = [snapshot.read(name) for name in SNAPSHOT_SCHEMAS]
-    sizes = union_all(table.select(row_bytes(table.columns).alias("size")) for table in tables)
-    return sizes.agg(F.sum("size")).first()[0] or 0
+    return sum(map(snapshot.size, SNAPSHOT_SCHEMAS))
 
 
 def rows_per_pmid(read: Callable[[str], DataFrame]) -> DataFrame:

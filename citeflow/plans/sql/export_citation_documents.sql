@@ -19,6 +19,6 @@ SELECT c.*,
     list_sort(ARRAY(SELECT author FROM author_rows r WHERE r.pmid = c.pmid)) AS authors,
     list_sort(ARRAY(SELECT heading FROM heading_rows r WHERE r.pmid = c.pmid)) AS headings,
     list_sort(ARRAY(SELECT accession FROM accession_rows r WHERE r.pmid = c.pmid)) AS accessions,
-    list_sort(ARRAY(SELECT DISTINCT pub_type FROM current_type r WHERE r.pmid = c.pmid AND pub_type <> '')) AS pub_types,
+    list_sort(ARRAY(SELECT DISTINCT pub_type FROM current_type WHERE pmid = c.pmid AND pub_type <> '')) AS pub_types,
     list_sort(ARRAY(SELECT DISTINCT alt FROM current_alt r WHERE r.pmid = c.pmid)) AS alt_ids
 FROM citations c

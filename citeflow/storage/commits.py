@@ -26,13 +26,15 @@ class CommitLog:
     def __init__(self, spark: SparkSession, folder: str):
         self._files = Files(spark)
         self._folder = f"{folder}/_log"
+        self._contents: dict[str, bytes] = {}
 
     def _paths(self) -> list[str]:
         return [entry.path for entry in self._files.list(self._folder) if _ENTRY_NAME.fullmatch(entry.name)]
 
     def entries(self) -> list[dict[str, Any]]:
-        """All entries, oldest first."""
-        return [json.loads(self._files.read(path)) for path in self._paths()]
+        """All entries, oldest first. They never change, so each is fetched only once."""
+        self._contents = {path: self._contents.get(path) or self._files.read(path) for path in self._paths()}
+        return list(map(json.loads, self._contents.values()))
 
     def latest(self) -> dict[str, Any] | None:
         paths = self._paths()

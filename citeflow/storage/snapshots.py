@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from citeflow.operators.snapshot import row_bytes
 from citeflow.schemas import SNAPSHOT_SCHEMAS, VERSIONS_SCHEMA
 from citeflow.storage.commits import CommitLog
 from citeflow.storage.files import unique_name
@@ -22,10 +24,11 @@ class UnfinishedSnapshotError(RuntimeError):
 
 
 class FinishedTable(NamedTuple):
-    """Where a complete table lies, and which run of the build wrote it."""
+    """Where a complete table lies, which run of the build wrote it, and the bytes of its values if recorded."""
 
     path: str
     run: int
+    size: int | None
 
 
 def write_for_lookups(rows: DataFrame, path: str) -> None:
@@ -35,6 +38,10 @@ def write_for_lookups(rows: DataFrame, path: str) -> None:
     rows.sortWithinPartitions(rows.columns[0]).write.options(**options).parquet(path)
 
 
+def _size(rows: DataFrame) -> Column:
+    return F.coalesce(F.sum(row_bytes(rows.columns)), F.lit(0)).alias("size")
+
+
 class Snapshot:
     """Each table has its own folder and log, so a build can stop and resume. Readers get all tables or none."""
 
@@ -47,14 +54,21 @@ class Snapshot:
         """The complete tables. They never change, so each is looked up only until it is found."""
         for name in STORED_SCHEMAS:
             if name not in self._finished and (entry := CommitLog(self.spark, f"{self.folder}/{name}").latest()):
-                self._finished[name] = FinishedTable(f"{self.folder}/{name}/{entry['attempt']}", entry["run"])
+                path = f"{self.folder}/{name}/{entry['attempt']}"
+                self._finished[name] = FinishedTable(path, entry["run"], entry.get("size"))
         return dict(self._finished)
 
     def write(self, name: str, rows: DataFrame, run: int) -> None:
         """Write a table in ranges of pmids, beside whatever earlier attempts left, and mark it complete."""
-        attempt = unique_name()
-        write_for_lookups(rows.repartitionByRange("pmid"), f"{self.folder}/{name}/{attempt}")
-        CommitLog(self.spark, f"{self.folder}/{name}").append({"attempt": attempt, "run": run})
+        attempt, written = unique_name(), Observation()
+        measured = rows.repartitionByRange("pmid").observe(written, _size(rows))
+        write_for_lookups(measured, f"{self.folder}/{name}/{attempt}")
+        CommitLog(self.spark, f"{self.folder}/{name}").append({"attempt": attempt, "run": run, **written.get})
+
+    def size(self, name: str) -> int:
+        """The bytes of all values in a table of a finished snapshot. It is read only if they were not recorded."""
+        rows, recorded = self.read(name), self.finished()[name].size
+        return rows.agg(_size(rows)).first()[0] if recorded is None else recorded
 
     def versions(self) -> DataFrame:
         """The version list, which a build needs before the other tables exist."""

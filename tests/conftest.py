@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 
 import duckdb
 import pytest
@@ -21,6 +22,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # Some tests make the same stage lose its input many times over.
         "spark.stage.maxConsecutiveAttempts": "100",
@@ -29,6 +31,10 @@ def spark(tmp_path_factory):
         # Far from UTC, so that a result which depends on the session's zone shows up.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
+    if sys.platform == "linux":
+        # The tests run thousands of tiny jobs, whose time goes into page faults and a forked process for each file.
+        options = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK"
+        settings["spark.driver.extraJavaOptions"] = options
     session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
