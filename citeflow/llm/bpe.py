@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from citeflow.llm.arrays import binary_array, binary_data, list_array, offsets_of
@@ -136,7 +137,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, with_decoded: bool =
         return [ids.value_lengths(), pack_ids(ids), *([codec().decode(ids)] if with_decoded else [])]
 
     schema = "n_tokens bigint, token_ids binary" + (", decoded string" if with_decoded else "")
-    return with_computed(docs, encode, schema)
+    return with_computed(docs, encode, schema, [F.make_valid_utf8("text")])
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

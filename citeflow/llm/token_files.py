@@ -173,7 +173,7 @@ def write_token_files(
     """Tokenize every whole text, append ``end_id``, and write the ids to a new folder in ascending ``doc_id`` order.
 
     A null or empty text is just the end id. Every row is written: those with one id go in the order of a hash of
-    their texts, and those without an id last. A file takes the documents of about ``shard_text_bytes`` of text, and
+    their texts, and those without an id last. A file takes documents up to about ``shard_text_bytes`` of text, and
     a longer document stays whole. An empty table gives an empty manifest. Other columns are ignored.
     """
     spark, definition = docs.sparkSession, read_tokenizer(tokenizer_path)
@@ -191,7 +191,8 @@ def write_token_files(
 
     order = [F.asc_nulls_last("doc_id"), "tie"]
     keyed = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("tie"))
-    in_order = keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("tie")
+    in_order = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order = in_order.select("doc_id", F.make_valid_utf8("text").alias("text"))
     written = map_batches(in_order, write, "part int, number int, file string, n_documents bigint, n_tokens bigint")
     with workspace(spark, "token-files") as store:
         placed = with_total_before(store(written), ["part", "number"], F.col("n_tokens"), store)

@@ -42,8 +42,8 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         (4, prose(2, 60)),
         (-5, copied.upper()),
         (6, "One"),
-        (7, "one two three four \0 five"),
-        (8, "İstanbul ΟΔΟΣ Straße é 日本語のテキスト 🙂🙂 “quoted” it's 12,345.6 × ÷, <|endoftext|>  end "),
+        (7, "one two\u00a0three\u2003four \0 five"),
+        (8, "İstanbul ΟΔΟΣ Straße e\u0301 日本語のテキスト 🙂🙂 “quoted” it's 12,345.6 × ÷, <|endoftext|>  end "),
         (9, "line one\nline one\n\n  \nline one\r\nline one\n" * 9),
         (10, prose(3, 60_000)),
         (11, "ab" * 10_000),

@@ -26,7 +26,8 @@ def near_copies() -> list[tuple]:
     texts = [edited(prose(size, size), seed, seed % 4) for size in (12, 30, 90, 400) for seed in range(25)]
     texts += [" ".join(f"w{n}" for n in range(start, start + 103)) for start in range(0, 120, 6)]
     texts += [f"{prose(50, size)} {number} {prose(51, size)}" for size in (8, 60) for number in range(10)]
-    texts += [" ".join(f"{mark}{n}" for n in range(size)) for mark, size in (("x", 23), ("x", 20), ("y", 22), ("y", 19))]
+    borderline = [("x", 23), ("x", 20), ("y", 22), ("y", 19)]
+    texts += [" ".join(f"{mark}{n}" for n in range(size)) for mark, size in borderline]
     ids = random.Random(0).sample(range(100, 1000), len(texts))
     return list(zip(ids, texts, strict=True))
 

@@ -43,7 +43,7 @@ def test_spans_follow_languages_and_scripts(spark, model):
 
 
 def test_odd_documents(spark, model):
-    rows = [*odd_documents(), (20, "123 !? ²"), (21, "́́"), (22, "ไทย")]
+    rows = [*odd_documents(), (20, "123 !? ²"), (21, "\u0301\u0301"), (22, "ไทย")]
     result = identify_languages(documents(spark, rows), model)
     found = result.collect()
     assert model.languages == list(ALPHABETS) and len(found) == len(rows)

@@ -1,12 +1,14 @@
 """The queries on the sample corpus, against brute force or held-out labels, and on empty tables."""
 
 import inspect
+import re
 import zlib
 from collections import Counter
 from hashlib import sha256
-from itertools import accumulate
 
+import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 from citeflow.llm import queries
@@ -15,7 +17,7 @@ from citeflow.llm.word_cache import tokenizer_file
 from tests.llm import brute_force
 from tests.llm.brute_force import in_fold, packed
 from tests.llm.corpora import write_corpus
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows
 
 QUERIES = [
     query
@@ -29,13 +31,29 @@ def texts(spark, sample_dir) -> dict[int, str]:
     return dict(read_table(spark, sample_dir, "documents").select("doc_id", "text").orderBy("doc_id").collect())
 
 
+@pytest.fixture(autouse=True)
+def written_plans(monkeypatch):
+    """The plans of all the tables that a test's query writes on its way. None may join all rows with all rows."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    yield plans
+    assert not re.search("Cartesian|NestedLoop", "".join(plans))
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_empty_tables_stay_empty(query, spark, tmp_path):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
-def test_jaccard_components(spark, sample_dir, texts):
-    assert_rows(queries.jaccard_components(spark, sample_dir), brute_force.jaccard_rows(list(texts.items()), 4, 85))
+def test_jaccard_components(spark, sample_dir):
+    with duckdb.connect() as duck:
+        duck.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        assert_matches_sql(queries.jaccard_components, spark, sample_dir, duck)
 
 
 def test_bpe_round_trip(spark, sample_dir, texts):
@@ -82,13 +100,14 @@ def test_language_predictions(spark, sample_dir):
     assert sum(right) > 0.98 * len(right)
 
 
-def test_hilbert_shards(spark, sample_dir, texts):
+def test_hilbert_shards(spark, sample_dir, texts, written_plans):
     found = queries.hilbert_shards(spark, sample_dir).collect()
     expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows") for doc_id, text in texts.items()]
     assert_rows([row[:4] for row in found], expected)
     counts = Counter(row.shard for row in found)
     assert max(counts.values()) - min(counts[shard] for shard in range(16)) <= 1
     assert_rows([row[4:7] for row in found], [(shard, slot, None) for shard in counts for slot in range(counts[shard])])
+    assert written_plans and not re.search("Python|Arrow|Pandas", "".join(written_plans))
 
 
 def test_toxicity_scores(spark, sample_dir, texts):
@@ -104,3 +123,12 @@ def test_benchmark_leaks(spark, sample_dir, texts):
     items = [row.text.lower() for row in read_table(spark, sample_dir, "benchmark").collect()]
     expected = [(doc_id, any(item in text.lower() for item in items)) for doc_id, text in texts.items()]
     assert_rows(queries.benchmark_leaks(spark, sample_dir).select("doc_id", "contaminated"), expected)
+
+
+def test_token_stream(spark, sample_dir, texts):
+    library, start, expected = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), 0, []
+    for doc_id, text in texts.items():
+        ids = [*library.encode(text, add_special_tokens=False).ids, 2]
+        expected.append((doc_id, start, len(ids), zlib.crc32(packed(ids))))
+        start += len(ids)
+    assert_rows(queries.token_stream(spark, sample_dir), expected)

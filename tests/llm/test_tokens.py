@@ -25,7 +25,7 @@ BYTE_BPE = "byte_bpe_50k.json"
 
 # What splitting and normalizing treat specially.
 FRAGMENTS = [
-    *"aAsté É×÷ΣİßǅK日🙂1²,.!#'-<|\0\x1c\n\r\t\x85 ́   　",
+    *"aAsté É×÷ΣİßǅK日🙂1²,.!#'-<|\0\x1c\n\r\t\x85\u00a0\u0301\u1680\u2003\u2028\u3000",
     *("'s", "'ll", "  ", "\n\n", "the", "aaaa", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 
@@ -71,7 +71,13 @@ def test_null_and_broken_ids_decode(spark):
     path = tokenizer_file(BYTE_BPE)
     half_a_character = Tokenizer.from_file(path).encode("日").ids[:1]
     ids = local_frame(spark, [(None,), (packed(half_a_character),)], "token_ids binary")
-    assert_rows(decode_documents(ids, path).select("decoded"), [("",), ("�",)])
+    assert_rows(decode_documents(ids, path).select("decoded"), [("",), ("\ufffd",)])
+
+
+def test_bytes_that_are_not_utf_8_are_replaced(spark):
+    # A deliberately broken text.
+    broken = local_frame(spark, [(b"a\xffb",)], "text binary").selectExpr("string(text) AS text")
+    assert encode_documents(broken, tokenizer_file(BYTE_BPE), with_decoded=True).first().decoded == "a\ufffdb"
 
 
 def test_a_tokenizer_that_needs_whole_texts_is_refused(spark, tmp_path):
