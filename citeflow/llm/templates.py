@@ -58,7 +58,8 @@ class Reading(NamedTuple):
     bounds: np.ndarray
 
 
-def _words_and_kinds(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _words_and_kinds(column: pa.Array) -> tuple[np.ndarray, ...]:
+    """Per word its hash, its kind and whether it stands apart from the word before; and the bounds of the texts."""
     written, lowered = lay_out(column), lay_out(pc.utf8_lower(column))
     starts, ends, bounds = spans_where(lowered, is_word_byte(lowered.data))
     hashes, initials = hash_spans(lowered.data, starts, ends), lowered.data[starts]
@@ -74,18 +75,19 @@ def _words_and_kinds(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
     places = np.searchsorted(_LISTED[:-1], hashes[maybe])
     listed = _LISTED[places] == hashes[maybe]
     kinds[maybe[listed]] = _LISTED_KINDS[places[listed]]
-    return hashes, kinds, bounds
+    is_apart = (starts != np.roll(ends, 1) + 1) | (lowered.data[starts - 1] == ord("\n"))
+    return hashes, kinds, is_apart, bounds
 
 
 def readings(column: pa.Array) -> tuple[Reading, Reading]:
     """The template of some texts, and their plain words.
 
-    Neighbouring words of one kind are one placeholder, as in "3.5" or "Mary Jane". Names are known by their
-    capital, so a copy in another case has another template; the plain reading is there for such copies.
+    Words of one kind with a single character between them on a line are one placeholder, as in "3.5" or "Mary Jane".
+    Names are known by their capital, so a copy in another case has another template; the plain reading is there for
+    such copies.
     """
-    hashes, kinds, bounds = _words_and_kinds(column)
-    starts_token = np.append((kinds == WORD) | (kinds != np.roll(kinds, 1)), True)
-    starts_token[bounds] = True
+    hashes, kinds, is_apart, bounds = _words_and_kinds(column)
+    starts_token = np.append((kinds == WORD) | (kinds != np.roll(kinds, 1)) | is_apart, True)
     firsts = np.flatnonzero(starts_token)
     tokens, token_kinds = hashes[firsts[:-1]], kinds[firsts[:-1]]
 

@@ -29,6 +29,8 @@ CASES = [
     (" ".join(PASSAGE.split()[20:32]), None, False),
     ("Yes", None, False),
     (ITEMS[-1][1], [], False),
+    ("Question: " + QUESTION.format("Ben", "Cara", "1,200", 4, "feet", "feet", "Ben", "Cara"), [1], True),
+    ("More Exercises\n" + QUESTION.format("Ben", "Cara", 3, 3, "miles", "miles", "Ben", "Cara"), [1], True),
 ]
 
 

@@ -1,5 +1,8 @@
 """The block-max index against all dot products, and scores on texts with made-up insults."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -51,6 +54,29 @@ def test_new_texts_are_scored_with_evidence(spark, labelled):
     assert passes_columns_through(result, ("score", "evidence"))
 
 
+def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark):
+    examples, text = {doc_id: prose(doc_id, 30, 50_000) for doc_id in range(200)}, prose(500, 40, 50_000)
+
+    def terms(text: str) -> Counter:
+        words = text.split()
+        return Counter([*words, *(word[:size] + "-" for word in words for size in range(4, min(len(word), 8) + 1))])
+
+    spread = Counter(term for example in examples.values() for term in terms(example))
+
+    def vector(text: str) -> dict[str, float]:
+        known = {term: count for term, count in terms(text).items() if term in spread}
+        weights = {term: (1 + math.log(n)) * (1 + math.log(201 / (1 + spread[term]))) for term, n in known.items()}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    labels = local_frame(spark, [(doc_id, doc_id % 2) for doc_id in examples], "doc_id bigint, toxic int")
+    all_terms = {"min_evidence": -1, "min_odds_ratio": 0}
+    model = fit_toxicity_model(documents(spark, list(examples.items())), labels, k=5, **all_terms)
+    evidence, asked = score_toxicity(documents(spark, [(0, text)]), model).first().evidence, vector(text)
+    cosines = {n: sum(asked.get(term, 0) * weight for term, weight in vector(examples[n]).items()) for n in examples}
+    assert [near.doc_id for near in evidence] == sorted(cosines, key=cosines.get, reverse=True)[:5]
+    assert [near.cosine for near in evidence] == pytest.approx([cosines[near.doc_id] for near in evidence])
+
+
 def test_the_sample_keeps_to_both_bounds(labelled):
     assert len(fit_toxicity_model(*labelled, max_examples=20).toxic) == 20
     assert 0 < len(fit_toxicity_model(*labelled, max_bytes=10_000).toxic) < 15
