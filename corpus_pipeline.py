@@ -8,6 +8,8 @@ stays empty. Texts of any length are processed whole.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from citeflow.llm.repeats import remove_repeats
 from citeflow.llm.tables import read_table
 from citeflow.llm.toxicity import fit_toxicity_model, score_toxicity
 from citeflow.llm.word_cache import tokenizer_file
+from citeflow.session import create_session
+from citeflow.storage.scratch import scratch_generations
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -67,9 +71,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's output is written to the checkpoint folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each one's output is written as Parquet and read again.
+
+    The last goes to the new folder ``output_dir``, or else to scratch space that lasts until the application ends.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with scratch_generations(spark, "pipeline") as folders:
+        for stage in filters:
+            folder = next(folders)
+            docs = stored(stage(spark, docs, sf_dir), f"{folder}/documents")
+        return stored(last(spark, docs, sf_dir), output_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="the folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the new Parquet folder for the tokenized documents")
+    arguments = parser.parse_args()
+    run(create_session(), arguments.tables, arguments.output)
