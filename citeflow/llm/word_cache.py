@@ -17,9 +17,9 @@ from citeflow.llm.arrays import binary_array, binary_data, eight_bytes, list_arr
 from citeflow.llm.frames import SLICE_BYTES
 from citeflow.llm.texts import LOW_BYTES, between
 
-# The cache takes 96 MB for its slots and 48 MB for their ids. A slot holds a word of up to 23 bytes and its length.
-CACHED_WORDS = 3 << 20
-CACHED_IDS = 12 << 20
+# The cache takes 64 MB for its slots and 32 MB for their ids. A slot holds a word of up to 23 bytes and its length.
+CACHED_WORDS = 2 << 20
+CACHED_IDS = 8 << 20
 _KEY_BYTES = 23
 
 # The byte before the last in any white space character beyond ASCII.
@@ -84,27 +84,22 @@ class WordCache:
     """Encodes texts by way of a function from distinct words to lists of ids.
 
     Each word has one slot in a table of fixed size, and takes it from whichever word had it. Words are compared in
-    full, so the cache never changes a result.
+    full, so the cache never changes a result. Once the ids have filled their space, it starts afresh.
     """
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.Array]):
         self._encode_words = encode_words
         self._slots = np.zeros((CACHED_WORDS, 4), np.uint64)
-        self._ids, self._n_ids = np.empty(CACHED_IDS, np.int32), 0
+        self._ids, self._n_ids = np.empty(CACHED_IDS * 17 // 16, np.int32), 0
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text; null is the empty text."""
         return pa.concat_arrays([self._encode(texts[part].fill_null("")) for part in slices(texts, SLICE_BYTES // 2)])
 
-    def _make_room(self, n_ids: int) -> None:
-        if self._n_ids + n_ids > len(self._ids):
-            self._slots[:] = 0
-            self._ids, self._n_ids = np.empty(max(CACHED_IDS, n_ids), np.int32), 0
-
     def _encode(self, texts: pa.Array) -> pa.Array:
         data, offsets = binary_data(texts)
-        # A byte gives at most one id, and normalizing a text at most quadruples its bytes.
-        self._make_room(4 * len(data))
+        if self._n_ids > CACHED_IDS:
+            self._slots[:] = self._n_ids = 0
         cuts = _cuts(data, offsets)
         keys = _keys(data, cuts)
         places = ((mix(keys[0] + mix(keys[1] + keys[2])) >> 32) * len(self._slots) >> 32).view(np.int64)
@@ -123,5 +118,7 @@ class WordCache:
         """Encode words and keep their ids. An entry is where a word's ids start, and below that their number."""
         ids = self._encode_words(words)
         offsets = self._n_ids + ids.offsets.to_numpy().astype(np.int64)
+        if offsets[-1] > len(self._ids):
+            self._ids = np.resize(self._ids, offsets[-1])
         self._ids[self._n_ids : offsets[-1]], self._n_ids = ids.values.to_numpy(), offsets[-1]
         return offsets[:-1] << 32 | np.diff(offsets)
