@@ -35,7 +35,7 @@ from citeflow.storage.files import Files
 CHUNK_BYTES = 6 << 20
 SHARD_RECORDS = 600_000
 
-# N-grams travel in this many waves, each to its own shards, so that only one wave's shuffle is on disk at a time.
+# The large shuffles run in this many waves, each for its own shards or chunks. Only one is on disk at a time.
 WAVES = 2
 
 # The weight of the prior after a word of count c is _PRIOR_WEIGHT * c ** _PRIOR_GROWTH.
@@ -130,11 +130,11 @@ def _build_shards(parcels: DataFrame, shards: range, build: Callable[..., tuple[
     fields = arrow_schema(schema)
 
     def build_one(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield to_batch([[total] for total in build(key[0].as_py(), batches)], fields)
+        yield to_batch([[total] for total in build(shards[key[0].as_py()], batches)], fields)
 
-    numbers = parcels.sparkSession.range(shards.start, shards.stop, shards.step, 1)
-    every = parcels.select("shard", "records").union(numbers.select(F.col("id").cast("int"), F.lit(b"")))
-    built = every.groupBy("shard").applyInArrow(build_one, schema)
+    empty = parcels.sparkSession.range(len(shards), numPartitions=1).select(F.col("id").cast("int"), F.lit(b""))
+    every = parcels.selectExpr(f"int(shard DIV {shards.step}) AS task", "records").union(empty)
+    built = every.repartitionById(len(shards), "task").groupBy("task").applyInArrow(build_one, schema)
     with workspace(parcels.sparkSession, "shards") as store:
         return tuple(store(built.agg(F.max("n_entries"), F.sum("n_entries"), F.sum("n_counted"))).first())
 
@@ -155,15 +155,22 @@ def _ask(questions: DataFrame, open_shard: Callable[[int], Callable], widths: Se
     return map_batches(questions.hint("rebalance", "shard").sortWithinPartitions("shard"), answer, _PARCELS)
 
 
-def _with_answers(chunks: DataFrame, answers: DataFrame, finish: Callable[..., Sequence], schema: str) -> DataFrame:
-    """Call ``finish`` with each chunk and its answers, in the order of their shards."""
+def _with_answers(
+    chunks: DataFrame, answers: DataFrame, finish: Callable[..., Sequence], schema: str, store: Store
+) -> DataFrame:
+    """Store what ``finish`` gives for each chunk and its answers, in the order of their shards."""
     fields = arrow_schema(schema)
 
     def meet(chunk: pa.Table, parcels: pa.Table) -> pa.Table:
         columns = finish(chunk.to_batches()[0], parcels.sort_by("shard")["records"].combine_chunks())
         return pa.Table.from_batches([to_batch(columns, fields)])
 
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(meet, schema)
+    def finish_wave(wave: int) -> DataFrame:
+        is_due = F.pmod(F.xxhash64("chunk"), F.lit(WAVES)) == wave
+        pairs = chunks.where(is_due).groupBy("chunk").cogroup(answers.where(is_due).groupBy("chunk"))
+        return store(pairs.applyInArrow(meet, schema))
+
+    return union_all(map(finish_wave, range(WAVES)))
 
 
 def _train_vocabulary(chunks: DataFrame, uri: str, order: int) -> LanguageModel:
@@ -209,12 +216,14 @@ def _numbered(chunks: DataFrame, model: LanguageModel, store: Store) -> DataFram
         lambda shard: partial(look_up, shard, map_arrays(model.file("words", shard))),
         [8],
     )
-    return _with_answers(
-        chunks.drop("words"),
-        store(answers),
-        lambda chunk, parcels: [*chunk.columns, [binary_data(parcels)[0].tobytes()]],
-        f"{_CHUNK}, chunk bigint, entries binary",
-    )
+    with workspace(chunks.sparkSession, "entries") as store_briefly:
+        return _with_answers(
+            chunks.drop("words"),
+            store_briefly(answers),
+            lambda chunk, parcels: [*chunk.columns, [binary_data(parcels)[0].tobytes()]],
+            f"{_CHUNK}, chunk bigint, entries binary",
+            store,
+        )
 
 
 class _Grams:
@@ -280,7 +289,7 @@ def _scores(chunks: DataFrame, model: LanguageModel, store: Store) -> DataFrame:
         return *(chunk[name].flatten() for name in ("doc_ids", "training", "lengths")), *totals
 
     asked = (_ask(_send(chunks, partial(questions, wave)), open_trie, model.gram_widths) for wave in range(WAVES))
-    return stored(_with_answers(chunks, union_all(map(store, asked)), score, _SCORES))
+    return _with_answers(chunks, union_all(map(store, asked)), score, _SCORES, stored)
 
 
 def train_and_score(
@@ -300,7 +309,7 @@ def train_and_score(
         with workspace(spark, "words") as store_briefly:
             chunks = store_briefly(_chunks(docs, is_training))
             model = _train_vocabulary(chunks, uri, order)
-            chunks = store(_numbered(chunks, model, store_briefly))
+            chunks = _numbered(chunks, model, store)
         _train_tries(chunks, model)
         Files(spark).create(f"{folder}/model.json", json.dumps(asdict(model)).encode())
         return model, _scores(chunks, model, store)
@@ -315,5 +324,5 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     score alike whatever their ids, and an empty table stays empty.
     """
     with workspace(docs.sparkSession, "language-model") as store:
-        chunks = store(_numbered(store(_chunks(docs, F.lit(False))), model, store))
+        chunks = _numbered(store(_chunks(docs, F.lit(False))), model, store)
         return _scores(chunks, model, store).drop("training")
