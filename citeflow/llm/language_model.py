@@ -33,7 +33,6 @@ from citeflow.session import union_all
 from citeflow.storage.files import Files
 
 CHUNK_BYTES = 6 << 20
-SHARD_RECORDS = 600_000
 
 # The large shuffles run in this many waves, each for its own shards or chunks. Only one is on disk at a time.
 WAVES = 2
@@ -173,10 +172,11 @@ def _with_answers(
     return union_all(map(finish_wave, range(WAVES)))
 
 
-def _train_vocabulary(chunks: DataFrame, uri: str, order: int) -> LanguageModel:
+def _train_vocabulary(chunks: DataFrame, uri: str, order: int, shard_records: int) -> LanguageModel:
+    """Write the sorted words of each shard with their counts. A word's id follows from its shard and its place."""
     cores = chunks.sparkSession.sparkContext.defaultParallelism
     n_records = chunks.agg(F.sum("n_words")).first()[0] or 0
-    model = LanguageModel(uri, order, word_shards=max(n_records // SHARD_RECORDS, cores))
+    model = LanguageModel(uri, order, word_shards=max(n_records // shard_records, cores))
 
     def word_counts(chunk: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
         words, counts = unpack(chunk["words"], _WORD_COUNT)
@@ -193,7 +193,7 @@ def _train_vocabulary(chunks: DataFrame, uri: str, order: int) -> LanguageModel:
         _send(chunks.select("chunk", "words"), word_counts), range(model.word_shards), build
     )
     sizes = {"n_tokens": n_tokens, "n_distinct": n_distinct, "highest_id": most * model.word_shards}
-    return replace(model, gram_shards=max(n_tokens // SHARD_RECORDS, cores, WAVES), **sizes)
+    return replace(model, gram_shards=max(n_tokens // shard_records, cores, WAVES), **sizes)
 
 
 def _numbered(chunks: DataFrame, model: LanguageModel, store: Store) -> DataFrame:
@@ -243,6 +243,7 @@ class _Grams:
 
 
 def _train_tries(chunks: DataFrame, model: LanguageModel) -> None:
+    """Write the tries. Each chunk counts its own n-grams first, so even the most common one is one record there."""
     widths = (*model.gram_widths, 2, _COUNT_BYTES)
 
     def gram_counts(wave: int, chunk: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
@@ -264,6 +265,7 @@ def _train_tries(chunks: DataFrame, model: LanguageModel) -> None:
 
 
 def _scores(chunks: DataFrame, model: LanguageModel, store: Store) -> DataFrame:
+    """Ask the tries about every n-gram, then interpolate each token's probability from the shortest context up."""
     def questions(wave: int, chunk: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
         grams = _Grams(chunk, model)
         rows = np.flatnonzero(grams.shards % WAVES == wave)
@@ -293,13 +295,14 @@ def _scores(chunks: DataFrame, model: LanguageModel, store: Store) -> DataFrame:
 
 
 def train_and_score(
-    docs: DataFrame, is_training: Column, folder: str, order: int = 3
+    docs: DataFrame, is_training: Column, folder: str, order: int = 3, shard_records: int = 600_000
 ) -> tuple[LanguageModel, DataFrame]:
     """Write a model of all rows for which ``is_training`` is true to a new folder, and score every row with it.
 
     The scores are those of ``score_documents``, with a column ``training``; the texts are read only once for both.
     Every training row counts, repeated ones as often as they occur. A model of no rows gives every token
-    probability 1.
+    probability 1. A task builds a shard from about ``shard_records`` records, in some 200 bytes of memory each; for
+    a very large corpus, raise it as far as that allows.
     """
     if order < 2:
         raise ValueError("order must be at least 2")
@@ -308,7 +311,7 @@ def train_and_score(
     with workspace(spark, "language-model") as store:
         with workspace(spark, "words") as store_briefly:
             chunks = store_briefly(_chunks(docs, is_training))
-            model = _train_vocabulary(chunks, uri, order)
+            model = _train_vocabulary(chunks, uri, order, shard_records)
             chunks = _numbered(chunks, model, store)
         _train_tries(chunks, model)
         Files(spark).create(f"{folder}/model.json", json.dumps(asdict(model)).encode())
