@@ -5,8 +5,8 @@ few of each, their prefixes. Sets are divided by the size of that prefix. A smal
 it and meets other small sets in an equi-join; a large set scans the inverted lists of its shingles and counts its
 hits. The boundary is the size at which the estimated cost of the two sides is least.
 
-No step lists pairs of documents. Lists point to blocks of similar sets, a set is checked exactly against each block
-it finds, and a check reports only a count of links and a spanning forest.
+No step lists pairs of documents. Lists point to blocks of similar sets, and the sets of a block search them together.
+A set is checked exactly against each block it finds, and a check reports only a count of links and a spanning forest.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeflow.llm.arrays import list_array, offsets_of, owners, run_starts, whole_groups
@@ -124,14 +124,16 @@ def _divided(rows: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def _in_blocks(sets: DataFrame, percent: int) -> DataFrame:
-    """Add ``prefix``, and ``block``: similar sets tend to have the same least hash in their rarer half."""
+    """Add ``prefix``; ``block``, by the least hash in a set's rarer half; and a ``seat`` in a ``team`` of 64 there."""
     n_shared = F.size("shared")
     columns = {
         "prefix": F.slice("shared", 1, (_slack(percent) - (F.col("size") - n_shared) + 2).cast("int")),
         "anchor": F.array_min(F.slice("shared", 1, F.ceil(n_shared / 2).cast("int"))),
         "weight": F.greatest(n_shared, F.lit(_LEAST_WEIGHT)),
     }
-    return _divided(sets.withColumns(columns), "anchor", "block").drop("anchor")
+    place = F.row_number().over(Window.partitionBy("block").orderBy("node")) - 1
+    seating = {"team": F.xxhash64("block", F.shiftright(place, 6)), "seat": place % 64}
+    return _divided(sets.withColumns(columns), "anchor", "block").drop("anchor").withColumns(seating)
 
 
 def _cheapest_boundary(sets: DataFrame) -> int:
@@ -151,15 +153,25 @@ def _cheapest_boundary(sets: DataFrame) -> int:
 
 
 def _blocks_found(searchers: DataFrame, listed: DataFrame, min_hits: int) -> DataFrame:
-    """(node, weight, home): the blocks in which sets of lower rank have enough of a set's keys."""
+    """(team, home, seats, lowest): the sets of a team that have one or two keys in a block, and its lowest such rank.
+
+    A team reads each list once for all its sets, and counts their hits side by side in the bits of two numbers.
+    """
+
+    def count(hit: Column, seats: Column) -> Column:
+        return F.array(hit[0].bitwiseOR(seats), hit[1].bitwiseOR(hit[0].bitwiseAND(seats)))
+
     lists = listed.groupBy("key", F.col("block").alias("home")).agg(F.min("rank").alias("lowest"))
-    hits = skew_join(searchers, lists, "key").where(F.col("rank") > F.col("lowest"))
-    return hits.groupBy("node", "weight", "home").count().where(F.col("count") >= min_hits).drop("count")
+    seats = F.expr("bit_or(shiftleft(1L, seat))").alias("seats")
+    teams = searchers.groupBy("key", "team").agg(seats, F.max("rank").alias("highest"))
+    hits = skew_join(teams, lists, "key").where(F.col("highest") > F.col("lowest"))
+    hit_enough = F.aggregate(F.collect_list("seats"), F.expr("array(0L, 0L)"), count)[min_hits - 1]
+    return hits.groupBy("team", "home").agg(hit_enough.alias("seats"), F.min("lowest").alias("lowest"))
 
 
 def _visits(sets: DataFrame) -> DataFrame:
-    """The heavy-light join: small sets find blocks by their pairs of shingles, and large ones by scanning lists."""
-    holder, is_large = ["node", "rank", "weight", "block"], F.col("rank") >= _LARGE
+    """(node, weight, home). Small sets find blocks by their pairs of shingles, and large ones by scanning lists."""
+    holder, is_large = ["rank", "block", "team", "seat"], F.col("rank") >= _LARGE
     singles = sets.select(*holder, F.explode("prefix").alias("key"))
     pairs = (
         sets.where(~is_large)
@@ -167,7 +179,9 @@ def _visits(sets: DataFrame) -> DataFrame:
         .select(*holder, "first", F.explode(F.slice("prefix", F.col("place") + 2, F.size("prefix"))).alias("second"))
         .select(*holder, F.xxhash64("first", "second").alias("key"))
     )
-    return _blocks_found(pairs, pairs, 1).union(_blocks_found(singles.where(is_large), singles, 2))
+    found = _blocks_found(pairs, pairs, 1).union(_blocks_found(singles.where(is_large), singles, 2))
+    has_found = (F.getbit("seats", "seat") == 1) & (F.col("rank") > F.col("lowest"))
+    return skew_join(found, sets, "team").where(has_found).select("node", "weight", "home")
 
 
 def _overlaps(shingles: np.ndarray, offsets: np.ndarray, n_members: int) -> np.ndarray:

@@ -41,6 +41,11 @@ def test_links_and_groups_are_exact(spark, monkeypatch, boundary):
     assert passes_columns_through(result, RESULT)
 
 
+def test_a_crowd_of_near_copies_fills_several_teams_and_blocks(spark):
+    rows = [(seed, edited(prose(0, 120), seed, 1 + seed % 3)) for seed in range(400)]
+    assert_rows(jaccard_join(documents(spark, rows)).select(*RESULT), jaccard_rows(rows, 5, 80))
+
+
 def test_the_boundary_falls_where_lists_are_long_and_prefixes_short(spark):
     short = [(node, node, [node % 20, 100 + node // 20]) for node in range(400)]
     long = [(1000 + node, 1000 + node, list(range(1000 + 50 * node, 1040 + 50 * node))) for node in range(20)]
