@@ -2,7 +2,10 @@
 
 Items and documents are reduced to templates (``templates``), and their windows of tokens meet in a hash join. The
 windows that match at one alignment count only if the slots are consistent there: whatever stands for one value of the
-item does so every time, and different names stay different.
+item does so every time, and different names stay different (``alignments``).
+
+A window joins as one row however often a text or an item repeats it. A stock phrase that many items share, and that
+is too short to be a leak, is looked up only for the texts and items that have met on another window.
 """
 
 from __future__ import annotations
@@ -11,12 +14,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeflow.llm.arrays import list_array, offsets_of, owners, ranges, slices
+from citeflow.llm.alignments import SharedWindow, consistent_cover
+from citeflow.llm.arrays import list_array, offsets_of, owners, ranges, run_starts, slices
 from citeflow.llm.frames import (
     SLICE_BYTES,
+    Store,
     map_batches,
     per_worker,
     stored,
@@ -24,9 +29,9 @@ from citeflow.llm.frames import (
     with_results_by_text,
     workspace,
 )
-from citeflow.llm.templates import NAME, Reading, readings
+from citeflow.llm.templates import Reading, readings
 from citeflow.llm.texts import window_hashes, words_left
-from citeflow.operators.skew import skew_join
+from citeflow.operators.skew import skew_join, with_group_size
 
 # A window of an item needs this many words besides its placeholders to be told from chance.
 MIN_PLAIN_WORDS = 4
@@ -35,7 +40,7 @@ MIN_PLAIN_WORDS = 4
 # each, and 32 MB at most; a fuller bitmap only leaves more to the join.
 _BITMAP_BITS = range(16, 29)
 
-_WINDOW = "window bigint, place bigint, slots array<bigint>"
+_MATCH = ["text_key", "item"]
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, Reading]]:
@@ -44,15 +49,24 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, i
             yield rows, number, reading
 
 
-def _describe(reading: Reading, windows: np.ndarray, chosen: np.ndarray, widths: np.ndarray) -> tuple:
-    """The text of each chosen window, and its hash, place and slots."""
+def _gathered(reading: Reading, windows: np.ndarray, chosen: np.ndarray) -> tuple:
+    """Group some tokens by the text and hash of the window that starts there.
+
+    Gives the tokens in that order and the offsets of the groups, and then each group's text, hash and places.
+    """
     text = np.searchsorted(reading.bounds, chosen, "right") - 1
-    slots = list_array(reading.slots[ranges(chosen, widths)], offsets_of(widths))
-    return text, windows[chosen].view(np.int64), chosen - reading.bounds[text], slots
+    chosen = chosen[np.lexsort((windows[chosen], text))]
+    firsts = run_starts(text, windows[chosen])
+    offsets = np.append(firsts, len(chosen))
+    places = list_array(chosen - reading.bounds[text], offsets)
+    return chosen, offsets, text[firsts], windows[chosen[firsts]].view(np.int64), places
 
 
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """The windows of both readings of each item. An item that is shorter than ``width`` is one window."""
+    """The distinct windows of both readings of each item, and the ``tokens`` under them.
+
+    ``item`` stands for one reading of one item. An item that is shorter than ``width`` is one window.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for rows, number, reading in _read(batches):
@@ -63,17 +77,34 @@ def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
             windows = np.zeros(len(left), np.uint64)
             for own in np.unique(widths[chosen]):
                 np.copyto(windows, window_hashes(reading.hashes, left, own) + number, where=widths == own)
-            item, *columns = _describe(reading, windows, chosen, widths[chosen])
-            yield rows["item_id"].take(item), rows["item"].take(item), [number] * len(item), lengths[item], *columns
+            chosen, offsets, item, hashes, places = _gathered(reading, windows, chosen)
+            slots = list_array(reading.slots[ranges(chosen, widths[chosen])], offsets_of(widths[chosen])[offsets])
+            names = rows["item"].to_numpy()[item] ^ number
+            yield rows["item_id"].take(item), names, lengths[item], hashes, places, slots
 
     items = benchmark.select(F.col("item_id").cast("bigint"), F.make_valid_utf8("text").alias("text")).distinct()
-    schema = f"item_id bigint, item bigint, reading int, length bigint, {_WINDOW}"
-    return map_batches(items.withColumn("item", F.xxhash64("text")), cut, schema)
+    schema = "item_id bigint, item bigint, length bigint, window bigint, places array<bigint>, slots array<bigint>"
+    under = F.transform("places", lambda place: F.sequence(place, place + F.col("width") - 1))
+    return (
+        map_batches(items.withColumn("item", F.xxhash64("item_id", "text")), cut, schema)
+        .withColumn("width", F.least("length", F.lit(width)))
+        .withColumn("tokens", F.array_distinct(F.flatten(under)))
+    )
+
+
+def _with_stock_phrases(items: DataFrame, is_enough: Column) -> DataFrame:
+    """Add ``is_stock`` for each item's most widely shared windows, as far as they cannot make a leak together."""
+    items = with_group_size(items, ["window"], "n_items")
+    tokens = items.select("item", "length", "n_items", F.explode("tokens").alias("token"))
+    tokens = tokens.groupBy("item", "length", "token").agg(F.max("n_items").alias("n_items"))
+    covered = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("n_items")))
+    bounds = tokens.withColumn("covered", covered).where(is_enough).groupBy("item").agg(F.max("n_items").alias("bound"))
+    return items.join(bounds, "item").withColumn("is_stock", F.col("n_items") > F.col("bound")).drop("n_items", "bound")
 
 
 def _document_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The windows of all documents, in every width that the items have, that the bitmap does not rule out."""
-    n_windows, widths = items.agg(F.count("*"), F.collect_set(F.size("slots"))).first()
+    """The distinct windows of all texts, in every width that the items have, that the bitmap does not rule out."""
+    n_windows, widths = items.agg(F.count("*"), F.collect_set("width")).first()
     n_bits = int(np.clip(n_windows.bit_length() + 10, _BITMAP_BITS[0], _BITMAP_BITS[-1]))
     bits = items.select(F.shiftrightunsigned("window", 64 - n_bits).alias("bit"))
     cells = bits.groupBy(F.expr("bit DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow()
@@ -89,39 +120,50 @@ def _document_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
                 bit = (windows >> (64 - n_bits)).view(np.int64)
                 chosen = np.flatnonzero(shared().take(bit >> 3) != 0)
                 chosen = chosen[(shared()[bit[chosen] >> 3] >> (bit[chosen] & 7) & 1 == 1) & (left[chosen] >= width)]
-                text, *columns = _describe(reading, windows, chosen, np.full(len(chosen), width))
-                yield rows["text_key"].take(text), *columns
+                chosen, offsets, text, hashes, found_at = _gathered(reading, windows, chosen)
+                slots = reading.slots[np.add.outer(chosen, np.arange(width))]
+                fillings = list_array(slots[slots != 0], offsets_of(np.count_nonzero(slots, axis=1))[offsets])
+                yield rows["text_key"].take(text), hashes, found_at, fillings
 
     texts = docs.select(text_key(), F.make_valid_utf8("text").alias("text"))
-    return map_batches(texts, cut, f"text_key binary, {_WINDOW}").toDF("text_key", "window", "found_at", "fillings")
+    schema = "text_key binary, window bigint, found_at array<bigint>, fillings array<bigint>"
+    return map_batches(texts, cut, schema).distinct()
 
 
-def _all_of(arrays: Column) -> Column:
-    """The distinct elements of a group's arrays. Here there are never more than an item has tokens."""
-    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+def _shared_windows(items: DataFrame, windows: DataFrame) -> DataFrame:
+    """All windows that a text and an item share, if these are more than stock phrases."""
+    telling = skew_join(windows, items.where(~F.col("is_stock")), "window")
+    stock = items.where("is_stock")
+    if stock.isEmpty():
+        return telling
+    wanted = skew_join(telling.select(_MATCH).distinct(), stock, "item")
+    return telling.unionByName(skew_join(wanted, windows, ["text_key", "window"]))
 
 
-def _leaks(items: DataFrame, windows: DataFrame, min_tokens: int, min_share: float) -> DataFrame:
-    """Per text, item and reading that match well enough: the item's ``coverage`` and whether any slot ``changed``."""
-    match = ["text_key", "item_id", "item", "reading", "length"]
-    pairs = F.filter(F.arrays_zip("slots", "fillings"), lambda pair: pair["slots"] != 0)
-    places = F.sequence("place", F.col("place") + F.size("slots") - 1)
-    alignments = (
-        skew_join(windows.distinct(), items, "window")
-        .groupBy(*match, F.col("found_at") - F.col("place"))
-        .agg(_all_of(places).alias("places"), _all_of(pairs).alias("pairs"))
-    )
-    names = F.filter("pairs", lambda pair: F.pmod(pair["slots"], F.lit(4)) == NAME)
-    is_function = F.size(F.array_distinct("pairs.slots")) == F.size("pairs")
-    keeps_names_apart = F.size(F.array_distinct(names["fillings"])) == F.size(names)
-    changed = F.exists("pairs", lambda pair: pair["slots"] != pair["fillings"])
-    return (
-        alignments.where(is_function & keeps_names_apart)
-        .groupBy(match)
-        .agg(F.size(_all_of(F.col("places"))).alias("covered"), F.bool_or(changed).alias("changed"))
-        .withColumn("coverage", F.col("covered") / F.col("length"))
-        .where((F.col("covered") >= min_tokens) | (F.col("coverage") >= min_share))
+def _check_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+    def unpacked(window: pa.StructScalar) -> SharedWindow:
+        return SharedWindow(*(window[name].values.to_numpy() for name in SharedWindow._fields))
+
+    for batch in filter(len, batches):
+        matches = zip(batch["shared"], batch["length"].to_pylist(), strict=True)
+        covers = [consistent_cover(list(map(unpacked, shared)), length) for shared, length in matches]
+        yield batch["text_key"], batch["item_id"], batch["length"], *zip(*covers, strict=True)
+
+
+def _leaks(shared: DataFrame, is_enough: Column, store: Store) -> DataFrame:
+    """Per text and reading of an item that match well enough: the tokens ``covered``, and if any slot ``changed``.
+
+    A match has no more windows than the item. Without a slot in them, every alignment is consistent.
+    """
+    matches = shared.groupBy(*_MATCH, "item_id", "length").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("tokens")))).alias("covered"),
+        F.bool_or(F.size("fillings") > 0).alias("has_slots"),
+        F.collect_list(F.struct(*SharedWindow._fields)).alias("shared"),
     )
+    matches = store(matches.where(is_enough).withColumn("shared", F.when(F.col("has_slots"), F.col("shared"))))
+    schema = "text_key binary, item_id bigint, length bigint, covered int, changed boolean"
+    checked = map_batches(matches.where("has_slots"), _check_slots, schema).where(is_enough)
+    return checked.union(matches.where(~F.col("has_slots")).withColumn("changed", F.lit(False)).select(checked.columns))
 
 
 def find_contamination(
@@ -137,12 +179,15 @@ def find_contamination(
     An item that is null or has under four words matches nothing, a repeated one counts once, and one without an id
     contaminates without being listed. Repeated documents get equal results, and an empty table stays empty.
     """
+    coverage = F.col("covered") / F.col("length")
+    is_enough = (F.col("covered") >= min_tokens) | (coverage >= min_share)
     with workspace(docs.sparkSession, "decontamination") as store:
-        items = store(_item_windows(benchmark, width))
-        found = _leaks(items, _document_windows(docs, items), min_tokens, min_share).groupBy("text_key").agg(
+        items = store(_with_stock_phrases(store(_item_windows(benchmark, width)), is_enough))
+        leaks = _leaks(_shared_windows(items, store(_document_windows(docs, items))), is_enough, store)
+        found = leaks.groupBy("text_key").agg(
             F.lit(True).alias("contaminated"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            F.max("coverage").alias("coverage"),
+            F.max(coverage).alias("coverage"),
             F.bool_or("changed").alias("reparameterised"),
         )
         marked = with_results_by_text(docs, stored(found))
