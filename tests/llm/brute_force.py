@@ -92,3 +92,24 @@ def best_path_score(scores: list[list[int]], penalty: int) -> int:
     for row in scores[1:]:
         best = [score + max(stay, max(best) - penalty) for score, stay in zip(row, best, strict=True)]
     return max(best)
+
+
+def item_cover(item: list[str], text: list[str], typed: bool) -> tuple[int, bool]:
+    """The words of an item under windows of eight at consistent alignments, and whether a value differs there."""
+
+    def template(words: list[str]) -> list[str]:
+        return ["#" if word.isdigit() else "@" if word.istitle() else word for word in words] if typed else words
+
+    pattern, found, width = template(item), template(text), min(len(item), 8)
+    windows = {place: pattern[place : place + width] for place in range(len(item) - width + 1)}
+    windows = {place: words for place, words in windows.items() if sum(word not in "#@" for word in words) >= 4}
+    covered, changed = set(), False
+    for shift in range(-len(item), len(text)):
+        hits = [at for at, words in windows.items() if at + shift >= 0 and found[at + shift :][:width] == words]
+        under = {place + step for place in hits for step in range(width)}
+        pairs = {(item[at], text[at + shift]) for at in under if pattern[at] in "#@"}
+        names = [filling for value, filling in pairs if value.istitle()]
+        if len(dict(pairs)) == len(pairs) and len(set(names)) == len(names):
+            covered |= under
+            changed |= any(value != filling for value, filling in pairs)
+    return len(covered), changed

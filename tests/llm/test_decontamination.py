@@ -1,7 +1,10 @@
 """Made-up questions, planted in documents as they are, with other values, and with values that do not fit."""
 
+import random
+
 from citeflow.llm.decontamination import find_contamination
 from citeflow.session import local_frame
+from tests.llm.brute_force import item_cover
 from tests.llm.corpora import documents, odd_documents, passes_columns_through, prose
 from tests.support.compare import assert_rows
 
@@ -49,3 +52,36 @@ def test_items_are_found_if_their_slots_are_consistent(spark):
 def test_an_empty_benchmark_contaminates_nothing(spark):
     result = find_contamination(documents(spark, [(1, ORIGINAL)]), local_frame(spark, [], "item_id int, text string"))
     assert not result.first().contaminated
+
+
+def test_texts_and_items_that_repeat_themselves_endlessly(spark):
+    def log(numbers) -> str:
+        return " ".join(f"step number {number} has ended" for number in numbers)
+
+    items = local_frame(spark, [(1, "echo " * 40), (2, log([7] * 10))], "item_id bigint, text string")
+    rows = [(1, "echo " * 600_000), (2, log(range(10, 60_000))), (3, log([*range(10, 60_000), *[5] * 10]))]
+    result = find_contamination(documents(spark, rows), items, min_tokens=30)
+    expected = [(1, [1], False), (2, [], False), (3, [2], True)]
+    assert_rows(result.select("doc_id", "item_ids", "reparameterised"), expected)
+
+
+def test_shared_phrases_and_repeated_windows_against_brute_force(spark):
+    choose = random.Random(0)
+    phrases = [prose(n, 3, 50_000).split() + ["#@"[n % 2]] + prose(-n, 3 + n % 4, 50_000).split() for n in range(1, 7)]
+
+    def words(n_phrases: int) -> list[str]:
+        values = {"#": ["1", "2"], "@": ["Ann", "Bob", "Cyd"]}
+        drawn = choose.choices(phrases, [9, 5, 1, 1, 1, 1], k=n_phrases)
+        return [choose.choice(values.get(word, [word])) for phrase in drawn for word in phrase]
+
+    items, texts = [words(1 + n % 5) for n in range(25)], [words(1 + n % 9) for n in range(40)]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        covers = [(n, *item_cover(item, text, typed)) for n, item in enumerate(items) for typed in (True, False)]
+        shares = [(n, covered, covered / len(items[n]), changed) for n, covered, changed in covers]
+        leaks = [(n, share, changed) for n, covered, share, changed in shares if covered >= 13 or share >= 0.7]
+        ids, shares, changes = zip(*leaks, strict=True) if leaks else ((), (0.0,), ())
+        expected.append((doc_id, sorted(set(ids)), max(shares), any(changes)))
+    benchmark = local_frame(spark, enumerate(map(" ".join, items)), "item_id bigint, text string")
+    result = find_contamination(documents(spark, list(enumerate(map(" ".join, texts)))), benchmark)
+    assert_rows(result.select("doc_id", "item_ids", "coverage", "reparameterised"), expected)
