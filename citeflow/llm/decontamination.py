@@ -92,14 +92,22 @@ def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _union(arrays: Column | str) -> Column:
+    return F.array_distinct(F.flatten(arrays))
+
+
 def _with_stock_phrases(items: DataFrame, is_enough: Column) -> DataFrame:
     """Add ``is_stock`` for each item's most widely shared windows, as far as they cannot make a leak together."""
-    items = with_group_size(items, ["window"], "n_items")
-    tokens = items.select("item", "length", "n_items", F.explode("tokens").alias("token"))
-    tokens = tokens.groupBy("item", "length", "token").agg(F.max("n_items").alias("n_items"))
-    covered = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("n_items")))
-    bounds = tokens.withColumn("covered", covered).where(is_enough).groupBy("item").agg(F.max("n_items").alias("bound"))
-    return items.join(bounds, "item").withColumn("is_stock", F.col("n_items") > F.col("bound")).drop("n_items", "bound")
+    so_far = F.collect_list(_union("windows.tokens")).over(Window.partitionBy("item").orderBy(F.desc("n_items")))
+    return (
+        with_group_size(items, ["window"], "n_items")
+        .repartition("item")
+        .groupBy("item", "length", "n_items")
+        .agg(F.collect_list(F.struct(*items.columns)).alias("windows"))
+        .withColumn("covered", F.size(_union(so_far)))
+        .select("windows", (~is_enough).alias("is_stock"))
+        .select(F.inline("windows"), "is_stock")
+    )
 
 
 def _document_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -153,17 +161,19 @@ def _check_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
 def _leaks(shared: DataFrame, is_enough: Column, store: Store) -> DataFrame:
     """Per text and reading of an item that match well enough: the tokens ``covered``, and if any slot ``changed``.
 
-    A match has no more windows than the item. Without a slot in them, every alignment is consistent.
+    A match has no more windows than the item. If they all hold the item's own values, it needs no check.
     """
+    is_single = (F.size("places") == 1) & (F.size("found_at") == 1)
+    is_literal = (F.size("fillings") == 0) | (is_single & (F.array_remove("slots", 0) == F.col("fillings")))
     matches = shared.groupBy(*_MATCH, "item_id", "length").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("tokens")))).alias("covered"),
-        F.bool_or(F.size("fillings") > 0).alias("has_slots"),
-        F.collect_list(F.struct(*SharedWindow._fields)).alias("shared"),
+        F.size(_union(F.collect_list("tokens"))).alias("covered"),
+        F.when(F.bool_or(~is_literal), F.collect_list(F.struct(*SharedWindow._fields))).alias("shared"),
     )
-    matches = store(matches.where(is_enough).withColumn("shared", F.when(F.col("has_slots"), F.col("shared"))))
+    matches = store(matches.where(is_enough))
     schema = "text_key binary, item_id bigint, length bigint, covered int, changed boolean"
-    checked = map_batches(matches.where("has_slots"), _check_slots, schema).where(is_enough)
-    return checked.union(matches.where(~F.col("has_slots")).withColumn("changed", F.lit(False)).select(checked.columns))
+    checked = map_batches(matches.dropna(subset="shared"), _check_slots, schema).where(is_enough)
+    literal = matches.where(F.isnull("shared")).withColumn("changed", F.lit(False))
+    return checked.union(literal.select(checked.columns))
 
 
 def find_contamination(
