@@ -9,7 +9,10 @@ from pyspark.sql.types import StructType
 from citeflow.functions.text import or_empty, or_null, strip
 from citeflow.session import local_frame
 from citeflow.storage.commits import CommitLog
-from citeflow.storage.files import unique_name
+from citeflow.storage.files import Files, unique_name
+
+# This many folders of appended batches, with equally many batches in each, are rewritten as one.
+FOLDED_RUNS = 8
 
 
 def current_path(spark: SparkSession, folder: str) -> str:
@@ -39,20 +42,42 @@ def read_table(spark: SparkSession, folder: str) -> DataFrame:
     return reader.load(f"{folder}/{entry['run']}", entry.get("format", "parquet"))
 
 
+def _runs(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The folders of an appended table, oldest first, and the number of batches in each."""
+    return (CommitLog(spark, folder).latest() or {}).get("runs", {})
+
+
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Add the rows of a stream's batch exactly once: a batch that comes again after a stop is skipped."""
-    log, run = CommitLog(rows.sparkSession, folder), unique_name()
-    if (log.latest() or {}).get("batch_id") != batch_id:
-        rows.write.parquet(f"{folder}/{run}")
-        log.append({"run": run, "batch_id": batch_id})
+    """Add the rows of a stream's batch exactly once: a batch that comes again after a stop is skipped.
+
+    Earlier batches are folded in like the carries of a counter, in the order of the first column. So the folders to
+    read, and the times that a row is rewritten, grow only with the logarithm of the number of batches.
+    """
+    spark, run = rows.sparkSession, unique_name()
+    log = CommitLog(spark, folder)
+    if (log.latest() or {}).get("batch_id") == batch_id:
+        return
+    runs, n_batches, folded = _runs(spark, folder), 1, []
+    while len(peers := [name for name, size in runs.items() if size == n_batches]) >= FOLDED_RUNS - 1:
+        n_batches += sum(map(runs.pop, peers))
+        folded += [f"{folder}/{name}" for name in peers]
+    if folded:
+        rows = rows.union(spark.read.schema(rows.schema).parquet(*folded)).orderBy(rows.columns[0])
+    rows.write.parquet(f"{folder}/{run}")
+    log.append({"runs": {**runs, run: n_batches}, "batch_id": batch_id})
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All rows that ``append_batch`` has added to ``folder``."""
-    paths = [f"{folder}/{entry['run']}" for entry in CommitLog(spark, folder).entries()]
+    paths = [f"{folder}/{run}" for run in _runs(spark, folder)]
     return spark.read.schema(schema).parquet(*paths) if paths else local_frame(spark, [], schema)
 
 
+def unused_batches(spark: SparkSession, folder: str) -> list[str]:
+    """The folders of an appended table that were folded away or never committed, as is one that is being written."""
+    return Files(spark).other_folders(folder, _runs(spark, folder))
+
+
 def replace_version_list(versions: DataFrame, folder: str) -> DataFrame:
     """Write a version list as headerless gzip lines of pmid, section and archive number, and read it back."""
     spark, run = versions.sparkSession, unique_name()

@@ -12,7 +12,7 @@ from citeflow.plans.merge import MergedSnapshot
 from citeflow.schemas import SNAPSHOT_SCHEMAS, VERSIONS_SCHEMA
 from citeflow.session import local_frame
 from citeflow.sources.tables import Tables
-from citeflow.storage import scratch
+from citeflow.storage import outputs, scratch
 from citeflow.storage.commits import CommitLog, ConcurrentWriteError
 from citeflow.storage.files import Files
 from citeflow.storage.keyed import KeyedTables
@@ -128,3 +128,22 @@ def test_a_loop_keeps_only_its_last_two_folders(spark):
         made = [next(folders) for _ in range(4)]
         assert list(map(Files(spark).exists, made)) == [False, False, True, True]
     assert not any(map(Files(spark).exists, made))
+
+
+def test_appended_batches_are_folded_and_count_once_whatever_stops(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(outputs, "FOLDED_RUNS", 2)
+    folder, schema = str(tmp_path), "id bigint"
+    for batch_id in range(7):
+        batch = local_frame(spark, [(batch_id,), (None,)], schema)
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(CommitLog, "append", stop)
+            outputs.append_batch(batch, folder, batch_id)
+        for _ in range(2):
+            outputs.append_batch(batch, folder, batch_id)
+        table = outputs.read_batches(spark, folder, schema)
+        assert_rows(table, [(value,) for n in range(batch_id + 1) for value in (n, None)])
+        assert len({file.rpartition("/")[0] for file in table.inputFiles()}) == (batch_id + 1).bit_count()
+    assert len(outputs.unused_batches(spark, folder)) == 2 * 7 - 3
