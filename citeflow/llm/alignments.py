@@ -39,8 +39,8 @@ def _is_consistent(values: np.ndarray, fillings: np.ndarray, counts: np.ndarray)
     return (lowest >= highest).all(axis=1) & ~names_merge.any(axis=1)
 
 
-def consistent_cover(windows: Sequence[SharedWindow], length: int) -> tuple[int, bool]:
-    """How many of an item's ``length`` tokens match at consistent alignments, and whether a value changed there."""
+def consistent_cover(windows: Sequence[SharedWindow], length: int) -> tuple[int, int, bool]:
+    """How many of an item's tokens and of its plain words match at consistent alignments, and if a value changed."""
     width = len(windows[0].slots) // len(windows[0].places)
     # The text gets an item's length of room on both sides, for alignments that stick out.
     room = max(window.found_at.max() for window in windows) + 2 * length
@@ -67,4 +67,5 @@ def consistent_cover(windows: Sequence[SharedWindow], length: int) -> tuple[int,
         consistent = _is_consistent(values[slots], filled, is_covered)
         is_matched |= hits[consistent].any(axis=0)
         changed |= (is_covered & (filled != values[slots]))[consistent].any()
-    return len(np.unique(np.add.outer(places[is_matched], np.arange(width)))), bool(changed)
+    covered = np.unique(np.add.outer(places[is_matched], np.arange(width)))
+    return len(covered), int(np.count_nonzero(values[covered] == 0)), bool(changed)

@@ -5,7 +5,8 @@ windows that match at one alignment count only if the slots are consistent there
 item does so every time, and different names stay different (``alignments``).
 
 A window joins as one row however often a text or an item repeats it. A stock phrase that many items share, and that
-is too short to be a leak, is looked up only for the texts and items that have met on another window.
+is too short to be a leak, is looked up only for the texts and items that have met on another window. So are windows
+that are mostly placeholders, as far as no leak can be missed by that.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from citeflow.llm.templates import Reading, readings
 from citeflow.llm.texts import window_hashes, words_left
 from citeflow.operators.skew import skew_join, with_group_size
 
-# A window of an item needs this many words besides its placeholders to be told from chance.
+# A match as a whole needs this many words besides its placeholders to be told from chance.
 MIN_PLAIN_WORDS = 4
 
 # A bitmap of the items' windows keeps nearly all other windows out of the shuffle. It has about a thousand bits for
@@ -63,7 +64,7 @@ def _gathered(reading: Reading, windows: np.ndarray, chosen: np.ndarray) -> tupl
 
 
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """The distinct windows of both readings of each item, and the ``tokens`` under them.
+    """The distinct windows of both readings of each item, the ``tokens`` under them, and which are plain ``words``.
 
     ``item`` stands for one reading of one item. An item that is shorter than ``width`` is one window.
     """
@@ -71,9 +72,9 @@ def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for rows, number, reading in _read(batches):
             left, lengths = words_left(reading.bounds), np.diff(reading.bounds)
-            widths, plain = np.minimum(left, width), offsets_of(reading.slots == 0)
-            is_whole = widths == np.minimum(lengths, width)[owners(reading.bounds)]
-            chosen = np.flatnonzero(is_whole & (plain[np.arange(len(left)) + widths] - plain[:-1] >= MIN_PLAIN_WORDS))
+            widths, owner = np.minimum(left, width), owners(reading.bounds)
+            can_match = np.diff(offsets_of(reading.slots == 0)[reading.bounds]) >= MIN_PLAIN_WORDS
+            chosen = np.flatnonzero((widths == np.minimum(lengths, width)[owner]) & can_match[owner])
             windows = np.zeros(len(left), np.uint64)
             for own in np.unique(widths[chosen]):
                 np.copyto(windows, window_hashes(reading.hashes, left, own) + number, where=widths == own)
@@ -84,11 +85,12 @@ def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
 
     items = benchmark.select(F.col("item_id").cast("bigint"), F.make_valid_utf8("text").alias("text")).distinct()
     schema = "item_id bigint, item bigint, length bigint, window bigint, places array<bigint>, slots array<bigint>"
-    under = F.transform("places", lambda place: F.sequence(place, place + F.col("width") - 1))
+    under = F.flatten(F.transform("places", lambda place: F.sequence(place, place + F.col("width") - 1)))
     return (
         map_batches(items.withColumn("item", F.xxhash64("item_id", "text")), cut, schema)
         .withColumn("width", F.least("length", F.lit(width)))
-        .withColumn("tokens", F.array_distinct(F.flatten(under)))
+        .withColumn("tokens", F.array_distinct(under))
+        .withColumn("words", F.array_distinct(F.filter(under, lambda _, n: F.col("slots")[n] == 0)))
     )
 
 
@@ -97,14 +99,21 @@ def _union(arrays: Column | str) -> Column:
 
 
 def _with_stock_phrases(items: DataFrame, is_enough: Column) -> DataFrame:
-    """Add ``is_stock`` for each item's most widely shared windows, as far as they cannot make a leak together."""
-    so_far = F.collect_list(_union("windows.tokens")).over(Window.partitionBy("item").orderBy(F.desc("n_items")))
+    """Add ``is_stock`` for each item's most widely shared windows, as far as they cannot make a leak together.
+
+    Among equally shared windows, those with few plain words come first, since many texts have them by chance.
+    """
+
+    def so_far(places: str) -> Column:
+        in_order = Window.partitionBy("item").orderBy(F.desc("n_items"), "plainness")
+        return F.size(_union(F.collect_list(_union(places)).over(in_order)))
+
     return (
         with_group_size(items, ["window"], "n_items")
         .repartition("item")
-        .groupBy("item", "length", "n_items")
+        .groupBy("item", "length", "n_items", F.least(F.size("words"), F.lit(MIN_PLAIN_WORDS)).alias("plainness"))
         .agg(F.collect_list(F.struct(*items.columns)).alias("windows"))
-        .withColumn("covered", F.size(_union(so_far)))
+        .withColumns({"covered": so_far("windows.tokens"), "plain": so_far("windows.words")})
         .select("windows", (~is_enough).alias("is_stock"))
         .select(F.inline("windows"), "is_stock")
     )
@@ -167,10 +176,11 @@ def _leaks(shared: DataFrame, is_enough: Column, store: Store) -> DataFrame:
     is_literal = (F.size("fillings") == 0) | (is_single & (F.array_remove("slots", 0) == F.col("fillings")))
     matches = shared.groupBy(*_MATCH, "item_id", "length").agg(
         F.size(_union(F.collect_list("tokens"))).alias("covered"),
+        F.size(_union(F.collect_list("words"))).alias("plain"),
         F.when(F.bool_or(~is_literal), F.collect_list(F.struct(*SharedWindow._fields))).alias("shared"),
     )
     matches = store(matches.where(is_enough))
-    schema = "text_key binary, item_id bigint, length bigint, covered int, changed boolean"
+    schema = "text_key binary, item_id bigint, length bigint, covered int, plain int, changed boolean"
     checked = map_batches(matches.dropna(subset="shared"), _check_slots, schema).where(is_enough)
     literal = matches.where(F.isnull("shared")).withColumn("changed", F.lit(False))
     return checked.union(literal.select(checked.columns))
@@ -183,14 +193,15 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. A document holds an item if consistent windows of ``width`` tokens,
     anywhere in its whole text, cover ``min_tokens`` of the item's tokens or ``min_share`` of them, equality
-    included. Case, spacing and punctuation do not matter. It is reparameterised if a slot has another value.
+    included, and four of all the covered tokens are plain words. Case, spacing and punctuation do not matter. It is
+    reparameterised if a slot has another value.
 
     A null or empty document is clean, with no items and coverage 0, and so is every one if the benchmark is empty.
     An item that is null or has under four words matches nothing, a repeated one counts once, and one without an id
     contaminates without being listed. Repeated documents get equal results, and an empty table stays empty.
     """
     coverage = F.col("covered") / F.col("length")
-    is_enough = (F.col("covered") >= min_tokens) | (coverage >= min_share)
+    is_enough = ((F.col("covered") >= min_tokens) | (coverage >= min_share)) & (F.col("plain") >= MIN_PLAIN_WORDS)
     with workspace(docs.sparkSession, "decontamination") as store:
         items = store(_with_stock_phrases(store(_item_windows(benchmark, width)), is_enough))
         leaks = _leaks(_shared_windows(items, store(_document_windows(docs, items))), is_enough, store)

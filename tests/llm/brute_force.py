@@ -102,7 +102,6 @@ def item_cover(item: list[str], text: list[str], typed: bool) -> tuple[int, bool
 
     pattern, found, width = template(item), template(text), min(len(item), 8)
     windows = {place: pattern[place : place + width] for place in range(len(item) - width + 1)}
-    windows = {place: words for place, words in windows.items() if sum(word not in "#@" for word in words) >= 4}
     covered, changed = set(), False
     for shift in range(-len(item), len(text)):
         hits = [at for at, words in windows.items() if at + shift >= 0 and found[at + shift :][:width] == words]
@@ -112,4 +111,4 @@ def item_cover(item: list[str], text: list[str], typed: bool) -> tuple[int, bool
         if len(dict(pairs)) == len(pairs) and len(set(names)) == len(names):
             covered |= under
             changed |= any(value != filling for value, filling in pairs)
-    return len(covered), changed
+    return (len(covered), changed) if sum(pattern[at] not in "#@" for at in covered) >= 4 else (0, False)

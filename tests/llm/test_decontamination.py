@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from citeflow.llm.decontamination import find_contamination
 from citeflow.session import local_frame
 from tests.llm.brute_force import item_cover
@@ -49,6 +51,28 @@ def test_items_are_found_if_their_slots_are_consistent(spark):
     assert passes_columns_through(result, ("coverage",))
 
 
+def test_questions_that_are_mostly_slots(spark):
+    race = "{} ran {} km in {} minutes and {} ran {} km in {} minutes. Who ran faster?"
+    # No window of this one has four plain words.
+    loads = "{} has {} kg, {} has {} kg, {} has {} kg, {} has {} kg"
+    series = "{}, {}, {}, {}, {}, {}, {}, {}, {}, {}, {}, {}, {}, {}: which number comes next"
+    items = [race.format("Tom", 5, 20, "Anna", 8, 30), loads.format("Tom", 1, "Anna", 2, "Eve", 3, "Max", 4)]
+    items += [series.format(*range(14))]
+    cases = [
+        (race.format("Ben", 6, 25, "Cara", 9, 35), [0], 1.0, True),
+        (items[0], [0], 1.0, False),
+        (race.format("Ben", 6, 25, "Ben", 9, 35), [], 0.0, False),
+        (loads.format("Ben", 5, "Cara", 6, "Dan", 7, "Fay", 8), [1], 1.0, True),
+        (series.format(*range(50, 64)), [2], 1.0, True),
+        (series.format(*range(50, 64)).replace("next", "first"), [], 0.0, False),
+        (", ".join(map(str, range(100, 200))), [], 0.0, False),
+    ]
+    docs = documents(spark, [(n, f"{prose(n, 50)} x. {case[0]} x") for n, case in enumerate(cases)])
+    result = find_contamination(docs, local_frame(spark, enumerate(items), "item_id bigint, text string"))
+    expected = [(n, *case[1:]) for n, case in enumerate(cases)]
+    assert_rows(result.select("doc_id", "item_ids", "coverage", "reparameterised"), expected)
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     result = find_contamination(documents(spark, [(1, ORIGINAL)]), local_frame(spark, [], "item_id int, text string"))
     assert not result.first().contaminated
@@ -65,14 +89,15 @@ def test_texts_and_items_that_repeat_themselves_endlessly(spark):
     assert_rows(result.select("doc_id", "item_ids", "reparameterised"), expected)
 
 
-def test_shared_phrases_and_repeated_windows_against_brute_force(spark):
+@pytest.mark.parametrize("more_slots", [[], ["#", "of", "@", "#", "@", "#", "in"]])
+def test_shared_phrases_and_repeated_windows_against_brute_force(spark, more_slots):
     choose = random.Random(0)
     phrases = [prose(n, 3, 50_000).split() + ["#@"[n % 2]] + prose(-n, 3 + n % 4, 50_000).split() for n in range(1, 7)]
 
     def words(n_phrases: int) -> list[str]:
         values = {"#": ["1", "2"], "@": ["Ann", "Bob", "Cyd"]}
         drawn = choose.choices(phrases, [9, 5, 1, 1, 1, 1], k=n_phrases)
-        return [choose.choice(values.get(word, [word])) for phrase in drawn for word in phrase]
+        return [choose.choice(values.get(word, [word])) for phrase in drawn for word in phrase + more_slots]
 
     items, texts = [words(1 + n % 5) for n in range(25)], [words(1 + n % 9) for n in range(40)]
     expected = []
