@@ -7,7 +7,7 @@ chain the bearers of a common name together, and a co-author on a huge paper cou
 
 A shorter form of a name, with an initial for the fore name or without the middle initials, then joins the fuller one
 that it shares most weight with. It joins one at most, so "A. Birch" can never weld "Ada Birch" and "Abe Birch"
-together. Mentions are grouped by clue and never compared in pairs.
+together. Namesakes are compared in pairs only if they share one of their rarer clues, and it is too light alone.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from citeflow.analytics.institutions import EMAIL_PATTERN, locate_addresses
 from citeflow.functions.text import fold, or_empty, or_null
-from citeflow.operators.components import connected_components, relabel
+from citeflow.operators.components import connected_components, link_by_key, relabel
 from citeflow.operators.corpus import Corpus, heading_sets, is_major_topic
-from citeflow.operators.pairs import gather, overlapping_pairs
+from citeflow.operators.pairs import gather, overlapping_pairs, weighty_pairs
 from citeflow.operators.skew import skew_join, with_group_size
 from citeflow.schemas import VERSION_KEY
 from citeflow.session import union_all
@@ -115,13 +115,39 @@ def _clues(corpus: Corpus, mentions: DataFrame) -> DataFrame:
     return counted.select(*holder, "clue", weight.alias("weight"))
 
 
+def _joint_weight(weights: Column, n_clues: Column) -> Column:
+    """The surprise of sharing clues with these ``weights``, heaviest first, out of the ``n_clues`` that a node has.
+
+    Any k of n clues could have been shared by accident, so their weight is less by the logarithm of n choose k.
+    The best k counts, so that one more shared clue never weakens a link.
+    """
+    gains = F.transform(weights, lambda weight, k: weight - 1000 * (F.log(n_clues - k) - F.log(k + 1)))
+    return F.aggregate(F.reverse(gains), F.lit(0.0), lambda rest, gain: F.greatest(gain + rest, F.lit(0.0)))
+
+
+def _joined_by_several(clues: DataFrame) -> DataFrame:
+    """Edges for clues that are too light alone. Of the nodes with equal such clues, only the lowest is paired."""
+    profiles = clues.groupBy("name", "needed", "node").agg(
+        F.sort_array(F.collect_list(F.struct("clue", "weight"))).alias("clues"), F.sum("weight").alias("total")
+    )
+    profiles = materialize(profiles.where(F.col("total") >= F.col("needed")))
+    unlike = profiles.groupBy("name", "needed", "clues").agg(F.min("node").alias("member"))
+    held = unlike.select("name", "needed", "member", F.inline("clues"))
+    pairs = weighty_pairs(held.select(F.xxhash64("name", "clue").alias("group"), "member", "weight", "needed"))
+    for end in "ab":
+        pairs = skew_join(pairs, profiles.select("node", F.size("clues")).toDF(end, f"n_clues_{end}"), end)
+    pairs = pairs.where(_joint_weight(F.col("weights"), F.least("n_clues_a", "n_clues_b")) >= F.col("needed"))
+    return link_by_key(profiles, "node", ["name", "clues"]).union(pairs.select("a", "b"))
+
+
 def _same_person(clues: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Edges from nodes to the lowest namesake with one of their clues, where those clues together weigh enough."""
-    lowest = clues.groupBy("name", "clue").agg(F.min("node").alias("lowest"))
-    edges = skew_join(clues, lowest, ["name", "clue"]).where(F.col("node") != F.col("lowest"))
-    weighed = edges.groupBy("name", "node", "lowest").agg(F.sum("weight").alias("weight"))
+    """Edges that connect every two namesakes whose shared clues weigh enough, be it one alone or several together."""
     needed = mentions.groupBy("name").agg((1000 * F.log(F.count_distinct("node") / ACCIDENT_RISK)).alias("needed"))
-    return skew_join(weighed, needed, "name").where(F.col("weight") >= F.col("needed")).select("node", "lowest")
+    shared = with_group_size(clues.drop("shorter"), ["name", "clue"], "size").where(F.col("size") > 1)
+    shared = materialize(skew_join(shared.drop("size"), needed, "name"))
+    is_enough = F.col("weight") >= F.col("needed")
+    by_one = link_by_key(shared.where(is_enough), "node", ["name", "clue"])
+    return by_one.union(_joined_by_several(shared.where(~is_enough)))
 
 
 def _clear_winners(votes: DataFrame) -> DataFrame:

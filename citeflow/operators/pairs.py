@@ -85,3 +85,23 @@ def overlapping_pairs(groups: DataFrame, min_shared: int, small: int = SMALL_GRO
     # A group that both set aside is found through a, so the search through b looks only at the groups a kept.
     complete = union_all([candidates, missed("a", "b", large), missed("b", "a", kept)])
     return _total(complete).where(F.col("n_shared") >= min_shared)
+
+
+def weighty_pairs(memberships: DataFrame, small: int = SMALL_GROUP) -> DataFrame:
+    """Exactly the pairs a < b whose shared groups together weigh at least what is needed: (a, b, needed, weights).
+
+    ``memberships`` has distinct (group, member) rows with the group's positive ``weight`` and the total ``needed``,
+    which is the same for all members of a group. Every member sets its largest groups aside, as far as they are too
+    light together. Both members of a pair that qualifies then keep the smallest group they share, and meet there.
+    ``weights`` has those of all the groups that a pair shares, heaviest first.
+    """
+    largest_first = Window.partitionBy("member").orderBy(F.desc("size"), "group")
+    is_kept = F.sum("weight").over(largest_first) >= F.col("needed")
+    rows = materialize(with_group_size(memberships, ["group"], "size").withColumn("is_kept", is_kept))
+    candidates = _tiled_pairs(rows.where("is_kept"), small).select("a", "b").distinct()
+    owned = skew_join(candidates, rows.select(F.col("member").alias("a"), "group", "weight", "needed"), "a")
+    shared = skew_join(owned, rows.select(F.col("member").alias("b"), "group"), ["b", "group"])
+    totals = shared.groupBy("a", "b", "needed").agg(
+        F.sum("weight").alias("total"), F.sort_array(F.collect_list("weight"), asc=False).alias("weights")
+    )
+    return totals.where(F.col("total") >= F.col("needed")).drop("total")

@@ -14,7 +14,7 @@ from citeflow.analytics.communities import research_communities
 from citeflow.analytics.network import Network, author_centrality, collaboration_distance
 from citeflow.analytics.related import related_citations
 from citeflow.operators.components import connected_components
-from citeflow.operators.pairs import gather, overlapping_pairs
+from citeflow.operators.pairs import gather, overlapping_pairs, weighty_pairs
 from citeflow.session import local_frame
 from tests.support.builders import corpus_of
 from tests.support.compare import ask, assert_rows
@@ -60,6 +60,17 @@ def test_overlapping_pairs_with_large_groups(spark, min_shared):
     assert_rows(overlapping_pairs(gather(rows, small=4), min_shared, small=4), expected)
 
 
+def test_weighty_pairs_with_large_groups(spark):
+    chance = random.Random(0)
+    groups = [(chance.sample(range(40), chance.choice([1, 3, 8, 30])), chance.randint(1, 10)) for _ in range(25)]
+    rows = [(n, member, weight, 20) for n, (members, weight) in enumerate(groups) for member in members]
+    memberships = local_frame(spark, rows, "group int, member int, weight int, needed int")
+    shared = {pair: [w for members, w in groups if set(pair) <= set(members)] for pair in combinations(range(40), 2)}
+    expected = [(*pair, 20, sorted(weights, reverse=True)) for pair, weights in shared.items() if sum(weights) >= 20]
+    assert 0 < len(expected) < len(shared)
+    assert_rows(weighty_pairs(memberships, small=4), expected)
+
+
 def test_pooling_large_papers_does_not_change_centrality(spark):
     papers = random_groups([30, 25, 25, 8, *[4, 3, 2, 1] * 10], population=90)
     neighbours = defaultdict(set)

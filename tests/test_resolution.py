@@ -93,6 +93,18 @@ def test_teams_of_any_size_give_clues(spark):
     assert all(row.n_papers == (1 if row.last_name.startswith("Once") else 2) for row in rows)
 
 
+def test_light_clues_add_up_whoever_else_has_one_of_them(spark):
+    """Of each name, three papers share two topics that are only enough together. Eight more have a single topic."""
+    subjects, authors, mesh = ["xy", "xy", "xyz", *"xxxyyyzz"], [], []
+    for name in range(12):
+        for pmid, codes in enumerate(subjects, start=100 * name):
+            authors.append({"pmid": pmid, "last_name": f"Common{name}", "fore_name": "Kim"})
+            mesh += [{"pmid": pmid, "mesh": f"D{name}{code}", "mesh_major": "Y"} for code in codes]
+    info = [{"pmid": row["pmid"], "journal": "J"} for row in authors]
+    persons = disambiguate_authors(corpus_of(spark, authors=authors, info=info, mesh=mesh))
+    assert_rows(persons.select("pmid", "n_papers"), [(row["pmid"], 3 if row["pmid"] % 100 < 3 else 1) for row in info])
+
+
 def test_common_namesakes_are_told_apart(spark):
     """A hundred labs of eight. Half of all people share twelve names, and a third of the mentions name no place."""
     chance, authors, info, mesh, truth = random.Random(0), [], [], [], {}
