@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from string import ascii_lowercase, ascii_uppercase
 from typing import TypeVar
 
 import pyarrow as pa
@@ -117,6 +118,12 @@ def with_computed(
     return with_added(rows, fields.names, lambda columns: rows.select(*columns, results))
 
 
+def lower_ascii(name: str) -> Column:
+    """A text with A to Z, and no other letters, in lower case. Plain ASCII takes the much faster ``lower``."""
+    is_ascii = F.octet_length(name) == F.length(name)
+    return F.when(is_ascii, F.lower(name)).otherwise(F.translate(name, ascii_uppercase, ascii_lowercase))
+
+
 def text_key() -> Column:
     """A digest that stands for a text in joins; null is the empty text."""
     return F.unhex(F.sha2(or_empty("text"), 256)).alias("text_key")

@@ -112,3 +112,59 @@ def item_cover(item: list[str], text: list[str], typed: bool) -> tuple[int, bool
             covered |= under
             changed |= any(value != filling for value, filling in pairs)
     return (len(covered), changed) if sum(pattern[at] not in "#@" for at in covered) >= 4 else (0, False)
+
+
+def are_near(a: str, b: str) -> bool:
+    """Whether one inserted, deleted or replaced letter turns one word into the other."""
+    short, long = sorted([a, b], key=len)
+    if len(short) == len(long):
+        return sum(x != y for x, y in zip(a, b, strict=True)) == 1
+    return len(long) == len(short) + 1 and any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
+
+
+def spelling_rows(occurrences: list[str | None], min_length: int, min_count: int, min_ratio: int) -> list[tuple]:
+    """(word, form, root, n, n_near, form_n) by comparing all pairs."""
+    n = {word: n for word, n in Counter(occurrences).items() if word and len(word) >= min_length and n >= min_count}
+    near = {word: [other for other in n if are_near(word, other)] for word in n}
+    best = {word: min(others, key=lambda other: (-n[other], other)) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if n[form] >= min_ratio * n[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [(word, forms.get(word), root(word), n[word], len(near[word]), n.get(forms.get(word))) for word in n]
+
+
+def collocation_rows(docs: list[tuple], max_words: int, min_count: int, top: int, percent: int = 100) -> list[tuple]:
+    """(lang, rank, phrase, a, l, r, n, score) of some (lang, text), by counting every phrase."""
+    rows = []
+    for lang in {"und" if lang is None else lang for lang, _ in docs}:
+        texts = [(text or "").translate(_LOWER) for own, text in docs if ("und" if own is None else own) == lang]
+        pieces = [re.findall(r"[^ \t]+", piece) for text in texts for piece in re.split(r"[.,;:!?\n-\r]", text)]
+        sizes, n = range(1, max_words + 1), sum(map(len, pieces))
+        f = Counter(tuple(each[at : at + k]) for each in pieces for k in sizes for at in range(len(each) - k + 1))
+        candidates = {" ".join(phrase): phrase for phrase in f if len(phrase) > 1 and f[phrase] >= min_count}
+        found = []
+        for text, phrase in candidates.items():
+            a, cuts = f[phrase], [(f[phrase[:k]], f[phrase[k:]]) for k in range(1, len(phrase))]
+            scores = [1000 * a * n // (left * right) for left, right in cuts]
+            holders = [f[candidates[other]] for other in candidates if other != text and f" {text} " in f" {other} "]
+            if 100 * max(holders, default=0) < percent * a:
+                found.append((text, a, *cuts[scores.index(min(scores))], n, min(scores)))
+        found.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        rows += [(lang, rank, *row) for rank, row in enumerate(found[:top], start=1)]
+    return rows
+
+
+def line_keys(text: str | None) -> list[str]:
+    return [line.strip(" \t\n\x0b\x0c\r").translate(_LOWER) for line in (text or "").split("\n")]
+
+
+def line_rows(indexed: list[tuple], docs: list[tuple], min_docs: int, min_chars: int = 1) -> list[tuple]:
+    """(doc_id, n_lines, n_dropped, kept_text) of some documents, by the lines of the indexed ones."""
+    holders, rows = Counter(key for _, text in indexed for key in set(line_keys(text))), []
+    for doc_id, text in docs:
+        lines = list(zip((text or "").split("\n"), line_keys(text), strict=True))
+        kept = [line for line, key in lines if len(key) < min_chars or holders[key] < min_docs]
+        rows.append((doc_id, len(lines), len(lines) - len(kept), "\n".join(kept)))
+    return rows
