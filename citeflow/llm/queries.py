@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from citeflow.functions.text import or_empty
 from citeflow.llm.bpe import encode_documents
+from citeflow.llm.collocations import mine_collocations
 from citeflow.llm.decontamination import find_contamination
 from citeflow.llm.frames import stored
 from citeflow.llm.jaccard import jaccard_join
 from citeflow.llm.language_id import identify_languages, train_language_profiles
 from citeflow.llm.language_model import train_and_score
+from citeflow.llm.line_dedup import LineIndex
 from citeflow.llm.quality import MEASURES, fit_label_model, judge_quality, measure_texts
 from citeflow.llm.repeats import remove_repeats
 from citeflow.llm.sharding import assign_shards
@@ -114,3 +116,16 @@ def token_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder, tokenizer = scratch_path(spark, "tokens"), tokenizer_file("byte_bpe_50k.json")
     files = write_token_files(_documents(spark, sf_dir), folder, tokenizer, end_id=2)
     return files.documents().select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words, among those that occur a hundred times."""
+    return mine_collocations(spread(_documents(spark, sf_dir)), max_words=5, min_count=100, top=2_000)
+
+
+def common_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, how many lines go because ten documents have them, and a digest of what stays."""
+    docs, index = _documents(spark, sf_dir), LineIndex.create(spark, scratch_path(spark, "lines"), min_docs=10)
+    index.insert(docs)
+    cleaned = index.remove_common_lines(docs)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))

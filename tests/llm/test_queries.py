@@ -50,10 +50,11 @@ def test_empty_tables_stay_empty(query, spark, tmp_path):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
-def test_jaccard_components(spark, sample_dir):
+@pytest.mark.parametrize("query", [queries.jaccard_components, queries.phrase_collocations, queries.common_lines])
+def test_query_matches_its_statement(query, spark, sample_dir):
     with duckdb.connect() as duck:
         duck.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-        assert_matches_sql(queries.jaccard_components, spark, sample_dir, duck)
+        assert_matches_sql(query, spark, sample_dir, duck)
 
 
 def test_bpe_round_trip(spark, sample_dir, texts):
