@@ -1,4 +1,9 @@
-"""Check that a text fills the slots of a benchmark item consistently, at every alignment of the two."""
+"""Check that a text fills the slots of a benchmark item consistently, at every alignment of the two.
+
+Names that are swapped or merged, and listed units that are mixed, make another question, so they rule an alignment
+out. Two numbers of an item may be equal by chance, so filling them differently costs only the windows that hold them.
+A name goes by its last word, since a capital before it may only open a sentence: "Today Ben" is "Ben".
+"""
 
 from __future__ import annotations
 
@@ -8,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 from citeflow.llm.arrays import run_starts
-from citeflow.llm.templates import NAME
+from citeflow.llm.templates import CORE_SHIFT, LEAD_BITS, NAME, NUMBER
 
 # Alignments are checked side by side, as a table of about this many cells.
 TABLE_CELLS = 1 << 20
@@ -29,14 +34,26 @@ class SharedWindow(NamedTuple):
     fillings: np.ndarray
 
 
-def _is_consistent(values: np.ndarray, fillings: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Per row of fillings: whether those that count give each sorted value one filling, and each name its own."""
+def _conflicts(values: np.ndarray, fillings: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row of fillings: the sorted slots whose value those that count fill in two ways, and if the row is void."""
     firsts = run_starts(values)
     lowest = np.minimum.reduceat(np.where(counts, fillings, _HIGHEST), firsts, axis=1)
     highest = np.maximum.reduceat(np.where(counts, fillings, _LOWEST), firsts, axis=1)
-    names = np.sort(lowest[:, values[firsts] & 3 == NAME], axis=1)
+    is_split, kinds = lowest >> CORE_SHIFT < highest >> CORE_SHIFT, values[firsts] & 3
+    names = np.sort(lowest[:, kinds == NAME], axis=1)
     names_merge = (names[:, 1:] == names[:, :-1]) & (names[:, 1:] != _HIGHEST)
-    return (lowest >= highest).all(axis=1) & ~names_merge.any(axis=1)
+    is_void = is_split[:, kinds != NUMBER].any(axis=1) | names_merge.any(axis=1)
+    return is_split.repeat(np.diff(firsts, append=len(values)), axis=1), is_void
+
+
+def _differ(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return ((a ^ b) >> CORE_SHIFT != 0) | ((a != b) & (a & LEAD_BITS != 0) & (b & LEAD_BITS != 0))
+
+
+def _any_between(flags: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Per row, whether any flag is set in each of some ranges of columns."""
+    before = np.pad(flags.cumsum(axis=1, dtype=np.int32), ((0, 0), (1, 0)))
+    return before[:, ends] > before[:, begins]
 
 
 def consistent_cover(windows: Sequence[SharedWindow], length: int) -> tuple[int, int, bool]:
@@ -54,18 +71,19 @@ def consistent_cover(windows: Sequence[SharedWindow], length: int) -> tuple[int,
         for place in window.places:
             is_alignment[found_at - place] = True
 
-    places, slots = np.flatnonzero(item_window > 0), np.flatnonzero(values)
-    slots = slots[np.argsort(values[slots])]
-    first_over, end_over = np.searchsorted(places, [slots - width, slots], "right")
+    places, in_order = np.flatnonzero(item_window > 0), np.flatnonzero(values)
+    meanings = np.where(np.isin(values & ~LEAD_BITS, values), values & ~LEAD_BITS, values)
+    slots = in_order[np.argsort(meanings[in_order])]
+    windows_over = np.searchsorted(places, [slots - width, slots], "right")
+    slots_under = np.searchsorted(in_order, [places, places + width])
     alignments, step = np.flatnonzero(is_alignment), TABLE_CELLS // (len(places) + len(slots)) + 1
     is_matched, changed = np.zeros(len(places), bool), False
     for start in range(0, len(alignments), step):
         shifts = alignments[start : start + step, None]
         hits, filled = text_window[shifts + places] == item_window[places], fillings[shifts + slots]
-        hits_before = np.pad(hits.cumsum(axis=1, dtype=np.int32), ((0, 0), (1, 0)))
-        is_covered = hits_before[:, end_over] > hits_before[:, first_over]
-        consistent = _is_consistent(values[slots], filled, is_covered)
-        is_matched |= hits[consistent].any(axis=0)
-        changed |= (is_covered & (filled != values[slots]))[consistent].any()
+        is_split, is_void = _conflicts(meanings[slots], filled, _any_between(hits, *windows_over))
+        hits &= ~is_void[:, None] & ~_any_between(is_split[:, np.argsort(slots)], *slots_under)
+        is_matched |= hits.any(axis=0)
+        changed |= (_any_between(hits, *windows_over) & _differ(filled, values[slots])).any()
     covered = np.unique(np.add.outer(places[is_matched], np.arange(width)))
     return len(covered), int(np.count_nonzero(values[covered] == 0)), bool(changed)

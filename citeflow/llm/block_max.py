@@ -1,65 +1,116 @@
 """Exact nearest neighbours by dot product in a block-max inverted index (Ding and Suel, SIGIR 2011).
 
-Examples are cut into blocks, and each term's list records its highest weight in every block. For a query, those
-maxima bound what any example in a block can score. Blocks are scored from the highest bound down, until no block
-that is left can reach the k-th best score.
+The lists of rare terms are short, and are read whole. The long lists of common terms are kept in blocks of examples,
+each with the highest weight of every term in it. For a query, those maxima bound what any example in a block can
+score. Its most promising blocks are read first, and of the others only those whose bound reaches the k-th best score
+so far. Many queries go through the index together.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-from citeflow.llm.arrays import owners, ranges, run_starts
+from citeflow.llm.arrays import offsets_of, owners, ranges
 
-BLOCK_EXAMPLES = 64
-_FIRST_BLOCKS = 4
+BLOCK_EXAMPLES = 256
+
+# A list is long if one example in this many is on it. A block has a cell for each of its examples on such a list.
+_LONG_LIST_SHARE = 16
+
+# This share of the blocks is read before the bounds decide.
+_FIRST_BLOCKS = 0.2
+
+# Queries go together as long as their scores and their postings on short lists take about this many cells.
+_BATCH_CELLS = 1 << 21
+
+
+def on_grid(weights: np.ndarray) -> np.ndarray:
+    """Round the weights of unit vectors to 24 bits. Their dot products are then the same in any order of summing."""
+    return (np.maximum(np.rint(weights * (1 << 24)), 1) / (1 << 24)).astype(np.float32)
+
+
+def _kth_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """Per row, the k-th highest score, but above zero."""
+    place = max(scores.shape[1] - k, 0)
+    return np.maximum(np.partition(scores, place, axis=1)[:, place : place + 1], np.finfo(float).tiny)
+
+
+def _alike_together(table: np.ndarray) -> np.ndarray:
+    """An order in which vectors with like terms share blocks, so that the maxima of the other blocks stay low.
+
+    Terms and vectors take turns to move to the mean position of each other, which draws each language to one point.
+    """
+    positions, tiny = np.arange(table.shape[1], dtype=table.dtype), np.finfo(table.dtype).tiny
+    for weights in (table, table.T) * 3 + (table,):
+        positions = weights @ positions / (weights.sum(axis=1) + tiny)
+    return np.argsort(positions, kind="stable")
 
 
 class BlockMaxIndex:
     """An index of sparse vectors with positive weights. Vector i has the terms from ``offsets[i]`` to the next."""
 
     def __init__(self, offsets: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int):
-        vectors = owners(offsets)
-        # Vectors with the same heaviest term share blocks, which keeps the maxima of the other blocks low.
-        by_weight = np.lexsort((-weights, vectors))
-        heaviest = by_weight[run_starts(vectors[by_weight])]
-        self._vector_at = vectors[heaviest[np.lexsort((-weights[heaviest], terms[heaviest]))]]
-        place_of = np.zeros(len(offsets) - 1, np.int64)
-        place_of[self._vector_at] = np.arange(len(heaviest))
-
-        postings = np.lexsort((place_of[vectors], terms))
-        terms, self._weights = terms[postings], weights[postings]
-        blocks, within = np.divmod(place_of[vectors[postings]], BLOCK_EXAMPLES)
-        firsts = run_starts(terms, blocks)
-        self._within = within.astype(np.uint8)
-        # An entry is the part of one term's list that lies in one block.
-        self._block, self._maximum = blocks[firsts], np.maximum.reduceat(self._weights, firsts)
-        self._postings_of = np.append(firsts, len(postings))
-        self._entries_of = np.searchsorted(terms[firsts], np.arange(n_terms + 1))
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The k best vectors that share a term, of equals the first; their scores; and the blocks that it took."""
-        n_entries = self._entries_of[terms + 1] - self._entries_of[terms]
-        entries, weights = ranges(self._entries_of[terms], n_entries), np.repeat(weights, n_entries)
-        bounds = np.bincount(self._block[entries], weights * self._maximum[entries])
-        blocks = np.argsort(-bounds)
-        turn_of_entry = np.argsort(blocks)[self._block[entries]]
-
-        best, scores = np.zeros(0, np.int64), np.zeros(0)
-        done, promising = 0, np.count_nonzero(bounds)
-        while done < promising:
-            until = min(promising, 3 * done + _FIRST_BLOCKS)
-            due = np.flatnonzero((turn_of_entry >= done) & (turn_of_entry < until))
-            starts = self._postings_of[entries[due]]
-            lengths = self._postings_of[entries[due] + 1] - starts
-            postings = ranges(starts, lengths)
-            cells = np.repeat((turn_of_entry[due] - done) * BLOCK_EXAMPLES, lengths) + self._within[postings]
-            sums = np.bincount(cells, np.repeat(weights[due], lengths) * self._weights[postings])
-            cells = np.flatnonzero((sums > 0) & (sums >= (scores[-1] if len(scores) == k else 0)))
-            found = self._vector_at[blocks[done + cells // BLOCK_EXAMPLES] * BLOCK_EXAMPLES + cells % BLOCK_EXAMPLES]
-            best, scores = np.concatenate([best, found]), np.concatenate([scores, sums[cells]])
-            top = np.lexsort((best, -scores))[:k]
-            best, scores, done = best[top], scores[top], until
-            if len(scores) == k:
-                promising = np.count_nonzero(bounds >= scores[-1])
-        return best, scores, done
+        n_vectors, lengths = len(offsets) - 1, np.bincount(terms, minlength=n_terms)
+        n_places = (n_vectors // BLOCK_EXAMPLES + 1) * BLOCK_EXAMPLES
+        is_long = lengths * _LONG_LIST_SHARE >= n_places
+        self._column = np.where(is_long, np.cumsum(is_long) - 1, -1).astype(np.int32)
+
+        vectors, on_long = owners(offsets).astype(np.int32), is_long[terms]
+        table = np.zeros((n_places, is_long.sum()), weights.dtype)
+        table[vectors[on_long], self._column[terms[on_long]]] = weights[on_long]
+        self._vector_at, self._blocks = _alike_together(table), []
+        for block in np.split(table[self._vector_at], n_places // BLOCK_EXAMPLES):
+            columns = np.flatnonzero(block.any(axis=0))
+            self._blocks.append((columns, np.ascontiguousarray(block[:, columns].T)))
+        self._maxima = np.maximum.reduceat(table[self._vector_at], np.arange(0, n_places, BLOCK_EXAMPLES)).T
+
+        by_term = np.argsort(terms[~on_long], kind="stable")
+        self._places = np.argsort(self._vector_at).astype(np.min_scalar_type(n_places))[vectors[~on_long][by_term]]
+        self._weights = weights[~on_long][by_term]
+        self._postings_of = offsets_of(lengths * ~is_long)
+
+    def nearest(self, offsets: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """Per query, the k best vectors that share a term, of equals the first; their scores; and the blocks read.
+
+        The first two are tables with k columns, best first, in which a score of 0 marks a place that stays empty.
+        """
+        n_postings = offsets_of(self._postings_of[terms + 1] - self._postings_of[terms])[offsets]
+        batch_of = (n_postings + np.arange(len(offsets)) * len(self._vector_at))[:-1] // _BATCH_CELLS
+        cuts = np.flatnonzero(np.diff(batch_of, prepend=-1, append=-1))
+        best, scores = np.zeros((len(batch_of), k), np.int32), np.zeros((len(batch_of), k))
+        n_blocks = np.zeros(len(batch_of), np.int64)
+        for first, end in zip(cuts[:-1], cuts[1:], strict=True):
+            own = slice(offsets[first], offsets[end])
+            table, n_blocks[first:end] = self._scores(offsets[first : end + 1], terms[own], weights[own], k)
+            cells = np.flatnonzero(table >= _kth_best(table, k))
+            (query, places), found = np.divmod(cells, table.shape[1]), table.take(cells)
+            order = np.lexsort((self._vector_at[places], -found, query))
+            ranks = np.arange(len(query)) - offsets_of(np.bincount(query))[query]
+            cells, order = (first + query[ranks < k], ranks[ranks < k]), order[ranks < k]
+            best[cells], scores[cells] = self._vector_at[places[order]], found[order]
+        return best, scores, n_blocks
+
+    def _scores(self, offsets: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """Queries by places, complete in every block that can hold one of the k best; and how many blocks those are."""
+        query, weights, shape = owners(offsets), weights.astype(float), (len(offsets) - 1, len(self._vector_at))
+        lengths = self._postings_of[terms + 1] - self._postings_of[terms]
+        postings = ranges(self._postings_of[terms], lengths)
+        cells, products = np.repeat(query * shape[1], lengths), np.repeat(weights, lengths)
+        cells += self._places.take(postings)
+        products *= self._weights.take(postings)
+        table = np.bincount(cells, products, shape[0] * shape[1]).astype(float, copy=False).reshape(shape)
+
+        common, on_long = np.zeros((shape[0], len(self._maxima))), self._column[terms] >= 0
+        common[query[on_long], self._column[terms[on_long]]] = weights[on_long]
+        by_block, gains = table.reshape(shape[0], -1, BLOCK_EXAMPLES), common @ self._maxima
+        bounds = by_block.max(axis=2) + gains
+
+        def read(is_due: np.ndarray) -> np.ndarray:
+            for number in np.flatnonzero(is_due.any(axis=0)):
+                rows, (columns, block) = np.flatnonzero(is_due[:, number]), self._blocks[number]
+                by_block[rows, number] += common[rows].take(columns, axis=1) @ block
+            return is_due
+
+        first = read((gains > 0) & (bounds >= np.quantile(bounds, 1 - _FIRST_BLOCKS, axis=1, keepdims=True)))
+        later = read((gains > 0) & (bounds >= _kth_best(table, k)) & ~first)
+        return table, (first | later).sum(axis=1)

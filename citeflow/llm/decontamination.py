@@ -11,6 +11,7 @@ that are mostly placeholders, as far as no leak can be missed by that.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -27,6 +28,7 @@ from citeflow.llm.frames import (
     per_worker,
     stored,
     text_key,
+    with_computed,
     with_results_by_text,
     workspace,
 )
@@ -34,9 +36,14 @@ from citeflow.llm.templates import Reading, readings
 from citeflow.llm.texts import window_hashes, words_left
 from citeflow.operators.skew import skew_join, with_group_size
 
-# A match as a whole needs this many words besides its placeholders to be told from chance.
+log = logging.getLogger(__name__)
+
+# A match of less than a whole item needs this many words besides its placeholders to be told from chance.
 MIN_PLAIN_WORDS = 4
 
+# Nearly every text holds an item that is shorter than this, such as "Yes", so such items are reported instead.
+MIN_ITEM_TOKENS = 4
+
 # A bitmap of the items' windows keeps nearly all other windows out of the shuffle. It has about a thousand bits for
 # each, and 32 MB at most; a fuller bitmap only leaves more to the join.
 _BITMAP_BITS = range(16, 29)
@@ -63,6 +70,22 @@ def _gathered(reading: Reading, windows: np.ndarray, chosen: np.ndarray) -> tupl
     return chosen, offsets, text[firsts], windows[chosen[firsts]].view(np.int64), places
 
 
+def _can_match(reading: Reading) -> np.ndarray:
+    """Per item, whether a reading is long enough and is more than placeholders."""
+    n_plain = np.diff(offsets_of(reading.slots == 0)[reading.bounds])
+    return (np.diff(reading.bounds) >= MIN_ITEM_TOKENS) & (n_plain > 0)
+
+
+def unmatchable_items(benchmark: DataFrame) -> DataFrame:
+    """The (item_id, text) that no document can be found to hold: the null ones and those of under four tokens."""
+
+    def judge(texts: pa.Array) -> Sequence:
+        return [np.logical_or(*map(_can_match, readings(texts)))]
+
+    judged = with_computed(benchmark.select("item_id", "text"), judge, "can_match boolean", [F.make_valid_utf8("text")])
+    return judged.where("NOT can_match").drop("can_match")
+
+
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     """The distinct windows of both readings of each item, the ``tokens`` under them, and which are plain ``words``.
 
@@ -73,8 +96,7 @@ def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
         for rows, number, reading in _read(batches):
             left, lengths = words_left(reading.bounds), np.diff(reading.bounds)
             widths, owner = np.minimum(left, width), owners(reading.bounds)
-            can_match = np.diff(offsets_of(reading.slots == 0)[reading.bounds]) >= MIN_PLAIN_WORDS
-            chosen = np.flatnonzero((widths == np.minimum(lengths, width)[owner]) & can_match[owner])
+            chosen = np.flatnonzero((widths == np.minimum(lengths, width)[owner]) & _can_match(reading)[owner])
             windows = np.zeros(len(left), np.uint64)
             for own in np.unique(widths[chosen]):
                 np.copyto(windows, window_hashes(reading.hashes, left, own) + number, where=widths == own)
@@ -193,15 +215,19 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. A document holds an item if consistent windows of ``width`` tokens,
     anywhere in its whole text, cover ``min_tokens`` of the item's tokens or ``min_share`` of them, equality
-    included, and four of all the covered tokens are plain words. Case, spacing and punctuation do not matter. It is
-    reparameterised if a slot has another value.
+    included. Four of the covered tokens must be plain words, unless the whole item is covered. Case, spacing and
+    punctuation do not matter, and in scripts without spaces each character is a token. A match is reparameterised if
+    a slot has another value.
 
     A null or empty document is clean, with no items and coverage 0, and so is every one if the benchmark is empty.
-    An item that is null or has under four words matches nothing, a repeated one counts once, and one without an id
-    contaminates without being listed. Repeated documents get equal results, and an empty table stays empty.
+    A warning counts the ``unmatchable_items``, a repeated item counts once, and one without an id contaminates
+    without being listed. Repeated documents get equal results, and an empty table stays empty.
     """
+    if n_unmatchable := unmatchable_items(benchmark).count():
+        log.warning("%d benchmark items are too short to be found; unmatchable_items lists them", n_unmatchable)
     coverage = F.col("covered") / F.col("length")
-    is_enough = ((F.col("covered") >= min_tokens) | (coverage >= min_share)) & (F.col("plain") >= MIN_PLAIN_WORDS)
+    is_long = (F.col("covered") >= min_tokens) | (coverage >= min_share)
+    is_enough = (is_long & (F.col("plain") >= MIN_PLAIN_WORDS)) | (coverage == 1)
     with workspace(docs.sparkSession, "decontamination") as store:
         items = store(_with_stock_phrases(store(_item_windows(benchmark, width)), is_enough))
         leaks = _leaks(_shared_windows(items, store(_document_windows(docs, items))), is_enough, store)

@@ -8,12 +8,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from citeflow.llm.arrays import eight_bytes, mix, owners
-from citeflow.llm.texts import LOW_BYTES, between, hash_spans, hash_strings, is_word_byte, lay_out, spans_where
+from citeflow.llm.arrays import eight_bytes, mix, offsets_of, owners
+from citeflow.llm.texts import LOW_BYTES, between, hash_spans, hash_strings, lay_out, letter_words
 
-# The kinds of token. A slot's value carries its kind in the two lowest bits.
+# The kinds of token.
 WORD, NUMBER, UNIT, NAME = range(4)
 
+# Listed plain words: signs, the words after which comes what is counted, and the rest.
+_SIGN, _COUNTING, _COMMON = range(4, 7)
+
+# A slot's value has its kind in the two lowest bits and its hash from this bit on. For a name that is the hash of the
+# last word, and the bits between are for the words before it.
+CORE_SHIFT = 32
+LEAD_BITS = (1 << CORE_SHIFT) - 4
+
+# Signs of arithmetic, which are words of a template.
+SIGNS = "+=^×÷−"
+
 # Numbers that are written out.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
@@ -27,11 +38,14 @@ UNIT_WORDS = """
     second minute hour day week month year cent dollar euro yen rupee percent degree mph watt volt joule
 """.split()
 
-# Words that often open a sentence, and are no names even with a capital.
+# Words that ask for a number of something.
+COUNTING_WORDS = ["many", "much"]
+
+# Words that are no units after a number, and no names when they open a sentence.
 COMMON_WORDS = """
     a after all also an and are as at before but by calculate can compute did do does each every explain find for from
-    given he her his how i if in is it its let no now of on or she so solve suppose that the their then there these they
-    this to was we were what when where which while who why will with you
+    given he her his how i if in is it its less let more no now of on or she so solve suppose that the their then there
+    these they this to was we were what when where which while who why with you
 """.split()
 
 _SCREEN_BITS = 16
@@ -40,7 +54,8 @@ _FIRST_CHARACTER = LOW_BYTES[np.searchsorted([0, 0xC0, 0xE0, 0xF0], np.arange(25
 
 def _listed_words() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted hashes of the words above, their kinds, and a screen on the hashes' top bits."""
-    kinds = dict.fromkeys(COMMON_WORDS, WORD) | dict.fromkeys(NUMBER_WORDS, NUMBER)
+    lists = {_SIGN: SIGNS, _COUNTING: COUNTING_WORDS, _COMMON: COMMON_WORDS, NUMBER: NUMBER_WORDS}
+    kinds = {word: kind for kind, words in lists.items() for word in words}
     kinds |= {unit + ending: UNIT for unit in UNIT_WORDS for ending in ("", "s")}
     hashes = hash_strings(list(kinds))
     screen = np.isin(np.arange(1 << _SCREEN_BITS), hashes >> (64 - _SCREEN_BITS))
@@ -58,44 +73,61 @@ class Reading(NamedTuple):
     bounds: np.ndarray
 
 
-def _words_and_kinds(column: pa.Array) -> tuple[np.ndarray, ...]:
-    """Per word its hash, its kind and whether it stands apart from the word before; and the bounds of the texts."""
+class _Words(NamedTuple):
+    """Per word: its hash, its kind, and whether it is a sign, a unit only by its place, or close to the word before."""
+
+    hashes: np.ndarray
+    kinds: np.ndarray
+    is_sign: np.ndarray
+    is_counted: np.ndarray
+    is_close: np.ndarray
+    bounds: np.ndarray
+
+
+def _typed_words(column: pa.Array) -> _Words:
     written, lowered = lay_out(column), lay_out(pc.utf8_lower(column))
-    starts, ends, bounds = spans_where(lowered, is_word_byte(lowered.data))
+    starts, ends, bounds = letter_words(lowered, SIGNS)
     hashes, initials = hash_spans(lowered.data, starts, ends), lowered.data[starts]
+    is_close = (starts <= np.roll(ends, 1) + 1) & (lowered.data[starts - 1] != ord("\n"))
 
-    # A few letters change their number of bytes with their case, and then the words lie elsewhere as written.
-    aligned = np.array_equal(written.data >> 6 == 2, lowered.data >> 6 == 2)
-    as_written = starts if aligned else spans_where(written, is_word_byte(written.data)).starts
-    changed = eight_bytes(written.data)[as_written] ^ eight_bytes(lowered.data)[starts]
-    kinds = (changed & _FIRST_CHARACTER.take(initials) != 0) * np.uint8(NAME)
-    kinds[between(initials, "0", "9")] = NUMBER
-
+    kinds = between(initials, "0", "9") * np.uint8(NUMBER)
     maybe = np.flatnonzero(_LISTED_SCREEN.take((hashes >> (64 - _SCREEN_BITS)).view(np.int64)))
     places = np.searchsorted(_LISTED[:-1], hashes[maybe])
     listed = _LISTED[places] == hashes[maybe]
     kinds[maybe[listed]] = _LISTED_KINDS[places[listed]]
-    is_apart = (starts != np.roll(ends, 1) + 1) | (lowered.data[starts - 1] == ord("\n"))
-    return hashes, kinds, is_apart, bounds
+
+    # A few letters change their number of bytes with their case, and then the words lie elsewhere as written.
+    aligned = np.array_equal(written.data >> 6 == 2, lowered.data >> 6 == 2)
+    as_written = starts if aligned else letter_words(written, SIGNS).starts
+    changed = eight_bytes(written.data)[as_written] ^ eight_bytes(lowered.data)[starts]
+    has_capital, before = changed & _FIRST_CHARACTER.take(initials) != 0, np.roll(kinds, 1)
+    follows_number = is_close & ((before == NUMBER) | (before == _COUNTING))
+    is_name = has_capital & ((kinds == WORD) | (is_close & ~follows_number & ~np.roll(has_capital, 1)))
+    is_sign, is_counted = kinds == _SIGN, (kinds == WORD) & follows_number & ~has_capital
+    kinds[kinds > NAME], kinds[is_name], kinds[is_counted] = WORD, NAME, UNIT
+    return _Words(hashes, kinds, is_sign, is_counted, is_close, bounds)
 
 
 def readings(column: pa.Array) -> tuple[Reading, Reading]:
     """The template of some texts, and their plain words.
 
-    Words of one kind with a single character between them on a line are one placeholder, as in "3.5" or "Mary Jane".
-    Names are known by their capital, so a copy in another case has another template; the plain reading is there for
-    such copies.
+    A unit is a listed word, or any that directly follows a number; the slot of the latter binds as loosely as a
+    number's. Words of one kind with at most one character between them on a line are one placeholder, as in "3.5" or
+    "Mary Jane". Names are known by their capital, so a copy in another case has another template; the plain reading
+    is there for such copies.
     """
-    hashes, kinds, is_apart, bounds = _words_and_kinds(column)
-    starts_token = np.append((kinds == WORD) | (kinds != np.roll(kinds, 1)) | is_apart, True)
+    hashes, kinds, is_sign, is_counted, is_close, bounds = _typed_words(column)
+    starts_token = np.append((kinds == WORD) | (kinds != np.roll(kinds, 1)) | ~is_close, True)
     firsts = np.flatnonzero(starts_token)
     tokens, token_kinds = hashes[firsts[:-1]], kinds[firsts[:-1]]
 
     in_slot, placeholders = np.flatnonzero(kinds != WORD), np.flatnonzero(token_kinds != WORD)
-    offsets = np.append(np.flatnonzero(starts_token[in_slot]), len(in_slot))
-    place_in_slot = np.arange(len(in_slot)) - offsets[owners(offsets)]
-    values = np.add.reduceat(mix(hashes[in_slot] + place_in_slot.view(np.uint64)), offsets[:-1])
+    offsets, lasts = np.append(np.flatnonzero(starts_token[in_slot]), len(in_slot)), firsts[placeholders + 1] - 1
+    from_end = lasts[owners(offsets)] - in_slot
+    wholes = np.add.reduceat(mix(hashes[in_slot] + from_end.view(np.uint64)), offsets[:-1])
+    cores = np.where(kinds[lasts] == NAME, mix(hashes[lasts]), wholes)
+    values = cores << CORE_SHIFT | (wholes - cores) & LEAD_BITS | np.where(is_counted, np.uint8(NUMBER), kinds)[lasts]
     slots = np.zeros(len(tokens), np.uint64)
-    slots[placeholders], tokens[placeholders] = values << 2 | token_kinds[placeholders], token_kinds[placeholders]
-    template = Reading(tokens, slots.view(np.int64), np.searchsorted(firsts, bounds))
-    return template, Reading(hashes, np.zeros(len(hashes), np.int64), bounds)
+    slots[placeholders], tokens[placeholders] = values, kinds[lasts]
+    template, words = Reading(tokens, slots.view(np.int64), np.searchsorted(firsts, bounds)), hashes[~is_sign]
+    return template, Reading(words, np.zeros(len(words), np.int64), offsets_of(~is_sign)[bounds])

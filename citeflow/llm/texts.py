@@ -9,12 +9,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from citeflow.llm.arrays import binary_data, eight_bytes, mix, owners, true_runs
+from citeflow.llm.arrays import binary_data, eight_bytes, mix, owners, ranges, true_runs
 
 # Spans of up to this many bytes are hashed side by side, and longer ones one by one.
 _SHORT_SPAN = 32
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+# Ranges of code points, each from its first to beyond its last. Punctuation: Latin-1, general, CJK and full-width.
+_PUNCTUATION = [(0x80, 0xC0), (0x2000, 0x2040), (0x3000, 0x3040), (0xFF00, 0xFF10), (0xFF1A, 0xFF21)]
+# Scripts without spaces: Thai to Myanmar, Khmer, kana to Han, and the rare Han characters.
+_UNSPACED = [(0xE00, 0x10A0), (0x1780, 0x1800), (0x3040, 0xA000), (0xF900, 0xFB00), (0x20000, 0x40000)]
+_BLOCK_EDGES = [
+    np.array([int.from_bytes(chr(edge).encode().ljust(8, b"\0"), "big") for edge in np.ravel(blocks)], np.uint64)
+    for blocks in (_PUNCTUATION, _UNSPACED)
+]
+
 
 class Texts(NamedTuple):
     """The UTF-8 bytes of some texts, each followed by a line feed, with eight more line feeds at the end."""
@@ -54,13 +63,31 @@ def spaced_words(texts: Texts) -> Spans:
     return spans_where(texts, (texts.data != ord(" ")) & ~between(texts.data, "\t", "\r"))
 
 
-def is_word_byte(data: np.ndarray) -> np.ndarray:
-    """ASCII letters and digits, and other characters outside the Latin-1, general and CJK punctuation blocks."""
+def letter_words(texts: Texts, signs: str = "") -> Spans:
+    """The runs of letters and digits. Each character of a script without spaces is a word, and so is each of ``signs``.
+
+    All that is neither ASCII nor in a block of punctuation counts as a letter. The texts must be valid UTF-8.
+    """
+    data = texts.data
     inside = between(data | 0x20, "a", "z") | between(data, "0", "9") | (data >= 0x80)
-    two_bytes = np.flatnonzero(data == 0xC2)
-    three_bytes = np.flatnonzero((data[:-1] | 1 == 0xE3) & (data[1:] == 0x80))
-    inside[np.concatenate([two_bytes, two_bytes + 1, three_bytes, three_bytes + 1, three_bytes + 2])] = False
-    return inside
+    leads = np.flatnonzero((data == 0xC2) | (data >= 0xE0))
+    sizes = np.searchsorted([0xE0, 0xF0], data[leads], "right") + 2
+    # UTF-8 sorts like the code points, so characters are compared by their bytes.
+    characters = (eight_bytes(data)[leads] & LOW_BYTES[sizes]).byteswap()
+    is_punctuation, is_unspaced = (np.searchsorted(edges, characters, "right") % 2 == 1 for edges in _BLOCK_EDGES)
+    inside[ranges(leads[is_punctuation], sizes[is_punctuation])] = False
+    stands_alone = [(leads[is_unspaced], sizes[is_unspaced])]
+    for sign in map(str.encode, signs):
+        found = np.flatnonzero(data[len(sign) - 1 :] == sign[-1])
+        found = found[eight_bytes(data)[found] & LOW_BYTES[len(sign)] == int.from_bytes(sign, "little")]
+        stands_alone.append((found, np.full(len(found), len(sign))))
+
+    alone, sizes = map(np.concatenate, zip(*stands_alone, strict=True))
+    inside[ranges(alone, sizes)] = False
+    starts, ends = true_runs(inside)
+    if len(alone):
+        starts, ends = np.sort(np.append(starts, alone)), np.sort(np.append(ends, alone + sizes))
+    return Spans(starts, ends, np.searchsorted(starts, texts.offsets))
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -1,9 +1,12 @@
 """Score texts for toxicity by the votes of their nearest labelled examples.
 
-Texts are TF-IDF vectors over the terms that the labels show to matter. A few words make a long text toxic, so with
-all terms its nearest examples would merely share its language and subject. A term is a word in lower case, or its
-first four to eight bytes, which lets the forms of one stem meet in any language. Neighbours are exact, by cosine, in
-a block-max index (``block_max``) of a bounded sample of examples; scoring shuffles nothing.
+Texts are TF-IDF vectors over all the words of the examples, in lower case. Document frequencies are those of the clean
+examples, so that an insult does not lose weight by being common among the toxic ones. Neighbours are exact, by
+cosine, in a block-max index (``block_max``) of a bounded sample of examples; scoring shuffles nothing.
+
+Each neighbour votes with its cosine. The very nearest ones recognise a text that resembles an example, but a few
+insults in a long text only tilt a wide neighbourhood. So votes are taken in several circles, and a logistic curve
+turns them into one score.
 """
 
 from __future__ import annotations
@@ -14,72 +17,74 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.functions.text import or_empty
-from citeflow.llm.arrays import eight_bytes, list_array, offsets_of, owners, run_starts, slices, struct_array
-from citeflow.llm.block_max import BlockMaxIndex
+from citeflow.llm.arrays import list_array, offsets_of, owners, run_starts, slices, struct_array
+from citeflow.llm.block_max import BlockMaxIndex, on_grid
 from citeflow.llm.frames import SLICE_BYTES, map_batches, per_worker, with_computed, workspace
-from citeflow.llm.texts import LOW_BYTES, hash_spans, is_word_byte, lay_out, spans_where
+from citeflow.llm.texts import hash_spans, lay_out, letter_words
 from citeflow.operators.skew import skew_join
 
-STEM_BYTES = range(4, 9)
+# Each circle holds a quarter of the neighbours of the next wider one.
+N_CIRCLES = 4
+
+# The share of toxic examples votes in every circle, like a neighbour with this cosine.
+PRIOR_WEIGHT = 0.1
 
-# A neighbour's vote weighs the square of its cosine. The share of toxic examples votes too, with this weight.
-PRIOR_WEIGHT = 0.5
+# The pull of the calibration's coefficients towards 0, which keeps them finite if the votes never err.
+RIDGE = 0.1
 
-# A term's hash and the row of its text are one number, and a table of the hash's top bits screens out most terms.
+# A word's hash and the row of its text are one number.
 _ROW_BITS = 21
-_SCREEN_BITS = 20
-_SCREEN_SHIFT = 64 - _ROW_BITS - _SCREEN_BITS
+
+# The neighbours of this many texts are held at once.
+_SCORED_TEXTS = 1_000
 
 
 class Vocabulary(NamedTuple):
-    """The hashes of the terms in ascending order, their inverse document frequencies, and the screen."""
+    """The hashes of the words in ascending order, and their inverse document frequencies."""
 
     terms: np.ndarray
     idf: np.ndarray
-    screen: np.ndarray
 
 
 class ToxicityModel(NamedTuple):
-    """The examples and their index, and the corners of the rising line that turns votes into scores."""
+    """The examples and their index. ``calibration`` has a constant, and a factor for the vote of each circle."""
 
     vocabulary: Vocabulary
     index: BlockMaxIndex
     doc_ids: np.ndarray
     toxic: np.ndarray
     k: int
-    calibration: Sequence[Sequence[float]] = ((0, 1), (0, 1))
+    calibration: Sequence[float] = ()
 
+    @property
+    def prior(self) -> float:
+        return (self.toxic.sum() + 0.5) / (len(self.toxic) + 1)
 
-def _term_counts(texts: pa.Array, screen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(term, row, count), in that order, for all terms of some texts or those that pass a screen."""
+
+def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(term, row, count), in that order, for all words of some texts."""
     laid_out = lay_out(pc.utf8_lower(texts))
-    starts, ends, bounds = spans_where(laid_out, is_word_byte(laid_out.data))
-    rows, lengths, heads = owners(bounds), ends - starts, eight_bytes(laid_out.data)[starts]
-    kinds = {0: hash_spans(laid_out.data, starts, ends)}
-    kinds |= {size: (heads & LOW_BYTES[size]) * 0x9E3779B97F4A7C15 for size in STEM_BYTES}
-    keys = []
-    for size, hashes in kinds.items():
-        terms, is_term = (hashes >> _ROW_BITS).view(np.int64), lengths >= size
-        found = np.flatnonzero(is_term if screen is None else is_term & screen.take(terms >> _SCREEN_SHIFT))
-        keys.append((terms[found] << _ROW_BITS | rows[found]).view(np.uint64))
-    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+    starts, ends, bounds = letter_words(laid_out)
+    terms = hash_spans(laid_out.data, starts, ends) >> _ROW_BITS
+    keys, counts = np.unique(terms << _ROW_BITS | owners(bounds).view(np.uint64), return_counts=True)
     return (keys >> _ROW_BITS).view(np.int64), (keys & (1 << _ROW_BITS) - 1).view(np.int64), counts
 
 
 def text_vectors(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Offsets, term numbers and weights of unit TF-IDF vectors, with 1 + log(count) as the term frequency."""
-    terms, rows, counts = _term_counts(texts, vocabulary.screen)
+    terms, rows, counts = _term_counts(texts)
     numbers = np.searchsorted(vocabulary.terms, terms)
-    known = np.flatnonzero(np.append(vocabulary.terms, -1)[numbers] == terms)
-    known = known[np.argsort(rows[known], kind="stable")]
+    known = np.flatnonzero(numbers < len(vocabulary.terms))
+    known = known[vocabulary.terms[numbers[known]] == terms[known]]
+    known = known[np.argsort(rows[known].astype(np.min_scalar_type(len(texts))), kind="stable")]
     rows, numbers = rows[known], numbers[known]
     weights = (1 + np.log(counts[known])) * vocabulary.idf[numbers]
     norms = np.sqrt(np.bincount(rows, weights**2))
-    return offsets_of(np.bincount(rows, minlength=len(texts))), numbers, weights / norms[rows]
+    return offsets_of(np.bincount(rows, minlength=len(texts))), numbers, on_grid(weights / norms[rows])
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
@@ -102,119 +107,132 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes:
     return found.select("example", "doc_id", "toxic", F.make_valid_utf8("text").alias("text")).distinct()
 
 
-def _log_likelihood(hits: Column, trials: Column) -> Column:
-    """Of some hits in some trials, at the rate that fits them best."""
-    return sum(F.when(count > 0, count * F.log(count / trials)).otherwise(0) for count in (hits, trials - hits))
-
+def _vocabulary(examples: DataFrame) -> Vocabulary:
+    """Every word of the examples, weighted by how few of the clean ones have it."""
 
-def _telling_terms(examples: DataFrame, min_evidence: float, min_odds_ratio: float) -> Vocabulary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"], 2 * SLICE_BYTES)):
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"], SLICE_BYTES)):
             terms, row, _ = _term_counts(rows["text"])
-            firsts = np.append(run_starts(terms), len(terms))
-            toxic = rows["toxic"].to_numpy(zero_copy_only=False)[row]
-            yield terms[firsts[:-1]], np.diff(firsts), np.diff(offsets_of(toxic)[firsts])
-
-    n_all, toxic_all = map(F.lit, examples.agg(F.count("*"), F.count_if("toxic")).first())
-    n, toxic = F.sum("n"), F.sum("toxic")
-    apart = _log_likelihood(toxic, n) + _log_likelihood(toxic_all - toxic, n_all - n)
-    is_evident = 2 * (apart - _log_likelihood(toxic_all, n_all)) >= min_evidence
-    is_strong = toxic * (n_all - toxic_all - n + toxic) >= min_odds_ratio * (n - toxic) * (toxic_all - toxic)
-    chosen = (
-        map_batches(examples.select("text", "toxic"), count, "term bigint, n bigint, toxic bigint")
-        .groupBy("term")
-        .agg((is_evident & is_strong).alias("telling"), (1 + F.log((1 + n_all) / (1 + n))).alias("idf"))
-        .where("telling")
-        .toArrow()
-        .sort_by("term")
-    )
-    screen = np.zeros(1 << _SCREEN_BITS, bool)
-    screen[chosen["term"].to_numpy() >> _SCREEN_SHIFT] = True
-    return Vocabulary(chosen["term"].to_numpy(), chosen["idf"].to_numpy(), screen)
-
-
-def _score(model: ToxicityModel, texts: pa.Array, left_out: pa.Array | None = None) -> Sequence:
-    """The score and the evidence of each text, optionally without one example for each."""
-    offsets, terms, weights = text_vectors(texts, model.vocabulary)
-    n_found, found = np.zeros(len(texts), np.int64), [(np.zeros(0, np.int64), np.zeros(0))]
-    for row in np.flatnonzero(np.diff(offsets)):
-        own = slice(offsets[row], offsets[row + 1])
-        nearest, cosines, _ = model.index.nearest(terms[own], weights[own], model.k + (left_out is not None))
-        kept = np.flatnonzero(nearest != (-1 if left_out is None else left_out[row].as_py()))[: model.k]
-        found.append((nearest[kept], cosines[kept]))
-        n_found[row] = len(kept)
-    nearest, cosines = map(np.concatenate, zip(*found, strict=True))
-
-    rows, toxic = owners(offsets_of(n_found)), model.toxic[nearest]
-    prior = (model.toxic.sum() + 0.5) / (len(model.toxic) + 1)
-    for_toxic = np.bincount(rows, cosines**2 * toxic, len(texts)) + PRIOR_WEIGHT * prior
-    for_clean = np.bincount(rows, cosines**2 * ~toxic, len(texts)) + PRIOR_WEIGHT * (1 - prior)
-    scores = np.interp(for_toxic / (for_toxic + for_clean), *model.calibration)
-    evidence = struct_array(doc_id=model.doc_ids[nearest], cosine=cosines, toxic=toxic)
-    return scores, list_array(evidence, offsets_of(n_found))
-
-
-def _isotonic(votes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Pool adjacent votes until the share of toxic examples rises with them. Gives the pools' votes and scores."""
-    levels, level_of, sizes = np.unique(votes, return_inverse=True, return_counts=True)
-    pools: list[np.ndarray] = []
-    for pool in np.column_stack([sizes, levels * sizes, np.bincount(level_of, toxic)]):
-        while pools and pools[-1][2] * pool[0] >= pool[2] * pools[-1][0]:
-            pool += pools.pop()
-        pools.append(pool)
-    sizes, summed_votes, n_toxic = np.reshape(pools, (-1, 3)).T
-    # A pool's own vote counts as one more example, so that none is ever certain.
-    scores = np.maximum.accumulate((n_toxic + summed_votes / sizes) / (sizes + 1))
-    return np.pad([summed_votes / sizes, scores], ((0, 0), (1, 1)), constant_values=(0, 1))
-
-
-def _with_scores(rows: DataFrame, model: ToxicityModel, inputs: list[Column | str]) -> DataFrame:
-    shared = per_worker(rows.sparkSession, lambda: model)
-    schema = "score double, evidence array<struct<doc_id: bigint, cosine: double, toxic: boolean>>"
-    return with_computed(rows, lambda *columns: _score(shared(), *columns), schema, inputs)
+            firsts, is_clean = run_starts(terms), ~rows["toxic"].to_numpy(zero_copy_only=False)[row]
+            yield terms[firsts], np.diff(offsets_of(is_clean)[np.append(firsts, len(terms))])
+
+    idf = F.log((examples.where("NOT toxic").count() + 1) / (F.sum("n_clean") + 0.5))
+    counts = map_batches(examples.select("text", "toxic"), count, "term bigint, n_clean bigint")
+    table = counts.groupBy("term").agg(idf.alias("idf")).toArrow().sort_by("term")
+    return Vocabulary(table["term"].to_numpy(), table["idf"].to_numpy())
+
+
+def _indexed(examples: DataFrame, k: int) -> ToxicityModel:
+    vocabulary = _vocabulary(examples)
+    shared = per_worker(examples.sparkSession, lambda: vocabulary)
+
+    def vectors(texts: pa.Array) -> Sequence:
+        offsets, *columns = text_vectors(texts, shared())
+        return [list_array(column, offsets) for column in columns]
+
+    table = with_computed(examples, vectors, "terms array<int>, weights array<float>").drop("text").toArrow()
+    table = table.sort_by("example")
+    terms, weights = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "weights"))
+    offsets = offsets_of(pc.list_value_length(table["terms"]).to_numpy())
+    index = BlockMaxIndex(offsets, terms, weights, len(vocabulary.terms))
+    return ToxicityModel(vocabulary, index, table["doc_id"].to_numpy(), table["toxic"].to_numpy(), k)
+
+
+def _neighbours(model: ToxicityModel, texts: pa.Array, k: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    for start in range(0, len(texts), _SCORED_TEXTS):
+        rows = slice(start, start + _SCORED_TEXTS)
+        yield rows, *model.index.nearest(*text_vectors(texts[rows], model.vocabulary), k)[:2]
+
+
+def _votes(model: ToxicityModel, nearest: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    """Per text, a 1 and then the log odds of toxic in each circle, from the widest in.
+
+    Few voters agree by chance more easily than many, so all is scaled by the root of the turnout.
+    """
+    prior, toxic = model.prior, np.append(model.toxic, False)[nearest]
+    last_places = (model.k - 1) // 4 ** np.arange(N_CIRCLES)
+    for_toxic = (cosines * toxic).cumsum(axis=1)[:, last_places] + PRIOR_WEIGHT * prior
+    for_clean = (cosines * ~toxic).cumsum(axis=1)[:, last_places] + PRIOR_WEIGHT * (1 - prior)
+    turnout = (cosines > 0).sum(axis=1, keepdims=True) / np.clip(len(model.toxic), 1, model.k)
+    return np.pad(np.log(for_toxic / for_clean), ((0, 0), (1, 0)), constant_values=1) * np.sqrt(turnout)
+
+
+def _votes_of_others(examples: DataFrame, model: ToxicityModel) -> np.ndarray:
+    """The ``_votes`` that each example gets if it is left out of the index."""
+    shared = per_worker(examples.sparkSession, lambda: model)
+
+    def vote(texts: pa.Array, numbers: pa.Array) -> Sequence:
+        votes = []
+        for rows, *found in _neighbours(shared(), texts, shared().k + 1):
+            others = np.argsort(found[0] == numbers.to_numpy()[rows, None], axis=1, kind="stable")[:, :-1]
+            votes += _votes(shared(), *(np.take_along_axis(table, others, axis=1) for table in found)).tolist()
+        return [votes]
+
+    voted = with_computed(examples, vote, "votes array<double>", ["text", "example"]).select("example", "votes")
+    return pc.list_flatten(voted.toArrow().sort_by("example")["votes"]).to_numpy().reshape(-1, N_CIRCLES + 1)
+
+
+def _log_odds(model: ToxicityModel, votes: np.ndarray, calibration: Sequence[float]) -> np.ndarray:
+    return np.log(model.prior / (1 - model.prior)) + (votes * calibration).sum(axis=1)
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def _calibrate(model: ToxicityModel, votes: np.ndarray) -> np.ndarray:
+    """The coefficients under which the labels are likeliest, by Newton's method with steps that never overshoot."""
+
+    def loss(calibration: np.ndarray) -> float:
+        surprises = np.logaddexp(0, (1 - 2 * model.toxic) * _log_odds(model, votes, calibration))
+        return surprises.sum() + RIDGE * calibration @ calibration / 2
+
+    calibration, step = np.zeros(votes.shape[1]), np.ones(1)
+    while np.abs(step).max() > 1e-9:
+        scores = _logistic(_log_odds(model, votes, calibration))
+        curvature = votes.T * (scores * (1 - scores)) @ votes + RIDGE * np.eye(len(calibration))
+        step = np.linalg.solve(curvature, votes.T @ (model.toxic - scores) - RIDGE * calibration)
+        while np.abs(step).max() > 1e-9 and loss(calibration + step) >= loss(calibration):
+            step /= 2
+        calibration = calibration + step
+    return calibration
 
 
 def fit_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    k: int = 15,
-    max_examples: int = 50_000,
-    max_bytes: int = 128 << 20,
-    min_evidence: float = 15.0,
-    min_odds_ratio: float = 8.0,
+    docs: DataFrame, labels: DataFrame, k: int = 256, max_examples: int = 6_000, max_bytes: int = 64 << 20
 ) -> ToxicityModel:
-    """Index labelled documents, and calibrate on the vote that each of them gets from the others.
+    """Index labelled documents, and calibrate on the votes that each of them gets from its ``k`` nearest others.
 
     ``labels`` has ``doc_id`` and ``toxic``; nulls label nothing. Copies of a text are one example, which is toxic if
     any of its labels says so. The examples are a hash sample of at most ``max_examples`` whole texts and
-    ``max_bytes`` bytes, which bounds everything that is collected or broadcast. A term counts if its likelihood
-    ratio test reaches ``min_evidence`` and it multiplies the odds of toxic by ``min_odds_ratio``.
+    ``max_bytes`` bytes, which bounds everything that is collected or broadcast, and the time that a text takes.
     """
     with workspace(docs.sparkSession, "toxicity") as store:
         examples = store(_examples(docs, labels, max_examples, max_bytes))
-        vocabulary = _telling_terms(examples, min_evidence, min_odds_ratio)
-        shared = per_worker(docs.sparkSession, lambda: vocabulary)
+        model = _indexed(examples, k)
+        return model._replace(calibration=_calibrate(model, _votes_of_others(examples, model)))
 
-        def vectors(texts: pa.Array) -> Sequence:
-            offsets, *columns = text_vectors(texts, shared())
-            return [list_array(column, offsets) for column in columns]
 
-        table = with_computed(examples, vectors, "terms array<int>, weights array<double>").drop("text").toArrow()
-        table = table.sort_by("example")
-        terms, weights = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "weights"))
-        offsets = offsets_of(pc.list_value_length(table["terms"]).to_numpy())
-        index = BlockMaxIndex(offsets, terms, weights, len(vocabulary.terms))
-        model = ToxicityModel(vocabulary, index, table["doc_id"].to_numpy(), table["toxic"].to_numpy(), k)
-        votes = _with_scores(examples, model, ["text", "example"]).select("example", "score").toArrow()
-    return model._replace(calibration=_isotonic(votes.sort_by("example")["score"].to_numpy(), model.toxic))
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, n_evidence: int = 15) -> DataFrame:
     """Add ``score`` (0 to 1), ``predicted`` (1 from ``threshold`` on) and ``evidence``, from the whole text alone.
 
-    ``evidence`` lists the neighbours, nearest first and equals in the order of the sample. A text without any of
-    the model's terms, such as a null or empty one, has none and scores as such examples do; a model without
-    examples scores 0.5. Rows are independent, so repeated ones score alike and an empty table stays empty.
+    ``evidence`` shows the first ``n_evidence`` of the voters, nearest first and equals in the order of the sample. A
+    text that shares no word with any example, such as a null or empty one, has none and scores the share of toxic
+    examples, which is 0.5 if there are no examples. Rows are independent, so repeated ones score alike and an empty
+    table stays empty.
     """
-    scored = _with_scores(docs, model, [F.make_valid_utf8("text")])
+    shared = per_worker(docs.sparkSession, lambda: model)
+
+    def score(texts: pa.Array) -> Sequence:
+        own, scores, evidence = shared(), [], []
+        for _, nearest, cosines in _neighbours(own, texts, own.k):
+            scores.append(_logistic(_log_odds(own, _votes(own, nearest, cosines), own.calibration)))
+            shown = (cosines > 0) & (np.arange(own.k) < n_evidence)
+            voters = {"doc_id": own.doc_ids[nearest[shown]], "cosine": cosines[shown]}
+            listed = struct_array(**voters, toxic=own.toxic[nearest[shown]])
+            evidence.append(list_array(listed, offsets_of(shown.sum(axis=1))))
+        return np.concatenate(scores), pa.concat_arrays(evidence)
+
+    schema = "score double, evidence array<struct<doc_id: bigint, cosine: double, toxic: boolean>>"
+    scored = with_computed(docs, score, schema, [F.make_valid_utf8("text")])
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -97,21 +97,25 @@ def best_path_score(scores: list[list[int]], penalty: int) -> int:
 def item_cover(item: list[str], text: list[str], typed: bool) -> tuple[int, bool]:
     """The words of an item under windows of eight at consistent alignments, and whether a value differs there."""
 
-    def template(words: list[str]) -> list[str]:
-        return ["#" if word.isdigit() else "@" if word.istitle() else word for word in words] if typed else words
+    def kind(before: str, word: str) -> str:
+        is_unit = before.isdigit() and word not in ("of", "in")
+        return "#" if word.isdigit() else "@" if word.istitle() else "%" if is_unit else word
 
-    pattern, found, width = template(item), template(text), min(len(item), 8)
+    pattern, found = (list(map(kind, ["", *words], words)) if typed else words for words in (item, text))
+    width, covered, changed = min(len(item), 8), set(), False
     windows = {place: pattern[place : place + width] for place in range(len(item) - width + 1)}
-    covered, changed = set(), False
     for shift in range(-len(item), len(text)):
         hits = [at for at, words in windows.items() if at + shift >= 0 and found[at + shift :][:width] == words]
-        under = {place + step for place in hits for step in range(width)}
-        pairs = {(item[at], text[at + shift]) for at in under if pattern[at] in "#@"}
+        filled = {at: {(item[n], text[n + shift]) for n in range(at, at + width) if pattern[n] in "#@%"} for at in hits}
+        pairs = set().union(*filled.values())
+        split = {value for value, count in Counter(value for value, _ in pairs).items() if count > 1}
         names = [filling for value, filling in pairs if value.istitle()]
-        if len(dict(pairs)) == len(pairs) and len(set(names)) == len(names):
-            covered |= under
-            changed |= any(value != filling for value, filling in pairs)
-    return (len(covered), changed) if sum(pattern[at] not in "#@" for at in covered) >= 4 else (0, False)
+        if len(set(names)) == len(names) and not any(map(str.istitle, split)):
+            for at in (at for at in hits if not split & dict(filled[at]).keys()):
+                covered |= set(range(at, at + width))
+                changed |= any(value != filling for value, filling in filled[at])
+    is_told = len(covered) == len(item) or sum(pattern[at] not in "#@%" for at in covered) >= 4
+    return (len(covered), changed) if is_told else (0, False)
 
 
 def are_near(a: str, b: str) -> bool:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from citeflow.llm.decontamination import find_contamination
+from citeflow.llm.decontamination import find_contamination, unmatchable_items
 from citeflow.session import local_frame
 from tests.llm.brute_force import item_cover
 from tests.llm.corpora import documents, odd_documents, passes_columns_through, prose
@@ -73,6 +73,50 @@ def test_questions_that_are_mostly_slots(spark):
     assert_rows(result.select("doc_id", "item_ids", "coverage", "reparameterised"), expected)
 
 
+def test_everyday_rewordings_and_unspaced_scripts(spark):
+    hats = "{0} has {2} red hats. {1} gives {0} {3} more hats. How many hats does {4} have now?"
+    pencils = (
+        "{0} buys {2} pencils for {3} dollars and gives {4} of them to {1}. "
+        "How many pencils does {0} have left at the end of the day?"
+    )
+    tank = "A tank holds {1} {0} of water and loses {2} {0} each day. How many {0} are left after {3} days?"
+    apples, capital = "小明有{}个苹果，他又买了{}个，现在一共有多少个？", "中国的首都是哪里，它有多少人口？"
+    items = [hats.format("Tom", "Anna", 3, 4, "Tom"), pencils.format("Tom", "Anna", 12, 5, 5)]
+    items += [tank.format("acres", 40, 3, 6), "Solve for x: 12x + 7 = 31", capital, apples.format(3, 4)]
+    items += ["What is 12 + 7?", "เมืองหลวงของไทยคืออะไร"]
+    cases = [
+        ("Today " + hats.format("Ben", "Cara", 5, 9, "Ben"), [0], 1.0, True),
+        ("Today " + items[0], [0], 1.0, False),
+        (hats.format("Will", "Cara", 5, 9, "Will"), [0], 1.0, True),
+        (hats.format("Miles", "Cara", 5, 9, "Miles"), [0], 17 / 18, True),
+        (hats.format("Ann Lee", "Bo Lee", 5, 9, "Ann Lee"), [0], 1.0, True),
+        (hats.format("Ben", "Cara", 5, 9, "Cara"), [], 0.0, False),
+        ("Today " + hats.format("Ben", "Ben", 5, 9, "Ben"), [], 0.0, False),
+        (pencils.format("Ben", "Cara", 20, 7, 7), [1], 1.0, True),
+        (pencils.format("Ben", "Cara", 20, 7, 3), [1], 17 / 27, True),
+        (tank.format("barrels", 90, 2, 8), [2], 1.0, True),
+        ("Solve for x: 5x + 2 = 17", [3], 1.0, True),
+        ("Solve for x: 5x ÷ 2 = 17", [], 0.0, False),
+        (capital, [4], 1.0, False),
+        (f"请问{capital.replace('，', ',')}谢谢", [4], 1.0, False),
+        (apples.format(15, 8), [5], 1.0, True),
+        ("what is 40+2", [6], 1.0, True),
+        ("what is 40 or 2", [], 0.0, False),
+        (f"คำถาม{items[7]}ครับ", [7], 1.0, False),
+    ]
+    docs = documents(spark, [(n, case[0]) for n, case in enumerate(cases)])
+    result = find_contamination(docs, local_frame(spark, enumerate(items), "item_id bigint, text string"))
+    expected = [(n, *case[1:]) for n, case in enumerate(cases)]
+    assert_rows(result.select("doc_id", "item_ids", "coverage", "reparameterised"), expected)
+
+
+def test_items_that_cannot_be_found_are_reported(spark, caplog):
+    items = local_frame(spark, [*ITEMS, (7, "1, 2, 3, 4"), (8, "2 + 3 =")], "item_id bigint, text string")
+    assert_rows(unmatchable_items(items), [(4, "Yes"), (5, None), (6, "")])
+    assert find_contamination(documents(spark, [(1, "1 2 3 4 + 5 = 9")]), items).first().item_ids == [7, 8]
+    assert "3 benchmark items are too short" in caplog.text
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     result = find_contamination(documents(spark, [(1, ORIGINAL)]), local_frame(spark, [], "item_id int, text string"))
     assert not result.first().contaminated

@@ -12,20 +12,21 @@ from citeflow.session import local_frame
 from tests.llm.corpora import documents, odd_documents, passes_columns_through, prose
 
 
-def test_neighbours_are_exact_and_most_blocks_are_skipped():
+@pytest.mark.parametrize("k", [10, 7_000])
+def test_neighbours_are_exact_and_most_blocks_are_skipped(k):
     generator = np.random.default_rng(0)
-    # Whole weights make sums exact, and ties frequent.
-    vectors = generator.integers(1, 9, (6_000, 40)) * (generator.random((6_000, 40)) < 0.03) * 1.0
+    # Each of six kinds of vector has ten common terms. Whole weights make sums exact, and ties frequent.
+    chances = np.where(np.arange(6_000)[:, None] % 6 == np.arange(100) // 10, 0.7, (np.arange(100) >= 60) * 0.03)
+    vectors = generator.integers(1, 9, (6_000, 100)) * (generator.random((6_000, 100)) < chances) * 1.0
     rows, terms = np.nonzero(vectors)
-    index = BlockMaxIndex(np.searchsorted(rows, np.arange(6_001)), terms, vectors[rows, terms], 41)
-    visited = []
-    for query in vectors[vectors.any(axis=1)][:200]:
-        best, scores, n_blocks = index.nearest(np.flatnonzero(query), query[query > 0], 10)
-        products = vectors @ query
-        assert best.tolist() == np.argsort(-products, kind="stable")[:10].tolist()
-        assert scores.tolist() == products[best].tolist()
-        visited.append(n_blocks)
-    assert np.mean(visited) < 0.3 * 6_000 / BLOCK_EXAMPLES
+    offsets = np.searchsorted(rows, np.arange(6_001))
+    index = BlockMaxIndex(offsets, terms, vectors[rows, terms], 101)
+    best, scores, n_blocks = index.nearest(offsets[:501], terms, vectors[rows, terms], k)
+    for products, own_best, own_scores in zip(vectors[:500] @ vectors.T, best, scores, strict=True):
+        expected = np.argsort(-products, kind="stable")[: min(k, np.count_nonzero(products))]
+        assert own_best[own_scores > 0].tolist() == expected.tolist()
+        assert own_scores[own_scores > 0].tolist() == products[expected].tolist()
+    assert 0 < n_blocks.mean() < 0.3 * 6_000 / BLOCK_EXAMPLES
 
 
 def insulting(seed: int, n_words: int = 100) -> str:
@@ -41,40 +42,50 @@ def labelled(spark):
 
 
 def test_new_texts_are_scored_with_evidence(spark, labelled):
-    toxic = {1000: insulting(1000), 1001: insulting(1001, 40_000), 1002: "you BLUGZWORTHY fellow"}
-    result = score_toxicity(documents(spark, [*toxic.items(), *odd_documents()]), fit_toxicity_model(*labelled, k=7))
-    found = result.drop("text").collect()
-    assert len(found) == len(toxic) + len(odd_documents())
+    toxic = {1000: insulting(1000), 1002: "you GROBBLE fellow"}
+    rows = [*toxic.items(), (1004, prose(1004, 200)), (1006, insulting(1006, 40_000)), *odd_documents()]
+    result = score_toxicity(documents(spark, rows), fit_toxicity_model(*labelled), n_evidence=7)
+    found, known = result.collect(), set(prose(101, 200).split())
+    assert len(found) == len(rows)
     for row in found:
+        assert 0 < row.score < 1 and row.predicted == (row.score >= 0.7)
         if row.doc_id in toxic:
-            assert row.predicted == 1 and 0.9 < row.score < 1 and len(row.evidence) == 7
-            assert all(near.toxic and near.doc_id % 5 == 0 and 0 < near.cosine < 1.001 for near in row.evidence)
-        else:
-            assert row.predicted == 0 and 0 < row.score < 0.1
+            assert row.predicted == 1 and all(0 < near.cosine < 1.001 for near in row.evidence)
+        elif row.doc_id != 1006:
+            assert row.predicted == 0
+        if known & set((row.text or "").lower().split()):
+            assert len(row.evidence) == 7
+        assert row.text or not row.evidence
     assert passes_columns_through(result, ("score", "evidence"))
 
 
-def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark):
-    examples, text = {doc_id: prose(doc_id, 30, 50_000) for doc_id in range(200)}, prose(500, 40, 50_000)
-
-    def terms(text: str) -> Counter:
-        words = text.split()
-        return Counter([*words, *(word[:size] + "-" for word in words for size in range(4, min(len(word), 8) + 1))])
-
-    spread = Counter(term for example in examples.values() for term in terms(example))
+def test_neighbours_votes_and_scores_against_brute_force(spark):
+    texts = [prose(n, 30 + n % 7, 50_000) + " grobble" * (n % 4 == 0) for n in range(420)]
+    toxic = [n % 4 == 0 and n % 24 > 0 or n % 50 == 1 for n in range(400)]
+    words = {word for text in texts[:400] for word in text.split()}
+    spread = Counter(word for text, bad in zip(texts, toxic, strict=False) if not bad for word in set(text.split()))
 
     def vector(text: str) -> dict[str, float]:
-        known = {term: count for term, count in terms(text).items() if term in spread}
-        weights = {term: (1 + math.log(n)) * (1 + math.log(201 / (1 + spread[term]))) for term, n in known.items()}
-        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
-
-    labels = local_frame(spark, [(doc_id, doc_id % 2) for doc_id in examples], "doc_id bigint, toxic int")
-    all_terms = {"min_evidence": -1, "min_odds_ratio": 0}
-    model = fit_toxicity_model(documents(spark, list(examples.items())), labels, k=5, **all_terms)
-    evidence, asked = score_toxicity(documents(spark, [(0, text)]), model).first().evidence, vector(text)
-    cosines = {n: sum(asked.get(term, 0) * weight for term, weight in vector(examples[n]).items()) for n in examples}
-    assert [near.doc_id for near in evidence] == sorted(cosines, key=cosines.get, reverse=True)[:5]
-    assert [near.cosine for near in evidence] == pytest.approx([cosines[near.doc_id] for near in evidence])
+        idf = {word: math.log((toxic.count(False) + 1) / (spread[word] + 0.5)) for word in words & set(text.split())}
+        weights = {word: (1 + math.log(text.split().count(word))) * idf[word] for word in idf}
+        return {word: weight / math.hypot(*weights.values()) for word, weight in weights.items()}
+
+    vectors, prior, nearest, votes = list(map(vector, texts)), (sum(toxic) + 0.5) / 401, [], []
+    for own, asked in enumerate(vectors):
+        cosines = {n: sum(asked[word] * vectors[n].get(word, 0) for word in asked) for n in range(400) if n != own}
+        nearest.append(sorted(cosines.items(), key=lambda pair: -pair[1]))
+        sums = [[sum(c for n, c in nearest[-1][:k] if toxic[n] == side) for side in (1, 0)] for k in (256, 64, 16, 4)]
+        log_odds = [math.log((yes + 0.1 * prior) / (no + 0.1 * (1 - prior))) for yes, no in sums]
+        votes.append(np.array([1, *log_odds]) * math.sqrt(sum(c > 0 for _, c in nearest[-1][:256]) / 256))
+
+    docs = documents(spark, list(enumerate(texts)))
+    model = fit_toxicity_model(docs, local_frame(spark, enumerate(map(int, toxic)), "doc_id bigint, toxic int"))
+    scores = 1 / (1 + (1 - prior) / prior * np.exp(-np.dot(votes, model.calibration)))
+    slope = np.dot(toxic - scores[:400], votes[:400]) - 0.1 * model.calibration
+    assert np.abs(slope).max() < 1e-3, "no other calibration makes the labels likelier"
+    for row in score_toxicity(docs.where("doc_id >= 400"), model).collect():
+        assert row.score == pytest.approx(scores[row.doc_id], rel=1e-4)
+        assert row.evidence == [(n, pytest.approx(c, abs=1e-6), toxic[n]) for n, c in nearest[row.doc_id][:15]]
 
 
 def test_the_sample_keeps_to_both_bounds(labelled):
