@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 
-from citeflow.llm.arrays import eight_bytes, offsets_of, run_starts
+from citeflow.llm.arrays import eight_bytes, offsets_of, ranges, run_starts
 
 # Word id 0 stands for an unknown word, and for what follows the end of a text. It is never stored.
 NO_WORD = 0
@@ -23,6 +23,9 @@ PROBABILITY_OF = np.append(np.exp2(-np.arange(_ZERO) / _CODES_PER_BIT), 0)
 
 _HEADER_BYTES = 24
 
+# The position of every 1,024th one and zero among a sequence's high bits is stored with it.
+_SAMPLE_BITS = 10
+
 
 def quantise(probabilities: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(-_CODES_PER_BIT * np.log2(probabilities)), 0, _ZERO - 1).astype(np.uint8)
@@ -35,30 +38,50 @@ def encode_rising(values: np.ndarray) -> np.ndarray:
     high[(values >> n_low) + np.arange(len(values))] = True
     low = np.unpackbits(values.astype("<i8").view(np.uint8), bitorder="little").reshape(-1, 64)[:, :n_low]
     header = np.array([len(values), n_low, len(high)], "<i8").view(np.uint8)
-    return np.concatenate([header, np.pad(np.packbits(low, bitorder="little"), (0, 8)), np.packbits(high)])
+    samples = [np.append(np.flatnonzero(high == bit)[:: 1 << _SAMPLE_BITS], len(high) - 1) for bit in (0, 1)]
+    samples = np.concatenate(samples).astype("<u4").view(np.uint8)
+    return np.concatenate([header, samples, np.pad(np.packbits(low, bitorder="little"), (0, 8)), np.packbits(high)])
 
 
 class RisingSequence:
-    """Reads ``encode_rising`` in place. Only an index of the high bits is built, which makes select one lookup."""
+    """Reads ``encode_rising`` in place. Opening one allocates nothing."""
 
     def __init__(self, encoded: np.ndarray):
         length, self._n_low, n_high = encoded[:_HEADER_BYTES].view("<i8").tolist()
-        self._low = eight_bytes(encoded[_HEADER_BYTES:])
-        high = np.unpackbits(encoded[-n_high // 8 :], count=n_high).view(bool)
-        self._ones, zeros = np.flatnonzero(high), np.flatnonzero(~high)
-        self._first_with_high = np.concatenate([[0], zeros - np.arange(len(zeros)), [length]])
+        self._n_zeros = n_high - length
+        n_samples = [((count - 1) >> _SAMPLE_BITS) + 2 for count in (self._n_zeros, length)]
+        low_start = _HEADER_BYTES + 4 * sum(n_samples)
+        self._samples = np.split(encoded[_HEADER_BYTES:low_start].view("<u4"), n_samples[:1])
+        self._low, self._high = eight_bytes(encoded[low_start:]), encoded[-n_high // 8 :]
+
+    def _select(self, bit: int, ranks: np.ndarray) -> np.ndarray:
+        """The positions of some zeros or ones. Only the bits between the samples around them are read, and once."""
+        samples, stretches = self._samples[bit], ranks >> _SAMPLE_BITS
+        touched = np.flatnonzero(np.bincount(stretches))
+        starts = samples[touched].astype(np.int64)
+        n_bytes = (samples[touched + 1] >> 3) - (starts >> 3) + 1
+        found = np.flatnonzero(np.unpackbits(self._high[ranges(starts >> 3, n_bytes)]) == bit)
+        starts_as_read = 8 * offsets_of(n_bytes)[:-1] + (starts & 7)
+        skipped, shifts = np.zeros((2, len(samples)), np.int64)
+        skipped[touched] = (touched << _SAMPLE_BITS) - np.searchsorted(found, starts_as_read)
+        shifts[touched] = starts - starts_as_read
+        return found.take(ranks - skipped.take(stretches)) + shifts.take(stretches)
+
+    def _first_with_high(self, high: np.ndarray) -> np.ndarray:
+        zeros = np.clip(high - 1, 0, self._n_zeros - 1)
+        return (self._select(0, zeros) - zeros) * (high > 0)
 
     def _low_bits(self, places: np.ndarray) -> np.ndarray:
         bit = places * self._n_low
         return self._low[bit >> 3].view(np.int64) >> (bit & 7) & (1 << self._n_low) - 1
 
     def get(self, places: np.ndarray) -> np.ndarray:
-        return (self._ones[places] - places) << self._n_low | self._low_bits(places)
+        return (self._select(1, places) - places) << self._n_low | self._low_bits(places)
 
     def successor(self, values: np.ndarray) -> np.ndarray:
         """The place of the first entry that is at least each value, or the length if there is none."""
-        high = np.minimum(values >> self._n_low, len(self._first_with_high) - 2)
-        begin, end = self._first_with_high[high], self._first_with_high[high + 1]
+        high = values >> self._n_low
+        begin, end = self._first_with_high(high), self._first_with_high(high + 1)
         rows = np.flatnonzero(begin < end)
         left, right, low = begin[rows], end[rows], values[rows] & (1 << self._n_low) - 1
         while len(rows):

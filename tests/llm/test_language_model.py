@@ -1,6 +1,7 @@
 """The sharded model against the same formulas on plain counters."""
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,11 +11,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from citeflow.llm import language_model, parcels
+from citeflow.llm.array_files import map_arrays, write_arrays
 from citeflow.llm.language_model import load_model, score_documents, train_and_score
-from citeflow.llm.trie import PROBABILITY_OF, RisingSequence, encode_rising, quantise
+from citeflow.llm.trie import PROBABILITY_OF, RisingSequence, Trie, build_trie, encode_rising, quantise
 from tests.llm.brute_force import lower_words, unigram_scores
 from tests.llm.corpora import documents, odd_documents, prose
 from tests.support.compare import assert_rows, rows_of
+from tests.support.faults import losing_shuffles
 
 
 @settings(deadline=None)
@@ -30,6 +33,25 @@ def test_elias_fano_takes_about_two_bits_more_than_the_gaps():
     assert 8 * len(encode_rising(np.arange(100_000) * 256)) < 100_000 * (8 + 2.1)
 
 
+def test_a_long_sequence_is_read_at_a_few_places_or_at_all():
+    generator = np.random.default_rng(0)
+    values = np.cumsum(generator.choice([0, 1, 9, 70_000], 20_480, p=[0.3, 0.4, 0.299, 0.001]))
+    sequence = RisingSequence(encode_rising(values))
+    for places in (np.arange(0), np.array([20_479, 1_024, 5_000, 1_023]), generator.permutation(20_480)):
+        assert sequence.get(places).tolist() == values[places].tolist()
+        assert sequence.successor(values[places] + 1).tolist() == np.searchsorted(values, values[places] + 1).tolist()
+
+
+def test_a_trie_is_searched_where_it_is_mapped(tmp_path):
+    grams, path = np.unique(np.random.default_rng(0).integers(1, 900, (3, 300_000)), axis=1), tmp_path / "trie"
+    write_arrays(path.as_uri(), build_trie(list(grams), np.full(grams.shape[1], 1e3), np.full(grams.shape[1], 2)))
+    tracemalloc.start()
+    codes = Trie(map_arrays(path.as_uri()), 3).look_up(list(grams[:, 150_000:150_001]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert PROBABILITY_OF[codes].all() and peak < path.stat().st_size / 10
+
+
 class PlainModel:
     """The smoothing as its description says, with the stored values rounded or not."""
 
@@ -67,14 +89,15 @@ def test_the_smoothing_sums_to_one():
         assert sum(model.probability((*context, word)) for word in vocabulary) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order", [2, 4])
+@pytest.mark.parametrize("order", [2, 3, 4])
 def test_scores_follow_the_formulas(spark, tmp_path, monkeypatch, order):
     monkeypatch.setattr(language_model, "CHUNK_BYTES", 5_000)
     monkeypatch.setattr(parcels, "_TALLIED_AT_ONCE", 100)
     rows = odd_documents() + [(100 + seed, prose(seed % 40, 120, vocabulary=60)) for seed in range(60)]
     docs, texts = documents(spark, rows), [text for _, text in rows]
     training = [text for doc_id, text in rows if doc_id is not None and doc_id % 3]
-    model, scores = train_and_score(docs, F.col("doc_id") % 3 != 0, f"{tmp_path}/model", order)
+    with losing_shuffles(spark, every_seconds=1, times=5 * (order == 3)):
+        model, scores = train_and_score(docs, F.col("doc_id") % 3 != 0, f"{tmp_path}/model", order)
 
     base = scores.select("doc_id", "n_tokens", "n_known", F.lit(model.n_tokens), "base_score")
     assert_rows(base, [(row[0], *figures) for row, figures in zip(rows, unigram_scores(training, texts), strict=True)])
