@@ -58,6 +58,9 @@ _NOT_A_CANDIDATE = -1000 * _SCALE
 _BACKGROUND_SHARE = 0.01
 _LANE_WORDS = 64
 
+# Words are scored in blocks of this many scores. Of a finished block, only a bit for each score is kept.
+BLOCK_CELLS = 1 << 19
+
 
 class LanguageProfiles(NamedTuple):
     """The languages in order, their scores by feature, and whether each is a candidate in each script."""
@@ -128,7 +131,7 @@ def train_language_profiles(docs: DataFrame) -> LanguageProfiles:
     return LanguageProfiles(languages.to_pylist(), np.rint(weights.T).astype(np.int16, order="C"), candidates)
 
 
-def _forward(scores: np.ndarray, floors: np.ndarray) -> np.ndarray:
+def _forward(scores: np.ndarray, floors: np.ndarray, start: np.ndarray) -> np.ndarray:
     """The Viterbi table, with each word's best entry at 0. A path goes on from its own entry or from the floor.
 
     The words are cut into lanes that advance side by side. A lane starts from a guess and is run again until it
@@ -138,7 +141,7 @@ def _forward(scores: np.ndarray, floors: np.ndarray) -> np.ndarray:
     lanes = np.pad(scores, ((0, padding), (0, 0))).reshape(-1, _LANE_WORDS, scores.shape[1]).transpose(1, 2, 0)
     floors = np.pad(floors, (0, padding)).reshape(-1, _LANE_WORDS).T
     table, entering = np.empty(lanes.shape, np.int64), np.zeros(lanes.shape[1:], np.int64)
-    unsettled = np.arange(lanes.shape[2])
+    unsettled, entering[:, 0] = np.arange(lanes.shape[2]), start
     while len(unsettled):
         state, steps = entering[:, unsettled], np.ascontiguousarray(lanes[:, :, unsettled])
         for step, floor in zip(steps, floors[:, unsettled], strict=True):
@@ -146,36 +149,79 @@ def _forward(scores: np.ndarray, floors: np.ndarray) -> np.ndarray:
             step -= step.max(axis=0)
             state = step
         table[:, :, unsettled] = steps
-        before, entering = entering, np.pad(table[-1, :, :-1], ((0, 0), (1, 0)))
+        before, entering = entering, np.column_stack([start, table[-1, :, :-1]])
         unsettled = np.flatnonzero((before != entering).any(axis=0))
     return table.transpose(2, 0, 1).reshape(-1, scores.shape[1])[: len(scores)]
 
 
-def best_spans(scores: np.ndarray, is_first: np.ndarray, penalty: int) -> tuple[np.ndarray, np.ndarray]:
+class _WordScores:
+    """A table of words by languages, of which only the rows that were last asked for are held.
+
+    A language that is not written in a word's script scores far below all that are.
+    """
+
+    def __init__(self, letters: _Letters, words: np.ndarray, model: LanguageProfiles):
+        self.shape = len(words), len(model.languages)
+        self._letters, self._model, self._starts = letters, model, np.append(words, len(letters.places))
+        self._rows = self._scores = None
+
+    def __getitem__(self, rows: slice) -> np.ndarray:
+        if rows != self._rows:
+            self._rows, self._scores = rows, self._compute(self._starts[rows.start : rows.stop + 1])
+        return self._scores
+
+    def _compute(self, starts: np.ndarray) -> np.ndarray:
+        scores, candidates = np.empty((len(starts) - 1, self.shape[1]), np.int64), self._model.candidates
+        for language, weights in enumerate(self._model.weights):
+            by_letter = sum(weights.take(features[starts[0] : starts[-1]]) for features in self._letters.features)
+            scores[:, language] = np.add.reduceat(by_letter.astype(np.int64), starts[:-1] - starts[0])
+        scripts = self._letters.scripts[starts[:-1]]
+        narrowed = np.flatnonzero(~candidates.all(axis=1)[scripts])
+        ruled_out = scores[narrowed].min(axis=1, keepdims=True) + _NOT_A_CANDIDATE
+        scores[narrowed] = np.where(candidates[scripts[narrowed]], scores[narrowed], ruled_out)
+        return scores
+
+
+def _blocks(n_words: int, n_languages: int) -> list[slice]:
+    size = max(BLOCK_CELLS // n_languages, 1)
+    return [slice(start, min(start + size, n_words)) for start in range(0, n_words, size)]
+
+
+def best_spans(scores: np.ndarray | _WordScores, is_first: np.ndarray, penalty: int) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the label of each span in the best labelling of some texts' words by languages."""
-    table = _forward(scores, np.where(is_first, 0, -penalty))
-    switches = is_first[:, None] | (np.roll(table, 1, axis=0) < -penalty)
-    span_starts = np.maximum.accumulate(switches * np.arange(len(scores))[:, None], axis=0)
-    labels, lasts = np.full(len(scores), -1), np.flatnonzero(np.roll(is_first, -1))
-    while len(lasts):
-        best = table[lasts].argmax(axis=1)
-        firsts = span_starts[lasts, best]
-        labels[firsts] = best
-        lasts = firsts[~is_first[firsts]] - 1
+    n_words, n_languages = scores.shape
+    state, best, pointers = np.zeros(n_languages, np.int64), np.zeros(n_words, np.int16), []
+    for block in _blocks(*scores.shape):
+        table = _forward(scores[block], np.where(is_first[block], 0, -penalty), state)
+        switches = is_first[block, None] | (np.vstack([state, table[:-1]]) < -penalty)
+        pointers.append((block, np.packbits(switches, axis=1)))
+        state, best[block] = table[-1], table.argmax(axis=1)
+
+    labels = np.full(n_words, -1, np.int16)
+    for block, packed in reversed(pointers):
+        switches, places = np.unpackbits(packed, axis=1, count=n_languages), np.arange(block.start, block.stop)
+        span_starts = np.maximum.accumulate(np.where(switches, places[:, None], -1), axis=0)
+        lasts = places[np.append(is_first[block][1:], True)]
+        while len(lasts):
+            firsts, own = span_starts[lasts - block.start, best[lasts]], best[lasts]
+            if firsts[0] < 0:
+                # This span began in an earlier block, whose last word therefore has its label.
+                best[block.start - 1], firsts, own = own[0], firsts[1:], own[1:]
+            labels[firsts] = own
+            lasts = firsts[~is_first[firsts] & (firsts > block.start)] - 1
     return np.flatnonzero(labels >= 0), labels[labels >= 0]
 
 
-def _word_scores(letters: _Letters, words: np.ndarray, model: LanguageProfiles) -> np.ndarray:
-    """Words by languages. A language that is not written in a word's script scores far below all that are."""
-    scores = np.empty((len(words), len(model.languages)), np.int64)
-    for language, weights in enumerate(model.weights):
-        by_letter = sum(weights.take(features) for features in letters.features)
-        scores[:, language] = np.add.reduceat(by_letter.astype(np.int64), words)
-    scripts = letters.scripts[words]
-    narrowed = np.flatnonzero(~model.candidates.all(axis=1)[scripts])
-    ruled_out = scores[narrowed].min(axis=1, keepdims=True) + _NOT_A_CANDIDATE
-    scores[narrowed] = np.where(model.candidates[scripts[narrowed]], scores[narrowed], ruled_out)
-    return scores
+def _confidences(scores: _WordScores, firsts: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The probability of each span's label, given that the span is in one language."""
+    confidences, unfinished = np.empty(len(firsts)), 0
+    for block in _blocks(*scores.shape):
+        spans = np.arange(np.searchsorted(firsts, block.start, "right") - 1, np.searchsorted(firsts, block.stop))
+        totals = np.add.reduceat(scores[block], np.maximum(firsts[spans] - block.start, 0), axis=0)
+        totals[0] += unfinished * (firsts[spans[0]] < block.start)
+        unfinished, odds = totals[-1], np.exp((totals - totals.max(axis=1, keepdims=True)) / _SCALE)
+        confidences[spans] = odds[spans - spans[0], labels[spans]] / odds.sum(axis=1)
+    return confidences
 
 
 def _identify(letters: _Letters, model: LanguageProfiles, penalty: int) -> Sequence:
@@ -187,7 +233,7 @@ def _identify(letters: _Letters, model: LanguageProfiles, penalty: int) -> Seque
     starts_word = np.diff(places, prepend=-2) > 1
     starts_word[1:] |= (scripts[1:] != scripts[:-1]) & (scripts[1:] > 0) & (scripts[:-1] > 0)
     words = np.flatnonzero(starts_word)
-    scores = _word_scores(letters, words, model)
+    scores = _WordScores(letters, words, model)
 
     text_of_word = owners(np.searchsorted(places[words], offsets))
     is_first = np.zeros(len(words), bool)
@@ -195,11 +241,9 @@ def _identify(letters: _Letters, model: LanguageProfiles, penalty: int) -> Seque
     firsts, labels = best_spans(scores, is_first, penalty)
 
     text, begins, ends = text_of_word[firsts], words[firsts], np.append(words[firsts[1:]], len(places))
-    totals = np.add.reduceat(scores, firsts, axis=0)
-    odds = np.exp((totals - totals.max(axis=1, keepdims=True)) / _SCALE)
     n_letters = np.diff(offsets_of(scripts > 0)[np.append(begins, len(places))])
     support = np.zeros((n_texts, len(model.languages)))
-    np.add.at(support, (text, labels), n_letters * odds[np.arange(len(labels)), labels] / odds.sum(axis=1))
+    np.add.at(support, (text, labels), n_letters * _confidences(scores, firsts, labels))
     all_letters = np.bincount(text, n_letters, n_texts)
 
     spans = struct_array(
@@ -218,7 +262,8 @@ def identify_languages(docs: DataFrame, model: LanguageProfiles, switch_penalty:
     ``score`` is the share of all letters that lie in spans of ``lang_pred``, each span weighted by its confidence.
     ``lang_pred`` is the language for which that is highest, and of equals the first by name. A switch costs
     ``switch_penalty`` nats. A text that is null or has no letter is 'und' with score 0 and no spans, and so is
-    every text if nothing was learned. Rows are independent and read whole; an empty table stays empty.
+    every text if nothing was learned. Rows are independent and read whole; an empty table stays empty. A very long
+    text takes about 50 bytes for each character, and a bit for each word and language.
     """
     shared = per_worker(docs.sparkSession, lambda: (_character_tables(), model))
 

@@ -1,8 +1,14 @@
 """The Viterbi search against the plain recurrence, and spans on made-up languages."""
 
+import math
+import tracemalloc
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from citeflow.llm import language_id
 from citeflow.llm.language_id import best_spans, identify_languages, train_language_profiles
 from citeflow.session import local_frame
 from tests.llm.brute_force import best_path_score, path_score
@@ -12,7 +18,9 @@ ALPHABETS = {"aa": "aeinorst", "bb": "uklmüaei", "cc": "абвгдеио"}
 
 
 @pytest.mark.parametrize("n_languages, spread, penalty", [(1, 9, 5), (3, 9, 0), (4, 9, 25), (2, 2, 500)])
-def test_the_labelling_is_the_best(n_languages, spread, penalty):
+@pytest.mark.parametrize("block_cells", [3, 400, language_id.BLOCK_CELLS])
+def test_the_labelling_is_the_best(n_languages, spread, penalty, block_cells, monkeypatch):
+    monkeypatch.setattr(language_id, "BLOCK_CELLS", block_cells)
     lengths = [1, 700, 2, 63, 64, 65, 300]
     scores = np.random.default_rng(penalty).integers(spread, size=(sum(lengths), n_languages))
     starts = np.cumsum([0, *lengths[:-1]])
@@ -42,6 +50,46 @@ def test_spans_follow_languages_and_scripts(spark, model):
     assert (unseen.lang_pred, unseen.score) == ("cc", 1)
 
 
+def test_word_scores_scripts_and_the_score_against_brute_force(spark, model):
+    def word_scores(word: str) -> list[int]:
+        points, scores = [0, *map(ord, word), 0], [0, 0, 0]
+        for at in range(1, len(word) + 1):
+            state = 0
+            for point in (points[at], points[at - 1], points[at + 1]):
+                state = (state ^ state >> 15 ^ point) * 0x9E3779B1 % 2**32
+                scores = [score + int(row[state >> 16]) for score, row in zip(scores, model.weights, strict=True)]
+        in_script = [(word[0] in ALPHABETS["cc"]) == (lang == "cc") for lang in ALPHABETS]
+        return [score if fits else min(scores) - 100_000 for score, fits in zip(scores, in_script, strict=True)]
+
+    alphabets = ["aei", *ALPHABETS.values(), "eia"]
+    texts = [" ".join(prose(n + k, 1 + n % 5, 9, alphabets[(n + k) % 5]) for k in range(1 + n % 3)) for n in range(40)]
+    for row in identify_languages(documents(spark, list(enumerate(texts))), model).collect():
+        labels, support = [], Counter()
+        for start, end, lang in row.spans:
+            words, label = row.text[start:end].split(), list(ALPHABETS).index(lang)
+            totals = np.sum(list(map(word_scores, words)), axis=0)
+            support[lang] += len("".join(words)) / sum(math.exp((total - totals[label]) / 100) for total in totals)
+            labels += [label] * len(words)
+        scores = list(map(word_scores, row.text.split()))
+        assert path_score(scores, labels, 1_200) == best_path_score(scores, 1_200)
+        assert row.score == pytest.approx(max(support.values()) / len(row.text.replace(" ", "")))
+        assert support[row.lang_pred] == pytest.approx(max(support.values()))
+
+
+def test_a_very_long_text_in_many_languages_takes_bounded_memory(model):
+    parts = [prose(n, 1_000, letters=letters) for n, letters in enumerate(ALPHABETS.values())]
+    texts, tables = pa.array([" ".join(parts * 350)]), language_id._character_tables()
+    copies = np.arange(100) % 3
+    many = type(model)([f"{n:02}" for n in range(100)], model.weights[copies], model.candidates[:, copies])
+    tracemalloc.start()
+    spans = language_id._identify(language_id._Letters(texts, tables), many, 1_200)[2]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    text = texts[0].as_py()
+    assert len(text) > 4_000_000 and peak < 300e6
+    assert [text[span["start"] : span["end"]] for span in spans[0].as_py()] == parts * 350
+
+
 def test_odd_documents(spark, model):
     rows = [*odd_documents(), (20, "123 !? ²"), (21, "\u0301\u0301"), (22, "ไทย")]
     result = identify_languages(documents(spark, rows), model)
