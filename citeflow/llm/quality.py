@@ -41,6 +41,7 @@ MIN_VOTING_WORDS = 10
 
 # The model is fitted to the counts of the patterns of votes, of which there are at most 3 ** MAX_RULES.
 MAX_RULES = 12
+MAX_ITERATIONS = 1_000_000
 
 # Each accuracy starts from this many right and wrong votes, which keeps a rule that rarely votes better than chance.
 _PRIOR_RIGHT, _PRIOR_WRONG = 4, 1
@@ -156,13 +157,14 @@ def estimate_accuracies(rules: Sequence[Rule], votes: np.ndarray, counts: np.nda
 
     # All-must-pass is the first guess.
     good = 1.0 - says_bad.any(axis=1)
-    while True:
+    for _ in range(MAX_ITERATIONS):
         share = (counts @ good + _PRIOR_RIGHT) / (counts.sum() + _PRIOR_RIGHT + _PRIOR_WRONG)
         model = LabelModel(rules, share, accuracy(counts * good, says_good), accuracy(counts * (1 - good), says_bad))
         prior, if_good, if_bad = model.evidence()
         before, good = good, 1 / (1 + np.exp(-(prior + says_good @ if_good + says_bad @ if_bad)))
         if np.allclose(before, good, rtol=0, atol=1e-7):
             return model
+    raise ArithmeticError(f"the rules' accuracies did not settle in {MAX_ITERATIONS} iterations")
 
 
 def fit_label_model(measured: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:

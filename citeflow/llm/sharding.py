@@ -95,7 +95,10 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, dimensions: Sequence[str], folder: str) -> None:
-    """Write rows with shards to a new folder, and then the lowest and highest value of each dimension per shard."""
+    """Write rows with shards to a new folder, and then the lowest and highest value of each dimension per shard.
+
+    Rows with null dimensions are written like any others, and an empty table is read back as an empty one.
+    """
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(f"{folder}/rows")
     boxes = [F.struct(F.min(name).alias("low"), F.max(name).alias("high")).alias(name) for name in dimensions]
     sharded.limit(0).write.parquet(f"{folder}/schema")
@@ -103,7 +106,10 @@ def write_shards(sharded: DataFrame, dimensions: Sequence[str], folder: str) ->
 
 
 def read_shards(spark: SparkSession, folder: str, ranges: Mapping[str, tuple[Any, Any]]) -> DataFrame:
-    """The written rows within closed ranges of some dimensions. Shards whose box lies outside are not opened."""
+    """The written rows within closed ranges of some dimensions. Shards whose box lies outside are not opened.
+
+    A null lies in no range, so a row with one is read only if its dimension is not asked about.
+    """
     overlaps = [(F.col(name)["low"] <= high) & (F.col(name)["high"] >= low) for name, (low, high) in ranges.items()]
     wanted = reduce(DataFrame.where, overlaps, spark.read.parquet(f"{folder}/boxes")).select("shard").collect()
     rows = spark.read.schema(spark.read.parquet(f"{folder}/schema").schema).parquet(f"{folder}/rows")

@@ -46,5 +46,14 @@ def test_stages_take_effect_in_turn_while_executors_are_lost(spark, tmp_path):
     assert_rows(docs.select("doc_id", "token_ids"), [(n, packed(library.encode(text or "").ids)) for n, text in rows])
 
 
+def test_a_whole_run_on_a_planted_corpus(spark, tmp_path):
+    text, item = {n: prose(n, 150, 50_000) for n in range(100)}, prose(200, 20, 50_000)
+    text |= {n: f"{text[n]} grobble" for n in range(15)} | {21: f"{text[20]} again", 40: f"{text[40]} {item}"}
+    labels = [(n, 1, int(n < 15)) for n in range(3, 100)]
+    folder = write_corpus(tmp_path, documents=[*text.items(), (100, None)] * 2, labels=labels, benchmark=[(1, item)])
+    kept = [(n, text[n]) for n in range(15, 100) if n not in (21, 40)]
+    assert_rows(corpus_pipeline.run(spark, folder).select("doc_id", "text"), kept + [(100, None)] * 2)
+
+
 def test_empty_tables_stay_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()

@@ -1,5 +1,8 @@
 """Measures against plain Python, and the label model against votes of known accuracy."""
 
+import math
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,6 +11,7 @@ from hypothesis import strategies as st
 
 from citeflow.llm import quality
 from citeflow.llm.quality import MEASURES, RULES, Rule, estimate_accuracies, fit_label_model, judge_quality
+from citeflow.session import local_frame
 from tests.llm.brute_force import text_measures
 from tests.llm.corpora import documents, odd_documents, passes_columns_through, prose
 from tests.support.compare import assert_rows
@@ -46,3 +50,31 @@ def test_junk_goes_and_an_unreliable_rule_is_outvoted(spark):
     assert not any(row.kept or row.base_failed for row in found if row.doc_id in junk)
     assert all(row.base_failed and not row.kept for row in found if row.doc_id in (1, 2, 3, 6, 9))
     assert passes_columns_through(result, ("n_words", "kept"))
+
+
+def test_posteriors_and_verdicts_against_brute_force(spark):
+    choose = random.Random(0)
+    votes = [choose.choices([1, 0, -1], [2, 1, 6] if n % 4 == 0 else [7, 1, 1], k=4) for n in range(300)]
+    good = [float(-1 not in row) for row in votes]
+    for _ in range(300):
+        likelihoods = []
+        for side, weights in ((1, good), (-1, [1 - p for p in good])):
+            cast = [[(row[n], w) for row, w in zip(votes, weights, strict=True) if row[n]] for n in range(4)]
+            right = [(sum(w for vote, w in own if vote == side) + 4) / (sum(w for _, w in own) + 5) for own in cast]
+            chances = [{side: accuracy, 0: 1, -side: 1 - accuracy} for accuracy in right]
+            size = sum(weights) + (4 if side == 1 else 1)
+            likelihoods.append([size * math.prod(map(dict.get, chances, row)) for row in votes])
+        good = [if_good / (if_good + if_bad) for if_good, if_bad in zip(*likelihoods, strict=True)]
+
+    rows = [(n, row, 45 + n % 20, n % 33) for n, row in enumerate(votes)]
+    measured = local_frame(spark, rows, "doc_id int, votes array<int>, n_words int, n_repeat_words int")
+    rules = [Rule(f"rule{n}", f"-votes[{n}]", -1, 1) for n in range(4)]
+    for row in judge_quality(measured, fit_label_model(measured, rules)).collect():
+        assert row.p_good == pytest.approx(good[row.doc_id], abs=1e-4)
+        assert row.kept == (row.n_words >= 50 and 2 * row.n_repeat_words <= row.n_words and good[row.doc_id] >= 0.5)
+
+
+def test_not_converging_is_an_error(monkeypatch):
+    monkeypatch.setattr(quality, "MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError):
+        estimate_accuracies(RULES[:2], np.array([[1, -1], [1, 1]]), np.array([5, 9]))

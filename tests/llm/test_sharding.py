@@ -12,6 +12,7 @@ from citeflow.llm.sharding import assign_shards, curve_index, read_shards, write
 from citeflow.session import local_frame
 from tests.llm.corpora import documents, odd_documents, passes_columns_through
 from tests.support.compare import assert_rows
+from tests.support.faults import losing_shuffles
 
 
 @pytest.mark.parametrize("n_axes, bits", [(1, 4), (2, 4), (3, 3), (4, 2)])
@@ -45,3 +46,40 @@ def test_a_filter_on_either_dimension_skips_most_shards(spark, tmp_path):
         assert_rows(found.select(table.columns), [row for row in rows if low <= row[place] <= high])
         boxes = spark.read.parquet(f"{folder}/boxes").select(f"{name}.*").collect()
         assert sum(box.low <= high and box.high >= low for box in boxes) <= 16
+
+
+def place_on_curve(x: int, y: int, side: int) -> int:
+    """By the curve's definition: four smaller curves, of which the first and the last are mirrored on a diagonal."""
+    half = side // 2
+    if not half:
+        return 0
+    quarter = [(0, 0), (0, 1), (1, 1), (1, 0)].index((x // half, y // half))
+    inner = {0: (y, x), 3: (half - 1 - y, side - 1 - x)}.get(quarter, (x % half, y % half))
+    return quarter * half * half + place_on_curve(*inner, half)
+
+
+def test_cells_index_shard_and_slot_against_brute_force_while_executors_are_lost(spark):
+    choose = random.Random(0)
+    rows = [(n, choose.choice([None, "hot", "hot", *"abcde"]), int(choose.expovariate(0.02))) for n in range(500)]
+
+    def cell(row: tuple, axis: int) -> int:
+        if row[axis] is None:
+            return 0
+        before = sum(other[axis] is None or other[axis] < row[axis] for other in rows)
+        return (2 * before + sum(other[axis] == row[axis] for other in rows)) * 256 // (2 * len(rows))
+
+    expected, filled = [], Counter()
+    for rank, (index, doc_id) in enumerate(sorted((place_on_curve(cell(r, 1), cell(r, 2), 256), r[0]) for r in rows)):
+        expected.append((doc_id, index, shard := rank * 16 // len(rows), filled[shard]))
+        filled[shard] += 1
+    table = local_frame(spark, rows, "doc_id bigint, source string, size bigint")
+    with losing_shuffles(spark, every_seconds=0.4, times=8):
+        assert_rows(assign_shards(table, ["source", "size"], 16).drop("source", "size"), expected)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, None), (3, 7)]])
+def test_empty_tables_and_null_dimensions_are_written_and_read(spark, tmp_path, rows):
+    table, folder = local_frame(spark, rows, "doc_id bigint, size bigint"), f"{tmp_path}/shards"
+    write_shards(assign_shards(table, ["size"], 3), ["size"], folder)
+    assert_rows(read_shards(spark, folder, {}).select(table.columns), rows)
+    assert_rows(read_shards(spark, folder, {"size": (0, 9)}).select(table.columns), rows[2:])

@@ -20,6 +20,7 @@ from citeflow.session import local_frame
 from tests.llm.brute_force import packed
 from tests.llm.corpora import documents, odd_documents, passes_columns_through, prose
 from tests.support.compare import assert_rows
+from tests.support.faults import losing_shuffles
 
 BYTE_BPE = "byte_bpe_50k.json"
 
@@ -102,7 +103,8 @@ def test_a_wavelet_matrix_answers_like_the_array(length, n_symbols, seed):
 def test_token_files_are_read_counted_and_searched(spark, tmp_path):
     path, folder = tokenizer_file(BYTE_BPE), f"{tmp_path}/token files"
     rows = odd_documents() + [(doc_id, prose(doc_id, 150)) for doc_id in range(200, 100, -1)]
-    write_token_files(documents(spark, rows), folder, path, end_id=2, shard_text_bytes=4_000)
+    with losing_shuffles(spark, every_seconds=0.5, times=4):
+        write_token_files(documents(spark, rows), folder, path, end_id=2, shard_text_bytes=4_000)
     files, library = TokenFiles(spark, folder), Tokenizer.from_file(path)
 
     read = files.documents().orderBy("start").collect()
