@@ -1,10 +1,10 @@
 """Mine the phrases whose words occur together far more often than their parts would by chance.
 
-Texts are cut into chunks, and their frequent words get ids by a join, so no vocabulary is ever broadcast. For each
-phrase length, every chunk counts its n-grams in counting quotient filters (``quotient_filter``). The filters are
-merged across chunks in passes, each of which narrows a filter's range of keys by as much as it widens its set of
-chunks. A task therefore holds about one chunk's worth of counters, whatever the size of the corpus, and the
-commonest phrase costs one counter per chunk.
+Texts are cut into chunks. Each sends its distinct words to the shards that count them, and gets ids for the frequent
+ones back, so no vocabulary is ever broadcast. For each phrase length, every chunk then counts its n-grams in counting
+quotient filters (``quotient_filter``). The filters are merged across chunks in passes, each of which narrows a
+filter's range of keys by as much as it widens its set of chunks. A task therefore holds about one chunk's worth of
+counters, whatever the size of the corpus, and the commonest phrase costs one counter per chunk.
 """
 
 from __future__ import annotations
@@ -13,13 +13,23 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeflow.llm.arrays import binary_array, list_array, offsets_of, owners, slices
+from citeflow.llm.arrays import (
+    binary_array,
+    binary_data,
+    list_array,
+    offsets_of,
+    owners,
+    run_starts,
+    slices,
+    struct_array,
+)
 from citeflow.llm.frames import Store, arrow_schema, map_batches, per_worker, stored, to_batch, workspace
 from citeflow.llm.quotient_filter import KeyShape, QuotientFilter, add_up, merged_entries, split_filters
-from citeflow.llm.texts import Texts, between, lay_out, spans_where
+from citeflow.llm.texts import Texts, between, hash_spans, lay_out, spans_where
 from citeflow.operators.skew import skew_join
 from citeflow.session import full_width, union_all
 
@@ -41,14 +51,20 @@ _RANKED_LISTS = 64
 _IN_WORD, _BLANK, _PIECE_END = range(3)
 _BYTE_KINDS = np.array([_PIECE_END if byte in PIECE_ENDS else byte in b" \t" for byte in range(256)], np.uint8)
 
+_CHUNKS = (
+    "totals array<struct<lang: string, n: bigint>>,"
+    " dictionary array<struct<shard: int, keys: binary, sizes_and_counts: binary>>, codes binary"
+)
+_NUMBERED = "chunk bigint, shard int, ids binary, key binary, f bigint, id bigint"
 _FILTERS = "group bigint, prefix bigint, filter binary"
 _COUNTS = "ids array<bigint>, f bigint, top_bits bigint"
 
 
-def _chunk(langs: pa.Array, texts: pa.Array) -> Sequence:
-    """The distinct (lang, word) of some texts with their counts, and the texts as codes of these from 1 on.
+def _chunk(langs: pa.Array, texts: pa.Array, n_shards: int) -> Sequence:
+    """One row for some texts: their words per language, their dictionary, and the texts as codes.
 
-    A code of 0 follows every piece.
+    The dictionary has the distinct words, each behind its language and a line feed, and is packed by shard. Codes
+    count its entries from 1 on, and a code of 0 follows every piece.
     """
     data, offsets = lay_out(texts)
     data |= between(data, "A", "Z").view(np.uint8) << 5
@@ -56,32 +72,49 @@ def _chunk(langs: pa.Array, texts: pa.Array) -> Sequence:
     inside = kinds == _IN_WORD
     starts, ends, bounds = spans_where(Texts(data, offsets), inside)
     words, langs = binary_array(data[inside], offsets_of(ends - starts)).dictionary_encode(), langs.dictionary_encode()
-    pairs = words.indices.to_numpy().astype(np.int64) * len(langs.dictionary) + langs.indices.to_numpy()[owners(bounds)]
-    pairs = pa.array(pairs).dictionary_encode()
-    word, lang = np.divmod(pairs.dictionary.to_numpy(), len(langs.dictionary))
-    codes = pairs.indices.to_numpy()
-    with_gaps = np.insert(codes + 1, np.searchsorted(starts, np.flatnonzero(kinds == _PIECE_END)), 0).astype("<i4")
-    columns = langs.dictionary.take(lang), words.dictionary.take(word), np.bincount(codes)
-    return *(list_array(column, [0, len(word)]) for column in columns), [with_gaps.tobytes()]
-
+    n_langs, lang_of_word = len(langs.dictionary), langs.indices.to_numpy()[owners(bounds)]
+    pairs = pa.array(words.indices.to_numpy().astype(np.int64) * n_langs + lang_of_word).dictionary_encode()
+    (word, lang), codes = np.divmod(pairs.dictionary.to_numpy(), n_langs), pairs.indices.to_numpy()
+
+    keys = pc.binary_join_element_wise(langs.dictionary.take(lang).cast("binary"), words.dictionary.take(word), b"\n")
+    spelled, places = lay_out(keys)
+    shards = (hash_spans(spelled, places[:-1], places[1:]) % n_shards).astype(np.int32)
+    order = np.argsort(shards)
+    spelled, places = binary_data(keys.take(order))
+    cuts = np.append(run_starts(shards[order]), len(order))
+    sizes_and_counts = np.column_stack([np.diff(places), np.bincount(codes)[order]]).astype("<i4")
+    dictionary = struct_array(
+        shard=shards[order[cuts[:-1]]],
+        keys=binary_array(spelled, places[cuts]),
+        sizes_and_counts=binary_array(sizes_and_counts, cuts),
+    )
+    totals = struct_array(lang=langs.dictionary, n=np.bincount(lang_of_word, minlength=n_langs))
+    codes = (np.argsort(order) + 1).astype("<i4")[codes]
+    codes = np.insert(codes, np.searchsorted(starts, np.flatnonzero(kinds == _PIECE_END)), 0)
+    return list_array(totals, [0, n_langs]), list_array(dictionary, [0, len(dictionary)]), [codes.tobytes()]
 
-def _chunks(docs: DataFrame) -> DataFrame:
-    chunk_bytes = CHUNK_BYTES
 
+def _chunks(docs: DataFrame, n_shards: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        return (_chunk(*batch[part].columns) for batch in batches for part in slices(batch["text"], chunk_bytes))
+        for batch in batches:
+            yield from (_chunk(*batch[part].columns, n_shards) for part in slices(batch["text"], CHUNK_BYTES))
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    chunks = map_batches(texts, cut, "lang array<string>, word array<binary>, f array<bigint>, codes binary")
-    return chunks.withColumn("chunk", F.monotonically_increasing_id())
+    return map_batches(texts, cut, _CHUNKS).withColumn("chunk", F.monotonically_increasing_id())
 
 
-def _numbered(words: DataFrame, store: Store) -> DataFrame:
-    """Add ``id``, from 1 on and without gaps. Only one row per partition meets in a single task."""
-    placed = store(words.withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
-    parts = placed.groupBy("part").agg(F.count("*").alias("size"), F.max("id").alias("last"))
-    shifts = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("last")).alias("shift"))
-    return placed.join(shifts, "part").select(*words.columns, (F.col("id") + F.col("shift")).alias("id"))
+def _number_words(parts: pa.Table, min_count: int, n_shards: int) -> pa.Table:
+    """Add up one shard of all dictionaries. Gives a row for each frequent word, and one with the ids for each part."""
+    shard, (packed, offsets) = parts["shard"][0].as_py(), binary_data(parts["sizes_and_counts"].combine_chunks())
+    sizes, counts = packed.view("<i4").reshape(-1, 2).T
+    keys = binary_array(binary_data(parts["keys"].combine_chunks())[0], offsets_of(sizes)).dictionary_encode()
+    totals = np.zeros(len(keys.dictionary), np.int64)
+    np.add.at(totals, keys.indices.to_numpy(), counts.astype(np.int64))
+    frequent, ids = np.flatnonzero(totals >= min_count), np.zeros(len(totals), "<i8")
+    ids[frequent] = np.arange(len(frequent)) * n_shards + shard + 1
+    answers = parts.select(["chunk", "shard"]).append_column("ids", binary_array(ids[keys.indices], offsets // 8))
+    words = pa.table({"key": keys.dictionary.take(frequent), "f": totals[frequent], "id": ids[frequent]})
+    return pa.concat_tables([answers, words], promote_options="default")
 
 
 def _id_type(n_ids: int) -> str:
@@ -89,28 +122,29 @@ def _id_type(n_ids: int) -> str:
 
 
 def _encode(docs: DataFrame, min_count: int, keep: Store) -> tuple[DataFrame, DataFrame, int]:
-    """The frequent words as (lang, word, f, n, id), the chunks as ``ids`` with 0 for all else, and the bound of ids."""
+    """The frequent words as (lang, word, f, id, n), the chunks as ``ids`` with 0 for all else, and the bound of ids."""
+    n_shards = full_width(docs.sparkSession)
     with workspace(docs.sparkSession, "words") as store:
-        chunks = store(_chunks(docs))
-        entries = chunks.select("chunk", F.posexplode(F.arrays_zip("lang", "word", "f")))
-        entries = entries.select("chunk", "pos", "col.*")
-        counts = store(entries.groupBy("lang", "word").agg(F.sum("f").alias("f")))
-        totals = counts.groupBy("lang").agg(F.sum("f").alias("n"))
-        vocabulary = keep(skew_join(_numbered(counts.where(F.col("f") >= min_count), store), totals, "lang"))
-        n_ids = vocabulary.count() + 1
-
-        def translate(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-            for codes, places, ids in (row for batch in batches for row in zip(*batch.columns, strict=True)):
-                codes = np.frombuffer(codes.as_buffer(), "<i4")
-                id_of = np.zeros(codes.max() + 1, _id_type(n_ids))
-                id_of[places.values.to_numpy() + 1] = ids.values.to_numpy()
-                yield [[id_of[codes].tobytes()]]
-
-        known = skew_join(entries.drop("f"), vocabulary.select("lang", "word", "id"), ["lang", "word"])
-        glossaries = known.groupBy("chunk").agg(F.collect_list(F.struct("pos", "id")).alias("glossary"))
-        paired = chunks.select("chunk", "codes").join(glossaries.hint("merge"), "chunk")
-        translated = map_batches(paired.select("codes", "glossary.pos", "glossary.id"), translate, "ids binary")
-        return vocabulary, keep(translated.withColumn("chunk", F.monotonically_increasing_id())), n_ids
+        chunks = store(_chunks(docs, n_shards))
+        shards = chunks.select("chunk", F.inline("dictionary")).repartition(n_shards, "shard").groupBy("shard")
+        numbered = store(shards.applyInArrow(lambda parts: _number_words(parts, min_count, n_shards), _NUMBERED))
+
+        key = F.col("key").cast("string")
+        word = F.substring_index(key, "\n", -1)
+        lang = F.left(key, F.length(key) - F.length(word) - 1)
+        words = numbered.dropna(subset="id").select(lang.alias("lang"), word.alias("word"), "f", "id")
+        totals = chunks.select(F.inline("totals")).groupBy("lang").agg(F.sum("n").alias("n"))
+        vocabulary = keep(skew_join(words, totals, "lang"))
+        n_ids = (vocabulary.agg(F.max("id")).first()[0] or 0) + 1
+
+        def translate(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+            ids = np.frombuffer(b"".join(answers.sort_by("shard")["ids"].to_pylist()), "<i8")
+            ids = np.append(0, ids).astype(_id_type(n_ids))[np.frombuffer(chunk["codes"][0].as_buffer(), "<i4")]
+            return pa.table({"chunk": chunk["chunk"], "ids": [ids.tobytes()]})
+
+        answers = numbered.dropna(subset="chunk").select("chunk", "shard", "ids").groupBy("chunk")
+        paired = chunks.select("chunk", "codes").groupBy("chunk").cogroup(answers)
+        return vocabulary, keep(paired.applyInArrow(translate, "chunk bigint, ids binary")), n_ids
 
 
 def _top_bits(shape: KeyShape, keys: np.ndarray) -> np.ndarray:
