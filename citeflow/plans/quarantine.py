@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from citeflow.operators.records import record_statuses
 from citeflow.session import local_frame
 from citeflow.sources.feed import FeedFile
-from citeflow.sources.xml_files import scan_files, text_sizes
+from citeflow.sources.xml_files import scan_files
 from citeflow.storage.commits import CommitLog
 from citeflow.storage.outputs import replace_table
 from citeflow.storage.scratch import materialize
@@ -39,14 +39,8 @@ def quarantine_files(spark: SparkSession, files: Sequence[FeedFile], report_dir:
     One bad record condemns its file. ``text_bytes`` is the size of the text that could be unpacked.
     """
     with scan_files(spark, files) as scan:
-        faults = scan.quarantined
-    rows = [(file.uri, file.label, fault) for file, fault in faults.items()]
-    report = (
-        local_frame(spark, rows, "uri string, file_path string, error string")
-        .join(text_sizes(spark, list(faults)), "uri", "left")
-        .select("file_path", F.coalesce("text_bytes", F.lit(0)).alias("text_bytes"), "error")
-    )
-    return replace_table(report, report_dir)
+        rows = [(file.label, scan.text_bytes[file], fault) for file, fault in scan.quarantined.items()]
+    return replace_table(local_frame(spark, rows, "file_path string, text_bytes bigint, error string"), report_dir)
 
 
 def validate_records(raw: DataFrame, quarantine_dir: str) -> DataFrame:

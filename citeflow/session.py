@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import threading
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +29,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_sources: WeakKeyDictionary[SparkSession, dict[type, str]] = WeakKeyDictionary()
+_lock = threading.Lock()
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -32,6 +39,16 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def source_name(spark: SparkSession, source: type[DataSource]) -> str:
+    """The format name of a data source, which is registered on first use. Sessions cannot share such a name."""
+    with _lock:
+        if source not in _sources.setdefault(spark, {}):
+            named = type(f"{source.__name__}_{uuid.uuid4().hex[:8]}", (source,), {})
+            spark.dataSource.register(named)
+            _sources[spark][source] = named.name()
+        return _sources[spark][source]
+
+
 def full_width(spark: SparkSession) -> int:
     """The partitions for a shuffle whose rows cost far more than their size, so that it must not be coalesced."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -82,6 +83,18 @@ def release_files(files: Iterable[FeedFile], glob: str = RELEASE_GLOB) -> list[F
     return [file for file in files if fnmatchcase(file.name, glob)]
 
 
+def in_groups(files: Iterable[FeedFile], max_bytes: float = math.inf, max_files: float = math.inf) -> list[list]:
+    """Cut files, in their order, into groups within both bounds. A file above ``max_bytes`` is a group of its own."""
+    groups, size = [], 0
+    for file in files:
+        if not groups or size + file.size > max_bytes or len(groups[-1]) >= max_files:
+            groups.append([])
+            size = 0
+        groups[-1].append(file)
+        size += file.size
+    return groups
+
+
 def first_per_section(sound: Iterable[FeedFile]) -> list[FeedFile]:
     """The sound files that get staged: of several section files with one section, only the first."""
     chosen: dict[int, FeedFile] = {}

@@ -1,24 +1,19 @@
 """Read gzip and plain XML files into one row per citation record, and quarantine those that are not well-formed.
 
-Spark's text reader unpacks the files and cuts them at every record's end tag. Each piece is parsed on its own, so the
-pieces of a very large file can be spread over the cluster and no file is ever held in memory. A file is sound if its
-first piece opens the root element, its last one closes it and every piece parses.
+Each file is read once (``xml_source``), and none is ever held in memory. A file of ordinary size streams through one
+parser in the task that unpacks it. A larger one is cut at every record's end tag, and its pieces are parsed all over
+the cluster. It is sound if its first piece opens the root element, its tail closes it and every piece parses.
 
 Legal XML can defeat the cutting, for example with an end tag inside a comment or with entities that the prolog
-declares. Such a file is noticed and streamed through a single parser instead, which has the last word. A file
-whose records use a namespace prefix of its root is parsed in pieces again, with the root's declarations.
+declares. A large file of that kind is noticed, and is the only kind that is read again, by a single parser.
 """
 
 from __future__ import annotations
 
-import gzip
-import io
 import logging
 import math
-import zlib
-from codecs import BOM_UTF8
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from itertools import accumulate, pairwise
@@ -26,67 +21,47 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from citeflow.functions.record import record_pmid, record_shape
 from citeflow.functions.xml import Field
-from citeflow.session import concurrently, local_frame, union_all
-from citeflow.sources import xml_pieces
-from citeflow.sources.feed import FeedFile, list_feed
-from citeflow.storage.files import Files, literal_path
+from citeflow.session import local_frame, union_all
+from citeflow.sources.feed import FeedFile, in_groups, list_feed
+from citeflow.sources.xml_pieces import Outcome, parse_pieces, parsed_schema
+from citeflow.sources.xml_source import Split, read_pieces, read_records, read_records_through_hadoop
+from citeflow.storage.direct import is_reachable
 from citeflow.storage.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
-# The text reader does not say whether a file ended with the separator. A sound file never ends with this one.
-_SECOND_SEPARATOR = b"</MedlineCitation>"
-
 # Packed bytes that one task parses: the files' total over the number of cores, held within these bounds.
 MIN_TASK_BYTES = 2 << 20
 MAX_TASK_BYTES = 64 << 20
 
-# Files of ordinary size are read in at most this many scans.
-MAX_WAVES = 4
-
 # Spread pieces travel in runs of this many, so that a task sees few files and writes few parts.
 RUN_LENGTH = 1_024
 
 
-def _read_pieces(spark: SparkSession, files: Sequence[FeedFile], separator: bytes) -> DataFrame:
-    """The bytes between separators. (block, position) orders the pieces of a file; only plain files have blocks."""
-    scans = []
-    for packed in (True, False):
-        if paths := [literal_path(file.path) for file in files if file.is_packed == packed]:
-            # A broken archive then just ends early, and is found out by its missing last piece.
-            reader = spark.read.option("ignoreCorruptFiles", packed)
-            scans.append(
-                reader.text(paths, lineSep=separator.decode()).select(
-                    F.col("_metadata.file_path").alias("uri"),
-                    F.col("_metadata.file_block_start").alias("block"),
-                    F.monotonically_increasing_id().alias("position"),
-                    F.col("value").cast("binary").alias("piece"),
-                )
-            )
-    return union_all(scans or [local_frame(spark, [], "uri string, block long, position long, piece binary")])
-
-
-def _balanced_pieces(spark: SparkSession, files: Sequence[FeedFile]) -> DataFrame:
-    """Cut files at record ends. Gzip cannot be split, so archives above a task's share are shuffled once unpacked."""
+def _parsed(spark: SparkSession, files: Sequence[FeedFile], shape: Field) -> DataFrame:
+    """Parse files in tasks of like size. Gzip cannot be split, so large archives are shuffled once unpacked."""
+    if not all(map(is_reachable, {file.uri.rpartition("/")[0] for file in files})):
+        return read_records_through_hadoop(spark, files, shape)
     cores, total = spark.sparkContext.defaultParallelism, sum(file.size for file in files)
     share = min(max(total / cores, MIN_TASK_BYTES), MAX_TASK_BYTES)
-    large = [file for file in files if file.is_packed and file.size > share]
-    others = sorted(set(files).difference(large), key=lambda file: (-file.size, file.path))
-    # One scan would get one task per core, with the largest files packed into the first. Several scans, largest files
-    # first, give smaller tasks that finish together.
-    waves = min(1 + total // (cores * MIN_TASK_BYTES), MAX_WAVES)
-    bounds = [len(others) * wave // waves for wave in range(waves + 1)]
-    scans = [_read_pieces(spark, others[start:end], xml_pieces.RECORD_END) for start, end in pairwise(bounds)]
-    if large:
-        tasks = max(cores, math.ceil(sum(file.size for file in large) / share))
+    block = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    archives = [file for file in files if file.is_packed and file.size > share]
+    plain = [file for file in files if not file.is_packed and file.size > block]
+    pieces = []
+    if archives:
+        tasks = max(cores, math.ceil(sum(file.size for file in archives) / share))
         run = F.floor(F.col("position") / RUN_LENGTH)
-        scans.insert(0, _read_pieces(spark, large, xml_pieces.RECORD_END).repartition(tasks, "uri", run))
-    return union_all(scans)
+        pieces.append(read_pieces(spark, (Split(file.uri) for file in archives)).repartition(tasks, "uri", run))
+    if plain:
+        splits = (Split(file.uri, *ends) for file in plain for ends in pairwise([*range(0, file.size, block), None]))
+        pieces.append(read_pieces(spark, splits))
+    spread = [rows.mapInArrow(partial(parse_pieces, shape=shape), parsed_schema(shape)) for rows in pieces]
+    # With the largest files first, the tasks finish together.
+    others = sorted(set(files).difference(archives, plain), key=lambda file: (-file.size, file.path))
+    return union_all([*spread, read_records(spark, in_groups(others, min(total / cores, share)), shape)])
 
 
 def _block_summaries(parsed: DataFrame) -> dict[str, list[Row]]:
@@ -95,10 +70,11 @@ def _block_summaries(parsed: DataFrame) -> dict[str, list[Row]]:
     summaries = parsed.groupBy("uri", "block").agg(
         F.min(position).alias("first"),
         F.max(position).alias("last"),
+        F.sum("text_bytes").alias("text_bytes"),
         F.max(F.when(F.col("opens"), position)).alias("opens_at"),
         F.min(F.when(F.col("closes"), position)).alias("closes_at"),
         F.min(F.when(F.col("fault").isNotNull(), F.struct(position, "fault", "certain"))).alias("problem"),
-        F.max("prefixes").alias("prefixes"),
+        F.max(F.when(F.col("decides"), F.struct("fault"))).alias("decision"),
     )
     blocks = defaultdict(list)
     for row in sorted(summaries.collect(), key=lambda row: row.block):
@@ -115,8 +91,10 @@ def _shifts(blocks: list[Row]) -> dict[int, int]:
 def _verdict(blocks: list[Row]) -> tuple[bool, str | None]:
     """Whether a file's pieces settle the question of its soundness, and if so its fault or None."""
     if not blocks:
-        return True, "the file is empty or cannot be unpacked"
+        return True, "the file is empty"
     head, tail, shifts = blocks[0], blocks[-1], _shifts(blocks)
+    if tail.decision:
+        return True, tail.decision.fault
     if [block.opens_at for block in blocks if block.opens_at is not None] != [head.first]:
         return False, None
     faulty = next((block for block in blocks if block.problem), None)
@@ -130,66 +108,27 @@ def _verdict(blocks: list[Row]) -> tuple[bool, str | None]:
 
 
 class _Pass(NamedTuple):
-    """What one pass over some files found. ``shifts`` has the sound ones and ``faults`` the others that it decided.
-
-    ``prefixes`` has, by URI, the root's declarations for the files that may have failed only for lack of them.
-    """
+    """What one pass over some files found. ``shifts`` has the sound ones and ``faults`` the others that it decided."""
 
     parsed: DataFrame
     shifts: dict[FeedFile, dict[int, int]]
     faults: dict[FeedFile, str]
-    prefixes: dict[str, bytes]
-
-
-def _parse(pieces: DataFrame, parser: Callable, shape: Field, path: str) -> DataFrame:
-    schema = StructType([*StructType.fromDDL(xml_pieces.OUTCOME_SCHEMA), *shape.data_type])
-    return materialize(pieces.mapInArrow(partial(parser, shape=shape, schema=to_arrow_schema(schema)), schema), path)
+    text_bytes: dict[FeedFile, int]
 
 
-def _ending_in_record_end(spark: SparkSession, files: Sequence[FeedFile]) -> set[str]:
-    """The URIs of the files whose very last bytes are a record's end tag, which only another cut can show."""
-    at_end = F.max_by(F.endswith("piece", F.lit(xml_pieces.RECORD_END)), F.struct("block", "position"))
-    endings = _read_pieces(spark, files, _SECOND_SEPARATOR).groupBy("uri").agg(at_end.alias("at_end"))
-    return {row.uri for row in endings.where("at_end").collect()}
-
-
-def _parse_in_pieces(
-    spark: SparkSession, files: Sequence[FeedFile], shape: Field, path: str, prefixes: dict[str, bytes]
-) -> _Pass:
-    parser = partial(xml_pieces.parse_pieces, prefixes=prefixes)
-    jobs = [
-        partial(_parse, _balanced_pieces(spark, files), parser, shape, path),
-        partial(_ending_in_record_end, spark, files),
-    ]
-    parsed, with_hidden_tag = concurrently(spark, lambda job: job(), jobs)
-    found, blocks = _Pass(parsed, {}, {}, {}), _block_summaries(parsed)
+def _judge(files: Sequence[FeedFile], parsed: DataFrame, path: str) -> _Pass:
+    found = _Pass(materialize(parsed, path), {}, {}, {})
+    blocks = _block_summaries(found.parsed)
     for file in files:
         settled, fault = _verdict(blocks[file.uri])
-        if settled and not fault and file.uri in with_hidden_tag:
-            fault = "an end tag after the end of the document"
-        if fault and blocks[file.uri] and blocks[file.uri][0].prefixes and file.uri not in prefixes:
-            found.prefixes[file.uri] = bytes(blocks[file.uri][0].prefixes)
-        elif settled and fault:
+        found.text_bytes[file] = sum(block.text_bytes for block in blocks[file.uri])
+        if settled and fault:
             found.faults[file] = fault
         elif settled:
             found.shifts[file] = _shifts(blocks[file.uri])
     return found
 
 
-def _parse_whole(spark: SparkSession, files: Sequence[FeedFile], shape: Field, path: str) -> _Pass:
-    pieces = _read_pieces(spark, files, _SECOND_SEPARATOR)
-    in_order = pieces.repartition(len(files), "uri").sortWithinPartitions("uri", "block", "position")
-    parser = partial(xml_pieces.parse_files, separator=_SECOND_SEPARATOR)
-    found = _Pass(_parse(in_order, parser, shape, path), {}, {}, {})
-    verdicts = dict(found.parsed.where("closes").select("uri", "fault").collect())
-    for file in files:
-        if fault := verdicts.get(file.uri, "the file cannot be unpacked"):
-            found.faults[file] = fault
-        else:
-            found.shifts[file] = {0: 0}
-    return found
-
-
 def _tag_provenance(found: _Pass, files: Sequence[FeedFile]) -> DataFrame:
     blocks = [
         (file.uri, block, shift, file.label, file.section_no)
@@ -201,17 +140,21 @@ def _tag_provenance(found: _Pass, files: Sequence[FeedFile]) -> DataFrame:
         found.parsed.where(~F.col("closes"))
         .join(local_frame(found.parsed.sparkSession, blocks, schema), ["uri", "block"])
         .withColumn("ordinal", F.col("position") + F.col("shift"))
-        .drop("uri", "block", "position", "shift", *xml_pieces.Outcome._fields)
+        .drop("uri", "block", "position", "shift", "text_bytes", *Outcome._fields)
     )
 
 
 class FeedScan:
-    """The result of ``scan_files``. ``sound`` lists the well-formed files; ``quarantined`` maps the rest to a fault."""
+    """The result of ``scan_files``. ``sound`` lists the well-formed files; ``quarantined`` maps the rest to a fault.
+
+    ``text_bytes`` has, for every file, the size of the text that could be unpacked.
+    """
 
     def __init__(self, files: Sequence[FeedFile], passes: Sequence[_Pass]):
         self._passes = [found for found in passes if found.shifts] or passes[:1]
         self.quarantined = {file: fault for found in passes for file, fault in found.faults.items()}
         self.sound = [file for file in files if file not in self.quarantined]
+        self.text_bytes = passes[0].text_bytes
 
     def records(self, files: Sequence[FeedFile] | None = None) -> DataFrame:
         """The records of the given sound files, or of all, valid or not.
@@ -232,44 +175,15 @@ def scan_files(spark: SparkSession, files: Iterable[FeedFile], fields: Iterable[
     """
     files, shape = list(dict.fromkeys(files)), record_shape(fields)
     with scratch_folder(spark, "scan") as work:
-        passes = [first := _parse_in_pieces(spark, files, shape, f"{work}/pieces", {})]
-        if prefixed := [file for file in files if file.uri in first.prefixes]:
-            passes.append(_parse_in_pieces(spark, prefixed, shape, f"{work}/prefixed", first.prefixes))
-        decided = {file for found in passes for file in (*found.shifts, *found.faults)}
-        if undecided := [file for file in files if file not in decided]:
-            passes.append(_parse_whole(spark, undecided, shape, f"{work}/whole"))
+        passes = [first := _judge(files, _parsed(spark, files, shape), f"{work}/first")]
+        if undecided := [file for file in files if file not in first.shifts and file not in first.faults]:
+            passes.append(_judge(undecided, read_records(spark, in_groups(undecided, 0), shape), f"{work}/second"))
         scan = FeedScan(files, passes)
         for file, fault in scan.quarantined.items():
             log.warning("quarantined %s (%d bytes): %s", file.path, file.size, fault)
         yield scan
 
 
-def _has_byte_order_mark(system: Files, file: FeedFile) -> bool:
-    head = system.read(file.path, 1 << 16)
-    try:
-        return (gzip.open(io.BytesIO(head)).read1(len(BOM_UTF8)) if file.is_packed else head).startswith(BOM_UTF8)
-    except (OSError, EOFError, zlib.error):
-        return False
-
-
-def text_sizes(spark: SparkSession, files: Sequence[FeedFile]) -> DataFrame:
-    """(uri, text_bytes): how much text each file unpacks to. Files without any have no row.
-
-    A cut hides a separator at the very end of a file. No file ends with two different ones, so of two cuts the
-    longer is right. Both hide a byte order mark, so that is looked for in the first bytes of each file.
-    """
-    system = Files(spark)
-    has_mark = F.col("uri").isin([file.uri for file in files if _has_byte_order_mark(system, file)])
-    sizes = [
-        _read_pieces(spark, files, separator)
-        .groupBy("uri")
-        .agg((F.sum(F.length("piece") + len(separator)) - len(separator)).alias("text_bytes"))
-        for separator in (xml_pieces.RECORD_END, _SECOND_SEPARATOR)
-    ]
-    total = F.max("text_bytes") + F.when(has_mark, len(BOM_UTF8)).otherwise(0)
-    return union_all(sizes).groupBy("uri").agg(total.alias("text_bytes"))
-
-
 def scan_citations(spark: SparkSession, feed_dir: str) -> DataFrame:
     """An inventory of the records, valid or not, in a feed's sound XML files, and where each one stands."""
     files = [file for file in list_feed(spark, feed_dir) if file.name.endswith((".xml", ".xml.gz"))]

@@ -1,21 +1,21 @@
-"""The part of the XML file scan that runs inside tasks: parse the pieces into which Spark has cut the files.
-
-Both functions take batches of (uri, block, position, piece) and give ``OUTCOME_SCHEMA`` plus the record fields.
-"""
+"""The part of the XML file scan that runs inside tasks: unpack a file, and parse it whole or cut it into pieces."""
 
 from __future__ import annotations
 
+import gzip
 import re
 import sys
-from collections.abc import Iterable, Iterator, Mapping
-from itertools import groupby, islice
-from operator import itemgetter
-from typing import NamedTuple
-from xml.etree.ElementTree import ParseError, XMLParser, XMLPullParser
+import zlib
+from collections.abc import Iterable, Iterator
+from itertools import islice
+from typing import BinaryIO, NamedTuple
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser
 from xml.parsers.expat import ErrorString
 
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from citeflow.functions.record import RECORD_ELEMENT, SET_ELEMENT
 from citeflow.functions.xml import SLICE_ROWS, Field, in_slices, to_columns
@@ -25,6 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SET_START, SET_END = f"<{SET_ELEMENT}".encode(), f"</{SET_ELEMENT}".encode()
 RECORD_END = f"</{RECORD_ELEMENT}>".encode()
 
+READ_BYTES = 1 << 14
+
 # Things in a prolog that change the meaning of later records: declarations, a default namespace, another encoding.
 _FAR_REACHING = re.compile(rb"""\[|xmlns(?!:)|encoding\s*=\s*["'](?!utf-8["'])""", re.IGNORECASE)
 _PREFIX_DECLARATION = re.compile(rb"""\sxmlns:[\w.-]+\s*=\s*(?:"[^"]*"|'[^']*')""")
@@ -32,34 +34,117 @@ _PREFIX_DECLARATION = re.compile(rb"""\sxmlns:[\w.-]+\s*=\s*(?:"[^"]*"|'[^']*')"
 # Besides ParseError, the parser raises these for an encoding that it does not know or support.
 _UNREADABLE = (ParseError, LookupError, ValueError)
 
+# What a damaged archive raises. Any other error, such as a lost connection, fails the task, which is then tried again.
+_DAMAGED = (gzip.BadGzipFile, EOFError, zlib.error)
+
+_SPARK_TYPES = {str: T.StringType(), int: T.LongType(), bool: T.BooleanType(), bytes: T.BinaryType()}
+
+
+def _columns(**kinds: type) -> list[T.StructField]:
+    return [T.StructField(name, _SPARK_TYPES[kind]) for name, kind in kinds.items()]
+
+
+# (block, position) orders the rows of a file, and their text_bytes add up to its text.
+_PLACE = _columns(uri=str, block=int, position=int, text_bytes=int)
+_OUTCOME = _columns(opens=bool, closes=bool, fault=str, certain=bool, decides=bool)
+PIECE_SCHEMA = T.StructType(_PLACE + _columns(piece=bytes, prefixes=bytes, damage=str))
+
 
 class Outcome(NamedTuple):
-    """What a piece says about its file. ``certain`` faults are faults in any context that regular pieces make.
+    """What a row says about its file. ``certain`` faults are faults in any context that regular pieces make.
 
-    ``prefixes`` are the namespace declarations of the root, if the piece has its start tag.
+    A row ``decides`` if its fault, or the lack of one, holds for the whole file.
     """
 
     opens: bool = False
     closes: bool = False
     fault: str | None = None
     certain: bool = False
-    prefixes: bytes = b""
+    decides: bool = False
+
+
+def parsed_schema(shape: Field) -> T.StructType:
+    return T.StructType([*_PLACE, *_OUTCOME, *shape.data_type])
 
 
-OUTCOME_SCHEMA = (
-    "uri string, block long, position long, opens boolean, closes boolean, fault string, certain boolean,"
-    " prefixes binary"
-)
+class Text:
+    """The text of an open file, in chunks. Once they end, ``size`` and any ``damage`` to the archive are known."""
+
+    def __init__(self, stream: BinaryIO, is_packed: bool):
+        self.size, self.damage = 0, None
+        self._read = gzip.GzipFile(fileobj=stream, mode="rb").read1 if is_packed else stream.read
+
+    def __iter__(self) -> Iterator[bytes]:
+        try:
+            while not self.damage and (chunk := self._read(READ_BYTES)):
+                self.size += len(chunk)
+                yield chunk
+        except _DAMAGED as error:
+            self.damage = f"the file cannot be unpacked: {error}"
+
+
+def _finished_records(parent: Element) -> Iterator[Element]:
+    """Take the complete records out of a tree that is still growing. Only a last child can be open."""
+    while len(parent) and parent.tag != RECORD_ELEMENT:
+        for child in parent[:-1]:
+            yield from child.iter(RECORD_ELEMENT)
+        del parent[:-1]
+        parent = parent[0]
+
+
+def parse_file(uri: str, text: Text, shape: Field) -> Iterator[tuple[tuple, tuple | None]]:
+    """Stream a whole file through one parser, holding few records at a time. The last row is the verdict."""
+    builder = TreeBuilder()
+    holder, parser = builder.start("", {}), XMLParser(target=builder)
+
+    def records() -> Iterator[Element]:
+        for chunk in text:
+            parser.feed(chunk)
+            yield from _finished_records(holder)
+        parser.close()
+        yield from holder.iter(RECORD_ELEMENT)
+
+    position, fault, regular = 0, None, Outcome()
+    try:
+        for record in records():
+            yield (uri, 0, position, 0, *regular), shape.read(record)
+            position += 1
+    except _UNREADABLE as error:
+        fault = str(error) if text.size else "the file is empty"
+        # The rest still counts for the size of the text.
+        all(text)
+    yield (uri, 0, position, text.size, *Outcome(closes=True, fault=text.damage or fault, decides=True)), None
+
+
+def cut(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """Cut a text after every record's end tag. The last piece is its tail, which may be empty."""
+    held = bytearray()
+    for chunk in chunks:
+        searched = max(len(held) - len(RECORD_END), 0)
+        held += chunk
+        while (found := held.find(RECORD_END, searched)) >= 0:
+            yield bytes(held[: found + len(RECORD_END)])
+            del held[: found + len(RECORD_END)]
+            searched = 0
+    yield bytes(held)
+
+
+def _prolog(piece: bytes) -> bytes:
+    """A piece up to the end of the root's start tag, if it has one."""
+    root_at = piece.rfind(SET_START)
+    return piece[: piece.find(b">", root_at)] if root_at >= 0 else b""
+
+
+def root_prefixes(piece: bytes) -> list[bytes]:
+    """The namespace prefixes that the root declares, if a piece has its start tag."""
+    return _PREFIX_DECLARATION.findall(_prolog(piece).rpartition(SET_START)[2])
 
 
 def _parse_piece(piece: bytes, prefixes: bytes, shape: Field) -> tuple[Outcome, tuple | None]:
     """Parse one piece as if the pieces before it had left nothing open but the root, which declares ``prefixes``."""
-    root_at = piece.rfind(SET_START)
-    opens, closes = root_at >= 0, SET_END in piece
+    prolog, opens, closes = _prolog(piece), SET_START in piece, SET_END in piece
     unusual = Outcome(opens, closes, "unusual layout"), None
-    prolog = piece[: piece.find(b">", root_at)] if opens else b""
-    declared = _PREFIX_DECLARATION.findall(prolog, root_at)
-    if _FAR_REACHING.search(prolog) or prolog.count(b"xmlns") != len(declared):
+    if opens and (_FAR_REACHING.search(prolog) or prolog.count(b"xmlns") != len(root_prefixes(piece))):
         return unusual
     parser = XMLParser()
     try:
@@ -69,72 +154,32 @@ def _parse_piece(piece: bytes, prefixes: bytes, shape: Field) -> tuple[Outcome,
     except _UNREADABLE:
         return unusual
     try:
-        parser.feed(b"" if closes else RECORD_END + SET_END + b">")
+        parser.feed(b"" if closes else SET_END + b">")
         records = list(parser.close().iter(RECORD_ELEMENT))
     except ParseError:
         return unusual
     if len(records) != (0 if closes else 1):
         return unusual
-    return Outcome(opens, closes, prefixes=b"".join(declared)), shape.read(records[0]) if records else None
+    return Outcome(opens, closes), shape.read(records[0]) if records else None
 
 
-def _parse_file(pieces: Iterable[bytes], separator: bytes, shape: Field) -> Iterator[tuple[Outcome, tuple | None]]:
-    """Stream a whole file through one parser, holding one record at a time. The last outcome is the verdict."""
-    parser = XMLPullParser(["start", "end"])
-
-    def events() -> Iterator[tuple]:
-        for number, piece in enumerate(pieces):
-            parser.feed(separator + piece if number else piece)
-            yield from parser.read_events()
-        parser.close()
-        yield from parser.read_events()
-
-    root = None
-    try:
-        for event, element in events():
-            root = element if root is None else root
-            if event == "end" and element.tag == RECORD_ELEMENT:
-                yield Outcome(), shape.read(element)
-                del root[:]
-    except _UNREADABLE as error:
-        yield Outcome(closes=True, fault=str(error), certain=True), None
-    else:
-        yield Outcome(closes=True), None
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in in_slices(batches):
-        yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
-
-
-def _batches(rows: Iterator[tuple[tuple, tuple | None]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def to_batches(rows: Iterator[tuple[tuple, tuple | None]], schema: T.StructType) -> Iterator[pa.RecordBatch]:
+    """Make batches of rows that come in two parts, of which the second may be missing."""
+    fields = to_arrow_schema(schema)
     while chunk := list(islice(rows, SLICE_ROWS)):
-        outcomes, records = zip(*chunk, strict=True)
-        fields, width = list(schema), len(outcomes[0])
-        yield pa.record_batch(to_columns(outcomes, fields[:width]) + to_columns(records, fields[width:]), schema=schema)
-
-
-def parse_pieces(
-    batches: Iterator[pa.RecordBatch], shape: Field, schema: pa.Schema, prefixes: Mapping[str, bytes]
-) -> Iterator[pa.RecordBatch]:
-    """One row per piece of files that were cut at ``RECORD_END``, in any order. ``prefixes`` are by file."""
-
-    def parsed() -> Iterator[tuple]:
-        for *place, piece in _rows(batches):
-            outcome, record = _parse_piece(piece, prefixes.get(place[0], b""), shape)
-            yield (*place, *outcome), record
-
-    return _batches(parsed(), schema)
+        firsts, seconds = zip(*chunk, strict=True)
+        columns, width = list(fields), len(firsts[0])
+        yield pa.record_batch(to_columns(firsts, columns[:width]) + to_columns(seconds, columns[width:]), schema=fields)
 
 
-def parse_files(
-    batches: Iterator[pa.RecordBatch], shape: Field, schema: pa.Schema, separator: bytes
-) -> Iterator[pa.RecordBatch]:
-    """One row per record and a closing row per file. The pieces of a file must come together and in order."""
+def parse_pieces(batches: Iterator[pa.RecordBatch], shape: Field) -> Iterator[pa.RecordBatch]:
+    """One parsed row for each row of ``PIECE_SCHEMA``, in any order."""
 
     def parsed() -> Iterator[tuple]:
-        for uri, rows in groupby(_rows(batches), key=itemgetter(0)):
-            for position, (outcome, record) in enumerate(_parse_file(map(itemgetter(-1), rows), separator, shape)):
-                yield (uri, 0, position, *outcome), record
+        for batch in in_slices(batches):
+            for *place, piece, prefixes, damage in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                broken = damage and (Outcome(closes=True, fault=damage, decides=True), None)
+                outcome, record = broken or _parse_piece(piece, prefixes, shape)
+                yield (*place, *outcome), record
 
-    return _batches(parsed(), schema)
+    return to_batches(parsed(), parsed_schema(shape))

@@ -5,11 +5,12 @@ The files are made up for the tests, and many are corrupted on purpose.
 
 import gzip
 import random
+from collections import Counter
 
 import pytest
 
 from citeflow.plans.quarantine import quarantine_files
-from citeflow.sources import xml_files
+from citeflow.sources import xml_files, xml_source
 from citeflow.sources.feed import describe_files, list_feed
 from citeflow.sources.manifest import missing_sections
 from citeflow.sources.xml_files import FeedScan, scan_citations, scan_files
@@ -78,7 +79,16 @@ def titles_by_file(scan: FeedScan) -> dict[str, list]:
     return titles
 
 
-def test_sound_files_are_read_and_all_others_quarantined(spark, tmp_path):
+@pytest.fixture(params=["whole", "in pieces", "through Hadoop"])
+def any_way(request, monkeypatch):
+    """Have files read as ordinary ones are, as very large ones are, or as on a store that Arrow cannot open."""
+    if request.param == "in pieces":
+        monkeypatch.setattr(xml_files, "MAX_TASK_BYTES", 140)
+    if request.param == "through Hadoop":
+        monkeypatch.setattr(xml_files, "is_reachable", lambda _uri: False)
+
+
+def test_sound_files_are_read_and_all_others_quarantined(spark, tmp_path, any_way):
     contents = {**{name: content for name, (content, _) in SOUND.items()}, **MALFORMED, **UNPACKABLE}
     files = describe_files(spark, [land(tmp_path, f"{name}.xml.gz", content) for name, content in contents.items()])
     with scan_files(spark, files, ["article_title"]) as scan:
@@ -86,7 +96,7 @@ def test_sound_files_are_read_and_all_others_quarantined(spark, tmp_path):
         assert all(scan.quarantined.values())
 
 
-def test_the_quarantine_report_has_exact_text_sizes(spark, tmp_path):
+def test_the_quarantine_report_has_exact_text_sizes(spark, tmp_path, any_way):
     for name, content in {"sound": document(A), **MALFORMED, "zero_bytes": b""}.items():
         land(tmp_path, f"baseline/{name}.gz", content)
     report = quarantine_files(spark, list_feed(spark, str(tmp_path)), f"{tmp_path}/report")
@@ -94,7 +104,36 @@ def test_the_quarantine_report_has_exact_text_sizes(spark, tmp_path):
     assert_rows(report.drop("error"), expected)
 
 
-def test_random_damage_gets_the_verdict_of_a_whole_document_parser(spark, tmp_path, monkeypatch):
+def test_every_file_is_opened_and_unpacked_once(spark, tmp_path, monkeypatch):
+    many = document(*(record(n, f"<m:i>{n**9:x}</m:i>") for n in range(900)))
+    large = {"large": many.replace(ROOT, '<PubmedArticleSet xmlns:m="urn:m">'), "large_and_bad": many}
+    contents = {**{name: content for name, (content, _) in SOUND.items()}, **MALFORMED, **UNPACKABLE, **large}
+    files = describe_files(spark, [land(tmp_path, f"é %41/{name}.gz", content) for name, content in contents.items()])
+    open_text, reads = xml_source._open_text, tmp_path / "reads"
+
+    def counted(uri: str, *start: int):
+        with reads.open("a") as log:
+            log.write(f"{uri}\n")
+        return open_text(uri, *start)
+
+    monkeypatch.setattr(xml_source, "_open_text", counted)
+    monkeypatch.setattr(xml_files, "MAX_TASK_BYTES", 5_000)
+    report = quarantine_files(spark.newSession(), files, f"{tmp_path}/report")
+    assert report.count() == len(MALFORMED) + len(UNPACKABLE) + 1
+    assert Counter(reads.read_text().splitlines()) == Counter(file.uri for file in files)
+
+
+def test_splits_share_out_the_pieces_of_a_plain_file_wherever_they_meet(tmp_path):
+    text, uri = document(A, B).encode(), (tmp_path / "plain.xml").as_uri()
+    for content in (text, text.rpartition(b"\n</")[0]):
+        land(tmp_path, "plain.xml", content)
+        for bound in range(1, len(content)):
+            splits = [xml_source.Split(uri, 0, bound), xml_source.Split(uri, bound)]
+            pieces = [piece for split in splits for _, (piece, *_) in xml_source._pieces(split)]
+            assert len(pieces) == 3 and b"".join(pieces) == content
+
+
+def test_random_damage_gets_the_verdict_of_a_whole_document_parser(spark, tmp_path, monkeypatch, any_way):
     monkeypatch.setattr(xml_files, "MIN_TASK_BYTES", 500)
     chance = random.Random(5)
     scraps = ["<!--", "-->", "<![CDATA[", "]]>", "<X>", "</X>", "&", ROOT, EPILOG, "<PubmedArticle/>", "text", A, A, B]
