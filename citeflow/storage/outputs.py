@@ -8,12 +8,9 @@ from pyspark.sql.types import StructType
 
 from citeflow.functions.text import or_empty, or_null, strip
 from citeflow.session import local_frame
-from citeflow.storage.commits import CommitLog
+from citeflow.storage.commits import CommitLog, ConcurrentWriteError
 from citeflow.storage.files import Files, unique_name
 
-# This many folders of appended batches, with equally many batches in each, are rewritten as one.
-FOLDED_RUNS = 8
-
 
 def current_path(spark: SparkSession, folder: str) -> str:
     """Where the files of the last complete run lie, for tools that read them without this library."""
@@ -42,40 +39,41 @@ def read_table(spark: SparkSession, folder: str) -> DataFrame:
     return reader.load(f"{folder}/{entry['run']}", entry.get("format", "parquet"))
 
 
-def _runs(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The folders of an appended table, oldest first, and the number of batches in each."""
-    return (CommitLog(spark, folder).latest() or {}).get("runs", {})
+def _committed(spark: SparkSession, folder: str) -> tuple[list[str], int | None]:
+    """The folders of an appended table, and its last batch."""
+    entry = CommitLog(spark, folder).latest() or {}
+    return list(entry.get("runs", [])), entry.get("batch_id")
 
 
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Add the rows of a stream's batch exactly once: a batch that comes again after a stop is skipped.
-
-    Earlier batches are folded in like the carries of a counter, in the order of the first column. So the folders to
-    read, and the times that a row is rewritten, grow only with the logarithm of the number of batches.
-    """
-    spark, run = rows.sparkSession, unique_name()
-    log = CommitLog(spark, folder)
-    if (log.latest() or {}).get("batch_id") == batch_id:
-        return
-    runs, n_batches, folded = _runs(spark, folder), 1, []
-    while len(peers := [name for name, size in runs.items() if size == n_batches]) >= FOLDED_RUNS - 1:
-        n_batches += sum(map(runs.pop, peers))
-        folded += [f"{folder}/{name}" for name in peers]
-    if folded:
-        rows = rows.union(spark.read.schema(rows.schema).parquet(*folded)).orderBy(rows.columns[0])
-    rows.write.parquet(f"{folder}/{run}")
-    log.append({"runs": {**runs, run: n_batches}, "batch_id": batch_id})
+    """Write the rows of a stream's batch once, to a folder of their own. A batch that comes again is skipped."""
+    runs, last_batch = _committed(rows.sparkSession, folder)
+    if last_batch != batch_id:
+        run = f"batch-{batch_id}-{unique_name()}"
+        rows.write.parquet(f"{folder}/{run}")
+        CommitLog(rows.sparkSession, folder).append({"runs": [*runs, run], "batch_id": batch_id})
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All rows that ``append_batch`` has added to ``folder``."""
-    paths = [f"{folder}/{run}" for run in _runs(spark, folder)]
+    paths = [f"{folder}/{run}" for run in _committed(spark, folder)[0]]
     return spark.read.schema(schema).parquet(*paths) if paths else local_frame(spark, [], schema)
 
 
+def compact_batches(spark: SparkSession, folder: str) -> None:
+    """Rewrite an appended table as one folder in the order of its first column. Run it while its stream is stopped."""
+    runs, last_batch = _committed(spark, folder)
+    if len(runs) > 1:
+        rows, whole = spark.read.parquet(*(f"{folder}/{run}" for run in runs)), f"until-{last_batch}-{unique_name()}"
+        rows.orderBy(rows.columns[0]).write.parquet(f"{folder}/{whole}")
+        if _committed(spark, folder)[0] != runs:
+            raise ConcurrentWriteError(f"{folder} has meanwhile been changed")
+        CommitLog(spark, folder).append({"runs": [whole], "batch_id": last_batch})
+
+
 def unused_batches(spark: SparkSession, folder: str) -> list[str]:
-    """The folders of an appended table that were folded away or never committed, as is one that is being written."""
-    return Files(spark).other_folders(folder, _runs(spark, folder))
+    """The folders of an appended table that were compacted away or never committed, as is one being written."""
+    return Files(spark).other_folders(folder, _committed(spark, folder)[0])
 
 
 def replace_version_list(versions: DataFrame, folder: str) -> DataFrame:

@@ -130,11 +130,10 @@ def test_a_loop_keeps_only_its_last_two_folders(spark):
     assert not any(map(Files(spark).exists, made))
 
 
-def test_appended_batches_are_folded_and_count_once_whatever_stops(spark, tmp_path, monkeypatch):
+def test_appended_batches_count_once_whatever_stops_or_compacts_them(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
-    monkeypatch.setattr(outputs, "FOLDED_RUNS", 2)
     folder, schema = str(tmp_path), "id bigint"
     for batch_id in range(7):
         batch = local_frame(spark, [(batch_id,), (None,)], schema)
@@ -143,7 +142,9 @@ def test_appended_batches_are_folded_and_count_once_whatever_stops(spark, tmp_pa
             outputs.append_batch(batch, folder, batch_id)
         for _ in range(2):
             outputs.append_batch(batch, folder, batch_id)
+            if batch_id == 4:
+                outputs.compact_batches(spark, folder)
         table = outputs.read_batches(spark, folder, schema)
         assert_rows(table, [(value,) for n in range(batch_id + 1) for value in (n, None)])
-        assert len({file.rpartition("/")[0] for file in table.inputFiles()}) == (batch_id + 1).bit_count()
-    assert len(outputs.unused_batches(spark, folder)) == 2 * 7 - 3
+        assert len({file.rpartition("/")[0] for file in table.inputFiles()}) == batch_id % 4 + 1
+    assert len(outputs.unused_batches(spark, folder)) == 7 + 5
