@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citeflow.functions.identifiers import is_trial_id
 from citeflow.functions.text import is_filled, or_empty
-from citeflow.operators.versions import current_rows, first_lines, version_list
+from citeflow.operators.versions import first_lines, join_versions, resolve_versions
 from citeflow.schemas import VERSION_KEY, Staged
 from citeflow.session import full_width
 
@@ -42,11 +42,11 @@ class Corpus:
     @classmethod
     def resolve(cls, staged: Staged, deleted: DataFrame | None) -> Corpus:
         """The newest version of every pmid that is not in ``deleted``."""
-        return cls(staged, version_list(staged("ids"), deleted))
+        return cls(staged, resolve_versions(staged, deleted))
 
     def current(self, table: str) -> DataFrame:
         """The current rows of a staged table, repeats included."""
-        return current_rows(self.staged(table), self.versions)
+        return join_versions(self.staged, table, self.versions, "left_semi")
 
     def citations(self, **values: Column) -> DataFrame:
         """One row per citation: the version list's columns, and ``values`` from its first current info row."""

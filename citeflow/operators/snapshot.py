@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from citeflow.functions.identifiers import parse_year
 from citeflow.functions.text import is_filled, or_empty, or_null
 from citeflow.operators.corpus import Corpus
-from citeflow.operators.skew import skew_join
-from citeflow.operators.versions import first_lines
+from citeflow.operators.versions import first_lines, join_versions
 from citeflow.schemas import ID_SLOTS, STAGED_FIELDS, VERSION_KEY
 
 
@@ -37,9 +36,10 @@ def unpivot_ids(ids: DataFrame) -> DataFrame:
     return ids.select(*VERSION_KEY, F.explode(values).alias("alt")).where(is_filled("alt"))
 
 
-def enrich_mesh(mesh: DataFrame, versions: DataFrame) -> DataFrame:
+def enrich_mesh(corpus: Corpus) -> DataFrame:
     """Keep the current heading rows and give each the archive number of its citation, in one join."""
-    return skew_join(mesh, versions, VERSION_KEY).select(*VERSION_KEY, "pmcid", *apply_schema("mesh"))
+    rows = join_versions(corpus.staged, "mesh", corpus.versions, "inner")
+    return rows.select(*VERSION_KEY, "pmcid", *apply_schema("mesh"))
 
 
 def typed_rows(corpus: Corpus, table: str) -> DataFrame:
@@ -51,7 +51,7 @@ def typed_rows(corpus: Corpus, table: str) -> DataFrame:
 VERSIONED_ROWS = {
     "info": lambda corpus: typed_rows(corpus, "info"),
     "acc": lambda corpus: typed_rows(corpus, "accessions"),
-    "mesh": lambda corpus: enrich_mesh(corpus.staged("mesh"), corpus.versions),
+    "mesh": enrich_mesh,
     "ids": lambda corpus: unpivot_ids(corpus.current("ids")),
     "type": lambda corpus: typed_rows(corpus, "types"),
 }

@@ -6,6 +6,8 @@ filtered by it; taking the newest rows of a child table would revive headings or
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,45 @@ def current_rows(rows: DataFrame, versions: DataFrame) -> DataFrame:
     return skew_join(rows, versions, VERSION_KEY, "left_semi")
 
 
+class BucketedHistory(NamedTuple):
+    """Staged tables that lie mostly in buckets by pmid. Like any staged history, it gives a whole table by name.
+
+    All rows of one version are either in the buckets or loose.
+    """
+
+    in_buckets: Staged
+    loose: Staged
+
+    def __call__(self, table: str) -> DataFrame:
+        return self.in_buckets(table).unionByName(self.loose(table))
+
+
+def resolve_versions(staged: Staged, deleted: DataFrame | None) -> DataFrame:
+    """The ``version_list`` of a staged history. That of its buckets is found without a shuffle."""
+    if not isinstance(staged, BucketedHistory):
+        return version_list(staged("ids"), deleted)
+    in_buckets, loose = (
+        version_list(part("ids"), deleted).select("pmid", F.struct("section_no", "pmcid").alias(name))
+        for name, part in staged._asdict().items()
+    )
+    both = in_buckets.join(loose, "pmid", "full")
+    return both.withColumn("newest", F.greatest(*staged._fields)).select("pmid", "newest.*")
+
+
+def join_versions(staged: Staged, table: str, versions: DataFrame, how: str) -> DataFrame:
+    """An inner or a semi join of a staged table with a version list, in which rows in buckets stay where they are.
+
+    Any join key besides the pmid would make Spark shuffle a bucket, so the section is compared as a range. Only the
+    bucket's versions are hashed, and its rows are not even sorted. A hot pmid is loose, and its join can be split.
+    """
+    if not isinstance(staged, BucketedHistory):
+        return skew_join(staged(table), versions, VERSION_KEY, how)
+    names = {"pmid": "version_pmid", "section_no": "version_section"}
+    is_version = F.expr("pmid = version_pmid AND section_no BETWEEN version_section AND version_section")
+    in_place = staged.in_buckets(table).join(versions.withColumnsRenamed(names).hint("shuffle_hash"), is_version, how)
+    return in_place.drop(*names.values()).unionByName(skew_join(staged.loose(table), versions, VERSION_KEY, how))
+
+
 def first_lines(rows: DataFrame, **values: Column) -> DataFrame:
     """One row per version, with ``values`` as they are on its first line.
 

@@ -49,8 +49,15 @@ class Files:
 
     def _entry(self, status) -> Entry:
         path = status.getPath().toString()
-        uri = self._path(path).toUri().toString()
-        return Entry(path, uri, status.getLen(), status.isDirectory(), status.getModificationTime())
+        return Entry(path, self.uri(path), status.getLen(), status.isDirectory(), status.getModificationTime())
+
+    def qualify(self, path: str) -> str:
+        """A path with its scheme and from the root."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
+
+    def uri(self, qualified: str) -> str:
+        return self._path(qualified).toUri().toString()
 
     def exists(self, path: str) -> bool:
         system, located = self._locate(path)

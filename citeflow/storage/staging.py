@@ -5,17 +5,29 @@ from __future__ import annotations
 import gzip
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeflow.operators.skew import skew_join
+from citeflow.operators.versions import BucketedHistory
 from citeflow.schemas import ORDINAL_BITS, STAGED_FIELDS, Staged, staged_columns, staged_schema
 from citeflow.session import concurrently, full_width, local_frame, union_all
 from citeflow.sources import section_files
 from citeflow.sources.feed import FeedFile
+from citeflow.storage.buckets import read_buckets, write_buckets
 from citeflow.storage.commits import CommitLog, ConcurrentWriteError
+from citeflow.storage.direct import concatenate, is_reachable
 from citeflow.storage.files import Files, unique_name
+from citeflow.storage.scratch import materialize_measured
+
+# A bucket is read by one task, so a pmid with more rows than this in one load stays out of the buckets.
+HOT_PMID_ROWS = 100_000
+
+# One task packs the lines of this many records of a text section.
+MEMBER_RECORDS = 10_000
 
 
 class Staging(Protocol):
@@ -30,18 +42,34 @@ class Staging(Protocol):
     def read(self, table: str) -> DataFrame:
         """The rows of one table over all finished sections."""
 
+    def history(self) -> Staged:
+        """All tables by name, in the form that is cheapest to resolve versions on."""
+
     def append(self, staged: Staged, sources: Sequence[FeedFile]) -> None:
         """Add the sections of ``sources``. Each becomes visible only once all six of its tables are complete."""
 
 
 class ParquetStaging:
-    """Staging as ``<table>/load=<id>/section_no=<n>/*.parquet``. A load counts once the log names it."""
+    """Staging as ``<table>/load=<id>/section_no=<n>/*.parquet``. A load counts once the log names it.
+
+    With ``buckets``, this and all later loads go to ``buckets/<table>/load=<id>`` in that many buckets by pmid instead.
+    A load is then shuffled once, when it is staged, and a rebuild joins the history where it lies. The number cannot
+    change afterwards, so choose it for about a gigabyte of the largest table in each bucket.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         self.spark = spark
         self.folder = folder
+        self._buckets = buckets
         self._log = CommitLog(spark, folder)
 
+    def buckets(self) -> int | None:
+        """The number of buckets, if there are any."""
+        stored = next((entry["buckets"] for entry in self._log.entries() if "buckets" in entry), self._buckets)
+        if self._buckets not in (None, stored):
+            raise ValueError(f"{self.folder} has {stored} buckets; compact it into a new folder to change that")
+        return stored
+
     def sources(self) -> dict[int, str | None]:
         """The finished sections, each with the file it was extracted from, where that is known."""
         return {section: file for entry in self._log.entries() for section, file in entry["sections"]}
@@ -50,7 +78,20 @@ class ParquetStaging:
         return set(self.sources())
 
     def read(self, table: str) -> DataFrame:
-        entries, schema = self._log.entries(), staged_schema(table)
+        return self.history()(table)
+
+    def history(self) -> Staged:
+        """The loads that are finished at this moment."""
+        entries = self._log.entries()
+        loose, bucketed = partial(self._loose, entries), [entry for entry in entries if "buckets" in entry]
+        return BucketedHistory(partial(self._in_buckets, bucketed), loose) if bucketed else loose
+
+    def _in_buckets(self, entries: list[dict], table: str) -> DataFrame:
+        folder, loads = f"{self.folder}/buckets/{table}", [entry["bucketed"] for entry in entries]
+        return read_buckets(self.spark, folder, loads, staged_schema(table), entries[0]["buckets"])
+
+    def _loose(self, entries: list[dict], table: str) -> DataFrame:
+        schema = staged_schema(table)
         adopted = [entry["adopted"][table] for entry in entries if table in entry.get("adopted", ())]
         parts = [self.spark.read.schema(schema).parquet(path) for path in adopted]
         if loads := [self._path(table, entry["load"]) for entry in entries if "load" in entry]:
@@ -62,12 +103,34 @@ class ParquetStaging:
         self.load(staged, {file.section_no: file.label for file in sources})
 
     def load(self, staged: Staged, sections: Mapping[int, str | None]) -> None:
-        """Write the six tables by section, then commit them together."""
-        load = unique_name()
-        concurrently(self.spark, lambda table: self._write(table, staged(table), load), STAGED_FIELDS)
+        """Write the six tables, then commit them together."""
+        load, entry, loose = unique_name(), {"sections": sorted(sections.items())}, staged
+        if buckets := self.buckets():
+            loose = self._write_buckets(staged, load, buckets)
+            entry |= {"bucketed": load, "buckets": buckets}
+        if loose:
+            concurrently(self.spark, lambda table: self._write(table, loose(table), load), STAGED_FIELDS)
+            entry["load"] = load
         if taken := self.sections() & set(sections):
             raise ConcurrentWriteError(f"sections {sorted(taken)} have meanwhile been staged in {self.folder}")
-        self._log.append({"load": load, "sections": sorted(sections.items())})
+        self._log.append(entry)
+
+    def _write_buckets(self, staged: Staged, load: str, buckets: int) -> Staged | None:
+        """Gives the rows of the hot pmids, if there are any."""
+        counts = union_all(staged(table).select("pmid") for table in STAGED_FIELDS).groupBy("pmid").count()
+        # Rows without a pmid share a bucket too, and as a struct a null matches itself.
+        key = F.struct("pmid").alias("key")
+        hot, found = materialize_measured(counts.where(F.col("count") > HOT_PMID_ROWS).select(key), n=F.count("*"))
+
+        def rows(table: str, how: str) -> DataFrame:
+            chosen = skew_join(staged(table).select("*", key), hot, "key", how) if found["n"] else staged(table)
+            return chosen.select(*staged_columns(table))
+
+        def write(table: str) -> None:
+            write_buckets(rows(table, "left_anti"), f"{self.folder}/buckets/{table}", load, buckets)
+
+        concurrently(self.spark, write, STAGED_FIELDS)
+        return partial(rows, how="left_semi") if found["n"] else None
 
     def adopt(self, paths: Mapping[str, str]) -> None:
         """Take over existing Parquet tables where they lie. The sections in their ids table count as finished."""
@@ -77,9 +140,9 @@ class ParquetStaging:
 
     def unused_folders(self) -> list[str]:
         """The folders of loads that were never committed. A load that is running is among them."""
-        committed = {f"load={entry['load']}" for entry in self._log.entries() if "load" in entry}
-        files = Files(self.spark)
-        return [path for table in STAGED_FIELDS for path in files.other_folders(f"{self.folder}/{table}", committed)]
+        committed = {f"load={entry.get(kind)}" for entry in self._log.entries() for kind in ("load", "bucketed")}
+        folders = [f"{self.folder}/{kind}{table}" for kind in ("", "buckets/") for table in STAGED_FIELDS]
+        return [path for folder in folders for path in Files(self.spark).other_folders(folder, committed)]
 
     def _path(self, table: str, load: str) -> str:
         return f"{self.folder}/{table}/load={load}"
@@ -92,8 +155,9 @@ class TextStaging:
     """Staging as one folder per section, named by its digits, with six gzip files of lines in record order.
 
     A section is put together under a hidden name and renamed into place, so this needs a file system that renames
-    folders atomically. The layout never depends on a section's size. A caller whose sections are too large for one
-    task each can give ``part_records``; every table is then a folder of ordered parts of that many records.
+    folders atomically. The layout never depends on a section's size: many tasks pack a large table, and their gzip
+    members are strung together into its one file. A caller whose sections are also too large for one task to read can
+    give ``part_records``; every table is then a folder of ordered parts of that many records.
     """
 
     def __init__(self, spark: SparkSession, folder: str, part_records: int | None = None):
@@ -115,9 +179,16 @@ class TextStaging:
     def read(self, table: str) -> DataFrame:
         return section_files.staged_table(section_files.split_lines(self.lines(table)), table)
 
+    def history(self) -> Staged:
+        return self.read
+
     def append(self, staged: Staged, sources: Sequence[FeedFile]) -> None:
         with self._files.work_folder(self.folder, ".incoming-") as work:
-            parts = self._write_parts(staged, sources, f"{work}/parts")
+            uri = self._files.describe(work).uri
+            size = self._part_records or (MEMBER_RECORDS if is_reachable(uri) else 1 << ORDINAL_BITS)
+            parts = self._write_parts(staged, sources, f"{work}/parts", size)
+            if not self._part_records:
+                parts.update(self._joined(parts, work, uri))
 
             def finish(file: FeedFile) -> None:
                 draft = f"{work}/{file.section_digits}"
@@ -127,11 +198,19 @@ class TextStaging:
 
             concurrently(self.spark, finish, sources)
 
-    def _write_parts(self, staged: Staged, sources: Sequence[FeedFile], folder: str) -> dict[tuple, dict[int, str]]:
+    def _joined(self, parts: dict[tuple, dict[int, str]], folder: str, uri: str) -> dict[tuple, dict[int, str]]:
+        """One part for each table that has several. A gzip file may be any number of members, one after another."""
+        large = {key: sorted(paths.items()) for key, paths in parts.items() if len(paths) > 1}
+        names = concatenate(self.spark, [[self._files.uri(path) for _, path in each] for each in large.values()], uri)
+        return {key: {0: f"{folder}/{name}"} for key, name in zip(large, names, strict=True)}
+
+    def _write_parts(
+        self, staged: Staged, sources: Sequence[FeedFile], folder: str, size: int
+    ) -> dict[tuple, dict[int, str]]:
         """Write all lines in one job, one file per section, table and part. Gives their paths by those keys."""
         spellings = [(file.section_no, file.section_digits) for file in sources]
         digits = local_frame(self.spark, spellings, "section_no int, digits string")
-        part = F.floor(F.col("line_id") % (1 << ORDINAL_BITS) / (self._part_records or 1 << ORDINAL_BITS))
+        part = F.floor(F.col("line_id") % (1 << ORDINAL_BITS) / size)
         lines = union_all(
             staged(table)
             .withColumn("within_record", F.monotonically_increasing_id())

@@ -1,6 +1,7 @@
 """The batch jobs under reruns, stops, late files and rejected builds."""
 
 import gzip
+import zlib
 from pathlib import Path
 
 import pytest
@@ -21,6 +22,7 @@ from citeflow.plans.snapshot import (
 from citeflow.session import local_frame
 from citeflow.sources.feed import list_feed
 from citeflow.sources.section_files import FILE_NAMES
+from citeflow.storage import staging as staging_module
 from citeflow.storage.commits import CommitLog
 from citeflow.storage.files import Files
 from citeflow.storage.snapshots import Snapshot, UnfinishedSnapshotError
@@ -99,6 +101,25 @@ def test_a_text_section_is_six_gzip_files_in_record_order(spark, tmp_path):
     }
 
 
+def test_many_tasks_pack_one_large_section_into_the_same_six_files(spark, tmp_path, monkeypatch):
+    release(tmp_path, 1, *(record(pmid, headings="CAB"[: pmid % 4]) for pmid in range(90, 0, -1)))
+    extract(tmp_path, TextStaging(spark, f"{tmp_path}/alone"))
+    members, concatenate = [], staging_module.concatenate
+    monkeypatch.setattr(staging_module, "MEMBER_RECORDS", 7)
+    monkeypatch.setattr(staging_module, "concatenate", lambda *args: members.extend(args[1]) or concatenate(*args))
+    extract(tmp_path, shared := TextStaging(spark, f"{tmp_path}/shared out"))
+
+    def texts(folder: str) -> dict[str, bytes]:
+        return {path.name: gzip.decompress(path.read_bytes()) for path in tmp_path.glob(f"{folder}/0001/[!.]*")}
+
+    assert texts("shared out") == texts("alone") and len(texts("alone")) == 6
+    assert [row.pmid for row in shared.read("info").orderBy("line_id").collect()] == list(range(90, 0, -1))
+    first_member = zlib.decompressobj(31).decompress((tmp_path / "shared out/0001/pub-ids.txt.gz").read_bytes())
+    assert first_member.count(b"\n") == 7
+    tasks_per_table = [len({uri.rpartition("/part-")[2][:5] for uri in table}) for table in members]
+    assert len(tasks_per_table) == 3 and min(tasks_per_table) > 3
+
+
 def test_a_large_text_section_is_written_and_read_in_ordered_parts(spark, tmp_path):
     pmids = list(range(40, 0, -1))
     release(tmp_path, 1, *map(record, pmids))
