@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +23,37 @@ from citeflow.operators.records import valid_citations
 from citeflow.operators.versions import drop_deleted
 from citeflow.plans.quarantine import log_quarantined
 from citeflow.session import local_frame
-from citeflow.sources.feed import RELEASE_GLOB, FeedFile, first_per_section, list_feed, release_files
+from citeflow.sources.feed import RELEASE_GLOB, FeedFile, first_per_section, in_groups, list_feed, release_files
 from citeflow.sources.xml_files import FeedScan, scan_files
 from citeflow.storage.keyed import KeyedTables
 from citeflow.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# A long load commits after this many files, or this many packed bytes for each core, whichever comes first.
+WAVE_FILES = 2_000
+WAVE_BYTES_PER_CORE = 256 << 20
+
 
 class NoReleasesError(ValueError):
     """The pattern for a feed's releases matches none of its files. Nothing was changed."""
 
 
+class FinishedFile(NamedTuple):
+    """What became of a file of some size and time: loaded, quarantined, or repaired if an earlier copy was unsound.
+
+    A batch job records its ``run_no``, and a stream its ``batch_id``.
+    """
+
+    file_bytes: int
+    modified: int
+    outcome: str
+    n_abstracts: int
+    error: str | None
+    run_no: int | None = None
+    batch_id: int | None = None
+
+
 class AbstractIndex(KeyedTables):
     """The stored index. ``file_path`` is the feed file that a row came from, or null for an imported row."""
 
@@ -48,10 +67,53 @@ class AbstractIndex(KeyedTables):
         """Take over a table of (pmid, abstract) with unique pmids, such as the index of an earlier release."""
         self.upsert(abstracts.select("pmid", "abstract", F.lit(None).cast("string").alias("file_path")))
 
-    def upsert_if_later(self, abstracts: DataFrame) -> None:
-        """Write only those abstracts whose file comes later in the feed than the stored one's."""
-        is_later = F.coalesce(F.col("file_path") > F.col("stored.file_path"), F.lit(True))
-        self.upsert(self.with_stored(abstracts).where(is_later).drop("stored"))
+    def finished_files(self) -> dict[str, FinishedFile]:
+        """The stored progress, by the files' paths within the feed."""
+        return {label: FinishedFile(*fields) for note in self.notes() for label, fields in note.items()}
+
+    def progress(self) -> DataFrame:
+        """``finished_files`` as a table."""
+        schema = (
+            "file_path string, file_bytes bigint, modified bigint, outcome string, n_abstracts bigint, error string,"
+            " run_no int, batch_id bigint"
+        )
+        return local_frame(self.spark, [(label, *file) for label, file in self.finished_files().items()], schema)
+
+    def file_yields(self) -> DataFrame:
+        """Per finished file: its outcome, its abstracts, and ``n_indexed``, those of them that the index still has."""
+        indexed = self.abstracts().groupBy("file_path").agg(F.count("*").alias("n_indexed"))
+        files = self.progress().select("file_path", "outcome", "n_abstracts")
+        return files.join(indexed, "file_path", "left").fillna(0)
+
+    def ingest_report(self, releases: Sequence[FeedFile]) -> DataFrame:
+        """The ``ingest_stats`` of the releases that are finished, from the stored progress alone."""
+        sound = {label: file.n_abstracts for label, file in self.finished_files().items() if not file.error}
+        return _running_totals(self.spark, sound, releases)
+
+    def unfinished(self, files: Sequence[FeedFile]) -> list[FeedFile]:
+        """The files that have not been loaded or quarantined, or that have been replaced since."""
+        stamps = {label: (file.file_bytes, file.modified) for label, file in self.finished_files().items()}
+        return [file for file in files if stamps.get(file.label) != (file.size, file.modified)]
+
+    def load(self, files: Sequence[FeedFile], rivals: Collection[str] | None = None, **source: int) -> None:
+        """Write the abstracts of some files and their progress in one commit. ``source`` is a run_no or a batch_id.
+
+        A stored abstract stays if its file comes later in the feed and, where ``rivals`` are named, is one of them.
+        """
+        with scan_files(self.spark, files, ABSTRACT_FIELDS) as scan:
+            log_quarantined(self.spark, self.folder, scan.quarantined)
+            counts, earlier, note = _abstracts_per_file(scan), self.finished_files(), {}
+            for file in files:
+                fault, before = scan.quarantined.get(file), earlier.get(file.label)
+                outcome = "quarantined" if fault else "repaired" if before and before.outcome != "loaded" else "loaded"
+                figures = file.size, file.modified, outcome, counts.get(file.label, 0), fault
+                note[file.label] = FinishedFile(*figures, **source)
+            abstracts = last_abstracts(verbatim_abstracts(scan.records()))
+            if rivals is None or rivals:
+                stored = F.col("stored.file_path")
+                stays = (stored > F.col("file_path")) & (rivals is None or stored.isin(*rivals))
+                abstracts = self.with_stored(abstracts).where(~stays.eqNullSafe(True)).drop("stored")
+            self.upsert(abstracts, note=note)
 
 
 @dataclass(frozen=True)
@@ -85,21 +147,55 @@ def find_releases(spark: SparkSession, feed_dir: str, glob: str) -> list[FeedFil
     return releases
 
 
+def _abstracts_per_file(scan: FeedScan) -> dict[str, int]:
+    """The abstracts in each sound file. These are writes, not distinct pmids. The counts are also logged."""
+    found = dict(verbatim_abstracts(scan.records()).groupBy("file_path").count().collect())
+    counts = {file.label: found.get(file.label, 0) for file in scan.sound}
+    for label, count in counts.items():
+        log.info("%s: %d abstracts", label, count)
+    return counts
+
+
+def _running_totals(spark: SparkSession, counts: Mapping[str, int], releases: Sequence[FeedFile]) -> DataFrame:
+    rows, total = [], 0
+    for place, file in enumerate(releases):
+        if file.label in counts:
+            total += counts[file.label]
+            rows.append((place, file.folder, file.name, counts[file.label], total))
+    log.info("%d abstracts in %d of %d files", total, len(rows), len(releases))
+    schema = "file_index int, folder string, file_name string, n_abstracts bigint, running_total bigint"
+    return local_frame(spark, rows, schema)
+
+
 def ingest_stats(scan: FeedScan, releases: Sequence[FeedFile]) -> DataFrame:
-    """Per sound file of a scan, its place among ``releases``, the abstracts it holds and their running total.
+    """Per sound file of a scan, its place among ``releases``, the abstracts it holds and their running total."""
+    return _running_totals(scan.records().sparkSession, _abstracts_per_file(scan), releases)
+
 
-    These are writes, not distinct pmids. The counts, one per file, are also logged.
+def load_abstracts(
+    spark: SparkSession,
+    feed_dir: str,
+    index: AbstractIndex | str,
+    glob: str = RELEASE_GLOB,
+    wave_files: int = WAVE_FILES,
+    wave_bytes: float | None = None,
+) -> DataFrame:
+    """Load the releases that an index has not finished, in waves. Gives the report of all its finished files.
+
+    Each wave commits its abstracts together with its progress. After a stop, readers have every finished wave, and
+    the same call goes on from there without opening a finished file. A file that lands late or is replaced is picked
+    up too, and keeps its place in feed order, so the index always equals that of one unbroken run.
     """
-    per_file = verbatim_abstracts(scan.records()).groupBy("file_path").count()
-    found = dict(per_file.collect())
-    places = {file: place for place, file in enumerate(releases)}
-    counts = [found.get(file.label, 0) for file in scan.sound]
-    rows = []
-    for file, count, total in zip(scan.sound, counts, accumulate(counts), strict=True):
-        log.info("file %d, %s: %d abstracts, %d so far", places[file], file.label, count, total)
-        rows.append((places[file], file.folder, file.name, count, total))
-    schema = "file_index int, folder string, file_name string, n_abstracts bigint, running_total bigint"
-    return local_frame(per_file.sparkSession, rows, schema)
+    index = AbstractIndex(spark, index) if isinstance(index, str) else index
+    releases, finished = find_releases(spark, feed_dir, glob), index.finished_files()
+    run_no = 1 + max((file.run_no or 0 for file in finished.values()), default=0)
+    wave_bytes = wave_bytes or WAVE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    waves = in_groups(index.unfinished(releases), wave_bytes, wave_files)
+    for number, wave in enumerate(waves, start=1):
+        rivals = [file.label for file in releases if file.label in finished and file.label > wave[0].label]
+        index.load(wave, rivals, run_no=run_no)
+        log.info("run %d committed wave %d of %d, up to %s", run_no, number, len(waves), wave[-1].label)
+    return index.ingest_report(releases)
 
 
 def upsert_abstracts(
@@ -108,7 +204,7 @@ def upsert_abstracts(
     """Write the abstracts of a feed over the index at ``index_dir``, creating it if need be.
 
     Releases before ``start_index`` are not opened, and those that cannot be parsed are skipped and reported. The
-    index changes in one commit, so a stop leaves it as it was.
+    index changes in one commit, so a stop leaves it as it was; a long load is better left to ``load_abstracts``.
     """
     if start_index < 0:
         raise ValueError(f"the start index must not be negative: {start_index}")

@@ -11,10 +11,11 @@ from citeflow.operators.snapshot import snapshot_table
 from citeflow.operators.versions import latest_versions, version_list
 from citeflow.schemas import SNAPSHOT_SCHEMAS, VERSIONS_SCHEMA, Staged, staged_schema
 from citeflow.session import local_frame, union_all
+from citeflow.sources.deletions import scan_deleted
 from citeflow.storage.keyed import KeyedTables
 from citeflow.storage.scratch import materialize
 
-# The section of a pmid whose only versions were rolled back. Unlike a deletion, any later record beats it.
+# The section of a pmid that has no version, or only rolled-back ones. Unlike a deletion, any later record beats it.
 _NO_VERSION = -(1 << 31)
 
 
@@ -54,6 +55,25 @@ class MergedSnapshot(KeyedTables):
         action = F.when(F.col("section_no") == _NO_VERSION, "removed").otherwise("restored")
         return written.select("pmid", action.alias("action"))
 
+    def replace_deletions(self, staged: Staged, deleted: DataFrame) -> DataFrame:
+        """Make ``deleted`` the whole deletion list. Gives (pmid, action) for the pmids that were restored or removed.
+
+        Only the pmids on which the two lists differ are written, so a repeat changes nothing. One that has left the
+        list returns in its highest section of ``staged``, which should be all the history that was merged and not
+        rolled back; if it has none there, it is merely free to come later.
+        """
+        lists = union_all([self.deleted(), deleted.select("pmid", F.lit(True).alias("is_new")).dropna()])
+        sides = lists.groupBy("pmid").agg(F.count("is_new").alias("n_new"), F.count("*").alias("n_both"))
+        changed = materialize(sides.where(F.col("n_new").isin(0, F.col("n_both"))))
+        joined, left = (changed.where(side).select("pmid") for side in ("n_new > 0", "n_new = 0"))
+        restored = left.join(latest_versions(skew_join(staged("ids"), left, "pmid", "left_semi")), "pmid", "left")
+        written = self._switch_to(union_all([restored.fillna({"section_no": _NO_VERSION}), joined]), staged)
+        return written.select("pmid", F.when(F.isnull("section_no"), "removed").otherwise("restored").alias("action"))
+
+    def deleted(self) -> DataFrame:
+        """The stored deletion list."""
+        return self.read("versions").where(F.isnull("section_no")).select("pmid")
+
     def versions(self) -> DataFrame:
         """The version list, without the deleted pmids and those that a rollback left without a version."""
         return self.read("versions").where(F.col("section_no") != _NO_VERSION)
@@ -62,3 +82,8 @@ class MergedSnapshot(KeyedTables):
         return self.upsert(
             versions, lambda stored: {name: snapshot_table(Corpus(staged, stored), name) for name in SNAPSHOT_SCHEMAS}
         )
+
+
+def replace_deletion_list(snapshot: MergedSnapshot, staged: Staged, deletion_list: str) -> DataFrame:
+    """``replace_deletions`` by a list on disk. A missing list is an error, and an empty one restores every citation."""
+    return snapshot.replace_deletions(staged, scan_deleted(snapshot.spark, deletion_list))

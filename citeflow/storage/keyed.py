@@ -72,17 +72,25 @@ class KeyedTables:
         newest = found.groupBy("pmid").agg(F.max_by("stored", "n").alias("stored")) if layers[1:] else found.drop("n")
         return changes.join(newest, "pmid", "left")
 
-    def upsert(self, lead: DataFrame, dependents: Dependents = lambda _lead: {}) -> DataFrame:
-        """Replace all rows of the pmids in ``lead``, in all tables at once. Gives the lead rows as stored."""
+    def notes(self) -> list[dict]:
+        """The notes of all committed changes, oldest first."""
+        return [entry["note"] for entry in self._log.entries() if entry.get("note")]
+
+    def upsert(self, lead: DataFrame, dependents: Dependents = lambda _lead: {}, note: dict | None = None) -> DataFrame:
+        """Replace all rows of the pmids in ``lead``, in all tables at once. Gives the lead rows as stored.
+
+        A ``note``, such as a job's progress, is part of the same commit, which is then made even without any rows.
+        """
         layers, layer, counter = self.layers(), unique_name(), Observation()
         self._write(layer, {self._lead: lead.observe(counter, F.count("*").alias("pmids"))})
-        stored = self._open(self._lead, layer)
+        stored, changed = self._open(self._lead, layer), layers
         if pmids := counter.get["pmids"]:
             self._write(layer, dependents(stored))
             changed = self._fold({**layers, layer: pmids})
+        if pmids or note:
             if self.layers() != layers:
                 raise ConcurrentWriteError(f"{self.folder} has meanwhile been changed")
-            self._log.append({"layers": changed})
+            self._log.append({"layers": changed, "note": note})
         return stored
 
     def unused_folders(self) -> list[str]:

@@ -6,13 +6,11 @@ from collections.abc import Collection
 
 from pyspark.sql.streaming import StreamingQuery
 
-from citeflow.operators.abstracts import ABSTRACT_FIELDS, last_abstracts, verbatim_abstracts
 from citeflow.plans.abstract_index import AbstractIndex
 from citeflow.plans.extract import extract_sections, read_new_sections
 from citeflow.plans.merge import MergedSnapshot
 from citeflow.plans.quarantine import log_quarantined
 from citeflow.sources.feed import RELEASE_GLOB, FeedFile, release_files
-from citeflow.sources.xml_files import scan_files
 from citeflow.storage.commits import CommitLog
 from citeflow.storage.staging import Staging
 from citeflow.streaming.runner import Schedule, on_arriving_files
@@ -20,7 +18,11 @@ from citeflow.streaming.runner import Schedule, on_arriving_files
 
 def stream_extract_sections(feed_dir: str, staging: Staging, schedule: Schedule) -> StreamingQuery:
     """Stage each section once, from the first sound file to arrive that has it."""
-    return on_arriving_files(staging.spark, feed_dir, schedule, lambda files: extract_sections(files, staging))
+
+    def extract(files: list[FeedFile], _batch_id: int) -> None:
+        extract_sections(files, staging)
+
+    return on_arriving_files(staging.spark, feed_dir, schedule, extract, staging.folder)
 
 
 def stream_refresh(
@@ -33,7 +35,7 @@ def stream_refresh(
     spark = snapshot.spark
     merged = CommitLog(spark, f"{snapshot.folder}/_sections")
 
-    def merge(files: list[FeedFile]) -> None:
+    def merge(files: list[FeedFile], _batch_id: int) -> None:
         finished = {*known_sections, *(section for entry in merged.entries() for section in entry.values())}
         with read_new_sections(spark, files, finished) as new:
             log_quarantined(spark, snapshot.folder, new.quarantined)
@@ -41,17 +43,20 @@ def stream_refresh(
                 snapshot.merge(new.staged)
                 merged.append({file.label: file.section_no for file in new.sources})
 
-    return on_arriving_files(spark, feed_dir, schedule, merge)
+    return on_arriving_files(spark, feed_dir, schedule, merge, snapshot.folder)
 
 
 def stream_abstract_index(
     feed_dir: str, index: AbstractIndex, schedule: Schedule, glob: str = RELEASE_GLOB
 ) -> StreamingQuery:
-    """Write the abstracts of arriving releases to the index. A late file never overwrites one that sorts after it."""
+    """Write the abstracts of arriving releases to the index. A late file never overwrites one that sorts after it.
+
+    An unsound file is quarantined, and taken in as soon as it is replaced. The index's progress table has the outcome
+    of every file, and a batch that comes again opens none that it has finished.
+    """
 
-    def upsert(files: list[FeedFile]) -> None:
-        with scan_files(index.spark, release_files(files, glob), ABSTRACT_FIELDS) as scan:
-            log_quarantined(index.spark, index.folder, scan.quarantined)
-            index.upsert_if_later(last_abstracts(verbatim_abstracts(scan.records())))
+    def load(files: list[FeedFile], batch_id: int) -> None:
+        if unfinished := index.unfinished(release_files(files, glob)):
+            index.load(unfinished, batch_id=batch_id)
 
-    return on_arriving_files(index.spark, feed_dir, schedule, upsert)
+    return on_arriving_files(index.spark, feed_dir, schedule, load, index.folder)

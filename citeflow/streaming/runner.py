@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from citeflow.sources.feed import FEED_FOLDERS, FeedFile, list_feed
-from citeflow.storage.commits import CommitLog
-from citeflow.storage.files import literal_path
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from citeflow.sources.feed import FeedFile, in_groups
+from citeflow.storage.files import Files
+from citeflow.streaming.arrivals import feed_arrivals
 
 
 @dataclass(frozen=True)
@@ -21,7 +22,7 @@ class Schedule:
     """Where a stream keeps its progress, and how it runs.
 
     ``interval`` is the time between batches, such as "10 minutes"; None catches up and stops.
-    ``files_per_batch`` bounds a batch of feed files.
+    ``files_per_batch`` bounds the feed files that are read and committed together.
     """
 
     checkpoint_dir: str
@@ -49,44 +50,37 @@ def consuming(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame,
     return consume
 
 
+def _stop_when_idle(query: StreamingQuery) -> None:
+    """A failure is left for the caller's ``awaitTermination`` to raise."""
+    with suppress(StreamingQueryException):
+        query.processAllAvailable()
+        query.stop()
+
+
 def on_arriving_files(
-    spark: SparkSession, feed_dir: str, schedule: Schedule, handle: Callable[[list[FeedFile]], object]
+    spark: SparkSession, feed_dir: str, schedule: Schedule, handle: Callable[[list[FeedFile], int], object], name: str
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch of new gzip files in a feed, in order of arrival. Files must land whole.
+    """Call ``handle`` with a feed's new and replaced gzip files, in order of arrival, and the number of their batch.
 
     The stream carries only the files' names. ``handle`` reads them with the batch jobs' scan, which can quarantine a
-    file as a whole and spread a large one. After a stop a batch may come again, so it must be safe to repeat.
-
-    Spark's file source passes over empty files, and over a name that it has seen. So at the start and with each
-    batch the feed is also listed, for empty files and for those that were replaced since they were handled.
+    file as a whole and spread a large one. After a stop a batch may come again, so it must be safe to repeat. What
+    arrives is observed under ``name``, for listeners.
     """
-    log = CommitLog(spark, f"{schedule.checkpoint_dir}/handled")
-    handled = {label: stamp for entry in log.entries() for label, stamp in entry.items()}
-
-    def is_overlooked(file: FeedFile) -> bool:
-        return handled[file.label] != [file.size, file.modified] if file.label in handled else file.size == 0
-
-    def hand_over(arrived: list[FeedFile]) -> None:
-        overlooked = filter(is_overlooked, list_feed(spark, feed_dir))
-        if files := {file.label: file for file in [*arrived, *overlooked]}:
-            handle(sorted(files.values(), key=lambda file: (file.modified, file.path)))
-            stamps = {label: [file.size, file.modified] for label, file in files.items()}
-            log.append(stamps)
-            handled.update(stamps)
-
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .option("pathGlobFilter", "*.gz")
-        .option("maxFilesPerTrigger", schedule.files_per_batch)
-        # By default, Spark passes over a file that is a week older than the newest one it has seen.
-        .option("maxFileAge", "36500d")
-        .load(f"{literal_path(feed_dir)}/{{{','.join(FEED_FOLDERS)}}}")
-        .select("path", "_metadata.file_path", "length", F.unix_millis("modificationTime"))
-    )
-
-    def deliver(batch: DataFrame, _batch_id: int) -> None:
-        hand_over([FeedFile(*file) for file in batch.collect()])
-
-    hand_over([])
-    return schedule.start(arrivals.writeStream.foreachBatch(deliver))
+    system = Files(spark)
+    root = system.qualify(feed_dir)
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        arrived = sorted((row.modified, f"{root}/{row.file_path}", row.size) for row in batch.collect())
+        files = [FeedFile(path, system.uri(path), size, time) for time, path, size in arrived if system.exists(path)]
+        for group in in_groups(files, max_files=schedule.files_per_batch):
+            handle(group, batch_id)
+
+    metrics = {"n_files": F.count("*"), "n_replaced": F.count_if("is_replacement"), "n_bytes": F.sum("size")}
+    arrivals = feed_arrivals(spark, feed_dir).observe(name, *[value.alias(key) for key, value in metrics.items()])
+    writer = arrivals.writeStream.foreachBatch(deliver)
+    if schedule.interval:
+        return schedule.start(writer)
+    # With a Python source, Spark's own catch-up trigger runs a single batch, which after a stop is only the replay.
+    query = writer.start(checkpointLocation=schedule.checkpoint_dir)
+    threading.Thread(target=_stop_when_idle, args=[query], daemon=True).start()
+    return query

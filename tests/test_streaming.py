@@ -2,10 +2,11 @@
 
 from datetime import date, datetime, timezone
 from itertools import count
+from pathlib import Path
 
 import pytest
 
-from citeflow.plans.abstract_index import AbstractIndex
+from citeflow.plans.abstract_index import AbstractIndex, find_releases, ingest_report
 from citeflow.plans.merge import MergedSnapshot
 from citeflow.plans.quarantine import quarantined_files
 from citeflow.session import local_frame
@@ -14,6 +15,7 @@ from citeflow.storage.commits import CommitLog
 from citeflow.storage.staging import ParquetStaging
 from citeflow.streaming import feed, monitors
 from citeflow.streaming.heading_counts import HeadingCounts, stream_heading_counts
+from citeflow.streaming.progress import batch_report, recording_batches
 from citeflow.streaming.runner import Schedule
 from citeflow.streaming.version_list import StoredVersionList, stream_version_list
 from tests.support.builders import PROLOG, corpus_of, document, land, record, staged_of, write_parquet
@@ -124,6 +126,48 @@ def test_empty_files_are_reported_and_repaired_ones_read(spark, tmp_path, schedu
     assert_rows(target.read(table).select("pmid"), [(1,)])
 
 
+def test_a_running_stream_heals_although_no_new_name_arrives(spark, tmp_path):
+    index, names = AbstractIndex(spark, f"{tmp_path}/index"), [f"updatefiles/cite25n{n}.xml.gz" for n in (1, 2)]
+    land(tmp_path, names[1], document(record(1, abstract="later")))
+    running = feed.stream_abstract_index(str(tmp_path), index, Schedule(f"{tmp_path}/progress", "100 milliseconds"))
+
+    def replace(content: str | bytes) -> None:
+        Path(land(tmp_path, "draft.gz", content)).replace(tmp_path / names[0])
+        running.processAllAvailable()
+
+    try:
+        running.processAllAvailable()
+        for unsound in (b"", PROLOG + TORN):
+            replace(unsound)
+            assert_rows(index.file_yields(), [(names[0], "quarantined", 0, 0), (names[1], "loaded", 1, 1)])
+        replace(document(record(1, abstract="earlier"), record(2, abstract="mended")))
+    finally:
+        running.stop()
+    assert_rows(index.file_yields(), [(names[0], "repaired", 2, 1), (names[1], "loaded", 1, 1)])
+    assert_rows(index.abstracts().drop("file_path"), [(1, "later"), (2, "mended")])
+
+
+def test_the_totals_of_a_restarted_stream_equal_the_batch_report(spark, tmp_path):
+    index, folder = AbstractIndex(spark, f"{tmp_path}/index"), str(tmp_path)
+
+    def start():
+        return feed.stream_abstract_index(folder, index, Schedule(f"{tmp_path}/progress", files_per_batch=2))
+
+    for n in (1, 2, 4):
+        land(tmp_path, f"baseline/cite25n{n}.xml.gz", document(*(record(pmid, abstract="a") for pmid in range(n))))
+    with stopping(AbstractIndex, "load", after_it=True):
+        start().awaitTermination()
+    with recording_batches(index):
+        start().awaitTermination()
+        land(tmp_path, "baseline/cite25n3.xml.gz", PROLOG)
+        land(tmp_path, "baseline/cite25n1.xml.gz", document(*[record(7, abstract="b")] * 5), day=1)
+        start().awaitTermination()
+    assert_rows(index.ingest_report(find_releases(spark, folder, "*")), ingest_report(spark, folder))
+    report = batch_report(index)
+    assert_rows(report.drop("n_bytes", "seconds"), [(0, 3, 0, 0, 6, 6), (1, 2, 1, 1, 5, 11)])
+    assert report.where("n_bytes > 0 AND seconds > 0").count() == 2
+
+
 def test_deletions_hold_before_and_after_versions(spark, tmp_path, schedule):
     ids, lines = Inbox(spark, tmp_path, "staged_ids"), Inbox(spark, tmp_path, "deleted_pmids")
     stored, blanks = StoredVersionList(spark, f"{tmp_path}/list"), [""] * 6
