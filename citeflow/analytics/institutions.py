@@ -11,7 +11,7 @@ from citeflow.functions.identifiers import parse_year
 from citeflow.functions.text import fold, is_filled, normalize_text, or_empty, or_null
 from citeflow.operators.corpus import Corpus
 from citeflow.operators.skew import skew_join, with_group_size
-from citeflow.session import local_frame
+from citeflow.session import local_frame, union_all
 from citeflow.storage.scratch import materialize
 
 EMAIL_PATTERN = r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+"
@@ -26,6 +26,15 @@ INSTITUTION_MARKERS = (
 # A part that starts like this is a unit within an institution.
 UNIT_MARKER = r"^(\d+ ?)?(department|dept|division|div|laboratory|lab|school|faculty|section|unit|program|service)\b"
 
+# A street or a post box, folded: a word for a street at the end or after a house number, or one that leads the name.
+STREET_PATTERN = (
+    r"(\b(street|st|road|rd|avenue|ave|boulevard|blvd|drive|lane|way|square|place)|(stra(ss|ß)e|weg|laan))( \d\w*)*$"
+    r"|^\d\w* .*\b(street|road|avenue|ave|boulevard|blvd|drive)\b|^(\d\w* )?(rue|via|calle|avenida|(p ?o )?box) "
+)
+
+# A place that is not a listed country counts as one only if addresses end with it after this many different towns.
+MIN_TOWNS = 2
+
 ABBREVIATIONS = {
     "univ": "university",
     "hosp": "hospital",
@@ -70,9 +79,10 @@ def _listed_countries(spark: SparkSession) -> list[str]:
 
 
 def _parts(address: Column) -> Column:
-    """The comma-separated parts of an address, without footnote marks and final stops."""
-    parts = F.transform(F.split(address, ","), lambda part: F.regexp_replace(part, r"^[\d\W&&\P{L}]+|[ .]+$", ""))
-    return F.array_remove(parts, "")
+    """The comma-separated parts of an address, without streets, footnote marks and final stops."""
+    is_street = "^(?!.*(" + "|".join(INSTITUTION_MARKERS) + f")).*({STREET_PATTERN})"
+    parts = F.filter(F.split(address, ","), lambda part, place: (place == 0) | ~fold(part).rlike(is_street))
+    return F.array_remove(F.transform(parts, lambda part: F.regexp_replace(part, r"^[\d\W&&\P{L}]+|[ .]+$", "")), "")
 
 
 def _addresses(affiliations: DataFrame) -> DataFrame:
@@ -117,12 +127,31 @@ def _parsed(affiliations: DataFrame) -> DataFrame:
     )
 
 
-def _countries(parsed: DataFrame) -> DataFrame:
-    """(place): the listed countries, and the places that follow a town at the end more often than not."""
-    places = parsed.where(F.size("places") > 1).select(F.size("places").alias("n"), F.posexplode("places"))
-    usage = places.groupBy(fold("col").alias("place")).agg(F.avg(F.expr("int(pos = n - 1)")).alias("at_end"))
-    listed = local_frame(parsed.sparkSession, zip(_listed_countries(parsed.sparkSession)), "name string")
-    return usage.where("at_end > 0.5").select("place").union(listed.select(fold("name"))).distinct()
+def _from_end(n: int | Column) -> Column:
+    return F.try_element_at("places", -F.lit(n))
+
+
+def _kinds_of_place(parsed: DataFrame) -> DataFrame:
+    """(place, kind) for the places that the ends of addresses show to be a country, a region or a town.
+
+    What follows an institution's town, where another of its addresses has a listed country, is a region. Any other
+    place that follows several towns is a country, unless it stands before one itself.
+    """
+    spark = parsed.sparkSession
+    listed = local_frame(spark, zip(_listed_countries(spark)), "name string").select(fold("name").alias("place"))
+    endings = parsed.where(F.size("places") > 1).select("name_key", fold(_from_end(2)), fold(_from_end(1)))
+    endings = materialize(endings.toDF("name_key", "town", "place").distinct())
+    sure, unsure = (endings.join(listed, "place", how) for how in ("left_semi", "left_anti"))
+    regions = unsure.join(sure, ["name_key", "town"], "left_semi").select("place")
+    likely = unsure.groupBy("place").agg(F.count_distinct("town").alias("n")).where(F.col("n") >= MIN_TOWNS).drop("n")
+    towns = skew_join(endings, likely.union(listed), "place", "left_semi").select("town")
+    # From the strongest evidence to the weakest.
+    evidence = [(listed, "country"), (regions, "region"), (towns, "town"), (likely, "country")]
+    claims = union_all(
+        places.select("*", F.lit(kind), F.lit(rank)).toDF("place", "kind", "rank")
+        for rank, (places, kind) in enumerate(evidence)
+    )
+    return materialize(claims.groupBy("place").agg(F.min_by("kind", "rank").alias("kind")))
 
 
 def locate_addresses(affiliations: DataFrame) -> DataFrame:
@@ -132,14 +161,15 @@ def locate_addresses(affiliations: DataFrame) -> DataFrame:
     namesakes abroad stay apart. An address without a country belongs to the only one in which its name is known
     with that town, or else at all. Everything but address_no is null where the text names nothing.
     """
-    parsed, last = materialize(_parsed(affiliations)), F.try_element_at("places", F.lit(-1))
-    countries = _countries(parsed).withColumn("is_country", F.lit(True))
-    city = F.when(F.col("is_country"), F.try_element_at("places", F.lit(-2))).otherwise(last)
-    placed = rows = materialize(
-        skew_join(parsed.withColumn("place", fold(last)), countries, "place", "left")
-        .withColumns({"city": city, "town": or_null(fold(city)), "country": F.when(F.col("is_country"), last)})
-        .withColumn("place", F.when(F.col("is_country"), F.col("place")))
-    )
+    rows = materialize(_parsed(affiliations))
+    kinds = _kinds_of_place(rows)
+    for n, name in ((1, "last"), (2, "before")):
+        rows = skew_join(rows.withColumn(name, fold(_from_end(n))), kinds.toDF(name, f"{name}_kind"), name, "left")
+    is_country = F.col("last_kind") == "country"
+    ends_in_town = (F.col("last_kind") == "town") | (F.isnull("last_kind") & (F.size("places") == 1))
+    city = _from_end(F.when(ends_in_town, 1).when(F.col("before_kind") == "region", 3).otherwise(2))
+    found = {"city": city, "town": or_null(fold(city)), "country": F.when(is_country, _from_end(1))}
+    placed = rows = materialize(rows.withColumns({**found, "place": F.when(is_country, F.col("last"))}))
     only_country = F.when(F.min("place") == F.max("place"), F.min("place")).alias("home")
     for keys in (["name_key", "town"], ["name_key"]):
         joined = skew_join(rows, placed.groupBy(keys).agg(only_country), keys, "left")

@@ -27,6 +27,7 @@ RESOLVED = {
     "Department of Moss, Alder University, Oakton, MA 02115": ("Alder University", "Oakton", "United States"),
     "Department of Moss, Alder University, Oakton, MA, USA": ("Alder University", "Oakton", "United States"),
     "Alder University, Norway": ("Alder University", None, "Norway"),
+    "Yew College, Hazel, Westland": ("Yew College", "Hazel", "Westland"),
     "Rowan College, Thornby": ("Rowan College", "Thornby", None),
     "Division of Bark, Larchworks, Ashby, England": ("Larchworks", "Ashby", "United Kingdom"),
     "a@b.example": (None, None, None),
@@ -62,8 +63,28 @@ def test_spellings_of_an_institution_meet(spark):
     assert len({row.institution_id for row in rows}) == len({(row.institution, row.country) for row in rows})
 
 
+def test_streets_towns_and_regions_are_no_countries(spark):
+    places = {
+        "Birch Hospital, 3 High Road, Elmford": ("Elmford", None),
+        "Birch Hospital, Elmford": ("Elmford", None),
+        "Birch Hospital, Lindenstraße 5, Elmford, Upper Vale": ("Elmford", None),
+        "Alder University, Oakton, Massachusetts": ("Oakton", "United States"),
+        "Alder University, Fernby, Massachusetts": ("Fernby", "United States"),
+        "Alder University, Oakton, Massachusetts, USA": ("Oakton", "United States"),
+        "Alder University, Oakton, USA": ("Oakton", "United States"),
+        "Alder University, 12 Main Street, Oakton": ("Oakton", "United States"),
+        "Alder University, North Campus, Oakton": ("Oakton", "United States"),
+        "Alder University, South Campus, Oakton": ("Oakton", "United States"),
+    }
+    resolved = resolve_institutions(corpus_of(spark, authors=[{"pmid": 1, "affiliation": text} for text in places]))
+    rows = resolved.collect()
+    assert {row.affiliation: (row.city, row.country) for row in rows} == places
+    assert len({row.institution_id for row in rows}) == 2
+
+
 def test_a_paper_counts_once_per_institution(spark):
     mentions = [(1, ALDER), (1, "University of Alder"), (1, BIRCH), (2, ALDER), (3, ""), (4, f"{BIRCH}; {CEDAR}")]
+    mentions += [(4, "Birch Hospital, Fern, Eastland; Cedar Institute, Hazel, Westland")]
     corpus = corpus_of(spark, authors=[{"pmid": p, "affiliation": text, "pub_year": "2020"} for p, text in mentions])
     expected = [("University of Alder", "United States", 2020, 2, 1), ("Birch Hospital", "Eastland", 2020, 2, 2)]
     expected += [("Cedar Institute", "Westland", 2020, 1, 1)]
