@@ -17,25 +17,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.analytics.network import Network, twin_classes
-from citeflow.operators.components import relabel
+from citeflow.operators.components import connected_components, relabel
 from citeflow.operators.corpus import AUTHOR
-from citeflow.operators.pairs import gather, pairs_in_rows
+from citeflow.operators.pairs import SMALL_GROUP, gather, pairs_in_rows, tiled_pairs
 from citeflow.operators.skew import skew_join, with_group_size
-from citeflow.session import concurrently, local_frame
-from citeflow.storage.scratch import materialize, materialize_measured, scratch_generations
+from citeflow.session import concurrently, local_frame, union_all
+from citeflow.storage.scratch import materialize, materialize_measured, scratch_folder, scratch_generations
 
 
 @dataclass(frozen=True)
 class _Level:
-    """``members`` is (author, community), ``nodes`` (community, degree) and ``links`` (a, b, weight) with a < b.
+    """``nodes`` is (community, degree) and ``links`` (a, b, weight) with a < b.
 
     ``shares`` is (paper, size, community, count) for the papers whose weight is not in ``links``, if there are any.
+    Once stored, ``widest`` is the most communities that one of them has.
     """
 
-    members: DataFrame
     nodes: DataFrame
     links: DataFrame
     shares: DataFrame | None
+    widest: int = 0
 
 
 def _summed(links: DataFrame) -> DataFrame:
@@ -51,31 +52,39 @@ def _pairs_in_blocks(shares: DataFrame, block: int) -> DataFrame:
     return pairs.select("a.community", "b.community", weight).toDF("a", "b", "weight")
 
 
+def _proposed_pairs(shares: DataFrame, block: int) -> DataFrame:
+    """The pairs of ``_pairs_in_blocks`` with no weight. A block that has grown large is listed in tiles."""
+    if block <= SMALL_GROUP:
+        return _pairs_in_blocks(shares, block).withColumn("weight", F.lit(0.0))
+    group = F.struct("paper", F.pmod(F.hash("community"), F.ceil(F.col("width") / block)).alias("block"))
+    members = with_group_size(shares, ["paper"], "width").select(group, "community").toDF("group", "member")
+    return tiled_pairs(with_group_size(members, ["group"], "size")).select("a", "b", F.lit(0.0).alias("weight"))
+
+
 def _stored(level: _Level, block: int, folder: str) -> _Level:
-    """Sum up what has merged and write it. Papers that are down to ``block`` communities become links."""
-    links, shares = level.links, level.shares
+    """Sum up what has merged and write it. Papers that are down to a small ``block`` of communities become links."""
+    links, shares, block, widest = level.links, level.shares, min(block, SMALL_GROUP), 0
     if shares is not None:
         shares = shares.groupBy("paper", "size", "community").agg(F.sum("count").alias("count"))
         is_wide = F.col("width") > block
         sized = with_group_size(shares, ["paper"], "width")
-        sized, found = materialize_measured(sized, f"{folder}/shares", wide=F.count_if(is_wide))
+        sized, found = materialize_measured(sized, f"{folder}/shares", widest=F.max("width"))
         links = links.union(_pairs_in_blocks(sized.where(~is_wide), block))
-        shares = sized.where(is_wide).drop("width") if found["wide"] else None
+        widest = found["widest"] or 0
+        shares = sized.where(is_wide).drop("width") if widest > block else None
     tables = {
-        "members": level.members,
         "nodes": level.nodes.groupBy("community").agg(F.sum("degree").alias("degree")),
         "links": _summed(links),
     }
     stored = concurrently(links.sparkSession, lambda name: materialize(tables[name], f"{folder}/{name}"), tables)
-    return _Level(*stored, shares)
+    return _Level(*stored, shares, widest)
 
 
 def _proposals(level: _Level, block: int, folder: str) -> DataFrame:
     """(a, b, weight) for all links and for some pairs of each wide paper, each with its weight over all papers."""
     if level.shares is None:
         return level.links
-    proposed = _pairs_in_blocks(level.shares, block).withColumn("weight", F.lit(0.0))
-    pairs = materialize(_summed(level.links.union(proposed)), f"{folder}/pairs")
+    pairs = materialize(_summed(level.links.union(_proposed_pairs(level.shares, block))), f"{folder}/pairs")
     shares = level.shares.select("paper", "size", "community", "count")
     of_a = skew_join(pairs, shares.toDF("paper", "size", "a", "count_a"), "a")
     of_both = skew_join(of_a, shares.drop("size").toDF("paper", "b", "count_b"), ["paper", "b"])
@@ -111,6 +120,21 @@ def _merges(picks: DataFrame, total_degree: int) -> DataFrame:
     return skew_join(stars, degrees, "merged").where(joins).select("community", "merged")
 
 
+def _merged(level: _Level, picks: DataFrame, merges: DataFrame) -> _Level:
+    """The next level. Once all links are known, a community without a pick is settled, and is left behind.
+
+    Its gain with a merged community is the sum of its gains with the parts, so it would never pick again.
+    """
+    if level.shares is not None:
+        nodes, shares = (relabel(rows, merges, "community") for rows in (level.nodes, level.shares))
+        return _Level(nodes, relabel(level.links, merges, "a", "b"), shares)
+    active, links = relabel(picks.withColumn("old", F.col("community")), merges, "community"), level.links
+    for end in "ab":
+        links = skew_join(links, active.select("old", "community").toDF(end, "new"), end)
+        links = links.withColumn(end, F.col("new")).select(level.links.columns)
+    return _Level(active, links, None)
+
+
 def research_communities(network: Network, block: int = 32) -> DataFrame:
     """Every author with a co-author, with ``community_id`` and ``community_size``.
 
@@ -122,20 +146,20 @@ def research_communities(network: Network, block: int = 32) -> DataFrame:
     # Authors who are on exactly the same papers start together, which settles most of a very large paper at once.
     members = materialize(twin_classes(linked).toDF("author", "community"))
     seats = skew_join(linked, members, "author").withColumns({"count": F.lit(1), "degree": F.lit(1)})
-    level = _Level(members, seats, local_frame(spark, [], "a bigint, b bigint, weight double"), seats)
-    with scratch_generations(spark, "communities") as folders:
+    level = _Level(seats, local_frame(spark, [], "a bigint, b bigint, weight double"), seats)
+    history = [local_frame(spark, [], "community bigint, merged bigint")]
+    with scratch_folder(spark, "merges") as kept, scratch_generations(spark, "communities") as folders:
         for folder in folders:
             level = _stored(level, block, folder)
             picks = _picks(level.nodes, _proposals(level, block, folder), total_degree)
             picks, found = materialize_measured(picks, f"{folder}/picks", n=F.count("*"))
             if found["n"]:
-                merges = materialize(_merges(picks, total_degree), f"{folder}/merges")
-                members, nodes = (relabel(rows, merges, "community") for rows in (level.members, level.nodes))
-                shares = level.shares and relabel(level.shares, merges, "community")
-                level = _Level(members, nodes, relabel(level.links, merges, "a", "b"), shares)
-            elif level.shares is None:
+                history.append(materialize(_merges(picks, total_degree), f"{kept}/{len(history)}"))
+                level = _merged(level, picks, history[-1])
+            elif level.widest <= block:
                 break
             else:
                 block *= 4
-        named = materialize(network.authors.join(level.members.toDF("author", "community_id"), "author"))
+        members = relabel(members, connected_components(union_all(history)), "community")
+        named = materialize(network.authors.join(members.toDF("author", "community_id"), "author"))
     return with_group_size(named.select(*AUTHOR, "community_id"), ["community_id"], "community_size")

@@ -31,7 +31,7 @@ def pairs_in_rows(groups: DataFrame) -> DataFrame:
     return firsts.select("a", F.explode(later).alias("b"), "size")
 
 
-def _tiled_pairs(memberships: DataFrame, small: int) -> DataFrame:
+def tiled_pairs(memberships: DataFrame, small: int = SMALL_GROUP) -> DataFrame:
     """(a, b, size) for (group, size, member) rows. Each two blocks of a group are a tile, and tiles are spread."""
     blocks = gather(memberships.select(F.struct("group", "size").alias("group"), "member"), small)
     last_block = F.ceil(F.col("size") / small) - 1
@@ -75,7 +75,7 @@ def overlapping_pairs(groups: DataFrame, min_shared: int, small: int = SMALL_GRO
     rank = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("size"), "group"))
     aside = materialize(large.withColumn("rank", rank).where(F.col("rank") < min_shared).drop("rank"))
     kept = materialize(large.join(aside, ["group", "member"], "left_anti"))
-    candidates = materialize(_total(met.union(_counted(_tiled_pairs(kept, small)))))
+    candidates = materialize(_total(met.union(_counted(tiled_pairs(kept, small)))))
 
     def missed(owner: str, partner: str, partner_groups: DataFrame) -> DataFrame:
         owned = skew_join(candidates.select("a", "b"), aside.withColumnRenamed("member", owner), owner)
@@ -98,7 +98,7 @@ def weighty_pairs(memberships: DataFrame, small: int = SMALL_GROUP) -> DataFrame
     largest_first = Window.partitionBy("member").orderBy(F.desc("size"), "group")
     is_kept = F.sum("weight").over(largest_first) >= F.col("needed")
     rows = materialize(with_group_size(memberships, ["group"], "size").withColumn("is_kept", is_kept))
-    candidates = _tiled_pairs(rows.where("is_kept"), small).select("a", "b").distinct()
+    candidates = tiled_pairs(rows.where("is_kept"), small).select("a", "b").distinct()
     owned = skew_join(candidates, rows.select(F.col("member").alias("a"), "group", "weight", "needed"), "a")
     shared = skew_join(owned, rows.select(F.col("member").alias("b"), "group"), ["b", "group"])
     totals = shared.groupBy("a", "b", "needed").agg(

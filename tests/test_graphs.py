@@ -125,7 +125,8 @@ def test_dense_groups_are_found_whatever_the_size_of_their_teams(spark, n_groups
     assert len({row.community_id for row in rows}) == n_groups
 
 
-def test_in_the_end_no_merge_raises_modularity(spark):
+def test_in_the_end_no_merge_raises_modularity(spark, monkeypatch):
+    monkeypatch.setattr("citeflow.analytics.communities.SMALL_GROUP", 2)
     papers = random_groups([40, 30, 20, *[3, 2] * 30], population=120)
     rows = research_communities(network_of(spark, papers), block=2).collect()
     label = {int(row.last_name): row.community_id for row in rows}
