@@ -6,7 +6,7 @@ refresh: over the staged sections and the feed's new ones together, without unso
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -19,21 +19,26 @@ from citeflow.operators.records import valid_citations
 from citeflow.operators.skew import skew_join
 from citeflow.operators.versions import current_rows
 from citeflow.schemas import Staged
+from citeflow.session import union_all
 from citeflow.sources.feed import first_per_section, list_feed
 from citeflow.sources.xml_files import scan_files
 from citeflow.storage.scratch import materialize
 from citeflow.storage.staging import sections_of
 
+_FIELDS = ("cited_ids", *fields_for("info"))
+
 
 @contextmanager
-def _refreshed(feed_dir: str, staged: Staged, deleted: DataFrame | None) -> Iterator[tuple[Corpus, DataFrame]]:
-    """The corpus as a refresh would leave it, and the feed's records that are current in it."""
+def after_refresh(
+    feed_dir: str, staged: Staged, deleted: DataFrame | None, fields: Iterable[str]
+) -> Iterator[tuple[Corpus, DataFrame]]:
+    """The corpus as a refresh would leave it, and the feed's records that are current in it, with some fields."""
     spark, finished = staged("ids").sparkSession, set(sections_of(staged("ids")))
     waiting = [file for file in list_feed(spark, feed_dir) if file.is_section_file and file.section_no not in finished]
-    with scan_files(spark, waiting, ["cited_ids", *fields_for("ids", "info")]) as scan:
+    with scan_files(spark, waiting, [*fields, *fields_for("ids")]) as scan:
         records = scan.records(first_per_section(scan.sound))
         new = stage_records(records)
-        corpus = Corpus.resolve(lambda table: staged(table).unionByName(new(table)), deleted)
+        corpus = Corpus.resolve(lambda table: union_all([staged(table), new(table)]), deleted)
         corpus = Corpus(corpus.staged, materialize(corpus.versions))
         yield corpus, current_rows(valid_citations(records), corpus.versions)
 
@@ -61,13 +66,13 @@ def citation_links(feed_dir: str, staged: Staged, deleted: DataFrame | None) ->
     DOIs are compared in lower case. ``n_holders`` counts the current pmids with the DOI; ``cited_pmid`` is the lowest
     of them, or null for a work outside the corpus.
     """
-    with _refreshed(feed_dir, staged, deleted) as (corpus, records):
+    with after_refresh(feed_dir, staged, deleted, _FIELDS) as (corpus, records):
         return materialize(_links(corpus, records))
 
 
 def journal_impact(feed_dir: str, staged: Staged, deleted: DataFrame | None) -> DataFrame:
     """Per journal: its papers, those that another paper cites, the links to them, and the links per paper."""
-    with _refreshed(feed_dir, staged, deleted) as (corpus, records):
+    with after_refresh(feed_dir, staged, deleted, _FIELDS) as (corpus, records):
         links = _links(corpus, records).where(F.col("pmid") != F.col("cited_pmid"))
         received = links.groupBy("cited_pmid").agg(F.count_distinct("pmid")).toDF("pmid", "n")
         return materialize(

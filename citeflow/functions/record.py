@@ -34,6 +34,7 @@ _SUBJECT = struct(code=attribute("UI"), major=attribute("MajorTopicYN"))
 _HEADING = struct(descriptor=first("DescriptorName", _SUBJECT), qualifiers=each("QualifierName", _SUBJECT))
 _NAMED_CODE = struct(code=attribute("UI"), name=TEXT)
 _BANK = struct(name=text("DataBankName"), numbers=each("AccessionNumberList/AccessionNumber"))
+_CORRECTION = struct(ref_type=attribute("RefType"), target=text("PMID"))
 _AUTHOR = struct(
     last_name=text("LastName"),
     fore_name=text("ForeName"),
@@ -67,6 +68,7 @@ RECORD_FIELDS = {
     "history_years": each("PubmedData/History/PubMedPubDate", text("Year")),
     "article_ids": each("PubmedData/ArticleIdList/ArticleId", _IDENTIFIER),
     "cited_ids": each("//Reference/ArticleIdList/ArticleId", _IDENTIFIER),
+    "corrections": each("MedlineCitation/CommentsCorrectionsList/CommentsCorrections", _CORRECTION),
     "withdrawn_pmids": each("PMID"),
 }
 
