@@ -58,21 +58,26 @@ def build_code_vocabulary(corpus: Corpus, names: DataFrame, vocabulary_dir: str)
 def tag_heading_mentions(corpus: Corpus, names: DataFrame) -> DataFrame:
     """Per citation and heading whose name its text has: how often in title and abstract, and whether it is assigned.
 
-    Every run of words that is as long as some name is looked up, so overlapping and nested mentions all count.
+    Wherever a word begins some name, the run of that name's length is looked up, so overlapping and nested mentions
+    all count.
     """
     named = names.where(F.col("code_kind") == "mesh").select("code", words("code_name").alias("words"))
     entries = named.select("code", F.array_join("words", " "), F.size("words")).toDF("mesh", "phrase", "length")
     dictionary = materialize(entries.where("length > 0"))
-    lengths = F.lit([row.length for row in dictionary.select("length").distinct().collect()]).cast("array<int>")
+    openings = dictionary.select(F.substring_index("phrase", " ", 1).alias("word"), "length").distinct()
+    longest = dictionary.agg(F.max("length")).first()[0] or 1
 
     citations = corpus.citations(title=F.col("title"), abstract=F.col("abstract"))
-    phrases = (
+    positions = (
         citations.repartition(full_width(names.sparkSession), "pmid")
         .select(*VERSION_KEY, F.posexplode(F.array(words("title"), words("abstract"))).alias("field", "words"))
-        .withColumn("length", F.explode(lengths))
-        .where(F.col("length") <= F.size("words"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("length") + 1)))
-        .select(*VERSION_KEY, "field", F.array_join(F.slice("words", "start", "length"), " ").alias("phrase"))
+        .select("*", F.posexplode("words").alias("place", "word"))
+        .select(*VERSION_KEY, "field", "word", F.slice("words", F.col("place") + 1, longest).alias("run"))
+    )
+    phrases = (
+        skew_join(positions, openings, "word")
+        .where(F.col("length") <= F.size("run"))
+        .select(*VERSION_KEY, "field", F.array_join(F.slice("run", 1, "length"), " ").alias("phrase"))
     )
     return (
         skew_join(phrases, dictionary, "phrase")

@@ -16,24 +16,27 @@ from citeflow.analytics.related import related_citations
 from citeflow.operators.corpus import Corpus
 from citeflow.operators.lookup import lookup
 from citeflow.operators.versions import version_list
-from citeflow.plans.abstract_index import AbstractIndex, upsert_abstracts
+from citeflow.plans.abstract_index import AbstractIndex, load_abstracts, upsert_abstracts
 from citeflow.plans.compact import compact_staging
 from citeflow.plans.extract import extract_sections
+from citeflow.plans.merge import MergedSnapshot, replace_deletion_list
 from citeflow.plans.publish import Deployment
 from citeflow.plans.refresh import daily_refresh
+from citeflow.plans.serving import index_snapshot, serve_lookups
 from citeflow.schemas import SNAPSHOT_SCHEMAS
 from citeflow.session import create_session
 from citeflow.sources.deletions import scan_deleted
 from citeflow.sources.feed import RELEASE_GLOB, describe_files
-from citeflow.storage.outputs import current_path, replace_version_list
+from citeflow.storage.outputs import compact_batches, current_path, replace_version_list
 from citeflow.storage.staging import ParquetStaging, Staging, TextStaging
-from citeflow.streaming.feed import stream_extract_sections
+from citeflow.streaming.feed import stream_abstract_index, stream_extract_sections
+from citeflow.streaming.progress import batch_report, recording_batches
 from citeflow.streaming.runner import Schedule
 
 # The exit status of a refresh whose snapshot was built but not published.
 REJECTED = 3
 
-_STAGING_FORMATS = {"parquet": ParquetStaging, "text": TextStaging}
+_STAGING_FORMATS = ("parquet", "text")
 _QUERY_PACKAGES = ("sources", "operators", "plans", "analytics", "learning")
 
 # The analyses that need nothing but staging and the deletion list.
@@ -78,7 +81,9 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _staging(spark: SparkSession, args: argparse.Namespace) -> Staging:
-    return _STAGING_FORMATS[args.format](spark, args.staging)
+    if args.format == "text":
+        return TextStaging(spark, args.staging)
+    return ParquetStaging(spark, args.staging, getattr(args, "buckets", None))
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace, truncate: int | bool = 60) -> None:
@@ -90,8 +95,8 @@ def _deliver(result: DataFrame, args: argparse.Namespace, truncate: int | bool =
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Stage new files, rebuild the snapshot and publish it if its size is plausible."""
-    staging = _staging(spark, args)
-    verdict = daily_refresh(spark, args.feed, args.deleted, staging, args.published, args.first_deployment)
+    locations = args.feed, args.deleted, _staging(spark, args), args.published
+    verdict = daily_refresh(spark, *locations, args.first_deployment, args.indexed)
     return 0 if verdict.published else REJECTED
 
 
@@ -114,8 +119,47 @@ def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _abstracts(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the abstracts of the feed over the abstract index."""
-    upsert_abstracts(spark, args.feed, args.index, args.start_index, args.glob)
+    """Write the abstracts of the feed over the abstract index, going on from where the last run stopped."""
+    if args.start_index is None:
+        load_abstracts(spark, args.feed, args.index, args.glob)
+    else:
+        upsert_abstracts(spark, args.feed, args.index, args.start_index, args.glob)
+
+
+def _follow_abstracts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the abstract index current as files land or are replaced."""
+    index = AbstractIndex(spark, args.index)
+    with recording_batches(index):
+        stream_abstract_index(args.feed, index, Schedule(args.progress, args.interval), args.glob).awaitTermination()
+
+
+def _progress(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show what the abstract index has finished, per file or per batch of its stream."""
+    index = AbstractIndex(spark, args.index)
+    _deliver(batch_report(index) if args.batches else index.progress(), args)
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a merged snapshot up to date with staging and with the whole deletion list, without a rebuild."""
+    stored, history = MergedSnapshot(spark, args.snapshot), _staging(spark, args).history()
+    changes = replace_deletion_list(stored, history, args.deleted)
+    stored.merge(history)
+    _deliver(changes, args)
+
+
+def _index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the lookup indexes that the published snapshot lacks."""
+    index_snapshot(Deployment(spark, args.published).deployed())
+
+
+def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer a table of requests, with key_kind and key_value, from the published snapshot."""
+    _deliver(serve_lookups(Deployment(spark, args.published).deployed(), spark.read.parquet(args.requests)), args)
+
+
+def _compact_batches(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the batches of a stopped monitor as one sorted folder."""
+    compact_batches(spark, args.folder)
 
 
 def _abstract(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -128,7 +172,8 @@ def _abstract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy staging to a new Parquet staging folder, without superseded versions."""
-    _deliver(compact_staging(_staging(spark, args).read, ParquetStaging(spark, args.target)), args)
+    target = ParquetStaging(spark, args.target, args.target_buckets)
+    _deliver(compact_staging(_staging(spark, args).read, target), args)
 
 
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,7 +189,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run an analysis on the current citations in staging."""
-    corpus = Corpus.resolve(_staging(spark, args).read, scan_deleted(spark, args.deleted))
+    corpus = Corpus.resolve(_staging(spark, args).history(), scan_deleted(spark, args.deleted))
     _deliver(_ANALYSES[args.name](corpus), args)
 
 
@@ -161,11 +206,16 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    feed, deleted, staging, published, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    shared = [argparse.ArgumentParser(add_help=False) for _ in range(8)]
+    feed, deleted, staging, buckets, published, index, stream, result = shared
     feed.add_argument("--feed", required=True, help="the folder that holds baseline and updatefiles")
     deleted.add_argument("--deleted", required=True, help="the deletion list, one pmid per line")
     staging.add_argument("--staging", required=True, help="the staging folder")
     staging.add_argument("--format", choices=_STAGING_FORMATS, default="parquet", help="the format of staging")
+    buckets.add_argument("--buckets", type=int, help="from now on, stage Parquet in this many buckets by pmid")
+    index.add_argument("--index", required=True, help="the folder of the abstract index")
+    stream.add_argument("--progress", required=True, help="the checkpoint folder of the stream")
+    stream.add_argument("--interval", help='keep running, looking for files this often, such as "10 minutes"')
     published.add_argument("--published", required=True, help="the folder of the snapshots that readers use")
     result.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     result.add_argument("--show", type=int, default=20, help="how many rows to show")
@@ -174,31 +224,35 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def add(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__, parents=parents)
+        name = run.__name__[1:].replace("_", "-")
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
         command.set_defaults(run=run)
         return command
 
-    command = add(_refresh, feed, deleted, staging, published)
+    command = add(_refresh, feed, deleted, staging, buckets, published)
     command.add_argument("--first-deployment", action="store_true", help="publish although nothing is deployed yet")
+    command.add_argument("--indexed", action="store_true", help="publish with indexes for all kinds of lookup")
 
-    add(_extract, staging).add_argument("files", nargs="+")
-
-    command = add(_follow, feed, staging)
-    command.add_argument("--progress", required=True, help="the checkpoint folder of the stream")
-    command.add_argument("--interval", help='keep running, looking for files this often, such as "10 minutes"')
-
+    add(_extract, staging, buckets).add_argument("files", nargs="+")
+    add(_follow, feed, staging, buckets, stream)
     add(_versions, deleted, staging).add_argument("--target", required=True, help="the folder of the version list")
+    add(_merge, deleted, staging, result).add_argument("--snapshot", required=True, help="the merged snapshot's folder")
+
+    load = add(_abstracts, feed, index)
+    load.add_argument("--start-index", type=int, help="ignore the stored progress, and pass over this many releases")
+    for command in (load, add(_follow_abstracts, feed, index, stream)):
+        command.add_argument("--glob", default=RELEASE_GLOB, help="the names of the feed's releases")
 
-    command = add(_abstracts, feed)
-    command.add_argument("--index", required=True, help="the folder of the abstract index")
-    command.add_argument("--start-index", type=int, default=0, help="how many releases to pass over")
-    command.add_argument("--glob", default=RELEASE_GLOB, help="the names of the feed's releases")
+    add(_abstract, index, result).add_argument("pmids", nargs="+", type=int)
+    add(_progress, index, result).add_argument("--batches", action="store_true", help="one row per batch")
 
-    command = add(_abstract, result)
-    command.add_argument("--index", required=True, help="the folder of the abstract index")
-    command.add_argument("pmids", nargs="+", type=int)
+    command = add(_compact, staging, result)
+    command.add_argument("--target", required=True, help="the new staging folder")
+    command.add_argument("--target-buckets", type=int, help="write the copy in this many buckets by pmid")
 
-    add(_compact, staging, result).add_argument("--target", required=True, help="the new staging folder")
+    add(_compact_batches).add_argument("folder")
+    add(_index, published)
+    add(_answer, published, result).add_argument("--requests", required=True, help="a Parquet table of requests")
 
     command = add(_lookup, published, result)
     command.add_argument("table", choices=SNAPSHOT_SCHEMAS)

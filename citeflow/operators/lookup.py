@@ -20,7 +20,8 @@ from citeflow.storage.scratch import materialize
 
 KEY = ["key_kind", "key_value"]
 
-_SHORT_LIST = 200
+# Up to this many keys are pushed into a scan.
+SHORT_LIST = 200
 
 
 def lookup(table: DataFrame, column: str, keys: DataFrame | list) -> DataFrame:
@@ -39,8 +40,8 @@ def rows_like(table: DataFrame, batch: DataFrame, columns: list[str]) -> DataFra
     If the first column has few values in the batch, they are also pushed into the scan, so that a table in that
     order is hardly read.
     """
-    values = [row[0] for row in batch.select(columns[0]).dropna().distinct().take(_SHORT_LIST + 1)]
-    scanned = lookup(table, columns[0], values) if len(values) <= _SHORT_LIST else table
+    values = [row[0] for row in batch.select(columns[0]).dropna().distinct().take(SHORT_LIST + 1)]
+    scanned = lookup(table, columns[0], values) if len(values) <= SHORT_LIST else table
     return skew_join(scanned, batch.select(columns), columns, "left_semi")
 
 

@@ -12,6 +12,7 @@ from citeflow.functions.identifiers import parse_pmcid
 from citeflow.operators.corpus import Corpus
 from citeflow.operators.snapshot import VERSIONED_ROWS, published_columns, row_bytes
 from citeflow.operators.versions import drop_deleted, first_lines
+from citeflow.plans.serving import index_snapshot
 from citeflow.plans.snapshot import build_snapshot, snapshot_bytes
 from citeflow.schemas import VERSION_KEY, Staged
 from citeflow.session import local_frame, union_all
@@ -73,11 +74,12 @@ class Deployment:
         published = [verdict.snapshot for verdict in self.verdicts() if verdict.published]
         return Files(self.spark).other_folders(f"{self.folder}/snapshots", published[-max(keep, 1) :])
 
-    def publish(self, corpus: Corpus, first_deployment: bool = False) -> Verdict:
+    def publish(self, corpus: Corpus, first_deployment: bool = False, indexed: bool = False) -> Verdict:
         """Build a fresh candidate, measure it and log the verdict. That one log entry switches all five tables.
 
         With nothing deployed there is no size to compare with, and the candidate is rejected unless
-        ``first_deployment`` is set. The flag has no effect once a snapshot is deployed.
+        ``first_deployment`` is set. The flag has no effect once a snapshot is deployed. If ``indexed``, a candidate
+        that passes gets its lookup indexes before readers switch to it.
         """
         name = unique_name()
         size = snapshot_bytes(build_snapshot(corpus, self._snapshot(name)))
@@ -85,6 +87,8 @@ class Deployment:
             verdict = Verdict(name, size, deployed.size_bytes, *size_gate(size, deployed.size_bytes))
         else:
             verdict = Verdict(name, size, None, None, first_deployment)
+        if indexed and verdict.published:
+            index_snapshot(self._snapshot(name))
         self._log.append(verdict._asdict())
         log.log(logging.INFO if verdict.published else logging.WARNING, "%s: %s", self.folder, verdict)
         return verdict

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from citeflow.operators.corpus import Corpus
 from citeflow.operators.versions import sections_where
-from citeflow.plans import compact, export, publish, quarantine, snapshot
+from citeflow.plans import compact, export, publish, quarantine, serving, snapshot
 from citeflow.plans.merge import MergedSnapshot
-from citeflow.session import local_frame
+from citeflow.session import full_width, local_frame
 from citeflow.sources.tables import Tables
 from citeflow.storage.scratch import scratch_path
 from citeflow.storage.snapshots import Snapshot
-from citeflow.storage.staging import ParquetStaging
+from citeflow.storage.staging import ParquetStaging, sections_of
 
 
 def validate_records(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -34,6 +34,25 @@ def build_snapshot(spark: SparkSession, data_dir: str, snapshot_dir: str | None
     return snapshot.rows_per_pmid(target.read)
 
 
+def rebuild_from_buckets(
+    spark: SparkSession, data_dir: str, staging_dir: str | None = None, snapshot_dir: str | None = None
+) -> DataFrame:
+    """Move the history into buckets and build a snapshot where it lies. Per pmid: its version and its rows."""
+    tables = Tables(spark, data_dir)
+    staging = ParquetStaging(spark, staging_dir or scratch_path(spark, "staging"), buckets=full_width(spark))
+    staging.load(tables.staged, dict.fromkeys(sections_of(tables.staged("ids"))))
+    target = Snapshot(spark, snapshot_dir or scratch_path(spark, "snapshot"))
+    built = snapshot.build_snapshot(Corpus.resolve(staging.history(), tables.deleted()), target)
+    return snapshot.describe_citations(built.read)
+
+
+def serve_snapshot_lookups(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """Store and index a snapshot, unless that has been done, and answer all requests for single keys from it."""
+    tables, stored = Tables(spark, data_dir), Snapshot(spark, snapshot_dir or scratch_path(spark, "snapshot"))
+    serving.index_snapshot(snapshot.build_snapshot(tables.corpus(), stored))
+    return serving.serve_lookups(stored, tables.read("lookup_requests"))
+
+
 def publish_snapshot(
     spark: SparkSession, data_dir: str, publish_dir: str | None = None, cutoffs: Sequence[int] = (30, 50)
 ) -> DataFrame:

@@ -24,17 +24,20 @@ def daily_refresh(
     staging: Staging | str,
     publish_dir: str,
     first_deployment: bool = False,
+    indexed: bool = False,
 ) -> Verdict:
     """Stage the new files of a feed, rebuild the snapshot without the deleted citations, and publish it if plausible.
 
     ``staging`` is a staging area or the folder of a Parquet one. A rerun, or a restart after a stop, stages nothing
-    twice. The first load of a mirror is the same run with ``first_deployment``.
+    twice. The first load of a mirror is the same run with ``first_deployment``. ``indexed`` also writes the indexes
+    for lookups by other keys than the pmid.
     """
     deleted = scan_deleted(spark, deletion_list)
     if isinstance(staging, str):
         staging = ParquetStaging(spark, staging)
     extract_sections(list_feed(spark, feed_dir), staging)
-    return Deployment(spark, publish_dir).publish(Corpus.resolve(staging.read, deleted), first_deployment)
+    corpus = Corpus.resolve(staging.history(), deleted)
+    return Deployment(spark, publish_dir).publish(corpus, first_deployment, indexed)
 
 
 def citation_changes(before: Corpus, after: Corpus) -> DataFrame:

@@ -1,7 +1,12 @@
-"""A stored snapshot: a version list and the five tables that follow it."""
+"""A stored snapshot: a version list, the five tables that follow it, and copies of those for lookups by other keys.
+
+Every table is partitioned by a ``part`` that follows from its key alone. For the five tables that is a range of pmids,
+the same in all of them; for the copies, its *indexes*, it is a hash. A lookup reads only the parts of its keys.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -9,37 +14,72 @@ from pyspark.sql import functions as F
 
 from citeflow.operators.snapshot import row_bytes
 from citeflow.schemas import SNAPSHOT_SCHEMAS, VERSIONS_SCHEMA
+from citeflow.session import full_width
 from citeflow.storage.commits import CommitLog
 from citeflow.storage.files import unique_name
 
 STORED_SCHEMAS = {"versions": VERSIONS_SCHEMA, **SNAPSHOT_SCHEMAS}
 
 # Lookup keys with many distinct values get Bloom filters. Bank, mesh and qual have few, so Parquet's dictionaries
-# already rule out row groups, and sorting does the same for the first column, the pmid.
+# already rule out row groups, and sorting does the same for the column that a table is in the order of.
 BLOOM_FILTERED = ("acc", "alt", "pmcid")
 
+# There is a range of pmids for each shuffle partition, as long as each gets this many citations.
+MIN_RANGE_PMIDS = 500
+
 
 class UnfinishedSnapshotError(RuntimeError):
     """A snapshot was read before all its tables were complete."""
 
 
 class FinishedTable(NamedTuple):
-    """Where a complete table lies, which run of the build wrote it, and the bytes of its values if recorded."""
+    """Where a complete table lies, which run of the build wrote it, and the bytes of its values if recorded.
+
+    The version list also has the ``bounds`` of the ranges: the lowest pmid of each but the first.
+    """
 
     path: str
     run: int
     size: int | None
+    bounds: list[int] | None
+
+
+class AccessPath(NamedTuple):
+    """The rows of a table with their ``part``, and the expression that gives the part from the key column."""
+
+    rows: DataFrame
+    part: Column
 
 
-def write_for_lookups(rows: DataFrame, path: str) -> None:
-    """Write a table so that a lookup by any of its keys can skip the row groups that do not have the key."""
+def write_for_lookups(rows: DataFrame, path: str, key: str | None = None) -> None:
+    """Write a table in the order of a key, by default its first column, and by ``part`` if it has that column.
+
+    A lookup by any of its keys can then skip the row groups that do not have the key.
+    """
     options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in BLOOM_FILTERED if name in rows.columns}
     options["parquet.bloom.filter.adaptive.enabled"] = "true"
-    rows.sortWithinPartitions(rows.columns[0]).write.options(**options).parquet(path)
+    parts = [name for name in rows.columns if name == "part"]
+    rows.sortWithinPartitions(*parts, key or rows.columns[0]).write.options(**options).partitionBy(parts).parquet(path)
+
+
+def _in_parts(rows: DataFrame, part: Column) -> DataFrame:
+    """Rebalancing needs no sample of the rows, and spreads the part of a hot key over many tasks."""
+    return rows.withColumn("part", part).hint("rebalance", "part")
+
+
+def _range_of_pmid(bounds: list[int]) -> Column:
+    """How many of some ascending bounds the pmid reaches, by bisection."""
+    listed = ", ".join(f"{bound}L" for bound in [0, *bounds])
+    steps = ", ".join(str(1 << bit) for bit in range(len(bounds).bit_length(), -1, -1))
+    return F.expr(f"aggregate(array({steps}), 0, (n, step) -> IF(get(array({listed}), n + step) <= pmid, n + step, n))")
+
 
+def _hash_part(column: str, n_parts: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(n_parts)).cast("int")
 
-def _size(rows: DataFrame) -> Column:
-    return F.coalesce(F.sum(row_bytes(rows.columns)), F.lit(0)).alias("size")
+
+def _size(columns: list[str]) -> Column:
+    return F.coalesce(F.sum(row_bytes(columns)), F.lit(0)).alias("size")
 
 
 class Snapshot:
@@ -53,38 +93,78 @@ class Snapshot:
     def finished(self) -> dict[str, FinishedTable]:
         """The complete tables. They never change, so each is looked up only until it is found."""
         for name in STORED_SCHEMAS:
-            if name not in self._finished and (entry := CommitLog(self.spark, f"{self.folder}/{name}").latest()):
+            if name not in self._finished and (entry := self._log(name).latest()):
                 path = f"{self.folder}/{name}/{entry['attempt']}"
-                self._finished[name] = FinishedTable(path, entry["run"], entry.get("size"))
+                self._finished[name] = FinishedTable(path, entry["run"], entry.get("size"), entry.get("bounds"))
         return dict(self._finished)
 
     def write(self, name: str, rows: DataFrame, run: int) -> None:
-        """Write a table in ranges of pmids, beside whatever earlier attempts left, and mark it complete."""
+        """Write a table beside whatever earlier attempts left, and mark it complete.
+
+        The version list comes first. The bounds of the ranges are taken while it is written, once for all tables.
+        """
         attempt, written = unique_name(), Observation()
-        measured = rows.repartitionByRange("pmid").observe(written, _size(rows))
+        if name == "versions":
+            width = full_width(self.spark)
+            quantiles = F.expr(f"approx_percentile(pmid, array({', '.join(f'{n / width}D' for n in range(width))}))")
+            measured = rows.observe(written, _size(rows.columns), F.count("*").alias("n"), quantiles.alias("lowest"))
+        else:
+            part = _range_of_pmid(self._table("versions", needs=["versions"]).bounds or [])
+            measured = _in_parts(rows, part).observe(written, _size(rows.columns))
         write_for_lookups(measured, f"{self.folder}/{name}/{attempt}")
-        CommitLog(self.spark, f"{self.folder}/{name}").append({"attempt": attempt, "run": run, **written.get})
+        entry = {"attempt": attempt, "run": run, "size": written.get["size"]}
+        if name == "versions":
+            step = -(-width * MIN_RANGE_PMIDS // max(written.get["n"], 1))
+            entry["bounds"] = sorted(set((written.get["lowest"] or [])[step::step]))
+        self._log(name).append(entry)
+
+    def write_index(self, name: str, column: str) -> None:
+        """Copy a table of a finished snapshot in the order of another key, unless that has been done."""
+        if not (log := self._log(f"{name}_by_{column}")).latest():
+            rows, attempt = self.read(name), unique_name()
+            n_parts = len(self.finished()["versions"].bounds or []) + 1
+            path = f"{self.folder}/{name}_by_{column}/{attempt}"
+            write_for_lookups(_in_parts(rows, _hash_part(column, n_parts)), path, column)
+            log.append({"attempt": attempt, "parts": n_parts})
 
     def size(self, name: str) -> int:
         """The bytes of all values in a table of a finished snapshot. It is read only if they were not recorded."""
-        rows, recorded = self.read(name), self.finished()[name].size
-        return rows.agg(_size(rows)).first()[0] if recorded is None else recorded
+        if (recorded := self._table(name).size) is not None:
+            return recorded
+        rows = self.read(name)
+        return rows.agg(_size(rows.columns)).first()[0]
 
     def versions(self) -> DataFrame:
         """The version list, which a build needs before the other tables exist."""
-        return self._open("versions", needs=["versions"])
+        return self._open("versions", self._table("versions", needs=["versions"]).path).drop("part")
 
     def read(self, name: str) -> DataFrame:
         """One of the tables of a finished snapshot."""
-        return self._open(name, needs=list(STORED_SCHEMAS))
-
-    def _open(self, name: str, needs: list[str]) -> DataFrame:
-        finished = self.finished()
-        if missing := [table for table in needs if table not in finished]:
-            raise UnfinishedSnapshotError(f"{self.folder} lacks {', '.join(missing)}")
-        return self.spark.read.schema(STORED_SCHEMAS[name]).parquet(finished[name].path)
+        return self._open(name, self._table(name).path).drop("part")
+
+    def access_path(self, name: str, column: str) -> AccessPath:
+        """The best way into a table by one column. Without ranges or an index for it, the table is a single part."""
+        table, bounds = self._table(name), self._table("versions").bounds
+        if column == "pmid" and bounds is not None:
+            return AccessPath(self._open(name, table.path), _range_of_pmid(bounds))
+        if index := self._log(f"{name}_by_{column}").latest():
+            path = f"{self.folder}/{name}_by_{column}/{index['attempt']}"
+            return AccessPath(self._open(name, path), _hash_part(column, index["parts"]))
+        return AccessPath(self.read(name).withColumn("part", F.lit(0)), F.lit(0))
 
     def register_views(self, prefix: str = "") -> None:
         """Make the five tables queryable by name in Spark SQL."""
         for name in SNAPSHOT_SCHEMAS:
             self.read(name).createOrReplaceTempView(prefix + name)
+
+    def _log(self, name: str) -> CommitLog:
+        return CommitLog(self.spark, f"{self.folder}/{name}")
+
+    def _table(self, name: str, needs: Iterable[str] = tuple(STORED_SCHEMAS)) -> FinishedTable:
+        finished = self.finished()
+        if missing := [table for table in needs if table not in finished]:
+            raise UnfinishedSnapshotError(f"{self.folder} lacks {', '.join(missing)}")
+        return finished[name]
+
+    def _open(self, name: str, path: str) -> DataFrame:
+        return self.spark.read.schema(f"{STORED_SCHEMAS[name]}, part int").parquet(path)

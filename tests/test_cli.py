@@ -7,7 +7,7 @@ import pytest
 
 from citeflow.cli import REJECTED, main
 from citeflow.plans.abstract_index import NoReleasesError
-from tests.support.builders import document, land, record
+from tests.support.builders import document, land, record, write_parquet
 
 
 def test_a_day_in_the_life_of_a_mirror(spark, tmp_path, capsys):
@@ -39,6 +39,23 @@ def test_a_day_in_the_life_of_a_mirror(spark, tmp_path, capsys):
     assert sorted(lines) == [b"1\t1\t7", b"2\t2\t"]
 
 
+def test_buckets_indexes_merges_and_progress(spark, tmp_path, capsys):
+    def run(command: str) -> str:
+        assert main(command.replace("@", f"{tmp_path}/").split(), spark) == 0
+        return capsys.readouterr().out
+
+    land(tmp_path, "baseline/cite25n1.xml.gz", document(record(1, "Moss", "On moss.", ["D1"]), record(2)))
+    write_parquet(tmp_path / "requests", "key_kind string, key_value string", [("mesh", "D1")])
+    one, none = land(tmp_path, "one.gz", "2"), land(tmp_path, "none.gz", "")
+    run(f"refresh --feed @ --staging @s --buckets 2 --published @p --deleted {one} --first-deployment --indexed")
+    assert "[, D1, , , ]" in run("answer --published @p --requests @requests")
+    assert len(list(tmp_path.glob("p/snapshots/*/*_by_*/_log"))) == 6
+    assert "removed" in run(f"merge --staging @s --snapshot @m --deleted {one}")
+    assert "restored" in run(f"merge --staging @s --snapshot @m --deleted {none}")
+    run("follow-abstracts --feed @ --index @i --progress @c")
+    assert "loaded" in run("progress --index @i") and "NULL" not in run("progress --index @i --batches")
+
+
 def test_a_named_query_writes_its_result(spark, sample_dir, tmp_path):
     assert main(["query", "journal_year_counts", "--tables", sample_dir, "--output", f"{tmp_path}/out"], spark) == 0
     assert spark.read.parquet(f"{tmp_path}/out").columns[:2] == ["journal", "pub_year"]

@@ -8,14 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from citeflow.analytics.queries import journal_year_counts
+from citeflow.analytics.vocabulary import tag_heading_mentions
 from citeflow.operators import queries
 from citeflow.operators.lookup import lookup
 from citeflow.operators.skew import skew_join
 from citeflow.operators.versions import current_rows, latest_versions
 from citeflow.plans import export
 from citeflow.plans.queries import export_trial_abstracts
+from citeflow.session import local_frame
 from citeflow.storage.keyed import KeyedTables
 from citeflow.storage.snapshots import Snapshot, write_for_lookups
+from tests.support.builders import corpus_of
+from tests.support.compare import assert_rows
 from tests.support.settings import settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -127,6 +131,16 @@ def test_texts_are_filtered_before_they_move(query, text, spark, sample_dir, pla
 
 def test_the_files_of_a_snapshot_have_disjoint_ranges_of_pmids(spark, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        Snapshot(spark, str(tmp_path)).write("type", spark.range(5_000).toDF("pmid").repartition(4), run=1)
-    files = sorted(pq.read_table(path)["pmid"].to_pylist() for path in tmp_path.glob("type/*/*.parquet"))
+        for name in ("versions", "type"):
+            Snapshot(spark, str(tmp_path)).write(name, spark.range(5_000).toDF("pmid").repartition(4), run=1)
+    files = sorted(pq.read_table(path)["pmid"].to_pylist() for path in tmp_path.glob("type/*/*/*.parquet"))
     assert len(files) > 1 and all(max(lower) < min(higher) for lower, higher in pairwise(files))
+    assert max(map(len, files)) < 1.01 * min(map(len, files))
+
+
+def test_names_of_many_lengths_are_sought_only_where_their_first_word_stands(spark, plan_of):
+    rows = [("mesh", f"D{n}", " ".join(["moss"] * n)) for n in range(1, 16)] + [("mesh", "D0", "Moss, green")]
+    corpus = corpus_of(spark, info=[{"pmid": 1, "title": "Moss moss", "abstract": "moss moss moss-green"}])
+    tagged = tag_heading_mentions(corpus, local_frame(spark, rows, "code_kind string, code string, code_name string"))
+    assert_rows(tagged.drop("pmid", "is_assigned"), [("D0", 0, 1), ("D1", 2, 3), ("D2", 1, 2), ("D3", 0, 1)])
+    assert len(re.findall("Generate", plan_of(tagged))) == 2, "the fields and their words"
