@@ -22,9 +22,9 @@ from citeflow.plans.extract import extract_sections
 from citeflow.plans.merge import MergedSnapshot, replace_deletion_list
 from citeflow.plans.publish import Deployment
 from citeflow.plans.refresh import daily_refresh
-from citeflow.plans.serving import index_snapshot, serve_lookups
+from citeflow.plans.serving import find_rows, index_snapshot, serve_lookups
 from citeflow.schemas import SNAPSHOT_SCHEMAS
-from citeflow.session import create_session
+from citeflow.session import create_session, local_frame
 from citeflow.sources.deletions import scan_deleted
 from citeflow.sources.feed import RELEASE_GLOB, describe_files
 from citeflow.storage.outputs import compact_batches, current_path, replace_version_list
@@ -178,7 +178,8 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Find the rows of a published table by the values of one column."""
-    _deliver(lookup(Deployment(spark, args.published).deployed().read(args.table), args.column, args.keys), args)
+    keys = local_frame(spark, zip(args.keys), "key string")
+    _deliver(find_rows(Deployment(spark, args.published).deployed(), args.table, args.column, keys), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:

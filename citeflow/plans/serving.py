@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citeflow.functions.identifiers import numeric_id
 from citeflow.functions.text import or_empty
-from citeflow.operators.lookup import KEY, SHORT_LIST, requested_keys
+from citeflow.operators.lookup import KEY, SHORT_LIST, lookup, requested_keys
 from citeflow.operators.skew import skew_join
 from citeflow.schemas import SNAPSHOT_SCHEMAS
 from citeflow.session import concurrently, union_all
@@ -56,6 +56,14 @@ def _conditions(keys: DataFrame) -> dict[str, Column]:
     return conditions
 
 
+def find_rows(snapshot: Snapshot, table: str, column: str, keys: DataFrame) -> DataFrame:
+    """The rows of one table whose ``column`` is among a one-column table of keys, read from their parts alone."""
+    rows, part = snapshot.access_path(table, column)
+    typed = keys.toDF(column).select(F.col(column).try_cast(rows.schema[column].dataType).alias(column))
+    keys = materialize(typed.dropna().distinct().withColumns({"key_kind": F.lit(column), "part": part}))
+    return lookup(rows.where(_conditions(keys)[column]).drop("part"), column, keys.select(column))
+
+
 def serve_lookups(snapshot: Snapshot, requests: DataFrame) -> DataFrame:
     """(key_kind, key_value, table_name, pmid, row_values) for every distinct request and stored row that it matches.
 

@@ -1,5 +1,6 @@
-"""Citation links follow the versions of a refresh. The records and DOIs are made up."""
+"""Citation and correction links follow the versions of a refresh. The records and DOIs are made up."""
 
+from citeflow.analytics.corrections import correction_links
 from citeflow.analytics.impact import citation_links, journal_impact
 from citeflow.session import local_frame
 from tests.support.builders import PROLOG, document, land, record, staged_of
@@ -24,3 +25,21 @@ def test_only_current_records_of_sound_files_cite(spark, tmp_path):
     links = [(2, "doi/3", 3, 1), (3, "doi/1", 1, 1), (3, "doi/99", None, 0)]
     assert_rows(citation_links(str(tmp_path), staged, deleted), links)
     assert_rows(journal_impact(str(tmp_path), staged, deleted), [("J", 2, 1, 1, 0.5), ("Old", 2, 1, 1, 0.5)])
+
+
+def correcting(pmid: int, targets: dict, trials: tuple[str, ...] = ()) -> str:
+    links = (f"<CommentsCorrections{kind}><PMID>{text}</PMID></CommentsCorrections>" for text, kind in targets.items())
+    listed = f"<CommentsCorrectionsList>{''.join(links)}</CommentsCorrectionsList>"
+    return record(pmid, accessions=trials).replace("</MedlineCitation>", f"{listed}</MedlineCitation>")
+
+
+def test_corrections_name_their_targets_and_the_trials_of_both(spark, tmp_path):
+    trials = [(1, 1, "NCT9"), (1, 2, "NCT3"), (1, 2, "NCT1"), (6, 1, "NCT6")]
+    staged = staged_of(spark, accessions=[{"pmid": pmid, "section_no": n, "acc": acc} for pmid, n, acc in trials])
+    retracts, deleted = ' RefType="RetractionOf"', local_frame(spark, [(6,), (6,), (7,)], "pmid bigint")
+    targets = {1: retracts, " 01 ": retracts, 2: "", 3: "", 6: "", 7: "", 8: ' RefType="x"', "9x": "", "": ""}
+    land(tmp_path, "updatefiles/n3.xml.gz", document(correcting(2, {4: ""}), correcting(6, {1: ""})))
+    land(tmp_path, "updatefiles/n4.xml.gz", document(correcting(2, targets, ("NCT3",)), correcting(3, {8: ""})))
+    expected = [(2, "RetractionOf", 1, "current", ["NCT1", "NCT3"]), (2, "", 3, "current", ["NCT3"])]
+    expected += [(2, "", 6, "deleted", ["NCT3"]), (2, "", 7, "deleted", ["NCT3"]), (2, "x", 8, "unknown", ["NCT3"])]
+    assert_rows(correction_links(str(tmp_path), staged, deleted), [*expected, (3, "", 8, "unknown", [])])

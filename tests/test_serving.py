@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citeflow.operators.corpus import Corpus
 from citeflow.plans import serving
-from citeflow.plans.serving import SEARCHED_TABLES, index_snapshot, serve_lookups
+from citeflow.plans.serving import SEARCHED_TABLES, find_rows, index_snapshot, serve_lookups
 from citeflow.plans.snapshot import build_snapshot
 from citeflow.schemas import STAGED_FIELDS
 from citeflow.session import local_frame
@@ -66,6 +66,12 @@ def test_a_large_batch_opens_only_the_ranges_and_tables_that_it_needs(spark, sna
     assert files_read == dict.fromkeys(SEARCHED_TABLES["pmid"], 2)
 
 
+@pytest.mark.parametrize("column, key", [("pmcid", "5"), ("qual", "PMC5"), ("mesh_major", "PMC5")])
+def test_typed_rows_are_found_by_any_column(spark, snapshot, column, key):
+    keys = local_frame(spark, [(key,), (key,), (None,), ("unknown",)], "key string")
+    assert_rows(find_rows(snapshot, "mesh", column, keys), [(5, 5, *["PMC5"] * 4)])
+
+
 def test_answers_are_the_same_before_during_and_after_indexing(spark, tmp_path):
     mesh = [{"pmid": 7, "mesh": "D1", "qual": "Q1"}] * 2 + [{"pmid": 8, "mesh": "D1"}]
     corpus = corpus_of(spark, mesh=mesh, types=[{"pmid": 8, "section_no": 2, "pub_type": "T1"}])
