@@ -6,6 +6,7 @@ the same in all of them; for the copies, its *indexes*, it is a hash. A lookup r
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -24,8 +25,9 @@ STORED_SCHEMAS = {"versions": VERSIONS_SCHEMA, **SNAPSHOT_SCHEMAS}
 # already rule out row groups, and sorting does the same for the column that a table is in the order of.
 BLOOM_FILTERED = ("acc", "alt", "pmcid")
 
-# There is a range of pmids for each shuffle partition, as long as each gets this many citations.
+# There is a range of pmids for each shuffle partition, within these bounds. A large range has many files.
 MIN_RANGE_PMIDS = 500
+MAX_RANGES = 4_096
 
 
 class UnfinishedSnapshotError(RuntimeError):
@@ -82,6 +84,21 @@ def _size(columns: list[str]) -> Column:
     return F.coalesce(F.sum(row_bytes(columns)), F.lit(0)).alias("size")
 
 
+def _write_measured(rows: DataFrame, path: str, *metrics: Column) -> dict:
+    written = Observation()
+    write_for_lookups(rows.observe(written, _size(rows.drop("part").columns), *metrics), path)
+    return written.get
+
+
+def _write_versions(versions: DataFrame, path: str) -> dict:
+    """Gives the list's size, and the bounds that cut its pmids into ranges of like counts."""
+    width = min(full_width(versions.sparkSession), MAX_RANGES)
+    quantiles = F.expr(f"approx_percentile(pmid, array({', '.join(f'{n / width}D' for n in range(width))}))")
+    found = _write_measured(versions, path, F.count("*").alias("n"), quantiles.alias("lowest"))
+    step = math.ceil(width * MIN_RANGE_PMIDS / max(found["n"], 1))
+    return {"size": found["size"], "bounds": sorted(set((found["lowest"] or [])[step::step]))}
+
+
 class Snapshot:
     """Each table has its own folder and log, so a build can stop and resume. Readers get all tables or none."""
 
@@ -103,20 +120,14 @@ class Snapshot:
 
         The version list comes first. The bounds of the ranges are taken while it is written, once for all tables.
         """
-        attempt, written = unique_name(), Observation()
+        attempt = unique_name()
+        path = f"{self.folder}/{name}/{attempt}"
         if name == "versions":
-            width = full_width(self.spark)
-            quantiles = F.expr(f"approx_percentile(pmid, array({', '.join(f'{n / width}D' for n in range(width))}))")
-            measured = rows.observe(written, _size(rows.columns), F.count("*").alias("n"), quantiles.alias("lowest"))
+            found = _write_versions(rows, path)
         else:
-            part = _range_of_pmid(self._table("versions", needs=["versions"]).bounds or [])
-            measured = _in_parts(rows, part).observe(written, _size(rows.columns))
-        write_for_lookups(measured, f"{self.folder}/{name}/{attempt}")
-        entry = {"attempt": attempt, "run": run, "size": written.get["size"]}
-        if name == "versions":
-            step = -(-width * MIN_RANGE_PMIDS // max(written.get["n"], 1))
-            entry["bounds"] = sorted(set((written.get["lowest"] or [])[step::step]))
-        self._log(name).append(entry)
+            bounds = self._table("versions", needs=["versions"]).bounds or []
+            found = _write_measured(_in_parts(rows, _range_of_pmid(bounds)), path)
+        self._log(name).append({"attempt": attempt, "run": run, **found})
 
     def write_index(self, name: str, column: str) -> None:
         """Copy a table of a finished snapshot in the order of another key, unless that has been done."""
