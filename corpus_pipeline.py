@@ -2,8 +2,8 @@
 
 Every stage takes (spark, docs, sf_dir), where ``sf_dir`` holds the ``documents``, ``labels`` and ``benchmark``
 tables. All but the last return the columns of ``documents`` and no others. A null or empty text passes every stage
-and ends with no tokens, repeated rows become one, a null in any other column changes no decision, and an empty table
-stays empty. Texts of any length are processed whole.
+and ends with no tokens. Repeated rows become one if they have a word, and otherwise are no duplicates of each other.
+A null in any other column changes no decision, and an empty table stays empty. Texts of any length are processed whole.
 """
 
 from __future__ import annotations
