@@ -36,15 +36,25 @@ _TABLE_OPTIONS = {
 }
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a query's shuffle files when it ends. A session that has chosen either way is left alone."""
+    if spark.conf.get(_FREE_SHUFFLES, None) is not None:
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_FREE_SHUFFLES)
+
+
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to the shared checkpoint folder and read them back. The shuffle files behind them are freed."""
     spark = rows.sparkSession
-    path, before = path or scratch_path(spark, "table"), spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    path = path or scratch_path(spark, "table")
+    with _freeing_shuffles(spark):
         rows.write.options(**_TABLE_OPTIONS).parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
