@@ -1,20 +1,22 @@
 """Group the spellings of a vocabulary that are one edit apart, by walking a trie with joins.
 
 The trie is a table of edges and the search a table of states, (word, position, node, edits). Each level joins the
-two, and a state that reaches a leaf with its one edit spent has found a neighbour. Three things keep that small:
+two, and a state that reaches a leaf with its one edit spent has found a neighbour. Four things keep that small:
 
 - One edit leaves the first or the second half of a word intact. So words are also read backwards, and every length
   and intact half has a root of its own (Mihov and Schulz, Computational Linguistics 2004). No edit is ever tried near
   the top of a trie, where every letter is a branch.
 - Nearness is mutual. A state only drops a letter or replaces one by a higher one, and the pairs are then mirrored.
 - An edge holds all the letters up to the next branch, so long words take no more levels than short ones.
+- After its edit a state must match to the end. An edge has one of 64 bits set for the ending of each word below it,
+  and no state spends its edit to enter an edge that lacks the bit of its own ending.
 
 A state meets one edge for each letter of the alphabet at most, however many words lie below its node.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.llm.frames import Store, lower_ascii, stored, workspace
@@ -22,120 +24,124 @@ from citeflow.operators.skew import skew_join
 from citeflow.session import union_all
 
 # The ASCII letters and the upper quarter of Latin-1.
-LATIN_RUN = r"[a-zA-ZÀ-ÿ]+"
+LATIN_LETTER = "[a-zA-ZÀ-ÿ]"
 
 _SEARCH = ["word", "n", "backwards", "target_length"]
 
 
-def letter_runs(docs: DataFrame, pattern: str = LATIN_RUN) -> DataFrame:
-    """(doc_id, word) for every match of ``pattern`` in the whole texts, with A to Z in lower case.
+def letter_runs(docs: DataFrame, letter: str = LATIN_LETTER, min_length: int = 1) -> DataFrame:
+    """(doc_id, word) for every maximal run of at least ``min_length`` letters, with A to Z in lower case.
 
-    A null or empty text gives no row, a repeated document gives its rows again, and other columns are ignored.
+    ``letter`` is a regular expression for one character. Texts are read whole, a null or empty one gives no row, a
+    repeated document gives its rows again, and other columns are ignored.
     """
-    runs = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).alias("word"))
-    return runs.withColumn("word", lower_ascii("word"))
-
-
-def _common_prefix(a: Column, b: Column) -> Column:
-    """How many letters two texts share at their start. Bisection keeps that cheap for very long ones."""
-
-    def extend(known: Column, bit: Column) -> Column:
-        longer = known + F.pow(2, bit).cast("int")
-        return F.when(F.left(a, longer) == F.left(b, longer), longer).otherwise(known)
-
-    bisected = F.aggregate(F.sequence(F.log2(F.length(a)).cast("int") + 1, F.lit(0)), F.lit(0), extend)
-    return F.when(a == b, F.length(a)).when(a.substr(1, 1) != b.substr(1, 1), 0).otherwise(bisected)
+    runs = F.regexp_extract_all("text", F.lit(f"{letter}{{{min_length},}}"), F.lit(0))
+    return docs.select("doc_id", F.explode(runs).alias("word")).withColumn("word", lower_ascii("word"))
+
+
+def _common_prefix(a: str, b: str) -> str:
+    """SQL for how many letters two texts share at their start. Bisection keeps that cheap for very long ones."""
+    longer = "known + shiftleft(1, bit)"
+    return f"""CASE
+        WHEN startswith({b}, {a}) THEN length({a})
+        WHEN left({a}, 2) != left({b}, 2) THEN int(left({a}, 1) = left({b}, 1))
+        ELSE aggregate(
+            sequence(int(log2(length({a}))) + 1, 0), 0,
+            (known, bit) -> IF(left({a}, {longer}) = left({b}, {longer}), {longer}, known)
+        )
+    END"""
 
 
-def _after(text: Column | str, n_letters: Column) -> Column:
-    return F.substr(text, n_letters + 1)
+def _ending_bit(start: str) -> str:
+    """SQL for the bit that stands for ``rest`` from some letter on."""
+    return f"shiftleft(1L, hash(substr(rest, {start})) & 63)"
 
 
 def _roots(counts: DataFrame) -> DataFrame:
     """Start each word, in both directions, among the words of its own length and among those a letter shorter."""
-    length, half = F.length("word"), F.shiftright("target_length", 1)
     return (
-        counts.withColumn("backwards", F.explode(F.lit([False, True])))
-        .withColumn("target_length", F.explode(F.array(length, length - 1)))
-        .withColumn("word", F.when(F.col("backwards"), F.reverse("word")).otherwise(F.col("word")))
-        .select(
-            *_SEARCH,
-            half.alias("position"),
-            F.concat_ws(":", F.col("backwards").cast("int"), "target_length", F.left("word", half)).alias("node"),
-            F.lit(0).alias("edits"),
-        )
+        counts.selectExpr("word", "n", "explode(array(false, true)) AS backwards")
+        .withColumn("word", F.expr("IF(backwards, reverse(word), word)"))
+        .selectExpr("*", "explode(array(length(word), length(word) - 1)) AS target_length")
+        .selectExpr(*_SEARCH, "shiftright(target_length + int(backwards), 1) AS position", "0 AS edits")
+        .selectExpr("*", "concat_ws(':', int(backwards), target_length, left(word, position)) AS node")
     )
 
 
+def _with_rest(states: DataFrame) -> DataFrame:
+    """Add the letters that a state has yet to read, and the ``surplus`` that it must drop to reach its length."""
+    return states.selectExpr("*", "substr(word, position + 1) AS rest", "length(word) - target_length AS surplus")
+
+
 def _edges(states: DataFrame) -> DataFrame:
     """The next level of the trie, which the words that are still on their own paths spell out.
 
-    A node is named by its root and its path, so an edge leads to ``node`` followed by ``label``. ``leaf`` is the
-    word at its end, if it has no other below it.
+    A node is named by its root and its path, so an edge leads to ``node`` followed by ``label``. If only one word
+    lies below it, that is a leaf, and ``leaf_n`` is the count of the word.
     """
-    rest, lowest, highest = _after("word", F.col("position")), F.col("lowest"), F.col("highest")
+    below = ["min(rest) AS lowest", "max(rest) AS highest", "max(n) AS n", f"bit_or({_ending_bit('2')}) AS endings"]
+    label = f"left(lowest, {_common_prefix('lowest', 'highest')}) AS label"
     return (
-        states.where((F.col("edits") == 0) & (F.col("target_length") == F.length("word")))
-        .groupBy("node", rest.substr(1, 1).alias("letter"))
-        .agg(F.min(rest).alias("lowest"), F.max(rest).alias("highest"), F.max(F.struct("word", "n")).alias("leaf"))
-        .select(
-            "node",
-            "letter",
-            F.left(lowest, _common_prefix(lowest, highest)).alias("label"),
-            F.when(lowest == highest, F.col("leaf")).alias("leaf"),
-        )
+        _with_rest(states)
+        .where("edits = 0 AND surplus = 0")
+        .groupBy("node", F.expr("left(rest, 1) AS letter"))
+        .agg(*map(F.expr, below))
+        .selectExpr("node", "letter", label, "endings", "IF(lowest = highest, n, NULL) AS leaf_n")
     )
 
 
 def _advance(states: DataFrame, edges: DataFrame) -> DataFrame:
     """Move every state along each edge of its node that it can follow, spending its edit at the first difference."""
-    rest, label, shared = F.col("rest"), F.col("label"), F.col("shared")
-    width, surplus = F.length(label), F.length("word") - F.col("target_length")
-    is_exact = shared == width
-    mends = _after(rest, shared + 1).startswith(_after(label, shared + 1 - surplus)) & ((surplus == 1) | (rest < label))
-    drops_last_letter = F.col("leaf").isNotNull() & (surplus == 1)
+    ready = _with_rest(states).selectExpr("*", f"IF(edits = 0, {_ending_bit('2 + surplus')}, 0) AS ending")
+    may_edit = "(ending & endings) != 0 AND IF(surplus = 0, rest < letter, substr(rest, 2, 1) = letter)"
+    mends = "startswith(substr(rest, shared + 2), substr(label, shared + 2 - surplus))"
     return (
-        skew_join(states, edges, "node")
-        .withColumn("rest", _after("word", F.col("position")))
-        .where((F.col("edits") == 0) | rest.startswith(F.col("letter")))
-        .withColumn("shared", F.explode(F.array(_common_prefix(label, F.left(rest, width)))))
-        .where(is_exact | ((F.col("edits") == 0) & mends))
-        .select(
+        skew_join(ready, edges, "node")
+        .where(f"startswith(rest, letter) OR ({may_edit})")
+        .selectExpr("*", "length(label) AS width", f"explode(array({_common_prefix('label', 'rest')})) AS shared")
+        .where(f"shared = width OR (edits = 0 AND (surplus = 1 OR rest < label) AND {mends})")
+        .selectExpr(
             *_SEARCH,
-            (F.col("position") + width + F.when(is_exact, 0).otherwise(surplus)).alias("position"),
-            F.concat("node", label).alias("node"),
-            F.when(is_exact & ~drops_last_letter, F.col("edits")).otherwise(1).alias("edits"),
-            "leaf",
+            "position + width + IF(shared = width, 0, surplus) AS position",
+            "concat(node, label) AS node",
+            # A state that reaches a leaf with a letter to spare drops that last letter.
+            "IF(shared < width OR (leaf_n IS NOT NULL AND surplus = 1), 1, edits) AS edits",
+            "leaf_n",
         )
+        .where("leaf_n IS NULL OR edits = 1")
     )
 
 
-def near_words(counts: DataFrame) -> DataFrame:
+def near_words(counts: DataFrame, store: Store = stored) -> DataFrame:
     """(word, n, near, near_n), in both orders, for the words that differ by one inserted, deleted or replaced letter.
 
-    ``counts`` has distinct non-empty words and their ``n``. Letters are code points.
+    ``counts`` has distinct non-empty words and their ``n``. Letters are code points. Each level goes to ``store``.
     """
-    with workspace(counts.sparkSession, "frontier") as store:
-        frontier, arrivals = _roots(counts.select("word", "n")), []
-        while not arrivals or not frontier.isEmpty():
-            level = store(_advance(frontier, _edges(frontier)))
-            arrivals.append(level.where(F.col("leaf").isNotNull() & (F.col("edits") == 1)))
-            frontier = level.where(F.isnull("leaf")).drop("leaf")
-
-        def as_written(name: str) -> Column:
-            return F.when(F.col("backwards"), F.reverse(name)).otherwise(F.col(name))
-
-        pairs = union_all(arrivals).select(as_written("word"), "n", as_written("leaf.word"), "leaf.n")
-        pairs = pairs.toDF("word", "n", "near", "near_n").distinct()
-        return stored(pairs.union(pairs.select("near", "near_n", "word", "n")))
+    frontier, levels = _roots(counts), []
+    while not levels or not frontier.isEmpty():
+        levels.append(store(_advance(frontier, _edges(frontier))))
+        frontier = levels[-1].where("leaf_n IS NULL").drop("leaf_n")
+
+    as_written = {name: F.expr(f"IF(backwards, reverse({name}), {name})") for name in ("word", "near")}
+    found_forwards = "startswith(word, left(near, shiftright(target_length, 1)))"
+    both_orders = "stack(2, word, n, near, leaf_n, near, leaf_n, word, n) AS (word, n, near, near_n)"
+    return (
+        union_all(levels)
+        .where("leaf_n IS NOT NULL")
+        .selectExpr("*", "right(node, target_length) AS near")
+        .withColumns(as_written)
+        .where(f"NOT (backwards AND {found_forwards})")
+        .selectExpr(both_orders)
+    )
 
 
-def _chain_ends(forms: DataFrame, store: Store) -> DataFrame:
-    """From (word, form) to (word, root). Each pass doubles the steps that a word has taken."""
-    ends = store(forms.select("word", F.col("form").alias("root"), F.lit(True).alias("moved")))
+def _with_roots(forms: DataFrame, store: Store) -> DataFrame:
+    """Add the ``root`` at which each word's chain of forms ends. Each pass doubles the steps that a word has taken."""
+    ends = forms.selectExpr("*", "form AS root", "true AS moved")
     while not ends.where("moved").isEmpty():
-        jumped = skew_join(ends, ends.select("word", "root").toDF("root", "further"), "root", "left")
-        ends = store(jumped.select("word", F.coalesce("further", "root"), F.isnotnull("further")).toDF(*ends.columns))
+        jumped = skew_join(ends, ends.selectExpr("word AS root", "root AS further"), "root", "left")
+        steps = "coalesce(further, root) AS root", "further IS NOT NULL AS moved"
+        ends = store(jumped.selectExpr(*forms.columns, *steps))
     return ends.drop("moved")
 
 
@@ -154,20 +160,12 @@ def group_spellings(occurrences: DataFrame, min_length: int = 6, min_count: int
         raise ValueError(f"a form must be commoner than its word, or forms could run in circles: {min_ratio}")
     with workspace(occurrences.sparkSession, "spelling") as store:
         # Behind a generator, the filter does not make Spark compute each word twice.
-        words = occurrences.select(F.stack(F.lit(1), "word").alias("word"))
-        long_enough = words.where(F.length("word") >= max(min_length, 1))
-        counts = store(long_enough.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count))
-        commonest = F.min(F.struct(-F.col("near_n"), "near"))["near"]
-        dominates = F.max("near_n") >= min_ratio * F.max("n")
-        forms = store(
-            near_words(counts)
-            .groupBy("word")
-            .agg(
-                F.count("*").alias("n_near"),
-                F.when(dominates, commonest).alias("form"),
-                F.when(dominates, F.max("near_n")).alias("form_n"),
-            )
-        )
-        grouped = counts.join(forms, "word", "left").join(_chain_ends(forms.dropna(), store), "word", "left")
+        words = occurrences.selectExpr("stack(1, word) AS word").where(F.length("word") >= max(min_length, 1))
+        counts = store(words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count))
+        pairs = near_words(counts, store)
+        n_near = pairs.groupBy("word").agg(F.count("*").alias("n_near"))
+        commonest = F.expr("min(struct(-near_n, near)).near AS form"), F.max("near_n").alias("form_n")
+        forms = store(pairs.where(F.col("near_n") >= min_ratio * F.col("n")).groupBy("word").agg(*commonest))
+        grouped = counts.join(n_near, "word", "left").join(_with_roots(forms, store), "word", "left")
         filled = grouped.withColumn("root", F.coalesce("root", "word")).fillna({"n_near": 0})
         return stored(filled.select("word", "form", "root", "n", "n_near", "form_n"))

@@ -58,6 +58,7 @@ def test_very_long_words_take_few_levels(spark, monkeypatch):
 def test_letter_runs(spark):
     docs = documents(spark, [(1, None), (2, ""), (None, "It's"), *[(3, "ÉCOLE×2 ΟΔΟΣ Straße")] * 2])
     assert_rows(letter_runs(docs), [(None, "it"), (None, "s"), *[(3, "École×"), (3, "straße")] * 2])
+    assert_rows(letter_runs(docs, r"\p{L}", min_length=4), [(3, "École"), (3, "ΟΔΟΣ"), (3, "straße")] * 2)
 
 
 def test_an_empty_table_has_no_groups(spark):
