@@ -8,25 +8,28 @@ again whenever it changes, Spark's checkpoint is the only state, and a batch tha
 from __future__ import annotations
 
 import sys
+import time
+import warnings
 from collections.abc import Iterator, Sequence
 
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from citeflow.session import source_name
 from citeflow.sources.feed import FEED_FOLDERS
 from citeflow.storage.direct import is_reachable, locate
-from citeflow.storage.files import Files
+from citeflow.storage.files import Files, literal_path
 
 # The source runs in processes of its own, which receive this module with it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class _Reader(DataSourceStreamReader):
-    def __init__(self, feed_uri: str):
-        self._feed_uri = feed_uri
+    def __init__(self, feed_uri: str, settle_seconds: float):
+        self._feed_uri, self._settle_seconds, self._stamps = feed_uri, settle_seconds, {}
 
     def initialOffset(self) -> dict:
         return {}
@@ -39,7 +42,13 @@ class _Reader(DataSourceStreamReader):
             for entry in system.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True))
             if entry.is_file and entry.base_name.endswith(".gz") and not entry.base_name.startswith((".", "_"))
         }
-        return dict(sorted(stamps.items()))
+        # A file that is still being written counts as it was before. One from the far future waits for nothing.
+        now = time.time()
+        for label, (_, modified) in stamps.items():
+            if abs(now - modified / 1_000) < self._settle_seconds:
+                stamps[label] = self._stamps.get(label)
+        self._stamps = {label: stamp for label, stamp in sorted(stamps.items()) if stamp}
+        return self._stamps
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
         changed = [(label, *stamp, label in start) for label, stamp in end.items() if start.get(label) != stamp]
@@ -50,18 +59,38 @@ class _Reader(DataSourceStreamReader):
 
 
 class FeedArrivals(DataSource):
-    """The option ``feed`` is the URI of the folder that holds baseline and updatefiles."""
+    """The options are ``feed``, the URI of the folder that holds baseline and updatefiles, and ``settle_seconds``."""
 
     def schema(self) -> str:
         return "file_path string, size bigint, modified bigint, is_replacement boolean"
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        return _Reader(self.options["feed"])
-
-
-def feed_arrivals(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """A stream with a row for each file that is new, or whose size or time has changed, even if it is empty."""
-    uri = Files(spark).describe(feed_dir).uri
-    if not is_reachable(uri):
-        raise ValueError(f"a feed can be followed only on a store that Arrow can list: {uri}")
-    return spark.readStream.load(format=source_name(spark, FeedArrivals), feed=uri)
+        return _Reader(self.options["feed"], float(self.options["settle_seconds"]))
+
+
+def _new_names(spark: SparkSession, feed_path: str) -> DataFrame:
+    """The arrivals that Spark's own file source sees. It opens none of the files."""
+    folders = f"{literal_path(feed_path)}/{{{','.join(FEED_FOLDERS)}}}"
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    # By default, Spark passes over a file that is a week older than the newest one it has seen.
+    files = spark.readStream.load(folders, "binaryFile", schema, pathGlobFilter="*.gz", maxFileAge="36500d")
+    return files.select(
+        F.substring_index("path", "/", -2).alias("file_path"),
+        F.col("length").alias("size"),
+        F.unix_millis("modificationTime").alias("modified"),
+        F.lit(False).alias("is_replacement"),
+    )
+
+
+def feed_arrivals(spark: SparkSession, feed_dir: str, settle_seconds: float = 0) -> DataFrame:
+    """A stream with a row for each file that is new, or whose size or time has changed, even if it is empty.
+
+    A file arrives once it has not changed for ``settle_seconds``, so a download in progress is not read again and
+    again. On a store that only Hadoop can list, a file arrives at once, only once, and only if it is not empty; the
+    batch jobs take in whatever is replaced there.
+    """
+    feed = Files(spark).describe(feed_dir)
+    if not is_reachable(feed.uri):
+        warnings.warn(f"Arrow cannot list {feed.uri}, so replaced and empty files will not arrive", stacklevel=2)
+        return _new_names(spark, feed.path)
+    return spark.readStream.load(format=source_name(spark, FeedArrivals), feed=feed.uri, settle_seconds=settle_seconds)

@@ -22,12 +22,14 @@ class Schedule:
     """Where a stream keeps its progress, and how it runs.
 
     ``interval`` is the time between batches, such as "10 minutes"; None catches up and stops.
-    ``files_per_batch`` bounds the feed files that are read and committed together.
+    ``files_per_batch`` bounds the feed files that are read and committed together, and ``settle_seconds`` is how long
+    one must have stayed unchanged before it is read.
     """
 
     checkpoint_dir: str
     interval: str | None = None
     files_per_batch: int = 1_000
+    settle_seconds: float = 0
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -76,8 +78,9 @@ def on_arriving_files(
             handle(group, batch_id)
 
     metrics = {"n_files": F.count("*"), "n_replaced": F.count_if("is_replacement"), "n_bytes": F.sum("size")}
-    arrivals = feed_arrivals(spark, feed_dir).observe(name, *[value.alias(key) for key, value in metrics.items()])
-    writer = arrivals.writeStream.foreachBatch(deliver)
+    arrivals = feed_arrivals(spark, feed_dir, schedule.settle_seconds)
+    observed = arrivals.observe(name, *[value.alias(key) for key, value in metrics.items()])
+    writer = observed.writeStream.foreachBatch(deliver)
     if schedule.interval:
         return schedule.start(writer)
     # With a Python source, Spark's own catch-up trigger runs a single batch, which after a stop is only the replay.

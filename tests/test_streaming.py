@@ -13,14 +13,15 @@ from citeflow.session import local_frame
 from citeflow.sources.tables import TABLE_SCHEMAS
 from citeflow.storage.commits import CommitLog
 from citeflow.storage.staging import ParquetStaging
-from citeflow.streaming import feed, monitors
+from citeflow.streaming import arrivals, feed, monitors
 from citeflow.streaming.heading_counts import HeadingCounts, stream_heading_counts
 from citeflow.streaming.progress import batch_report, recording_batches
-from citeflow.streaming.runner import Schedule
+from citeflow.streaming.runner import Schedule, on_arriving_files
 from citeflow.streaming.version_list import StoredVersionList, stream_version_list
 from tests.support.builders import PROLOG, corpus_of, document, land, record, staged_of, write_parquet
 from tests.support.compare import assert_rows
 from tests.support.faults import stopping
+from tests.support.settings import settings
 
 MARCH_1, MARCH_2 = (datetime(2025, 3, day, 23, 59, tzinfo=timezone.utc) for day in (1, 2))
 
@@ -147,6 +148,44 @@ def test_a_running_stream_heals_although_no_new_name_arrives(spark, tmp_path):
     assert_rows(index.abstracts().drop("file_path"), [(1, "later"), (2, "mended")])
 
 
+def test_a_download_in_progress_arrives_once_it_has_settled(spark, tmp_path):
+    schedule, arrived = Schedule(f"{tmp_path}/progress", settle_seconds=3_600), []
+
+    def catch_up() -> list[tuple]:
+        arrived.clear()
+        query = on_arriving_files(spark, str(tmp_path), schedule, lambda files, _: arrived.extend(files), "files")
+        query.awaitTermination()
+        return [(file.name, file.size) for file in arrived]
+
+    land(tmp_path, "baseline/old.gz", b"1", day=1)
+    land(tmp_path, "baseline/misdated.gz", b"22", day=40_000)
+    land(tmp_path, "updatefiles/growing.gz", b"333")
+    assert catch_up() == [("old.gz", 1), ("misdated.gz", 2)]
+    land(tmp_path, "updatefiles/growing.gz", b"4444", day=2)
+    assert catch_up() == [("growing.gz", 4)]
+
+
+def test_a_file_that_is_being_replaced_counts_as_it_was(tmp_path):
+    reader, offsets = arrivals._Reader(tmp_path.as_uri(), settle_seconds=3_600), []
+    for content, day in [(b"1", 1), (b"22", None), (b"333", 2)]:
+        land(tmp_path, "baseline/n1.xml.gz", content, day)
+        offsets.append(reader.latestOffset())
+    assert offsets[0] == offsets[1]
+    assert reader.partitions(*offsets[1:])[0].value == [("baseline/n1.xml.gz", 3, 2 * 86_400_000, True)]
+
+
+def test_a_feed_is_followed_on_a_store_that_only_hadoop_can_list(spark, tmp_path, schedule):
+    index = AbstractIndex(spark, f"{tmp_path}/index")
+    land(tmp_path, "feed/updatefiles/cite25n2.xml.gz", document(record(1, abstract="update")), day=100)
+    with settings(spark, {"fs.viewfs.mounttable.mirror.link./feed": (tmp_path / "feed").as_uri()}):
+        with pytest.warns(UserWarning, match="replaced and empty files will not arrive"):
+            stop_after_commit(lambda: feed.stream_abstract_index("viewfs://mirror/feed", index, schedule))
+            late = document(*(record(pmid, abstract="baseline") for pmid in (1, 2)))
+            land(tmp_path, "feed/baseline/cite [25]n1.xml.gz", late, day=1)
+            feed.stream_abstract_index("viewfs://mirror/feed", index, schedule).awaitTermination()
+    assert_rows(index.abstracts().drop("file_path"), [(1, "update"), (2, "baseline")])
+
+
 def test_the_totals_of_a_restarted_stream_equal_the_batch_report(spark, tmp_path):
     index, folder = AbstractIndex(spark, f"{tmp_path}/index"), str(tmp_path)
 
