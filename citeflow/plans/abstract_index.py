@@ -183,8 +183,9 @@ def load_abstracts(
     """Load the releases that an index has not finished, in waves. Gives the report of all its finished files.
 
     Each wave commits its abstracts together with its progress. After a stop, readers have every finished wave, and
-    the same call goes on from there without opening a finished file. A file that lands late or is replaced is picked
-    up too, and keeps its place in feed order, so the index always equals that of one unbroken run.
+    the same call goes on from there without opening a finished file. A file that lands late or is repaired is picked
+    up too, and keeps its place in feed order, so the index equals that of one unbroken run. A sound file that is
+    replaced is also read again; as nothing is ever deleted, an abstract that only its old copy had stays.
     """
     index = AbstractIndex(spark, index) if isinstance(index, str) else index
     releases, finished = find_releases(spark, feed_dir, glob), index.finished_files()

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from citeflow.operators.corpus import Corpus
 from citeflow.operators.skew import skew_join
 from citeflow.operators.snapshot import snapshot_table
-from citeflow.operators.versions import latest_versions, version_list
+from citeflow.operators.versions import latest_versions, sections_where, version_list
 from citeflow.schemas import SNAPSHOT_SCHEMAS, VERSIONS_SCHEMA, Staged, staged_schema
 from citeflow.session import local_frame, union_all
 from citeflow.sources.deletions import scan_deleted
 from citeflow.storage.keyed import KeyedTables
 from citeflow.storage.scratch import materialize
+from citeflow.storage.staging import sections_of
 
 # The section of a pmid that has no version, or only rolled-back ones. Unlike a deletion, any later record beats it.
 _NO_VERSION = -(1 << 31)
@@ -38,20 +39,23 @@ class MergedSnapshot(KeyedTables):
         stored = F.col("stored.section_no")
         outranks = F.coalesce(F.col("section_no") > stored, stored.isNotNull())
         winners = self.with_stored(incoming).where(F.col("stored").isNull() | outranks)
-        self._switch_to(winners.select(incoming.columns), staged)
+        if rolled_back := self.rolled_back():
+            rolled_back -= set(sections_of(staged("ids").where(F.col("section_no").isin(rolled_back))))
+        self._switch_to(winners.select(incoming.columns), staged, rolled_back)
 
     def roll_back(self, staged: Staged, *sections: int) -> DataFrame:
         """Take bad sections out. Gives (pmid, action) for the citations that were restored or removed.
 
         A citation that is current in one of them returns to its next lower version in the staged history, or
-        vanishes; no other is touched, and a repeat changes nothing. Name sections that were rolled back earlier
-        again, so that none of them is returned to.
+        vanishes; no other is touched, and a repeat changes nothing. The same commit records the sections, and no
+        citation returns to one of them until it has been merged again.
         """
-        is_bad = F.col("section_no").isin(*sections)
+        rolled_back = self.rolled_back() | set(sections)
+        is_bad = F.col("section_no").isin(rolled_back)
         affected = materialize(self.versions().where(is_bad).select("pmid", F.col("section_no").alias("bad")))
         earlier = skew_join(staged("ids").where(~is_bad), affected, "pmid").where(F.col("section_no") < F.col("bad"))
         versions = affected.drop("bad").join(latest_versions(earlier), "pmid", "left")
-        written = self._switch_to(versions.fillna({"section_no": _NO_VERSION}), staged)
+        written = self._switch_to(versions.fillna({"section_no": _NO_VERSION}), staged, rolled_back)
         action = F.when(F.col("section_no") == _NO_VERSION, "removed").otherwise("restored")
         return written.select("pmid", action.alias("action"))
 
@@ -59,17 +63,28 @@ class MergedSnapshot(KeyedTables):
         """Make ``deleted`` the whole deletion list. Gives (pmid, action) for the pmids that were restored or removed.
 
         Only the pmids on which the two lists differ are written, so a repeat changes nothing. One that has left the
-        list returns in its highest section of ``staged``, which should be all the history that was merged and not
-        rolled back; if it has none there, it is merely free to come later.
+        list returns in its highest section of the ``staged`` history that is not rolled back; if it has none there,
+        it is merely free to come later.
         """
+        staged = self.without_rolled_back(staged)
         lists = union_all([self.deleted(), deleted.select("pmid", F.lit(True).alias("is_new")).dropna()])
         sides = lists.groupBy("pmid").agg(F.count("is_new").alias("n_new"), F.count("*").alias("n_both"))
         changed = materialize(sides.where(F.col("n_new").isin(0, F.col("n_both"))))
         joined, left = (changed.where(side).select("pmid") for side in ("n_new > 0", "n_new = 0"))
         restored = left.join(latest_versions(skew_join(staged("ids"), left, "pmid", "left_semi")), "pmid", "left")
-        written = self._switch_to(union_all([restored.fillna({"section_no": _NO_VERSION}), joined]), staged)
+        versions = union_all([restored.fillna({"section_no": _NO_VERSION}), joined])
+        written = self._switch_to(versions, staged, self.rolled_back())
         return written.select("pmid", F.when(F.isnull("section_no"), "removed").otherwise("restored").alias("action"))
 
+    def rolled_back(self) -> set[int]:
+        """The sections that have been taken out, and not merged again since."""
+        return next((set(note["rolled_back"]) for note in reversed(self.notes())), set())
+
+    def without_rolled_back(self, staged: Staged) -> Staged:
+        """The part of a staged history that the snapshot may hold."""
+        rolled_back = self.rolled_back()
+        return sections_where(staged, ~F.col("section_no").isin(rolled_back)) if rolled_back else staged
+
     def deleted(self) -> DataFrame:
         """The stored deletion list."""
         return self.read("versions").where(F.isnull("section_no")).select("pmid")
@@ -78,10 +93,12 @@ class MergedSnapshot(KeyedTables):
         """The version list, without the deleted pmids and those that a rollback left without a version."""
         return self.read("versions").where(F.col("section_no") != _NO_VERSION)
 
-    def _switch_to(self, versions: DataFrame, staged: Staged) -> DataFrame:
-        return self.upsert(
-            versions, lambda stored: {name: snapshot_table(Corpus(staged, stored), name) for name in SNAPSHOT_SCHEMAS}
-        )
+    def _switch_to(self, versions: DataFrame, staged: Staged, rolled_back: set[int]) -> DataFrame:
+        def tables(stored: DataFrame) -> dict[str, DataFrame]:
+            return {name: snapshot_table(Corpus(staged, stored), name) for name in SNAPSHOT_SCHEMAS}
+
+        note = {"rolled_back": sorted(rolled_back)} if rolled_back != self.rolled_back() else None
+        return self.upsert(versions, tables, note)
 
 
 def replace_deletion_list(snapshot: MergedSnapshot, staged: Staged, deletion_list: str) -> DataFrame:

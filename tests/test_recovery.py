@@ -1,9 +1,11 @@
 """Abstract loads that go on after a stop, and deletions that are taken back."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from citeflow.operators.corpus import Corpus
 from citeflow.operators.snapshot import snapshot_table
+from citeflow.operators.versions import sections_where
 from citeflow.plans import abstract_index
 from citeflow.plans.abstract_index import AbstractIndex, ingest_report, load_abstracts, upsert_abstracts
 from citeflow.plans.merge import MergedSnapshot, replace_deletion_list
@@ -99,3 +101,22 @@ def test_an_empty_list_restores_all_and_frees_pmids_that_were_never_staged(spark
     replace_deletion_list(stored, staged, land(tmp_path, "empty.gz", ""))
     stored.merge(staged_of(spark, info=[{"pmid": 2, "section_no": 4}]))
     assert_rows(stored.read("info").select("pmid", "section_no"), [(1, 3), (2, 4)])
+
+
+def test_nothing_returns_to_a_rolled_back_section_until_it_is_merged_again(spark, tmp_path):
+    staged = staged_of(spark, info=[{"pmid": pmid, "section_no": n} for pmid in (1, 2) for n in (1, 2, 3)])
+    first, nobody = (local_frame(spark, rows, "pmid bigint") for rows in ([(1,)], []))
+
+    def reopened() -> MergedSnapshot:
+        return MergedSnapshot(spark, str(tmp_path))
+
+    reopened().merge(staged, first)
+    # No citation is current in section 2, so only the record of it changes.
+    reopened().roll_back(staged, 2)
+    reopened().roll_back(staged, 3)
+    reopened().replace_deletions(staged, nobody)
+    assert_rows(reopened().read("info").select("pmid", "section_no"), [(1, 1), (2, 1)])
+
+    reopened().merge(sections_where(staged, F.col("section_no") == 2))
+    assert reopened().rolled_back() == {3}
+    assert_rows(reopened().read("info").select("pmid", "section_no"), [(1, 2), (2, 2)])
