@@ -15,7 +15,7 @@ from citeflow.analytics.disambiguation import disambiguate_authors
 from citeflow.analytics.related import related_citations
 from citeflow.operators.corpus import Corpus
 from citeflow.operators.lookup import lookup
-from citeflow.operators.versions import version_list
+from citeflow.operators.versions import resolve_versions
 from citeflow.plans.abstract_index import AbstractIndex, load_abstracts, upsert_abstracts
 from citeflow.plans.compact import compact_staging
 from citeflow.plans.extract import extract_sections
@@ -86,6 +86,10 @@ def _staging(spark: SparkSession, args: argparse.Namespace) -> Staging:
     return ParquetStaging(spark, args.staging, getattr(args, "buckets", None))
 
 
+def _schedule(args: argparse.Namespace) -> Schedule:
+    return Schedule(args.progress, args.interval, settle_seconds=args.settle_seconds)
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace, truncate: int | bool = 60) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -108,12 +112,12 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage the feed's files as they land."""
-    stream_extract_sections(args.feed, _staging(spark, args), Schedule(args.progress, args.interval)).awaitTermination()
+    stream_extract_sections(args.feed, _staging(spark, args), _schedule(args)).awaitTermination()
 
 
 def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the current section and archive number of every citation as gzip text, and print where."""
-    versions = version_list(_staging(spark, args).read("ids"), scan_deleted(spark, args.deleted))
+    versions = resolve_versions(_staging(spark, args).history(), scan_deleted(spark, args.deleted))
     replace_version_list(versions, args.target)
     print(current_path(spark, args.target))
 
@@ -130,7 +134,7 @@ def _follow_abstracts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the abstract index current as files land or are replaced."""
     index = AbstractIndex(spark, args.index)
     with recording_batches(index):
-        stream_abstract_index(args.feed, index, Schedule(args.progress, args.interval), args.glob).awaitTermination()
+        stream_abstract_index(args.feed, index, _schedule(args), args.glob).awaitTermination()
 
 
 def _progress(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,7 +147,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a merged snapshot up to date with staging and with the whole deletion list, without a rebuild."""
     stored, history = MergedSnapshot(spark, args.snapshot), _staging(spark, args).history()
     changes = replace_deletion_list(stored, history, args.deleted)
-    stored.merge(history)
+    stored.merge(stored.without_rolled_back(history))
     _deliver(changes, args)
 
 
@@ -173,7 +177,7 @@ def _abstract(spark: SparkSession, args: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy staging to a new Parquet staging folder, without superseded versions."""
     target = ParquetStaging(spark, args.target, args.target_buckets)
-    _deliver(compact_staging(_staging(spark, args).read, target), args)
+    _deliver(compact_staging(_staging(spark, args).history(), target), args)
 
 
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -217,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     index.add_argument("--index", required=True, help="the folder of the abstract index")
     stream.add_argument("--progress", required=True, help="the checkpoint folder of the stream")
     stream.add_argument("--interval", help='keep running, looking for files this often, such as "10 minutes"')
+    stream.add_argument("--settle-seconds", type=float, default=0, help="read a file once it is unchanged this long")
     published.add_argument("--published", required=True, help="the folder of the snapshots that readers use")
     result.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     result.add_argument("--show", type=int, default=20, help="how many rows to show")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeflow.operators.versions import current_rows, latest_versions
+from citeflow.operators.versions import join_versions, resolve_versions
 from citeflow.schemas import STAGED_FIELDS, VERSION_KEY, Staged
 from citeflow.session import union_all
 from citeflow.storage.scratch import materialize
@@ -16,16 +16,19 @@ def compact_staging(history: Staged, target: ParquetStaging) -> DataFrame:
     """Copy the newest version of every pmid to an empty staging area. Gives the rows before and after, by section.
 
     Deletions are not applied, since a pmid can leave the list again. A section that loses all its rows stays
-    finished in the copy, so its file is not extracted again. The history is only read.
+    finished in the copy, so its file is not extracted again. The history is only read. If it is in buckets, its
+    superseded rows are dropped where they lie; a copy in buckets has one file for each, however many loads there were.
     """
     if target.sections():
         raise FileExistsError(f"{target.folder} already holds staged sections")
-    newest = materialize(latest_versions(history("ids")).select(VERSION_KEY))
-    target.load(
+    newest, is_bucketed = materialize(resolve_versions(history, None).select(VERSION_KEY)), target.buckets()
+
+    def kept(table: str) -> DataFrame:
+        rows = join_versions(history, table, newest, "left_semi")
         # Rebalancing gathers a small section into one file and splits a large one over many tasks.
-        lambda table: current_rows(history(table), newest).hint("rebalance", "section_no"),
-        dict.fromkeys(sections_of(history("ids"))),
-    )
+        return rows if is_bucketed else rows.hint("rebalance", "section_no")
+
+    target.load(kept, dict.fromkeys(sections_of(history("ids"))))
     rows = union_all(
         read(table).select(F.lit(table).alias("table_name"), "section_no", F.lit(is_copy).alias("is_copy"))
         for is_copy, read in ((False, history), (True, target.read))

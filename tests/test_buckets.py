@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from citeflow.operators.corpus import Corpus
 from citeflow.operators.snapshot import snapshot_table
 from citeflow.operators.versions import sections_where
+from citeflow.plans.compact import compact_staging
 from citeflow.plans.snapshot import build_snapshot
 from citeflow.schemas import SNAPSHOT_SCHEMAS
 from citeflow.sources.tables import Tables
@@ -51,6 +52,24 @@ def test_a_rebuild_neither_shuffles_nor_sorts_the_history(spark, tmp_path):
             assert_rows(snapshot.read(name), snapshot_table(tables.corpus(), name))
 
 
+def test_compaction_drops_old_versions_where_they_lie_and_leaves_one_file_per_bucket(spark, tmp_path, monkeypatch):
+    source, target = (ParquetStaging(spark, f"{tmp_path}/{name}", buckets=2) for name in ("source", "target"))
+    for section, pmids in {1: range(20), 2: range(10)}.items():
+        source.load(staged_of(spark, mesh=[{"pmid": pmid, "section_no": section} for pmid in pmids]), {section: None})
+    steps, load = set(), target.load
+
+    def noting_steps(staged, sections):
+        steps.update(steps_above_buckets(staged("mesh")))
+        load(staged, sections)
+
+    monkeypatch.setattr(target, "load", noting_steps)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        report = compact_staging(source.history(), target)
+    assert steps & {"ShuffledHashJoin", "Exchange", "Sort"} == {"ShuffledHashJoin"}
+    assert_rows(report.where("table_name = 'mesh'"), [("mesh", 1, 20, 10), ("mesh", 2, 10, 10)])
+    assert [len(list(tmp_path.glob(f"{name}/buckets/mesh/*/part-*"))) for name in ("source", "target")] == [4, 2]
+
+
 def test_hot_pmids_stay_out_of_the_buckets(spark, tmp_path, monkeypatch):
     rows = [{"pmid": pmid, "mesh": f"D{n}"} for pmid, size in {1: 40, None: 40, 2: 3}.items() for n in range(size)]
     monkeypatch.setattr(staging_module, "HOT_PMID_ROWS", 10)
