@@ -33,7 +33,8 @@ N_CIRCLES = 4
 # The share of toxic examples votes in every circle, like a neighbour with this cosine.
 PRIOR_WEIGHT = 0.1
 
-# The pull of the calibration's coefficients towards 0, which keeps them finite if the votes never err.
+# The pull of the calibration's coefficients towards 0, which keeps them finite if the votes never err. It goes by the
+# mean square of each vote, since a wide circle leans only slightly even when it is sure.
 RIDGE = 0.1
 
 # A word's hash and the row of its text are one number.
@@ -145,14 +146,14 @@ def _neighbours(model: ToxicityModel, texts: pa.Array, k: int) -> Iterator[tuple
 
 
 def _votes(model: ToxicityModel, nearest: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-    """Per text, a 1 and then the log odds of toxic in each circle, from the widest in.
+    """Per text, a 1 and then how far the log odds of toxic exceed the prior's in each circle, from the widest in.
 
     Few voters agree by chance more easily than many, so all is scaled by the root of the turnout.
     """
     prior, toxic = model.prior, np.append(model.toxic, False)[nearest]
     last_places = (model.k - 1) // 4 ** np.arange(N_CIRCLES)
-    for_toxic = (cosines * toxic).cumsum(axis=1)[:, last_places] + PRIOR_WEIGHT * prior
-    for_clean = (cosines * ~toxic).cumsum(axis=1)[:, last_places] + PRIOR_WEIGHT * (1 - prior)
+    for_toxic = (cosines * toxic).cumsum(axis=1)[:, last_places] / prior + PRIOR_WEIGHT
+    for_clean = (cosines * ~toxic).cumsum(axis=1)[:, last_places] / (1 - prior) + PRIOR_WEIGHT
     turnout = (cosines > 0).sum(axis=1, keepdims=True) / np.clip(len(model.toxic), 1, model.k)
     return np.pad(np.log(for_toxic / for_clean), ((0, 0), (1, 0)), constant_values=1) * np.sqrt(turnout)
 
@@ -182,16 +183,17 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 def _calibrate(model: ToxicityModel, votes: np.ndarray) -> np.ndarray:
     """The coefficients under which the labels are likeliest, by Newton's method with steps that never overshoot."""
+    pull = RIDGE * ((votes**2).sum(axis=0) + 1) / (len(votes) + 1)
 
     def loss(calibration: np.ndarray) -> float:
         surprises = np.logaddexp(0, (1 - 2 * model.toxic) * _log_odds(model, votes, calibration))
-        return surprises.sum() + RIDGE * calibration @ calibration / 2
+        return surprises.sum() + pull @ calibration**2 / 2
 
     calibration, step = np.zeros(votes.shape[1]), np.ones(1)
     while np.abs(step).max() > 1e-9:
         scores = _logistic(_log_odds(model, votes, calibration))
-        curvature = votes.T * (scores * (1 - scores)) @ votes + RIDGE * np.eye(len(calibration))
-        step = np.linalg.solve(curvature, votes.T @ (model.toxic - scores) - RIDGE * calibration)
+        curvature = votes.T * (scores * (1 - scores)) @ votes + np.diag(pull)
+        step = np.linalg.solve(curvature, votes.T @ (model.toxic - scores) - pull * calibration)
         while np.abs(step).max() > 1e-9 and loss(calibration + step) >= loss(calibration):
             step /= 2
         calibration = calibration + step

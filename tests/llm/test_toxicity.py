@@ -76,18 +76,28 @@ def test_neighbours_votes_and_scores_against_brute_force(spark):
         nearest.append(sorted(cosines.items(), key=lambda pair: -pair[1]))
         sums = [[sum(c for n, c in nearest[-1][:k] if toxic[n] == side) for side in (1, 0)] for k in (256, 64, 16, 4)]
         log_odds = [math.log((yes + 0.1 * prior) / (no + 0.1 * (1 - prior))) for yes, no in sums]
-        votes.append(np.array([1, *log_odds]) * math.sqrt(sum(c > 0 for _, c in nearest[-1][:256]) / 256))
+        leanings = np.subtract(log_odds, math.log(prior / (1 - prior)))
+        votes.append(np.array([1, *leanings]) * math.sqrt(sum(c > 0 for _, c in nearest[-1][:256]) / 256))
 
     docs = documents(spark, list(enumerate(texts)))
     model = fit_toxicity_model(docs, local_frame(spark, enumerate(map(int, toxic)), "doc_id bigint, toxic int"))
     scores = 1 / (1 + (1 - prior) / prior * np.exp(-np.dot(votes, model.calibration)))
-    slope = np.dot(toxic - scores[:400], votes[:400]) - 0.1 * model.calibration
+    mean_squares = np.square([*votes[:400], [1] * 5]).mean(axis=0)
+    slope = np.dot(toxic - scores[:400], votes[:400]) - 0.1 * mean_squares * model.calibration
     assert np.abs(slope).max() < 1e-3, "no other calibration makes the labels likelier"
     for row in score_toxicity(docs.where("doc_id >= 400"), model).collect():
         assert row.score == pytest.approx(scores[row.doc_id], rel=1e-4)
         assert row.evidence == [(n, pytest.approx(c, abs=1e-6), toxic[n]) for n, c in nearest[row.doc_id][:15]]
 
 
+def test_one_insult_in_a_long_text_is_learned_from_a_dozen_examples(spark):
+    rows = [(n, prose(5_000 + n, 150, 50_000) + " grobble" * (n % 8 == 0)) for n in range(896)]
+    labels = local_frame(spark, [(n, int(n % 8 == 0)) for n in range(96)], "doc_id bigint, toxic int")
+    scored = score_toxicity(documents(spark, rows[96:]), fit_toxicity_model(documents(spark, rows), labels))
+    outcomes = Counter((doc_id % 8 == 0, flag) for doc_id, flag in scored.select("doc_id", "predicted").collect())
+    assert outcomes[True, 1] >= 95 and outcomes[False, 1] <= 7
+
+
 def test_the_sample_keeps_to_both_bounds(labelled):
     assert len(fit_toxicity_model(*labelled, max_examples=20).toxic) == 20
     assert 0 < len(fit_toxicity_model(*labelled, max_bytes=10_000).toxic) < 15
