@@ -288,7 +288,15 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80, boundary: i
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keep exactly one row of each group of ``jaccard_join``, one with its lowest id. Rows without links all stay."""
-    joined, is_linked = jaccard_join(docs, width, percent), F.col("n_links") > 0
-    leads = joined.where(is_linked & F.col("is_lead_text") & F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return joined.where(~is_linked).union(leads.dropDuplicates(["text"]))
+    """Keep exactly one row of each group of ``jaccard_join``, one with its lowest id.
+
+    Rows without links all stay, and so do repeated rows without words. The texts meet the verdicts in one join.
+    """
+    is_linked = F.col("n_links") > 0
+    is_lead = F.col("is_lead_text") & F.col("doc_id").eqNullSafe(F.col("component_id"))
+    kept = jaccard_join(docs, width, percent).where(~is_linked | is_lead)
+    # A group has several leads only if they agree in both id and text, which the ids alone usually rule out.
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    kept = stored(kept)
+    return kept.where(~is_linked).union(kept.where(is_linked).dropDuplicates(["text"]))

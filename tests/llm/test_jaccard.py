@@ -10,6 +10,7 @@ from citeflow.session import local_frame
 from tests.llm.brute_force import jaccard_rows
 from tests.llm.corpora import documents, odd_documents, passes_columns_through, prose
 from tests.support.compare import assert_rows
+from tests.support.settings import settings
 
 RESULT = ("doc_id", "n_shingles", "component_id", "n_links")
 
@@ -60,6 +61,15 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id"), [(5,), (5,), (None,), (7,), (8,)])
 
 
+def test_the_texts_meet_the_verdicts_in_one_shuffle(spark):
+    rows = [(3, prose(1, 200)), (1, prose(1, 200) + " more"), (2, prose(1, 200)), (4, prose(2, 200)), (None, None)]
+    kept = drop_near_duplicates(documents(spark, rows)).select("doc_id", "text")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Join"), plan.count("Exchange")) == (1, 2)
+    assert_rows(kept, [rows[1], *rows[3:]])
+
+
 def test_a_low_threshold_is_refused(spark):
     with pytest.raises(ValueError, match="percent"):
         jaccard_join(documents(spark, []), percent=50)
