@@ -47,7 +47,7 @@ _WORD_COUNT = (8, _COUNT_BYTES)
 _DIVISOR_STEPS = 1000
 
 _CHUNK = "doc_ids array<bigint>, training array<boolean>, lengths array<bigint>, n_words bigint, tokens binary"
-_PARCELS = "chunk bigint, shard int, records binary"
+_PARCELS = "chunk int, shard int, records binary"
 _SCORES = "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
 Sender = Callable[[pa.RecordBatch], tuple[np.ndarray, pa.Array]]
@@ -92,7 +92,17 @@ def _values(chunk: pa.RecordBatch, name: str) -> np.ndarray:
     return chunk[name].flatten().to_numpy(zero_copy_only=False)
 
 
-def _chunks(docs: DataFrame, is_training: Column) -> DataFrame:
+def _stored_with_numbers(chunks: DataFrame, store: Store) -> DataFrame:
+    """Store chunks and add ``chunk``, a number from 0 on without gaps. The driver sees one count for each task."""
+    place = F.monotonically_increasing_id() % (1 << 33)
+    chunks = store(chunks.withColumns({"task": F.spark_partition_id(), "place": place.cast("int")}))
+    counts = dict(chunks.groupBy("task").count().collect())
+    firsts = offsets_of([counts.get(task, 0) for task in range(max(counts, default=0))]).tolist()
+    first = F.from_json(F.lit(json.dumps(firsts)), "array<int>")[F.col("task")]
+    return chunks.withColumn("chunk", first + F.col("place")).drop("task", "place")
+
+
+def _chunks(docs: DataFrame, is_training: Column, store: Store) -> DataFrame:
     """One row per chunk. ``words`` has its distinct hashes in order, with training counts; tokens point into it."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
@@ -109,7 +119,7 @@ def _chunks(docs: DataFrame, is_training: Column) -> DataFrame:
 
     training = F.coalesce(is_training, F.lit(False)).alias("training")
     rows = docs.select(F.col("doc_id").cast("bigint"), training, "text")
-    return map_batches(rows, tokenize, f"{_CHUNK}, words binary").withColumn("chunk", F.monotonically_increasing_id())
+    return _stored_with_numbers(map_batches(rows, tokenize, f"{_CHUNK}, words binary"), store)
 
 
 def _send(chunks: DataFrame, sender: Sender) -> DataFrame:
@@ -157,17 +167,20 @@ def _ask(questions: DataFrame, open_shard: Callable[[int], Callable], widths: Se
 def _with_answers(
     chunks: DataFrame, answers: DataFrame, finish: Callable[..., Sequence], schema: str, store: Store
 ) -> DataFrame:
-    """Store what ``finish`` gives for each chunk and its answers, in the order of their shards."""
-    fields = arrow_schema(schema)
+    """Store what ``finish`` gives for each chunk and its answers, in the order of their shards.
+
+    Every chunk gets a task of its own. By hash, the unluckiest task would get ever more of them as a corpus grows.
+    """
+    fields, per_wave = arrow_schema(schema), max(-(-chunks.count() // WAVES), 1)
 
     def meet(chunk: pa.Table, parcels: pa.Table) -> pa.Table:
         columns = finish(chunk.to_batches()[0], parcels.sort_by("shard")["records"].combine_chunks())
         return pa.Table.from_batches([to_batch(columns, fields)])
 
     def finish_wave(wave: int) -> DataFrame:
-        is_due = F.pmod(F.xxhash64("chunk"), F.lit(WAVES)) == wave
-        pairs = chunks.where(is_due).groupBy("chunk").cogroup(answers.where(is_due).groupBy("chunk"))
-        return store(pairs.applyInArrow(meet, schema))
+        is_due = F.col("chunk").between(wave * per_wave, (wave + 1) * per_wave - 1)
+        due, theirs = (rows.where(is_due).repartitionById(per_wave, "chunk") for rows in (chunks, answers))
+        return store(due.groupBy("chunk").cogroup(theirs.groupBy("chunk")).applyInArrow(meet, schema))
 
     return union_all(map(finish_wave, range(WAVES)))
 
@@ -221,7 +234,7 @@ def _numbered(chunks: DataFrame, model: LanguageModel, store: Store) -> DataFram
             chunks.drop("words"),
             store_briefly(answers),
             lambda chunk, parcels: [*chunk.columns, [binary_data(parcels)[0].tobytes()]],
-            f"{_CHUNK}, chunk bigint, entries binary",
+            f"{_CHUNK}, chunk int, entries binary",
             store,
         )
 
@@ -266,6 +279,7 @@ def _train_tries(chunks: DataFrame, model: LanguageModel) -> None:
 
 def _scores(chunks: DataFrame, model: LanguageModel, store: Store) -> DataFrame:
     """Ask the tries about every n-gram, then interpolate each token's probability from the shortest context up."""
+
     def questions(wave: int, chunk: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
         grams = _Grams(chunk, model)
         rows = np.flatnonzero(grams.shards % WAVES == wave)
@@ -310,7 +324,7 @@ def train_and_score(
     uri = new_folder(spark, folder, "An n-gram model in Arrow files. It is complete once model.json exists.\n")
     with workspace(spark, "language-model") as store:
         with workspace(spark, "words") as store_briefly:
-            chunks = store_briefly(_chunks(docs, is_training))
+            chunks = _chunks(docs, is_training, store_briefly)
             model = _train_vocabulary(chunks, uri, order, shard_records)
             chunks = _numbered(chunks, model, store)
         _train_tries(chunks, model)
@@ -327,5 +341,5 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     score alike whatever their ids, and an empty table stays empty.
     """
     with workspace(docs.sparkSession, "language-model") as store:
-        chunks = _numbered(store(_chunks(docs, F.lit(False))), model, store)
+        chunks = _numbered(_chunks(docs, F.lit(False), store), model, store)
         return _scores(chunks, model, store).drop("training")

@@ -63,11 +63,15 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, its log10 probability under a trigram model of six sevenths of them, and under their unigrams."""
+    """Per document, its log10 probability under a trigram model of six sevenths of them, and under their unigrams.
+
+    A probability mostly tells a text's length, so texts are better compared by their ``perplexity`` per token.
+    """
     model, scores = train_and_score(spread(_documents(spark, sf_dir)), ~_held_out(7, 2), scratch_path(spark, "model"))
     held_out, train_tokens = ~F.col("training"), F.lit(model.n_tokens).cast("bigint")
+    perplexity = F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity")
     return scores.withColumns({"held_out": held_out, "train_tokens": train_tokens}).select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", perplexity
     )
 
 

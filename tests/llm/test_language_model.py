@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from citeflow.llm import language_model, parcels
 from citeflow.llm.array_files import map_arrays, write_arrays
+from citeflow.llm.frames import stored
 from citeflow.llm.language_model import load_model, score_documents, train_and_score
 from citeflow.llm.trie import PROBABILITY_OF, RisingSequence, Trie, build_trie, encode_rising, quantise
 from tests.llm.brute_force import lower_words, unigram_scores
@@ -108,3 +110,17 @@ def test_scores_follow_the_formulas(spark, tmp_path, monkeypatch, order):
     assert [row[-1] for row in found] == pytest.approx([row[-1] for row in expected], rel=2e-3, abs=0.06)
     if order == 2:
         assert_rows(score_documents(docs, load_model(spark, f"{tmp_path}/model")), scores.drop("training"))
+
+
+def test_every_chunk_meets_its_answers_in_a_task_of_its_own(spark):
+    uneven = spark.range(40, numPartitions=4).where("id < 7 OR id >= 37")
+    chunks = language_model._stored_with_numbers(uneven, stored)
+    answers = chunks.selectExpr("chunk", "explode(array(1, 0)) AS shard").withColumn("records", F.lit(b"x"))
+
+    def note_task(chunk, parcels):
+        task = TaskContext.get()
+        return chunk["chunk"], [len(parcels)], [f"{task.stageId()}.{task.partitionId()}"]
+
+    met = language_model._with_answers(chunks, answers, note_task, "chunk int, n int, task string", stored)
+    assert_rows(met.drop("task"), [(number, 2) for number in range(10)])
+    assert met.select("task").distinct().count() == 10

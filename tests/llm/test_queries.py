@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import Counter
 from hashlib import sha256
+from statistics import median
 
 import duckdb
 import pytest
@@ -79,9 +80,13 @@ def test_language_model_scores(spark, sample_dir, texts):
     training = [text for doc_id, text in texts.items() if not in_fold(doc_id, 7, 2)]
     base = zip(texts, brute_force.unigram_scores(training, list(texts.values())), strict=True)
     found = queries.language_model_scores(spark, sample_dir).collect()
-    assert_rows([row[:-1] for row in found], [(doc_id, in_fold(doc_id, 7, 2), *row) for doc_id, row in base])
+    assert_rows([row[:6] for row in found], [(doc_id, in_fold(doc_id, 7, 2), *row) for doc_id, row in base])
     gains = [row.score > row.base_score for row in found if row.held_out]
     assert sum(gains) > 0.9 * len(gains)
+    assert [row.perplexity for row in found] == pytest.approx([10 ** (-row.score / row.n_tokens) for row in found])
+    times_learned = Counter(training)
+    once, twice = ([row.perplexity for row in found if times_learned[texts[row.doc_id]] == n] for n in (1, 2))
+    assert max(twice) < median(once)
 
 
 def test_quality_verdicts(spark, sample_dir, texts):
