@@ -23,7 +23,7 @@ from citeflow.llm.arrays import binary_data
 from citeflow.llm.cuckoo import CuckooFilter, FilterFullError
 from citeflow.llm.frames import Store, stored, text_key, with_added, with_computed, workspace
 from citeflow.operators.skew import skew_join
-from citeflow.session import full_width, local_frame
+from citeflow.session import full_width, local_frame, union_all
 from citeflow.storage.commits import CommitLog, ConcurrentWriteError
 from citeflow.storage.files import unique_name
 
@@ -81,6 +81,7 @@ class LineIndex:
     """The lines of a corpus, as Parquet tables under a folder. A change writes only what it adds or takes away.
 
     A change is made visible by one log entry, so a stop leaves the index as it was. It has one writer at a time.
+    No table is ever removed, so every earlier ``version`` can be compared with or returned to.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -121,10 +122,47 @@ class LineIndex:
         """Take out the documents with some ``doc_id``. Their texts are not needed, and unknown ids change nothing."""
         self._change(ids, self._read("members", []))
 
+    def version(self) -> int:
+        """0 for a new index, and one more after every insertion, deletion, restoration and compaction."""
+        return len(self._log.entries()) - 1
+
+    def restore(self, version: int) -> None:
+        """Return to an earlier version, without any text or Spark job. That is a new version, and can be undone too."""
+        self._log.append({"changes": self._changes(version)})
+
+    def compact(self) -> None:
+        """Sum all changes up as one, so that later calls read no cancelled row, and size the filters anew."""
+        changes, name = self._changes(), unique_name()
+        members = self._read("members", changes).groupBy("doc_id", "keys").agg(F.sum("copies").alias("copies"))
+        stored(members.where("copies > 0"), f"{self.folder}/{name}/members")
+        counts = stored(self._totals(changes), f"{self.folder}/{name}/references")
+        stored(self._new_filters(counts), f"{self.folder}/{name}/filters")
+        self._commit(changes, {"changes": [name]})
+
     def reference_counts(self) -> DataFrame:
         """(key, n_docs) for every line that some document has."""
-        counts = self._read("references", self._changes()).groupBy("key").agg(F.sum("n_docs").alias("n_docs"))
-        return counts.where("n_docs > 0")
+        return self._totals(self._changes())
+
+    def stale_documents(self, since: int) -> DataFrame:
+        """(doc_id, n_lost, n_regained) for the documents now in the index that version ``since`` cleans differently.
+
+        The numbers count a document's distinct keys that have become common, and that have ceased to be. To keep a
+        cleaned copy of the corpus current, only these documents and the newly inserted ones need cleaning. Rows with
+        one id, null included, count as one document. If no line has crossed the threshold, there are no rows.
+        """
+        now, then = self._changes(), self._changes(since)
+        with workspace(self.spark, "stale-lines") as store:
+            touched = store(self._read("references", sorted(set(now) ^ set(then))).select("key").distinct())
+            counts = union_all(
+                self._counts_of(touched, changes).withColumn("turn", F.lit(sign))
+                for changes, sign in ((now, 1), (then, -1))
+            )
+            turns = counts.where(F.col("n_docs") >= self.min_docs).groupBy("key").agg(F.sum("turn").alias("turn"))
+            lines = self._read("members", now).select("doc_id", "copies", F.explode("keys").alias("key"))
+            crossed = skew_join(lines, store(turns.where("turn != 0")), "key").groupBy("doc_id", "key", "turn")
+            held = crossed.agg(F.sum("copies").alias("copies")).where("copies > 0").groupBy("doc_id")
+            is_lost = F.col("turn") > 0
+            return stored(held.agg(F.count_if(is_lost).alias("n_lost"), F.count_if(~is_lost).alias("n_regained")))
 
     def remove_common_lines(self, docs: DataFrame) -> DataFrame:
         """Add ``n_lines``, ``n_dropped`` and ``kept_text``, the lines that are not common now, joined by line feeds.
@@ -157,8 +195,19 @@ class LineIndex:
 
         return with_added(docs, ["n_lines", "n_dropped", "kept_text"], cut)
 
-    def _changes(self) -> list[str]:
-        return [entry["change"] for entry in self._log.entries()[1:]]
+    def _changes(self, version: int | None = None) -> list[str]:
+        """The folders that make up a version, by default the last. A log entry adds one, or names them all."""
+        entries, changes = self._log.entries()[1:], []
+        if version is not None and not 0 <= version <= len(entries):
+            raise ValueError(f"{self.folder} has versions 0 to {len(entries)}, not {version}")
+        for entry in entries[:version]:
+            changes = entry["changes"] if "changes" in entry else [*changes, entry["change"]]
+        return changes
+
+    def _commit(self, based_on: list[str], entry: dict) -> None:
+        if self._changes() != based_on:
+            raise ConcurrentWriteError(f"{self.folder} has meanwhile been changed")
+        self._log.append(entry)
 
     def _read(self, table: str, changes: list[str]) -> DataFrame:
         if not changes:
@@ -173,6 +222,13 @@ class LineIndex:
         paired = keys.withColumn("shard", self._shard()).groupBy("shard").cogroup(filters.groupBy("shard"))
         return paired.applyInArrow(lambda shard, left, right: compute(shard, left, right), schema)
 
+    def _totals(self, changes: list[str]) -> DataFrame:
+        return self._read("references", changes).groupBy("key").agg(F.sum("n_docs").alias("n_docs")).where("n_docs > 0")
+
+    def _new_filters(self, counts: DataFrame) -> DataFrame:
+        common = counts.select("key", (F.col("n_docs") >= self.min_docs).alias("is_common")).where("is_common")
+        return self._meet(common, self._read("filters", []), _revise, _SCHEMAS["filters"])
+
     def _counts_of(self, keys: DataFrame, changes: list[str]) -> DataFrame:
         """The reference counts of some stored keys. If those are few, no other row of the table is shuffled."""
         rows = self._read("references", changes).join(keys, "key", "left_semi")
@@ -200,9 +256,7 @@ class LineIndex:
                 .select("key", is_common.alias("is_common"))
             )
             stored(self._filters_after(crossings, [*changes, name], store), f"{self.folder}/{name}/filters")
-        if self._changes() != changes:
-            raise ConcurrentWriteError(f"{self.folder} has meanwhile been changed")
-        self._log.append({"change": name})
+        self._commit(changes, {"change": name})
 
     def _filters_after(self, crossings: DataFrame, changes: list[str], store: Store) -> DataFrame:
         """Apply the last change's crossings. A filter that runs out of room is built anew from the exact counts."""
@@ -210,6 +264,4 @@ class LineIndex:
         filters = store(self._meet(crossings, earlier, _revise, schema))
         if not (full := [row.shard for row in filters.where(F.isnull("filter")).collect()]):
             return filters
-        references = self._read("references", changes).where(self._shard().isin(full))
-        common = references.groupBy("key").agg((F.sum("n_docs") >= self.min_docs).alias("is_common")).where("is_common")
-        return filters.dropna().union(self._meet(common, self._read("filters", []), _revise, schema))
+        return filters.dropna().union(self._new_filters(self._totals(changes).where(self._shard().isin(full))))

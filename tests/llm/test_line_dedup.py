@@ -86,3 +86,47 @@ def test_a_stopped_change_and_an_empty_one_leave_nothing(spark, tmp_path):
     assert index.remove_common_lines(documents(spark, [])).isEmpty()
     with pytest.raises(FileExistsError):
         LineIndex.create(spark, str(tmp_path))
+
+
+def test_stale_documents_are_exactly_those_whose_cleaned_text_changes(spark, tmp_path):
+    first = [(1, "menu\nfooter\nown"), (2, "MENU\nadvert\nadvert"), (None, "advert"), (3, "menu"), (4, None), (5, "x")]
+    second = [(3, "footer\nadvert"), (6, "footer"), (7, "twice"), (7, "twice")]
+    index, held = LineIndex.create(spark, str(tmp_path), min_docs=3, n_shards=2), [*first[:3], *first[4:], *second]
+    index.insert(documents(spark, first))
+    index.insert(documents(spark, second))
+    stale = [(1, 1, 1), (2, 1, 1), (None, 1, 0), (3, 2, 0), (6, 1, 0)]
+    assert_rows(index.stale_documents(since=1), stale)
+    differing = set(line_rows(first, held, 3)) ^ set(line_rows(held, held, 3))
+    assert {row[0] for row in differing} == {row[0] for row in stale}
+    index.restore(1)
+    assert_rows(index.stale_documents(since=2), [(1, 1, 1), (2, 1, 1), (None, 0, 1), (3, 1, 0)])
+    assert index.stale_documents(since=1).isEmpty()
+
+
+def test_compaction_drops_cancelled_rows_and_earlier_versions_can_still_be_restored(spark, tmp_path):
+    rows = [(n, f"everywhere\ngroup {n // 3}\nown {n}") for n in range(9)]
+    index, docs = LineIndex.create(spark, str(tmp_path), min_docs=3, n_shards=2), documents(spark, rows)
+
+    def assert_holds(held: list[tuple]) -> None:
+        cleaned = LineIndex(spark, str(tmp_path)).remove_common_lines(docs)
+        assert_rows(cleaned.select(RESULT), line_rows(held, rows, 3))
+
+    index.insert(docs)
+    index.delete(documents(spark, rows[5:]))
+    with stopping(CommitLog, "append"):
+        index.compact()
+    assert index.version() == 2
+    index.compact()
+    sizes = [index._read(table, index._changes()).count() for table in ("members", "references")]
+    assert sizes == [5, 1 + 2 + 5]
+    index.delete(documents(spark, rows[:1]))
+    assert_holds(rows[1:5])
+    assert_rows(index.stale_documents(since=2), [(1, 0, 1), (2, 0, 1)])
+    index.restore(1)
+    assert_holds(rows)
+    index.restore(0)
+    index.compact()
+    assert index.reference_counts().isEmpty()
+    for unknown in (-1, index.version() + 1):
+        with pytest.raises(ValueError):
+            index.restore(unknown)
