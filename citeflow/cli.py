@@ -14,12 +14,12 @@ from citeflow.analytics import authors, headings, institutions, literature, qual
 from citeflow.analytics.disambiguation import disambiguate_authors
 from citeflow.analytics.related import related_citations
 from citeflow.operators.corpus import Corpus
-from citeflow.operators.lookup import lookup
+from citeflow.operators.lookup import lookup, lookup_abstracts
 from citeflow.operators.versions import resolve_versions
 from citeflow.plans.abstract_index import AbstractIndex, load_abstracts, upsert_abstracts
 from citeflow.plans.compact import compact_staging
 from citeflow.plans.extract import extract_sections
-from citeflow.plans.merge import MergedSnapshot, replace_deletion_list
+from citeflow.plans.merge import MergedSnapshot, PinnedSnapshot
 from citeflow.plans.publish import Deployment
 from citeflow.plans.refresh import daily_refresh
 from citeflow.plans.serving import find_rows, index_snapshot, serve_lookups
@@ -28,6 +28,7 @@ from citeflow.session import create_session, local_frame
 from citeflow.sources.deletions import scan_deleted
 from citeflow.sources.feed import RELEASE_GLOB, describe_files
 from citeflow.storage.outputs import compact_batches, current_path, replace_version_list
+from citeflow.storage.snapshots import ReadableSnapshot
 from citeflow.storage.staging import ParquetStaging, Staging, TextStaging
 from citeflow.streaming.feed import stream_abstract_index, stream_extract_sections
 from citeflow.streaming.progress import batch_report, recording_batches
@@ -90,6 +91,20 @@ def _schedule(args: argparse.Namespace) -> Schedule:
     return Schedule(args.progress, args.interval, settle_seconds=args.settle_seconds)
 
 
+def _served(spark: SparkSession, args: argparse.Namespace) -> ReadableSnapshot:
+    if args.published:
+        return Deployment(spark, args.published).deployed()
+    if not (merged := MergedSnapshot(spark, args.merged)).layers():
+        raise FileNotFoundError(f"nothing has been merged into {args.merged}")
+    return PinnedSnapshot(merged)
+
+
+def _indexed_abstracts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if not (index := AbstractIndex(spark, args.index)).layers():
+        raise FileNotFoundError(f"no abstracts have been written to {args.index}")
+    return index.abstracts()
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace, truncate: int | bool = 60) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -146,9 +161,7 @@ def _progress(spark: SparkSession, args: argparse.Namespace) -> None:
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a merged snapshot up to date with staging and with the whole deletion list, without a rebuild."""
     stored, history = MergedSnapshot(spark, args.snapshot), _staging(spark, args).history()
-    changes = replace_deletion_list(stored, history, args.deleted)
-    stored.merge(stored.without_rolled_back(history))
-    _deliver(changes, args)
+    _deliver(stored.catch_up(history, scan_deleted(spark, args.deleted)), args)
 
 
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -157,8 +170,8 @@ def _index(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Answer a table of requests, with key_kind and key_value, from the published snapshot."""
-    _deliver(serve_lookups(Deployment(spark, args.published).deployed(), spark.read.parquet(args.requests)), args)
+    """Answer a table of requests, with key_kind and key_value, from a published or merged snapshot."""
+    _deliver(serve_lookups(_served(spark, args), spark.read.parquet(args.requests)), args)
 
 
 def _compact_batches(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -168,10 +181,12 @@ def _compact_batches(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _abstract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Find the abstracts of some pmids in the abstract index."""
-    index = AbstractIndex(spark, args.index)
-    if not index.layers():
-        raise FileNotFoundError(f"no abstracts have been written to {args.index}")
-    _deliver(lookup(index.abstracts(), "pmid", args.pmids), args, truncate=False)
+    _deliver(lookup(_indexed_abstracts(spark, args), "pmid", args.pmids), args, truncate=False)
+
+
+def _answer_abstracts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer the pmid requests in a table of request_id, key_kind and key_value from the abstract index."""
+    _deliver(lookup_abstracts(_indexed_abstracts(spark, args), spark.read.parquet(args.requests)), args)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -181,14 +196,14 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Find the rows of a published table by the values of one column."""
+    """Find the rows of a published or merged table by the values of one column."""
     keys = local_frame(spark, zip(args.keys), "key string")
-    _deliver(find_rows(Deployment(spark, args.published).deployed(), args.table, args.column, keys), args)
+    _deliver(find_rows(_served(spark, args), args.table, args.column, keys), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run Spark SQL on the published tables info, acc, mesh, ids and type."""
-    Deployment(spark, args.published).deployed().register_views()
+    """Run Spark SQL on the published or merged tables info, acc, mesh, ids and type."""
+    _served(spark, args).register_views()
     _deliver(spark.sql(args.statement), args)
 
 
@@ -211,8 +226,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = [argparse.ArgumentParser(add_help=False) for _ in range(8)]
-    feed, deleted, staging, buckets, published, index, stream, result = shared
+    shared = [argparse.ArgumentParser(add_help=False) for _ in range(10)]
+    feed, deleted, staging, buckets, published, served, requests, index, stream, result = shared
     feed.add_argument("--feed", required=True, help="the folder that holds baseline and updatefiles")
     deleted.add_argument("--deleted", required=True, help="the deletion list, one pmid per line")
     staging.add_argument("--staging", required=True, help="the staging folder")
@@ -223,6 +238,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help='keep running, looking for files this often, such as "10 minutes"')
     stream.add_argument("--settle-seconds", type=float, default=0, help="read a file once it is unchanged this long")
     published.add_argument("--published", required=True, help="the folder of the snapshots that readers use")
+    either = served.add_mutually_exclusive_group(required=True)
+    either.add_argument("--published", help="the folder of the snapshots that readers use")
+    either.add_argument("--merged", help="the folder of a merged snapshot")
+    requests.add_argument("--requests", required=True, help="a Parquet table of requests")
     result.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     result.add_argument("--show", type=int, default=20, help="how many rows to show")
 
@@ -258,14 +277,15 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_compact_batches).add_argument("folder")
     add(_index, published)
-    add(_answer, published, result).add_argument("--requests", required=True, help="a Parquet table of requests")
+    add(_answer, served, requests, result)
+    add(_answer_abstracts, index, requests, result)
 
-    command = add(_lookup, published, result)
+    command = add(_lookup, served, result)
     command.add_argument("table", choices=SNAPSHOT_SCHEMAS)
     command.add_argument("column")
     command.add_argument("keys", nargs="+")
 
-    add(_sql, published, result).add_argument("statement")
+    add(_sql, served, result).add_argument("statement")
 
     command = add(_analyze, deleted, staging, result)
     command.add_argument("name", choices=_ANALYSES, metavar="name", help="one of: %(choices)s")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from citeflow.functions.identifiers import numeric_id, parse_year
 from citeflow.functions.text import is_filled, or_null
 from citeflow.operators.corpus import Corpus, is_major_topic
+from citeflow.operators.pruning import scan_filter
 from citeflow.operators.skew import skew_join, with_group_size
 from citeflow.operators.snapshot import snapshot_table, unpivot_ids
 from citeflow.operators.versions import current_rows, first_lines
@@ -20,9 +21,6 @@ from citeflow.storage.scratch import materialize
 
 KEY = ["key_kind", "key_value"]
 
-# Up to this many keys are pushed into a scan.
-SHORT_LIST = 200
-
 
 def lookup(table: DataFrame, column: str, keys: DataFrame | list) -> DataFrame:
     """The rows of any table whose ``column`` is among ``keys``: a one-column DataFrame, or a short list.
@@ -37,12 +35,10 @@ def lookup(table: DataFrame, column: str, keys: DataFrame | list) -> DataFrame:
 def rows_like(table: DataFrame, batch: DataFrame, columns: list[str]) -> DataFrame:
     """The rows of a large table that agree in some columns with any row of a stored batch.
 
-    If the first column has few values in the batch, they are also pushed into the scan, so that a table in that
-    order is hardly read.
+    The batch's values of the first column, or their ranges, are also pushed into the scan, so that a table in that
+    order is read only where they lie.
     """
-    values = [row[0] for row in batch.select(columns[0]).dropna().distinct().take(SHORT_LIST + 1)]
-    scanned = lookup(table, columns[0], values) if len(values) <= SHORT_LIST else table
-    return skew_join(scanned, batch.select(columns), columns, "left_semi")
+    return skew_join(table.where(scan_filter(batch, columns[0])), batch.select(columns), columns, "left_semi")
 
 
 def requested_keys(requests: DataFrame, *kinds: str) -> DataFrame:
@@ -127,9 +123,9 @@ def lookup_archive_numbers(corpus: Corpus, requests: DataFrame) -> DataFrame:
 
 
 def lookup_abstracts(index: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per pmid request, the abstract that the index holds, or null."""
+    """Per pmid request, the abstract that the index holds, or null. Stretches without a request are not read."""
     asked = _pmid_requests(requests)
-    found = skew_join(index, materialize(asked.select("pmid").distinct()), "pmid", "left_semi")
+    found = rows_like(index, materialize(asked.select("pmid").distinct()), ["pmid"])
     return skew_join(asked, found, "pmid", "left").select("request_id", "pmid", "abstract")
 
 

@@ -14,6 +14,7 @@ from citeflow.session import local_frame, union_all
 from citeflow.sources.deletions import scan_deleted
 from citeflow.storage.keyed import KeyedTables
 from citeflow.storage.scratch import materialize
+from citeflow.storage.snapshots import ReadableSnapshot
 from citeflow.storage.staging import sections_of
 
 # The section of a pmid that has no version, or only rolled-back ones. Unlike a deletion, any later record beats it.
@@ -76,6 +77,16 @@ class MergedSnapshot(KeyedTables):
         written = self._switch_to(versions, staged, self.rolled_back())
         return written.select("pmid", F.when(F.isnull("section_no"), "removed").otherwise("restored").alias("action"))
 
+    def catch_up(self, staged: Staged, deleted: DataFrame) -> DataFrame:
+        """Follow the whole staged history and the whole deletion list. Gives what ``replace_deletions`` gives.
+
+        Sections that were rolled back stay out. Deletions are committed first, so a stop in between exposes no
+        citation that is on the list.
+        """
+        changes = self.replace_deletions(staged, deleted)
+        self.merge(self.without_rolled_back(staged))
+        return changes
+
     def rolled_back(self) -> set[int]:
         """The sections that have been taken out, and not merged again since."""
         return next((set(note["rolled_back"]) for note in reversed(self.notes())), set())
@@ -101,6 +112,16 @@ class MergedSnapshot(KeyedTables):
         return self.upsert(versions, tables, note)
 
 
+class PinnedSnapshot(ReadableSnapshot):
+    """A merged snapshot as of this moment, for lookups and SQL that later merges must not disturb."""
+
+    def __init__(self, merged: MergedSnapshot):
+        self._read = merged.reader()
+
+    def read(self, name: str) -> DataFrame:
+        return self._read(name)
+
+
 def replace_deletion_list(snapshot: MergedSnapshot, staged: Staged, deletion_list: str) -> DataFrame:
     """``replace_deletions`` by a list on disk. A missing list is an error, and an empty one restores every citation."""
     return snapshot.replace_deletions(staged, scan_deleted(snapshot.spark, deletion_list))

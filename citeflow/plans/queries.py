@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from citeflow.operators.corpus import Corpus
 from citeflow.operators.versions import sections_where
 from citeflow.plans import compact, export, publish, quarantine, serving, snapshot
-from citeflow.plans.merge import MergedSnapshot
+from citeflow.plans.merge import MergedSnapshot, PinnedSnapshot
 from citeflow.session import full_width, local_frame
 from citeflow.sources.tables import Tables
 from citeflow.storage.scratch import scratch_path
@@ -53,6 +53,13 @@ def serve_snapshot_lookups(spark: SparkSession, data_dir: str, snapshot_dir: str
     return serving.serve_lookups(stored, tables.read("lookup_requests"))
 
 
+def serve_merged_lookups(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """Bring a merged snapshot up to date, and give the answers of ``serve_snapshot_lookups`` without a rebuild."""
+    tables, stored = Tables(spark, data_dir), MergedSnapshot(spark, snapshot_dir or scratch_path(spark, "merged"))
+    stored.catch_up(tables.staged, tables.deleted())
+    return serving.serve_lookups(PinnedSnapshot(stored), tables.read("lookup_requests"))
+
+
 def publish_snapshot(
     spark: SparkSession, data_dir: str, publish_dir: str | None = None, cutoffs: Sequence[int] = (30, 50)
 ) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from citeflow.functions.identifiers import numeric_id
 from citeflow.functions.text import or_empty
-from citeflow.operators.lookup import KEY, SHORT_LIST, lookup, requested_keys
+from citeflow.operators.lookup import KEY, lookup, requested_keys
+from citeflow.operators.pruning import SHORT_LIST, range_filter
 from citeflow.operators.skew import skew_join
 from citeflow.schemas import SNAPSHOT_SCHEMAS
 from citeflow.session import concurrently, union_all
 from citeflow.storage.scratch import materialize
-from citeflow.storage.snapshots import Snapshot
+from citeflow.storage.snapshots import ReadableSnapshot, Snapshot
 
 # The kinds of key, each of which is named like its column, and the tables that they search.
 SEARCHED_TABLES = {
@@ -45,7 +46,8 @@ def _conditions(keys: DataFrame) -> dict[str, Column]:
     """Per kind, a filter for the scan that every row with one of the keys passes.
 
     Spark's dynamic partition pruning holds only while the keys can be broadcast. Fetching the numbers of their parts,
-    which the snapshot bounds, prunes for any batch. A short list of keys is pushed down too, to skip row groups.
+    which the snapshot bounds, prunes for any batch. To skip row groups within those parts, a short list of keys is
+    pushed down too, as are the ranges of a long list of numbers.
     """
     summaries = keys.dropna(subset="part").groupBy("key_kind").agg(F.collect_set("part"), F.count("*")).collect()
     few = [kind for kind, _, n_keys in summaries if n_keys <= SHORT_LIST]
@@ -53,10 +55,12 @@ def _conditions(keys: DataFrame) -> dict[str, Column]:
     conditions = defaultdict(lambda: F.lit(False), {kind: F.col("part").isin(parts) for kind, parts, _ in summaries})
     for kind, values in zip(few, listed, strict=True):
         conditions[kind] &= F.col(kind).isin(values)
+    for kind in set(_NUMERIC_KINDS).intersection(conditions).difference(few):
+        conditions[kind] &= range_filter(keys, kind)
     return conditions
 
 
-def find_rows(snapshot: Snapshot, table: str, column: str, keys: DataFrame) -> DataFrame:
+def find_rows(snapshot: ReadableSnapshot, table: str, column: str, keys: DataFrame) -> DataFrame:
     """The rows of one table whose ``column`` is among a one-column table of keys, read from their parts alone."""
     rows, part = snapshot.access_path(table, column)
     typed = keys.toDF(column).select(F.col(column).try_cast(rows.schema[column].dataType).alias(column))
@@ -64,13 +68,13 @@ def find_rows(snapshot: Snapshot, table: str, column: str, keys: DataFrame) -> D
     return lookup(rows.where(_conditions(keys)[column]).drop("part"), column, keys.select(column))
 
 
-def serve_lookups(snapshot: Snapshot, requests: DataFrame) -> DataFrame:
+def serve_lookups(snapshot: ReadableSnapshot, requests: DataFrame) -> DataFrame:
     """(key_kind, key_value, table_name, pmid, row_values) for every distinct request and stored row that it matches.
 
     ``requests`` has ``key_kind`` and ``key_value`` and may have any size; other kinds than those of
     ``SEARCHED_TABLES``, and empty values, are passed over. A pmid or pmcid matches as a number, and any other key
     exactly. ``row_values`` are the row's other columns as text, with '' for null. A key without a match gets one row
-    with nulls. A snapshot never changes, so all answers agree whatever is published meanwhile.
+    with nulls. A snapshot never changes, so all answers agree whatever is published or merged meanwhile.
     """
     paths = {
         kind: {table: snapshot.access_path(table, kind) for table in tables} for kind, tables in SEARCHED_TABLES.items()

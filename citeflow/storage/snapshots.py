@@ -7,6 +7,7 @@ the same in all of them; for the copies, its *indexes*, it is a hash. A lookup r
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -99,7 +100,24 @@ def _write_versions(versions: DataFrame, path: str) -> dict:
     return {"size": found["size"], "bounds": sorted(set((found["lowest"] or [])[step::step]))}
 
 
-class Snapshot:
+class ReadableSnapshot(ABC):
+    """Five tables that agree with each other and do not change while they are read."""
+
+    @abstractmethod
+    def read(self, name: str) -> DataFrame:
+        """One of the tables."""
+
+    def access_path(self, name: str, column: str) -> AccessPath:
+        """The way into a table by one column. Unless more is known of its layout, the table is a single part."""
+        return AccessPath(self.read(name).withColumn("part", F.lit(0)), F.lit(0))
+
+    def register_views(self, prefix: str = "") -> None:
+        """Make the five tables queryable by name in Spark SQL."""
+        for name in SNAPSHOT_SCHEMAS:
+            self.read(name).createOrReplaceTempView(prefix + name)
+
+
+class Snapshot(ReadableSnapshot):
     """Each table has its own folder and log, so a build can stop and resume. Readers get all tables or none."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -161,12 +179,7 @@ class Snapshot:
         if index := self._log(f"{name}_by_{column}").latest():
             path = f"{self.folder}/{name}_by_{column}/{index['attempt']}"
             return AccessPath(self._open(name, path), _hash_part(column, index["parts"]))
-        return AccessPath(self.read(name).withColumn("part", F.lit(0)), F.lit(0))
-
-    def register_views(self, prefix: str = "") -> None:
-        """Make the five tables queryable by name in Spark SQL."""
-        for name in SNAPSHOT_SCHEMAS:
-            self.read(name).createOrReplaceTempView(prefix + name)
+        return super().access_path(name, column)
 
     def _log(self, name: str) -> CommitLog:
         return CommitLog(self.spark, f"{self.folder}/{name}")

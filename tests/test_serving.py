@@ -3,12 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
+from citeflow.cli import main
 from citeflow.operators.corpus import Corpus
-from citeflow.plans import serving
+from citeflow.operators.versions import sections_where
+from citeflow.plans import queries, serving
+from citeflow.plans.abstract_index import AbstractIndex
+from citeflow.plans.merge import MergedSnapshot, PinnedSnapshot
 from citeflow.plans.serving import SEARCHED_TABLES, find_rows, index_snapshot, serve_lookups
 from citeflow.plans.snapshot import build_snapshot
 from citeflow.schemas import STAGED_FIELDS
 from citeflow.session import local_frame
+from citeflow.sql import equivalent_sql
 from citeflow.storage.commits import CommitLog
 from citeflow.storage.snapshots import Snapshot
 from tests.support.builders import corpus_of
@@ -87,3 +92,31 @@ def test_answers_are_the_same_before_during_and_after_indexing(spark, tmp_path):
     assert_rows(serve_lookups(stored, asked), expected)
     assert_rows(serve_lookups(index_snapshot(stored), asked), expected)
     assert len(list(tmp_path.glob("*_by_*/2*"))) == 6 + 1, "only the stopped index is written again"
+
+
+def test_a_merged_snapshot_gives_the_answers_of_a_rebuilt_one(spark, data_dir, duck):
+    expected = duck.sql(equivalent_sql(queries.serve_snapshot_lookups))
+    assert_rows(queries.serve_merged_lookups(spark, data_dir).select(expected.columns), expected.fetchall())
+
+
+def test_readers_of_a_merged_snapshot_keep_the_moment_that_they_pinned(spark, tmp_path):
+    mesh = [{"pmid": 7, "mesh": "D1"}, {"pmid": 8, "mesh": "D1"}, {"pmid": 7, "section_no": 2, "mesh": "D2"}]
+    staged, merged = corpus_of(spark, mesh=mesh).staged, MergedSnapshot(spark, f"{tmp_path}/merged")
+    with pytest.raises(FileNotFoundError):
+        main(["sql", "--merged", merged.folder, "SELECT 1"], spark)
+    merged.merge(sections_where(staged, F.col("section_no") < 2), local_frame(spark, [(8,)], "pmid bigint"))
+    earlier = PinnedSnapshot(merged)
+    assert_rows(merged.catch_up(staged, local_frame(spark, [], "pmid bigint")), [(8, "restored")])
+    assert_rows(find_rows(earlier, "mesh", "mesh", local_frame(spark, [("D1",)], "key string")).select("pmid"), [(7,)])
+    for command, *arguments in (["lookup", "mesh", "mesh", "D1", "D2"], ["sql", "SELECT * FROM mesh"]):
+        main([command, "--merged", merged.folder, "--output", f"{tmp_path}/{command}", *arguments], spark)
+        assert_rows(spark.read.parquet(f"{tmp_path}/{command}").select("pmid", "mesh"), [(7, "D2"), (8, "D1")])
+
+
+def test_a_table_of_requests_is_answered_from_the_abstract_index(spark, tmp_path):
+    index, asked, answers = (f"{tmp_path}/{name}" for name in ("index", "asked", "answers"))
+    AbstractIndex(spark, index).import_abstracts(local_frame(spark, [(7, "text")], "pmid bigint, abstract string"))
+    rows = [(1, "pmid", "007"), (1, "pmid", "007"), (2, "pmid", "8"), (3, "pmid", None), (4, "alt", "7")]
+    local_frame(spark, rows, "request_id bigint, key_kind string, key_value string").write.parquet(asked)
+    main(["answer-abstracts", "--index", index, "--requests", asked, "--output", answers], spark)
+    assert_rows(spark.read.parquet(answers), [(1, 7, "text"), (2, 8, None), (3, None, None)])
