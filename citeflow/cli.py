@@ -31,6 +31,7 @@ from citeflow.storage.outputs import compact_batches, current_path, replace_vers
 from citeflow.storage.snapshots import ReadableSnapshot
 from citeflow.storage.staging import ParquetStaging, Staging, TextStaging
 from citeflow.streaming.feed import stream_abstract_index, stream_extract_sections
+from citeflow.streaming.mirror import stream_mirror
 from citeflow.streaming.progress import batch_report, recording_batches
 from citeflow.streaming.runner import Schedule
 
@@ -130,6 +131,12 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     stream_extract_sections(args.feed, _staging(spark, args), _schedule(args)).awaitTermination()
 
 
+def _follow_mirror(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage the feed's files as they land, and keep a merged snapshot current with them and the deletion list."""
+    targets = _staging(spark, args), MergedSnapshot(spark, args.snapshot)
+    stream_mirror(args.feed, args.deleted, *targets, _schedule(args)).awaitTermination()
+
+
 def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the current section and archive number of every citation as gzip text, and print where."""
     versions = resolve_versions(_staging(spark, args).history(), scan_deleted(spark, args.deleted))
@@ -261,7 +268,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_extract, staging, buckets).add_argument("files", nargs="+")
     add(_follow, feed, staging, buckets, stream)
     add(_versions, deleted, staging).add_argument("--target", required=True, help="the folder of the version list")
-    add(_merge, deleted, staging, result).add_argument("--snapshot", required=True, help="the merged snapshot's folder")
+    for command in (add(_merge, deleted, staging, result), add(_follow_mirror, feed, deleted, staging, stream)):
+        command.add_argument("--snapshot", required=True, help="the merged snapshot's folder")
 
     load = add(_abstracts, feed, index)
     load.add_argument("--start-index", type=int, help="ignore the stored progress, and pass over this many releases")

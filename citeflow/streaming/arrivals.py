@@ -26,10 +26,24 @@ from citeflow.storage.files import Files, literal_path
 # The source runs in processes of its own, which receive this module with it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The ``file_path`` under which the deletion list arrives.
+DELETION_LIST = "deletion list"
+
+
+def _list_stamp(uri: str) -> dict[str, list[int]]:
+    """The size and time of a list in one file or a folder of them. A gzip file of no bytes is a failed download."""
+    system, path = locate(uri)
+    found = system.get_file_info(path)
+    entries = system.get_file_info(fs.FileSelector(path)) if found.type == fs.FileType.Directory else [found]
+    files = [entry for entry in entries if entry.is_file and not entry.base_name.startswith((".", "_"))]
+    if not files or any(file.extension == "gz" and not file.size for file in files):
+        return {}
+    return {DELETION_LIST: [sum(file.size for file in files), max(file.mtime_ns for file in files) // 1_000_000]}
+
 
 class _Reader(DataSourceStreamReader):
-    def __init__(self, feed_uri: str, settle_seconds: float):
-        self._feed_uri, self._settle_seconds, self._stamps = feed_uri, settle_seconds, {}
+    def __init__(self, feed_uri: str, settle_seconds: float, list_uri: str | None = None):
+        self._feed_uri, self._settle_seconds, self._list_uri, self._stamps = feed_uri, settle_seconds, list_uri, {}
 
     def initialOffset(self) -> dict:
         return {}
@@ -42,6 +56,8 @@ class _Reader(DataSourceStreamReader):
             for entry in system.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True))
             if entry.is_file and entry.base_name.endswith(".gz") and not entry.base_name.startswith((".", "_"))
         }
+        if self._list_uri:
+            stamps |= _list_stamp(self._list_uri)
         # A file that is still being written counts as it was before. One from the far future waits for nothing.
         now = time.time()
         for label, (_, modified) in stamps.items():
@@ -59,13 +75,13 @@ class _Reader(DataSourceStreamReader):
 
 
 class FeedArrivals(DataSource):
-    """The options are ``feed``, the URI of the folder that holds baseline and updatefiles, and ``settle_seconds``."""
+    """The options are ``settle_seconds``, and the URIs of the ``feed`` and, if it is watched, the ``deletion_list``."""
 
     def schema(self) -> str:
         return "file_path string, size bigint, modified bigint, is_replacement boolean"
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        return _Reader(self.options["feed"], float(self.options["settle_seconds"]))
+        return _Reader(self.options["feed"], float(self.options["settle_seconds"]), self.options.get("deletion_list"))
 
 
 def _new_names(spark: SparkSession, feed_path: str) -> DataFrame:
@@ -82,15 +98,21 @@ def _new_names(spark: SparkSession, feed_path: str) -> DataFrame:
     )
 
 
-def feed_arrivals(spark: SparkSession, feed_dir: str, settle_seconds: float = 0) -> DataFrame:
+def feed_arrivals(
+    spark: SparkSession, feed_dir: str, settle_seconds: float = 0, deletion_list: str | None = None
+) -> DataFrame:
     """A stream with a row for each file that is new, or whose size or time has changed, even if it is empty.
 
     A file arrives once it has not changed for ``settle_seconds``, so a download in progress is not read again and
     again. On a store that only Hadoop can list, a file arrives at once, only once, and only if it is not empty; the
-    batch jobs take in whatever is replaced there.
+    batch jobs take in whatever is replaced there. A ``deletion_list`` arrives like a file, but not on such a store.
     """
-    feed = Files(spark).describe(feed_dir)
+    feed, options = Files(spark).describe(feed_dir), {"settle_seconds": settle_seconds}
+    if deletion_list:
+        options["deletion_list"] = Files(spark).describe(deletion_list).uri
+        if not (is_reachable(feed.uri) and is_reachable(options["deletion_list"])):
+            raise ValueError(f"Arrow cannot list both {feed_dir} and {deletion_list}; use the batch jobs there")
     if not is_reachable(feed.uri):
         warnings.warn(f"Arrow cannot list {feed.uri}, so replaced and empty files will not arrive", stacklevel=2)
         return _new_names(spark, feed.path)
-    return spark.readStream.load(format=source_name(spark, FeedArrivals), feed=feed.uri, settle_seconds=settle_seconds)
+    return spark.readStream.load(format=source_name(spark, FeedArrivals), feed=feed.uri, **options)

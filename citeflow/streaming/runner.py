@@ -6,6 +6,7 @@ import threading
 from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from citeflow.sources.feed import FeedFile, in_groups
 from citeflow.storage.files import Files
-from citeflow.streaming.arrivals import feed_arrivals
+from citeflow.streaming.arrivals import DELETION_LIST, feed_arrivals
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,13 @@ class Schedule:
         return writer.option("checkpointLocation", self.checkpoint_dir).trigger(**trigger).start()
 
 
+class WatchedList(NamedTuple):
+    """A deletion list, and what to do when it is first seen and whenever it has been replaced."""
+
+    path: str
+    apply: Callable[[], object]
+
+
 def consuming(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Wrap the batch handler of a stateful query so that each batch is computed fully, and once.
 
@@ -60,25 +68,33 @@ def _stop_when_idle(query: StreamingQuery) -> None:
 
 
 def on_arriving_files(
-    spark: SparkSession, feed_dir: str, schedule: Schedule, handle: Callable[[list[FeedFile], int], object], name: str
+    spark: SparkSession,
+    feed_dir: str,
+    schedule: Schedule,
+    handle: Callable[[list[FeedFile], int], object],
+    name: str,
+    deletions: WatchedList | None = None,
 ) -> StreamingQuery:
     """Call ``handle`` with a feed's new and replaced gzip files, in order of arrival, and the number of their batch.
 
     The stream carries only the files' names. ``handle`` reads them with the batch jobs' scan, which can quarantine a
     file as a whole and spread a large one. After a stop a batch may come again, so it must be safe to repeat. What
-    arrives is observed under ``name``, for listeners.
+    arrives is observed under ``name``, for listeners. New ``deletions`` are applied before the files of their batch.
     """
     system = Files(spark)
     root = system.qualify(feed_dir)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        arrived = sorted((row.modified, f"{root}/{row.file_path}", row.size) for row in batch.collect())
+        rows = {row.file_path: row for row in batch.collect()}
+        if rows.pop(DELETION_LIST, None) and system.exists(deletions.path):
+            deletions.apply()
+        arrived = sorted((row.modified, f"{root}/{label}", row.size) for label, row in rows.items())
         files = [FeedFile(path, system.uri(path), size, time) for time, path, size in arrived if system.exists(path)]
         for group in in_groups(files, max_files=schedule.files_per_batch):
             handle(group, batch_id)
 
     metrics = {"n_files": F.count("*"), "n_replaced": F.count_if("is_replacement"), "n_bytes": F.sum("size")}
-    arrivals = feed_arrivals(spark, feed_dir, schedule.settle_seconds)
+    arrivals = feed_arrivals(spark, feed_dir, schedule.settle_seconds, deletions.path if deletions else None)
     observed = arrivals.observe(name, *[value.alias(key) for key, value in metrics.items()])
     writer = observed.writeStream.foreachBatch(deliver)
     if schedule.interval:
