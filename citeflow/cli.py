@@ -19,8 +19,9 @@ from citeflow.operators.versions import resolve_versions
 from citeflow.plans.abstract_index import AbstractIndex, load_abstracts, upsert_abstracts
 from citeflow.plans.compact import compact_staging
 from citeflow.plans.extract import extract_sections
-from citeflow.plans.merge import MergedSnapshot, PinnedSnapshot
+from citeflow.plans.merge import MergedSnapshot
 from citeflow.plans.publish import Deployment
+from citeflow.plans.publish_merged import MergedDeployment
 from citeflow.plans.refresh import daily_refresh
 from citeflow.plans.serving import find_rows, index_snapshot, serve_lookups
 from citeflow.schemas import SNAPSHOT_SCHEMAS
@@ -35,7 +36,7 @@ from citeflow.streaming.mirror import stream_mirror
 from citeflow.streaming.progress import batch_report, recording_batches
 from citeflow.streaming.runner import Schedule
 
-# The exit status of a refresh whose snapshot was built but not published.
+# The exit status of a job whose snapshot was built or merged, but not published.
 REJECTED = 3
 
 _STAGING_FORMATS = ("parquet", "text")
@@ -92,12 +93,19 @@ def _schedule(args: argparse.Namespace) -> Schedule:
     return Schedule(args.progress, args.interval, settle_seconds=args.settle_seconds)
 
 
+def _merged(spark: SparkSession, folder: str) -> MergedDeployment:
+    if not (merged := MergedSnapshot(spark, folder)).layers():
+        raise FileNotFoundError(f"nothing has been merged into {folder}")
+    return MergedDeployment(merged)
+
+
 def _served(spark: SparkSession, args: argparse.Namespace) -> ReadableSnapshot:
-    if args.published:
-        return Deployment(spark, args.published).deployed()
-    if not (merged := MergedSnapshot(spark, args.merged)).layers():
-        raise FileNotFoundError(f"nothing has been merged into {args.merged}")
-    return PinnedSnapshot(merged)
+    return (Deployment(spark, args.published) if args.published else _merged(spark, args.merged)).deployed()
+
+
+def _publish_merged(stored: MergedSnapshot) -> int:
+    verdict = MergedDeployment(stored).publish()
+    return REJECTED if verdict and not verdict.published else 0
 
 
 def _indexed_abstracts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -165,10 +173,33 @@ def _progress(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(batch_report(index) if args.batches else index.progress(), args)
 
 
-def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+def _merge(spark: SparkSession, args: argparse.Namespace) -> int:
     """Bring a merged snapshot up to date with staging and with the whole deletion list, without a rebuild."""
     stored, history = MergedSnapshot(spark, args.snapshot), _staging(spark, args).history()
     _deliver(stored.catch_up(history, scan_deleted(spark, args.deleted)), args)
+    return _publish_merged(stored)
+
+
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Take bad sections out of a merged snapshot, bringing back the versions that they replaced."""
+    stored = _merged(spark, args.snapshot).merged
+    _deliver(stored.roll_back(_staging(spark, args).history(), *args.sections), args)
+    return _publish_merged(stored)
+
+
+def _withheld(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the changes of a merged snapshot that its size check keeps from readers."""
+    _deliver(_merged(spark, args.snapshot).withheld_changes(), args)
+
+
+def _accept(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the last snapshot that was built, although its size was rejected."""
+    print(Deployment(spark, args.published).accept(args.indexed))
+
+
+def _accept_merged(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish a merged snapshot whatever its size, and from now on check every change against the published size."""
+    print(_merged(spark, args.snapshot).accept())
 
 
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -222,7 +253,8 @@ def _analyze(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that nothing uses any more, for a retention job. Run it while no job is writing."""
-    for store, folder in ((Deployment, args.published), (ParquetStaging, args.staging), (AbstractIndex, args.index)):
+    stores = {Deployment: args.published, _merged: args.merged, ParquetStaging: args.staging, AbstractIndex: args.index}
+    for store, folder in stores.items():
         for path in store(spark, folder).unused_folders() if folder else ():
             print(path)
 
@@ -261,14 +293,19 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    command = add(_refresh, feed, deleted, staging, buckets, published)
-    command.add_argument("--first-deployment", action="store_true", help="publish although nothing is deployed yet")
-    command.add_argument("--indexed", action="store_true", help="publish with indexes for all kinds of lookup")
+    refresh = add(_refresh, feed, deleted, staging, buckets, published)
+    refresh.add_argument("--first-deployment", action="store_true", help="publish although nothing is deployed yet")
+    for command in (refresh, add(_accept, published)):
+        command.add_argument("--indexed", action="store_true", help="publish with indexes for all kinds of lookup")
 
     add(_extract, staging, buckets).add_argument("files", nargs="+")
     add(_follow, feed, staging, buckets, stream)
     add(_versions, deleted, staging).add_argument("--target", required=True, help="the folder of the version list")
-    for command in (add(_merge, deleted, staging, result), add(_follow_mirror, feed, deleted, staging, stream)):
+
+    merging = add(_merge, deleted, staging, result), add(_follow_mirror, feed, deleted, staging, stream)
+    roll_back = add(_roll_back, staging, result)
+    roll_back.add_argument("sections", nargs="+", type=int)
+    for command in (*merging, roll_back, add(_withheld, result), add(_accept_merged)):
         command.add_argument("--snapshot", required=True, help="the merged snapshot's folder")
 
     load = add(_abstracts, feed, index)
@@ -300,6 +337,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add(_unused)
     command.add_argument("--published", help="a publishing folder; its last two published snapshots are kept")
+    command.add_argument("--merged", help="a merged snapshot's folder; its last two published states are kept")
     command.add_argument("--staging", help="a Parquet staging folder")
     command.add_argument("--index", help="the folder of an abstract index")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +23,17 @@ from citeflow.storage.staging import sections_of
 _NO_VERSION = -(1 << 31)
 
 
+def live_versions(stored: DataFrame) -> DataFrame:
+    """A merged version list without the deleted pmids and those that a rollback left without a version."""
+    return stored.where(F.col("section_no") != _NO_VERSION)
+
+
 class MergedSnapshot(KeyedTables):
     """The five snapshot tables and their version list, in which a deleted pmid stays as a row without a section.
 
     A higher section beats a lower one and a deletion beats both. So merges can come in any order and be repeated,
-    and the tables always equal a full rebuild.
+    and the tables always equal a full rebuild. Behind a size check, readers may still need older layers, so ask the
+    ``MergedDeployment`` which folders are unused.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -101,8 +109,8 @@ class MergedSnapshot(KeyedTables):
         return self.read("versions").where(F.isnull("section_no")).select("pmid")
 
     def versions(self) -> DataFrame:
-        """The version list, without the deleted pmids and those that a rollback left without a version."""
-        return self.read("versions").where(F.col("section_no") != _NO_VERSION)
+        """The version list of the citations that the tables hold."""
+        return live_versions(self.read("versions"))
 
     def _switch_to(self, versions: DataFrame, staged: Staged, rolled_back: set[int]) -> DataFrame:
         def tables(stored: DataFrame) -> dict[str, DataFrame]:
@@ -113,10 +121,10 @@ class MergedSnapshot(KeyedTables):
 
 
 class PinnedSnapshot(ReadableSnapshot):
-    """A merged snapshot as of this moment, for lookups and SQL that later merges must not disturb."""
+    """A merged snapshot as of this moment, or of earlier ``layers``, for readers that merges must not disturb."""
 
-    def __init__(self, merged: MergedSnapshot):
-        self._read = merged.reader()
+    def __init__(self, merged: MergedSnapshot, layers: Iterable[str] | None = None):
+        self._read = merged.reader(layers)
 
     def read(self, name: str) -> DataFrame:
         return self._read(name)

@@ -93,6 +93,21 @@ class Deployment:
         log.log(logging.INFO if verdict.published else logging.WARNING, "%s: %s", self.folder, verdict)
         return verdict
 
+    def accept(self, indexed: bool = False) -> Verdict:
+        """Publish the last candidate although it was rejected, because its change in size has proved right.
+
+        It is not built again, and later ones are held against its size. If it is gone, readers keep what they have.
+        """
+        if not (verdicts := self.verdicts()):
+            raise FileNotFoundError(f"no snapshot has been built at {self.folder}")
+        candidate = self._snapshot(verdicts[-1].snapshot)
+        verdict = verdicts[-1]._replace(size_bytes=snapshot_bytes(candidate), published=True)
+        if indexed:
+            index_snapshot(candidate)
+        if not verdicts[-1].published:
+            self._log.append(verdict._asdict())
+        return verdict
+
 
 def size_changes(staged: Staged, deleted: DataFrame | None) -> DataFrame:
     """Per section, the bytes by which it changes the snapshot: each version's size less that of the one it replaces.

@@ -14,12 +14,23 @@ from citeflow.operators.corpus import Corpus
 from citeflow.operators.versions import sections_where
 from citeflow.plans import compact, export, publish, quarantine, serving, snapshot
 from citeflow.plans.merge import MergedSnapshot, PinnedSnapshot
+from citeflow.plans.publish_merged import MergedDeployment
 from citeflow.session import full_width, local_frame
 from citeflow.sources.tables import Tables
 from citeflow.storage.scratch import scratch_path
-from citeflow.storage.snapshots import Snapshot
+from citeflow.storage.snapshots import ReadableSnapshot, Snapshot
 from citeflow.storage.staging import ParquetStaging, sections_of
 
+_VERDICTS = (
+    "build_no int, size_bytes bigint, deployed_bytes bigint, size_ratio double, published boolean,"
+    " visible_info_rows bigint"
+)
+
+
+def _verdict_row(build_no: int, verdict: publish.Verdict, deployed: ReadableSnapshot) -> tuple:
+    figures = (verdict.size_bytes, verdict.deployed_bytes, verdict.size_ratio, verdict.published)
+    return build_no, *figures, deployed.read("info").count()
+
 
 def validate_records(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Whether each raw record can be staged and, if not, why. The rejected ones go to a quarantine table."""
@@ -70,13 +81,31 @@ def publish_snapshot(
     rows = []
     for build_no, staged in enumerate(steps, start=1):
         verdict = deployment.publish(Corpus.resolve(staged, tables.deleted()), first_deployment=build_no == 1)
-        figures = (verdict.size_bytes, verdict.deployed_bytes, verdict.size_ratio, verdict.published)
-        rows.append((build_no, *figures, deployment.deployed().read("info").count()))
-    schema = (
-        "build_no int, size_bytes bigint, deployed_bytes bigint, size_ratio double, published boolean,"
-        " visible_info_rows bigint"
-    )
-    return local_frame(spark, rows, schema)
+        rows.append(_verdict_row(build_no, verdict, deployment.deployed()))
+    return local_frame(spark, rows, _VERDICTS)
+
+
+def publish_merged_snapshot(
+    spark: SparkSession, data_dir: str, snapshot_dir: str | None = None, cutoffs: Sequence[int] = (30, 50)
+) -> DataFrame:
+    """The verdicts of ``publish_snapshot`` without its rebuilds: each step merges and measures only what changed."""
+    tables, stored = Tables(spark, data_dir), MergedSnapshot(spark, snapshot_dir or scratch_path(spark, "merged"))
+    steps = [*(sections_where(tables.staged, F.col("section_no") <= cutoff) for cutoff in cutoffs), tables.staged]
+    deployment, rows = MergedDeployment(stored), []
+    for build_no, staged in enumerate(steps, start=1):
+        stored.merge(staged, tables.deleted())
+        rows.append(_verdict_row(build_no, deployment.publish() or deployment.accept(), deployment.deployed()))
+    return local_frame(spark, rows, _VERDICTS)
+
+
+def withheld_changes(spark: SparkSession, data_dir: str, deployed_section: int = 50) -> DataFrame:
+    """What readers who stand at a section, before any deletion, have yet to get: per citation, its change and bytes."""
+    tables, stored = Tables(spark, data_dir), MergedSnapshot(spark, scratch_path(spark, "merged"))
+    deployment = MergedDeployment(stored)
+    stored.merge(sections_where(tables.staged, F.col("section_no") <= deployed_section))
+    deployment.accept()
+    stored.merge(sections_where(tables.staged, F.col("section_no") > deployed_section), tables.deleted())
+    return deployment.withheld_changes()
 
 
 def size_gate_replay(spark: SparkSession, data_dir: str, last_baseline_section: int = 30) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +46,9 @@ class KeyedTables:
         """The committed layers, oldest first, each with its number of pmids."""
         return (self._log.latest() or {}).get("layers", {})
 
-    def reader(self) -> Callable[[str], DataFrame]:
-        """Opens tables by name, all as of this moment, whatever is committed later."""
-        layers = list(self.layers())
+    def reader(self, layers: Iterable[str] | None = None) -> Callable[[str], DataFrame]:
+        """Opens tables by name, all as of this moment or from the given layers, whatever is committed later."""
+        layers = list(self.layers() if layers is None else layers)
         return lambda table: self._read(table, layers)
 
     def read(self, table: str) -> DataFrame:

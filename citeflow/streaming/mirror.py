@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from citeflow.operators.versions import sections_where
 from citeflow.plans.extract import extract_sections
 from citeflow.plans.merge import MergedSnapshot, replace_deletion_list
+from citeflow.plans.publish_merged import MergedDeployment
 from citeflow.sources.feed import FeedFile
 from citeflow.storage.commits import CommitLog
 from citeflow.storage.files import Files
@@ -18,19 +19,22 @@ from citeflow.streaming.runner import Schedule, WatchedList, on_arriving_files
 def stream_mirror(
     feed_dir: str, deletion_list: str, staging: Staging, snapshot: MergedSnapshot, schedule: Schedule
 ) -> StreamingQuery:
-    """Keep ``snapshot`` equal to what a daily rebuild would give, without rebuilding it or checking its size.
+    """Keep ``snapshot`` equal to what a daily rebuild would give, without rebuilding it.
 
     Sound files are staged, and every staged section is merged once, including those from before the stream; sections
     that were rolled back stay out. A replaced deletion list starts a batch even if no file arrives: citations that
     joined it go, and those that left it return from staging, in the newest version that has come in the meantime.
 
+    If the snapshot's size check is on (``MergedDeployment``), every change is published only if it passes. A rejection
+    does not stop the stream, so readers catch up by themselves once a bad deletion list has been replaced.
+
     The list must exist at the start, and nothing is merged until it has been applied once. While it is missing or
     being downloaded, the last one holds. Each step can be repeated, so a restart finishes whatever a stop left undone.
     """
     spark = snapshot.spark
     if not Files(spark).exists(deletion_list):
         raise FileNotFoundError(f"the deletion list {deletion_list} is missing")
-    merged = CommitLog(spark, f"{snapshot.folder}/_followed")
+    merged, deployment = CommitLog(spark, f"{snapshot.folder}/_followed"), MergedDeployment(snapshot)
 
     def merge_new_sections() -> None:
         entries = merged.entries()
@@ -40,6 +44,7 @@ def stream_mirror(
             snapshot.merge(sections_where(history, F.col("section_no").isin(new)))
         if new or not entries:
             merged.append({"sections": new})
+        deployment.publish()
 
     def take_list() -> None:
         replace_deletion_list(snapshot, staging.history(), deletion_list)

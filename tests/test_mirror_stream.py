@@ -8,6 +8,7 @@ from citeflow.cli import main
 from citeflow.operators.corpus import Corpus
 from citeflow.operators.snapshot import snapshot_table
 from citeflow.plans.merge import MergedSnapshot
+from citeflow.plans.publish_merged import MergedDeployment
 from citeflow.schemas import SNAPSHOT_SCHEMAS
 from citeflow.sources.deletions import scan_deleted
 from citeflow.storage.staging import ParquetStaging
@@ -75,6 +76,22 @@ def test_a_section_that_was_staged_just_before_a_stop_is_merged_after_it(spark,
     assert mirror.titles() == [(1, "one")]
 
 
+def test_readers_never_see_a_bad_deletion_list_and_catch_up_after_it_despite_a_stop(mirror):
+    deployment = MergedDeployment(mirror.snapshot)
+    mirror.deliver("deleted.gz", "77\n")
+    mirror.start().awaitTermination()
+    deployment.accept()
+    mirror.deliver("deleted.gz", "1\n2\n")
+    mirror.start().awaitTermination()
+    assert not mirror.titles() and deployment.deployed().read("info").count() == 2
+    mirror.deliver("updatefiles/an2.xml.gz", document(record(1, "uno")))
+    mirror.deliver("deleted.gz", "77\n78\n")
+    with stopping(MergedDeployment, "publish", at_call=2):
+        mirror.start().awaitTermination()
+    mirror.start().awaitTermination()
+    assert_rows(deployment.deployed().read("info").select("pmid", "title"), [(1, "uno"), (2, "two")])
+
+
 def test_nothing_is_merged_before_the_first_list_has_settled(mirror):
     with pytest.raises(FileNotFoundError):
         mirror.start()
