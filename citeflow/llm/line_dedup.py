@@ -18,10 +18,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from citeflow.llm.arrays import binary_data
 from citeflow.llm.cuckoo import CuckooFilter, FilterFullError
 from citeflow.llm.frames import Store, stored, text_key, with_added, with_computed, workspace
+from citeflow.operators.pruning import scan_filter
 from citeflow.operators.skew import skew_join
 from citeflow.session import full_width, local_frame, union_all
 from citeflow.storage.commits import CommitLog, ConcurrentWriteError
@@ -52,6 +54,10 @@ def _line_keys(docs: DataFrame, min_chars: int, gather: Callable[[Iterable], lis
     return with_computed(docs, keys, "keys array<binary>").drop("text")
 
 
+def _distinct(keys: Iterable[bytes | None]) -> list[bytes]:
+    return sorted(set(keys) - {None})
+
+
 def _hashes(rows: pa.Table) -> np.ndarray:
     return binary_data(rows["key"].combine_chunks())[0].view("<u8")[1::2]
 
@@ -115,15 +121,39 @@ class LineIndex:
         Within a batch every row is a document, even if its id is repeated. Null is an id like any other.
         """
         texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-        members = _line_keys(texts, self.min_chars, lambda keys: sorted(set(keys) - {None}))
+        members = _line_keys(texts, self.min_chars, _distinct)
         self._change(docs, members.withColumn("copies", F.lit(1).cast("bigint")))
 
     def delete(self, ids: DataFrame) -> None:
         """Take out the documents with some ``doc_id``. Their texts are not needed, and unknown ids change nothing."""
         self._change(ids, self._read("members", []))
 
+    def update(self, events: DataFrame) -> None:
+        """Apply a log of (doc_id, text, is_deleted, sequence) as one change. Applying it again changes no count.
+
+        Of the events of an id, null included, only that with the highest ``sequence`` counts, and null is lowest. In a
+        tie a deletion wins, or else the text whose keys sort last. A null ``is_deleted`` is false, a null text is
+        empty, other columns are ignored, and an empty log leaves the counts as they are. Texts are reduced to their
+        keys, and each id's events to one per task, before anything is shuffled.
+        """
+        is_deleted = F.coalesce("is_deleted", F.lit(False)).alias("is_deleted")
+        texts = events.select(F.col("doc_id").cast("bigint"), "sequence", is_deleted, "text")
+        by_id = _line_keys(texts, self.min_chars, _distinct).groupBy("doc_id")
+        with workspace(self.spark, "line-events") as store:
+            last = store(by_id.agg(F.max(F.struct("sequence", "is_deleted", "keys")).alias("event")))
+            self._change(last, last.where("NOT event.is_deleted").selectExpr("doc_id", "event.keys", "1L AS copies"))
+
+    def following(self, events: DataFrame) -> DataStreamWriter:
+        """A writer, yet to be started, that applies each batch of a stream of events with ``update``.
+
+        A later batch beats an earlier one, whatever their ``sequence``. The stream's progress lies in the index's
+        folder, and a batch that comes again after a stop is not counted twice.
+        """
+        writer = events.writeStream.option("checkpointLocation", f"{self.folder}/_progress")
+        return writer.foreachBatch(lambda batch, _batch_id: self.update(batch))
+
     def version(self) -> int:
-        """0 for a new index, and one more after every insertion, deletion, restoration and compaction."""
+        """0 for a new index, and one more after every insertion, deletion, update, restoration and compaction."""
         return len(self._log.entries()) - 1
 
     def restore(self, version: int) -> None:
@@ -134,7 +164,7 @@ class LineIndex:
         """Sum all changes up as one, so that later calls read no cancelled row, and size the filters anew."""
         changes, name = self._changes(), unique_name()
         members = self._read("members", changes).groupBy("doc_id", "keys").agg(F.sum("copies").alias("copies"))
-        stored(members.where("copies > 0"), f"{self.folder}/{name}/members")
+        stored(members.where("copies > 0").sortWithinPartitions("doc_id"), f"{self.folder}/{name}/members")
         counts = stored(self._totals(changes), f"{self.folder}/{name}/references")
         stored(self._new_filters(counts), f"{self.folder}/{name}/filters")
         self._commit(changes, {"changes": [name]})
@@ -234,14 +264,18 @@ class LineIndex:
         rows = self._read("references", changes).join(keys, "key", "left_semi")
         return rows.groupBy("key").agg(F.sum("n_docs").alias("n_docs"))
 
+    def _members_of(self, ids: DataFrame, changes: list[str]) -> DataFrame:
+        """The rows of some stored ids. They are pushed into the scan, which skips the row groups without any."""
+        near = self._read("members", changes).where(scan_filter(ids, "doc_id") | F.isnull("doc_id"))
+        return near.join(ids.toDF("wanted"), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+
     def _change(self, ids: DataFrame, added: DataFrame) -> None:
         """Cancel the members with some ids, add others, and bring the counts and the filters along."""
         changes, name = self._changes(), unique_name()
         with workspace(self.spark, "line-change") as store:
             members = self._read("members", changes)
             if changes:
-                gone = store(ids.select(F.col("doc_id").alias("gone")).distinct())
-                held = members.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")), "left_semi")
+                held = self._members_of(store(ids.select(F.col("doc_id").cast("bigint")).distinct()), changes)
                 members = held.groupBy("doc_id", "keys").agg((-F.sum("copies")).alias("copies")).where("copies != 0")
             members = stored(members.union(added), f"{self.folder}/{name}/members")
             sums = members.select(F.explode("keys").alias("key"), "copies").groupBy("key").agg(F.sum("copies"))

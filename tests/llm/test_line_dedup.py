@@ -6,15 +6,18 @@ import numpy as np
 import pytest
 
 from citeflow.llm.cuckoo import CuckooFilter, FilterFullError
+from citeflow.llm.frames import stored
 from citeflow.llm.line_dedup import LineIndex
 from citeflow.session import local_frame
 from citeflow.storage.commits import CommitLog
 from tests.llm.brute_force import line_keys, line_rows
-from tests.llm.corpora import documents, odd_documents, passes_columns_through, prose
+from tests.llm.corpora import documents, odd_documents, passes_columns_through, prose, with_clashing_columns
 from tests.support.compare import assert_rows
 from tests.support.faults import losing_shuffles, stopping
+from tests.support.settings import settings
 
 RESULT = ["doc_id", "n_lines", "n_dropped", "kept_text"]
+EVENTS = "doc_id bigint, text string, is_deleted boolean, sequence int"
 
 
 def test_a_filter_keeps_its_members_through_insertions_and_deletions():
@@ -130,3 +133,36 @@ def test_compaction_drops_cancelled_rows_and_earlier_versions_can_still_be_resto
     for unknown in (-1, index.version() + 1):
         with pytest.raises(ValueError):
             index.restore(unknown)
+
+
+def test_a_stream_of_events_leaves_each_document_as_its_last_one_says_despite_a_stop(spark, tmp_path):
+    first = [(1, "old\nmenu", False, 1), (1, "new\nmenu", None, 2), (1, "older", False, None), (2, "menu", False, 1)]
+    first += [(3, "menu", False, 5), (3, None, True, 5), (4, None, False, 1), *[(None, "menu\nnew", False, 1)] * 2]
+    second = [(2, None, True, 0), (None, None, True, 9), (3, "NEW\nback", False, 6), (99, "menu", True, 1)]
+    held = [[(1, "new\nmenu"), (2, "menu"), (None, "menu\nnew")], [(1, "new\nmenu"), (3, "NEW\nback")]]
+    index = LineIndex.create(spark, f"{tmp_path}/index", min_docs=2, n_shards=2)
+    arriving = with_clashing_columns(spark.readStream.schema(EVENTS).parquet(f"{tmp_path}/events*"))
+
+    def holds(rows: list[tuple]) -> bool:
+        counts = Counter(key for _, text in rows for key in set(line_keys(text)))
+        return sorted(row.n_docs for row in index.reference_counts().collect()) == sorted(counts.values())
+
+    local_frame(spark, first, EVENTS).write.parquet(f"{tmp_path}/events1")
+    with stopping(LineIndex, "update", after_it=True):
+        index.following(arriving).trigger(availableNow=True).start().awaitTermination()
+    assert holds(held[0]) and index.version() == 1
+    local_frame(spark, second, EVENTS).write.parquet(f"{tmp_path}/events2")
+    index.following(arriving).trigger(availableNow=True).start().awaitTermination()
+    index.update(local_frame(spark, [], EVENTS))
+    assert holds(held[1])
+    assert_rows(index.remove_common_lines(documents(spark, held[0])).select(RESULT), line_rows(held[1], held[0], 2))
+
+
+def test_a_deletion_reads_only_the_members_near_its_ids(spark, tmp_path):
+    index, gone = LineIndex.create(spark, f"{tmp_path}/index"), [*range(300), *range(99_800, 100_100)]
+    index.insert(spark.range(100_000, numPartitions=20).selectExpr("id AS doc_id", "string(id % 7) AS text"))
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        members = index._members_of(stored(local_frame(spark, zip(gone), "doc_id bigint")), index._changes())
+        assert sorted(row.doc_id for row in members.collect()) == gone[:500]
+    scan = members._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 500 <= scan.metrics().apply("numOutputRows").value() <= 10_000
