@@ -59,7 +59,7 @@ class MergedDeployment:
     def publish(self) -> Verdict | None:
         """Switch readers to the newest state if its size is within 10% of the deployed one. None if the check is off.
 
-        A state is judged once, so a repeat gives the same verdict and reads no table. After a rejection, later
+        A state is measured and logged once, so a repeat reads no table and changes nothing. After a rejection, later
         states are still held against the deployed one; they pass once the cause has been rolled back or withdrawn.
         """
         return self._judge(override=False) if self._published() else None
@@ -108,16 +108,16 @@ class MergedDeployment:
     def _judge(self, override: bool) -> Verdict:
         layers, last, published = list(self.merged.layers()), self._log.latest(), self._published()
         deployed_bytes = published[-1]["verdict"]["size_bytes"] if published else None
-        if last and last["layers"] == layers:
-            verdict = Verdict(**last["verdict"])
-            if verdict.published or not override:
-                return verdict
+        known = Verdict(**last["verdict"]) if last and last["layers"] == layers else None
+        if known:
+            name, size = known.snapshot, known.size_bytes
         else:
             sides = self._both_sides(published[-1]["layers"] if published else [], layers)
             lost, gained = sides.agg(F.sum("old_bytes"), F.sum("new_bytes")).first()
-            size = (deployed_bytes or 0) - (lost or 0) + (gained or 0)
-            verdict = Verdict(unique_name(), size, deployed_bytes, *size_gate(size, deployed_bytes))
-        verdict = verdict._replace(published=verdict.published or override)
-        self._log.append({"verdict": verdict._asdict(), "layers": layers})
+            name, size = unique_name(), (deployed_bytes or 0) - (lost or 0) + (gained or 0)
+        ratio, passes = size_gate(size, deployed_bytes)
+        verdict = Verdict(name, size, deployed_bytes, ratio, passes or override)
+        if not known or (verdict.published and not known.published):
+            self._log.append({"verdict": verdict._asdict(), "layers": layers})
         log.log(logging.INFO if verdict.published else logging.WARNING, "%s: %s", self.merged.folder, verdict)
         return verdict
