@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from citeflow.operators.corpus import AUTHOR, Corpus
 from citeflow.operators.pairs import SMALL_GROUP, pairs_in_rows
-from citeflow.operators.skew import skew_join, with_group_size
+from citeflow.operators.skew import skew_join, unbroadcast, with_group_size
 from citeflow.session import union_all
 from citeflow.storage.scratch import materialize, materialize_measured
 
@@ -37,7 +37,8 @@ class Network:
         named = materialize(corpus.authorships().withColumnRenamed("pmid", "paper"))
         counted = named.groupBy(AUTHOR).agg(F.count("*").alias("n_papers"))
         authors = materialize(counted.withColumn("author", F.monotonically_increasing_id()))
-        numbered = skew_join(with_group_size(named, ["paper"], "size"), authors, AUTHOR)
+        sized = with_group_size(named, ["paper"], "size", may_broadcast=False)
+        numbered = skew_join(sized, unbroadcast(authors), AUTHOR)
         authorships, sizes = materialize_measured(numbered.select("paper", "author", "size"), largest=F.max("size"))
         return cls(authors, authorships, sizes["largest"] or 0)
 
@@ -50,7 +51,7 @@ def twin_classes(authorships: DataFrame) -> DataFrame:
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "paper")).alias(half) for half in ("upper", "lower")]
     signed = authorships.groupBy("author").agg(*halves)
     lowest = signed.groupBy("upper", "lower").agg(F.min("author").alias("twin"))
-    return skew_join(signed, lowest, ["upper", "lower"]).select("author", "twin")
+    return skew_join(signed, unbroadcast(lowest), ["upper", "lower"]).select("author", "twin")
 
 
 def _listed_links(authorships: DataFrame, largest: int) -> DataFrame:
@@ -117,7 +118,7 @@ def _pooled_hops(network: Network, largest_listed: int) -> list[DataFrame]:
 def _neighbour_sums(values: DataFrame, hops: list[DataFrame]) -> DataFrame:
     """Given (author, value), each author's sum of the values of its distinct neighbours."""
     for hop in hops:
-        sent = skew_join(hop, values.toDF("source", "value"), "source")
+        sent = skew_join(hop, unbroadcast(values.toDF("source", "value")), "source")
         values = sent.groupBy("target").agg(F.sum(F.col("weight") * F.col("value")))
     return values.toDF("author", "value")
 
@@ -137,7 +138,7 @@ def author_centrality(
     degrees, totals = materialize_measured(degrees, n=F.count("*"))
     n_authors = max(totals["n"], 1)
     # Dividing by the sender's degree is folded into the first hop, which leaves one join per hop and iteration.
-    shares = skew_join(hops[0], degrees.toDF("source", "degree"), "source")
+    shares = skew_join(hops[0], unbroadcast(degrees.toDF("source", "degree")), "source")
     hops[0] = materialize(shares.select("source", "target", (F.col("weight") / F.col("degree")).alias("weight")))
 
     scores = degrees.select("author", F.lit(1 / n_authors).alias("score"))
@@ -146,7 +147,8 @@ def author_centrality(
         scores = _neighbour_sums(scores, hops).select("author", score.alias("score"))
         if iteration % STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    return network.authors.join(degrees, "author").join(scores, "author").select(*AUTHOR, "n_coauthors", "score")
+    ranked = network.authors.join(unbroadcast(degrees), "author").join(unbroadcast(scores), "author")
+    return ranked.select(*AUTHOR, "n_coauthors", "score")
 
 
 def _walking_hops(network: Network, largest_listed: int) -> list[DataFrame]:

@@ -27,7 +27,16 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | list[str], how: str =
     return joined.drop(_KEY_HASH)
 
 
-def with_group_size(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+def unbroadcast(rows: DataFrame, unique: bool = True) -> DataFrame:
+    """Mark the right side of a join, so that both sides are shuffled and neither passes through the driver.
+
+    Spark judges a stored table by its compressed size, and fetches it anew for every query that broadcasts it, which
+    adds up in a loop. If the rows are ``unique`` in the join's keys, each task hashes its share; else it sorts them.
+    """
+    return rows.hint("shuffle_hash" if unique else "merge")
+
+
+def with_group_size(rows: DataFrame, keys: list[str], name: str, may_broadcast: bool = True) -> DataFrame:
     """Add the number of rows that share each row's keys. Unlike a window, this puts no group into a single task."""
     sizes = rows.groupBy(keys).agg(F.count("*").alias(name))
-    return skew_join(rows, sizes, keys).select(*rows.columns, name)
+    return skew_join(rows, sizes if may_broadcast else unbroadcast(sizes), keys).select(*rows.columns, name)
