@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.operators.corpus import Corpus
+from citeflow.operators.skew import unbroadcast
 from citeflow.operators.snapshot import snapshot_table
 from citeflow.schemas import SNAPSHOT_SCHEMAS
 from citeflow.session import concurrently, local_frame, union_all
@@ -29,7 +30,7 @@ def build_snapshot(corpus: Corpus, snapshot: Snapshot, tables: Iterable[str] = t
     run = 1 + max((table.run for table in finished.values()), default=0)
     if "versions" not in finished:
         snapshot.write("versions", corpus.versions, run)
-    pinned = Corpus(corpus.staged, snapshot.versions())
+    pinned = Corpus(corpus.staged, unbroadcast(snapshot.versions()))
     missing = [name for name in tables if name not in finished]
     concurrently(snapshot.spark, lambda name: snapshot.write(name, snapshot_table(pinned, name), run), missing)
     log.info("run %d of %s built %s", run, snapshot.folder, ", ".join(missing) or "nothing")

@@ -3,6 +3,8 @@
 import pytest
 
 from citeflow.analytics.network import Network, author_centrality
+from citeflow.plans.snapshot import build_snapshot
+from citeflow.storage.snapshots import Snapshot
 from tests.support.builders import corpus_of
 from tests.support.writes import n_broadcasts, watching_writes
 
@@ -19,3 +21,10 @@ def test_ranking_sends_neither_links_nor_scores_through_the_driver(network, larg
     ranked = author_centrality(network, iterations=2, largest_listed=largest_listed)
     assert n_broadcasts(ranked) == 0
     assert sum(row.score for row in ranked.collect()) == pytest.approx(1)
+
+
+def test_a_build_does_not_send_its_version_list_through_the_driver(spark, tmp_path):
+    tables = {name: [{"pmid": 7}] for name in ("info", "mesh", "types", "accessions")}
+    with watching_writes(n_broadcasts, "part") as broadcasts:
+        build_snapshot(corpus_of(spark, **tables), Snapshot(spark, str(tmp_path)))
+    assert broadcasts == [0] * 5
