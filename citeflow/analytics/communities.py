@@ -20,7 +20,7 @@ from citeflow.analytics.network import Network, twin_classes
 from citeflow.operators.components import connected_components, relabel
 from citeflow.operators.corpus import AUTHOR
 from citeflow.operators.pairs import SMALL_GROUP, gather, pairs_in_rows, tiled_pairs
-from citeflow.operators.skew import skew_join, with_group_size
+from citeflow.operators.skew import skew_join, unbroadcast, with_group_size
 from citeflow.session import concurrently, local_frame, union_all
 from citeflow.storage.scratch import materialize, materialize_measured, scratch_folder, scratch_generations
 
@@ -47,7 +47,7 @@ def _summed(links: DataFrame) -> DataFrame:
 def _pairs_in_blocks(shares: DataFrame, block: int) -> DataFrame:
     """(a, b, weight) within random blocks of each paper's communities; a paper with few is one block."""
     member = F.struct("community", "count", "size", "paper").alias("member")
-    pairs = pairs_in_rows(gather(shares.select(F.col("paper").alias("group"), member), block))
+    pairs = pairs_in_rows(gather(shares.select(F.col("paper").alias("group"), member), block, may_broadcast=False))
     weight = F.col("a.count") * F.col("b.count") / (F.col("a.size") - 1)
     return pairs.select("a.community", "b.community", weight).toDF("a", "b", "weight")
 
@@ -67,7 +67,7 @@ def _stored(level: _Level, block: int, folder: str) -> _Level:
     if shares is not None:
         shares = shares.groupBy("paper", "size", "community").agg(F.sum("count").alias("count"))
         is_wide = F.col("width") > block
-        sized = with_group_size(shares, ["paper"], "width")
+        sized = with_group_size(shares, ["paper"], "width", may_broadcast=False)
         sized, found = materialize_measured(sized, f"{folder}/shares", widest=F.max("width"))
         links = links.union(_pairs_in_blocks(sized.where(~is_wide), block))
         widest = found["widest"] or 0
@@ -85,7 +85,7 @@ def _proposals(level: _Level, block: int, folder: str) -> DataFrame:
     if level.shares is None:
         return level.links
     pairs = materialize(_summed(level.links.union(_proposed_pairs(level.shares, block))), f"{folder}/pairs")
-    shares = level.shares.select("paper", "size", "community", "count")
+    shares = unbroadcast(level.shares.select("paper", "size", "community", "count"), unique=False)
     of_a = skew_join(pairs, shares.toDF("paper", "size", "a", "count_a"), "a")
     of_both = skew_join(of_a, shares.drop("size").toDF("paper", "b", "count_b"), ["paper", "b"])
     return _summed(pairs.union(of_both.select("a", "b", F.col("count_a") * F.col("count_b") / (F.col("size") - 1))))
@@ -94,7 +94,7 @@ def _proposals(level: _Level, block: int, folder: str) -> DataFrame:
 def _picks(nodes: DataFrame, links: DataFrame, total_degree: int) -> DataFrame:
     """(community, degree, pick, weight) for each community that gains from a merge with some other."""
     for end in "ab":
-        links = skew_join(links, nodes.toDF(end, f"degree_{end}"), end)
+        links = skew_join(links, unbroadcast(nodes.toDF(end, f"degree_{end}")), end)
     product = F.col("degree_a").cast("double") * F.col("degree_b")
     gain = F.col("weight") - product / total_degree
     # The hash breaks ties the same way from both ends, and keeps equal links from lining up into one long chain.
@@ -113,11 +113,11 @@ def _merges(picks: DataFrame, total_degree: int) -> DataFrame:
     couples = picks.groupBy(F.sort_array(F.array("community", "pick")).alias("couple"))
     couples = couples.agg(F.sum("degree").alias("core_degree"), F.count("*").alias("n")).where("n = 2")
     cores = couples.select(F.explode("couple").alias("pick"), "couple", "core_degree")
-    stars = skew_join(picks, cores, "pick").withColumn("merged", F.col("couple")[0])
+    stars = skew_join(picks, unbroadcast(cores), "pick").withColumn("merged", F.col("couple")[0])
     degrees = stars.groupBy("merged").agg(F.sum("degree").alias("star_degree"))
     cost = F.col("degree") * (F.col("core_degree") + F.col("star_degree") - F.col("degree")).cast("double") / 2
     joins = F.array_contains("couple", F.col("community")) | (F.col("weight") > cost / total_degree)
-    return skew_join(stars, degrees, "merged").where(joins).select("community", "merged")
+    return skew_join(stars, unbroadcast(degrees), "merged").where(joins).select("community", "merged")
 
 
 def _merged(level: _Level, picks: DataFrame, merges: DataFrame) -> _Level:
@@ -125,12 +125,13 @@ def _merged(level: _Level, picks: DataFrame, merges: DataFrame) -> _Level:
 
     Its gain with a merged community is the sum of its gains with the parts, so it would never pick again.
     """
+    merges = unbroadcast(merges)
     if level.shares is not None:
         nodes, shares = (relabel(rows, merges, "community") for rows in (level.nodes, level.shares))
         return _Level(nodes, relabel(level.links, merges, "a", "b"), shares)
     active, links = relabel(picks.withColumn("old", F.col("community")), merges, "community"), level.links
     for end in "ab":
-        links = skew_join(links, active.select("old", "community").toDF(end, "new"), end)
+        links = skew_join(links, unbroadcast(active.select("old", "community").toDF(end, "new")), end)
         links = links.withColumn(end, F.col("new")).select(level.links.columns)
     return _Level(active, links, None)
 
@@ -145,7 +146,7 @@ def research_communities(network: Network, block: int = 32) -> DataFrame:
     spark, total_degree = linked.sparkSession, max(linked.count(), 1)
     # Authors who are on exactly the same papers start together, which settles most of a very large paper at once.
     members = materialize(twin_classes(linked).toDF("author", "community"))
-    seats = skew_join(linked, members, "author").withColumns({"count": F.lit(1), "degree": F.lit(1)})
+    seats = skew_join(linked, unbroadcast(members), "author").withColumns({"count": F.lit(1), "degree": F.lit(1)})
     level = _Level(seats, local_frame(spark, [], "a bigint, b bigint, weight double"), seats)
     history = [local_frame(spark, [], "community bigint, merged bigint")]
     with scratch_folder(spark, "merges") as kept, scratch_generations(spark, "communities") as folders:
@@ -160,6 +161,7 @@ def research_communities(network: Network, block: int = 32) -> DataFrame:
                 break
             else:
                 block *= 4
-        members = relabel(members, connected_components(union_all(history)), "community")
-        named = materialize(network.authors.join(members.toDF("author", "community_id"), "author"))
-    return with_group_size(named.select(*AUTHOR, "community_id"), ["community_id"], "community_size")
+        members = relabel(members, unbroadcast(connected_components(union_all(history))), "community")
+        named = materialize(network.authors.join(unbroadcast(members.toDF("author", "community_id")), "author"))
+    labelled = named.select(*AUTHOR, "community_id")
+    return with_group_size(labelled, ["community_id"], "community_size", may_broadcast=False)

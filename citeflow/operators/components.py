@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeflow.operators.skew import skew_join
+from citeflow.operators.skew import skew_join, unbroadcast
 from citeflow.storage.scratch import materialize, materialize_measured, scratch_generations
 
 
@@ -25,7 +25,7 @@ def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
+    return unbroadcast(edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest")))
 
 
 def _contract(edges: DataFrame) -> DataFrame:

@@ -17,10 +17,10 @@ from citeflow.storage.scratch import materialize, materialize_measured
 SMALL_GROUP = 128
 
 
-def gather(memberships: DataFrame, small: int = SMALL_GROUP) -> DataFrame:
+def gather(memberships: DataFrame, small: int = SMALL_GROUP, may_broadcast: bool = True) -> DataFrame:
     """Turn distinct (group, member) rows into groups, with about ``small`` members per row at most."""
     block = F.pmod(F.xxhash64("member"), F.ceil(F.col("size") / small)).alias("block")
-    sized = with_group_size(memberships, ["group"], "size")
+    sized = with_group_size(memberships, ["group"], "size", may_broadcast)
     return sized.groupBy("group", "size", block).agg(F.sort_array(F.collect_list("member")).alias("members"))
 
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from citeflow.analytics.communities import research_communities
 from citeflow.analytics.network import Network, author_centrality
 from citeflow.analytics.quality import staging_integrity
 from citeflow.plans.snapshot import build_snapshot
@@ -45,3 +46,10 @@ def test_the_search_for_repeats_takes_more_tasks_for_more_rows(spark, monkeypatc
     assert shuffles == [str(n_tasks)] * (2 if n_copies > 10 else 1), "many copies are first counted apart"
     expected = ("mesh", 1, 10 * n_tasks, n_copies, n_copies, n_others - 1, n_copies - 1)
     assert_rows(report, [expected, ("ids", 1, 1, 0, 0, 1, 0)])
+
+
+def test_no_pass_of_merging_communities_goes_through_the_driver(network):
+    with watching_writes(n_broadcasts) as broadcasts:
+        communities = research_communities(network, block=2)
+    assert set(broadcasts) == {0} and n_broadcasts(communities) == 0
+    assert communities.count() == 12
