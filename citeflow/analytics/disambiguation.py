@@ -12,18 +12,20 @@ together. Namesakes are compared in pairs only if they share one of their rarer
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeflow.analytics.institutions import EMAIL_PATTERN, locate_addresses
 from citeflow.functions.text import fold, or_empty, or_null
 from citeflow.operators.components import connected_components, link_by_key, relabel
 from citeflow.operators.corpus import Corpus, heading_sets, is_major_topic
-from citeflow.operators.pairs import gather, overlapping_pairs, weighty_pairs
-from citeflow.operators.skew import skew_join, with_group_size
+from citeflow.operators.pairs import SMALL_GROUP, gather, overlapping_pairs, pairs_in_rows, weighty_pairs
+from citeflow.operators.skew import skew_join, unbroadcast
 from citeflow.schemas import VERSION_KEY
-from citeflow.session import union_all
-from citeflow.storage.scratch import materialize
+from citeflow.session import full_width, union_all
+from citeflow.storage.scratch import materialize, materialize_measured
 
 # Clues join a mention to a namesake if the chance that any namesake has them all by accident is below this.
 ACCIDENT_RISK = 0.01
@@ -31,8 +33,12 @@ ACCIDENT_RISK = 0.01
 # A small corpus is taken to be drawn from at least this many people, so that its clues can be rare at all.
 LEAST_POPULATION = 2_000
 
+# One task sorts the clues of about this many people.
+PEOPLE_PER_TASK = 50_000
+
 _SPELLING = ["last_name", "fore_name", "initials"]
 _MENTION = ["pmid", *_SPELLING, "affiliation"]
+_HOLDER = ["node", "name", "member", "n_shorter"]
 
 
 def _name() -> Column:
@@ -55,22 +61,27 @@ def _shorter_forms(name: Column) -> Column:
     return F.array_remove(F.array_distinct(F.array(*map(F.xxhash64, forms))), F.xxhash64(name))
 
 
-def _mentions(corpus: Corpus) -> DataFrame:
-    """The distinct mentions with hashed forms of their name, and ``node``, which a name at one institution shares."""
-    rows = corpus.author_rows().withColumn("affiliation", or_empty("affiliation")).fillna("", "initials")
-    addresses = locate_addresses(rows.select("affiliation").distinct()).groupBy("affiliation")
-    places = addresses.agg(
-        F.min_by("institution_id", "address_no").alias("institution"),
-        F.collect_set("institution_id").alias("institutions"),
-    )
-    names = rows.select(_SPELLING).distinct().withColumn("parts", _name()).select(
+def _names(rows: DataFrame) -> DataFrame:
+    """Per spelling, the hashes of its ``name``, of its ``shorter`` forms, and of last name and initial: ``member``."""
+    return rows.select(_SPELLING).distinct().withColumn("parts", _name()).select(
         *_SPELLING,
         F.xxhash64("parts").alias("name"),
         _shorter_forms(F.col("parts")).alias("shorter"),
         F.xxhash64("parts.last", F.left("parts.fore", F.lit(1))).alias("member"),
     )
-    mentions = skew_join(skew_join(rows.select(_MENTION).distinct(), places, "affiliation"), names, _SPELLING)
-    return mentions.withColumn("node", F.xxhash64("name", F.coalesce("institution", F.col("pmid").cast("string"))))
+
+
+def _mentions(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """The mentions with their institutions, hashed name, and ``node``, which a name at one institution shares."""
+    addresses = locate_addresses(rows.select("affiliation").distinct()).groupBy("affiliation")
+    places = addresses.agg(
+        F.min_by("institution_id", "address_no").alias("institution"),
+        F.collect_set("institution_id").alias("institutions"),
+    )
+    named = skew_join(rows, unbroadcast(names.withColumn("n_shorter", F.size("shorter"))), _SPELLING)
+    mentions = skew_join(named, unbroadcast(places), "affiliation")
+    node = F.xxhash64("name", F.coalesce("institution", F.col("pmid").cast("string")))
+    return mentions.withColumn("node", node).select(*_MENTION, "institutions", *_HOLDER)
 
 
 def _colleagues(mentions: DataFrame) -> DataFrame:
@@ -79,40 +90,62 @@ def _colleagues(mentions: DataFrame) -> DataFrame:
     Only two names that meet on at least two papers can be a shared clue, and those are found without listing the
     pairs of a large team.
     """
-    seats = with_group_size(mentions.select("pmid", "member").distinct(), ["pmid"], "size")
-    seats = materialize(seats.where(F.col("size") > 1))
-    reach = seats.groupBy("member").agg(F.sum(F.col("size") - 1))
-    pairs = overlapping_pairs(gather(seats.select(F.col("pmid").alias("group"), "member")), 2)
+    teams = gather(mentions.select(F.col("pmid").alias("group"), "member").distinct())
+    teams = materialize(teams.where(F.col("size") > 1))
+    seats = teams.select(F.col("group").alias("pmid"), "size", F.explode("members").alias("member"))
+    reach = unbroadcast(seats.groupBy("member").agg(F.sum(F.col("size") - 1)))
+    pairs = overlapping_pairs(teams, 2).select("a", "b")
     for end in "ab":
         pairs = skew_join(pairs, reach.toDF(end, f"reach_{end}"), end)
-    # Their joint papers are looked for among those of the one with fewer co-authors.
+    pairs, is_large = materialize(pairs), F.col("size") > SMALL_GROUP
+    # A small team lists its own pairs. Going from each pair to all papers of one name would square a common name.
+    listed = pairs_in_rows(teams.where(~is_large).withColumnRenamed("group", "pmid"), "pmid")
+    in_small = skew_join(listed, unbroadcast(pairs), ["a", "b"])
+    # Their joint large papers are looked for among those of the one with fewer co-authors.
     ends = F.when(F.col("reach_a") <= F.col("reach_b"), F.array("a", "b")).otherwise(F.array("b", "a"))
-    papers = skew_join(pairs.withColumn("member", ends[0]), seats, "member").withColumn("member", ends[1])
+    large = seats.where(is_large)
+    papers = skew_join(pairs.withColumn("member", ends[0]), unbroadcast(large, unique=False), "member")
+    in_large = skew_join(papers.withColumn("member", ends[1]), unbroadcast(large), ["pmid", "member"], "left_semi")
     both_ways = F.stack(F.lit(2), "a", "b", "reach_b", "b", "a", "reach_a").alias("member", "colleague", "holders")
-    return skew_join(papers, seats, ["pmid", "member"], "left_semi").select("pmid", both_ways)
+    return union_all(joint.select("pmid", both_ways) for joint in (in_small, in_large))
 
 
-def _clues(corpus: Corpus, mentions: DataFrame) -> DataFrame:
-    """Distinct (node, name, shorter, clue, weight). The weight is the clue's surprise, in thousandths of a nat."""
-    holder = ["node", "name", "shorter"]
+def _own_clues(corpus: Corpus, mentions: DataFrame) -> DataFrame:
+    """Each node's distinct clues other than co-authors."""
     topics = heading_sets(corpus.staged("mesh").where(is_major_topic()))
     subjects = corpus.citations(journal=or_null("journal")).dropna(subset="journal").join(topics, VERSION_KEY)
     addresses = F.regexp_extract_all(F.lower("affiliation"), F.lit(EMAIL_PATTERN), F.lit(0))
     sources = [
         (mentions, F.lit("institution"), F.col("institutions")),
         (mentions.where(F.col("affiliation").contains("@")), F.lit("mail"), addresses),
-        (skew_join(mentions, subjects, "pmid"), F.col("journal"), F.col("headings")),
+        (skew_join(mentions, unbroadcast(subjects), "pmid"), F.col("journal"), F.col("headings")),
     ]
-    own = union_all(
-        rows.withColumn("value", F.explode(values)).select(*holder, F.xxhash64(context, "value").alias("clue"))
+    return union_all(
+        rows.withColumn("value", F.explode(values)).select(*_HOLDER, F.xxhash64(context, "value").alias("clue"))
         for rows, context, values in sources
-    )
-    colleagues = skew_join(mentions, _colleagues(mentions), ["pmid", "member"])
-    colleagues = colleagues.select(*holder, F.col("colleague").alias("clue"), "holders").distinct()
-    population = LEAST_POPULATION + mentions.select("node").distinct().count()
-    weight = F.greatest(F.round(1000 * F.log(population / F.col("holders"))).cast("bigint"), F.lit(1))
-    counted = with_group_size(own.distinct(), ["clue"], "holders").union(colleagues)
-    return counted.select(*holder, "clue", weight.alias("weight"))
+    ).distinct()
+
+
+def _clues(corpus: Corpus, mentions: DataFrame, population: int) -> DataFrame:
+    """Distinct (node, name, clue, weight). The weight is the clue's surprise, in thousandths of a nat.
+
+    All forms of a name agree in last name and initial, so one shuffle by those and the clue shows whether a node may
+    share it ``with_namesake``, ``with_shorter`` or ``with_fuller``. Any other clue joins nothing and goes no further.
+    """
+    own = materialize(_own_clues(corpus, mentions))
+    colleagues = skew_join(mentions, unbroadcast(_colleagues(mentions), unique=False), ["pmid", "member"])
+    held = union_all([own, colleagues.select(*_HOLDER, F.col("colleague").alias("clue"), "holders")])
+    alike, n_shorter = Window.partitionBy("member", "clue"), F.col("n_shorter")
+    uses = {
+        "with_namesake": F.count("*").over(alike.orderBy("name").rangeBetween(0, 0)) > 1,
+        "with_shorter": n_shorter > F.min(n_shorter).over(alike),
+        "with_fuller": n_shorter < F.max(n_shorter).over(alike),
+    }
+    tasks = max(math.ceil(population / PEOPLE_PER_TASK), full_width(held.sparkSession))
+    useful = held.repartition(tasks, "member", "clue").distinct().withColumns(uses).where(" OR ".join(uses))
+    counted = skew_join(useful, unbroadcast(own.groupBy("clue").count()), "clue", "left")
+    weight = F.greatest(F.round(1000 * F.log(population / F.coalesce("holders", "count"))).cast("bigint"), F.lit(1))
+    return counted.select("node", "name", "clue", weight.alias("weight"), *uses)
 
 
 def _joint_weight(weights: Column, n_clues: Column) -> Column:
@@ -140,11 +173,11 @@ def _joined_by_several(clues: DataFrame) -> DataFrame:
     return link_by_key(profiles, "node", ["name", "clues"]).union(pairs.select("a", "b"))
 
 
-def _same_person(clues: DataFrame, mentions: DataFrame) -> DataFrame:
+def _same_person(clues: DataFrame, nodes: DataFrame) -> DataFrame:
     """Edges that connect every two namesakes whose shared clues weigh enough, be it one alone or several together."""
-    needed = mentions.groupBy("name").agg((1000 * F.log(F.count_distinct("node") / ACCIDENT_RISK)).alias("needed"))
-    shared = with_group_size(clues.drop("shorter"), ["name", "clue"], "size").where(F.col("size") > 1)
-    shared = materialize(skew_join(shared.drop("size"), needed, "name"))
+    needed = nodes.groupBy("name").agg((1000 * F.log(F.count("*") / ACCIDENT_RISK)).alias("needed"))
+    shared = clues.where("with_namesake").select("node", "name", "clue", "weight")
+    shared = materialize(skew_join(shared, unbroadcast(needed), "name"))
     is_enough = F.col("weight") >= F.col("needed")
     by_one = link_by_key(shared.where(is_enough), "node", ["name", "clue"])
     return by_one.union(_joined_by_several(shared.where(~is_enough)))
@@ -160,11 +193,13 @@ def _clear_winners(votes: DataFrame) -> DataFrame:
     return ranked.where(F.col("fuller") == F.col("rival")).drop("rival")
 
 
-def _fuller_names(clues: DataFrame) -> DataFrame:
+def _fuller_names(clues: DataFrame, names: DataFrame) -> DataFrame:
     """(node, fuller): the one group with a fuller form of the name that shares most weight."""
     key = F.xxhash64("name", "clue").alias("key")
-    offers = clues.withColumn("name", F.explode("shorter")).select(key, F.col("node").alias("fuller")).distinct()
-    shared = skew_join(offers, clues.select(key, "node", "weight").distinct(), "key")
+    forms = skew_join(clues.where("with_shorter"), unbroadcast(names.select("name", "shorter").distinct()), "name")
+    offers = forms.withColumn("name", F.explode("shorter")).select(key, F.col("node").alias("fuller")).distinct()
+    takers = clues.where("with_fuller").select(key, "node", "weight").distinct()
+    shared = skew_join(offers, unbroadcast(takers, unique=False), "key")
     votes = materialize(shared.groupBy("node", "fuller").agg(F.sum("weight").alias("count")))
     # A candidate that itself joins a still fuller name passes its votes on, so that the two are not rivals.
     return _clear_winners(relabel(votes, _clear_winners(votes), "fuller"))
@@ -172,10 +207,15 @@ def _fuller_names(clues: DataFrame) -> DataFrame:
 
 def disambiguate_authors(corpus: Corpus) -> DataFrame:
     """One row per distinct current mention of a named author, with ``person_id`` and that person's name and papers."""
-    mentions = materialize(_mentions(corpus))
-    clues = materialize(_clues(corpus, mentions))
-    groups = connected_components(_same_person(clues, mentions))
-    resolved = relabel(relabel(mentions, groups, "node"), _fuller_names(relabel(clues, groups, "node")), "node")
+    rows = corpus.author_rows().withColumn("affiliation", or_empty("affiliation")).fillna("", "initials")
+    rows = materialize(rows.select(_MENTION).distinct())
+    names = materialize(_names(rows))
+    mentions = materialize(_mentions(rows, names))
+    nodes, found = materialize_measured(mentions.select("node", "name").distinct(), n=F.count("*"))
+    clues = materialize(_clues(corpus, mentions, LEAST_POPULATION + found["n"]))
+    groups = connected_components(_same_person(clues, nodes))
+    fuller = _fuller_names(relabel(clues, groups, "node"), names)
+    resolved = relabel(relabel(mentions, groups, "node"), fuller, "node")
     resolved = materialize(resolved.select(*_MENTION, F.col("node").alias("person_id")))
     spelling = F.struct(F.length("fore_name"), F.concat_ws(", ", "last_name", or_null("fore_name")).alias("text"))
     persons = resolved.groupBy("person_id").agg(

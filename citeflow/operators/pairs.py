@@ -24,11 +24,11 @@ def gather(memberships: DataFrame, small: int = SMALL_GROUP, may_broadcast: bool
     return sized.groupBy("group", "size", block).agg(F.sort_array(F.collect_list("member")).alias("members"))
 
 
-def pairs_in_rows(groups: DataFrame) -> DataFrame:
-    """(a, b, size) with a < b, for members that stand in one row."""
+def pairs_in_rows(groups: DataFrame, *carried: str) -> DataFrame:
+    """(a, b, size) with a < b, for members that stand in one row, and any ``carried`` columns of that row."""
     later = F.slice("members", F.col("place") + 2, F.size("members"))
-    firsts = groups.select("size", "members", F.posexplode("members").alias("place", "a"))
-    return firsts.select("a", F.explode(later).alias("b"), "size")
+    firsts = groups.select("size", *carried, "members", F.posexplode("members").alias("place", "a"))
+    return firsts.select("a", F.explode(later).alias("b"), "size", *carried)
 
 
 def tiled_pairs(memberships: DataFrame, small: int = SMALL_GROUP) -> DataFrame:

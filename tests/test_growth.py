@@ -5,6 +5,7 @@ import re
 import pytest
 
 from citeflow.analytics.communities import research_communities
+from citeflow.analytics.disambiguation import disambiguate_authors
 from citeflow.analytics.network import Network, author_centrality
 from citeflow.analytics.quality import staging_integrity
 from citeflow.plans.snapshot import build_snapshot
@@ -53,3 +54,12 @@ def test_no_pass_of_merging_communities_goes_through_the_driver(network):
         communities = research_communities(network, block=2)
     assert set(broadcasts) == {0} and n_broadcasts(communities) == 0
     assert communities.count() == 12
+
+
+def test_only_the_clues_that_namesakes_share_are_weighed(spark):
+    """Two authors meet on a small paper and on a large one. Everybody else has a name of their own."""
+    authors = [{"pmid": pmid, "last_name": name} for pmid in (1, 2) for name in ("Alder", "Birch")]
+    authors += [{"pmid": 2, "last_name": f"Once{n}", "affiliation": "Cedar Institute"} for n in range(150)]
+    with watching_writes(lambda rows: rows.count(), "node", "clue", "weight") as n_clues:
+        assert disambiguate_authors(corpus_of(spark, authors=authors)).count() == len(authors)
+    assert max(n_clues) == 4, "each of the two has the other on both papers"
