@@ -30,6 +30,10 @@ BLOOM_FILTERED = ("acc", "alt", "pmcid")
 MIN_RANGE_PMIDS = 500
 MAX_RANGES = 4_096
 
+# A task sorts what it writes, so a large part is dealt out in pieces: of about this many pmids, or rows of an index.
+PIECE_PMIDS = 50_000
+PIECE_ROWS = 400_000
+
 
 class UnfinishedSnapshotError(RuntimeError):
     """A snapshot was read before all its tables were complete."""
@@ -38,13 +42,15 @@ class UnfinishedSnapshotError(RuntimeError):
 class FinishedTable(NamedTuple):
     """Where a complete table lies, which run of the build wrote it, and the bytes of its values if recorded.
 
-    The version list also has the ``bounds`` of the ranges: the lowest pmid of each but the first.
+    The version list also has the ``bounds`` of the ranges: the lowest pmid of each but the first. Its
+    ``n_pmids`` is 0 if it was not recorded.
     """
 
     path: str
     run: int
     size: int | None
     bounds: list[int] | None
+    n_pmids: int
 
 
 class AccessPath(NamedTuple):
@@ -65,9 +71,16 @@ def write_for_lookups(rows: DataFrame, path: str, key: str | None = None) -> Non
     rows.sortWithinPartitions(*parts, key or rows.columns[0]).write.options(**options).partitionBy(parts).parquet(path)
 
 
-def _in_parts(rows: DataFrame, part: Column) -> DataFrame:
-    """Rebalancing needs no sample of the rows, and spreads the part of a hot key over many tasks."""
-    return rows.withColumn("part", part).hint("rebalance", "part")
+def _in_parts(rows: DataFrame, part: Column, pieces: list[int]) -> DataFrame:
+    """Deal the rows out by part, each part in its number of ``pieces``.
+
+    Rebalancing needs no sample of the rows, and spreads a hot pmid over many tasks. But it goes by compressed bytes,
+    so without the pieces it would leave millions of narrow rows to one task.
+    """
+    n_pieces = F.expr(f"array({', '.join(map(str, pieces))})")[F.col("part")]
+    dealt = rows.withColumn("part", part).withColumn("piece", F.pmod(F.xxhash64("pmid", "part"), n_pieces))
+    # With twice as many partitions as pieces, few pieces fall together. Adaptive execution joins the small ones.
+    return dealt.hint("rebalance", 2 * sum(pieces), "part", "piece").drop("piece")
 
 
 def _range_of_pmid(bounds: list[int]) -> Column:
@@ -92,12 +105,12 @@ def _write_measured(rows: DataFrame, path: str, *metrics: Column) -> dict:
 
 
 def _write_versions(versions: DataFrame, path: str) -> dict:
-    """Gives the list's size, and the bounds that cut its pmids into ranges of like counts."""
+    """Gives the list's size and length, and the bounds that cut its pmids into ranges of like counts."""
     width = min(full_width(versions.sparkSession), MAX_RANGES)
     quantiles = F.expr(f"approx_percentile(pmid, array({', '.join(f'{n / width}D' for n in range(width))}))")
     found = _write_measured(versions, path, F.count("*").alias("n"), quantiles.alias("lowest"))
     step = math.ceil(width * MIN_RANGE_PMIDS / max(found["n"], 1))
-    return {"size": found["size"], "bounds": sorted(set((found["lowest"] or [])[step::step]))}
+    return {"size": found["size"], "n_pmids": found["n"], "bounds": sorted(set((found["lowest"] or [])[step::step]))}
 
 
 class ReadableSnapshot(ABC):
@@ -130,7 +143,8 @@ class Snapshot(ReadableSnapshot):
         for name in STORED_SCHEMAS:
             if name not in self._finished and (entry := self._log(name).latest()):
                 path = f"{self.folder}/{name}/{entry['attempt']}"
-                self._finished[name] = FinishedTable(path, entry["run"], entry.get("size"), entry.get("bounds"))
+                recorded = entry.get("size"), entry.get("bounds"), entry.get("n_pmids", 0)
+                self._finished[name] = FinishedTable(path, entry["run"], *recorded)
         return dict(self._finished)
 
     def write(self, name: str, rows: DataFrame, run: int) -> None:
@@ -143,8 +157,11 @@ class Snapshot(ReadableSnapshot):
         if name == "versions":
             found = _write_versions(rows, path)
         else:
-            bounds = self._table("versions", needs=["versions"]).bounds or []
-            found = _write_measured(_in_parts(rows, _range_of_pmid(bounds)), path)
+            versions = self._table("versions", needs=["versions"])
+            bounds = versions.bounds or []
+            n_parts = len(bounds) + 1
+            pieces = [1 + versions.n_pmids // (n_parts * PIECE_PMIDS)] * n_parts
+            found = _write_measured(_in_parts(rows, _range_of_pmid(bounds), pieces), path)
         self._log(name).append({"attempt": attempt, "run": run, **found})
 
     def write_index(self, name: str, column: str) -> None:
@@ -153,7 +170,10 @@ class Snapshot(ReadableSnapshot):
             rows, attempt = self.read(name), unique_name()
             n_parts = len(self.finished()["versions"].bounds or []) + 1
             path = f"{self.folder}/{name}_by_{column}/{attempt}"
-            write_for_lookups(_in_parts(rows, _hash_part(column, n_parts)), path, column)
+            part = _hash_part(column, n_parts)
+            n_rows = dict(rows.groupBy(part).count().collect())
+            pieces = [1 + n_rows.get(n, 0) // PIECE_ROWS for n in range(n_parts)]
+            write_for_lookups(_in_parts(rows, part, pieces), path, column)
             log.append({"attempt": attempt, "parts": n_parts})
 
     def size(self, name: str) -> int:

@@ -1,8 +1,10 @@
 """What must not grow with the input: the rows that reach the driver, one task or a shuffle. All names are made up."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from citeflow.analytics.communities import research_communities
 from citeflow.analytics.disambiguation import disambiguate_authors
@@ -12,6 +14,7 @@ from citeflow.plans.snapshot import build_snapshot
 from citeflow.storage.snapshots import Snapshot
 from tests.support.builders import corpus_of, staged_of
 from tests.support.compare import assert_rows
+from tests.support.settings import settings
 from tests.support.writes import final_plan, n_broadcasts, watching_writes
 
 
@@ -63,3 +66,21 @@ def test_only_the_clues_that_namesakes_share_are_weighed(spark):
     with watching_writes(lambda rows: rows.count(), "node", "clue", "weight") as n_clues:
         assert disambiguate_authors(corpus_of(spark, authors=authors)).count() == len(authors)
     assert max(n_clues) == 4, "each of the two has the other on both papers"
+
+
+def test_a_common_key_is_indexed_by_many_tasks(spark, tmp_path, monkeypatch):
+    def largest_task(rows) -> int:
+        return max(Counter(rows.select(F.spark_partition_id()).collect()).values())
+
+    monkeypatch.setattr("citeflow.storage.snapshots.PIECE_PMIDS", 200, raising=False)
+    monkeypatch.setattr("citeflow.storage.snapshots.PIECE_ROWS", 200, raising=False)
+    corpus = corpus_of(spark, mesh=[{"pmid": pmid, "mesh": "D1"} for pmid in range(2_000)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        stored = build_snapshot(corpus, Snapshot(spark, str(tmp_path)))
+        with watching_writes(largest_task, "part") as largest:
+            stored.write_index("mesh", "mesh")
+    assert max(largest) < 700
+    assert len(list(tmp_path.glob("mesh/*/part=*/*.parquet"))) > len(list(tmp_path.glob("mesh/*/part=*")))
+    for column in ("pmid", "mesh"):
+        rows, part = stored.access_path("mesh", column)
+        assert_rows(rows.where(F.col("part") == part).select("pmid"), zip(range(2_000)))
