@@ -43,7 +43,8 @@ class _BatchRecorder(StreamingQueryListener):
 
     def onQueryProgress(self, event) -> None:
         progress = event.progress
-        if observed := progress.observedMetrics.get(self._index.folder):
+        # Spark runs a first batch even if nothing has landed.
+        if (observed := progress.observedMetrics.get(self._index.folder)) and observed.n_files:
             entry = {"batch_id": progress.batchId, **observed.asDict(), "seconds": progress.batchDuration / 1_000}
             self._log.append(entry)
             log.info("%s: %s", self._index.folder, entry)
