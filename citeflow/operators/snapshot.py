Shuffle each table of publish_snapshot once instead of twice

Symptom: publish_snapshot shuffled 602 MB for 0.06 GB of input.
Evidence: Every table was shuffled to meet the version list and again into its pmid ranges; the abstracts of the last build moved as 93 MB and then as 67 MB.
Fix: Deal rows and versions out by range before the join and write the join where it lies. Rows are counted per piece first, so a hot pmid still goes to several tasks.
Effect: at 1 GB of input CPU 828 -> 993 s, shuffle 6.16 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.90 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 45 MB; at 6 GB of input CPU 3050 -> 3148 s, shuffle 36.89 -> 20.48 GB, spill 0.00 -> 0.00 GB, read 10.03 -> 11.19 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 570 -> 738 MB; with hot keys, at 1 GB of input CPU 856 -> 967 s, shuffle 6.11 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.93 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 134 -> 201 MB.

@@ -47,6 +47,9 @@ def typed_rows(corpus: Corpus, table: str) -> DataFrame:
     return corpus.current(table).select(*VERSION_KEY, *apply_schema(table))
 
 
+# Per snapshot table, the staged table that it is made from.
+STAGED_SOURCES = {"info": "info", "acc": "accessions", "mesh": "mesh", "ids": "ids", "type": "types"}
+
 # Per snapshot table, its rows together with the section they come from.
 VERSIONED_ROWS = {
     "info": lambda corpus: typed_rows(corpus, "info"),

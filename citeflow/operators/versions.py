@@ -15,6 +15,9 @@ from citeflow.functions.identifiers import parse_pmcid
 from citeflow.operators.skew import skew_join
 from citeflow.schemas import VERSION_KEY, Staged
 
+# The column by which a staged table and a version list can be dealt out alike before they are joined.
+TASK = "task"
+
 
 def precedence(within: str = "") -> Column:
     """Orders the staged ids rows of a pmid so that the greatest is the first line of its highest section."""
@@ -75,9 +78,11 @@ def join_versions(staged: Staged, table: str, versions: DataFrame, how: str) ->
 
     Any join key besides the pmid would make Spark shuffle a bucket, so the section is compared as a range. Only the
     bucket's versions are hashed, and its rows are not even sorted. A hot pmid is loose, and its join can be split.
+    Rows and versions that have been dealt out by ``TASK`` stay where they are too.
     """
     if not isinstance(staged, BucketedHistory):
-        return skew_join(staged(table), versions, VERSION_KEY, how)
+        keys = [*VERSION_KEY, TASK] if TASK in versions.columns else VERSION_KEY
+        return skew_join(staged(table), versions, keys, how)
     names = {"pmid": "version_pmid", "section_no": "version_section"}
     is_version = F.expr("pmid = version_pmid AND section_no BETWEEN version_section AND version_section")
     in_place = staged.in_buckets(table).join(versions.withColumnsRenamed(names).hint("shuffle_hash"), is_version, how)

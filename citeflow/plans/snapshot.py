@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from citeflow.operators.corpus import Corpus
 from citeflow.operators.skew import unbroadcast
-from citeflow.operators.snapshot import snapshot_table
-from citeflow.schemas import SNAPSHOT_SCHEMAS
+from citeflow.operators.snapshot import STAGED_SOURCES, snapshot_table
+from citeflow.operators.versions import BucketedHistory
+from citeflow.schemas import SNAPSHOT_SCHEMAS, Staged
 from citeflow.session import concurrently, local_frame, union_all
 from citeflow.sources import section_files
 from citeflow.storage.snapshots import Snapshot
@@ -20,6 +21,15 @@ from citeflow.storage.staging import TextStaging
 log = logging.getLogger(__name__)
 
 
+def _current_table(staged: Staged, snapshot: Snapshot, name: str) -> DataFrame:
+    """A table by the snapshot's version list. Its rows are shuffled once: before the join or, from buckets, after."""
+    if isinstance(staged, BucketedHistory):
+        return snapshot_table(Corpus(staged, unbroadcast(snapshot.versions())), name)
+    source = STAGED_SOURCES[name]
+    rows, versions = snapshot.deal_with_versions(staged(source))
+    return snapshot.with_part(snapshot_table(Corpus({source: rows}.get, unbroadcast(versions)), name))
+
+
 def build_snapshot(corpus: Corpus, snapshot: Snapshot, tables: Iterable[str] = tuple(SNAPSHOT_SCHEMAS)) -> Snapshot:
     """Write the version list and the tables that ``snapshot`` still lacks, so that a stopped build resumes.
 
@@ -30,9 +40,12 @@ def build_snapshot(corpus: Corpus, snapshot: Snapshot, tables: Iterable[str] = t
     run = 1 + max((table.run for table in finished.values()), default=0)
     if "versions" not in finished:
         snapshot.write("versions", corpus.versions, run)
-    pinned = Corpus(corpus.staged, unbroadcast(snapshot.versions()))
     missing = [name for name in tables if name not in finished]
-    concurrently(snapshot.spark, lambda name: snapshot.write(name, snapshot_table(pinned, name), run), missing)
+
+    def write(name: str) -> None:
+        snapshot.write(name, _current_table(corpus.staged, snapshot, name), run)
+
+    concurrently(snapshot.spark, write, missing)
     log.info("run %d of %s built %s", run, snapshot.folder, ", ".join(missing) or "nothing")
     return snapshot
 

@@ -9,12 +9,14 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.operators.snapshot import row_bytes
+from citeflow.operators.versions import TASK
 from citeflow.schemas import SNAPSHOT_SCHEMAS, VERSIONS_SCHEMA
 from citeflow.session import full_width
 from citeflow.storage.commits import CommitLog
@@ -34,6 +36,10 @@ MAX_RANGES = 4_096
 PIECE_PMIDS = 50_000
 PIECE_ROWS = 400_000
 
+# A piece with more staged rows than this is joined and written by several tasks. Rows with an abstract are far wider.
+TASK_ROWS = 200_000
+TASK_TEXT_ROWS = 25_000
+
 
 class UnfinishedSnapshotError(RuntimeError):
     """A snapshot was read before all its tables were complete."""
@@ -71,13 +77,17 @@ def write_for_lookups(rows: DataFrame, path: str, key: str | None = None) -> Non
     rows.sortWithinPartitions(*parts, key or rows.columns[0]).write.options(**options).partitionBy(parts).parquet(path)
 
 
+def _int_array(values: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(map(str, values))})")
+
+
 def _in_parts(rows: DataFrame, part: Column, pieces: list[int]) -> DataFrame:
     """Deal the rows out by part, each part in its number of ``pieces``.
 
     Rebalancing needs no sample of the rows, and spreads a hot pmid over many tasks. But it goes by compressed bytes,
     so without the pieces it would leave millions of narrow rows to one task.
     """
-    n_pieces = F.expr(f"array({', '.join(map(str, pieces))})")[F.col("part")]
+    n_pieces = _int_array(pieces)[F.col("part")]
     dealt = rows.withColumn("part", part).withColumn("piece", F.pmod(F.xxhash64("pmid", "part"), n_pieces))
     # With twice as many partitions as pieces, few pieces fall together. Adaptive execution joins the small ones.
     return dealt.hint("rebalance", 2 * sum(pieces), "part", "piece").drop("piece")
@@ -151,19 +161,41 @@ class Snapshot(ReadableSnapshot):
         """Write a table beside whatever earlier attempts left, and mark it complete.
 
         The version list comes first. The bounds of the ranges are taken while it is written, once for all tables.
+        Rows that already have their ``part`` are written where they lie.
         """
         attempt = unique_name()
         path = f"{self.folder}/{name}/{attempt}"
         if name == "versions":
             found = _write_versions(rows, path)
         else:
-            versions = self._table("versions", needs=["versions"])
-            bounds = versions.bounds or []
-            n_parts = len(bounds) + 1
-            pieces = [1 + versions.n_pmids // (n_parts * PIECE_PMIDS)] * n_parts
-            found = _write_measured(_in_parts(rows, _range_of_pmid(bounds), pieces), path)
+            part, n_parts, n_pieces = self._ranges()
+            dealt = rows if "part" in rows.columns else _in_parts(rows, part, [n_pieces] * n_parts)
+            found = _write_measured(dealt, path)
         self._log(name).append({"attempt": attempt, "run": run, **found})
 
+    def deal_with_versions(self, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A staged table and the version list, both dealt out by ``TASK`` so that each task has one piece of a range.
+
+        Their join can then be written without another shuffle. Spark does not split such tasks, so the rows are
+        counted first: a large piece, such as that of a hot pmid, is spread over several, which all get its versions.
+        """
+        part, n_parts, n_pieces = self._ranges()
+        piece = (part * n_pieces + F.pmod(F.hash(F.col("pmid").cast("bigint")), n_pieces)).alias("piece")
+        rows = staged.where(F.col("pmid").isNotNull()).select("*", piece)
+        n_rows = dict(rows.groupBy("piece").count().collect())
+        limit = TASK_TEXT_ROWS if "abstract" in staged.columns else TASK_ROWS
+        n_tasks = [1 + n_rows.get(n, 0) // limit for n in range(n_parts * n_pieces)]
+        first, width = (_int_array(values)[F.col("piece")] for values in (accumulate([0, *n_tasks]), n_tasks))
+        # The input partition tells equal rows apart and, unlike a random number, is the same when a task runs again.
+        share = F.pmod(F.hash(F.spark_partition_id(), *staged.columns), width)
+        rows = rows.withColumn(TASK, first + share)
+        versions = self.versions().select("*", piece).withColumn(TASK, F.explode(F.sequence(first, first + width - 1)))
+        return tuple(side.drop("piece").repartitionById(sum(n_tasks), TASK) for side in (rows, versions))
+
+    def with_part(self, rows: DataFrame) -> DataFrame:
+        """Add the range of each row's pmid, for rows that come from ``deal_with_versions``."""
+        return rows.withColumn("part", self._ranges()[0])
+
     def write_index(self, name: str, column: str) -> None:
         """Copy a table of a finished snapshot in the order of another key, unless that has been done."""
         if not (log := self._log(f"{name}_by_{column}")).latest():
@@ -201,6 +233,13 @@ class Snapshot(ReadableSnapshot):
             return AccessPath(self._open(name, path), _hash_part(column, index["parts"]))
         return super().access_path(name, column)
 
+    def _ranges(self) -> tuple[Column, int, int]:
+        """The range of a pmid, the number of ranges, and the number of pieces in each."""
+        versions = self._table("versions", needs=["versions"])
+        bounds = versions.bounds or []
+        n_parts = len(bounds) + 1
+        return _range_of_pmid(bounds), n_parts, 1 + versions.n_pmids // (n_parts * PIECE_PMIDS)
+
     def _log(self, name: str) -> CommitLog:
         return CommitLog(self.spark, f"{self.folder}/{name}")
 

@@ -10,7 +10,9 @@ from citeflow.analytics.communities import research_communities
 from citeflow.analytics.disambiguation import disambiguate_authors
 from citeflow.analytics.network import Network, author_centrality
 from citeflow.analytics.quality import staging_integrity
+from citeflow.operators.snapshot import snapshot_table
 from citeflow.plans.snapshot import build_snapshot
+from citeflow.schemas import SNAPSHOT_SCHEMAS
 from citeflow.storage.snapshots import Snapshot
 from tests.support.builders import corpus_of, staged_of
 from tests.support.compare import assert_rows
@@ -39,6 +41,29 @@ def test_a_build_does_not_send_its_version_list_through_the_driver(spark, tmp_pa
     assert broadcasts == [0] * 5
 
 
+def test_a_build_shuffles_each_table_once(spark, tmp_path):
+    tables = {name: [{"pmid": 7}] for name in ("info", "mesh", "types", "accessions")}
+    corpus = corpus_of(spark, ids=[{"pmid": 7, "doi": "10.0/7"}], **tables)
+    with watching_writes(lambda rows: final_plan(rows).count("Exchange"), "part") as shuffles:
+        build_snapshot(corpus, Snapshot(spark, str(tmp_path)))
+    assert shuffles == [2] * 5, "the staged rows and the version list"
+
+
+def test_a_build_spreads_a_hot_pmid_and_keeps_odd_rows_as_they_are(spark, tmp_path, monkeypatch):
+    for name in ("PIECE_PMIDS", "TASK_ROWS", "TASK_TEXT_ROWS"):
+        monkeypatch.setattr(f"citeflow.storage.snapshots.{name}", 300, raising=False)
+    versions = [(pmid, 1) for pmid in range(-5, 1_200)] + [(7, 2), (7, 2), (None, 1)]
+    ids = [{"pmid": pmid, "section_no": section, "pmc": f"PMC{section}"} for pmid, section in versions]
+    mesh = [*ids, *ids[:9], {"pmid": 9_999}, {"pmid": 8, "section_no": None}, {"pmid": 8, "mesh": None}]
+    mesh += [{"pmid": 600, "mesh": f"D{n}"} for n in range(2_000)]
+    corpus = corpus_of(spark, ids=ids, mesh=mesh, info=[*ids, {"pmid": 8, "title": None}])
+    stored = build_snapshot(corpus, Snapshot(spark, str(tmp_path)))
+    for name in SNAPSHOT_SCHEMAS:
+        rows, part = stored.access_path(name, "pmid")
+        assert_rows(rows.where(F.col("part") == part).drop("part"), snapshot_table(corpus, name))
+    assert max(row["count"] for row in stored.read("mesh").groupBy(F.input_file_name()).count().collect()) < 400
+
+
 @pytest.mark.parametrize("n_copies", [3, 500])
 def test_the_search_for_repeats_takes_more_tasks_for_more_rows(spark, monkeypatch, n_copies):
     monkeypatch.setattr("citeflow.analytics.quality.ROWS_PER_TASK", 10, raising=False)
