@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeflow.functions.text import is_filled, or_null, words
 from citeflow.operators.corpus import Corpus, heading_sets
 from citeflow.operators.records import valid_citations
-from citeflow.operators.skew import skew_join
+from citeflow.operators.skew import skew_join, spread
 from citeflow.schemas import VERSION_KEY
-from citeflow.session import full_width, union_all
+from citeflow.session import union_all
 from citeflow.sources.feed import first_per_section, list_feed
 from citeflow.sources.xml_files import scan_files
 from citeflow.storage.outputs import replace_table
@@ -23,6 +23,7 @@ _KINDS = {
     "type": ("type_names", "types", "pub_type"),
 }
 _CODE = ["code_kind", "code"]
+_LINE = [*VERSION_KEY, "line_id"]
 
 
 def code_names(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -59,7 +60,8 @@ def tag_heading_mentions(corpus: Corpus, names: DataFrame) -> DataFrame:
     """Per citation and heading whose name its text has: how often in title and abstract, and whether it is assigned.
 
     Wherever a word begins some name, the run of that name's length is looked up, so overlapping and nested mentions
-    all count.
+    all count. Texts are searched where they are read, superseded ones too; only the mentions, which are far smaller,
+    are shuffled to find those of each citation's current line.
     """
     named = names.where(F.col("code_kind") == "mesh").select("code", words("code_name").alias("words"))
     entries = named.select("code", F.array_join("words", " "), F.size("words")).toDF("mesh", "phrase", "length")
@@ -67,21 +69,27 @@ def tag_heading_mentions(corpus: Corpus, names: DataFrame) -> DataFrame:
     openings = dictionary.select(F.substring_index("phrase", " ", 1).alias("word"), "length").distinct()
     longest = dictionary.agg(F.max("length")).first()[0] or 1
 
-    citations = corpus.citations(title=F.col("title"), abstract=F.col("abstract"))
+    texts = spread(corpus.staged("info").select(*_LINE, "title", "abstract").dropna(subset=_LINE))
     positions = (
-        citations.repartition(full_width(names.sparkSession), "pmid")
-        .select(*VERSION_KEY, F.posexplode(F.array(words("title"), words("abstract"))).alias("field", "words"))
+        texts.withColumn("row", F.monotonically_increasing_id())
+        .select(*_LINE, "row", F.posexplode(F.array(words("title"), words("abstract"))).alias("field", "words"))
         .select("*", F.posexplode("words").alias("place", "word"))
-        .select(*VERSION_KEY, "field", "word", F.slice("words", F.col("place") + 1, longest).alias("run"))
+        .select(*_LINE, "row", "field", "word", F.slice("words", F.col("place") + 1, longest).alias("run"))
     )
     phrases = (
         skew_join(positions, openings, "word")
         .where(F.col("length") <= F.size("run"))
-        .select(*VERSION_KEY, "field", F.array_join(F.slice("run", 1, "length"), " ").alias("phrase"))
+        .select(*_LINE, "row", "field", F.array_join(F.slice("run", 1, "length"), " ").alias("phrase"))
     )
-    return (
+    # A line that was staged twice counts once.
+    mentions = (
         skew_join(phrases, dictionary, "phrase")
-        .groupBy(*VERSION_KEY, "mesh")
+        .join(corpus.citations(line_id=F.col("line_id")), _LINE, "left_semi")
+        .withColumn("last_row", F.max("row").over(Window.partitionBy(_LINE)))
+        .where("row = last_row")
+    )
+    return (
+        mentions.groupBy(*VERSION_KEY, "mesh")
         .agg(F.count_if(F.col("field") == 0).alias("n_in_title"), F.sum("field").alias("n_in_abstract"))
         .join(heading_sets(corpus.staged("mesh")), VERSION_KEY, "left")
         .withColumn("is_assigned", F.array_contains("headings", F.col("mesh")).eqNullSafe(True))

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from citeflow.analytics.queries import journal_year_counts
 from citeflow.analytics.vocabulary import tag_heading_mentions
 from citeflow.operators import queries
+from citeflow.operators.corpus import Corpus
 from citeflow.operators.lookup import lookup
 from citeflow.operators.skew import skew_join
 from citeflow.operators.versions import current_rows, latest_versions
 from citeflow.plans import export
 from citeflow.plans.queries import export_trial_abstracts
 from citeflow.session import local_frame
+from citeflow.sources.tables import Tables
 from citeflow.storage.keyed import KeyedTables
 from citeflow.storage.snapshots import Snapshot, write_for_lookups
-from tests.support.builders import corpus_of
+from tests.support.builders import corpus_of, staged_of
 from tests.support.compare import assert_rows
 from tests.support.settings import settings
 
@@ -144,3 +146,30 @@ def test_names_of_many_lengths_are_sought_only_where_their_first_word_stands(spa
     tagged = tag_heading_mentions(corpus, local_frame(spark, rows, "code_kind string, code string, code_name string"))
     assert_rows(tagged.drop("pmid", "is_assigned"), [("D0", 0, 1), ("D1", 2, 3), ("D2", 1, 2), ("D3", 0, 1)])
     assert len(re.findall("Generate", plan_of(tagged))) == 2, "the fields and their words"
+
+
+def test_headings_are_tagged_without_shuffling_the_texts(spark, sample_dir, plan_of):
+    names = local_frame(spark, [("mesh", "D1", "Moss")], "code_kind string, code string, code_name string")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
+        plan = plan_of(tag_heading_mentions(Tables(spark, sample_dir).corpus(), names), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert shuffled and not any(re.search(r"\b(title|abstract|words|run)#", columns) for columns in shuffled)
+
+
+def test_only_the_first_current_line_of_a_citation_is_tagged_and_only_once(spark):
+    info = [
+        {"pmid": 1, "title": "moss moss"},
+        {"pmid": 1, "section_no": 2, "title": None, "abstract": "moss"},
+        {"pmid": 1, "section_no": 2, "title": "moss fern"},
+        *[{"pmid": 2, "line_id": 50, "title": "fern, fern", "abstract": None}] * 2,
+        {"pmid": 3, "title": None, "abstract": None},
+        {"pmid": 3, "title": "moss"},
+        {"pmid": 4, "title": "moss"},
+        {"pmid": 5, "line_id": None, "title": "moss"},
+        {"pmid": None, "title": "moss"},
+    ]
+    mesh = [{"pmid": 1, "mesh": "D1"}, {"pmid": 2, "mesh": "D2"}]
+    corpus = Corpus.resolve(staged_of(spark, info=info, mesh=mesh), local_frame(spark, [(4,)], "pmid bigint"))
+    rows = [("mesh", "D1", "Moss"), ("mesh", "D2", "Fern")]
+    tagged = tag_heading_mentions(corpus, local_frame(spark, rows, "code_kind string, code string, code_name string"))
+    assert_rows(tagged, [(1, "D1", 0, 1, False), (2, "D2", 2, 0, True)])
